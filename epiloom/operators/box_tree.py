@@ -1,0 +1,120 @@
+"""A k-d tree over points that may lack coordinates (NaN), used to route and prune the similarity join."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+NO_CHILD = -1
+
+
+@dataclass
+class BoxTree:
+    """Node ``i`` sends a point to ``child[i] + 1`` if ``point[axis[i]] > cut[i]``, and else to ``child[i]``.
+
+    Once enclosed, each node knows the ``low`` and ``high`` ends of its points on every axis (NaN where none of
+    them has a value) and the axes on which all of them have one (``complete``).
+    """
+
+    axis: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
+    complete: np.ndarray | None = None
+
+    @classmethod
+    def grow(cls, points: np.ndarray, leaf_size: int) -> tuple["BoxTree", dict[int, np.ndarray]]:
+        """Split until no leaf has more than ``leaf_size`` different points; also return each leaf's points."""
+        splits, leaves, pending = [], {}, [np.arange(len(points))]
+        for node, members in enumerate(pending):
+            split = _choose_split(points[members]) if len(members) > leaf_size else None
+            if split is None:
+                splits.append((0, 0.0, NO_CHILD))
+                leaves[node] = members
+            else:
+                splits.append((*split, len(pending)))
+                above = points[members, split[0]] > split[1]
+                pending += [members[~above], members[above]]
+        return cls(*map(np.array, zip(*splits))), leaves
+
+    def enclose(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, complete: np.ndarray) -> None:
+        """Record the extents of the occupied leaves, and derive those of the nodes above them."""
+        shape = (len(self.child), low.shape[1])
+        self.low, self.high, self.complete = np.full(shape, np.nan), np.full(shape, np.nan), np.ones(shape, bool)
+        self.low[leaves], self.high[leaves], self.complete[leaves] = low, high, complete
+        for node in np.flatnonzero(self.child != NO_CHILD)[::-1]:
+            left, right = self.child[node], self.child[node] + 1
+            self.low[node] = np.fmin(self.low[left], self.low[right])
+            self.high[node] = np.fmax(self.high[left], self.high[right])
+            self.complete[node] = self.complete[left] & self.complete[right]
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        return self._descend(len(points), lambda rows, nodes: points[rows, self.axis[nodes]] > self.cut[nodes])
+
+    def promising_leaf(self, points: np.ndarray, needs: np.ndarray) -> np.ndarray:
+        """For each point, a leaf that is likely to hold close points having the axis that it ``needs``."""
+
+        def right_is_closer(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            left = self.child[nodes]
+            asking = points[rows], needs[rows]
+            return self._least_distance(left + 1, *asking) <= self._least_distance(left, *asking)
+
+        return self._descend(len(points), right_is_closer)
+
+    def leaves_within(
+        self, points: np.ndarray, needs: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the points for which it may hold something below their limit of squared distance.
+
+        The caller may lower ``limits`` between leaves.
+        """
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            rows = rows[self._least_distance(node, points[rows], needs[rows]) < limits[rows]]
+            if len(rows) and self.child[node] == NO_CHILD:
+                yield node, rows
+            elif len(rows):
+                pending += [(self.child[node], rows), (self.child[node] + 1, rows)]
+
+    def _descend(self, count: int, goes_right: Callable) -> np.ndarray:
+        nodes = np.zeros(count, np.int64)
+        while len(rows := np.flatnonzero(self.child[nodes] != NO_CHILD)):
+            nodes[rows] = self.child[nodes[rows]] + goes_right(rows, nodes[rows])
+        return nodes
+
+    def _least_distance(self, nodes: np.ndarray | int, points: np.ndarray, needs: np.ndarray) -> np.ndarray:
+        """A lower bound on ``squared_distances`` to anything usable in a node; infinite if nothing is."""
+        gaps = np.maximum(self.low[nodes] - points, points - self.high[nodes])
+        shared = np.count_nonzero(~np.isnan(gaps), axis=1)
+        certain = np.fmax(gaps, 0.0) * self.complete[nodes]
+        bound = np.einsum("ij,ij->i", certain, certain) * (points.shape[1] / np.maximum(shared, 1))
+        return np.where((shared > 0) & ~np.isnan(self.low[nodes, needs]), bound, np.inf)
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each pair, the sum of squared differences on the axes that both have, scaled up to all axes.
+
+    The distance is infinite for a pair without a common axis.
+    """
+    total = np.zeros((len(points), len(others)))
+    shared = np.zeros(total.shape, np.int16)
+    for axis in range(points.shape[1]):
+        squares = np.square(np.subtract.outer(points[:, axis], others[:, axis]))
+        shared += squares >= 0
+        total += np.fmax(squares, 0.0, out=squares)
+    return np.where(shared > 0, total * (points.shape[1] / np.maximum(shared, 1)), np.inf)
+
+
+def _choose_split(points: np.ndarray) -> tuple[int, float] | None:
+    """Part the points that lack an axis from those that have it; after that, halve the widest axis."""
+    lacking = np.isnan(points).sum(axis=0) % len(points)
+    if lacking.any():
+        return int(lacking.argmax()), -np.inf
+    widths = np.fmax(np.ptp(points, axis=0), 0.0)
+    if not widths.any():
+        return None
+    values = np.sort(points[:, widths.argmax()])
+    below_top = np.searchsorted(values, values[-1]) - 1
+    return int(widths.argmax()), values[min(len(values) // 2, below_top)]

@@ -1,0 +1,29 @@
+"""Choosing and preparing columns by looking at a table's schema."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, NumericType
+
+from epiloom.functions.numeric import nan_to_null
+
+
+def numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null in every floating-point column."""
+    floating = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+    return rows.withColumns({name: nan_to_null(name) for name in floating})
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each value is computed once per row however often it is used afterwards.
+
+    Spark copies an ordinary column's expression into every later filter on it. It does not do so for the
+    output of a generator, here one that yields exactly one row.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

@@ -1,0 +1,74 @@
+"""Connected components of a graph of any size and diameter."""
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from epiloom.operators.skew import salted_join
+from epiloom.runtime import materialise
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``links (src, dst)``, whose ids are strings.
+
+    The graph is contracted step by step. Within each Arrow batch of links, all connected nodes merge into the
+    one with the lowest pseudo-random priority; the links that then remain are the next step's graph. Fresh
+    priorities in every step shrink any graph geometrically (Bögeholz et al. 2020, "In-database connected
+    component analysis"). Links are batched in the order of their ids, so ids that sort related nodes together
+    save steps. A component is named by an arbitrary one of its nodes.
+    """
+    links, steps = materialise(links.select("src", "dst")), []
+    for step in count():
+        steps.append(materialise(_merge_within_batches(links.orderBy("src", "dst"), step)))
+        links = materialise(_links_between(links, steps[-1]))
+        if links.isEmpty():
+            break
+
+    components = steps.pop()
+    for merges in reversed(steps):
+        followed = salted_join(merges, components.toDF("component", "final"), ["component"], ["node"], "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+    return components
+
+
+def _merge_within_batches(links: DataFrame, step: int) -> DataFrame:
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node).alias(f"{node}_priority")
+
+    ranked = links.select("src", "dst", priority("src"), priority("dst"))
+    proposals = ranked.mapInArrow(_merge_batches, "node string, component string")
+    lowest = F.min(F.struct(priority("component"), "component"))
+    return proposals.groupBy("node").agg(lowest["component"].alias("component"))
+
+
+def _links_between(links: DataFrame, merges: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        links = links.join(merges.toDF(end, f"new_{end}"), end)
+    ends = F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")
+    return links.where(F.col("new_src") != F.col("new_dst")).select(*ends).distinct()
+
+
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
+        numbers = ends.indices.to_numpy()
+        priorities = np.empty(len(ends.dictionary), np.int64)
+        priorities[numbers] = np.concatenate([batch["src_priority"], batch["dst_priority"]])
+        by_priority = np.argsort(priorities)
+        nodes = ends.dictionary.take(by_priority)
+        src, dst = np.split(np.argsort(by_priority)[numbers], 2)
+        yield pa.record_batch([nodes, nodes.take(_lowest_connected(len(nodes), src, dst))], ["node", "component"])
+
+
+def _lowest_connected(node_count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that each is connected to."""
+    root = np.arange(node_count)
+    while np.any(root[src] != root[dst]):
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while np.any(root != root[root]):
+            root = root[root]
+    return root

@@ -1,0 +1,117 @@
+"""Exact, linearly interpolated percentiles of more values than one task can hold.
+
+Spark's own ``percentile`` gathers all distinct values of a group in one task's memory.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from epiloom.runtime import cached
+
+# One pass cuts a range of values into at most this many slots, which bounds what is collected.
+SLOTS_PER_RANGE = 20_000
+# The first pass knows no range, and uses this many slots per unit of log(1 + |value|).
+_SLOTS_PER_LOG_UNIT = 256
+
+
+class _Range(NamedTuple):
+    """The ``rows`` values of a column from ``low`` to ``high``, which have ``below`` smaller ones before them."""
+
+    column: str
+    low: float
+    high: float
+    rows: int
+    below: int
+
+
+def exact_percentiles(
+    table: DataFrame, columns: Sequence[str], fractions: Sequence[float], slots: int = SLOTS_PER_RANGE
+) -> dict[str, list[float | None]]:
+    """Table-wide percentiles of each column's non-missing values; ``None`` for a column without any.
+
+    A histogram shows which range of values holds a wanted rank. The next pass draws a finer histogram of that
+    range alone, until the range is a single value. Two or three passes serve all columns and fractions, and
+    only histograms are shuffled or collected.
+    """
+    with cached(table.select(*[F.col(name).cast("double") for name in columns])) as values:
+        everything = {name: _Range(name, -math.inf, math.inf, 0, 0) for name in columns}
+        parts = _split(values, {whole: _log_slot(F.col(name)) for name, whole in everything.items()})
+        sizes = {name: sum(part.rows for part in parts[whole]) for name, whole in everything.items()}
+        holder = {
+            (name, nearest(fraction * (sizes[name] - 1))): everything[name]
+            for name in columns
+            if sizes[name]
+            for fraction in fractions
+            for nearest in (math.floor, math.ceil)
+        }
+        while parts:
+            for (name, rank), current in holder.items():
+                if current in parts:
+                    holder[name, rank] = next(part for part in parts[current] if rank < part.below + part.rows)
+            undecided = {found for found in holder.values() if found.low < found.high}
+            parts = _split(values, {found: _linear_slot(found, slots) for found in undecided})
+
+    def interpolate(name: str, fraction: float) -> float | None:
+        if not sizes[name]:
+            return None
+        rank = fraction * (sizes[name] - 1)
+        lower, upper = holder[name, math.floor(rank)].low, holder[name, math.ceil(rank)].low
+        return lower if lower == upper else lower + (rank % 1) * (upper - lower)
+
+    return {name: [interpolate(name, fraction) for fraction in fractions] for name in columns}
+
+
+def approximate_percentiles(
+    table: DataFrame, columns: Sequence[str], fractions: Sequence[float], rank_error: float = 1e-4
+) -> dict[str, list[float | None]]:
+    """Like ``exact_percentiles`` in one pass, each result within ``rank_error * n`` ranks of the true one."""
+    sketches = [F.percentile_approx(name, list(fractions), math.ceil(1 / rank_error)) for name in columns]
+    return {name: found or [None] * len(fractions) for name, found in zip(columns, table.agg(*sketches).first())}
+
+
+def percentile_of_counts(fraction: float, value: str = "value", count: str = "n") -> Column:
+    """An aggregate for the percentile of a group of distinct values that ``running_totals`` has counted."""
+    rank = (F.col(f"{count}_total") - 1) * fraction
+    lower = F.min(F.when(F.col(f"{count}_so_far") > F.floor(rank), F.col(value)))
+    upper = F.min(F.when(F.col(f"{count}_so_far") > F.ceil(rank), F.col(value)))
+    return F.when(lower == upper, lower).otherwise(lower + F.max(rank % 1) * (upper - lower))
+
+
+def _log_slot(value: Column) -> Column:
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * _SLOTS_PER_LOG_UNIT)
+
+
+def _linear_slot(values: _Range, slots: int) -> Column:
+    value = F.col(values.column)
+    return value if values.rows <= slots else F.rint((value - values.low) / (values.high - values.low) * slots)
+
+
+def _split(values: DataFrame, slot_of: Mapping[_Range, Column]) -> dict[_Range, list[_Range]]:
+    """Cut each range into its occupied slots, in rising order, with one pass over the table."""
+    if not slot_of:
+        return {}
+    entries = []
+    for number, (whole, slot) in enumerate(slot_of.items()):
+        value = F.col(whole.column)
+        entries += [F.lit(number), F.when(value.between(whole.low, whole.high), slot), value]
+    histogram = (
+        values.select(F.stack(F.lit(len(slot_of)), *entries).alias("number", "slot", "value"))
+        .where(F.col("slot").isNotNull())
+        .groupBy("number", "slot")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
+        .toArrow()
+        .sort_by("low")
+    )
+    numbers, low, high, rows = (histogram[name].to_numpy() for name in ("number", "low", "high", "n"))
+    parts = {}
+    for number, whole in enumerate(slot_of):
+        own = numbers == number
+        below = whole.below + np.cumsum(rows[own]) - rows[own]
+        fields = zip(low[own].tolist(), high[own].tolist(), rows[own].tolist(), below.tolist())
+        parts[whole] = [_Range(whole.column, *found) for found in fields]
+    return parts

@@ -1,0 +1,32 @@
+"""Reducing feeds that resend and revise their rows to the current row of each key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epiloom.domain import SCORE_KEY
+from epiloom.operators.columns import nan_as_null
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each key's row of the greatest ``version``. Rows equal in key and version must be copies.
+
+    This is an aggregation rather than a window, so a row that was resent a billion times shrinks to one per
+    task before the shuffle. Columns are chosen one by one, which lets Spark drop the unused ones at the scan.
+    """
+    others = [name for name in rows.columns if name not in (*keys, version)]
+    chosen = [F.max_by(name, version).alias(name) for name in others]
+    return rows.groupBy(*keys).agg(F.max(version).alias(version), *chosen).select(*rows.columns)
+
+
+def current_scores(scores: DataFrame) -> DataFrame:
+    """The highest revision of each published score, even if that revision has no value."""
+    return nan_as_null(latest_per_key(scores, SCORE_KEY, "revision"))
+
+
+def newer_than_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: str = "revision") -> DataFrame:
+    """Those of ``rows``, one per key, whose key is not stored or is stored in a lower version."""
+    known = stored.select(*keys, F.col(version).alias("_stored"))
+    newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
+    return rows.join(known, list(keys), "left").where(newer).select(*rows.columns)

@@ -1,0 +1,181 @@
+"""The exact k-nearest-neighbour join, for rows that may lack some of the compared columns.
+
+The candidates are partitioned into compact regions of similar size, much as ``repartitionByRange`` does in one
+dimension: a sample chooses the cuts, and every row is then placed. A query searches its most promising region
+first. The k-th distance found there decides which other regions could still hold something nearer, and it is
+sent to all of those. Nothing is approximated and no candidate is left out.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from epiloom.operators.box_tree import BoxTree, squared_distances
+from epiloom.operators.skew import add_salt
+from epiloom.runtime import materialise, task_count
+
+# What one search task holds in memory. The limit on regions bounds the sample and the broadcast tree; regions
+# that outgrow a task because of it are searched in parts.
+CANDIDATES_PER_TASK = 1_000_000
+QUERIES_PER_TASK = 200_000
+MAX_REGIONS = 32_768
+
+_SAMPLE_PER_REGION = 64
+_LEAF_SIZE = 192
+_QUERIES_PER_STEP = 256
+
+
+def nearest_candidates(
+    queries: DataFrame,
+    candidates: DataFrame,
+    columns: Sequence[str],
+    k: int,
+    candidates_per_task: int = CANDIDATES_PER_TASK,
+    queries_per_task: int = QUERIES_PER_TASK,
+) -> DataFrame:
+    """For each distinct query with a usable candidate, ``nearest``: up to k ``struct<squared, candidate, value>``.
+
+    Both tables hold ``columns`` as finite doubles, with NaN where a value is missing. Candidates also have an
+    identifying struct ``candidate``. Queries also have ``needs``, the position of a column that a candidate
+    must have; it is returned as ``value``. ``squared`` is as ``squared_distances`` defines it.
+    """
+    query_key = [*columns, "needs"]
+    # Of identical candidates only k can ever be chosen. Spark applies this limit before the shuffle, too.
+    among_identical = F.row_number().over(Window.partitionBy(*columns).orderBy("candidate"))
+    useful = candidates.select(*columns, "candidate", among_identical.alias("copy")).where(F.col("copy") <= k)
+    placed, tree, parts = _partition(materialise(useful.drop("copy")), columns, candidates_per_task)
+
+    def search(visits: DataFrame) -> DataFrame:
+        return _search_regions(materialise(visits), placed, columns, k, parts, queries_per_task)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
+        return found.groupBy(*query_key).agg(nearest.alias("nearest"))
+
+    unlimited = queries.select(*query_key).distinct().withColumn("limit", F.lit(math.inf))
+    first = materialise(best_of(search(unlimited.withColumn("region", _first_region(tree, columns)))))
+    limited = first.select(*query_key, F.coalesce(F.get("nearest", k - 1).squared, F.lit(math.inf)).alias("limit"))
+    rest = search(limited.withColumn("region", F.explode(_other_regions(tree, columns))))
+    return best_of(first.unionByName(rest).where(F.size("nearest") > 0))
+
+
+def _matrix(arrays: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    return np.column_stack([array.to_numpy(zero_copy_only=False) for array in arrays])
+
+
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def _partition(candidates: DataFrame, columns: Sequence[str], per_task: int) -> tuple[DataFrame, Broadcast, int]:
+    """Add ``region`` and ``part``; also return the tree with the regions' true extents, and the number of parts."""
+    spark, count = candidates.sparkSession, candidates.count()
+    regions = min(max(task_count(spark), math.ceil(2 * count / per_task)), MAX_REGIONS)
+    one_in = max(1, count // (regions * _SAMPLE_PER_REGION))
+    sample = candidates.where(F.pmod(F.xxhash64("candidate"), F.lit(one_in)) == 0).select(*columns).toArrow()
+    tree, _ = BoxTree.grow(_matrix(sample.columns), _SAMPLE_PER_REGION)
+    cuts = spark.sparkContext.broadcast(vars(tree))
+
+    @F.arrow_udf("long")
+    def region_of(*values: pa.Array) -> pa.Array:
+        return pa.array(BoxTree(**cuts.value).leaf_of(_matrix(values)))
+
+    placed = materialise(candidates.withColumn("region", region_of(*columns)))
+    known = [F.nanvl(name, F.lit(None)) for name in columns]
+    summaries = [*map(F.min, known), *map(F.max, known), *[F.every(value.isNotNull()) for value in known]]
+    region, size, *extents = placed.groupBy("region").agg(F.count("*"), *summaries).toArrow().columns
+    tree.enclose(region.to_numpy(), *np.hsplit(_matrix(extents), 3))
+    parts = math.ceil(size.to_numpy().max(initial=1) / per_task)
+    part = F.pmod(F.xxhash64(F.lit("part"), "candidate"), F.lit(parts)).cast("int")
+    return placed.withColumn("part", part), spark.sparkContext.broadcast(vars(tree)), parts
+
+
+def _first_region(tree: Broadcast, columns: Sequence[str]) -> Column:
+    @F.arrow_udf("long")
+    def first_region(needs: pa.Array, *values: pa.Array) -> pa.Array:
+        return pa.array(BoxTree(**tree.value).promising_leaf(_matrix(values), needs.to_numpy()))
+
+    return first_region("needs", *columns)
+
+
+def _other_regions(tree: Broadcast, columns: Sequence[str]) -> Column:
+    @F.arrow_udf("array<long>")
+    def other_regions(needs: pa.Array, limits: pa.Array, *values: pa.Array) -> pa.Array:
+        regions, points, needed = BoxTree(**tree.value), _matrix(values), needs.to_numpy()
+        searched = regions.promising_leaf(points, needed)
+        visits = [np.empty((2, 0), np.int64)]
+        for region, rows in regions.leaves_within(points, needed, limits.to_numpy()):
+            rows = rows[searched[rows] != region]
+            visits.append(np.stack([rows, np.full(len(rows), region)]))
+        visitors, visited = np.hstack(visits)
+        return _lists(np.bincount(visitors, minlength=len(points)), pa.array(visited[np.argsort(visitors)]))
+
+    return other_regions("needs", "limit", *columns)
+
+
+def _search_regions(
+    visits: DataFrame, placed: DataFrame, columns: Sequence[str], k: int, parts: int, queries_per_task: int
+) -> DataFrame:
+    """Answer each visit with the k nearest candidates of its region that lie below its ``limit``."""
+    columns, query_key, group = list(columns), [*columns, "needs"], ["region", "part", "_salt"]
+    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asking, offered = add_salt(visits, placed, ["region", "part"], query_key, queries_per_task)
+
+    def search_region(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates = candidates.take(pc.sort_indices(candidates["candidate"].combine_chunks()))
+        identities, points = candidates["candidate"].combine_chunks(), _matrix(candidates.select(columns).columns)
+        needs, limits = queries["needs"].to_numpy(), queries["limit"].to_numpy()
+        squared, chosen = _search(_matrix(queries.select(columns).columns), needs, limits, points, k)
+        rows, ranks = np.nonzero(chosen >= 0)
+        hits = chosen[rows, ranks]
+        fields = [pa.array(squared[rows, ranks]), identities.take(hits), pa.array(points[hits, needs[rows]])]
+        found = pa.StructArray.from_arrays(fields, ["squared", "candidate", "value"])
+        return queries.select(query_key).append_column("nearest", _lists((chosen >= 0).sum(axis=1), found))
+
+    hit = f"struct<squared: double, {placed.schema['candidate'].simpleString()}, value: double>"
+    schema = ", ".join([*(f"{name} double" for name in columns), "needs int", f"nearest array<{hit}>"])
+    tasks = task_count(visits.sparkSession)
+    asking, offered = (side.repartition(tasks, *group).groupBy(*group) for side in (asking, offered))
+    return asking.cogroup(offered).applyInArrow(search_region, schema)
+
+
+def _search(
+    queries: np.ndarray, needs: np.ndarray, limits: np.ndarray, points: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's k least squared distances below its limit, and those points' positions or else -1."""
+    best, chosen = np.repeat(limits[:, None], k, axis=1), np.full((len(queries), k), -1)
+    if not len(points) or not len(queries):
+        return best, chosen
+    tree, leaves = BoxTree.grow(points, _LEAF_SIZE)
+    by_leaf = points[np.concatenate(list(leaves.values()))]
+    starts = np.cumsum([0, *map(len, leaves.values())])[:-1]
+    low, high = np.fmin.reduceat(by_leaf, starts), np.fmax.reduceat(by_leaf, starts)
+    tree.enclose(np.array(list(leaves)), low, high, np.logical_and.reduceat(~np.isnan(by_leaf), starts))
+
+    def measure(leaf: int, visitors: np.ndarray) -> None:
+        members = leaves[leaf]
+        lacks = np.isnan(points[members]).T
+        for start in range(0, len(visitors), _QUERIES_PER_STEP):
+            rows = visitors[start : start + _QUERIES_PER_STEP]
+            squared = squared_distances(queries[rows], points[members])
+            squared[lacks[needs[rows]]] = np.inf
+            improved = squared.min(axis=1) < best[rows, -1]
+            rows, pooled = rows[improved], np.hstack([best[rows[improved]], squared[improved]])
+            positions = np.hstack([chosen[rows], np.broadcast_to(members, (len(rows), len(members)))])
+            order = np.argsort(pooled, axis=1)[:, :k]
+            best[rows] = np.take_along_axis(pooled, order, axis=1)
+            chosen[rows] = np.where(best[rows] < limits[rows, None], np.take_along_axis(positions, order, axis=1), -1)
+
+    # A first look into one good leaf gives the queries that have no limit yet something to prune with.
+    first_leaf = np.where(np.isinf(limits), tree.promising_leaf(queries, needs), -1)
+    for leaf in np.unique(first_leaf[first_leaf >= 0]):
+        measure(leaf, np.flatnonzero(first_leaf == leaf))
+    for leaf, visitors in tree.leaves_within(queries, needs, best[:, -1]):
+        measure(leaf, visitors[first_leaf[visitors] != leaf])
+    return best, chosen

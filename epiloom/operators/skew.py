@@ -1,0 +1,90 @@
+"""Joins and running totals that stay parallel when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from epiloom.runtime import ROWS_PER_TASK, materialise
+
+# Keys outside the largest 10,000 hold under 0.01% of the rows each, so they are joined without a split.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The keys with too many rows for one task and the number of ``_shares`` each needs, for broadcasting."""
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_task)
+    largest = crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    return F.broadcast(largest.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_shares")))
+
+
+def add_salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: Sequence[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both tables: a hot key's rows are dealt into shares, and its lookup rows go to each.
+
+    The salt is a hash of ``row_id``, so a task that is run again deals its rows in the same way.
+    """
+    keys = list(keys)
+    hot = hot_keys(rows, keys, rows_per_task)
+    shares, row_hash = F.coalesce("_shares", F.lit(1)), F.xxhash64(*row_id)
+    matches_nothing = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
+    salt = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, shares))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.drop("_shares"), copied.drop("_shares")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """An inner or left join of ``rows``, which may crowd onto a few keys, to a table with few rows per key."""
+    dealt, copied = add_salt(rows, lookup, keys, row_id, rows_per_task)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    counts: Sequence[str],
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Add ``<count>_so_far`` (current row included) and ``<count>_total`` within groups of any size.
+
+    ``order`` must tell a group's rows apart, and no key may be null. A window would send a whole group
+    through one task. Instead the rows are cut into ranges of equal size, each range is summed on its own, and
+    the totals of the ranges before it are added. A caller that knows a bound on its group sizes can pass it
+    as ``largest_group``; if such groups fit a task, the plain window is used.
+    """
+    if largest_group is not None and largest_group <= ROWS_PER_TASK:
+        return _window_totals(rows, keys, order, counts)
+
+    # Range bounds come from a sample, so the rows are stored to pin each one to its range.
+    ranged = materialise(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    range_key = [*keys, "_range"]
+    per_range = ranged.groupBy(*range_key).agg(*[F.sum(name).alias(name) for name in counts])
+    offsets = _window_totals(per_range, keys, ["_range"], counts).select(
+        *range_key,
+        *[(F.col(f"{name}_so_far") - F.col(name)).alias(f"{name}_so_far") for name in counts],
+        *[f"{name}_total" for name in counts],
+    )
+    within = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts}
+    return ranged.join(offsets, range_key).withColumns(totals).drop("_range")
+
+
+def _window_totals(rows: DataFrame, keys: Sequence[str], order: Sequence, counts: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    frames = {
+        "so_far": ordered.rowsBetween(Window.unboundedPreceding, 0),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return rows.withColumns(
+        {f"{name}_{suffix}": F.sum(name).over(frame) for name in counts for suffix, frame in frames.items()}
+    )

@@ -1,0 +1,26 @@
+"""Reducing a table to one short vector, such as a matrix of sums or a model's weights."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+
+def combine_vectors(
+    rows: DataFrame,
+    measure: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    combine: Callable[[str], Column],
+) -> np.ndarray:
+    """Let every task ``measure`` equally long vectors on its rows, and ``combine`` them place by place.
+
+    Spark does the combining, so a single vector is collected however many tasks there are.
+    """
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for vector in measure(batches):
+            yield pa.record_batch([np.arange(len(vector)), vector], ["place", "value"])
+
+    measured = rows.mapInArrow(as_rows, "place long, value double")
+    combined = measured.groupBy("place").agg(combine("value").alias("value"))
+    return combined.toArrow().sort_by("place")["value"].to_numpy()

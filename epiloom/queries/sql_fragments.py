@@ -1,0 +1,111 @@
+"""Definitions that the SQL statements of several queries share."""
+
+from collections.abc import Iterable
+
+from epiloom.domain import CASE_COLUMNS
+
+
+def each(template: str, items: Iterable, separator: str = ", ") -> str:
+    """The template filled in for every item; a tuple fills ``{0}``, ``{1}`` and so on."""
+    return separator.join(template.format(*(item if isinstance(item, tuple) else (item,))) for item in items)
+
+
+def known(value: str) -> str:
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
+def clipped(value: str, low: float, high: float | str = "'inf'::DOUBLE") -> str:
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+
+
+def monday(day: str) -> str:
+    return f"date_trunc('week', {day})::DATE"
+
+
+def level(score: str) -> str:
+    return f"CASE WHEN {score} >= 0.8 THEN 'critical' WHEN {score} >= 0.65 THEN 'alert' WHEN {score} >= 0.4 THEN 'warning' END"
+
+
+def rank_of(level_name: str) -> str:
+    return f"coalesce(list_position(['warning', 'alert', 'critical'], {level_name}), 0)"
+
+
+def projected(points: str) -> str:
+    """A relation whose ``x`` and ``y`` are degrees, with those two in EPSG:32718 (Krüger's series, sixth order)."""
+    alpha = (8.377318206244698e-4, 7.608527773572307e-7, 1.197645503329453e-9, 2.429170607201359e-12, 5.7117577e-15)
+    terms = [(f"{value:.16e}", 2 * order) for order, value in enumerate(alpha, 1)]
+    return f"""(
+        SELECT * EXCLUDE (x, y, t, eta, xi),
+            5e5 + 0.9996e0 * 6367449.145823415e0 * (eta + {each("{0} * cos({1} * xi) * sinh({1} * eta)", terms, " + ")}) AS x,
+            1e7 + 0.9996e0 * 6367449.145823415e0 * (xi + {each("{0} * sin({1} * xi) * cosh({1} * eta)", terms, " + ")}) AS y
+        FROM (
+            SELECT *,
+                sinh(atanh(sin(radians(y))) - 0.0818191908426215e0 * atanh(0.0818191908426215e0 * sin(radians(y)))) AS t,
+                atanh(sin(radians(x + 75)) / sqrt(1 + t * t)) AS eta,
+                atan2(t, cos(radians(x + 75))) AS xi
+            FROM {points}))"""
+
+
+def vertices_of(shapes: str) -> str:
+    """One row per vertex of a relation's ``geometry``, with its three positions counted from 0."""
+    return f"""(
+        SELECT * EXCLUDE (ring), generate_subscripts(ring, 1) - 1 AS vertex_no, unnest(ring).x AS x, unnest(ring).y AS y
+        FROM (
+            SELECT * EXCLUDE (polygon), generate_subscripts(polygon, 1) - 1 AS ring_no, unnest(polygon) AS ring
+            FROM (
+                SELECT * EXCLUDE (geometry), generate_subscripts(geometry, 1) - 1 AS polygon_no,
+                    unnest(geometry) AS polygon
+                FROM {shapes})))"""
+
+
+def edges_of(vertices: str, key: str) -> str:
+    return f"""(
+        SELECT {key}, polygon_no, x AS x1, y AS y1, lead(x) OVER ring AS x2, lead(y) OVER ring AS y2
+        FROM {vertices}
+        WINDOW ring AS (PARTITION BY {key}, polygon_no, ring_no ORDER BY vertex_no)
+        QUALIFY x2 IS NOT NULL)"""
+
+
+# Joins a point (x, y) to the edges that a ray to its right crosses. An odd number of them means "inside".
+RAY_CROSSES_EDGE = "y >= least(y1, y2) AND y < greatest(y1, y2) AND x < x1 + (x2 - x1) * (y - y1) / (y2 - y1)"
+
+DISTRICT_VERTICES = vertices_of("districts")
+
+READING_DAY = """
+    CASE WHEN regexp_matches(observed, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(left(observed, 10) AS DATE) END"""
+
+PANEL_MEASURES = (
+    "temp_mean_c temp_max_c temp_min_c precip_mm humidity_pct ndvi_mean lst_day_c surface_water_km2 deforestation_ha "
+    "dengue_cases malaria_cases leptospirosis_cases leishmaniasis_cases bartonellosis_cases population "
+    "forest_cover_pct agri_pct mining_pct urban_pct poverty_pct water_access_hh_pct literacy_pct dist_healthcare_km"
+).split()
+
+PANEL = f"(SELECT ubigeo, epi_week_start, {each(known('{0}') + ' AS {0}', PANEL_MEASURES)} FROM district_weeks)"
+
+SERIES_WINDOWS = "WINDOW district AS (PARTITION BY ubigeo), series AS (PARTITION BY ubigeo ORDER BY epi_week_start)"
+
+_COUNTS_BY_DISEASE = each(
+    "SELECT ubigeo, '{0}' AS disease, epi_week_start, {1} AS cases, population FROM district_weeks",
+    CASE_COLUMNS.items(),
+    " UNION ALL ",
+)
+
+# Ten times the 90th percentile is a whole number, so the comparison with it is done in integers.
+DISEASE_WEEKS = f"""(
+    WITH counts AS ({_COUNTS_BY_DISEASE}),
+    thresholds AS (
+        SELECT ubigeo, disease, list(cases ORDER BY cases) AS sorted, 9 * (count(*) - 1) AS place,
+            sorted[place // 10 + 1] * (10 - place % 10) + coalesce(sorted[place // 10 + 2], 0) * (place % 10) AS tenths
+        FROM counts WHERE cases IS NOT NULL GROUP BY ubigeo, disease)
+    SELECT counts.*, tenths FROM counts LEFT JOIN thresholds USING (ubigeo, disease))"""
+
+DISEASE_SERIES = "WINDOW series AS (PARTITION BY ubigeo, disease ORDER BY epi_week_start)"
+
+CURRENT_SCORES = f"""(
+    SELECT * REPLACE ({known("risk_score")} AS risk_score, {known("expected_cases")} AS expected_cases)
+    FROM risk_scores
+    QUALIFY row_number() OVER (PARTITION BY ubigeo, disease, epi_week_start ORDER BY revision DESC) = 1)"""
+
+QUEEN_PAIRS = f"""(
+    SELECT DISTINCT a.ubigeo AS src, b.ubigeo AS dst
+    FROM {DISTRICT_VERTICES} a JOIN {DISTRICT_VERTICES} b ON a.x = b.x AND a.y = b.y AND a.ubigeo <> b.ubigeo)"""
