@@ -73,8 +73,8 @@ def feature_array(features: Sequence[str]) -> Column:
     """The features as finite doubles, with 0 for a missing one."""
     if not features:
         raise ValueError("A model needs at least one feature")
-    values = [F.col(name).cast("double") for name in features]
-    return F.array(*[F.when(F.abs(value) < math.inf, value).otherwise(0.0) for value in values])
+    values = (f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), 0d)" for name in features)
+    return F.expr(f"array({', '.join(values)})")
 
 
 def feature_vector(features: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from epiloom.operators.box_tree import BoxTree, squared_distances
@@ -127,8 +127,10 @@ def _search_regions(
     visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     asking, offered = add_salt(visits, placed, ["region", "part"], query_key, queries_per_task)
 
+    identity = placed.schema["candidate"].dataType.names
+
     def search_region(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates = candidates.take(pc.sort_indices(candidates["candidate"].combine_chunks()))
+        candidates = candidates.sort_by([(pc.field("candidate", name), "ascending") for name in identity])
         identities, points = candidates["candidate"].combine_chunks(), _matrix(candidates.select(columns).columns)
         needs, limits = queries["needs"].to_numpy(), queries["limit"].to_numpy()
         squared, chosen = _search(_matrix(queries.select(columns).columns), needs, limits, points, k)
@@ -140,9 +142,12 @@ def _search_regions(
 
     hit = f"struct<squared: double, {placed.schema['candidate'].simpleString()}, value: double>"
     schema = ", ".join([*(f"{name} double" for name in columns), "needs int", f"nearest array<{hit}>"])
-    tasks = task_count(visits.sparkSession)
-    asking, offered = (side.repartition(tasks, *group).groupBy(*group) for side in (asking, offered))
-    return asking.cogroup(offered).applyInArrow(search_region, schema)
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Both sides descend from one table. New column identities let Spark tell them apart.
+        return side.toDF(*side.columns).repartition(task_count(side.sparkSession), *group).groupBy(*group)
+
+    return grouped(asking).cogroup(grouped(offered)).applyInArrow(search_region, schema)
 
 
 def _search(

@@ -6,11 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiloom.domain import DISTRICT, SCORE_KEY, WEEK
 from epiloom.operators.panel import count_claims, report_claims
-from epiloom.operators.revisions import latest_per_key, newer_than_stored
-from epiloom.runtime import cached
+from epiloom.operators.revisions import latest_per_key
+from epiloom.runtime import materialise
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.streaming.running import start_batches
 
+_LEDGER_SCHEMA = f"""
+    report_id bigint, revision int, district_number int, disease_number int, {WEEK} date, cases int,
+    confirmed boolean"""
+_TOTALS = ("cases", "reports")
 _COUNT_SCHEMA = f"{DISTRICT} string, disease string, {WEEK} date, cases bigint, reports bigint"
 
 
@@ -20,23 +24,24 @@ def start_case_counts(reports: DataFrame, folder: str, every: str | None = None)
     The ledger has a row per report, so it is a table that joins read, not state that Python visits key by key.
     A batch reads ledger and counts as they were before it, so it can be repeated after a stop between the two.
     """
-    claims = report_claims(reports)
-    ledger = KeyedTable(reports.sparkSession, f"{folder}/ledger", claims.schema.simpleString(), ["report_id"])
+    ledger = KeyedTable(reports.sparkSession, f"{folder}/ledger", _LEDGER_SCHEMA, ["report_id"])
     counts = _count_table(reports.sparkSession, folder)
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(ledger.read(before=number, matching=batch)) as stored:
-            newest = latest_per_key(batch, ledger.keys, "revision")
-            with cached(newer_than_stored(newest, stored, ledger.keys)) as accepted:
-                replaced = stored.join(accepted, ledger.keys, "left_semi")
-                signed = accepted.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-                changes = count_claims(signed, F.col("sign")).drop("confirmed_cases")
-                touched = changes.unionByName(counts.read(before=number, matching=changes))
-                totals = [F.sum(name).alias(name) for name in ("cases", "reports")]
-                ledger.upsert(accepted, number)
-                counts.upsert(touched.groupBy(*SCORE_KEY).agg(*totals), number)
-
-    return start_batches(claims, apply, folder, every)
+        stored = ledger.read(before=number, matching=batch).select("report_id", F.struct("*").alias("old"))
+        accepted = materialise(
+            latest_per_key(batch, ledger.keys, "revision")
+            .join(stored, "report_id", "left")
+            .where(F.isnull("old") | (F.col("revision") > F.col("old.revision")))
+        )
+        added, taken_back = accepted.drop("old"), accepted.select("old.*")
+        signed = added.withColumn("sign", F.lit(1)).unionByName(taken_back.withColumn("sign", F.lit(-1)))
+        changes = count_claims(signed, F.col("sign")).drop("confirmed_cases")
+        touched = changes.unionByName(counts.read(before=number, matching=changes))
+        ledger.upsert(added, number)
+        counts.upsert(touched.groupBy(*SCORE_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS]), number)
+
+    return start_batches(report_claims(reports), apply, folder, every)
 
 
 def read_case_counts(spark: SparkSession, folder: str) -> DataFrame:

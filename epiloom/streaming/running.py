@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from epiloom.runtime import cached
+from epiloom.runtime import materialise
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -21,8 +21,6 @@ def start_batches(
 
     def evaluate_and_apply(batch: DataFrame, number: int) -> None:
         # State moves on only as a batch is read, so it is read exactly once, whatever is then done with it.
-        with cached(batch) as rows:
-            if rows.count():
-                apply(rows, number)
+        apply(materialise(batch), number)
 
     return start(updates.writeStream.outputMode("update").foreachBatch(evaluate_and_apply), folder, every)

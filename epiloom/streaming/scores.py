@@ -94,4 +94,4 @@ def _follow_series(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
             last_day, last_level = day, level
     state.update((last_day, last_level))
     if crossings:
-        yield pd.DataFrame(crossings)
+        yield pd.DataFrame(crossings, columns=[*_SERIES, "day", "revision", "risk_score", "level", "previous"])

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,11 +44,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.sort_by([(name, "ascending") for name in exact + floats]) for table in (actual, expected))
     for name in actual.column_names:
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in different rows"
-        if name in floats:
-            got, wanted = (table[name].cast(pa.float64()).to_numpy() for table in (actual, expected))
+        got, wanted = actual[name], expected[name]
+        if pa.types.is_list(got.type) and pa.types.is_floating(got.type.value_type):
+            got, wanted = pc.list_flatten(got), pc.list_flatten(wanted)
+        if pa.types.is_floating(got.type):
+            got, wanted = (values.cast(pa.float64()).to_numpy() for values in (got, wanted))
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=tolerance, err_msg=name)
         else:
-            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            pairs = zip(got.to_pylist(), wanted.to_pylist())
             different = [pair for pair in pairs if pair[0] != pair[1]]
             assert not different, f"{name} differs in {len(different)} rows, first in {different[0]}"
 
