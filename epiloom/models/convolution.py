@@ -1,7 +1,7 @@
 """A small temporal convolutional network (Bai et al. 2018), as run inside a task on one batch of series.
 
 Arrays are ``(series, week, channel)``. Every layer looks at the current week and at one earlier week, twice as
-far back as the layer before, so an output depends on the last 64 weeks and on nothing later.
+far back as the layer before, so an output depends on the last 16 weeks and on nothing later.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ class CausalNetwork:
     inputs: int
     outputs: int
     channels: int = 16
-    dilations: tuple[int, ...] = (1, 2, 4, 8, 16, 32)
+    dilations: tuple[int, ...] = (1, 2, 4, 8)
 
     def initial_weights(self, seed: int) -> np.ndarray:
         generator = np.random.default_rng(seed)

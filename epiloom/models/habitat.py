@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import CELL_SIZE_M, DISTRICT, PHYSICAL_RANGES, RASTER_MEASURES
 from epiloom.functions.geometry import vertices
-from epiloom.functions.numeric import EPSILON, within_or_null
+from epiloom.functions.numeric import within_or_null
 from epiloom.models.boosting import TreeSettings, fit_booster, out_of_fold_scores
 from epiloom.models.design import freeze
 from epiloom.operators.folds import FOLDS, add_spatial_folds
@@ -79,16 +79,17 @@ def map_suitability(cells: DataFrame, districts: DataFrame, settings: TreeSettin
 def suitability_skill(mapped: DataFrame) -> DataFrame:
     """Per season, the held-out ROC area and Boyce index.
 
-    The Boyce index is the rank correlation between classes of suitability and their density of sightings.
+    The Boyce index is the rank correlation between equally large classes of suitability and their density of
+    sightings (Boyce et al. 2002).
     """
     score = F.col("score")
     samples = mapped.select(
         "season", F.col("held_out_suitability").alias("score"), (F.col("sightings") > 0).cast("int").alias("label")
     )
     # There are four seasons, which bounds the broadcast and, with the classes, the windows.
-    extent = F.broadcast(samples.groupBy("season").agg(F.min(score).alias("low"), F.max(score).alias("high")))
-    share = (score - F.col("low")) / (F.col("high") - F.col("low") + EPSILON)
-    classes = samples.join(extent, "season").groupBy("season", F.floor(share * _BOYCE_CLASSES).alias("class"))
+    cuts = F.percentile_approx(score, [step / _BOYCE_CLASSES for step in range(1, _BOYCE_CLASSES)])
+    classed = samples.join(F.broadcast(samples.groupBy("season").agg(cuts.alias("cuts"))), "season")
+    classes = classed.groupBy("season", F.size(F.filter("cuts", lambda cut: cut < score)).alias("class"))
 
     def mid_rank(name: str) -> Column:
         rising = Window.partitionBy("season").orderBy(name)

@@ -30,7 +30,9 @@ EPOCHS = 5
 
 _INPUTS = ("level", "above_level", "is_reported", "temp_z", "rain_z", "humidity_z", "season_sin", "season_cos")
 _SERIES_PER_STEP = 12
-_MIN_STEPS_PER_EPOCH = 50
+# A task with few series passes over them repeatedly to make progress, but not so often that it memorises them.
+_STEPS_PER_EPOCH = 50
+_MAX_PASSES_PER_EPOCH = 12
 _SERIES_PER_PREDICTION = 256
 _LEARNING_RATE = 0.01
 
@@ -55,7 +57,7 @@ def forecast_case_series(
 
     weights, district_count = network.initial_weights(SEED), series.count()
     for epoch in range(epochs if district_count else 0):
-        passes = math.ceil(_MIN_STEPS_PER_EPOCH / math.ceil(district_count / tasks / _SERIES_PER_STEP))
+        passes = min(math.ceil(_STEPS_PER_EPOCH * _SERIES_PER_STEP * tasks / district_count), _MAX_PASSES_PER_EPOCH)
         improve = partial(_improve, network, weights, epoch, passes, _LEARNING_RATE * (1 - epoch / epochs))
         totals = combine_vectors(series.select("weeks.inputs", "weeks.lessons"), improve, F.sum)
         weights = totals[1:] / totals[0]

@@ -40,7 +40,8 @@ def count_by_score(samples: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def sample_counts() -> list[Column]:
     """Aggregates over ``count_by_score`` for the numbers of samples and of positive ones."""
-    return [F.sum(F.col("positives") + F.col("negatives")).alias("n_samples"), F.sum("positives").alias("n_positive")]
+    counts = {"n_samples": F.col("positives") + F.col("negatives"), "n_positive": F.col("positives")}
+    return [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]
 
 
 def brier_score(probability: Column) -> Column:
