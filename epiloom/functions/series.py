@@ -5,6 +5,8 @@ bounded by the calendar however large the panel grows. All expressions share one
 any number of them costs a single shuffle and a single sort.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from epiloom.domain import DISTRICT, WEEK
 from epiloom.functions.numeric import add_up, clip, z_score
 
 
+@cache
 def in_week_order() -> WindowSpec:
     return Window.partitionBy(DISTRICT).orderBy(WEEK)
 

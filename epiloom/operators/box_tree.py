@@ -1,4 +1,7 @@
-"""A k-d tree over points that may lack coordinates (NaN), used to route and prune the similarity join."""
+"""A k-d tree over points that may lack coordinates (NaN).
+
+The similarity join uses one to route rows to regions, and another inside each task to search its region.
+"""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -6,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_CHILD = -1
+_LEAF_SIZE = 192
 
 
 @dataclass
@@ -56,9 +60,9 @@ class BoxTree:
         """For each point, a leaf that is likely to hold close points having the axis that it ``needs``."""
 
         def right_is_closer(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            left = self.child[nodes]
-            asking = points[rows], needs[rows]
-            return self._least_distance(left + 1, *asking) <= self._least_distance(left, *asking)
+            left, right = (self._least_distance(self.child[nodes] + side, points[rows], needs[rows]) for side in (0, 1))
+            # Points that lack an axis have weak bounds, which only makes them look close.
+            return (right <= left) | (np.isinf(self.cut[nodes]) & np.isfinite(right))
 
         return self._descend(len(points), right_is_closer)
 
@@ -94,17 +98,57 @@ class BoxTree:
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each pair, the sum of squared differences on the axes that both have, scaled up to all axes.
+    """The sum of squared differences on the axes that both points have, scaled up to all axes.
 
-    The distance is infinite for a pair without a common axis.
+    The arrays broadcast, with coordinates last. The distance is infinite for a pair without a common axis.
     """
-    total = np.zeros((len(points), len(others)))
-    shared = np.zeros(total.shape, np.int16)
-    for axis in range(points.shape[1]):
-        squares = np.square(np.subtract.outer(points[:, axis], others[:, axis]))
-        shared += squares >= 0
-        total += np.fmax(squares, 0.0, out=squares)
-    return np.where(shared > 0, total * (points.shape[1] / np.maximum(shared, 1)), np.inf)
+    squares = np.square(points - others)
+    ones = np.ones(squares.shape[-1])
+    shared = ~np.isnan(squares) @ ones
+    return np.where(shared > 0, np.fmax(squares, 0.0) @ ones * (len(ones) / np.maximum(shared, 1)), np.inf)
+
+
+def nearest_points(
+    queries: np.ndarray, needs: np.ndarray, limits: np.ndarray, points: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's k least squared distances below its limit, and those points' positions or else -1."""
+    best, chosen = np.repeat(limits[:, None], k, axis=1), np.full((len(queries), k), -1)
+    if not len(points) or not len(queries):
+        return best, chosen
+    tree, leaves = BoxTree.grow(points, _LEAF_SIZE)
+    by_leaf = points[np.concatenate(list(leaves.values()))]
+    starts = np.cumsum([0, *map(len, leaves.values())])[:-1]
+    low, high = np.fmin.reduceat(by_leaf, starts), np.fmax.reduceat(by_leaf, starts)
+    tree.enclose(np.array(list(leaves)), low, high, np.logical_and.reduceat(~np.isnan(by_leaf), starts))
+
+    # With (a - b)² multiplied out, one matrix product bounds all distances to a leaf from below.
+    (has, values, squares), (query_has, query_values, query_squares) = _powers(points), _powers(queries)
+    point_terms = np.hstack([has, -2 * values, squares])
+    query_terms = np.hstack([query_squares, query_values, query_has]) / np.fmax(query_has.mean(axis=1), 1e-9)[:, None]
+
+    def measure(leaf: int, visitors: np.ndarray) -> None:
+        near, member = np.nonzero(query_terms[visitors] @ point_terms[leaves[leaf]].T < best[visitors, -1:])
+        rows, found = visitors[near], leaves[leaf][member]
+        squared = np.where(has[found, needs[rows]], squared_distances(queries[rows], points[found]), np.inf)
+        improved = np.unique(rows)
+        rows, squared = np.append(np.repeat(improved, k), rows), np.append(best[improved], squared)
+        order = np.lexsort((squared, rows))
+        first_k = order[np.searchsorted(rows[order], improved)[:, None] + np.arange(k)]
+        best[improved], chosen[improved] = squared[first_k], np.append(chosen[improved], found)[first_k]
+
+    # A first look into one good leaf gives the queries that have no limit yet something to prune with.
+    first_leaf = np.where(np.isinf(limits), tree.promising_leaf(queries, needs), -1)
+    for leaf in np.unique(first_leaf[first_leaf >= 0]):
+        measure(leaf, np.flatnonzero(first_leaf == leaf))
+    for leaf, visitors in tree.leaves_within(queries, needs, best[:, -1]):
+        measure(leaf, visitors[first_leaf[visitors] != leaf])
+    return best, chosen
+
+
+def _powers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Powers 0, 1 and 2, all 0 where a value is missing. The squares are shaved by more than rounding can add."""
+    values = np.nan_to_num(points)
+    return ~np.isnan(points), values, np.square(values) * (1 - 1e-13)
 
 
 def _choose_split(points: np.ndarray) -> tuple[int, float] | None:

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from epiloom.functions.numeric import nan_to_null
-
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -16,7 +14,7 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floating = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return rows.withColumns({name: nan_to_null(name) for name in floating})
+    return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in floating})
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -81,7 +81,8 @@ def _fill_from_nearest(original: np.ndarray, donors: int) -> np.ndarray:
     """Without any comparable donor, every week that has the column serves as one."""
     known = ~np.isnan(original)
     rows, columns = np.nonzero(~known & known.any(axis=0))
-    distances = np.where(known.T[columns], squared_distances(original[rows], original).round(_TIE_DECIMALS), np.inf)
+    distances = squared_distances(original[rows, None], original).round(_TIE_DECIMALS)
+    distances[~known.T[columns]] = np.inf
     chosen = np.zeros(distances.shape, bool)
     np.put_along_axis(chosen, np.argsort(distances, axis=1, kind="stable")[:, :donors], True, axis=1)
     chosen &= np.isfinite(distances)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.domain import ALERT_THRESHOLDS, SCORE_KEY
+from epiloom.domain import ALERT_THRESHOLDS, SCORE_KEY, WEEK
 from epiloom.operators.skew import running_totals
 from epiloom.operators.targets import outbreaks_ahead
 from epiloom.runtime import materialise
@@ -24,12 +24,14 @@ def with_outcomes(scores: DataFrame, panel: DataFrame, horizon: int = PUBLISHED_
     outcomes = outbreaks_ahead(panel, horizons=[horizon]).select(
         *SCORE_KEY, F.col(f"cases_t{horizon}").alias("actual_cases"), F.col(f"label_t{horizon}").alias("label")
     )
-    return scores.hint("shuffle_hash").join(outcomes.where(F.col("actual_cases").isNotNull()), SCORE_KEY)
+    # Thresholds need all of history, but only the weeks since the first score are shuffled for the join.
+    scored_period = F.col(WEEK) >= scores.agg(F.min(WEEK)).scalar()
+    return scores.hint("shuffle_hash").join(outcomes.where(scored_period).dropna(subset="actual_cases"), SCORE_KEY)
 
 
 def scored_samples(scores: DataFrame, panel: DataFrame) -> DataFrame:
     """Published outbreak probabilities as samples."""
-    known = with_outcomes(scores.where(F.col("risk_score").isNotNull()), panel)
+    known = with_outcomes(scores, panel).where(F.col("risk_score").isNotNull())
     return known.select(*SCORE_KEY, F.col("risk_score").alias("score"), "label")
 
 

@@ -11,8 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.runtime import cached
-
 # One pass cuts a range of values into at most this many slots, which bounds what is collected.
 SLOTS_PER_RANGE = 20_000
 # The first pass knows no range, and uses this many slots per unit of log(1 + |value|).
@@ -36,25 +34,25 @@ def exact_percentiles(
 
     A histogram shows which range of values holds a wanted rank. The next pass draws a finer histogram of that
     range alone, until the range is a single value. Two or three passes serve all columns and fractions, and
-    only histograms are shuffled or collected.
+    only histograms are shuffled or collected. Store or cache a table that is costly to compute.
     """
-    with cached(table.select(*[F.col(name).cast("double") for name in columns])) as values:
-        everything = {name: _Range(name, -math.inf, math.inf, 0, 0) for name in columns}
-        parts = _split(values, {whole: _log_slot(F.col(name)) for name, whole in everything.items()})
-        sizes = {name: sum(part.rows for part in parts[whole]) for name, whole in everything.items()}
-        holder = {
-            (name, nearest(fraction * (sizes[name] - 1))): everything[name]
-            for name in columns
-            if sizes[name]
-            for fraction in fractions
-            for nearest in (math.floor, math.ceil)
-        }
-        while parts:
-            for (name, rank), current in holder.items():
-                if current in parts:
-                    holder[name, rank] = next(part for part in parts[current] if rank < part.below + part.rows)
-            undecided = {found for found in holder.values() if found.low < found.high}
-            parts = _split(values, {found: _linear_slot(found, slots) for found in undecided})
+    values = table.select(*[F.col(name).cast("double") for name in columns])
+    everything = {name: _Range(name, -math.inf, math.inf, 0, 0) for name in columns}
+    parts = _split(values, {whole: _log_slot(F.col(name)) for name, whole in everything.items()})
+    sizes = {name: sum(part.rows for part in parts[whole]) for name, whole in everything.items()}
+    holder = {
+        (name, nearest(fraction * (sizes[name] - 1))): everything[name]
+        for name in columns
+        if sizes[name]
+        for fraction in fractions
+        for nearest in (math.floor, math.ceil)
+    }
+    while parts:
+        for (name, rank), current in holder.items():
+            if current in parts:
+                holder[name, rank] = next(part for part in parts[current] if rank < part.below + part.rows)
+        undecided = {found for found in holder.values() if found.low < found.high}
+        parts = _split(values, {found: _linear_slot(found, slots) for found in undecided})
 
     def interpolate(name: str, fraction: float) -> float | None:
         if not sizes[name]:

@@ -10,7 +10,7 @@ from epiloom.domain import PANEL_KEY, require_one_of
 from epiloom.functions.numeric import EPSILON, add_up, clip, nan_to_null, row_mean
 from epiloom.operators.features import add_panel_features
 from epiloom.operators.quantiles import approximate_percentiles, exact_percentiles
-from epiloom.runtime import materialise
+from epiloom.runtime import cached, materialise
 
 # The features that each component averages, as name patterns, and the component's weight in the index.
 COMPONENT_INPUTS = {
@@ -37,17 +37,18 @@ def add_raw_scores(features: DataFrame) -> DataFrame:
     return features.withColumns(raw)
 
 
+def scaling_limits(scored: DataFrame, exact: bool = True) -> dict[str, list[float | None]]:
+    """The values of each raw score that become 0 and 1. With ``exact=False`` this takes a single pass."""
+    raw = _raw_scores_of(scored)
+    percentiles = exact_percentiles if exact else approximate_percentiles
+    return percentiles(scored, raw, SCALING_PERCENTILES) if raw else {}
+
+
 def scale_raw_scores(
-    scored: DataFrame, weights: Mapping[str, float] = COMPONENT_WEIGHTS, exact: bool = True
+    scored: DataFrame, limits: Mapping[str, Sequence[float | None]], weights: Mapping[str, float] = COMPONENT_WEIGHTS
 ) -> DataFrame:
-    """Add ``<component>_score`` for every raw score, and their weighted mean as ``risk_index``.
-
-    The scale comes from the whole table, so this runs a job. With ``exact=False`` it needs only one pass.
-    """
-    raw = [name for name in RAW_SCORES if name in scored.columns]
-    percentiles = exact_percentiles if exact else approximate_percentiles
-    limits = percentiles(scored, raw, SCALING_PERCENTILES) if raw else {}
-    scores = {name.replace("_raw", "_score"): _rescale(F.col(name), *limits[name]) for name in raw}
+    """Add ``<component>_score`` for every raw score in ``limits``, and their weighted mean as ``risk_index``."""
+    scores = {name.replace("_raw", "_score"): _rescale(F.col(name), *ends) for name, ends in limits.items()}
     terms = list(weighted_components(list(scores), weights).values())
     index = add_up(terms) if terms else F.lit(None).cast("double")
     return scored.withColumns(scores).withColumn("risk_index", index)
@@ -56,8 +57,14 @@ def scale_raw_scores(
 def add_risk_index(
     features: DataFrame, weights: Mapping[str, float] = COMPONENT_WEIGHTS, exact: bool = True
 ) -> DataFrame:
-    """Add the component scores that the features allow, and ``risk_index``."""
-    return scale_raw_scores(add_raw_scores(features), weights, exact).drop(*RAW_SCORES)
+    """Add the component scores that the features allow, and ``risk_index``.
+
+    The scale comes from the whole table, so this runs a job over the few features that it needs.
+    """
+    scored = add_raw_scores(features)
+    with cached(scored.select(*_raw_scores_of(scored))) as raw:
+        limits = scaling_limits(raw, exact)
+    return scale_raw_scores(scored, limits, weights).drop(*RAW_SCORES)
 
 
 def score_panel(panel: DataFrame, keep: Sequence[str] = (), exact: bool = True) -> DataFrame:
@@ -66,8 +73,8 @@ def score_panel(panel: DataFrame, keep: Sequence[str] = (), exact: bool = True)
     The few columns that remain are stored first, so the windows are evaluated once for both scale and result.
     """
     scored = add_raw_scores(add_panel_features(panel))
-    narrow = scored.select(*PANEL_KEY, *keep, *[name for name in RAW_SCORES if name in scored.columns])
-    return scale_raw_scores(materialise(narrow), exact=exact)
+    narrow = materialise(scored.select(*PANEL_KEY, *keep, *_raw_scores_of(scored)))
+    return scale_raw_scores(narrow, scaling_limits(narrow, exact))
 
 
 def weighted_components(columns: Sequence[str], weights: Mapping[str, float] = COMPONENT_WEIGHTS) -> dict[str, Column]:
@@ -83,5 +90,9 @@ def weighted_components(columns: Sequence[str], weights: Mapping[str, float] = C
     return {name: F.col(name) * (weight / total) for name, weight in used.items() if total > 0}
 
 
+def _raw_scores_of(scored: DataFrame) -> list[str]:
+    return [name for name in RAW_SCORES if name in scored.columns]
+
+
 def _rescale(raw: Column, low: float | None, high: float | None) -> Column:
     return raw if low is None else clip((raw - low) / (high - low + EPSILON), 0.0, 1.0)

@@ -16,19 +16,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from epiloom.operators.box_tree import BoxTree, squared_distances
+from epiloom.operators.box_tree import BoxTree, nearest_points
 from epiloom.operators.skew import add_salt
 from epiloom.runtime import materialise, task_count
 
 # What one search task holds in memory. The limit on regions bounds the sample and the broadcast tree; regions
 # that outgrow a task because of it are searched in parts.
 CANDIDATES_PER_TASK = 1_000_000
-QUERIES_PER_TASK = 200_000
+QUERIES_PER_TASK = 25_000
 MAX_REGIONS = 32_768
 
 _SAMPLE_PER_REGION = 64
-_LEAF_SIZE = 192
-_QUERIES_PER_STEP = 256
 
 
 def nearest_candidates(
@@ -133,7 +131,7 @@ def _search_regions(
         candidates = candidates.sort_by([(pc.field("candidate", name), "ascending") for name in identity])
         identities, points = candidates["candidate"].combine_chunks(), _matrix(candidates.select(columns).columns)
         needs, limits = queries["needs"].to_numpy(), queries["limit"].to_numpy()
-        squared, chosen = _search(_matrix(queries.select(columns).columns), needs, limits, points, k)
+        squared, chosen = nearest_points(_matrix(queries.select(columns).columns), needs, limits, points, k)
         rows, ranks = np.nonzero(chosen >= 0)
         hits = chosen[rows, ranks]
         fields = [pa.array(squared[rows, ranks]), identities.take(hits), pa.array(points[hits, needs[rows]])]
@@ -148,39 +146,3 @@ def _search_regions(
         return side.toDF(*side.columns).repartition(task_count(side.sparkSession), *group).groupBy(*group)
 
     return grouped(asking).cogroup(grouped(offered)).applyInArrow(search_region, schema)
-
-
-def _search(
-    queries: np.ndarray, needs: np.ndarray, limits: np.ndarray, points: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k least squared distances below its limit, and those points' positions or else -1."""
-    best, chosen = np.repeat(limits[:, None], k, axis=1), np.full((len(queries), k), -1)
-    if not len(points) or not len(queries):
-        return best, chosen
-    tree, leaves = BoxTree.grow(points, _LEAF_SIZE)
-    by_leaf = points[np.concatenate(list(leaves.values()))]
-    starts = np.cumsum([0, *map(len, leaves.values())])[:-1]
-    low, high = np.fmin.reduceat(by_leaf, starts), np.fmax.reduceat(by_leaf, starts)
-    tree.enclose(np.array(list(leaves)), low, high, np.logical_and.reduceat(~np.isnan(by_leaf), starts))
-
-    def measure(leaf: int, visitors: np.ndarray) -> None:
-        members = leaves[leaf]
-        lacks = np.isnan(points[members]).T
-        for start in range(0, len(visitors), _QUERIES_PER_STEP):
-            rows = visitors[start : start + _QUERIES_PER_STEP]
-            squared = squared_distances(queries[rows], points[members])
-            squared[lacks[needs[rows]]] = np.inf
-            improved = squared.min(axis=1) < best[rows, -1]
-            rows, pooled = rows[improved], np.hstack([best[rows[improved]], squared[improved]])
-            positions = np.hstack([chosen[rows], np.broadcast_to(members, (len(rows), len(members)))])
-            order = np.argsort(pooled, axis=1)[:, :k]
-            best[rows] = np.take_along_axis(pooled, order, axis=1)
-            chosen[rows] = np.where(best[rows] < limits[rows, None], np.take_along_axis(positions, order, axis=1), -1)
-
-    # A first look into one good leaf gives the queries that have no limit yet something to prune with.
-    first_leaf = np.where(np.isinf(limits), tree.promising_leaf(queries, needs), -1)
-    for leaf in np.unique(first_leaf[first_leaf >= 0]):
-        measure(leaf, np.flatnonzero(first_leaf == leaf))
-    for leaf, visitors in tree.leaves_within(queries, needs, best[:, -1]):
-        measure(leaf, visitors[first_leaf[visitors] != leaf])
-    return best, chosen

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epiloom.domain import ANALYSIS_SRID, WGS84
 from epiloom.functions.geometry import bounds, buckets_between, edges, project_geometry
 from epiloom.operators.columns import with_costly_columns
+from epiloom.runtime import spread
 
 BUCKET = ["bucket_x", "bucket_y"]
 
@@ -21,7 +22,8 @@ def reproject_geometries(
     for source in source_srids:
         moved = moved.when(srid == source, project_geometry(geometry, source, target_srid))
     moved = moved.otherwise(F.raise_error(F.format_string("Unexpected coordinate system EPSG:%s", srid)))
-    return with_costly_columns(shapes, {"geometry": moved, "srid": F.lit(target_srid)}).select(*shapes.columns)
+    projected = with_costly_columns(spread(shapes), {"geometry": moved, "srid": F.lit(target_srid)})
+    return projected.select(*shapes.columns)
 
 
 def split_polygons(shapes: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -111,7 +111,7 @@ def _with_neighbour_sums(panel: DataFrame, districts: DataFrame, columns: Sequen
     panel, pairs = nan_as_null(panel), neighbour_pairs(districts, rule)
     sums = (
         panel.select(F.col(DISTRICT).alias("dst"), WEEK, *columns)
-        .join(pairs, "dst")
+        .join(pairs.hint("shuffle_hash"), "dst")
         .groupBy(F.col("src").alias(DISTRICT), WEEK)
         .agg(*[F.sum(name).alias(f"_sum_{name}") for name in columns])
     )

@@ -11,9 +11,10 @@ from epiloom.functions.series import position
 from epiloom.functions.weeks import in_period, parse_week
 from epiloom.operators.features import DEFAULT_FEATURES, FeatureSettings, add_panel_features
 from epiloom.operators.quality import summarise_panel
-from epiloom.operators.risk_index import add_risk_index
+from epiloom.operators.risk_index import RAW_SCORES, add_raw_scores, add_risk_index, scale_raw_scores, scaling_limits
 from epiloom.operators.spatial.hotspots import add_local_moran, moran_permutation_test
 from epiloom.plans.validation import write_quality_reports
+from epiloom.runtime import materialise
 from epiloom.sources.storage import replace_week, store
 from epiloom.sources.tables import read_parquet_tree
 
@@ -77,7 +78,11 @@ def update_feature_week(panel: DataFrame, features_dir: str, week: str) -> DataF
     """Replace one week of the feature table, computed from what was known by then, and return the table.
 
     Anomalies and the index's scale depend on all of that history, so it is read in full; later weeks never
-    influence a stored row.
+    influence a stored row. One pass keeps the raw scores of every week, for the scale, and the features of this one.
     """
-    features = add_risk_index(add_panel_features(history_until(panel, week)))
-    return replace_week(features, features_dir, parse_week(week))
+    monday = parse_week(week)
+    features = add_panel_features(history_until(panel, week))
+    this_week = F.when(F.col(WEEK) == monday, F.struct(*features.columns))
+    scored = materialise(add_raw_scores(features).withColumn("this_week", this_week).drop(*features.columns))
+    indexed = scale_raw_scores(scored.where(F.isnotnull("this_week")), scaling_limits(scored))
+    return replace_week(indexed.select("this_week.*", "*").drop("this_week", *RAW_SCORES), features_dir, monday)

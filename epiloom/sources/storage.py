@@ -29,8 +29,7 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Stands in for a table that has not been written yet. Spark drops joins with it from the plan."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Following the feed of published scores: threshold crossings, and each district's newest score."""
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,9 +30,11 @@ def level_crossings(feed: DataFrame) -> DataFrame:
     """The scores that lift their district and disease to a higher alert level, in order of publication.
 
     A score counts only if its week is later than all that counted before, so copies, revisions and overtaken
-    weeks raise nothing. The state is two numbers per district and disease.
+    weeks raise nothing. The state is two numbers per district and disease. Python is called once per state
+    key, so the key is the province: a code without its last two digits, which holds at most 100 districts.
     """
     arrivals = feed.where(nan_to_null("risk_score").isNotNull()).select(
+        F.left(DISTRICT, F.length(DISTRICT) - 2).alias("province"),
         *_SERIES,
         F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', published_at)").alias("published"),
         F.unix_date(WEEK).alias("day"),
@@ -39,10 +42,10 @@ def level_crossings(feed: DataFrame) -> DataFrame:
         "risk_score",
         level_rank("risk_score").alias("level"),
     )
-    crossings = arrivals.groupBy(*_SERIES).applyInPandasWithState(
-        _follow_series,
+    crossings = arrivals.groupBy("province").applyInPandasWithState(
+        _follow_province,
         f"{DISTRICT} string, disease string, day int, revision int, risk_score double, level int, previous int",
-        "day int, level int",
+        f"series array<struct<{DISTRICT}: string, disease: string, day: int, level: int>>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -77,21 +80,22 @@ def start_current_risk(feed: DataFrame, folder: str, every: str | None = None) -
     return start_batches(current.withColumn("alert_level", alert_level("risk_score")), table.upsert, folder, every)
 
 
-def _follow_series(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow_province(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Only a week's first arrival can count, so memory is bounded by the calendar however many copies come."""
     first_arrivals = {}
     for chunk in chunks:
-        for _, _, published, day, *score in chunk.to_numpy().tolist():
-            arrival = (published, day, *score)
-            first_arrivals[day] = min(arrival, first_arrivals.get(day, arrival))
-
-    last_day, last_level = state.get if state.exists else (None, 0)
-    crossings = []
-    for _, day, revision, risk_score, level in sorted(first_arrivals.values()):
-        if last_day is None or day > last_day:
+        for _, district, disease, published, day, *score in chunk.to_numpy().tolist():
+            arrival, week = (district, disease, published, day, *score), (district, disease, day)
+            first_arrivals[week] = min(arrival, first_arrivals.get(week, arrival))
+
+    (stored,) = state.get if state.exists else ([],)
+    latest, crossings = {(district, disease): (day, level) for district, disease, day, level in stored}, []
+    for district, disease, _, day, revision, risk_score, level in sorted(first_arrivals.values()):
+        last_day, last_level = latest.get((district, disease), (-math.inf, 0))
+        if day > last_day:
+            latest[district, disease] = day, level
             if level > last_level:
-                crossings.append((*key, day, revision, risk_score, level, last_level))
-            last_day, last_level = day, level
-    state.update((last_day, last_level))
+                crossings.append((district, disease, day, revision, risk_score, level, last_level))
+    state.update(([(*series, *last) for series, last in latest.items()],))
     if crossings:
         yield pd.DataFrame(crossings, columns=[*_SERIES, "day", "revision", "risk_score", "level", "previous"])
