@@ -22,7 +22,7 @@ from epiloom.plans.weekly_refresh import refresh_week
 from epiloom.queries import evaluation, features, ingest, models, quality, rasters, risk, spatial
 from epiloom.runtime import build_session
 from epiloom.sources.storage import write_table
-from epiloom.sources.tables import read_feed, read_table, read_tables
+from epiloom.sources.tables import read_feed, read_table, read_tables, table_path
 from epiloom.streaming.cases import start_case_counts
 from epiloom.streaming.scores import start_alert_crossings, start_current_risk
 from epiloom.streaming.stations import start_station_quality
@@ -72,6 +72,7 @@ OPTIONS = {
     "panel": {"help": "file or folder tree of the panel"},
     "landing": {"help": "folder in which the stream's files land"},
     "every": {"help": 'keep running at this interval, such as "1 minute"'},
+    "files_per_batch": {"type": int, "help": "by default a batch takes all that has landed"},
     "stream": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -89,7 +90,7 @@ def _merge_reports(spark, data, output):
 
 def _vectors(spark, data, output):
     """Export projected boundaries, and sort map features into sound and quarantined ones."""
-    export_boundaries(read_table(spark, data, "districts"), f"{output}/boundaries")
+    export_boundaries(read_table(spark, data, "districts"), output)
     load_map_features(read_table(spark, data, "map_features"), f"{output}/map_features")
 
 
@@ -141,17 +142,20 @@ def _map(spark, data, output, week, model_version, disease="dengue", min_risk=0.
     export_risk_map(feed, districts, output, week, model_version, datetime.now(UTC), disease, min_risk)
 
 
-def _follow(spark, stream, landing, data, output, every=None):
+def _follow(spark, stream, landing, output, data=None, every=None, files_per_batch=None):
     """Follow a landing folder with one of the streaming jobs."""
     start, table, static = STREAMS[stream]
-    start(read_feed(spark, landing, table), *read_tables(spark, data, *static), output, every).awaitTermination()
+    if static and not data:
+        raise ValueError(f"{stream} needs --data for the tables {', '.join(static)}")
+    feed = read_feed(spark, landing, table, files_per_batch)
+    start(feed, *read_tables(spark, data, *static), output, every).awaitTermination()
 
 
 def _query(spark, name, data, output=None):
-    """Run a ready-made query, and show its first rows or write all of them."""
+    """Run a ready-made query, and show its first rows or write all of them to NAME.parquet."""
     result = QUERIES[name](spark, data)
     if output:
-        write_table(result, output)
+        write_table(result, table_path(output, name))
     else:
         result.show()
 

@@ -78,7 +78,8 @@ def forecast_case_series(
 def forecast_skill(forecasts: DataFrame) -> DataFrame:
     """Per horizon: mean absolute error, that of the naive forecast, the quantile form of CRPS, and coverage."""
     actual = F.col("actual_cases")
-    losses = [(actual - F.col(name)) * (level - (actual < F.col(name)).cast("int")) for name, level in QUANTILES.items()]
+    errors = {level: actual - F.col(name) for name, level in QUANTILES.items()}
+    losses = [F.greatest(level * error, (level - 1) * error) for level, error in errors.items()]
     return (
         forecasts.dropna(subset=["actual_cases", "last_known_cases"])
         .groupBy("horizon_weeks")

@@ -40,7 +40,8 @@ class Budget:
         generator = np.random.default_rng(seed)
 
         def spread(low: float, high: float) -> np.ndarray:
-            return low + (high - low) * (generator.permutation(self.trials) + generator.random(self.trials)) / self.trials
+            places = generator.permutation(self.trials) + generator.random(self.trials)
+            return low + (high - low) * places / self.trials
 
         def whole(low: int, high: int) -> np.ndarray:
             return spread(low, high + 1).astype(int)
@@ -59,8 +60,8 @@ class Budget:
 FULL_BUDGET = Budget()
 
 # For interactive use: seconds instead of hours, at a small cost in skill.
-QUICK_BUDGET = Budget(trials=3, trees=(4, 8), depths=(3, 5), fixed_trees=5)
-QUICK_TREES = TreeSettings(n_estimators=5, max_depth=4, learning_rate=0.3, subsample=1.0, colsample=1.0)
+QUICK_BUDGET = Budget(trials=3, trees=(3, 6), depths=(3, 5), fixed_trees=3)
+QUICK_TREES = TreeSettings(n_estimators=4, max_depth=4, learning_rate=0.5, subsample=1.0, colsample=1.0)
 
 
 @dataclass(frozen=True)

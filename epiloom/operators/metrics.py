@@ -26,7 +26,7 @@ def with_outcomes(scores: DataFrame, panel: DataFrame, horizon: int = PUBLISHED_
     )
     # Thresholds need all of history, but only the weeks since the first score are shuffled for the join.
     scored_period = F.col(WEEK) >= scores.agg(F.min(WEEK)).scalar()
-    return scores.hint("shuffle_hash").join(outcomes.where(scored_period).dropna(subset="actual_cases"), SCORE_KEY)
+    return scores.hint("merge").join(outcomes.where(scored_period).dropna(subset="actual_cases"), SCORE_KEY)
 
 
 def scored_samples(scores: DataFrame, panel: DataFrame) -> DataFrame:

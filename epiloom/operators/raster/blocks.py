@@ -62,6 +62,32 @@ def georeferenced_cells(
     )
 
 
+def cells_to_tiles(cells: DataFrame) -> DataFrame:
+    """Pack ``(raster_id, band, cell_row, cell_col, value)`` into one tile per block, null where a cell is absent."""
+    row, col, top, left = map(F.col, ("cell_row", "cell_col", "row0", "col0"))
+    width = F.col("right") - left + 1
+
+    def place(cell: Column) -> Column:
+        return (cell.cell_row - top) * width + cell.cell_col - left
+
+    def with_gap_after(cell: Column, number: Column) -> Column:
+        following = F.coalesce(place(F.get("present", number + 1)), (F.col("bottom") - top + 1) * width)
+        return F.array_prepend(F.array_repeat(F.lit(None).cast("float"), following - place(cell) - 1), cell.value)
+
+    return (
+        cells.withColumn("value", F.col("value").cast("float"))
+        .groupBy("raster_id", "band", F.floor(row / BLOCK_SIDE), F.floor(col / BLOCK_SIDE))
+        .agg(
+            F.min(row).alias("row0"),
+            F.min(col).alias("col0"),
+            F.max(row).alias("bottom"),
+            F.max(col).alias("right"),
+            F.sort_array(F.collect_list(F.struct(row, col, "value"))).alias("present"),
+        )
+        .select(*TILE_KEY, width.alias("tile_width"), F.flatten(F.transform("present", with_gap_after)).alias("cells"))
+    )
+
+
 def band_blocks(tiles: DataFrame, band: int = 1, halo: int = 0) -> DataFrame:
     """One row per raster and block that any tile of the band touches, at the cost of one shuffle.
 

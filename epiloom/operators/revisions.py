@@ -23,10 +23,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
 def current_scores(scores: DataFrame) -> DataFrame:
     """The highest revision of each published score, even if that revision has no value."""
     return nan_as_null(latest_per_key(scores, SCORE_KEY, "revision"))
-
-
-def newer_than_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: str = "revision") -> DataFrame:
-    """Those of ``rows``, one per key, whose key is not stored or is stored in a lower version."""
-    known = stored.select(*keys, F.col(version).alias("_stored"))
-    newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
-    return rows.join(known, list(keys), "left").where(newer).select(*rows.columns)

@@ -28,6 +28,7 @@ from epiloom.functions.alerts import (
 )
 from epiloom.functions.numeric import nan_to_null
 from epiloom.functions.weeks import parse_week
+from epiloom.runtime import materialise
 
 ALL_REGIONS = "all"
 DEFAULT_ALERT_ROWS = 50
@@ -153,14 +154,14 @@ def leading_drivers(scores: DataFrame, count: int = TOP_DRIVER_COUNT) -> DataFra
 def rank_features(scores: DataFrame, count: int = TOP_FEATURE_COUNT) -> DataFrame:
     """Each disease's features by mean absolute contribution; a score that does not list a feature adds 0."""
     entries = scores.select("disease", F.posexplode(complete_drivers("drivers")).alias("place", "entry"))
-    totals = entries.groupBy("disease", "entry.feature").agg(
-        F.sum(F.abs("entry.contribution")).alias("total"), F.count_if(F.col("place") == 0).alias("listed_first")
-    )
-    # The windows see one row per feature of the models, not per score.
-    of_disease = Window.partitionBy("disease")
-    order = of_disease.orderBy(F.round("importance", _RANKING_DECIMALS).desc(), "feature")
+    sums = F.sum(F.abs("entry.contribution")).alias("total"), F.count_if(F.col("place") == 0).alias("listed_first")
+    totals = materialise(entries.groupBy("disease", "entry.feature").agg(*sums))
+    # Every explained score lists exactly one feature first. There is one sum per disease to broadcast.
+    explained = totals.groupBy("disease").agg(F.sum("listed_first").alias("explained"))
+    order = Window.partitionBy("disease").orderBy(F.round("importance", _RANKING_DECIMALS).desc(), "feature")
     return (
-        totals.withColumn("importance", F.col("total") / F.sum("listed_first").over(of_disease))
+        totals.join(F.broadcast(explained), "disease")
+        .withColumn("importance", F.col("total") / F.col("explained"))
         .select("disease", F.row_number().over(order).alias("position"), "feature", "importance")
         .where(F.col("position") <= count)
     )

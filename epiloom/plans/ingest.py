@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, DISTRICT, DOMAINS, WEEK, require_one_of
 from epiloom.functions.weeks import leading_date, monday_of, week_start
-from epiloom.operators.revisions import latest_per_key, newer_than_stored
+from epiloom.operators.revisions import latest_per_key
 from epiloom.operators.spatial.boundaries import reproject_geometries
 from epiloom.runtime import materialise, run_concurrently
 from epiloom.sources.geojson import check_features, read_features, usable_features, write_polygons
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.storage import empty_table, replace_where, write_table
-from epiloom.sources.tables import SCHEMAS, read_table
+from epiloom.sources.tables import SCHEMAS, read_table, table_path
 
 _RASTER_SOURCES = ("rasters", "raster_tiles")
 
@@ -35,10 +35,11 @@ BOUNDARY_PROPERTIES = {DISTRICT: "string", "district_name": "string", "region":
 def land_sources(
     spark: SparkSession, data_dir: str, raw_dir: str, first: date, last: date, domains: Sequence[str] = DOMAINS
 ) -> DataFrame:
-    """Copy the rows dated ``first`` to ``last`` to ``raw_dir/<domain>/<source>``, and list them by week.
+    """Copy the rows dated ``first`` to ``last`` to ``raw_dir/<domain>/<source>.parquet``, and list them by week.
 
     Rows land unchanged, beside their ``data_date``, in one partition per week. Landing a range again
-    replaces exactly those days, also in a week that the range covers only in part.
+    replaces exactly those days, also in a week that the range covers only in part. Other jobs can read the
+    raw area as the data folder ``raw_dir/*``.
     """
     for domain in domains:
         require_one_of("domain", domain, DOMAINS)
@@ -50,7 +51,7 @@ def land_sources(
         domain, source = route
         dated = _dated_rows(spark, data_dir, domain, source).where(F.col("data_date").between(first, last))
         rows = dated.withColumn(WEEK, week_start("data_date"))
-        landed = replace_where(rows, f"{raw_dir}/{domain}/{source}", [WEEK], in_range).where(in_range)
+        landed = replace_where(rows, table_path(f"{raw_dir}/{domain}", source), [WEEK], in_range).where(in_range)
         return landed.select(F.lit(domain).alias("domain"), F.lit(source).alias("source"), WEEK, "data_date")
 
     routes = [(domain, source) for domain in dict.fromkeys(domains) for source in DOMAIN_SOURCES[domain]]
@@ -77,7 +78,10 @@ def merge_case_reports(delivery: DataFrame, folder: str) -> None:
     Only the stored ids and revision numbers are read, and only new or revised reports are written.
     """
     table = report_table(delivery.sparkSession, folder)
-    table.upsert(newer_than_stored(latest_per_key(delivery, table.keys, "revision"), table.read(), table.keys))
+    stored = table.read(matching=delivery).select("report_id", F.col("revision").alias("stored_revision"))
+    newest = latest_per_key(delivery, table.keys, "revision").join(stored, "report_id", "left")
+    is_newer = F.isnull("stored_revision") | (F.col("revision") > F.col("stored_revision"))
+    table.upsert(newest.where(is_newer).drop("stored_revision"))
 
 
 def load_map_features(raw: DataFrame, folder: str) -> DataFrame:
@@ -89,9 +93,9 @@ def load_map_features(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def export_boundaries(districts: DataFrame, folder: str, srid: int = ANALYSIS_SRID) -> DataFrame:
-    """Write the boundaries as GeoJSON in another coordinate system, and return them as read back."""
-    write_polygons(reproject_geometries(districts, srid), folder, list(BOUNDARY_PROPERTIES))
-    return read_features(districts.sparkSession, folder, BOUNDARY_PROPERTIES)
+    """Write ``boundaries`` as GeoJSON in another coordinate system, and return them as read back."""
+    write_polygons(reproject_geometries(districts, srid), f"{folder}/boundaries", list(BOUNDARY_PROPERTIES))
+    return read_features(districts.sparkSession, f"{folder}/boundaries", BOUNDARY_PROPERTIES)
 
 
 def _dated_rows(spark: SparkSession, data_dir: str, domain: str, source: str) -> DataFrame:

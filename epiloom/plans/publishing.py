@@ -12,7 +12,7 @@ from epiloom.operators.revisions import current_scores
 from epiloom.operators.risk import map_layer, raised_alerts
 from epiloom.runtime import materialise
 from epiloom.sources.geojson import feature_text, write_feature_lines
-from epiloom.sources.storage import replace_week, small_table, store
+from epiloom.sources.storage import replace_week, replace_where, small_table
 
 
 def publish_scores(feed: DataFrame, risk_dir: str, week: str | None = None) -> DataFrame:
@@ -49,4 +49,6 @@ def export_risk_map(
 
 
 def _store_by_week(rows: DataFrame, folder: str, week: str | None) -> DataFrame:
-    return store(rows, folder, [WEEK]) if week is None else replace_week(rows, folder, parse_week(week))
+    if week is None:
+        return replace_where(rows, folder, [WEEK], F.lit(True))
+    return replace_week(rows, folder, parse_week(week))

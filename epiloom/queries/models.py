@@ -16,9 +16,9 @@ from epiloom.models.boosting import TreeSettings, fit_booster
 from epiloom.models.design import REGRESSION, add_model_features, feature_array, freeze, target
 from epiloom.models.ensemble import add_risk_score
 from epiloom.models.forecast import backtest, forecast_districts
-from epiloom.models.habitat import habitat_cells, map_suitability
+from epiloom.models.habitat import habitat_cells, map_suitability, suitability_skill
 from epiloom.models.local_regression import fit_local_regressions
-from epiloom.models.sequence import forecast_case_series
+from epiloom.models.sequence import forecast_case_series, forecast_skill
 from epiloom.models.stacking import stack_models
 from epiloom.models.store import load_models, model_dir
 from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, best_trial, search_settings
@@ -35,12 +35,14 @@ from epiloom.plans.weekly_refresh import refresh_week
 from epiloom.queries.evaluation import OUTBREAK_LABELS_SQL
 from epiloom.queries.features import scored_panel_sql
 from epiloom.queries.sql_fragments import each
-from epiloom.runtime import new_work_folder
+from epiloom.runtime import materialise, new_work_folder
 from epiloom.sources.geojson import check_features, usable_features
 from epiloom.sources.storage import small_table
 from epiloom.sources.tables import read_table, read_tables
 
+# A search for its own sake tries trees of every depth. Where scoring is the point, two candidates compete.
 QUICK_SEARCH = replace(QUICK_BUDGET, depths=FULL_BUDGET.depths)
+QUICK_SCORING = replace(QUICK_BUDGET, trials=2)
 
 _TRIAL_SCHEMA = """
     trial int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample double,
@@ -102,7 +104,7 @@ def train_all_models(spark: SparkSession, data_dir: str, settings: TreeSettings
 
 
 def ensemble_score(
-    spark: SparkSession, data_dir: str, disease: str = "dengue", horizon: int = 4, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, disease: str = "dengue", horizon: int = 4, budget: Budget = QUICK_SCORING
 ) -> DataFrame:
     """Train and save a calibrated pair of classifiers, load it back, and score the whole panel with it."""
     panel, models_dir = _panel(spark, data_dir), new_work_folder(spark, "models")
@@ -118,7 +120,7 @@ def weekly_refresh(
     week: str = "2024-W10",
     diseases: Sequence[str] = ("dengue",),
     horizons: Sequence[int] = HORIZONS_WEEKS,
-    budget: Budget = QUICK_BUDGET,
+    budget: Budget = QUICK_SCORING,
 ) -> DataFrame:
     """Train models on the history up to a week, then run the weekly job for it and return its scores."""
     panel, published = read_tables(spark, data_dir, "district_weeks", "risk_scores")
@@ -173,6 +175,11 @@ def sequence_case_forecast(spark: SparkSession, data_dir: str, disease: str = "d
     return forecast_case_series(_panel(spark, data_dir), disease)
 
 
+def sequence_forecast_skill(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
+    """The errors of ``sequence_case_forecast`` on its held-out months, beside those of the naive forecast."""
+    return forecast_skill(sequence_case_forecast(spark, data_dir, disease))
+
+
 def geographically_weighted_regression(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
     """The local effects of climate and land use on incidence around every district."""
     return fit_local_regressions(*_panel_and_districts(spark, data_dir), disease)
@@ -180,6 +187,12 @@ def geographically_weighted_regression(spark: SparkSession, data_dir: str, disea
 
 def vector_habitat_suitability(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
     """How well every 1 km cell of land suits disease vectors in each season."""
-    headers, tiles, districts, raw = read_tables(spark, data_dir, "rasters", "raster_tiles", "districts", "map_features")
+    headers, tiles, districts = read_tables(spark, data_dir, "rasters", "raster_tiles", "districts")
+    raw = read_table(spark, data_dir, "map_features")
     cells = habitat_cells(headers, tiles, districts, usable_features(check_features(raw)))
     return map_suitability(cells, districts, settings)
+
+
+def habitat_model_skill(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
+    """Each season's ROC area and Boyce index of ``vector_habitat_suitability`` on held-out blocks."""
+    return suitability_skill(materialise(vector_habitat_suitability(spark, data_dir, settings)))

@@ -45,7 +45,8 @@ def completeness_report(spark: SparkSession, data_dir: str, strict: bool = False
     return check_completeness(_panel(spark, data_dir), strict=strict)
 
 
-_MISSING_IN_COLUMN = "SELECT '{0}' AS column_name, count(*) AS total_rows, count(*) - count({0}) AS missing_rows FROM panel"
+_MISSING_IN_COLUMN = """
+    SELECT '{0}' AS column_name, count(*) AS total_rows, count(*) - count({0}) AS missing_rows FROM panel"""
 
 COMPLETENESS_REPORT_SQL = f"""
     WITH panel AS {PANEL}

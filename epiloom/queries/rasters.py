@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.operators.raster.blocks import georeferenced_cells
-from epiloom.operators.raster.scenes import replace_cloudy_cells, weekly_district_series
+from epiloom.operators.raster.scenes import replace_cloudy_cells, weekly_district_series, weekly_vegetation_index
 from epiloom.operators.raster.warp import Warp, warp_headers, warp_tiles
 from epiloom.operators.raster.zonal import class_shares, median_terrain, summarise_zones, zone_distributions
 from epiloom.plans.raster_etl import run_raster_etl, warp_pending
-from epiloom.queries.sql_fragments import DISTRICT_VERTICES, RAY_CROSSES_EDGE, edges_of, projected
+from epiloom.queries.sql_fragments import DISTRICT_VERTICES, RAY_CROSSES_EDGE, edges_of, monday, projected
 from epiloom.runtime import new_work_folder
 from epiloom.sources.tables import read_tables
 
@@ -133,6 +133,23 @@ CLOUD_FALLBACK_SQL = f"""
         USING (fallback_id, cell_row, cell_col)"""
 
 
+def weekly_vegetation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's vegetation index: each district's weekly mean of the scenes after ``cloud_fallback``."""
+    return weekly_vegetation_index(*read_tables(spark, data_dir, *_RASTERS, "districts"))
+
+
+WEEKLY_VEGETATION_SQL = f"""
+    WITH {_ZONE_CELLS}
+    SELECT ubigeo, {monday("obs_date")} AS epi_week_start, count(*) AS days, avg(daily) AS ndvi_mean
+    FROM (
+        SELECT ubigeo, obs_date, avg(ndvi) AS daily
+        FROM zone_cells JOIN ({CLOUD_FALLBACK_SQL}) USING (raster_id, cell_row, cell_col)
+        WHERE raster_id IN (SELECT max(raster_id) FROM rasters GROUP BY scene, variable, obs_date)
+            AND obs_date IS NOT NULL AND ndvi IS NOT NULL
+        GROUP BY ALL)
+    GROUP BY ALL"""
+
+
 def reproject_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid cells of all rasters on the 1 km grid, resampled bilinearly and read back from stored tiles."""
     warped = warp_pending(*read_tables(spark, data_dir, *_RASTERS), new_work_folder(spark, "warped"))

@@ -85,7 +85,8 @@ LOCAL_MORAN_SQL = f"""
         (n - 1) * z * coalesce(g, 0) / nullif(squares, 0) AS moran_local_i,
         CASE WHEN squares = 0 THEN NULL WHEN whole_z > 0 AND high THEN 1 WHEN high THEN 2 WHEN whole_z > 0 THEN 4
             ELSE 3 END AS moran_quadrant
-    FROM weeks SEMI JOIN district_weeks USING (ubigeo, epi_week_start) LEFT JOIN around USING (ubigeo, epi_week_start)"""
+    FROM weeks SEMI JOIN district_weeks USING (ubigeo, epi_week_start)
+    LEFT JOIN around USING (ubigeo, epi_week_start)"""
 
 
 def moran_significance(spark: SparkSession, data_dir: str, column: str = "dengue_cases") -> DataFrame:

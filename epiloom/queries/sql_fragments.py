@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from epiloom.domain import CASE_COLUMNS
+from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, PHYSICAL_RANGES
 
 
 def each(template: str, items: Iterable, separator: str = ", ") -> str:
@@ -23,7 +23,9 @@ def monday(day: str) -> str:
 
 
 def level(score: str) -> str:
-    return f"CASE WHEN {score} >= 0.8 THEN 'critical' WHEN {score} >= 0.65 THEN 'alert' WHEN {score} >= 0.4 THEN 'warning' END"
+    return f"""
+        CASE WHEN {score} >= 0.8 THEN 'critical' WHEN {score} >= 0.65 THEN 'alert'
+            WHEN {score} >= 0.4 THEN 'warning' END"""
 
 
 def rank_of(level_name: str) -> str:
@@ -31,16 +33,16 @@ def rank_of(level_name: str) -> str:
 
 
 def projected(points: str) -> str:
-    """A relation whose ``x`` and ``y`` are degrees, with those two in EPSG:32718 (Krüger's series, sixth order)."""
+    """A relation whose ``x`` and ``y`` are degrees, with those two in EPSG:32718 (Krüger's series)."""
     alpha = (8.377318206244698e-4, 7.608527773572307e-7, 1.197645503329453e-9, 2.429170607201359e-12, 5.7117577e-15)
     terms = [(f"{value:.16e}", 2 * order) for order, value in enumerate(alpha, 1)]
     return f"""(
-        SELECT * EXCLUDE (x, y, t, eta, xi),
-            5e5 + 0.9996e0 * 6367449.145823415e0 * (eta + {each("{0} * cos({1} * xi) * sinh({1} * eta)", terms, " + ")}) AS x,
-            1e7 + 0.9996e0 * 6367449.145823415e0 * (xi + {each("{0} * sin({1} * xi) * cosh({1} * eta)", terms, " + ")}) AS y
+        SELECT * EXCLUDE (x, y, radius, e, t, eta, xi),
+            5e5 + radius * (eta + {each("{0} * cos({1} * xi) * sinh({1} * eta)", terms, " + ")}) AS x,
+            1e7 + radius * (xi + {each("{0} * sin({1} * xi) * cosh({1} * eta)", terms, " + ")}) AS y
         FROM (
-            SELECT *,
-                sinh(atanh(sin(radians(y))) - 0.0818191908426215e0 * atanh(0.0818191908426215e0 * sin(radians(y)))) AS t,
+            SELECT *, 0.9996e0 * 6367449.145823415e0 AS radius, 0.0818191908426215e0 AS e,
+                sinh(atanh(sin(radians(y))) - e * atanh(e * sin(radians(y)))) AS t,
                 atanh(sin(radians(x + 75)) / sqrt(1 + t * t)) AS eta,
                 atan2(t, cos(radians(x + 75))) AS xi
             FROM {points}))"""
@@ -74,6 +76,8 @@ DISTRICT_VERTICES = vertices_of("districts")
 READING_DAY = """
     CASE WHEN regexp_matches(observed, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(left(observed, 10) AS DATE) END"""
 
+CLIMATE_RANGES = [(name, *PHYSICAL_RANGES[name]) for name in CLIMATE_COLUMNS]
+
 PANEL_MEASURES = (
     "temp_mean_c temp_max_c temp_min_c precip_mm humidity_pct ndvi_mean lst_day_c surface_water_km2 deforestation_ha "
     "dengue_cases malaria_cases leptospirosis_cases leishmaniasis_cases bartonellosis_cases population "

@@ -82,6 +82,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark gives a task at least a few megabytes of a file, and that much compressed geometry is seconds of work.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, estimated_bytes // _MIN_SPREAD_BYTES)

@@ -17,14 +17,12 @@ _SUCCESS_MARKER = "_SUCCESS"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return bool(_matches(spark, path))
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders directly under ``parent`` whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{_SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
+    return [marker.getPath().getParent().getName() for marker in _matches(spark, f"{parent}/*/{_SUCCESS_MARKER}")]
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -100,6 +98,7 @@ def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], mode:
     writer.option("partitionOverwriteMode", mode).mode("overwrite").parquet(folder)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _matches(spark: SparkSession, pattern: str) -> list:
+    """Hadoop's file statuses for a path, which may have wildcards as in any Spark reader."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])

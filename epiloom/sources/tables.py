@@ -75,10 +75,10 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = 1000) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream, oldest first, as they land under a folder.
 
-    With ``files_per_batch=None`` a batch takes everything that has landed.
+    Without ``files_per_batch`` a batch takes everything that has landed.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(folder)

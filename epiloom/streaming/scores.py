@@ -27,8 +27,9 @@ _CURRENT_SCHEMA = f"""
 
 
 def level_crossings(feed: DataFrame) -> DataFrame:
-    """The scores that lift their district and disease to a higher alert level, in order of publication.
+    """The scores that lift their district and disease to a higher alert level.
 
+    Batches must come in order of publication; within one, rows are put in that order here.
     A score counts only if its week is later than all that counted before, so copies, revisions and overtaken
     weeks raise nothing. The state is two numbers per district and disease. Python is called once per state
     key, so the key is the province: a code without its last two digits, which holds at most 100 districts.

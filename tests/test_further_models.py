@@ -56,9 +56,11 @@ def test_local_regression_equals_weighted_least_squares_and_finds_a_planted_divi
     codes = np.repeat(np.arange(39), 12)
     warmth, farms = generator.uniform(10, 30, len(codes)), generator.uniform(0, 50, 39)[codes]
     cases = np.rint(np.exp(4 + np.where(codes % 10 < 5, 0.1, -0.1) * (warmth - 20))).astype(int)
-    rows = [(f"{code:06d}", week(n % 12), *rest, 100_000) for n, (code, *rest) in enumerate(zip(codes, warmth, farms, cases))]
+    weeks = enumerate(zip(codes, warmth, farms, cases))
+    rows = [(f"{code:06d}", week(n % 12), *measures, 100_000) for n, (code, *measures) in weeks]
     rows += [("000000", week(20), 999.0, 1.0, 5, 100_000), ("000000", week(21), NAN, 1.0, 5, 0)]
-    schema = "ubigeo string, epi_week_start date, temp_mean_c double, agri_pct double, dengue_cases long, population long"
+    schema = """
+        ubigeo string, epi_week_start date, temp_mean_c double, agri_pct double, dengue_cases long, population long"""
     fits = fit_local_regressions(table_of(spark, schema, rows), board, "dengue", ["temp_mean_c", "agri_pct"], 9)
 
     centres = board.orderBy("ubigeo").toPandas()[["centroid_x_m", "centroid_y_m"]].to_numpy()

@@ -31,10 +31,10 @@ def read(spark, tmp_path):
     return lambda name: spark.read.parquet(str(tmp_path / name))
 
 
-def test_landing_again_replaces_only_its_own_days(spark, rough_dir, tmp_path, run, read):
+def test_landing_again_replaces_only_its_own_days(spark, rough_dir, tmp_path, run):
     run("ingest --first 2023-01-01 --last 2023-02-15 --domains epidemiological socioeconomic")
     listing = land_sources(spark, rough_dir, str(tmp_path), date(2023, 1, 19), date(2023, 3, 1), ["epidemiological"])
-    landed = read("epidemiological/case_reports").drop("data_date", "epi_week_start")
+    landed = read_table(spark, f"{tmp_path}/*", "case_reports")
     source = read_table(spark, rough_dir, "case_reports")
     assert_same_rows(landed, source.where("onset_date BETWEEN '2023-01-01' AND '2023-03-01'"))
     assert listing.agg(F.sum("row_count")).first()[0] == landed.where("onset_date >= '2023-01-19'").count()
@@ -121,7 +121,8 @@ def test_feature_run_reads_a_tree_of_files_with_few_columns(spark, tiny_dir, tmp
     main(f"features --panel {tmp_path}/in --output {tmp_path} --disease malaria --first 2023-01-01".split(), spark)
     features, used = read("features"), panel.where("epi_week_start >= '2023-01-01'")
     assert {"malaria_cases_ma4w", "risk_index"} <= set(features.columns) and "social_score" not in features.columns
-    assert read("reports/summary").first() == (used.count(), len(features.columns), used.select("ubigeo").distinct().count())
+    size = used.count(), len(features.columns), used.select("ubigeo").distinct().count()
+    assert read("reports/summary").first() == size
     assert read("reports/completeness").count() == len(features.columns)
 
 
@@ -159,7 +160,7 @@ def test_map_export_writes_features_and_metadata(run, tmp_path):
 
 def test_a_query_can_be_written_from_the_command_line(rough_dir, run, read):
     run("query --name weekly_case_counts")
-    assert_same_rows(read("."), run_sql(rough_dir, ingest.WEEKLY_CASE_COUNTS_SQL))
+    assert_same_rows(read("weekly_case_counts.parquet"), run_sql(rough_dir, ingest.WEEKLY_CASE_COUNTS_SQL))
 
 
 def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir, tmp_path, run, read):

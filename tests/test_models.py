@@ -53,7 +53,7 @@ def test_drawn_settings_are_distinct_repeatable_and_cover_their_ranges():
 
 
 def test_a_fold_is_scored_without_its_own_labels(spark):
-    samples = spark.range(200).select((F.col("id") % 2).alias("fold")).withColumns(dict.fromkeys(["x", "label"], F.col("fold")))
+    samples = table_of(spark, "fold int, x int, label int", [(0, 0, 0), (1, 1, 1)] * 100)
     scored = out_of_fold_scores(samples, ["x"], STUMPS, 3).toPandas()
     assert ((scored.score > 0.5) == (scored.label == 0)).all()
     alone = out_of_fold_scores(samples.where("fold = 0"), ["x"], STUMPS, 2)
@@ -97,7 +97,8 @@ def test_case_regressor_beats_the_mean(spark, small_dir):
     result = models.train_case_ensemble(spark, small_dir)
     assert_same_rows(result.select(*PANEL_KEY, F.col("cases_t4").alias("label")), known_targets(small_dir, "cases_t4"))
     rows = result.toPandas()
-    assert (rows.oof_prediction - rows.cases_t4).abs().mean() < 0.7 * (rows.cases_t4.mean() - rows.cases_t4).abs().mean()
+    error_of_the_mean = (rows.cases_t4.mean() - rows.cases_t4).abs().mean()
+    assert (rows.oof_prediction - rows.cases_t4).abs().mean() < 0.7 * error_of_the_mean
 
 
 def test_search_marks_its_best_trial(spark, small_dir):

@@ -11,7 +11,7 @@ import pytest
 
 from epiloom.functions.projection import convert
 from epiloom.functions.weeks import monday_of
-from epiloom.operators.raster.blocks import georeferenced_cells
+from epiloom.operators.raster.blocks import cells_to_tiles, georeferenced_cells
 from epiloom.operators.raster.rasterise import district_grid_cells
 from epiloom.operators.raster.scenes import replace_cloudy_cells
 from epiloom.operators.raster.warp import Warp, warp_headers, warp_tiles
@@ -43,7 +43,8 @@ def warp_by_hand(headers, tiles, nearest=False):
     result = []
     for source in headers:
         across, down = np.meshgrid(np.linspace(0, source["width"], 21), np.linspace(0, source["height"], 21))
-        xs, ys = convert(np, source["x0"] + across * source["dx"], source["y0"] + down * source["dy"], source["srid"], 32718)
+        outline = source["x0"] + across * source["dx"], source["y0"] + down * source["dy"]
+        xs, ys = convert(np, *outline, source["srid"], 32718)
         rows, cols = np.indices((math.ceil(np.ptp(ys) / 1000), math.ceil(np.ptp(xs) / 1000))).reshape(2, -1)
         x, y = xs.min() + 1000 * cols + 500, ys.max() - 1000 * rows - 500
         u, v = convert(np, x, y, 32718, source["srid"])
@@ -152,6 +153,13 @@ def test_a_real_value_is_not_lost_to_the_nodata_marker(spark):
     assert values == [pytest.approx(-9999), None]
 
 
+def test_scattered_cells_survive_being_packed_into_tiles(spark):
+    values = np.random.default_rng(11).choice([NAN, NAN, 1.5, 2.5], (140, 150))
+    headers = table_of(spark, "rasters", [header(1, values)])
+    cells = georeferenced_cells(headers, table_of(spark, "raster_tiles", cut(1, values, 33, 70))).dropna()
+    assert_same_rows(georeferenced_cells(headers, cells_to_tiles(cells)).dropna(), cells)
+
+
 def test_an_aligned_grid_starts_on_whole_cells(spark):
     headers = table_of(spark, "rasters", [header(1, np.zeros((2, 2)), x0=-300.0, y0=2300.0)])
     warped = warp_headers(headers, Warp(aligned=True)).first()
@@ -168,7 +176,8 @@ def test_zones_exclude_holes_and_invalid_cells_and_keep_empty_districts(spark):
     headers = table_of(spark, "rasters", [header(1, values)])
     tiles = table_of(spark, "raster_tiles", cut(1, values, 3, 3)[:1] * 2 + cut(2, values, 3, 6))
     zones = summarise_zones(headers, tiles, table_of(spark, "districts", shapes)).orderBy("ubigeo").collect()
-    assert zones == [(1, "ring", 2, pytest.approx(math.sqrt(1 / 3)), 1, 3, 6), (1, "untiled", None, None, None, None, 0)]
+    assert zones[0] == (1, "ring", 2, pytest.approx(math.sqrt(1 / 3)), 1, 3, 6)
+    assert zones[1:] == [(1, "untiled", None, None, None, None, 0)]
 
 
 @pytest.mark.parametrize("tile_shape", [(260, 300), (1, 300), (47, 131)])

@@ -5,7 +5,14 @@ import pytest
 from epiloom.functions.alerts import alert_level
 from epiloom.operators.requests import answer_alert_requests, answer_feature_requests, answer_scenarios, check_requests
 from epiloom.operators.revisions import current_scores
-from epiloom.operators.risk import add_weekly_change, current_alerts, latest_week, leading_drivers, level_rises, list_alerts
+from epiloom.operators.risk import (
+    add_weekly_change,
+    current_alerts,
+    latest_week,
+    leading_drivers,
+    level_rises,
+    list_alerts,
+)
 from tests.support import NAN, chessboard, column, series, table_of, week
 
 
@@ -23,7 +30,8 @@ def requests_of(spark, endpoint, *parameters):
 @pytest.fixture
 def alerts(spark):
     scores = [(f"{n:06d}", "dengue", week(1), 1, risk) for n, risk in enumerate([0.5, 0.9, 0.5, 0.1])]
-    feed = table_of(spark, "risk_scores", [*scores, ("000003", "dengue", week(0), 1, 1.0), ("x", "dengue", week(1), 1, 1.0)])
+    scores += [("000003", "dengue", week(0), 1, 1.0), ("unknown", "dengue", week(1), 1, 1.0)]
+    feed = table_of(spark, "risk_scores", scores)
     return current_alerts(current_scores(feed), chessboard(spark, 2, 2), latest_week(feed))
 
 

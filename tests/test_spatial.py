@@ -51,7 +51,8 @@ def test_queen_counts_corners_and_rook_does_not(spark):
 
 def test_an_enclave_touches_its_host_along_the_hole(spark):
     hole = box(1, 1, 2, 2)
-    shapes = [district("host", [box(0, 0, 3, 3), hole[::-1]]), district("in", [hole]), district("far", [box(8, 8, 9, 9)])]
+    host = district("host", [box(0, 0, 3, 3), hole[::-1]])
+    shapes = [host, district("in", [hole]), district("far", [box(8, 8, 9, 9)])]
     pairs = neighbour_pairs(table_of(spark, "districts", shapes), "rook")
     assert sorted(pairs.collect()) == [("host", "in"), ("in", "host")]
 
@@ -135,7 +136,8 @@ def test_lakes_islands_tied_posts_and_empty_layers(spark):
     raw = table_of(spark, "map_features", [(9, "health_post", post), (4, "health_post", post), (1, "water_body", lake)])
     features = usable_features(check_features(raw))
     assert sorted(nearest_post(districts, features).collect()) == [("afloat", 4, 5.0), ("island", 4, 0.0)]
-    assert column(nearest_water(districts, features), "dist_river_km", ["ubigeo"]) == pytest.approx([0, 1.105], abs=1e-3)
+    to_water = column(nearest_water(districts, features), "dist_river_km", ["ubigeo"])
+    assert to_water == pytest.approx([0, 1.105], abs=1e-3)
     assert column(nearest_post(districts, features.limit(0)), "feature_id", ["ubigeo"]) == [None, None]
     assert column(nearest_water(districts, features.limit(0)), "dist_river_km", ["ubigeo"]) == [None, None]
 
@@ -163,7 +165,7 @@ def test_broken_features_are_told_apart(spark):
     # Made-up texts, most of them broken on purpose.
     statuses = {
         "ok": [point, f" \n{point} ", feature("MultiPolygon", [[], [[[1, 2], [3, 4], [1, 2]]]])],
-        "unreadable": [None, "", point[:-1], point + "}", point + point, f"{point},1", f"[{point}]", "null", "{'a': 1}"],
+        "unreadable": [None, "", "null", "{'a': 1}", point[:-1], point + "}", point * 2, f"{point},1", f"[{point}]"],
         "no_geometry": ["{}", '{"geometry": null}', feature("MultiPoint", [[1, 2]])]
         + [feature(kind, empty) for kind in ("Point", "LineString", "Polygon") for empty in ([], None)],
         "bad_position": [feature("Point", [181, 0]), feature("LineString", [[1, 2], [1, -999]])],
@@ -184,6 +186,7 @@ def test_polygons_survive_geojson_exactly(spark, tmp_path):
 
 def test_a_feature_collection_of_plain_polygons_is_read(spark, tmp_path):
     member = {**json.loads(feature("Polygon", [[[0, 0], [1, 0], [0, 1], [0, 0]]])), "properties": {"code": "01"}}
-    (tmp_path / "layer.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": [member] * 2}, indent=1))
+    collection = {"type": "FeatureCollection", "features": [member] * 2}
+    (tmp_path / "layer.geojson").write_text(json.dumps(collection, indent=1))
     rows = read_features(spark, str(tmp_path), {"code": "string"}, collections=True).collect()
     assert rows == [("01", 4326, "Polygon", [[[(0, 0), (1, 0), (0, 1), (0, 0)]]])] * 2

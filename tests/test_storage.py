@@ -11,7 +11,7 @@ PAIRS = "id int, value string"
 
 def failing(rows):
     """The rows, made to stop the job that evaluates them."""
-    return rows.repartition(2).withColumn("value", F.when(F.isnotnull("value"), F.raise_error("stopped")).otherwise(F.col("value")))
+    return rows.repartition(2).withColumn("value", F.expr("if(value IS NULL, value, raise_error('stopped'))"))
 
 
 def test_working_data_goes_to_the_shared_folder(spark):
@@ -61,7 +61,9 @@ def test_replace_where_keeps_the_rest_of_a_partition_and_clears_stale_ones(spark
     old = [(0, "apart"), (1, "shared"), (2, "shared"), (3, "stale"), (4, None), (None, "shared")]
     replace_where(table_of(spark, PAIRS, old), f"{tmp_path}/t", ["value"], replaced)
     untouched = files_under(tmp_path / "t" / "value=apart")
+    new = table_of(spark, PAIRS, [(5, "shared"), (6, "new")])
     for _ in range(2):
-        stored = replace_where(table_of(spark, PAIRS, [(5, "shared"), (6, "new")]), f"{tmp_path}/t", ["value"], replaced)
-    assert sorted(stored.collect(), key=str) == [(0, "apart"), (1, "shared"), (5, "shared"), (6, "new"), (None, "shared")]
+        stored = replace_where(new, f"{tmp_path}/t", ["value"], replaced)
+    expected = [(0, "apart"), (1, "shared"), (5, "shared"), (6, "new"), (None, "shared")]
+    assert sorted(stored.collect(), key=str) == expected
     assert files_under(tmp_path / "t" / "value=apart") == untouched

@@ -84,7 +84,7 @@ def test_crossings_ignore_copies_revisions_and_overtaken_weeks(spark, tmp_path,
     for first in range(0, len(rows), delivery_size):
         resent_and_new = rows[: first + delivery_size][::-1]
         table_of(spark, "risk_scores", resent_and_new).write.parquet(f"{tmp_path}/landing/{first}")
-        main(f"follow --stream alerts --landing {tmp_path}/landing --data {tmp_path} --output {tmp_path}".split(), spark)
+        main(f"follow --stream alerts --landing {tmp_path}/landing --output {tmp_path}".split(), spark)
     assert [row[2:] for row in read_alert_crossings(spark, str(tmp_path)).orderBy("epi_week_start").collect()] == [
         (week(1), 2, 0.5, "warning", None),
         (week(4), 1, 0.85, "critical", "warning"),
