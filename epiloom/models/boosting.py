@@ -1,30 +1,37 @@
-"""Gradient-boosted trees from MLlib, fitted alone or once per fold.
+"""Gradient-boosted trees from MLlib, fitted on a whole training set or once per fold."""
 
-Samples have their features as plain columns and a ``label``; rows whose label is null are never trained on.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import SEED
 from epiloom.models.design import CLASSIFICATION, feature_vector
+from epiloom.models.training_set import TrainingSet
 from epiloom.operators.calibration import Sigmoid
-from epiloom.runtime import run_concurrently, shared_folder
+from epiloom.runtime import run_concurrently
 
 # MLlib's classifier outputs half the log-odds.
 UNCALIBRATED = Sigmoid(slope=2.0, intercept=0.0)
 
+# MLlib cuts the lineage of a boosting run in the session's checkpoint folder after this many trees.
+_TREES_PER_CHECKPOINT = 25
+_MAX_BINS = 64
+# MLlib takes a leaf's least weight as a share of the total, which must stay below a half.
+_MAX_LEAF_SHARE = 0.499
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The defaults are the ensemble's fixed model; a depth of 6 gives it about 63 leaves."""
+    """The defaults are the ensemble's fixed model; a depth of 6 gives it about 63 leaves.
+
+    ``subsample`` is the share of the training set's rows that a tree sees, ``colsample`` the share of the features
+    that a split may choose from, and ``min_child_weight`` the least number of samples in a leaf.
+    """
 
     n_estimators: int = 500
     max_depth: int = 6
@@ -51,52 +58,57 @@ class Booster:
         predicted = self.trees.transform(rows.withColumn("_features", feature_vector(self.features)))
         return predicted.withColumn(name, margin).drop("_features", "_raw", "_prediction")
 
+    def score(self, margin: Column) -> Column:
+        """A margin as the probability of an outbreak, or for regression as a number of cases."""
+        return self.sigmoid(margin) if self.task == CLASSIFICATION else F.greatest(F.expm1(margin), F.lit(0.0))
+
     def add_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability of an outbreak, or for regression the number of cases."""
-        margin = F.col(name)
-        score = self.sigmoid(margin) if self.task == CLASSIFICATION else F.greatest(F.expm1(margin), F.lit(0.0))
-        return self.add_margin(rows, name).withColumn(name, score)
+        """Add the ``score`` of each row's margin."""
+        return self.add_margin(rows, name).withColumn(name, self.score(F.col(name)))
 
 
 def fit_booster(
-    samples: DataFrame, features: Sequence[str], settings: TreeSettings, task: str = CLASSIFICATION, seed: int = SEED
+    training: TrainingSet, settings: TreeSettings, without_fold: int | None = None, seed: int = SEED
 ) -> Booster:
-    """Counts are learnt on a log scale, so that a few large cities do not claim all the splits."""
-    label = F.col("label") if task == CLASSIFICATION else F.log1p("label")
-    labelled = samples.dropna(subset="label").select(feature_vector(features).alias("_features"), label.alias("label"))
-    if labelled.isEmpty():
-        return Booster(task, features, None)
-    # MLlib cuts the lineage of long boosting runs in the session's checkpoint folder.
-    shared_folder(samples.sparkSession)
+    """Fit on all folds, or on all but one. Counts are learnt as logarithms, so large cities do not take every split."""
+    sample_count = training.size(without_fold)
+    if sample_count == 0:
+        return Booster(training.task, training.features, None)
     parameters = {
         "featuresCol": "_features",
+        "weightCol": "weight",
         "maxIter": settings.n_estimators,
         "maxDepth": settings.max_depth,
+        "maxBins": _MAX_BINS,
         "stepSize": settings.learning_rate,
         "subsamplingRate": settings.subsample,
         "featureSubsetStrategy": f"{settings.colsample:.4f}",
-        "minInstancesPerNode": settings.min_child_weight,
-        "checkpointInterval": 25,
+        "minWeightFractionPerNode": min((settings.min_child_weight - 0.5) / sample_count, _MAX_LEAF_SHARE),
+        "checkpointInterval": _TREES_PER_CHECKPOINT,
         "seed": seed,
     }
-    if task == CLASSIFICATION:
+    if training.task == CLASSIFICATION:
         estimator = GBTClassifier(predictionCol="", **parameters).setRawPredictionCol("_raw").setProbabilityCol("")
+        label = F.col("label")
     else:
-        estimator = GBTRegressor(predictionCol="_prediction", maxBins=64, **parameters)
-    return Booster(task, features, estimator.fit(labelled))
-
+        estimator = GBTRegressor(predictionCol="_prediction", **parameters)
+        label = F.log1p("label")
+    rows = training.weighted(without_fold).withColumns({"_features": feature_vector(training.features), "label": label})
+    return Booster(training.task, training.features, estimator.fit(rows))
 
-def cross_predict(samples: DataFrame, folds: int, predict: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Call ``predict(other folds, fold)`` for every ``fold`` at the same time, and join up the results."""
 
-    def held_out(fold: int) -> DataFrame:
-        return predict(samples.where(F.col("fold") != fold), samples.where(F.col("fold") == fold))
+def fit_per_fold(training: TrainingSet, settings: TreeSettings) -> list[Booster]:
+    """For each fold, a booster that has seen only the other folds. They are fitted at the same time."""
+    return run_concurrently(training.spark, lambda fold: fit_booster(training, settings, fold), training.folds)
 
-    return reduce(DataFrame.unionByName, run_concurrently(samples.sparkSession, held_out, range(folds)))
 
+def add_held_out_scores(rows: DataFrame, per_fold: Sequence[Booster], margins: bool = False) -> DataFrame:
+    """Add the ``score``, or under that name the margin, of the booster that has not seen the row's ``fold``.
 
-def out_of_fold_scores(
-    samples: DataFrame, features: Sequence[str], settings: TreeSettings, folds: int, task: str = CLASSIFICATION
-) -> DataFrame:
-    """Add to each sample the ``score`` of a model that was fitted on the other folds only."""
-    return cross_predict(samples, folds, lambda rest, fold: fit_booster(rest, features, settings, task).add_score(fold))
+    The rows are read once. Spark moves each model into its own branch, so only one is evaluated per row.
+    """
+    parts, branches = [f"_fold_{fold}" for fold in range(len(per_fold))], []
+    for fold, (booster, part) in enumerate(zip(per_fold, parts)):
+        rows = booster.add_margin(rows, part)
+        branches.append(F.when(F.col("fold") == fold, F.col(part) if margins else booster.score(F.col(part))))
+    return rows.withColumn("score", F.coalesce(*branches)).drop(*parts)

@@ -1,4 +1,4 @@
-"""What the models see: their features, their targets, and the layout of their training rows."""
+"""What the models see: their features and their targets."""
 
 import math
 from collections.abc import Sequence
@@ -7,22 +7,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.domain import CASE_COLUMNS, DISEASES, PANEL_KEY, PHYSICAL_RANGES, require_one_of
+from epiloom.domain import CASE_COLUMNS, DISEASES, PHYSICAL_RANGES, require_one_of
 from epiloom.functions.numeric import within_or_null
 from epiloom.functions.series import anomaly, later, trailing
 from epiloom.operators.targets import outbreak_label
-from epiloom.runtime import materialise
 
 CLASSIFICATION = "classification"
 REGRESSION = "regression"
 
-# The lengths, in rows, of the trailing means that are taken of each signal.
-_CLIMATE_WINDOWS = {"temp_z": (1, 3, 8), "rain_z": (4,), "humidity_z": (4,)}
-_CASE_WINDOWS = {"cases_z": (2, 12), "log_cases": (4, 52)}
+# The lengths, in rows, of the trailing means that are taken of each signal. Recent warmth against that of the
+# last half year tells a season that is beginning from one that is ending.
+_CLIMATE_WINDOWS = {"temp_z": (2, 26), "rain_z": (4,)}
+_CASE_WINDOWS = {"cases_z": (3,), "log_cases": (52,)}
 
-_MIN_PARTITION_ROWS = 40_000
-_MAX_PARTITION_ROWS = 500_000
-_SMALL_TABLE_PARTITIONS = 8
+# Model features are rounded to this step. Trees bin their inputs anyway, and rounding first lets equal samples
+# be merged before any model is fitted; see ``training_set``.
+FEATURE_STEP = 0.5
 
 
 def plausible(name: str) -> Column:
@@ -31,6 +31,7 @@ def plausible(name: str) -> Column:
 
 
 def climate_signals(baseline: Column | None = None) -> dict[str, Column]:
+    """How unusual each week's temperature, rain and humidity are for the district, as standard scores."""
     return {
         "temp_z": anomaly(plausible("temp_mean_c"), baseline),
         "rain_z": anomaly(F.log1p(plausible("precip_mm")), baseline),
@@ -55,7 +56,7 @@ def add_model_features(panel: DataFrame, diseases: Sequence[str], baseline: Colu
         log_cases = F.log1p(plausible(CASE_COLUMNS[disease]))
         signals |= {f"{disease}_log_cases": log_cases, f"{disease}_cases_z": anomaly(log_cases, baseline)}
     means = {
-        f"{signal}_{rows}w": F.avg(signal).over(trailing(rows))
+        f"{signal}_{rows}w": F.rint(F.avg(signal).over(trailing(rows)) / FEATURE_STEP) * FEATURE_STEP
         for signal, lengths in _windows(diseases).items()
         for rows in lengths
     }
@@ -69,28 +70,23 @@ def target(disease: str, horizon: int, task: str = CLASSIFICATION) -> Column:
     return outbreak_label(cases, horizon) if task == CLASSIFICATION else later(plausible(cases), horizon)
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The features as finite doubles, with 0 for a missing one."""
+def require_features(features: Sequence[str]) -> None:
     if not features:
         raise ValueError("A model needs at least one feature")
+
+
+def feature_array(features: Sequence[str]) -> Column:
+    """The features as finite doubles, with 0 for a missing one."""
+    require_features(features)
     values = (f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), 0d)" for name in features)
     return F.expr(f"array({', '.join(values)})")
 
 
 def feature_vector(features: Sequence[str]) -> Column:
+    """``feature_array`` as the vector that MLlib takes."""
     return array_to_vector(feature_array(features))
 
 
-def freeze(samples: DataFrame, row_count: int, keys: Sequence[str] = tuple(PANEL_KEY)) -> DataFrame:
-    """Store about ``row_count`` samples for many fits, in a layout that depends on nothing but their keys.
-
-    MLlib samples rows by partition and position, so only a fixed layout makes a seeded fit repeatable.
-    """
-    few = min(math.ceil(row_count / _MIN_PARTITION_ROWS), _SMALL_TABLE_PARTITIONS)
-    partitions = max(1, few, math.ceil(row_count / _MAX_PARTITION_ROWS))
-    return materialise(samples.repartition(partitions, *keys).sortWithinPartitions(*keys))
-
-
 def _windows(diseases: Sequence[str]) -> dict[str, Sequence[int]]:
     cases = {f"{disease}_{signal}": lengths for disease in diseases for signal, lengths in _CASE_WINDOWS.items()}
     return {**_CLIMATE_WINDOWS, **cases}

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from epiloom.domain import CELL_SIZE_M, DISTRICT, PHYSICAL_RANGES, RASTER_MEASURES
 from epiloom.functions.geometry import vertices
 from epiloom.functions.numeric import within_or_null
-from epiloom.models.boosting import TreeSettings, fit_booster, out_of_fold_scores
-from epiloom.models.design import freeze
+from epiloom.models.boosting import TreeSettings, add_held_out_scores, fit_booster, fit_per_fold
+from epiloom.models.training_set import merge_samples
 from epiloom.operators.folds import FOLDS, add_spatial_folds
 from epiloom.operators.metrics import ranking_metrics
 from epiloom.operators.raster.blocks import georeferenced_cells
@@ -63,15 +63,12 @@ def habitat_cells(headers: DataFrame, tiles: DataFrame, districts: DataFrame, fe
 
 def map_suitability(cells: DataFrame, districts: DataFrame, settings: TreeSettings, folds: int = FOLDS) -> DataFrame:
     """``suitability`` from a model of all cells, and ``held_out_suitability`` from one of the other spatial folds."""
-    cells, keys = materialise(cells), [*_CELL, "season"]
-    labelled = add_spatial_folds(cells, districts, folds).withColumn("label", (F.col("sightings") > 0).cast("int"))
-    samples = freeze(labelled, cells.count(), keys)
-    held_out, booster = run_together(
-        cells.sparkSession,
-        lambda: out_of_fold_scores(samples, COVARIATES, settings, folds),
-        lambda: fit_booster(samples, COVARIATES, settings),
+    samples = add_spatial_folds(materialise(cells), districts, folds).withColumn("label", F.expr("int(sightings > 0)"))
+    training = merge_samples(samples, COVARIATES, fold=F.col("fold"), folds=folds)
+    per_fold, booster = run_together(
+        cells.sparkSession, lambda: fit_per_fold(training, settings), lambda: fit_booster(training, settings)
     )
-    return booster.add_score(held_out, "suitability").select(
+    return booster.add_score(add_held_out_scores(samples, per_fold), "suitability").select(
         "season", *_CELL, DISTRICT, "sightings", "suitability", F.col("score").alias("held_out_suitability")
     )
 

@@ -3,16 +3,17 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from statistics import fmean
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from epiloom.domain import SEED
-from epiloom.models.boosting import TreeSettings, out_of_fold_scores
+from epiloom.models.boosting import Booster, TreeSettings, add_held_out_scores, fit_per_fold
 from epiloom.models.design import CLASSIFICATION
+from epiloom.models.training_set import TrainingSet
 from epiloom.operators.metrics import absolute_error, ranking_metrics
-from epiloom.runtime import materialise, run_concurrently
+from epiloom.runtime import run_concurrently
 
 # The searched ranges that do not decide what a fit costs. The learning rate is drawn on a log scale.
 LEARNING_RATES = (0.01, 0.3)
@@ -70,7 +71,6 @@ class Trial:
 
     settings: TreeSettings
     fold_skill: list[float | None]
-    out_of_fold: DataFrame
 
     @property
     def mean_skill(self) -> float | None:
@@ -78,28 +78,53 @@ class Trial:
         return fmean(known) if known else None
 
 
-def judge_trial(settings: TreeSettings, scored: DataFrame, folds: int, task: str = CLASSIFICATION) -> Trial:
-    """Store a trial's out-of-fold scores, which frees its models, and measure them fold by fold."""
-    stored = materialise(scored)
-    if task == CLASSIFICATION:
-        skill = {row.fold: row.auc_roc for row in ranking_metrics(stored, ["fold"], stored.count()).collect()}
-    else:
-        skill = {row.fold: -row.mae for row in absolute_error(stored, ["fold"]).collect()}
-    return Trial(settings, [skill.get(fold) for fold in range(folds)], stored)
+@dataclass(frozen=True)
+class Search:
+    """All trials, the first of those with the highest mean skill, and that trial's booster for each fold."""
+
+    trials: list[Trial]
+    best: Trial
+    per_fold: list[Booster]
+
 
+def search_settings(training: TrainingSet, candidates: Sequence[TreeSettings]) -> Search:
+    """Cross-validate every candidate on the training set's folds. Only the leading trial's models are kept."""
 
-def search_settings(
-    samples: DataFrame, features: Sequence[str], budget: Budget, folds: int, task: str = CLASSIFICATION
-) -> list[Trial]:
-    """Cross-validate every drawn setting on the samples' own ``fold`` column."""
+    def attempt(settings: TreeSettings) -> tuple[Trial, list[Booster]]:
+        per_fold = fit_per_fold(training, settings)
+        return Trial(settings, _fold_skill(training, per_fold)), per_fold
 
-    def attempt(settings: TreeSettings) -> Trial:
-        scored = out_of_fold_scores(samples, features, settings, folds, task)
-        return judge_trial(settings, scored.drop(*features), folds, task)
+    def merit(result: tuple[Trial, list[Booster]]) -> float:
+        trial, _ = result
+        return -math.inf if trial.mean_skill is None else trial.mean_skill
 
-    return run_concurrently(samples.sparkSession, attempt, budget.draw_settings(), TRIALS_AT_ONCE)
+    trials, leader = [], []
+    for wave in batched(candidates, TRIALS_AT_ONCE):
+        results = run_concurrently(training.spark, attempt, wave)
+        trials += [trial for trial, _ in results]
+        leader = [max(leader + results, key=merit)]
+    return Search(trials, *leader[0])
 
 
-def best_trial(trials: Sequence[Trial]) -> Trial:
-    """The first of the trials with the highest mean skill."""
-    return max(trials, key=lambda trial: -math.inf if trial.mean_skill is None else trial.mean_skill)
+def pooled_skill(training: TrainingSet, per_fold: Sequence[Booster]) -> dict[str, float | None]:
+    """The run table's metrics, over the out-of-fold scores of all folds together.
+
+    With only one class there is no skill to measure, so a classifier then gets its sample counts alone.
+    """
+    scored = add_held_out_scores(training.by_fold(), per_fold)
+    if training.task != CLASSIFICATION:
+        return absolute_error(scored, weight="weight").withColumnRenamed("mae", "oof_mae").first().asDict()
+    measured = ranking_metrics(scored, [], training.row_count * len(per_fold), weight="weight").first()
+    skill = {"oof_auc_roc": measured.auc_roc, "oof_auc_pr": measured.average_precision, "oof_brier": measured.brier}
+    counts = {"n_samples": measured.n_samples, "n_positive": measured.n_positive}
+    return counts | (dict.fromkeys(skill) if measured.auc_roc is None else skill)
+
+
+def _fold_skill(training: TrainingSet, per_fold: Sequence[Booster]) -> list[float | None]:
+    scored = add_held_out_scores(training.by_fold(), per_fold)
+    if training.task == CLASSIFICATION:
+        measured = ranking_metrics(scored, ["fold"], training.row_count, weight="weight").select("fold", "auc_roc")
+    else:
+        measured = absolute_error(scored, ["fold"], weight="weight").selectExpr("fold", "-mae")
+    skill = dict(measured.collect())
+    return [skill.get(fold) for fold in training.folds]

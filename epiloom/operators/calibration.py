@@ -30,18 +30,19 @@ def logistic(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def fit_sigmoids(samples: DataFrame, group: str) -> dict[object, Sigmoid]:
+def fit_sigmoids(samples: DataFrame, group: str, weight: str | None = None) -> dict[object, Sigmoid]:
     """The sigmoid of ``score`` that best predicts ``label``, for each of a handful of groups.
 
+    It is fitted on a fine histogram of the scores, which takes a single pass and is right to about six decimals.
     Labels are softened to (P+1)/(P+2) and 1/(N+2), which keeps the fit finite when the classes separate.
     """
-    return _fit(materialise(count_by_score(samples, [group])), group)
+    return _fit(count_by_score(samples, [group], weight), group, exact=False)
 
 
 def calibration_report(samples: DataFrame, group: str) -> DataFrame:
-    """Per group with both classes and more than one score: its sigmoid, and the Brier score without and with it."""
+    """Per group with both classes and more than one score: its exact sigmoid, and the Brier score before and after."""
     counts = materialise(count_by_score(samples, [group]))
-    slope, intercept = _per_group(group, _fit(counts, group), 2)
+    slope, intercept = _per_group(group, _fit(counts, group, exact=True), 2)
     return (
         counts.groupBy(group)
         .agg(
@@ -57,7 +58,7 @@ def calibration_report(samples: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _fit(counts: DataFrame, group: str) -> dict[object, Sigmoid]:
+def _fit(counts: DataFrame, group: str, exact: bool) -> dict[object, Sigmoid]:
     """Solve on a small histogram first, so that Newton's method needs only one or two passes over all scores."""
     bins = _histograms(counts, group)
     totals = {key: (positives.sum(), negatives.sum()) for key, (_, positives, negatives) in bins.items()}
@@ -74,7 +75,9 @@ def _fit(counts: DataFrame, group: str) -> dict[object, Sigmoid]:
         return {key: np.array(values) for key, *values in sums}
 
     prior = {key: np.array([0.0, np.log((p + 1) / (n + 1))]) for key, (p, n) in totals.items()}
-    solved = _minimise(on_all_scores, _minimise(on_histogram, prior))
+    solved = _minimise(on_histogram, prior)
+    if exact:
+        solved = _minimise(on_all_scores, solved)
     return {key: Sigmoid(*parameters.tolist()) for key, parameters in solved.items()}
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiloom.domain import AUDIT_FEATURES, DISTRICT, HORIZONS_WEEKS, PANEL_KEY
 from epiloom.models.attribution import add_contributions
 from epiloom.models.boosting import TreeSettings, fit_booster
-from epiloom.models.design import REGRESSION, add_model_features, feature_array, freeze, target
+from epiloom.models.design import REGRESSION, add_model_features, feature_array, target
 from epiloom.models.ensemble import add_risk_score
 from epiloom.models.forecast import backtest, forecast_districts
 from epiloom.models.habitat import habitat_cells, map_suitability, suitability_skill
@@ -21,7 +21,8 @@ from epiloom.models.local_regression import fit_local_regressions
 from epiloom.models.sequence import forecast_case_series, forecast_skill
 from epiloom.models.stacking import stack_models
 from epiloom.models.store import load_models, model_dir
-from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, best_trial, search_settings
+from epiloom.models.training_set import merge_samples
+from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
 from epiloom.operators.features import add_panel_features
 from epiloom.plans.feature_runs import history_until
 from epiloom.plans.training import (
@@ -73,12 +74,16 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = Q
     """Every trial of a search for the outbreak classifier's settings, with its ROC area on each spatial fold."""
     plan = TrainingPlan(budget=budget)
     samples = labelled_samples(*_panel_and_districts(spark, data_dir), plan)
-    trials = search_settings(samples, plan.feature_names, budget, plan.folds)
-    best = best_trial(trials)
+    search = search_settings(plan.training_set(samples), budget.draw_settings())
     records = [
-        asdict(trial.settings)
-        | {"trial": number, "fold_auc": trial.fold_skill, "mean_auc": trial.mean_skill, "is_best": trial is best}
-        for number, trial in enumerate(trials)
+        {
+            "trial": number,
+            **asdict(trial.settings),
+            "fold_auc": trial.fold_skill,
+            "mean_auc": trial.mean_skill,
+            "is_best": trial is search.best,
+        }
+        for number, trial in enumerate(search.trials)
     ]
     return small_table(spark, records, _TRIAL_SCHEMA)
 
@@ -139,10 +144,9 @@ def feature_attribution(
     spark: SparkSession, data_dir: str, features: Sequence[str] = AUDIT_FEATURES, settings: TreeSettings = QUICK_TREES
 ) -> DataFrame:
     """Each feature's Shapley contribution to the dengue outbreak margin of every district and week."""
-    panel = _panel(spark, data_dir)
-    rows = add_panel_features(panel).select(*PANEL_KEY, *features, target("dengue", 4).alias("label"))
-    samples = freeze(rows, panel.count())
-    booster = fit_booster(samples, features, settings)
+    rows = add_panel_features(_panel(spark, data_dir))
+    samples = materialise(rows.select(*PANEL_KEY, *features, target("dengue", 4).alias("label")))
+    booster = fit_booster(merge_samples(samples, features), settings)
     explained = booster.add_margin(add_contributions(samples, booster)).withColumn("values", feature_array(features))
     return explained.select("*", F.posexplode("contributions").alias("place", "contribution")).select(
         *PANEL_KEY,

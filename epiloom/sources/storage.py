@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiloom.domain import WEEK
-from epiloom.runtime import materialise
+from epiloom.runtime import materialise, new_work_folder
 
 # How Spark names the folder of a null partition value, and the file that it adds last to a finished folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -53,6 +53,11 @@ def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Dat
     return read_like(rows, folder)
 
 
+def work_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for a wide table of which each later step reads only some columns or rows."""
+    return store(rows, new_work_folder(rows.sparkSession, "work"))
+
+
 def replace_week(rows: DataFrame, folder: str, monday: date) -> DataFrame:
     """Make that week of a week-partitioned table equal to its part of ``rows``, and return the table.
 

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import AUDIT_FEATURES, PANEL_KEY
 from epiloom.models.attribution import add_contributions, mean_importance
-from epiloom.models.boosting import TreeSettings, fit_booster, out_of_fold_scores
-from epiloom.models.design import REGRESSION, feature_array, model_features
+from epiloom.models.boosting import TreeSettings, add_held_out_scores, fit_booster, fit_per_fold
+from epiloom.models.design import CLASSIFICATION, REGRESSION, feature_array, model_features
 from epiloom.models.ensemble import add_risk_score
 from epiloom.models.forecast import backtest
 from epiloom.models.store import load_models, model_dir
-from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget
+from epiloom.models.training_set import merge_samples
+from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
 from epiloom.operators.risk import active_models
 from epiloom.plans.training import TrainingPlan, labelled_samples, train_classifier_grid, train_ensemble
 from epiloom.queries import evaluation, models
 from epiloom.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, roc_area, run_sql, table_of
+from tests.support import NAN, assert_same_rows, roc_area, run_sql, table_of
 
 STUMPS = TreeSettings(n_estimators=2, max_depth=2, min_child_weight=1)
 
@@ -52,14 +53,51 @@ def test_drawn_settings_are_distinct_repeatable_and_cover_their_ranges():
         assert 0.5 <= settings.subsample <= 1 and 0.5 <= settings.colsample <= 1
 
 
+def out_of_fold_scores(samples, folds):
+    training = merge_samples(samples, ["x"], fold=F.col("fold"), folds=folds)
+    return add_held_out_scores(samples, fit_per_fold(training, STUMPS))
+
+
 def test_a_fold_is_scored_without_its_own_labels(spark):
     samples = table_of(spark, "fold int, x int, label int", [(0, 0, 0), (1, 1, 1)] * 100)
-    scored = out_of_fold_scores(samples, ["x"], STUMPS, 3).toPandas()
+    scored = out_of_fold_scores(samples, 3).toPandas()
     assert ((scored.score > 0.5) == (scored.label == 0)).all()
-    alone = out_of_fold_scores(samples.where("fold = 0"), ["x"], STUMPS, 2)
+    alone = out_of_fold_scores(samples.where("fold = 0"), 2)
     assert {row.score for row in alone.collect()} == {0.5}
 
 
+def test_merging_keeps_every_labelled_sample_as_weight(spark):
+    rows = [(0, 1.0, 1)] * 5 + [(1, 1.0, 1)] * 2 + [(1, 1.0, 0), (1, None, 0), (2, NAN, 1), (0, 1.0, None), (None, 1.0, 1)]
+    training = merge_samples(table_of(spark, "fold int, x double, label int", rows), ["x"], fold=F.col("fold"), folds=4)
+    assert (training.row_count, training.fold_sizes, training.size(without_fold=0)) == (4, [5, 4, 1, 0], 5)
+    assert sorted(training.by_fold().where("x = 1 AND label = 1").select("fold", "weight").collect()) == [(0, 5), (1, 2)]
+    assert sorted(row.weight for row in training.weighted(without_fold=1).collect()) == [1, 5]
+
+
+@pytest.mark.parametrize("task", [CLASSIFICATION, REGRESSION])
+def test_merged_samples_grow_the_same_trees_as_single_ones(spark, task):
+    generator = np.random.default_rng(12)
+    a, b = generator.integers(0, 6, (2, 3000))
+    counts = generator.poisson(0.2 + a * b / 10)
+    labels = np.minimum(counts, 1) if task == CLASSIFICATION else counts
+    samples = table_of(spark, "a int, b int, label int", list(zip(a, b, labels)))
+    merged = merge_samples(samples, ["a", "b"], task)
+    single = replace(merged, rows=samples.withColumn("fold_weights", F.lit([1])))
+    assert merged.row_count < 300
+    settings = TreeSettings(3, 3, 0.3, subsample=1.0, colsample=1.0, min_child_weight=150)
+    assert_same_rows(*(fit_booster(training, settings).add_score(samples) for training in (merged, single)))
+
+
+def test_a_search_over_several_waves_keeps_the_first_best_trial_and_its_models(spark):
+    samples = table_of(spark, "fold int, x int, label int", [(n % 2, n % 3, int(n % 3 == 1)) for n in range(120)])
+    shallow, deep = (TreeSettings(1, depth, 0.1, 1.0, 1.0, 1) for depth in (1, 2))
+    training = merge_samples(samples, ["x"], fold=F.col("fold"), folds=2)
+    search = search_settings(training, [shallow, shallow, shallow, deep, deep])
+    assert [trial.mean_skill for trial in search.trials] == [0.75, 0.75, 0.75, 1, 1]
+    assert search.best is search.trials[3]
+    assert [booster.trees.trees[0].depth for booster in search.per_fold] == [2, 2]
+
+
 def test_outbreak_ensemble_is_accurate_saved_and_logged(spark, small_dir, tmp_path):
     panel, districts, feed = read_tables(spark, small_dir, "district_weeks", "districts", "risk_scores")
     plan = TrainingPlan(budget=QUICK_BUDGET)
@@ -159,21 +197,22 @@ def test_contributions_are_the_shapley_values_of_the_trees(spark):
     values = np.random.default_rng(8).integers(0, 4, (400, 4)).astype(float) * [1, 1, 1, 0]
     labels = (values[:, 0] * values[:, 1] + values[:, 2] > 4).astype(int)
     rows = table_of(spark, "a double, b double, c double, unused double, label int", list(zip(*values.T, labels)))
-    booster = fit_booster(rows, rows.columns[:4], TreeSettings(3, 4, 0.3, 1.0, 1.0, 1))
+    training = merge_samples(rows, rows.columns[:4])
+    booster = fit_booster(training, TreeSettings(3, 4, 0.3, 1.0, 1.0, 1))
 
     def parse(node):
         if not node.numDescendants():
             return node.prediction()
         return node.split().featureIndex(), node.split().threshold(), parse(node.leftChild()), parse(node.rightChild())
 
-    def expected_output(node, training, point, known):
+    def expected_output(node, seen, point, known):
         if isinstance(node, float):
             return node
         feature, cut, left, right = node
-        goes_left = training[:, feature] <= cut
+        goes_left = seen[:, feature] <= cut
         share = float(point[feature] <= cut) if feature in known else goes_left.mean()
-        on_left = expected_output(left, training[goes_left], point, known)
-        return share * on_left + (1 - share) * expected_output(right, training[~goes_left], point, known)
+        on_left = expected_output(left, seen[goes_left], point, known)
+        return share * on_left + (1 - share) * expected_output(right, seen[~goes_left], point, known)
 
     trees = [parse(tree._java_obj.rootNode()) for tree in booster.trees.trees]
     weights = booster.trees.treeWeights
@@ -188,7 +227,9 @@ def test_contributions_are_the_shapley_values_of_the_trees(spark):
     for row in booster.add_margin(add_contributions(rows.distinct(), booster)).collect():
         assert row.contributions == pytest.approx([shapley_value(row, feature) for feature in range(4)], abs=1e-12)
         assert row.base_value + sum(row.contributions) == pytest.approx(row.margin)
-    assert mean_importance(rows, booster).collect()[-1] == ("unused", 0)
+    of_all_rows = np.abs([row.contributions for row in add_contributions(rows, booster).collect()]).mean(axis=0)
+    importance = mean_importance(training, booster).collect()
+    assert dict(importance) == pytest.approx(dict(zip(rows.columns, of_all_rows))) and importance[-1] == ("unused", 0)
 
 
 def test_attribution_explains_every_panel_row(spark, rough_dir):
