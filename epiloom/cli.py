@@ -1,26 +1,27 @@
 """The command line: one subcommand per job, for a scheduler or ``spark-submit`` to call."""
 
-import argparse
-import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from types import ModuleType
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from epiloom.domain import DISEASES, DOMAINS, HORIZONS_WEEKS
+from epiloom.domain import DISEASES, DOMAINS
 from epiloom.models.design import CLASSIFICATION, REGRESSION
-from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET
-from epiloom.plans.feature_runs import run_disease_features, update_feature_week
+from epiloom.models.tuning import QUICK_BUDGET
+from epiloom.plans.feature_runs import run_disease_features, run_feature_matrix, update_feature_week
 from epiloom.plans.ingest import export_boundaries, land_sources, load_map_features, merge_case_reports
-from epiloom.plans.panel_build import build_panel
-from epiloom.plans.publishing import export_risk_map, publish_alerts, publish_scores
+from epiloom.plans.panel_build import build_integrated_panel, build_panel
+from epiloom.plans.publishing import export_risk_grid, export_risk_map, publish_alerts, publish_scores
 from epiloom.plans.raster_etl import run_raster_etl
 from epiloom.plans.training import TrainingPlan, train_ensemble
-from epiloom.plans.weekly_refresh import refresh_week
-from epiloom.queries import evaluation, features, ingest, models, quality, rasters, risk, spatial
+from epiloom.plans.weekly_refresh import publish_explained_scores, refresh_week
+from epiloom.queries.catalog import QUERIES
 from epiloom.runtime import build_session
+from epiloom.settings import DEFAULT_SETTINGS, Settings, load_settings
 from epiloom.sources.storage import write_table
 from epiloom.sources.tables import read_feed, read_table, read_tables, table_path
 from epiloom.streaming.cases import start_case_counts
@@ -28,168 +29,203 @@ from epiloom.streaming.scores import start_alert_crossings, start_current_risk
 from epiloom.streaming.stations import start_station_quality
 from epiloom.streaming.tiles import start_zonal_statistics
 
-
-def queries_in(*modules: ModuleType) -> dict[str, Callable]:
-    """The public functions of a session that the modules define, by name."""
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "spark" in inspect.signature(function).parameters
-    }
-
-
-QUERIES = queries_in(ingest, quality, features, spatial, rasters, evaluation, models, risk)
-
-# Each stream's start function, the table that it follows, and the static tables that it also takes.
-STREAMS = {
-    "alerts": (start_alert_crossings, "risk_scores", ()),
-    "current-risk": (start_current_risk, "risk_scores", ()),
-    "case-counts": (start_case_counts, "case_reports", ()),
-    "station-quality": (start_station_quality, "station_readings", ()),
-    "zonal-statistics": (start_zonal_statistics, "raster_tiles", ("rasters", "districts")),
+# The table that each stream follows.
+STREAM_TABLES = {
+    "alerts": "risk_scores",
+    "current-risk": "risk_scores",
+    "case-counts": "case_reports",
+    "station-quality": "station_readings",
+    "zonal-statistics": "raster_tiles",
 }
 
-# How each parameter of a command is written. It is required unless the command gives it a default.
+# Every option of any command, as ``add_argument`` takes it.
 OPTIONS = {
+    "config": {"help": "TOML file of settings"},
     "data": {"help": "folder of the source tables"},
     "output": {"help": "folder to write to"},
-    "models_dir": {"help": "folder of the saved models and their run table"},
+    "models-dir": {"help": "folder of the saved models and their run table"},
     "first": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "last": {"type": date.fromisoformat, "help": "last day, as YYYY-MM-DD"},
     "week": {"help": "ISO week, as YYYY-Www"},
-    "domains": {"nargs": "+", "choices": DOMAINS},
-    "disease": {"choices": DISEASES},
-    "diseases": {"nargs": "+", "choices": DISEASES},
-    "horizons": {"nargs": "+", "type": int, "help": "weeks ahead"},
-    "task": {"choices": (CLASSIFICATION, REGRESSION)},
+    "domains": {"nargs": "+", "choices": DOMAINS, "default": DOMAINS},
+    "disease": {"choices": DISEASES, "default": "dengue"},
+    "diseases": {"nargs": "+", "choices": DISEASES, "help": "by default those of the settings"},
+    "horizons": {"nargs": "+", "type": int, "help": "weeks ahead; by default those of the settings"},
+    "task": {"choices": (CLASSIFICATION, REGRESSION), "default": CLASSIFICATION},
     "quick": {"action": "store_true", "help": "fit small models in seconds"},
-    "min_risk": {"type": float},
-    "model_version": {"help": "version to name in the metadata"},
+    "integrated": {"action": "store_true", "help": "add the columns that come from rasters and map layers"},
+    "min-risk": {"type": float, "default": 0.0, "help": "leave out districts below this score"},
+    "model-version": {"help": "version to name in the metadata"},
+    "format": {"choices": ("geojson", "grid"), "default": "geojson", "help": "district features or raster tiles"},
     "panel": {"help": "file or folder tree of the panel"},
     "landing": {"help": "folder in which the stream's files land"},
     "every": {"help": 'keep running at this interval, such as "1 minute"'},
-    "files_per_batch": {"type": int, "help": "by default a batch takes all that has landed"},
-    "stream": {"choices": STREAMS},
+    "files-per-batch": {"type": int, "help": "by default a batch takes all that has landed"},
+    "stream": {"choices": STREAM_TABLES},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
 
-def _ingest(spark, data, output, first, last, domains=DOMAINS):
+def _ingest(spark: SparkSession, args: Namespace, _: Settings) -> None:
     """Land the sources of a date range in the raw area."""
-    land_sources(spark, data, output, first, last, domains).groupBy("domain", "source").sum("row_count").show()
+    landed = land_sources(spark, args.data, args.output, args.first, args.last, args.domains)
+    landed.groupBy("domain", "source").sum("row_count").show()
 
 
-def _merge_reports(spark, data, output):
+def _merge_reports(spark: SparkSession, args: Namespace, _: Settings) -> None:
     """Upsert a delivery of notifications into the table of current revisions."""
-    merge_case_reports(read_table(spark, data, "case_reports"), output)
+    merge_case_reports(read_table(spark, args.data, "case_reports"), args.output)
 
 
-def _vectors(spark, data, output):
+def _vectors(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Export projected boundaries, and sort map features into sound and quarantined ones."""
-    export_boundaries(read_table(spark, data, "districts"), output)
-    load_map_features(read_table(spark, data, "map_features"), f"{output}/map_features")
+    export_boundaries(read_table(spark, args.data, "districts"), args.output, settings.grid.srid)
+    load_map_features(read_table(spark, args.data, "map_features"), f"{args.output}/map_features")
 
 
-def _rasters(spark, data, output, first=None, last=None, domains=DOMAINS):
+def _rasters(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Warp new rasters and summarise them by district."""
-    run_raster_etl(spark, data, f"{output}/warped", f"{output}/statistics", first, last, domains)
+    warped_dir, statistics_dir = f"{args.output}/warped", f"{args.output}/statistics"
+    run_raster_etl(spark, args.data, warped_dir, statistics_dir, args.first, args.last, args.domains, settings.grid)
 
 
-def _panel(spark, data, output, first, last):
+def _panel(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Build the gapless weekly panel from the raw sources."""
-    build_panel(spark, data, output, first, last)
+    if args.integrated:
+        build_integrated_panel(spark, args.data, args.output, args.first, args.last, settings.grid)
+    else:
+        build_panel(spark, args.data, args.output, args.first, args.last)
 
 
-def _features(spark, panel, output, disease="dengue", first=None, last=None):
+def _features(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Build, store and validate one disease's feature table."""
-    run_disease_features(spark, panel, output, disease, first, last)
+    run_disease_features(spark, args.panel, args.output, args.disease, args.first, args.last, settings)
+
 
+def _matrix(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Build, store and validate the table of all features, with hot spots and the risk index."""
+    run_feature_matrix(*read_tables(spark, args.data, "district_weeks", "districts"), args.output, settings)
 
-def _feature_week(spark, data, output, week):
+
+def _feature_week(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Replace one week of the feature table."""
-    update_feature_week(read_table(spark, data, "district_weeks"), output, week)
+    update_feature_week(read_table(spark, args.data, "district_weeks"), args.output, args.week, settings)
 
 
-def _train(spark, data, models_dir, diseases=("dengue",), horizons=HORIZONS_WEEKS, task=CLASSIFICATION, quick=False):
+def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Tune, evaluate and save an ensemble for each disease and horizon."""
-    panel, districts = read_tables(spark, data, "district_weeks", "districts")
-    for disease in diseases:
-        for horizon in horizons:
-            plan = TrainingPlan(disease, task, horizon, budget=QUICK_BUDGET if quick else FULL_BUDGET)
-            train_ensemble(panel, districts, models_dir, plan)
+    panel, districts = read_tables(spark, args.data, "district_weeks", "districts")
+    budget = QUICK_BUDGET if args.quick else settings.budget
+    for disease, horizon in product(args.diseases or settings.diseases, args.horizons or settings.horizons_weeks):
+        plan = TrainingPlan(disease, args.task, horizon, None, budget, settings.folds, settings.block_km)
+        train_ensemble(panel, districts, args.models_dir, plan)
 
 
-def _refresh(spark, data, models_dir, output, week, diseases=("dengue",), horizons=HORIZONS_WEEKS):
+def _refresh(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run the weekly job with saved models: features, validation, scores and alerts."""
-    panel, published = read_tables(spark, data, "district_weeks", "risk_scores")
-    refresh_week(panel, published, models_dir, output, week, diseases, horizons)
+    panel, published = read_tables(spark, args.data, "district_weeks", "risk_scores")
+    diseases, horizons = args.diseases or settings.diseases, args.horizons or settings.horizons_weeks
+    refresh_week(panel, published, args.models_dir, args.output, args.week, diseases, horizons, settings)
+
 
+def _score(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Add one week's scores of the saved models, with their drivers, to the feed of published scores."""
+    panel, published = read_tables(spark, args.data, "district_weeks", "risk_scores")
+    diseases = args.diseases or settings.diseases
+    publish_explained_scores(panel, published, args.models_dir, args.output, args.week, datetime.now(UTC), diseases)
 
-def _publish(spark, data, output, week=None):
+
+def _publish(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Store the current scores and the alerts of one week, or of all."""
-    feed, districts = read_tables(spark, data, "risk_scores", "districts")
-    publish_scores(feed, f"{output}/risk", week)
-    publish_alerts(feed, districts, f"{output}/alerts", week)
+    feed, districts = read_tables(spark, args.data, "risk_scores", "districts")
+    publish_scores(feed, f"{args.output}/risk", args.week, settings.alert_thresholds)
+    publish_alerts(feed, districts, f"{args.output}/alerts", args.week, settings.alert_thresholds)
 
 
-def _map(spark, data, output, week, model_version, disease="dengue", min_risk=0.0):
-    """Export one week's risk map as GeoJSON."""
-    feed, districts = read_tables(spark, data, "risk_scores", "districts")
-    export_risk_map(feed, districts, output, week, model_version, datetime.now(UTC), disease, min_risk)
+def _map(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Export one week's risk map as GeoJSON or as a raster."""
+    feed, districts = read_tables(spark, args.data, "risk_scores", "districts")
+    chosen = args.output, args.week, args.model_version, datetime.now(UTC), args.disease, args.min_risk
+    if args.format == "grid":
+        export_risk_grid(feed, districts, *chosen, settings.grid)
+    else:
+        export_risk_map(feed, districts, *chosen, settings.alert_thresholds)
 
 
-def _follow(spark, stream, landing, output, data=None, every=None, files_per_batch=None):
+def _follow(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Follow a landing folder with one of the streaming jobs."""
-    start, table, static = STREAMS[stream]
-    if static and not data:
-        raise ValueError(f"{stream} needs --data for the tables {', '.join(static)}")
-    feed = read_feed(spark, landing, table, files_per_batch)
-    start(feed, *read_tables(spark, data, *static), output, every).awaitTermination()
-
-
-def _query(spark, name, data, output=None):
-    """Run a ready-made query, and show its first rows or write all of them to NAME.parquet."""
-    result = QUERIES[name](spark, data)
-    if output:
-        write_table(result, table_path(output, name))
+    feed = read_feed(spark, args.landing, STREAM_TABLES[args.stream], args.files_per_batch)
+    match args.stream:
+        case "alerts":
+            stream = start_alert_crossings(feed, args.output, args.every, settings.alert_thresholds)
+        case "current-risk":
+            stream = start_current_risk(feed, args.output, args.every, settings.alert_thresholds)
+        case "case-counts":
+            stream = start_case_counts(feed, args.output, args.every)
+        case "station-quality":
+            stream = start_station_quality(feed, args.output, args.every)
+        case _:
+            if not args.data:
+                raise ValueError(f"{args.stream} needs --data for the raster headers and the districts")
+            headers, districts = read_tables(spark, args.data, "rasters", "districts")
+            stream = start_zonal_statistics(feed, headers, districts, args.output, args.every)
+    stream.awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace, _: Settings) -> None:
+    """Run a ready-made query with its defaults, and show its first rows or write all of them to NAME.parquet."""
+    result = QUERIES[args.name](spark, args.data)
+    if args.output:
+        write_table(result, table_path(args.output, args.name))
     else:
         result.show()
 
 
+class Command(NamedTuple):
+    """A job, and the names of its ``OPTIONS`` separated by spaces."""
+
+    run: Callable[[SparkSession, Namespace, Settings], None]
+    required: str
+    optional: str = ""
+
+
 COMMANDS = {
-    "ingest": _ingest,
-    "merge-reports": _merge_reports,
-    "vectors": _vectors,
-    "rasters": _rasters,
-    "panel": _panel,
-    "features": _features,
-    "feature-week": _feature_week,
-    "train": _train,
-    "refresh": _refresh,
-    "publish": _publish,
-    "map": _map,
-    "follow": _follow,
-    "query": _query,
+    "ingest": Command(_ingest, "data output first last", "domains"),
+    "merge-reports": Command(_merge_reports, "data output"),
+    "vectors": Command(_vectors, "data output", "config"),
+    "rasters": Command(_rasters, "data output", "first last domains config"),
+    "panel": Command(_panel, "data output first last", "integrated config"),
+    "features": Command(_features, "panel output", "disease first last config"),
+    "matrix": Command(_matrix, "data output", "config"),
+    "feature-week": Command(_feature_week, "data output week", "config"),
+    "train": Command(_train, "data models-dir", "diseases horizons task quick config"),
+    "refresh": Command(_refresh, "data models-dir output week", "diseases horizons config"),
+    "score": Command(_score, "data models-dir output week", "diseases config"),
+    "publish": Command(_publish, "data output", "week config"),
+    "map": Command(_map, "data output week model-version", "disease min-risk format config"),
+    "follow": Command(_follow, "stream landing output", "data every files-per-batch config"),
+    "query": Command(_query, "name data", "output"),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="epiloom", description="Disease-risk mapping by district and week.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, run in COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for parameter in list(inspect.signature(run).parameters.values())[1:]:
-            need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **OPTIONS[parameter.name], **need)
+def build_parser() -> ArgumentParser:
+    """The parser of all ``COMMANDS``."""
+    parser = ArgumentParser(prog="epiloom", description="Disease-risk mapping by district and week.")
+    parser.set_defaults(config=None)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    for name, command in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
+        for option in command.required.split():
+            subparser.add_argument(f"--{option}", required=True, **OPTIONS[option])
+        for option in command.optional.split():
+            subparser.add_argument(f"--{option}", **OPTIONS[option])
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    """Run the job that the arguments name, in the given session or a new one."""
+    args = build_parser().parse_args(argv)
+    settings = load_settings(args.config) if args.config else DEFAULT_SETTINGS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("epiloom").setLevel(logging.INFO)
-    COMMANDS[arguments.pop("command")](spark or build_session(), **arguments)
+    COMMANDS[args.command].run(spark or build_session(), args, settings)

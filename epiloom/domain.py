@@ -1,5 +1,7 @@
 """The vocabulary that all jobs share: keys, diseases, limits and the analysis grid."""
 
+from collections.abc import Collection, Mapping
+
 DISTRICT = "ubigeo"
 WEEK = "epi_week_start"
 PANEL_KEY = [DISTRICT, WEEK]
@@ -37,8 +39,12 @@ RASTER_MEASURES = {
     "ndvi_16d": "ndvi_mean",
 }
 
+# The raster variables that have a scene for each day and a panel column of the same name.
+DAILY_VARIABLES = ("precip_mm", "temp_mean_c", "lst_day_c")
+
 # The lowest risk score of each alert level, in rising order.
-ALERT_THRESHOLDS = {"warning": 0.40, "alert": 0.65, "critical": 0.80}
+Thresholds = Mapping[str, float]
+ALERT_THRESHOLDS: Thresholds = {"warning": 0.40, "alert": 0.65, "critical": 0.80}
 
 # The short feature vector that audits and explanations show.
 AUDIT_FEATURES = (
@@ -51,6 +57,7 @@ AUDIT_FEATURES = (
 )
 
 HORIZONS_WEEKS = (4, 8, 12)
+MAX_HORIZON_WEEKS = 12
 SEED = 42
 
 # Longitude and latitude, and the grid on which rasters are analysed: UTM zone 18S with 1 km cells.
@@ -59,7 +66,7 @@ ANALYSIS_SRID = 32718
 CELL_SIZE_M = 1000.0
 
 
-def require_one_of(name: str, value: object, allowed) -> None:
+def require_one_of(name: str, value: object, allowed: Collection) -> None:
     """Reject a job parameter that is not among the allowed values."""
     if value not in allowed:
         raise ValueError(f"{name} must be one of {', '.join(map(str, allowed))}; got {value!r}")

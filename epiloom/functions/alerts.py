@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epiloom.domain import ALERT_THRESHOLDS
+from epiloom.domain import ALERT_THRESHOLDS, Thresholds
 from epiloom.functions.numeric import add_up, nan_to_null
 
 TOP_DRIVER_COUNT = 3
 
 
-def level_rank(score: Column | str) -> Column:
+def level_rank(score: Column | str, thresholds: Thresholds = ALERT_THRESHOLDS) -> Column:
     """How many alert thresholds a score reaches: 0 for a low or missing score, up to 3 for critical."""
     known = F.coalesce(nan_to_null(score), F.lit(0.0))
-    return add_up((known >= threshold).cast("int") for threshold in ALERT_THRESHOLDS.values())
+    return add_up((known >= thresholds[level]).cast("int") for level in ALERT_THRESHOLDS)
 
 
 def level_name(rank: Column) -> Column:
@@ -20,8 +20,9 @@ def level_name(rank: Column) -> Column:
     return F.get(F.lit(list(ALERT_THRESHOLDS)), rank - 1)
 
 
-def alert_level(score: Column | str) -> Column:
-    return level_name(level_rank(score))
+def alert_level(score: Column | str, thresholds: Thresholds = ALERT_THRESHOLDS) -> Column:
+    """The highest level whose threshold a score reaches; null for a low or missing score."""
+    return level_name(level_rank(score, thresholds))
 
 
 def complete_drivers(drivers: Column | str) -> Column:

@@ -43,12 +43,16 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Booster:
-    """Fitted trees with their feature list. Without ``trees`` there was nothing to learn from, and the margin is 0."""
+    """Fitted trees with their feature list. Without ``trees`` there was nothing to learn from, and the margin is 0.
+
+    ``saved_in`` is the folder of the trees, if they were loaded from one.
+    """
 
     task: str
     features: Sequence[str]
     trees: GBTClassificationModel | GBTRegressionModel | None
     sigmoid: Sigmoid = UNCALIBRATED
+    saved_in: str | None = None
 
     def add_margin(self, rows: DataFrame, name: str = "margin") -> DataFrame:
         """Add the weighted sum of the trees' outputs."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.models.design import CLASSIFICATION, require_features
+from epiloom.models.design import CLASSIFICATION, REGRESSION, require_features
 from epiloom.runtime import cached, materialise
 
 # A small set is spread over a few tasks for speed, and a large one over as many as keep each within memory.
@@ -64,14 +64,21 @@ def merge_samples(
 ) -> TrainingSet:
     """Merge and store the samples that have a ``label``. ``fold`` numbers them from 0 to ``folds - 1``.
 
+    Counts are learnt by least squares on their logarithms, for which the mean is enough. So with a single fold,
+    where no error will be measured, samples that differ only in their count merge too.
+
     MLlib draws rows by partition and position, so the rows are stored in a layout that depends on nothing but
     their values. That makes a seeded fit repeatable.
     """
     require_features(features)
-    key = [*features, "label"]
-    dealt = samples.select(*key, (F.lit(0) if fold is None else fold).alias("fold")).dropna(subset=["label", "fold"])
-    weights = F.array(*[F.expr(f"count_if(fold = {number})") for number in range(folds)])
-    with cached(dealt.groupBy(*key).agg(weights.alias("fold_weights"))) as merged:
+    dealt = samples.select(*features, "label", (F.lit(0) if fold is None else fold).alias("fold"))
+    weights = F.array(*[F.expr(f"count_if(fold = {number})") for number in range(folds)]).alias("fold_weights")
+    if task == REGRESSION and folds == 1:
+        # Decimals add up to the same in any order, which doubles do not.
+        key, summaries = list(features), [F.expr("expm1(avg(CAST(log1p(label) AS decimal(14, 12)))) AS label"), weights]
+    else:
+        key, summaries = [*features, "label"], [weights]
+    with cached(dealt.dropna(subset=["label", "fold"]).groupBy(*key).agg(*summaries)) as merged:
         sizes = [f"coalesce(sum(fold_weights[{number}]), 0)" for number in range(folds)]
         row_count, *fold_sizes = merged.selectExpr("count(*)", *sizes).first()
         rows = materialise(merged.repartition(_partition_count(row_count), *key).sortWithinPartitions(*key))

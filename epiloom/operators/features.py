@@ -11,8 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.domain import PANEL_KEY
 from epiloom.functions.numeric import add_up, clip, incidence_per_100k, nan_to_null, z_score
-from epiloom.functions.series import anomaly, earlier, percent_change, run_length, trailing, trend
+from epiloom.functions.series import anomaly, earlier, percent_change, position, run_length, trailing, trend
 from epiloom.operators.columns import nan_as_null
 
 DRY_WEEK_BELOW_MM = 5.0
@@ -87,6 +88,13 @@ def add_panel_features(panel: DataFrame, settings: FeatureSettings = DEFAULT_FEA
     return land.withColumns(over_time).select(*dict.fromkeys([*available, *over_time, *land.columns]))
 
 
+def drop_warm_up(features: DataFrame, rows: int, each_district: bool = True) -> DataFrame:
+    """Drop the first rows of each district's series, or else only the first rows of the table in key order."""
+    if each_district:
+        return features.withColumn("_position", position()).where(F.col("_position") > rows).drop("_position")
+    return features.join(features.select(*PANEL_KEY).orderBy(*PANEL_KEY).limit(rows), PANEL_KEY, "left_anti")
+
+
 def vapour_pressure_deficit(celsius: Column, humidity_pct: Column) -> Column:
     """How much more water the air could hold, in kPa, by Tetens' formula for saturation pressure."""
     saturation = 0.6108 * F.exp(F.try_divide(17.27 * celsius, celsius + 237.3))

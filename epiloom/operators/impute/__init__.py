@@ -1,7 +1,6 @@
 """Filling the panel's missing values. Values that are present never change, even impossible ones."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +10,13 @@ from epiloom.operators.impute.carry import MAX_CARRY_ROWS, carry_values
 from epiloom.operators.impute.chained import fill_by_chained_regression
 from epiloom.operators.impute.donors import fill_from_own_district, fill_from_similar_rows
 
+IMPUTATION_METHODS = {
+    "forward_fill": carry_values,
+    "knn": fill_from_similar_rows,
+    "knn_by_district": fill_from_own_district,
+    "mice": fill_by_chained_regression,
+}
+
 
 def impute(
     panel: DataFrame,
@@ -19,11 +25,6 @@ def impute(
     max_gap_weeks: int = MAX_CARRY_ROWS,
 ) -> DataFrame:
     """Fill ``columns``, by default all numeric ones. Only ``forward_fill`` looks at the length of a gap."""
-    methods = {
-        "forward_fill": partial(carry_values, max_rows=max_gap_weeks),
-        "knn": fill_from_similar_rows,
-        "knn_by_district": fill_from_own_district,
-        "mice": fill_by_chained_regression,
-    }
-    require_one_of("method", method, methods)
-    return methods[method](panel, list(columns or numeric_columns(panel)))
+    require_one_of("method", method, IMPUTATION_METHODS)
+    options = {"max_rows": max_gap_weeks} if method == "forward_fill" else {}
+    return IMPUTATION_METHODS[method](panel, list(columns or numeric_columns(panel)), **options)

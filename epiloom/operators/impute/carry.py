@@ -10,6 +10,7 @@ from epiloom.functions.numeric import add_up, names_where
 from epiloom.functions.series import later, so_far, trailing
 from epiloom.functions.weeks import mondays_between
 from epiloom.operators.columns import nan_as_null
+from epiloom.operators.impute.chained import fill_by_chained_regression
 
 MAX_CARRY_ROWS = 4
 
@@ -82,6 +83,15 @@ def apply_gap_policy(
     )
 
 
+def model_opening_gaps(policed: DataFrame, climate: Sequence[str] = CLIMATE_COLUMNS) -> DataFrame:
+    """Complete ``apply_gap_policy``: a short climate gap that opens a series is filled by chained regression.
+
+    Such a gap has no week before it to carry forward. Long gaps stay open. The input is read several times.
+    """
+    unless_long = {name: F.when(F.col(f"{name}_imputed") == 0, F.col(name)) for name in climate}
+    return fill_by_chained_regression(policed, climate).withColumns(unless_long)
+
+
 def _carried(name: str, max_rows: int) -> Column:
     return F.coalesce(F.last(name, ignorenulls=True).over(trailing(max_rows + 1)), later(name, 1))
 

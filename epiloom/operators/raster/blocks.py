@@ -14,6 +14,10 @@ BLOCK = ["block_row", "block_col"]
 TILE_KEY = ["raster_id", "band", "row0", "col0"]
 GRID = ["srid", "x0", "y0", "dx", "dy", "width", "height"]
 
+# Tiles meet their header sheet by sheet. A sheet is a square of a raster with this many cells on a side.
+_SHEET_SIDE = 2048
+_SHEET = ["sheet_row", "sheet_col"]
+
 
 def valid_value(value: Column, nodata: str = "nodata") -> Column:
     """A stored cell, or null if it is NaN or equals the raster's nodata value."""
@@ -29,9 +33,28 @@ def blocks_between(first: Column, last: Column) -> Column:
     return F.sequence(F.floor(first / BLOCK_SIDE).cast("int"), F.floor(last / BLOCK_SIDE).cast("int"))
 
 
+def join_headers(tiles: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join tiles to the headers of their rasters. Tiles without a header are dropped.
+
+    One mosaic may hold a large share of all tiles. Its header is therefore repeated for each of its sheets, and
+    the join is on raster and sheet, so that the mosaic does not end up in a single task.
+    """
+    for sheet, corner, extent in zip(_SHEET, ("row0", "col0"), ("height", "width")):
+        tiles = tiles.withColumn(sheet, F.expr(f"{corner} div {_SHEET_SIDE}"))
+        headers = headers.withColumn(sheet, F.expr(f"explode(sequence(0, {extent} div {_SHEET_SIDE}))"))
+    return tiles.join(headers, ["raster_id", *_SHEET], how).drop(*_SHEET)
+
+
 def tiles_of(headers: DataFrame, tiles: DataFrame) -> DataFrame:
     """The tiles of some rasters, so that the others are dropped before blocks are built."""
-    return tiles.join(headers.select("raster_id"), "raster_id", "left_semi")
+    return join_headers(tiles, headers.select("raster_id", "height", "width"), "left_semi")
+
+
+def into_blocks(headers: DataFrame) -> DataFrame:
+    """Repeat each header for every block of its raster."""
+    for block, extent in zip(BLOCK, ("height", "width")):
+        headers = headers.withColumn(block, F.explode(blocks_between(F.lit(0), F.col(extent) - 1)))
+    return headers
 
 
 def georeferenced_cells(
@@ -46,7 +69,7 @@ def georeferenced_cells(
     row = F.col("row0") + (F.col("place") / F.col("tile_width")).cast("int")
     col = F.col("col0") + F.col("place") % F.col("tile_width")
     return (
-        distinct.join(headers.select("raster_id", *GRID, "nodata", *keep), "raster_id")
+        join_headers(distinct, headers.select("raster_id", *GRID, "nodata", *keep))
         .select("*", F.posexplode("cells").alias("place", "stored"))
         .select(
             "raster_id",
@@ -72,8 +95,9 @@ def cells_to_tiles(cells: DataFrame) -> DataFrame:
 
     def with_gap_after(cell: Column, number: Column) -> Column:
         following = F.coalesce(place(F.get("present", number + 1)), (F.col("bottom") - top + 1) * width)
-        return F.array_prepend(F.array_repeat(F.lit(None).cast("float"), following - place(cell) - 1), cell.value)
+        return F.array_prepend(_empty_cells(following - place(cell) - 1), cell.value)
 
+    packed = F.concat(_empty_cells(place(F.col("present")[0])), F.flatten(F.transform("present", with_gap_after)))
     return (
         cells.withColumn("value", F.col("value").cast("float"))
         .groupBy("raster_id", "band", F.floor(row / BLOCK_SIDE), F.floor(col / BLOCK_SIDE))
@@ -84,23 +108,33 @@ def cells_to_tiles(cells: DataFrame) -> DataFrame:
             F.max(col).alias("right"),
             F.sort_array(F.collect_list(F.struct(row, col, "value"))).alias("present"),
         )
-        .select(*TILE_KEY, width.alias("tile_width"), F.flatten(F.transform("present", with_gap_after)).alias("cells"))
+        .select(*TILE_KEY, width.alias("tile_width"), packed.alias("cells"))
     )
 
 
-def band_blocks(tiles: DataFrame, band: int = 1, halo: int = 0) -> DataFrame:
+def band_pieces(tiles: DataFrame, band: int = 1, halo: int = 0) -> DataFrame:
     """One row per raster and block that any tile of the band touches, at the cost of one shuffle.
 
-    ``block`` holds the cells for ``cell_at``, with ``halo`` more on every side. ``covered`` lists the
-    rectangles ``struct<top, bottom, left, right>`` that came from tiles. Copies of a tile merge before the
-    shuffle, so a block's group is bounded by its area.
+    ``pieces`` are the parts of those tiles that lie in the block or within ``halo`` cells of it, each a
+    rectangle ``struct<left, right, top, bottom, cells>``. Copies of a tile merge before the shuffle, so a
+    block's group is bounded by its area.
     """
-    piece = F.struct("left", "right", "top", "bottom", "cells")
-    pieces = F.col("pieces")
-    grouped = (
+    return (
         _cut_at_block_borders(tiles.where(F.col("band") == band), halo)
         .groupBy("raster_id", *BLOCK)
-        .agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
+        .agg(F.collect_set(F.struct("left", "right", "top", "bottom", "cells")).alias("pieces"))
+    )
+
+
+def band_blocks(tiles: DataFrame, band: int = 1, halo: int = 0) -> DataFrame:
+    """``band_pieces`` laid into one rectangle ``block``, in which any cell can be looked up directly.
+
+    ``covered`` lists the rectangles ``struct<left, right, top, bottom>`` that came from tiles.
+    """
+    pieces = F.col("pieces")
+    grouped = (
+        band_pieces(tiles, band, halo)
+        .withColumn("pieces", F.sort_array(pieces))
         .withColumns({side: F.array_min(pieces[side]) for side in ("top", "left")})
         .withColumns({side: F.array_max(pieces[side]) for side in ("bottom", "right")})
     )
@@ -119,6 +153,18 @@ def cell_at(block: Column, row: Column, col: Column) -> Column:
     return F.when(inside, F.get(block.cells, (row - block.top) * (block.right - block.left + 1) + col - block.left))
 
 
+def cells_along(piece: Column, row: Column, first_col: Column, last_col: Column) -> Column:
+    """What a piece stores for a run of cells in one row, as an array; null if it has none of them."""
+    first, last = F.greatest(first_col, piece.left), F.least(last_col, piece.right)
+    start = (row - piece.top) * (piece.right - piece.left + 1) + first - piece.left
+    overlaps = row.between(piece.top, piece.bottom) & (first <= last)
+    return F.when(overlaps, F.slice(piece.cells, start + 1, last - first + 1))
+
+
+def _empty_cells(count: Column) -> Column:
+    return F.array_repeat(F.lit(None).cast("float"), count)
+
+
 def _cut_at_block_borders(tiles: DataFrame, halo: int) -> DataFrame:
     row0, col0, width, cells = map(F.col, ("row0", "col0", "tile_width", "cells"))
     top, bottom, left, right = map(F.col, ("top", "bottom", "left", "right"))
@@ -147,7 +193,7 @@ def _join_pieces(pieces: Column) -> Column:
     """Lay pieces that are sorted from left to right into their bounding rectangle, with nulls between them."""
 
     def padding(line: Column, length: Column) -> Column:
-        return F.array_repeat(F.lit(None).cast("float"), length - F.size(line))
+        return _empty_cells(length - F.size(line))
 
     def build_row(row: Column) -> Column:
         def extend(line: Column, piece: Column) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, CELL_SIZE_M, DISTRICT, WGS84
 from epiloom.functions.geometry import crossing_x
-from epiloom.operators.raster.blocks import BLOCK, BLOCK_SIDE, GRID, blocks_between
+from epiloom.operators.raster.blocks import BLOCK, BLOCK_SIDE, GRID, blocks_between, cells_to_tiles
 from epiloom.operators.spatial.boundaries import BUCKET, into_buckets, reproject_geometries, split_polygons
-from epiloom.runtime import task_count
+from epiloom.runtime import materialise, task_count
 
 # The side of the buckets in which grids and districts find each other. It affects speed only.
 _BUCKET_DEGREES = 0.25
@@ -56,15 +56,55 @@ def district_masks(headers: DataFrame, districts: DataFrame, srids: Sequence[int
     )
 
 
-def district_grid_cells(districts: DataFrame, srid: int = ANALYSIS_SRID, cell_size: float = CELL_SIZE_M) -> DataFrame:
-    """The cells of the endless common grid that lie in a district. Cell (0, 0) has its lower left at the origin."""
-    polygons = split_polygons(reproject_geometries(districts.select(DISTRICT, "srid", "geometry"), srid), [DISTRICT])
+def district_grid_cells(
+    districts: DataFrame, srid: int = ANALYSIS_SRID, cell_size: float = CELL_SIZE_M, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The cells of the endless common grid that lie in a district. Cell (0, 0) has its lower left at the origin.
+
+    ``keep`` names further columns of the districts to pass on to their cells.
+    """
+    shapes = reproject_geometries(districts.select(DISTRICT, *keep, "srid", "geometry"), srid)
     grid = {"x0": F.lit(0.0), "y0": F.lit(0.0), "dx": F.lit(cell_size), "dy": F.lit(-cell_size)}
-    return _runs(_crossings(polygons.withColumns(grid), []), []).select(
+    return _runs(_crossings(split_polygons(shapes, [DISTRICT, *keep]).withColumns(grid), keep), keep).select(
         F.explode(F.sequence("first_col", "last_col")).alias("grid_col"),
         (-F.col("row") - 1).alias("grid_row"),
         DISTRICT,
+        *keep,
+    )
+
+
+def paint_districts(
+    districts: DataFrame, value: str, srid: int = ANALYSIS_SRID, cell_size: float = CELL_SIZE_M
+) -> tuple[DataFrame, DataFrame]:
+    """The header and tiles of a raster on the common grid in which every cell has its district's ``value``.
+
+    The raster is just large enough for the districts' cells. Without any cells, both tables are empty.
+    """
+    cells = materialise(district_grid_cells(districts, srid, cell_size, keep=[value]).drop(DISTRICT))
+    sides = {"left": "min(grid_col)", "right": "max(grid_col)", "top": "max(grid_row)", "bottom": "min(grid_row)"}
+    extent = materialise(cells.agg(*[F.expr(end).alias(side) for side, end in sides.items()]).dropna())
+    left, right, top, bottom = map(F.col, sides)
+    raster_id, size = F.lit(1).cast("bigint").alias("raster_id"), float(cell_size)
+    header = extent.select(
+        raster_id,
+        F.lit(srid).alias("srid"),
+        (left * size).alias("x0"),
+        ((top + 1) * size).alias("y0"),
+        F.lit(size).alias("dx"),
+        F.lit(-size).alias("dy"),
+        (right - left + 1).alias("width"),
+        (top - bottom + 1).alias("height"),
+        F.lit(1).alias("bands"),
+        F.lit(None).cast("double").alias("nodata"),
+    )
+    placed = cells.withColumn("corner", extent.select(F.struct(top, left)).scalar()).select(
+        raster_id,
+        F.lit(1).alias("band"),
+        (F.col("corner.top") - F.col("grid_row")).alias("cell_row"),
+        (F.col("grid_col") - F.col("corner.left")).alias("cell_col"),
+        F.col(value).alias("value"),
     )
+    return header, cells_to_tiles(placed)
 
 
 def _overlapping(polygons: DataFrame, grids: DataFrame) -> DataFrame:

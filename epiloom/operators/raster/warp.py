@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, CELL_SIZE_M, require_one_of
 from epiloom.functions.projection import convert
-from epiloom.operators.raster.blocks import BLOCK_SIDE, GRID, tile_height
+from epiloom.operators.raster.blocks import BLOCK_SIDE, GRID, join_headers, tile_height
 
 WARPED_NODATA = -9999.0
 TILE_SCHEMA = "raster_id bigint, band int, row0 int, col0 int, tile_width int, cells array<float>"
@@ -64,9 +64,12 @@ def warp_tiles(headers: DataFrame, tiles: DataFrame, warp: Warp = DEFAULT_WARP)
     """
     require_one_of("resampling", warp.resampling, _RESAMPLERS)
     grids = _with_target_grid(headers.select("raster_id", *GRID, "nodata"), warp)
+    # The join needs the source's size, and the routing after it the target's.
+    sized = grids.withColumnsRenamed({"width": "target_width", "height": "target_height"})
+    described = join_headers(tiles.where(F.size("cells") > 0), sized.select("*", "source.width", "source.height"))
     target_tile = ["x0", "y0", "top", "left", "rows", "cols"]
     return (
-        _send_to_target_tiles(tiles.where(F.size("cells") > 0).join(grids, "raster_id"), warp)
+        _send_to_target_tiles(described, warp)
         .groupBy("raster_id", "band", *target_tile, "source")
         .agg(F.collect_set(F.struct("row0", "col0", "tile_width", "cells")).alias("tiles"))
         .sortWithinPartitions(*target_tile)
@@ -127,7 +130,8 @@ def _with_target_grid(headers: DataFrame, warp: Warp) -> DataFrame:
 def _send_to_target_tiles(tiles: DataFrame, warp: Warp) -> DataFrame:
     """Repeat each source tile for every target tile ``(top, left, rows, cols)`` within one source cell of it."""
     row0, col0, width, side, box = map(F.col, ("row0", "col0", "tile_width", "side", "box"))
-    shrinkage = F.least(F.col("width") / F.col("source.width"), F.col("height") / F.col("source.height"))
+    target_width, target_height = F.col("target_width"), F.col("target_height")
+    shrinkage = F.least(target_width / F.col("source.width"), target_height / F.col("source.height"))
     fitting_side = F.pow(F.lit(2), F.floor(F.log2(shrinkage * _MAX_SOURCE_SIDE))).cast("int")
     reach = _source_box(row0 - 1, col0 - 1, row0 + tile_height(width, F.col("cells")) + 1, col0 + width + 1)
     margin = F.greatest(box.east - box.west, box.north - box.south) * _TILE_OUTLINE_MARGIN
@@ -142,10 +146,10 @@ def _send_to_target_tiles(tiles: DataFrame, warp: Warp) -> DataFrame:
     return (
         tiles.withColumn("side", F.greatest(F.least(fitting_side, F.lit(BLOCK_SIDE)), F.lit(1)))
         .withColumn("box", _projected_box(F.col("source.srid"), reach, warp.srid, _TILE_OUTLINE_POINTS))
-        .withColumn("top", starts(F.col("y0") - box.north, F.col("y0") - box.south, F.col("height")))
-        .withColumn("left", starts(box.west - F.col("x0"), box.east - F.col("x0"), F.col("width")))
-        .withColumn("rows", F.least(side, F.col("height") - F.col("top")))
-        .withColumn("cols", F.least(side, F.col("width") - F.col("left")))
+        .withColumn("top", starts(F.col("y0") - box.north, F.col("y0") - box.south, target_height))
+        .withColumn("left", starts(box.west - F.col("x0"), box.east - F.col("x0"), target_width))
+        .withColumn("rows", F.least(side, target_height - F.col("top")))
+        .withColumn("cols", F.least(side, target_width - F.col("left")))
     )
 
 

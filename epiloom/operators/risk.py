@@ -14,6 +14,7 @@ from epiloom.domain import (
     REGIONS,
     SCORE_KEY,
     WEEK,
+    Thresholds,
     require_between,
     require_one_of,
 )
@@ -39,17 +40,17 @@ TOP_FEATURE_COUNT = 30
 _RANKING_DECIMALS = 9
 
 
-def add_weekly_change(scores: DataFrame) -> DataFrame:
+def add_weekly_change(scores: DataFrame, thresholds: Thresholds = ALERT_THRESHOLDS) -> DataFrame:
     """Add ``alert_level`` and ``change_vs_prev_week``, which is null unless the week just before has a score."""
     series = _in_week_order()
     follows_directly = F.datediff(WEEK, F.lag(WEEK).over(series)) == 7
     change = F.when(follows_directly, F.col("risk_score") - F.lag("risk_score").over(series))
-    return scores.withColumns({"alert_level": alert_level("risk_score"), "change_vs_prev_week": change})
+    return scores.withColumns({"alert_level": alert_level("risk_score", thresholds), "change_vs_prev_week": change})
 
 
-def level_rises(scores: DataFrame) -> DataFrame:
+def level_rises(scores: DataFrame, thresholds: Thresholds = ALERT_THRESHOLDS) -> DataFrame:
     """The rows whose ``alert_level`` is above the ``previous_level`` of the series' last scored week."""
-    rank = level_rank("risk_score")
+    rank = level_rank("risk_score", thresholds)
     return (
         scores.where(F.col("risk_score").isNotNull())
         .withColumn("_previous", F.lag(rank, default=0).over(_in_week_order()))
@@ -59,9 +60,9 @@ def level_rises(scores: DataFrame) -> DataFrame:
     )
 
 
-def raised_alerts(scores: DataFrame, districts: DataFrame) -> DataFrame:
+def raised_alerts(scores: DataFrame, districts: DataFrame, thresholds: Thresholds = ALERT_THRESHOLDS) -> DataFrame:
     """``level_rises`` with the district's name and region, if it is known, and the score's top drivers."""
-    named = level_rises(scores).join(_names(districts), DISTRICT, "left")
+    named = level_rises(scores, thresholds).join(_names(districts), DISTRICT, "left")
     details = "district_name", "region", "risk_score", "alert_level", "previous_level"
     return named.select(*SCORE_KEY, *details, strongest_driver_names("drivers").alias("top_drivers"))
 
@@ -71,11 +72,13 @@ def latest_week(rows: DataFrame) -> Column:
     return rows.agg(F.max(WEEK)).scalar()
 
 
-def current_alerts(scores: DataFrame, districts: DataFrame, week: Column) -> DataFrame:
+def current_alerts(
+    scores: DataFrame, districts: DataFrame, week: Column, thresholds: Thresholds = ALERT_THRESHOLDS
+) -> DataFrame:
     """The known districts at warning level or above in a week. Only that week and the one before are shuffled."""
     return (
-        add_weekly_change(scores.where(F.col(WEEK).between(F.date_sub(week, 7), week)))
-        .where((F.col(WEEK) == week) & (F.col("risk_score") >= ALERT_THRESHOLDS["warning"]))
+        add_weekly_change(scores.where(F.col(WEEK).between(F.date_sub(week, 7), week)), thresholds)
+        .where((F.col(WEEK) == week) & (F.col("risk_score") >= thresholds["warning"]))
         .join(_names(districts), DISTRICT)
         .select(
             DISTRICT,
@@ -126,7 +129,14 @@ def riskiest_districts(indexed: DataFrame, districts: DataFrame, week: Column, c
     )
 
 
-def map_layer(scores: DataFrame, districts: DataFrame, week: str, disease: str, min_risk: float) -> DataFrame:
+def map_layer(
+    scores: DataFrame,
+    districts: DataFrame,
+    week: str,
+    disease: str,
+    min_risk: float,
+    thresholds: Thresholds = ALERT_THRESHOLDS,
+) -> DataFrame:
     """One week's scored districts at or above ``min_risk``: the map's properties, then ``srid`` and ``geometry``."""
     monday = parse_week(week)
     require_one_of("disease", disease, DISEASES)
@@ -138,7 +148,7 @@ def map_layer(scores: DataFrame, districts: DataFrame, week: str, disease: str,
         "disease",
         F.lit(week).alias("week"),
         "risk_score",
-        alert_level("risk_score").alias("alert_level"),
+        alert_level("risk_score", thresholds).alias("alert_level"),
         strongest_driver_names("drivers").alias("top_drivers"),
         "srid",
         "geometry",

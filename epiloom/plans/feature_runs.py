@@ -1,21 +1,23 @@
 """From the panel to stored features: the full matrix, a one-disease run, and the update of one week."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.domain import CASE_COLUMNS, DISEASES, PANEL_KEY, WEEK, require_one_of
-from epiloom.functions.series import position
+from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, DISEASES, PANEL_KEY, WEEK, require_one_of
 from epiloom.functions.weeks import in_period, parse_week
-from epiloom.operators.features import DEFAULT_FEATURES, FeatureSettings, add_panel_features
+from epiloom.operators.features import add_panel_features, drop_warm_up
+from epiloom.operators.impute import impute
 from epiloom.operators.quality import summarise_panel
 from epiloom.operators.risk_index import RAW_SCORES, add_raw_scores, add_risk_index, scale_raw_scores, scaling_limits
 from epiloom.operators.spatial.hotspots import add_local_moran, moran_permutation_test
 from epiloom.plans.validation import write_quality_reports
 from epiloom.runtime import materialise
-from epiloom.sources.storage import replace_week, store
+from epiloom.settings import DEFAULT_SETTINGS, NO_IMPUTATION, Settings
+from epiloom.sources.storage import replace_week, store, work_table
 from epiloom.sources.tables import read_parquet_tree
 
 logger = logging.getLogger(__name__)
@@ -27,25 +29,36 @@ MAX_MISSING_FEATURES = 0.20
 def build_feature_matrix(
     panel: DataFrame,
     districts: DataFrame | None = None,
-    settings: FeatureSettings = DEFAULT_FEATURES,
+    settings: Settings = DEFAULT_SETTINGS,
     hotspot_column: str = "dengue_cases",
-    rule: str = "queen",
+    trim_each_district: bool = True,
 ) -> DataFrame:
     """All features and the risk index, with hot-spot statistics if boundaries are given.
 
-    The first rows of each district, in which every lag is still empty, are dropped.
+    The first rows, in which every lag is still empty, are dropped as ``drop_warm_up`` describes.
     """
-    features = add_risk_index(add_panel_features(panel, settings))
-    warm_up = min(settings.lags_weeks, default=0)
-    matrix = features.withColumn("_position", position()).where(F.col("_position") > warm_up).drop("_position")
+    features = add_risk_index(add_panel_features(panel, settings.features), settings.index_weights)
+    matrix = drop_warm_up(features, min(settings.features.lags_weeks, default=0), trim_each_district)
     if districts is None or hotspot_column not in panel.columns:
         return matrix
-    counts = panel.select(*PANEL_KEY, hotspot_column)
+    counts, rule = panel.select(*PANEL_KEY, hotspot_column), settings.contiguity
     hotspots = add_local_moran(counts, districts, hotspot_column, rule).drop(hotspot_column, "neighbours")
     tested = moran_permutation_test(counts, districts, hotspot_column, rule).drop("p_value")
     return matrix.join(hotspots, PANEL_KEY, "left").join(tested, PANEL_KEY, "left")
 
 
+def run_feature_matrix(
+    panel: DataFrame, districts: DataFrame | None, output_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Fill the climate gaps if the settings say so, then store the feature ``matrix`` with its quality ``reports``."""
+    if settings.imputation != NO_IMPUTATION:
+        climate = [name for name in CLIMATE_COLUMNS if name in panel.columns]
+        panel = work_table(impute(panel, settings.imputation, climate))
+    stored = store(build_feature_matrix(panel, districts, settings), f"{output_dir}/matrix")
+    write_quality_reports(stored, f"{output_dir}/reports", MAX_MISSING_FEATURES)
+    return stored
+
+
 def run_disease_features(
     spark: SparkSession,
     panel_path: str,
@@ -53,6 +66,7 @@ def run_disease_features(
     disease: str = "dengue",
     first: date | None = None,
     last: date | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Turn all panel files under a path into a stored ``features`` table for one disease, with ``reports``.
 
@@ -60,9 +74,9 @@ def run_disease_features(
     """
     require_one_of("disease", disease, DISEASES)
     panel = read_parquet_tree(spark, panel_path).withColumn(WEEK, F.col(WEEK).cast("date"))
-    settings = FeatureSettings(cases={disease: CASE_COLUMNS[disease]})
-    features = add_risk_index(add_panel_features(panel.where(in_period(WEEK, first, last)), settings))
-    stored = store(features, f"{output_dir}/features")
+    one_disease = replace(settings.features, cases={disease: CASE_COLUMNS[disease]})
+    features = add_panel_features(panel.where(in_period(WEEK, first, last)), one_disease)
+    stored = store(add_risk_index(features, settings.index_weights), f"{output_dir}/features")
     write_quality_reports(stored, f"{output_dir}/reports", MAX_MISSING_FEATURES)
     size = store(summarise_panel(stored), f"{output_dir}/reports/summary").first()
     logger.info("Wrote %d rows of %d columns for %d districts", *size)
@@ -74,15 +88,17 @@ def history_until(panel: DataFrame, week: str) -> DataFrame:
     return panel.where(F.col(WEEK) <= parse_week(week))
 
 
-def update_feature_week(panel: DataFrame, features_dir: str, week: str) -> DataFrame:
+def update_feature_week(
+    panel: DataFrame, features_dir: str, week: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Replace one week of the feature table, computed from what was known by then, and return the table.
 
     Anomalies and the index's scale depend on all of that history, so it is read in full; later weeks never
     influence a stored row. One pass keeps the raw scores of every week, for the scale, and the features of this one.
     """
     monday = parse_week(week)
-    features = add_panel_features(history_until(panel, week))
+    features = add_panel_features(history_until(panel, week), settings.features)
     this_week = F.when(F.col(WEEK) == monday, F.struct(*features.columns))
     scored = materialise(add_raw_scores(features).withColumn("this_week", this_week).drop(*features.columns))
-    indexed = scale_raw_scores(scored.where(F.isnotnull("this_week")), scaling_limits(scored))
+    indexed = scale_raw_scores(scored.where(F.isnotnull("this_week")), scaling_limits(scored), settings.index_weights)
     return replace_week(indexed.select("this_week.*", "*").drop("this_week", *RAW_SCORES), features_dir, monday)

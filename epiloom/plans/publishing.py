@@ -2,29 +2,40 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.domain import SCORE_KEY, WEEK
+from epiloom.domain import ALERT_THRESHOLDS, SCORE_KEY, WEEK, Thresholds
 from epiloom.functions.alerts import alert_level
 from epiloom.functions.weeks import parse_week
+from epiloom.operators.raster.rasterise import paint_districts
+from epiloom.operators.raster.warp import DEFAULT_WARP, Warp
 from epiloom.operators.revisions import current_scores
 from epiloom.operators.risk import map_layer, raised_alerts
 from epiloom.runtime import materialise
 from epiloom.sources.geojson import feature_text, write_feature_lines
-from epiloom.sources.storage import replace_week, replace_where, small_table
+from epiloom.sources.storage import replace_week, replace_where, small_table, store
+from epiloom.sources.tables import table_path
 
 
-def publish_scores(feed: DataFrame, risk_dir: str, week: str | None = None) -> DataFrame:
+def publish_scores(
+    feed: DataFrame, risk_dir: str, week: str | None = None, thresholds: Thresholds = ALERT_THRESHOLDS
+) -> DataFrame:
     """Store the current scores of one ``YYYY-Www`` week, or of all, in the risk table, and return the table."""
     current = current_scores(feed).select(*SCORE_KEY, "revision", "run_id", "risk_score")
-    return _store_by_week(current.withColumn("alert_level", alert_level("risk_score")), risk_dir, week)
+    return _store_by_week(current.withColumn("alert_level", alert_level("risk_score", thresholds)), risk_dir, week)
 
 
-def publish_alerts(feed: DataFrame, districts: DataFrame, alerts_dir: str, week: str | None = None) -> DataFrame:
+def publish_alerts(
+    feed: DataFrame,
+    districts: DataFrame,
+    alerts_dir: str,
+    week: str | None = None,
+    thresholds: Thresholds = ALERT_THRESHOLDS,
+) -> DataFrame:
     """Store the alerts of one ``YYYY-Www`` week, or of all, in the alert table, and return the table."""
     known = feed if week is None else feed.where(F.col(WEEK) <= parse_week(week))
-    return _store_by_week(raised_alerts(current_scores(known), districts), alerts_dir, week)
+    return _store_by_week(raised_alerts(current_scores(known), districts, thresholds), alerts_dir, week)
 
 
 def export_risk_map(
@@ -36,19 +47,51 @@ def export_risk_map(
     generated_at: datetime,
     disease: str = "dengue",
     min_risk: float = 0.0,
+    thresholds: Thresholds = ALERT_THRESHOLDS,
 ) -> DataFrame:
     """Write one week's map as GeoJSON ``features`` with JSON ``metadata``; return its properties and Features."""
-    layer = map_layer(current_scores(feed), districts, week, disease, min_risk)
+    layer = map_layer(current_scores(feed), districts, week, disease, min_risk, thresholds)
     properties = [name for name in layer.columns if name not in ("srid", "geometry")]
     features = materialise(layer.select(*properties, feature_text(properties).alias("feature")))
     write_feature_lines(features.select("feature"), f"{map_dir}/features")
-    about = {"week": week, "disease": disease, "model_version": model_version, "generated_at": generated_at.isoformat()}
-    metadata = small_table(feed.sparkSession, [about], ", ".join(f"{name} string" for name in about))
-    metadata.write.mode("overwrite").json(f"{map_dir}/metadata")
+    _write_metadata(feed.sparkSession, map_dir, week, disease, model_version, generated_at)
     return features
 
 
+def export_risk_grid(
+    feed: DataFrame,
+    districts: DataFrame,
+    map_dir: str,
+    week: str,
+    model_version: str,
+    generated_at: datetime,
+    disease: str = "dengue",
+    min_risk: float = 0.0,
+    grid: Warp = DEFAULT_WARP,
+) -> tuple[DataFrame, DataFrame]:
+    """Write one week's map as a raster with JSON ``metadata``, and return its stored header and tiles.
+
+    Every cell has the score of its district. ``map_dir`` is laid out as a data folder, so the map can be read
+    and overlaid like any other raster.
+    """
+    layer = map_layer(current_scores(feed), districts, week, disease, min_risk)
+    header, tiles = paint_districts(layer, "risk_score", grid.srid, grid.cell_size)
+    described = header.withColumns({"variable": F.lit(f"{disease}_risk"), "obs_date": F.lit(parse_week(week))})
+    stored_tiles = store(tiles, table_path(map_dir, "raster_tiles"))
+    stored_header = store(described, table_path(map_dir, "rasters"))
+    _write_metadata(feed.sparkSession, map_dir, week, disease, model_version, generated_at)
+    return stored_header, stored_tiles
+
+
 def _store_by_week(rows: DataFrame, folder: str, week: str | None) -> DataFrame:
     if week is None:
         return replace_where(rows, folder, [WEEK], F.lit(True))
     return replace_week(rows, folder, parse_week(week))
+
+
+def _write_metadata(
+    spark: SparkSession, map_dir: str, week: str, disease: str, model_version: str, generated_at: datetime
+) -> None:
+    about = {"week": week, "disease": disease, "model_version": model_version, "generated_at": generated_at.isoformat()}
+    metadata = small_table(spark, [about], ", ".join(f"{name} string" for name in about))
+    metadata.write.mode("overwrite").json(f"{map_dir}/metadata")

@@ -6,11 +6,13 @@ use the command line, for models that go into service.
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.domain import AUDIT_FEATURES, DISTRICT, HORIZONS_WEEKS, PANEL_KEY
+from epiloom.domain import AUDIT_FEATURES, DISEASES, DISTRICT, HORIZONS_WEEKS, MAX_HORIZON_WEEKS, PANEL_KEY, SCORE_KEY
+from epiloom.functions.alerts import alert_level, strongest_driver_names
 from epiloom.models.attribution import add_contributions
 from epiloom.models.boosting import TreeSettings, fit_booster
 from epiloom.models.design import REGRESSION, add_model_features, feature_array, target
@@ -24,6 +26,8 @@ from epiloom.models.store import load_models, model_dir
 from epiloom.models.training_set import merge_samples
 from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
 from epiloom.operators.features import add_panel_features
+from epiloom.operators.metrics import PUBLISHED_HORIZON_WEEKS
+from epiloom.operators.requests import answer_forecast_requests
 from epiloom.plans.feature_runs import history_until
 from epiloom.plans.training import (
     TrainingPlan,
@@ -32,7 +36,7 @@ from epiloom.plans.training import (
     train_ensemble,
     train_scoring_pairs,
 )
-from epiloom.plans.weekly_refresh import refresh_week
+from epiloom.plans.weekly_refresh import publish_explained_scores, refresh_week
 from epiloom.queries.evaluation import OUTBREAK_LABELS_SQL
 from epiloom.queries.features import scored_panel_sql
 from epiloom.queries.sql_fragments import each
@@ -44,6 +48,8 @@ from epiloom.sources.tables import read_table, read_tables
 # A search for its own sake tries trees of every depth. Where scoring is the point, two candidates compete.
 QUICK_SEARCH = replace(QUICK_BUDGET, depths=FULL_BUDGET.depths)
 QUICK_SCORING = replace(QUICK_BUDGET, trials=2)
+# A forecast's trees serve all offsets, so they need the depth to tell those apart.
+QUICK_FORECAST_TREES = replace(QUICK_TREES, max_depth=7)
 
 _TRIAL_SCHEMA = """
     trial int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample double,
@@ -134,6 +140,23 @@ def weekly_refresh(
     return refresh_week(panel, published, f"{folder}/models", folder, week, diseases, horizons)
 
 
+def explained_risk_scores(
+    spark: SparkSession, data_dir: str, week: str = "2024-W10", disease: str = "dengue", budget: Budget = QUICK_SCORING
+) -> DataFrame:
+    """Train on the history up to a week, publish that week to a new feed, and list its scores with their drivers."""
+    panel, published = read_tables(spark, data_dir, "district_weeks", "risk_scores")
+    folder = new_work_folder(spark, "explained-scores")
+    train_scoring_pairs(history_until(panel, week), f"{folder}/models", [disease], [PUBLISHED_HORIZON_WEEKS], budget)
+    feed = publish_explained_scores(panel, published, f"{folder}/models", folder, week, datetime.now(UTC), [disease])
+    return feed.select(
+        *SCORE_KEY,
+        "revision",
+        "risk_score",
+        alert_level("risk_score").alias("alert_level"),
+        strongest_driver_names("drivers").alias("top_drivers"),
+    )
+
+
 def holdout_backtest(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
     """Dengue outbreak probabilities for the latest six months, from a model of the time before them."""
     predicted = backtest(_panel(spark, data_dir), "dengue", 4, settings)
@@ -158,15 +181,33 @@ def feature_attribution(
     )
 
 
-def district_forecast(
-    spark: SparkSession, data_dir: str, disease: str = "dengue", horizon: int = 4, settings: TreeSettings = QUICK_TREES
+def _named_forecasts(
+    spark: SparkSession, data_dir: str, diseases: Sequence[str], horizon: int, settings: TreeSettings
 ) -> DataFrame:
-    """Each known district's outbreak probability with intervals, and its expected cases, for the coming weeks."""
     panel, districts = _panel_and_districts(spark, data_dir)
-    forecasts = forecast_districts(panel, disease, horizon, settings)
+    forecasts = forecast_districts(panel, diseases, horizon, settings)
     return districts.select(DISTRICT, "district_name").join(forecasts, DISTRICT)
 
 
+def district_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    disease: str = "dengue",
+    horizon: int = 4,
+    settings: TreeSettings = QUICK_FORECAST_TREES,
+) -> DataFrame:
+    """Each known district's outbreak probability with intervals, and its expected cases, for the coming weeks."""
+    return _named_forecasts(spark, data_dir, [disease], horizon, settings)
+
+
+def forecast_request_answers(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_FORECAST_TREES
+) -> DataFrame:
+    """The answer to every valid forecast request for a known district, each with its own disease and horizon."""
+    forecasts = materialise(_named_forecasts(spark, data_dir, DISEASES, MAX_HORIZON_WEEKS, settings))
+    return answer_forecast_requests(read_table(spark, data_dir, "api_requests"), forecasts)
+
+
 def stacked_risk_model(
     spark: SparkSession, data_dir: str, disease: str = "dengue", settings: TreeSettings = QUICK_TREES
 ) -> DataFrame:

@@ -8,10 +8,11 @@ from epiloom.functions.numeric import add_up
 from epiloom.functions.weeks import week_label
 from epiloom.operators.columns import nan_as_null, numeric_columns
 from epiloom.operators.impute import impute
-from epiloom.operators.impute.carry import apply_gap_policy, missing_after_carrying
+from epiloom.operators.impute.carry import apply_gap_policy, missing_after_carrying, model_opening_gaps
 from epiloom.operators.impute.donors import find_donors
 from epiloom.operators.quality import check_completeness, check_ranges, judge_groups, summarise_panel
 from epiloom.queries.sql_fragments import PANEL, PANEL_MEASURES, SERIES_WINDOWS, each
+from epiloom.sources.storage import work_table
 from epiloom.sources.tables import read_table
 
 _CELLS = f"(FROM {PANEL} UNPIVOT INCLUDE NULLS (value FOR column_name IN ({each('{0}', PANEL_MEASURES)})))"
@@ -142,6 +143,11 @@ GAP_POLICY_SQL = f"""
     FROM cells GROUP BY ubigeo, epi_week_start"""
 
 
+def gap_policy_modelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``gap_policy``, with the short climate gaps that open a series filled by chained regression."""
+    return model_opening_gaps(work_table(gap_policy(spark, data_dir)))
+
+
 def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing climate value with its five most similar donor rows in the whole panel, and their mean."""
     return find_donors(_panel(spark, data_dir), CLIMATE_COLUMNS)

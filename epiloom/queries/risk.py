@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiloom import __version__
 from epiloom.domain import AUDIT_FEATURES, DISEASES, SCORE_KEY
+from epiloom.operators.raster.blocks import georeferenced_cells
 from epiloom.operators.requests import answer_alert_requests, answer_feature_requests, answer_scenarios, check_requests
 from epiloom.operators.revisions import current_scores
 from epiloom.operators.risk import (
@@ -20,8 +21,9 @@ from epiloom.operators.risk import (
     rank_features,
 )
 from epiloom.operators.risk_index import score_panel
-from epiloom.plans.publishing import export_risk_map, publish_alerts
+from epiloom.plans.publishing import export_risk_grid, export_risk_map, publish_alerts
 from epiloom.queries.features import scored_panel_sql
+from epiloom.queries.spatial import CELLS_IN_DISTRICTS_SQL
 from epiloom.queries.sql_fragments import CURRENT_SCORES, DISEASE_SERIES, clipped, each, known, level, rank_of
 from epiloom.runtime import new_work_folder
 from epiloom.sources.tables import read_table, read_tables
@@ -138,6 +140,21 @@ RISK_MAP_PROPERTIES_SQL = f"""
     WHERE epi_week_start = DATE '2024-03-04' AND disease = 'dengue' AND risk_score >= 0"""
 
 
+def risk_map_grid(
+    spark: SparkSession, data_dir: str, week: str = "2024-W10", disease: str = "dengue", min_risk: float = 0.0
+) -> DataFrame:
+    """One week's risk map as a 1 km raster: each scored cell's centre and score, read back from the exported tiles."""
+    feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
+    folder, version = new_work_folder(spark, "risk-grid"), f"v{__version__}"
+    header, tiles = export_risk_grid(feed, districts, folder, week, version, datetime.now(UTC), disease, min_risk)
+    return georeferenced_cells(header, tiles, resent=False).selectExpr("x", "y", "value AS risk_score").dropna()
+
+
+RISK_MAP_GRID_SQL = f"""
+    SELECT 1000 * grid_col + 500e0 AS x, 1000 * grid_row + 500e0 AS y, risk_score::FLOAT AS risk_score
+    FROM ({CELLS_IN_DISTRICTS_SQL}) JOIN ({RISK_MAP_PROPERTIES_SQL}) USING (ubigeo)"""
+
+
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each disease's active model, its logged quality, and how fresh its published scores are."""
     return active_models(*read_tables(spark, data_dir, "model_runs", "risk_scores"))

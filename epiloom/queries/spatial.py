@@ -9,7 +9,9 @@ from epiloom.operators.spatial.clusters import cluster_alerts
 from epiloom.operators.spatial.contiguity import neighbour_pairs, row_standardise
 from epiloom.operators.spatial.hotspots import add_local_moran, add_spatial_lags, moran_permutation_test
 from epiloom.operators.spatial.nearest import nearest_post, nearest_water
+from epiloom.plans.panel_build import describe_districts
 from epiloom.queries.ingest import CHECKED_FEATURES
+from epiloom.queries.rasters import TERRAIN_MEDIANS_SQL
 from epiloom.queries.sql_fragments import (
     CURRENT_SCORES,
     DISTRICT_VERTICES,
@@ -159,6 +161,18 @@ NEAREST_WATER_BODY_SQL = f"""
     FROM centres"""
 
 
+def district_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's median elevation and slope, and its distances to the nearest health post and water."""
+    return describe_districts(*read_tables(spark, data_dir, "rasters", "raster_tiles", "districts", "map_features"))
+
+
+DISTRICT_COVARIATES_SQL = f"""
+    SELECT ubigeo, elevation_m, slope_deg, dist_healthcare_km, dist_river_km
+    FROM ({TERRAIN_MEDIANS_SQL})
+    JOIN ({NEAREST_HEALTH_POST_SQL}) USING (ubigeo)
+    JOIN ({NEAREST_WATER_BODY_SQL}) USING (ubigeo)"""
+
+
 def alert_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contiguous outbreak area of every district that is under alert, by disease and week."""
     feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")

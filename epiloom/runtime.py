@@ -16,9 +16,6 @@ ROWS_PER_TASK = 4_000_000
 
 MAX_CONCURRENT_JOBS = 8
 
-_MIN_SPLIT_BYTES = 4 << 20
-_MIN_SPREAD_BYTES = 32 << 10
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -78,16 +75,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores before costly work on each row. A large one is left as it is.
+    """Deal a table of few files out to all cores before costly work on each row. One of many files is left as it is.
 
     Spark gives a task at least a few megabytes of a file, and that much compressed geometry is seconds of work.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, estimated_bytes // _MIN_SPREAD_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _MIN_SPLIT_BYTES else rows
+    tasks = task_count(rows.sparkSession)
+    return rows.repartition(tasks) if 0 < len(rows.inputFiles()) < tasks else rows
 
 
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:

@@ -27,7 +27,7 @@ def start_case_counts(reports: DataFrame, folder: str, every: str | None = None)
     ledger = KeyedTable(reports.sparkSession, f"{folder}/ledger", _LEDGER_SCHEMA, ["report_id"])
     counts = _count_table(reports.sparkSession, folder)
 
-    def apply(batch: DataFrame, number: int) -> None:
+    def merge_batch(batch: DataFrame, number: int) -> None:
         stored = ledger.read(before=number, matching=batch).select("report_id", F.struct("*").alias("old"))
         accepted = materialise(
             latest_per_key(batch, ledger.keys, "revision")
@@ -41,7 +41,7 @@ def start_case_counts(reports: DataFrame, folder: str, every: str | None = None)
         ledger.upsert(added, number)
         counts.upsert(touched.groupBy(*SCORE_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS]), number)
 
-    return start_batches(report_claims(reports), apply, folder, every)
+    return start_batches(report_claims(reports), merge_batch, folder, every)
 
 
 def read_case_counts(spark: SparkSession, folder: str) -> DataFrame:

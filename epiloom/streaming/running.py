@@ -1,26 +1,34 @@
-"""Starting streams."""
+"""Starting streams that store their results batch by batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from epiloom.runtime import materialise
 
-
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """``every`` is an interval such as ``"1 minute"``, or ``None`` to stop once all landed files are done."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+StoreBatch = Callable[[DataFrame, int], None]
 
 
-def start_batches(
-    updates: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: str | None
-) -> StreamingQuery:
-    """Call ``apply(rows, batch number)`` for each batch. After a stop, the last batch may come again."""
+def start_batches(rows: DataFrame, store_batch: StoreBatch, folder: str, every: str | None) -> StreamingQuery:
+    """Call ``store_batch(rows, batch number)`` for each batch. After a stop, the last batch may come again.
 
-    def evaluate_and_apply(batch: DataFrame, number: int) -> None:
-        # State moves on only as a batch is read, so it is read exactly once, whatever is then done with it.
-        apply(materialise(batch), number)
-
-    return start(updates.writeStream.outputMode("update").foreachBatch(evaluate_and_apply), folder, every)
+    ``every`` is an interval such as ``"1 minute"``, or ``None`` to stop once all landed files are done.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(store_batch)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_stateful_batches(rows: DataFrame, store_batch: StoreBatch, folder: str, every: str | None) -> StreamingQuery:
+    """``start_batches`` for a stream that aggregates or drops duplicates in Spark's state store.
+
+    That state moves on only as a batch is read. So each batch is read exactly once, into the shared folder,
+    however often ``store_batch`` then uses or skips it.
+    """
+    return start_batches(rows, lambda batch, number: store_batch(materialise(batch), number), folder, every)

@@ -1,102 +1,92 @@
 """Following the feed of published scores: threshold crossings, and each district's newest score."""
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from epiloom.domain import DISTRICT, WEEK
-from epiloom.functions.alerts import alert_level, level_name, level_rank
+from epiloom.domain import ALERT_THRESHOLDS, DISTRICT, SCORE_KEY, WEEK, Thresholds
+from epiloom.functions.alerts import alert_level
 from epiloom.functions.numeric import nan_to_null
+from epiloom.operators.revisions import latest_per_key
+from epiloom.operators.risk import level_rises
+from epiloom.runtime import materialise
 from epiloom.sources.keyed_table import KeyedTable
-from epiloom.streaming.running import start, start_batches
+from epiloom.sources.storage import empty_table, exists
+from epiloom.streaming.running import start_batches, start_stateful_batches
 
 _SERIES = [DISTRICT, "disease"]
 
-_CROSSING_SCHEMA = f"""
-    {DISTRICT} string, disease string, {WEEK} date, revision int, risk_score double,
-    alert_level string, previous_level string"""
-
+_SCORE_SCHEMA = f"{DISTRICT} string, disease string, {WEEK} date, revision int, risk_score double"
+_CROSSING_SCHEMA = f"{_SCORE_SCHEMA}, alert_level string, previous_level string"
 _CURRENT_SCHEMA = f"""
     {DISTRICT} string, disease string, {WEEK} date, revision int, run_id bigint, risk_score double,
     alert_level string"""
 
 
-def level_crossings(feed: DataFrame) -> DataFrame:
-    """The scores that lift their district and disease to a higher alert level.
+def start_alert_crossings(
+    feed: DataFrame, folder: str, every: str | None = None, thresholds: Thresholds = ALERT_THRESHOLDS
+) -> StreamingQuery:
+    """Append a JSON object under ``alerts`` for each score that lifts its district and disease to a higher level.
 
-    Batches must come in order of publication; within one, rows are put in that order here.
     A score counts only if its week is later than all that counted before, so copies, revisions and overtaken
-    weeks raise nothing. The state is two numbers per district and disease. Python is called once per state
-    key, so the key is the province: a code without its last two digits, which holds at most 100 districts.
+    weeks raise nothing. Batches must come in order of publication; within one, rows are put in that order here.
+
+    The state is each series' last counted score. A batch reads it as it was before that batch and writes its
+    alerts to a subfolder of its own, so a batch that comes again emits nothing twice.
     """
-    arrivals = feed.where(nan_to_null("risk_score").isNotNull()).select(
-        F.left(DISTRICT, F.length(DISTRICT) - 2).alias("province"),
-        *_SERIES,
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', published_at)").alias("published"),
-        F.unix_date(WEEK).alias("day"),
-        "revision",
-        "risk_score",
-        level_rank("risk_score").alias("level"),
-    )
-    crossings = arrivals.groupBy("province").applyInPandasWithState(
-        _follow_province,
-        f"{DISTRICT} string, disease string, day int, revision int, risk_score double, level int, previous int",
-        f"series array<struct<{DISTRICT}: string, disease: string, day: int, level: int>>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return crossings.select(
-        *_SERIES,
-        F.date_from_unix_date("day").alias(WEEK),
-        "revision",
-        "risk_score",
-        level_name(F.col("level")).alias("alert_level"),
-        level_name(F.col("previous")).alias("previous_level"),
-    )
+    last_counted = KeyedTable(feed.sparkSession, f"{folder}/last-counted", _SCORE_SCHEMA, _SERIES)
 
+    def raise_alerts(batch: DataFrame, number: int) -> None:
+        counted = materialise(_counted_scores(batch, last_counted.read(before=number)))
+        alerts = level_rises(counted, thresholds).where("is_new").drop("is_new")
+        alerts.write.mode("overwrite").json(f"{folder}/alerts/batch={number}")
+        last_counted.upsert(latest_per_key(counted.where("is_new"), _SERIES, WEEK), number)
 
-def start_alert_crossings(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each of the ``level_crossings`` as a JSON object. The file sink's log makes that exactly once."""
-    return start(level_crossings(feed).writeStream.format("json").option("path", f"{folder}/alerts"), folder, every)
+    return start_batches(feed.where(nan_to_null("risk_score").isNotNull()), raise_alerts, folder, every)
 
 
 def read_alert_crossings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_CROSSING_SCHEMA).json(f"{folder}/alerts")
+    """All alerts that ``start_alert_crossings`` has written so far."""
+    if not exists(spark, f"{folder}/alerts"):
+        return empty_table(spark, _CROSSING_SCHEMA)
+    return spark.read.schema(_CROSSING_SCHEMA).json(f"{folder}/alerts").drop("batch")
 
 
 def current_risk_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``start_current_risk`` keeps: one row per district and disease."""
     return KeyedTable(spark, f"{folder}/current", _CURRENT_SCHEMA, _SERIES)
 
 
-def start_current_risk(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_current_risk(
+    feed: DataFrame, folder: str, every: str | None = None, thresholds: Thresholds = ALERT_THRESHOLDS
+) -> StreamingQuery:
     """Keep the highest revision of each series' latest week in ``current_risk_table``, in whatever order rows come."""
     newest = F.max(F.struct(WEEK, "revision", "run_id", nan_to_null("risk_score").alias("risk_score")))
-    current = feed.groupBy(*_SERIES).agg(newest.alias("newest")).select(*_SERIES, "newest.*")
-    table = current_risk_table(feed.sparkSession, folder)
-    return start_batches(current.withColumn("alert_level", alert_level("risk_score")), table.upsert, folder, every)
-
-
-def _follow_province(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Only a week's first arrival can count, so memory is bounded by the calendar however many copies come."""
-    first_arrivals = {}
-    for chunk in chunks:
-        for _, district, disease, published, day, *score in chunk.to_numpy().tolist():
-            arrival, week = (district, disease, published, day, *score), (district, disease, day)
-            first_arrivals[week] = min(arrival, first_arrivals.get(week, arrival))
-
-    (stored,) = state.get if state.exists else ([],)
-    latest, crossings = {(district, disease): (day, level) for district, disease, day, level in stored}, []
-    for district, disease, _, day, revision, risk_score, level in sorted(first_arrivals.values()):
-        last_day, last_level = latest.get((district, disease), (-math.inf, 0))
-        if day > last_day:
-            latest[district, disease] = day, level
-            if level > last_level:
-                crossings.append((district, disease, day, revision, risk_score, level, last_level))
-    state.update(([(*series, *last) for series, last in latest.items()],))
-    if crossings:
-        yield pd.DataFrame(crossings, columns=[*_SERIES, "day", "revision", "risk_score", "level", "previous"])
+    current = (
+        feed.groupBy(*_SERIES)
+        .agg(newest.alias("newest"))
+        .select(*_SERIES, "newest.*")
+        .withColumn("alert_level", alert_level("risk_score", thresholds))
+    )
+    return start_stateful_batches(current, current_risk_table(feed.sparkSession, folder).upsert, folder, every)
+
+
+def _counted_scores(batch: DataFrame, last_counted: DataFrame) -> DataFrame:
+    """Each series' last counted score, followed by those of the batch that count, which are marked ``is_new``.
+
+    Only a week's first arrival can count. That is picked by aggregation, so the window sees at most one row per
+    week however many copies come.
+    """
+    first_arrivals = (
+        batch.groupBy(*SCORE_KEY)
+        .agg(F.min(F.struct("published_at", "revision", "risk_score")).alias("first"))
+        .select(*SCORE_KEY, "first.*")
+    )
+    in_arrival_order = Window.partitionBy(*_SERIES).orderBy(F.asc_nulls_first("published_at"), WEEK)
+    latest_before = F.max(WEEK).over(in_arrival_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        last_counted.unionByName(first_arrivals, allowMissingColumns=True)
+        .withColumn("counts", F.coalesce(F.col(WEEK) > latest_before, F.lit(True)))
+        .where("counts")
+        .select(*last_counted.columns, F.isnotnull("published_at").alias("is_new"))
+    )

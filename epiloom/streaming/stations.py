@@ -8,7 +8,7 @@ from epiloom.domain import CLIMATE_COLUMNS, PHYSICAL_RANGES
 from epiloom.functions.numeric import add_up, nan_to_null, outside
 from epiloom.functions.weeks import leading_date, week_start
 from epiloom.sources.keyed_table import KeyedTable
-from epiloom.streaming.running import start_batches
+from epiloom.streaming.running import start_stateful_batches
 
 _REPORT_KEY = ["station_id", "received_week"]
 _REPORT_SCHEMA = """
@@ -43,4 +43,4 @@ def station_report_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_station_quality(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep ``count_findings`` in ``station_report_table``."""
     table = station_report_table(readings.sparkSession, folder)
-    return start_batches(count_findings(readings), table.upsert, folder, every)
+    return start_stateful_batches(count_findings(readings), table.upsert, folder, every)

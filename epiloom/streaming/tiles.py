@@ -10,7 +10,7 @@ from epiloom.operators.raster.rasterise import district_masks
 from epiloom.operators.raster.zonal import ZONE, assign_masks, zone_moments, zone_values
 from epiloom.runtime import materialise
 from epiloom.sources.keyed_table import KeyedTable
-from epiloom.streaming.running import start_batches
+from epiloom.streaming.running import start_stateful_batches
 
 _STATISTICS_SCHEMA = f"""
     raster_id bigint, {DISTRICT} string, mean double, std double, min double, max double, count bigint"""
@@ -30,12 +30,13 @@ def start_zonal_statistics(
     table = zonal_table(tiles.sparkSession, folder)
     grid_masks = materialise(district_masks(headers, districts))
 
-    def apply(batch: DataFrame, number: int) -> None:
+    def merge_batch(batch: DataFrame, number: int) -> None:
         masks = assign_masks(headers.join(batch.select("raster_id").distinct(), "raster_id", "left_semi"), grid_masks)
         fresh = materialise(zone_values(masks, batch).groupBy(*ZONE).agg(*zone_moments()).where(F.col("count") > 0))
         table.upsert(_pool_pairs(fresh.unionByName(table.read(before=number, matching=fresh))), number)
 
-    return start_batches(tiles.where(F.col("band") == 1).dropDuplicates(TILE_KEY), apply, folder, every)
+    new_tiles = tiles.where(F.col("band") == 1).dropDuplicates(TILE_KEY)
+    return start_stateful_batches(new_tiles, merge_batch, folder, every)
 
 
 def _pool_pairs(statistics: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from epiloom.operators.features import (
     add_landuse_features,
     add_panel_features,
     add_satellite_features,
+    drop_warm_up,
 )
 from epiloom.operators.risk_index import add_risk_index
 from epiloom.plans.feature_runs import build_feature_matrix
 from epiloom.queries import features, spatial
+from epiloom.settings import Settings
 from epiloom.sources.tables import read_table
 from tests.support import NAN, assert_same_rows, column, plan_of, run_sql, series
 
@@ -113,5 +115,12 @@ def test_feature_matrix_joins_hot_spots_by_key_and_drops_each_first_row(spark, r
 
 def test_warm_up_follows_the_shortest_lag(spark):
     panel = series(spark, temp_mean_c=[1, 2, 3, 4, 5], precip_mm=[0] * 5)
-    matrix = build_feature_matrix(panel, settings=FeatureSettings(lags_weeks=[3, 4]))
+    matrix = build_feature_matrix(panel, settings=Settings(features=FeatureSettings(lags_weeks=[3, 4])))
     assert column(matrix, "temp_mean_lag3w") == [1, 2]
+
+
+def test_warm_up_is_dropped_from_each_district_or_from_the_table_alone(spark):
+    first = series(spark, value=[1, 2, 3])
+    panel = first.union(series(spark, value=[4, 5, 6]).withColumn("ubigeo", F.lit("010102")))
+    assert column(drop_warm_up(panel, 2), "value") == [3, 6]
+    assert column(drop_warm_up(panel, 2, each_district=False), "value") == [3, 4, 5, 6]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import CLIMATE_COLUMNS, PANEL_KEY
 from epiloom.operators.impute import impute
-from epiloom.operators.impute.carry import apply_gap_policy
+from epiloom.operators.impute.carry import apply_gap_policy, model_opening_gaps
 from epiloom.operators.impute.chained import fill_by_chained_regression
 from epiloom.operators.similarity import nearest_candidates
 from epiloom.queries import quality
@@ -65,6 +65,21 @@ def test_gap_policy_measures_gaps_in_calendar_weeks(spark):
     assert column(result, "excluded_diseases")[1:3] == [[], ["dengue"]]
 
 
+def test_only_a_short_opening_gap_is_modelled(spark):
+    warmth = [float(number) for number in range(14)]
+    rain = [None, NAN, *[2 * degrees + 1 for degrees in warmth[2:8]], *[None] * 5, 27]
+    policed = apply_gap_policy(series(spark, warmth=warmth, rain=rain), ["warmth", "rain"], {})
+    filled = column(model_opening_gaps(policed, ["warmth", "rain"]), "rain")
+    assert filled == pytest.approx([1, 3, *rain[2:]])
+
+
+def test_modelled_gap_policy_equals_chained_regression_outside_long_gaps(spark, rough_dir):
+    policed = quality.gap_policy(spark, rough_dir)
+    long_gaps = sorted_values(policed, [f"{name}_imputed" for name in CLIMATE_COLUMNS]) == 1
+    expected = np.where(long_gaps, NAN, chained_on_rows(sorted_values(policed)))
+    np.testing.assert_allclose(sorted_values(quality.gap_policy_modelled(spark, rough_dir)), expected, atol=1e-7)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "rough_dir"])
 def test_donors_are_the_truly_nearest_rows(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiloom.cli import main
+from epiloom.models.design import model_features
 from epiloom.models.tuning import Budget
 from epiloom.operators.revisions import latest_per_key
 from epiloom.plans.ingest import land_sources, merge_case_reports, report_table
 from epiloom.plans.raster_etl import run_raster_etl, warp_inventory, warp_pending
 from epiloom.plans.training import train_scoring_pairs
 from epiloom.plans.weekly_refresh import refresh_week
-from epiloom.queries import ingest, risk
+from epiloom.queries import features, ingest, rasters, risk, spatial
 from epiloom.sources.tables import read_table, read_tables, table_path
 from tests.support import assert_same_rows, files_under, run_sql
 
@@ -66,6 +67,23 @@ def test_panel_build_replaces_its_output_and_reports_without_stopping(run, read)
     assert not read("reports/completeness").where("failed").isEmpty()
 
 
+def test_integrated_panel_joins_all_sources_and_other_jobs_can_read_it(spark, rough_dir, tmp_path, run, read):
+    run(f"panel --integrated --first {ingest.FIRST_WEEK} --last {ingest.LAST_WEEK}")
+    panel = read("district_weeks.parquet")
+    expected = run_sql(
+        rough_dir,
+        f"""SELECT * EXCLUDE (temp_mean_c, precip_mm, days) REPLACE (round(population)::BIGINT AS population)
+            FROM ({ingest.WEEKLY_PANEL_SQL})
+            LEFT JOIN ({rasters.WEEKLY_VEGETATION_SQL}) USING (ubigeo, epi_week_start)
+            JOIN ({spatial.DISTRICT_COVARIATES_SQL}) USING (ubigeo)""",
+    )
+    assert_same_rows(panel.select(*expected.column_names), expected)
+    surface = rasters.raster_weekly_series(spark, rough_dir).where("variable = 'lst_day_c' AND value BETWEEN -5 AND 65")
+    stored = panel.selectExpr("ubigeo", "epi_week_start", "lst_day_c AS value").dropna()
+    assert_same_rows(stored, surface.select(*stored.columns))
+    assert not features.composite_risk_index(spark, str(tmp_path)).dropna().isEmpty()
+
+
 def test_warping_resumes_and_redoes_what_a_stopped_run_left(spark, rough_dir, tmp_path):
     headers, tiles = read_tables(spark, rough_dir, "rasters", "raster_tiles")
     folder = tmp_path / "resumed"
@@ -119,11 +137,11 @@ def test_feature_run_reads_a_tree_of_files_with_few_columns(spark, tiny_dir, tmp
     for folder, part in {"old": "epi_week_start < '2023-06-01'", "new/deep": "epi_week_start >= '2023-06-01'"}.items():
         panel.where(part).write.parquet(f"{tmp_path}/in/{folder}")
     main(f"features --panel {tmp_path}/in --output {tmp_path} --disease malaria --first 2023-01-01".split(), spark)
-    features, used = read("features"), panel.where("epi_week_start >= '2023-01-01'")
-    assert {"malaria_cases_ma4w", "risk_index"} <= set(features.columns) and "social_score" not in features.columns
-    size = used.count(), len(features.columns), used.select("ubigeo").distinct().count()
+    written, used = read("features"), panel.where("epi_week_start >= '2023-01-01'")
+    assert {"malaria_cases_ma4w", "risk_index"} <= set(written.columns) and "social_score" not in written.columns
+    size = used.count(), len(written.columns), used.select("ubigeo").distinct().count()
     assert read("reports/summary").first() == size
-    assert read("reports/completeness").count() == len(features.columns)
+    assert read("reports/completeness").count() == len(written.columns)
 
 
 @pytest.mark.parametrize(
@@ -150,11 +168,11 @@ def test_publishing_one_week_gives_that_weeks_part_of_all_alerts(spark, rough_di
 
 def test_map_export_writes_features_and_metadata(run, tmp_path):
     run("map --week 2024-W10 --model-version v9 --min-risk 0.1")
-    features, (metadata,) = (
+    shown, (metadata,) = (
         [json.loads(line) for path in (tmp_path / part).glob("part-*") for line in path.read_text().splitlines()]
         for part in ("features", "metadata")
     )
-    assert features and all(feature["properties"]["risk_score"] >= 0.1 for feature in features)
+    assert shown and all(feature["properties"]["risk_score"] >= 0.1 for feature in shown)
     assert metadata.items() >= {"week": "2024-W10", "disease": "dengue", "model_version": "v9"}.items()
 
 
@@ -184,3 +202,29 @@ def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir
         assert (row["previous_risk"], row["new_alert"]) == expected
     alerts = spark.read.schema(read("risk").schema).parquet(f"{tmp_path}/alerts")
     assert_same_rows(alerts, read("risk").where("new_alert"))
+
+
+def test_trained_models_reach_the_map_through_the_feed(spark, tiny_dir, tmp_path):
+    data, feed = tmp_path / "data", tmp_path / "data" / "risk_scores.parquet"
+    feed.mkdir(parents=True)
+    for table, folder in {"district_weeks": data, "districts": data, "risk_scores": feed}.items():
+        shutil.copy(table_path(tiny_dir, table), folder)
+    config = tmp_path / "settings.toml"
+    config.write_text(
+        """diseases = ["dengue"]
+        horizons_weeks = [4]
+        folds = 2
+        budget = {trials = 1, trees = [2, 2], depths = [3, 3], fixed_trees = 1}"""
+    )
+    scoring = f"score --output {data} --week 2024-W10"
+    for command in ("train", "train --task regression", scoring, scoring):
+        main(f"{command} --data {data} --models-dir {tmp_path}/models --config {config}".split(), spark)
+
+    (run,) = read_table(spark, f"{tmp_path}/models", "model_runs").where("task = 'classification'").collect()
+    scores = read_table(spark, str(data), "risk_scores").where(F.col("run_id") == run.run_id)
+    newest = latest_per_key(scores, ["ubigeo"], "revision")
+    scored_rows = read_table(spark, tiny_dir, "district_weeks").where("epi_week_start = '2024-03-04'").count()
+    assert scores.dropna().select("ubigeo", "revision").distinct().count() == 2 * scored_rows
+    shown = risk.risk_map(spark, str(data)).join(newest.selectExpr("ubigeo", "risk_score AS own"), "ubigeo").collect()
+    assert shown and all(row.risk_score == row.own for row in shown)
+    assert all(len(row.top_drivers) == 3 and set(row.top_drivers) < set(model_features("dengue")) for row in shown)

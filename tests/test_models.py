@@ -10,17 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiloom.domain import AUDIT_FEATURES, PANEL_KEY
-from epiloom.models.attribution import add_contributions, mean_importance
+from epiloom.models.attribution import add_contributions, add_drivers, mean_importance
 from epiloom.models.boosting import TreeSettings, add_held_out_scores, fit_booster, fit_per_fold
 from epiloom.models.design import CLASSIFICATION, REGRESSION, feature_array, model_features
-from epiloom.models.ensemble import add_risk_score
-from epiloom.models.forecast import backtest
+from epiloom.models.ensemble import add_risk_score, calibration_set, fit_pair
+from epiloom.models.forecast import backtest, forecast_districts
 from epiloom.models.store import load_models, model_dir
 from epiloom.models.training_set import merge_samples
 from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
 from epiloom.operators.risk import active_models
 from epiloom.plans.training import TrainingPlan, labelled_samples, train_classifier_grid, train_ensemble
-from epiloom.queries import evaluation, models
+from epiloom.queries import evaluation, models, risk
 from epiloom.sources.tables import read_table, read_tables
 from tests.support import NAN, assert_same_rows, roc_area, run_sql, table_of
 
@@ -193,6 +193,43 @@ def test_forecast_intervals_nest_around_probabilities_that_differ_by_district(sp
     assert rows.expected_cases.min() >= 0 and rows.expected_cases.nunique() > 4
 
 
+def test_forecasts_have_skill_on_the_weeks_that_follow_their_origin(spark, small_dir):
+    panel = read_table(spark, small_dir, "district_weeks")
+    # Each district's history ends in another week, so that the origins cover all seasons.
+    history = panel.where("epi_week_start < date_add(DATE '2023-01-02', 7 * pmod(hash(ubigeo), 56))")
+    forecasts = forecast_districts(history, ["dengue"], 4, models.QUICK_FORECAST_TREES)
+    dated = forecasts.withColumn("epi_week_start", F.expr("date_add(origin_week, 7 * week_offset)"))
+    thresholds = history.groupBy("ubigeo").agg(F.percentile("dengue_cases", 0.9).alias("threshold"))
+    rows = dated.join(panel, PANEL_KEY).join(thresholds, "ubigeo").where("dengue_cases BETWEEN 0 AND 50000").toPandas()
+    assert roc_area(rows.outbreak_probability, (rows.dengue_cases >= rows.threshold).astype(int)) >= 0.85
+    error_of_the_mean = (rows.dengue_cases - rows.dengue_cases.mean()).abs().mean()
+    assert (rows.dengue_cases - rows.expected_cases).abs().mean() < 0.6 * error_of_the_mean
+    assert (rows.ci_80_upper - rows.ci_80_lower).median() < 0.2
+
+
+def test_every_valid_forecast_request_for_a_known_district_gets_its_weeks(spark, rough_dir):
+    expected = f"""
+        SELECT request_id, ubigeo, coalesce(disease, 'dengue') AS disease,
+            unnest(generate_series(1, coalesce(horizon_weeks, 4))) AS week_offset
+        FROM api_requests SEMI JOIN districts USING (ubigeo) SEMI JOIN district_weeks USING (ubigeo)
+        WHERE request_id IN (SELECT request_id FROM ({risk.REQUEST_VALIDATION_SQL}) WHERE is_valid)
+            AND endpoint = 'forecast'"""
+    answers = models.forecast_request_answers(spark, rough_dir, STUMPS).dropna()
+    assert_same_rows(answers.select("request_id", "ubigeo", "disease", "week_offset"), run_sql(rough_dir, expected))
+
+
+def test_drivers_add_up_to_the_ensembles_mean_log_odds(spark, tiny_dir):
+    samples = labelled_samples(read_table(spark, tiny_dir, "district_weeks"), None, TrainingPlan())
+    pair = fit_pair(calibration_set(samples, model_features("dengue")), [STUMPS], replace(STUMPS, max_depth=3))
+    rows = add_drivers(samples, pair).withColumn("rest", F.expr("aggregate(drivers.contribution, 0d, (a, b) -> a + b)"))
+    for name, weight in (("tuned", 0.6), ("fixed", 0.4)):
+        for member in pair[name]:
+            share = F.col("margin") * member.sigmoid.slope * weight / 3
+            rows = member.add_margin(rows).withColumn("rest", F.col("rest") - share)
+    spread_of_rest, spread_of_margin = rows.agg(F.stddev("rest"), F.stddev("margin")).first()
+    assert spread_of_rest < 1e-9 < spread_of_margin
+
+
 def test_contributions_are_the_shapley_values_of_the_trees(spark):
     values = np.random.default_rng(8).integers(0, 4, (400, 4)).astype(float) * [1, 1, 1, 0]
     labels = (values[:, 0] * values[:, 1] + values[:, 2] > 4).astype(int)

@@ -6,8 +6,8 @@ import sys
 import pyarrow.compute as pc
 import pytest
 
-from epiloom.cli import QUERIES
 from epiloom.queries import evaluation, risk
+from epiloom.queries.catalog import QUERIES
 from tests.support import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {

@@ -11,13 +11,13 @@ import pytest
 
 from epiloom.functions.projection import convert
 from epiloom.functions.weeks import monday_of
-from epiloom.operators.raster.blocks import cells_to_tiles, georeferenced_cells
-from epiloom.operators.raster.rasterise import district_grid_cells
+from epiloom.operators.raster.blocks import cells_to_tiles, georeferenced_cells, tiles_of
+from epiloom.operators.raster.rasterise import district_grid_cells, paint_districts
 from epiloom.operators.raster.scenes import replace_cloudy_cells
 from epiloom.operators.raster.warp import Warp, warp_headers, warp_tiles
 from epiloom.operators.raster.zonal import median_terrain, summarise_zones, zone_distributions
 from epiloom.queries import rasters
-from tests.support import NAN, assert_same_rows, box, district, run_sql, table_of
+from tests.support import NAN, assert_same_rows, box, district, run_sql, setting, table_of
 
 CELL_COLUMNS = ["raster_id", "band", "cell_row", "cell_col", "x", "y", "value"]
 
@@ -155,11 +155,33 @@ def test_a_real_value_is_not_lost_to_the_nodata_marker(spark):
 
 def test_scattered_cells_survive_being_packed_into_tiles(spark):
     values = np.random.default_rng(11).choice([NAN, NAN, 1.5, 2.5], (140, 150))
+    values[0, :3] = NAN
     headers = table_of(spark, "rasters", [header(1, values)])
     cells = georeferenced_cells(headers, table_of(spark, "raster_tiles", cut(1, values, 33, 70))).dropna()
     assert_same_rows(georeferenced_cells(headers, cells_to_tiles(cells)).dropna(), cells)
 
 
+def test_a_large_mosaic_is_spread_over_tasks_when_its_header_is_not_broadcast(spark):
+    corners = [(top, left) for top in range(0, 20_000, 2047) for left in (0, 2047, 2048, 19_999)]
+    headers = table_of(spark, "rasters", [header(1, [[0]], width=20_000, height=20_000)])
+    tiles = table_of(spark, "raster_tiles", [(raster, 1, *at, 1, [0.5]) for raster in (1, 2) for at in corners])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            found = tiles_of(headers, tiles).selectExpr("row0", "col0", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == corners
+    assert len({row.task for row in found}) > 4
+
+
+def test_painted_districts_make_a_raster_that_just_holds_them(spark):
+    shapes = [district("1", [box(-2000, 0, 0, 1000)]), district("2", [box(1000, -2000, 2000, -1000)])]
+    valued = table_of(spark, "districts", shapes).selectExpr("*", "double(ubigeo) AS risk")
+    painted, tiles = paint_districts(valued, "risk")
+    assert painted.select("x0", "y0", "width", "height").collect() == [(-2000, 1000, 4, 3)]
+    cells = georeferenced_cells(painted, tiles).select("x", "y", "value").dropna()
+    assert sorted(cells.collect()) == [(-1500, 500, 1), (-500, 500, 1), (1500, -1500, 2)]
+    assert all(part.isEmpty() for part in paint_districts(valued.where("risk > 2"), "risk"))
+
+
 def test_an_aligned_grid_starts_on_whole_cells(spark):
     headers = table_of(spark, "rasters", [header(1, np.zeros((2, 2)), x0=-300.0, y0=2300.0)])
     warped = warp_headers(headers, Warp(aligned=True)).first()

@@ -1,6 +1,6 @@
 """Every stream is stopped after each delivery, and made to replay a batch that it had already stored."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -14,7 +14,7 @@ from epiloom.operators.revisions import current_scores, latest_per_key
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.tables import read_feed, read_table, read_tables
 from epiloom.streaming.cases import read_case_counts, start_case_counts
-from epiloom.streaming.scores import current_risk_table, read_alert_crossings, start_current_risk
+from epiloom.streaming.scores import current_risk_table, read_alert_crossings, start_alert_crossings, start_current_risk
 from epiloom.streaming.stations import count_findings, start_station_quality, station_report_table
 from epiloom.streaming.tiles import start_zonal_statistics, zonal_table
 from tests.support import NAN, assert_same_rows, table_of, week
@@ -72,6 +72,21 @@ def test_zonal_statistics_end_as_the_batch_statistics(spark, rough_dir, follow,
     assert_same_rows(zonal_table(spark, str(tmp_path)).read(), expected)
 
 
+def test_crossings_equal_a_row_by_row_walk_and_none_is_emitted_twice(spark, follow, tmp_path):
+    feed = follow("risk_scores", start_alert_crossings).withColumn("delivery", F.col("_metadata.row_index") % 3)
+    arrivals = feed.dropna(subset="risk_score").orderBy("delivery", "published_at", "epi_week_start", "revision")
+    last, expected = {}, []
+    for row in arrivals.collect():
+        last_week, last_level = last.get(row[:2], (date.min, 0))
+        level = sum(row.risk_score >= threshold for threshold in (0.4, 0.65, 0.8))
+        if row.epi_week_start > last_week:
+            last[row[:2]] = row.epi_week_start, level
+            if level > last_level:
+                expected.append(row[:5])
+    emitted = [row[:5] for row in read_alert_crossings(spark, str(tmp_path)).collect()]
+    assert expected and sorted(emitted) == sorted(expected)
+
+
 @pytest.mark.parametrize("delivery_size", [4, 100])
 def test_crossings_ignore_copies_revisions_and_overtaken_weeks(spark, tmp_path, delivery_size):
     # Week, revision and score, in order of publication.
