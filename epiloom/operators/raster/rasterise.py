@@ -18,9 +18,11 @@ from epiloom.operators.raster.blocks import BLOCK, BLOCK_SIDE, GRID, blocks_betw
 from epiloom.operators.spatial.boundaries import BUCKET, into_buckets, reproject_geometries, split_polygons
 from epiloom.runtime import materialise, task_count
 
-# The side of the buckets in which grids and districts find each other. It affects speed only.
+# The side of the smallest buckets in which grids and districts find each other, and the sides of all kinds of
+# bucket as multiples of it. They affect speed only.
 _BUCKET_DEGREES = 0.25
 _BUCKET_METRES = 25_000.0
+_BUCKET_SCALES = (1, 4, 16)
 
 
 def grid_id() -> Column:
@@ -108,19 +110,27 @@ def paint_districts(
 
 
 def _overlapping(polygons: DataFrame, grids: DataFrame) -> DataFrame:
-    """Each polygon and grid whose boxes overlap, taken from the one bucket with the overlap's lower left corner."""
-    size = F.when(F.col("srid") == WGS84, _BUCKET_DEGREES).otherwise(_BUCKET_METRES)
+    """Each polygon and grid whose boxes overlap, taken from the one bucket with the overlap's lower left corner.
+
+    Grids are listed in buckets of every scale, and a polygon only in those of about its own size. So the long
+    border of a huge district is shuffled a few times, not once for every small bucket that it covers.
+    """
+    smallest = F.when(F.col("srid") == WGS84, _BUCKET_DEGREES).otherwise(_BUCKET_METRES)
+    size = smallest * F.col("scale")
+    span = F.expr("greatest(east - west, north - south)") / smallest
+    fitting = F.coalesce(*[F.when(span <= scale, scale) for scale in _BUCKET_SCALES], F.lit(_BUCKET_SCALES[-1]))
     extent = {
         "west": F.col("x0"),
         "east": F.col("x0") + F.col("width") * F.col("dx"),
         "south": F.col("y0") + F.col("height") * F.col("dy"),
         "north": F.col("y0"),
     }
-    grid_buckets = into_buckets(grids.withColumns(extent), size).drop(*extent)
+    at_every_scale = grids.withColumns(extent).withColumn("scale", F.explode(F.lit(list(_BUCKET_SCALES))))
+    grid_buckets = into_buckets(at_every_scale, size).drop(*extent)
     west, south = F.greatest("west", extent["west"]), F.greatest("south", extent["south"])
     return (
-        into_buckets(polygons, size)
-        .join(grid_buckets.hint("shuffle_hash"), ["srid", *BUCKET])
+        into_buckets(polygons.withColumn("scale", fitting), size)
+        .join(grid_buckets.hint("shuffle_hash"), ["srid", "scale", *BUCKET])
         .where((west <= F.least("east", extent["east"])) & (south <= F.least("north", extent["north"])))
         .where((F.floor(west / size) == F.col("bucket_x")) & (F.floor(south / size) == F.col("bucket_y")))
     )

@@ -27,8 +27,8 @@ def reproject_geometries(
 
 
 def split_polygons(shapes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per polygon with its ``edges`` and bounding box, so that a far exclave gets a box of its own."""
-    polygons = shapes.select(*keep, F.explode("geometry").alias("rings"))
+    """One row per ``polygon_no`` with its ``edges`` and bounding box, so that a far exclave gets a box of its own."""
+    polygons = shapes.select(*keep, F.posexplode("geometry").alias("polygon_no", "rings"))
     described = with_costly_columns(polygons, {"edges": edges("rings"), **bounds(F.flatten("rings"))})
     return described.drop("rings")
 

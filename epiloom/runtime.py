@@ -79,8 +79,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark gives a task at least a few megabytes of a file, and that much compressed geometry is seconds of work.
     """
-    tasks = task_count(rows.sparkSession)
-    return rows.repartition(tasks) if 0 < len(rows.inputFiles()) < tasks else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
