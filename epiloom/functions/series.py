@@ -16,6 +16,7 @@ from epiloom.functions.numeric import add_up, clip, z_score
 
 @cache
 def in_week_order() -> WindowSpec:
+    """A district's rows from its first week to its last."""
     return Window.partitionBy(DISTRICT).orderBy(WEEK)
 
 
@@ -25,25 +26,41 @@ def trailing(rows: int) -> WindowSpec:
 
 
 def so_far(until_rows_ago: int = 0) -> WindowSpec:
+    """All rows up to the current one, or up to some rows before it."""
     return in_week_order().rowsBetween(Window.unboundedPreceding, -until_rows_ago)
 
 
 def whole_series() -> WindowSpec:
+    """All of a district's rows. It keeps the order, so that Spark evaluates it along with the other frames."""
     return in_week_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def earlier(value: Column | str, rows: int) -> Column:
+    """The value some rows before; null before the series starts."""
     return F.lag(value, rows).over(in_week_order())
 
 
 def later(value: Column | str, rows: int) -> Column:
+    """The value some rows ahead; null after the series ends."""
     return F.lead(value, rows).over(in_week_order())
 
 
 def position() -> Column:
+    """The row's place in its series, from 1."""
     return F.row_number().over(in_week_order())
 
 
+def long_mean(value: Column | str, rows: int) -> Column:
+    """The mean of the non-null values in the latest rows, as a difference of running sums.
+
+    Spark adds a sliding frame up again for every row, whereas this takes the same time for any length. Values
+    must be finite and of moderate size, or the difference loses digits.
+    """
+    total, count = F.sum(value), F.count(value)
+    recent_total = total.over(so_far()) - F.coalesce(total.over(so_far(rows)), F.lit(0.0))
+    return F.try_divide(recent_total, count.over(so_far()) - count.over(so_far(rows)))
+
+
 def anomaly(value: Column, baseline: Column | None = None) -> Column:
     """Standard score against the district's whole series, or against its rows where ``baseline`` holds."""
     usual = value if baseline is None else F.when(baseline, value)

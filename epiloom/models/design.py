@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import CASE_COLUMNS, DISEASES, PHYSICAL_RANGES, require_one_of
 from epiloom.functions.numeric import within_or_null
-from epiloom.functions.series import anomaly, later, trailing
+from epiloom.functions.series import anomaly, later, long_mean
 from epiloom.operators.targets import outbreak_label
 
 CLASSIFICATION = "classification"
@@ -56,7 +56,7 @@ def add_model_features(panel: DataFrame, diseases: Sequence[str], baseline: Colu
         log_cases = F.log1p(plausible(CASE_COLUMNS[disease]))
         signals |= {f"{disease}_log_cases": log_cases, f"{disease}_cases_z": anomaly(log_cases, baseline)}
     means = {
-        f"{signal}_{rows}w": F.rint(F.avg(signal).over(trailing(rows)) / FEATURE_STEP) * FEATURE_STEP
+        f"{signal}_{rows}w": F.rint(long_mean(signal, rows) / FEATURE_STEP) * FEATURE_STEP
         for signal, lengths in _windows(diseases).items()
         for rows in lengths
     }

@@ -1,0 +1,32 @@
+"""Scoring a whole panel without walking the trees once for every row."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epiloom.runtime import materialise, task_count
+
+# The most distinct inputs whose scores are broadcast. With a dozen numbers each they take about 50 MB.
+MAX_DISTINCT_INPUTS = 500_000
+
+
+def score_distinct_inputs(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    add_scores: Callable[[DataFrame], DataFrame],
+    max_distinct: int = MAX_DISTINCT_INPUTS,
+) -> DataFrame:
+    """The same as ``add_scores(rows)``, for a function that reads only the ``inputs`` columns.
+
+    Rounded features repeat all over a panel. Their distinct combinations are counted, and if they are few, only
+    those are scored and every row looks its scores up. Otherwise each row is scored on its own. The rows are
+    read twice, so store them first.
+    """
+    distinct = materialise(rows.select(*inputs).distinct())
+    if distinct.count() > max_distinct:
+        return add_scores(rows)
+    keys = {name: f"_key_{name}" for name in inputs}
+    scores = add_scores(distinct.repartition(task_count(rows.sparkSession), *inputs)).withColumnsRenamed(keys)
+    same_inputs = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
+    return rows.join(F.broadcast(scores), same_inputs).drop(*keys.values())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import CASE_COLUMNS, DISEASES, DISTRICT, HORIZONS_WEEKS, SEED, WEEK, require_one_of
 from epiloom.functions.numeric import add_up
-from epiloom.functions.series import later, so_far, trailing
+from epiloom.functions.series import later, long_mean, so_far
 from epiloom.models.convolution import CausalNetwork
 from epiloom.models.design import climate_signals, feature_array, plausible
 from epiloom.operators.folds import HOLDOUT_MONTHS, holdout_cutoff
@@ -99,7 +99,7 @@ def _as_series(panel: DataFrame, disease: str, horizons: Sequence[int], holdout_
     season = F.dayofyear(WEEK) * (2 * math.pi / 365.25)
     signals = {
         **climate_signals(baseline=F.col(WEEK) <= cutoff),
-        "level": F.coalesce(F.avg(F.log1p(cases)).over(trailing(52)), F.lit(0.0)),
+        "level": F.coalesce(long_mean(F.log1p(cases), 52), F.lit(0.0)),
         "is_reported": cases.isNotNull(),
         "season_sin": F.sin(season),
         "season_cos": F.cos(season),

@@ -7,6 +7,7 @@ use the command line, for models that go into service.
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from epiloom.domain import AUDIT_FEATURES, DISEASES, DISTRICT, HORIZONS_WEEKS, M
 from epiloom.functions.alerts import alert_level, strongest_driver_names
 from epiloom.models.attribution import add_contributions
 from epiloom.models.boosting import TreeSettings, fit_booster
-from epiloom.models.design import REGRESSION, add_model_features, feature_array, target
+from epiloom.models.design import REGRESSION, feature_array, model_features, target
 from epiloom.models.ensemble import add_risk_score
 from epiloom.models.forecast import backtest, forecast_districts
 from epiloom.models.habitat import habitat_cells, map_suitability, suitability_skill
 from epiloom.models.local_regression import fit_local_regressions
+from epiloom.models.scoring import score_distinct_inputs
 from epiloom.models.sequence import forecast_case_series, forecast_skill
 from epiloom.models.stacking import stack_models
 from epiloom.models.store import load_models, model_dir
@@ -118,11 +120,11 @@ def ensemble_score(
     spark: SparkSession, data_dir: str, disease: str = "dengue", horizon: int = 4, budget: Budget = QUICK_SCORING
 ) -> DataFrame:
     """Train and save a calibrated pair of classifiers, load it back, and score the whole panel with it."""
-    panel, models_dir = _panel(spark, data_dir), new_work_folder(spark, "models")
-    train_scoring_pairs(panel, models_dir, [disease], [horizon], budget)
-    rows = add_model_features(panel, [disease]).withColumn("outbreak_label", target(disease, horizon))
-    scored = add_risk_score(rows, load_models(spark, model_dir(models_dir, disease, horizon)))
-    return scored.select(*PANEL_KEY, "outbreak_label", "p_tuned", "p_fixed", "risk_score")
+    models_dir = new_work_folder(spark, "models")
+    rows = train_scoring_pairs(_panel(spark, data_dir), models_dir, [disease], [horizon], budget)[disease, horizon]
+    pair = load_models(spark, model_dir(models_dir, disease, horizon))
+    scored = score_distinct_inputs(rows, model_features(disease), partial(add_risk_score, pair=pair))
+    return scored.select(*PANEL_KEY, F.col("label").alias("outbreak_label"), "p_tuned", "p_fixed", "risk_score")
 
 
 def weekly_refresh(

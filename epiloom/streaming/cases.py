@@ -28,12 +28,10 @@ def start_case_counts(reports: DataFrame, folder: str, every: str | None = None)
     counts = _count_table(reports.sparkSession, folder)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        stored = ledger.read(before=number, matching=batch).select("report_id", F.struct("*").alias("old"))
-        accepted = materialise(
-            latest_per_key(batch, ledger.keys, "revision")
-            .join(stored, "report_id", "left")
-            .where(F.isnull("old") | (F.col("revision") > F.col("old.revision")))
-        )
+        newest = materialise(latest_per_key(batch, ledger.keys, "revision"))
+        stored = ledger.read(before=number, matching=newest).select("report_id", F.struct("*").alias("old"))
+        is_newer = F.isnull("old") | (F.col("revision") > F.col("old.revision"))
+        accepted = materialise(newest.join(stored, "report_id", "left").where(is_newer))
         added, taken_back = accepted.drop("old"), accepted.select("old.*")
         signed = added.withColumn("sign", F.lit(1)).unionByName(taken_back.withColumn("sign", F.lit(-1)))
         changes = count_claims(signed, F.col("sign")).drop("confirmed_cases")

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.functions.series import long_mean, trailing
 from epiloom.operators.features import (
     FeatureSettings,
     add_case_features,
@@ -28,6 +29,13 @@ def test_lags_and_sums_count_rows_and_skip_gaps(spark):
     assert "vpd_kpa" not in result.columns
 
 
+@pytest.mark.parametrize("rows", [1, 3, 20])
+def test_a_long_mean_equals_the_sliding_one(spark, rows):
+    panel = series(spark, value=[None, 0.1, -4, None, None, None, 7.7, 2, 0])
+    means = panel.withColumns({"long": long_mean("value", rows), "sliding": F.avg("value").over(trailing(rows))})
+    assert column(means, "long") == pytest.approx(column(means, "sliding"))
+
+
 def test_a_wet_or_missing_week_ends_a_dry_spell(spark):
     panel = series(spark, temp_mean_c=[20] * 7, precip_mm=[1, 4.9, 5, 0, NAN, 2, 3])
     assert column(add_climate_features(panel), "dry_spell_weeks") == [1, 2, 0, 1, 0, 1, 2]

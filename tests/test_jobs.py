@@ -93,7 +93,7 @@ def test_warping_resumes_and_redoes_what_a_stopped_run_left(spark, rough_dir, tm
     tiles.write.parquet(str(folder / "tiles" / "2"))
     for _ in range(2):
         resumed = warp_pending(headers, tiles, str(folder))
-    assert finished.items() <= files_under(folder).items()
+    assert finished.items() <= files_under(folder).items() and not (folder / "tiles" / "3").exists()
     assert_same_rows(resumed.tiles(), warp_pending(headers, tiles, str(tmp_path / "at-once")).tiles())
     runs = warp_inventory(resumed).join(headers, "raster_id").collect()
     assert len(runs) == headers.count()

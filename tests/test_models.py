@@ -15,6 +15,7 @@ from epiloom.models.boosting import TreeSettings, add_held_out_scores, fit_boost
 from epiloom.models.design import CLASSIFICATION, REGRESSION, feature_array, model_features
 from epiloom.models.ensemble import add_risk_score, calibration_set, fit_pair
 from epiloom.models.forecast import backtest, forecast_districts
+from epiloom.models.scoring import score_distinct_inputs
 from epiloom.models.store import load_models, model_dir
 from epiloom.models.training_set import merge_samples
 from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
@@ -22,7 +23,7 @@ from epiloom.operators.risk import active_models
 from epiloom.plans.training import TrainingPlan, labelled_samples, train_classifier_grid, train_ensemble
 from epiloom.queries import evaluation, models, risk
 from epiloom.sources.tables import read_table, read_tables
-from tests.support import NAN, assert_same_rows, roc_area, run_sql, table_of
+from tests.support import NAN, assert_same_rows, plan_of, roc_area, run_sql, table_of
 
 STUMPS = TreeSettings(n_estimators=2, max_depth=2, min_child_weight=1)
 
@@ -88,6 +89,19 @@ def test_merged_samples_grow_the_same_trees_as_single_ones(spark, task):
     assert_same_rows(*(fit_booster(training, settings).add_score(samples) for training in (merged, single)))
 
 
+@pytest.mark.parametrize("max_distinct", [2, 100])
+def test_looked_up_scores_equal_those_computed_row_by_row(spark, max_distinct):
+    values = [None, NAN, 0.0, -0.0, 1.5] * 3
+    rows = table_of(spark, "id int, x double, y int", [(n, x, n % 2 or None) for n, x in enumerate(values)])
+
+    def add_score(table):
+        return table.withColumn("score", F.expr("coalesce(x, 7) + coalesce(y, 20)"))
+
+    scored = score_distinct_inputs(rows, ["x", "y"], add_score, max_distinct)
+    assert_same_rows(scored, add_score(rows))
+    assert ("Broadcast" in plan_of(scored)) == (max_distinct == 100)
+
+
 def test_a_search_over_several_waves_keeps_the_first_best_trial_and_its_models(spark):
     samples = table_of(spark, "fold int, x int, label int", [(n % 2, n % 3, int(n % 3 == 1)) for n in range(120)])
     shallow, deep = (TreeSettings(1, depth, 0.1, 1.0, 1.0, 1) for depth in (1, 2))
