@@ -14,14 +14,17 @@ GEOMETRY_TYPE = "array<array<array<struct<x: double, y: double>>>>"
 
 
 def vertex(x: Column, y: Column) -> Column:
+    """A position as it is held in a geometry."""
     return F.struct(x.alias("x"), y.alias("y"))
 
 
 def vertices(geometry: Column | str) -> Column:
+    """All vertices of a geometry in one array, closing ones included."""
     return F.flatten(F.flatten(geometry))
 
 
 def map_vertices(geometry: Column | str, change: Callable[[Column], Column]) -> Column:
+    """The geometry with every vertex changed, and its nesting kept."""
     return F.transform(geometry, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, change)))
 
 

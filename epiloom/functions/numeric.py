@@ -16,10 +16,12 @@ EPSILON = 1e-9
 
 
 def nan_to_null(value: Column | str) -> Column:
+    """A floating-point value, or null if it is NaN."""
     return F.nanvl(value, F.lit(None))
 
 
 def clip(value: Column, low: float, high: float | None = None) -> Column:
+    """The value moved into its bounds. Null stays null."""
     bounded = F.greatest(value, F.lit(low))
     return F.when(value.isNotNull(), bounded if high is None else F.least(bounded, F.lit(high)))
 
@@ -46,6 +48,7 @@ def outside(value: Column, low: Column | float, high: Column | float) -> Column:
 
 
 def within_or_null(value: Column, low: float, high: float) -> Column:
+    """The value if it lies within its bounds, and otherwise null, as for NaN."""
     return F.when(value.between(low, high), value)
 
 

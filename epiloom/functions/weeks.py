@@ -19,10 +19,12 @@ def leading_date(text: Column) -> Column:
 
 
 def week_start(day: Column | str) -> Column:
+    """The Monday of the day's week."""
     return F.date_sub(day, F.weekday(day))
 
 
 def iso_year(day: Column | str) -> Column:
+    """The year to which the day's week belongs. Around New Year it can differ from the calendar year."""
     return F.extract(F.lit("YEAROFWEEK"), day)
 
 
@@ -67,4 +69,5 @@ def parse_week(label: str) -> date:
 
 
 def monday_of(day: date) -> date:
+    """``week_start`` for a job parameter."""
     return day - timedelta(days=day.weekday())

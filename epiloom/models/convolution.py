@@ -19,12 +19,14 @@ class CausalNetwork:
     dilations: tuple[int, ...] = (1, 2, 4, 8)
 
     def initial_weights(self, seed: int) -> np.ndarray:
+        """Random weights, but zeros in the last layer, so that training starts from a forecast of the usual level."""
         generator = np.random.default_rng(seed)
         layers = [generator.normal(0.0, 0.5 / np.sqrt(shape[0]), shape) for shape in self._shapes()]
         layers[-1][:] = 0.0
         return np.concatenate([layer.ravel() for layer in layers])
 
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The outputs for every series and week."""
         return self._forward(self._layers(weights), inputs)[0]
 
     def pinball_gradient(

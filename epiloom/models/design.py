@@ -71,6 +71,7 @@ def target(disease: str, horizon: int, task: str = CLASSIFICATION) -> Column:
 
 
 def require_features(features: Sequence[str]) -> None:
+    """Reject an empty feature list."""
     if not features:
         raise ValueError("A model needs at least one feature")
 

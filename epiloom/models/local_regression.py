@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epiloom.domain import CASE_COLUMNS, DISEASES, DISTRICT, require_one_of
 from epiloom.functions.numeric import incidence_per_100k, z_score
 from epiloom.models.design import plausible
-from epiloom.operators.similarity import nearest_candidates
+from epiloom.primitives.similarity import nearest_candidates
 
 PREDICTORS = ("temp_mean_c", "precip_mm", "humidity_pct", "forest_cover_pct", "agri_pct", "urban_pct")
 NEIGHBOURS = 30

@@ -21,7 +21,7 @@ from epiloom.models.convolution import CausalNetwork
 from epiloom.models.design import climate_signals, feature_array, plausible
 from epiloom.operators.folds import HOLDOUT_MONTHS, holdout_cutoff
 from epiloom.operators.impute.carry import add_absent_weeks
-from epiloom.operators.vectors import combine_vectors
+from epiloom.primitives.reductions import combine_vectors
 from epiloom.runtime import materialise, task_count
 
 # The forecast's columns, and the quantile of the case count that each is.

@@ -34,10 +34,12 @@ class TrainingSet:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that holds the rows."""
         return self.rows.sparkSession
 
     @property
     def folds(self) -> range:
+        """The numbers of the folds, empty ones included."""
         return range(len(self.fold_sizes))
 
     def size(self, without_fold: int | None = None) -> int:

@@ -34,6 +34,7 @@ class Budget:
     fixed_trees: int = TreeSettings.n_estimators
 
     def fixed_settings(self) -> TreeSettings:
+        """The settings of the ensemble's fixed model."""
         return TreeSettings(n_estimators=self.fixed_trees)
 
     def draw_settings(self, seed: int = SEED) -> list[TreeSettings]:
@@ -74,6 +75,7 @@ class Trial:
 
     @property
     def mean_skill(self) -> float | None:
+        """The mean over the folds that have a skill; ``None`` if none has."""
         known = [skill for skill in self.fold_skill if skill is not None]
         return fmean(known) if known else None
 

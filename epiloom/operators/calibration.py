@@ -19,6 +19,8 @@ _LAST_STEP = 1e-6
 
 
 class Sigmoid(NamedTuple):
+    """A function from a score to a probability, whose log-odds are linear in the score."""
+
     slope: float
     intercept: float
 
@@ -27,6 +29,7 @@ class Sigmoid(NamedTuple):
 
 
 def logistic(logit: Column) -> Column:
+    """The probability that has these log-odds."""
     return 1 / (1 + F.exp(-logit))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epiloom.domain import PANEL_KEY
 from epiloom.functions.numeric import add_up, clip, incidence_per_100k, nan_to_null, z_score
 from epiloom.functions.series import anomaly, earlier, percent_change, position, run_length, trailing, trend
-from epiloom.operators.columns import nan_as_null
+from epiloom.primitives.columns import nan_as_null
 
 DRY_WEEK_BELOW_MM = 5.0
 

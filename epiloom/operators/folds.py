@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import DISTRICT, PANEL_KEY, SEED, WEEK
-from epiloom.operators.skew import running_totals
+from epiloom.primitives.skew import running_totals
 
 FOLDS = 5
 BLOCK_KM = 50.0

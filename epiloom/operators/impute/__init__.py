@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from epiloom.domain import require_one_of
-from epiloom.operators.columns import numeric_columns
 from epiloom.operators.impute.carry import MAX_CARRY_ROWS, carry_values
 from epiloom.operators.impute.chained import fill_by_chained_regression
 from epiloom.operators.impute.donors import fill_from_own_district, fill_from_similar_rows
+from epiloom.primitives.columns import numeric_columns
 
 IMPUTATION_METHODS = {
     "forward_fill": carry_values,

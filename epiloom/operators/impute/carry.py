@@ -9,8 +9,8 @@ from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, DISTRICT, PANEL_KEY, W
 from epiloom.functions.numeric import add_up, names_where
 from epiloom.functions.series import later, so_far, trailing
 from epiloom.functions.weeks import mondays_between
-from epiloom.operators.columns import nan_as_null
 from epiloom.operators.impute.chained import fill_by_chained_regression
+from epiloom.primitives.columns import nan_as_null
 
 MAX_CARRY_ROWS = 4
 

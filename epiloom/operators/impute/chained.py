@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.columns import nan_as_null
-from epiloom.operators.vectors import combine_vectors
+from epiloom.primitives.columns import nan_as_null
+from epiloom.primitives.reductions import combine_vectors
 from epiloom.runtime import cached
 
 MAX_SWEEPS = 10

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import DISTRICT, PANEL_KEY, WEEK
-from epiloom.operators.box_tree import squared_distances
-from epiloom.operators.columns import nan_as_null
-from epiloom.operators.similarity import nearest_candidates
-from epiloom.operators.skew import salted_join
+from epiloom.primitives.box_tree import squared_distances
+from epiloom.primitives.columns import nan_as_null
+from epiloom.primitives.similarity import nearest_candidates
+from epiloom.primitives.skew import salted_join
 from epiloom.runtime import task_count
 
 DONORS = 5

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import ALERT_THRESHOLDS, SCORE_KEY, WEEK
-from epiloom.operators.skew import running_totals
 from epiloom.operators.targets import outbreaks_ahead
+from epiloom.primitives.skew import running_totals
 from epiloom.runtime import materialise
 
 PUBLISHED_HORIZON_WEEKS = 4

@@ -25,6 +25,7 @@ def valid_value(value: Column, nodata: str = "nodata") -> Column:
 
 
 def tile_height(tile_width: Column, cells: Column) -> Column:
+    """The number of rows of a tile."""
     return (F.array_size(cells) / tile_width).cast("int")
 
 

@@ -1,6 +1,6 @@
 """Questions to the risk table: levels, changes, alerts, maps and what moves the scores.
 
-Unless said otherwise, ``scores`` is the result of ``revisions.current_scores``. It has one row per district,
+Unless said otherwise, ``scores`` is the result of ``current_scores``. It has one row per district,
 disease and week, so the calendar bounds every series.
 """
 
@@ -29,6 +29,8 @@ from epiloom.functions.alerts import (
 )
 from epiloom.functions.numeric import nan_to_null
 from epiloom.functions.weeks import parse_week
+from epiloom.primitives.columns import nan_as_null
+from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise
 
 ALL_REGIONS = "all"
@@ -40,6 +42,11 @@ TOP_FEATURE_COUNT = 30
 _RANKING_DECIMALS = 9
 
 
+def current_scores(feed: DataFrame) -> DataFrame:
+    """The highest revision of each published score, even if that revision has no value."""
+    return nan_as_null(latest_per_key(feed, SCORE_KEY, "revision"))
+
+
 def add_weekly_change(scores: DataFrame, thresholds: Thresholds = ALERT_THRESHOLDS) -> DataFrame:
     """Add ``alert_level`` and ``change_vs_prev_week``, which is null unless the week just before has a score."""
     series = _in_week_order()
@@ -95,6 +102,7 @@ def current_alerts(
 
 
 def alert_order() -> list[Column]:
+    """The order of every list of alerts: highest score first, then by district and disease."""
     return [F.desc("risk_score"), F.asc(DISTRICT), F.asc("disease")]
 
 

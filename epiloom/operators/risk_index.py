@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epiloom.domain import PANEL_KEY, require_one_of
 from epiloom.functions.numeric import EPSILON, add_up, clip, nan_to_null, row_mean
 from epiloom.operators.features import add_panel_features
-from epiloom.operators.quantiles import approximate_percentiles, exact_percentiles
+from epiloom.primitives.quantiles import approximate_percentiles, exact_percentiles
 from epiloom.runtime import cached, materialise
 
 # The features that each component averages, as name patterns, and the component's weight in the index.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, WGS84
 from epiloom.functions.geometry import bounds, buckets_between, edges, project_geometry
-from epiloom.operators.columns import with_costly_columns
+from epiloom.primitives.columns import with_costly_columns
 from epiloom.runtime import spread
 
 BUCKET = ["bucket_x", "bucket_y"]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import ALERT_THRESHOLDS, DISTRICT, SCORE_KEY, WEEK
-from epiloom.operators.components import connected_components
-from epiloom.operators.skew import salted_join
 from epiloom.operators.spatial.contiguity import neighbour_pairs
+from epiloom.primitives.components import connected_components
+from epiloom.primitives.skew import salted_join
 from epiloom.runtime import materialise
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import DISTRICT, PANEL_KEY, SEED, WEEK
-from epiloom.operators.columns import nan_as_null
 from epiloom.operators.spatial.contiguity import neighbour_counts, neighbour_pairs
+from epiloom.primitives.columns import nan_as_null
 
 PERMUTATIONS = 99
 SIGNIFICANCE_LEVEL = 0.05

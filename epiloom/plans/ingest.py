@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, DISTRICT, DOMAINS, WEEK, require_one_of
 from epiloom.functions.weeks import leading_date, monday_of, week_start
-from epiloom.operators.revisions import latest_per_key
 from epiloom.operators.spatial.boundaries import reproject_geometries
+from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise, run_concurrently
 from epiloom.sources.geojson import check_features, read_features, usable_features, write_polygons
 from epiloom.sources.keyed_table import KeyedTable

@@ -10,8 +10,7 @@ from epiloom.functions.alerts import alert_level
 from epiloom.functions.weeks import parse_week
 from epiloom.operators.raster.rasterise import paint_districts
 from epiloom.operators.raster.warp import DEFAULT_WARP, Warp
-from epiloom.operators.revisions import current_scores
-from epiloom.operators.risk import map_layer, raised_alerts
+from epiloom.operators.risk import current_scores, map_layer, raised_alerts
 from epiloom.runtime import materialise
 from epiloom.sources.geojson import feature_text, write_feature_lines
 from epiloom.sources.storage import replace_week, replace_where, small_table, store

@@ -54,6 +54,7 @@ class BoxTree:
             self.complete[node] = self.complete[left] & self.complete[right]
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf to which the cuts send each point. A missing coordinate counts as below every cut."""
         return self._descend(len(points), lambda rows, nodes: points[rows, self.axis[nodes]] > self.cut[nodes])
 
     def promising_leaf(self, points: np.ndarray, needs: np.ndarray) -> np.ndarray:

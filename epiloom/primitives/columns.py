@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
+    """The names of the integer, floating-point and decimal columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 

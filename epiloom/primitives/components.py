@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.skew import salted_join
+from epiloom.primitives.skew import salted_join
 from epiloom.runtime import materialise
 
 

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.domain import SCORE_KEY
-from epiloom.operators.columns import nan_as_null
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Each key's row of the greatest ``version``. Rows equal in key and version must be copies.
@@ -18,8 +15,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     others = [name for name in rows.columns if name not in (*keys, version)]
     chosen = [F.max_by(name, version).alias(name) for name in others]
     return rows.groupBy(*keys).agg(F.max(version).alias(version), *chosen).select(*rows.columns)
-
-
-def current_scores(scores: DataFrame) -> DataFrame:
-    """The highest revision of each published score, even if that revision has no value."""
-    return nan_as_null(latest_per_key(scores, SCORE_KEY, "revision"))

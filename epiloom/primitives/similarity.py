@@ -16,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from epiloom.operators.box_tree import BoxTree, nearest_points
-from epiloom.operators.skew import add_salt
+from epiloom.primitives.box_tree import BoxTree, nearest_points
+from epiloom.primitives.skew import add_salt
 from epiloom.runtime import materialise, task_count
 
 # What one search task holds in memory. The limit on regions bounds the sample and the broadcast tree; regions

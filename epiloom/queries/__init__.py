@@ -2,6 +2,5 @@
 
 Each binds operators or a job to the source tables in a data folder. Queries that store something write to a
 new folder in the cluster's shared folder; call the job in ``epiloom.plans`` to choose the place. Where plain SQL
-can state a query's result, a ``*_SQL`` constant beside it does so, in DuckDB's dialect and by the most direct
-method. The tests compare the two.
+can state a query's result, ``sql/<module>/<query>.sql`` does so, and the tests compare the two.
 """

@@ -13,9 +13,8 @@ from epiloom.operators.metrics import (
     scored_samples,
     with_outcomes,
 )
-from epiloom.operators.revisions import current_scores
+from epiloom.operators.risk import current_scores
 from epiloom.operators.targets import cases_ahead, outbreaks_ahead
-from epiloom.queries.sql_fragments import CURRENT_SCORES, DISEASE_SERIES, DISEASE_WEEKS, clipped, each
 from epiloom.sources.tables import read_table, read_tables
 
 
@@ -29,99 +28,82 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each disease's cases and incidence 4, 8 and 12 rows after every district-week."""
-    return cases_ahead(read_table(spark, data_dir, "district_weeks"))
-
+    """Each disease's cases and incidence 4, 8 and 12 rows after every district-week.
 
-HORIZON_TARGETS_SQL = f"""
-    SELECT ubigeo, disease, epi_week_start,
-        {each("lead(cases, {0}) OVER series AS cases_t{0}", HORIZONS_WEEKS)},
-        {each("lead(rate, {0}) OVER series AS incidence_t{0}", HORIZONS_WEEKS)}
-    FROM (SELECT *, {clipped("cases / nullif(population, 0) * 100000", 0)} AS rate FROM {DISEASE_WEEKS})
-    {DISEASE_SERIES}"""
+    One row per district, disease and week. These are what the regressors learn; they are null beyond the end of a
+    series.
+    """
+    return cases_ahead(read_table(spark, data_dir, "district_weeks"))
 
 
 def outbreak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each disease reaches the district's outbreak threshold 4, 8 and 12 rows after every week."""
+    """Whether each disease reaches the district's outbreak threshold 4, 8 and 12 rows after every week.
+
+    One row per district, disease and week. The threshold is the district's own 90th percentile, so an outbreak is
+    unusual for that place, whatever its size.
+    """
     labels = [f"label_t{horizon}" for horizon in HORIZONS_WEEKS]
     return outbreaks_ahead(read_table(spark, data_dir, "district_weeks")).select(*SCORE_KEY, "threshold", *labels)
 
 
-OUTBREAK_LABELS_SQL = f"""
-    SELECT ubigeo, disease, epi_week_start, tenths / 10 AS threshold,
-        {each("(10 * lead(cases, {0}) OVER series >= tenths)::INT AS label_t{0}", HORIZONS_WEEKS)}
-    FROM {DISEASE_WEEKS} {DISEASE_SERIES}"""
-
-
 def spatial_block_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five cross-validation folds of the panel, made of whole 50 km blocks."""
+    """Five cross-validation folds of the panel, made of whole 50 km blocks.
+
+    One row per panel row. Nearby districts share outbreaks, so testing on a place that was also trained on would
+    flatter a model. A code without a boundary has no fold.
+    """
     return add_spatial_folds(_panel_keys(spark, data_dir), read_table(spark, data_dir, "districts"))
 
 
 def random_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five shuffled folds of the panel's rows, for when no centres are known."""
+    """Five shuffled folds of the panel's rows, for when no centres are known.
+
+    A row's fold depends only on its key and the seed.
+    """
     return _panel_keys(spark, data_dir).withColumn("fold", random_fold())
 
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel's split into training weeks and its latest six months."""
-    return add_temporal_split(_panel_keys(spark, data_dir))
-
-
-TEMPORAL_HOLDOUT_SQL = """
-    SELECT ubigeo, epi_week_start, (max(epi_week_start) OVER () - INTERVAL 6 MONTH)::DATE AS cutoff,
-        if(epi_week_start > cutoff, 'holdout', 'train') AS split
-    FROM district_weeks"""
-
-_OUTCOMES = f"""(
-    FROM {CURRENT_SCORES}
-    JOIN ({OUTBREAK_LABELS_SQL}) USING (ubigeo, disease, epi_week_start)
-    JOIN ({HORIZON_TARGETS_SQL}) USING (ubigeo, disease, epi_week_start)
-    WHERE cases_t4 IS NOT NULL)"""
-
-SCORED_SAMPLES_SQL = f"""
-    SELECT ubigeo, disease, epi_week_start, risk_score AS score, label_t4 AS label
-    FROM {_OUTCOMES} WHERE risk_score IS NOT NULL"""
-
+    """The panel's split into training weeks and its latest six months.
 
-def _skill(groups: str) -> str:
-    """The ROC area comes from the rank sum of the positives, and precision from each positive's own rank."""
-    return f"""
-        SELECT {groups}, count(*) AS n_samples, sum(label)::BIGINT AS n_positive,
-            (sum(label * mid_rank) - n_positive * (n_positive + 1) / 2)
-                / nullif(n_positive * (n_samples - n_positive), 0) AS auc_roc,
-            if(n_positive < n_samples, avg(hit_rate) FILTER (label = 1), NULL) AS average_precision,
-            avg(pow(score - label, 2)) AS brier
-        FROM (
-            SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
-                avg(label) OVER (PARTITION BY {groups} ORDER BY score DESC) AS hit_rate
-            FROM ({SCORED_SAMPLES_SQL}) WINDOW rising AS (PARTITION BY {groups} ORDER BY score))
-        GROUP BY {groups}"""
+    One row per panel row. The cutoff is the same for all districts, so no held-out week comes before a training
+    week.
+    """
+    return add_temporal_split(_panel_keys(spark, data_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact ROC area, average precision and Brier score of each disease's published scores."""
-    return ranking_metrics(_samples(spark, data_dir), ["disease"])
+    """The exact ROC area, average precision and Brier score of each disease's published scores.
 
-
-CLASSIFICATION_METRICS_SQL = _skill("disease")
+    Each current score is set against whether an outbreak followed four rows later. The two ranking metrics are null
+    for a disease with only one kind of outcome.
+    """
+    return ranking_metrics(_samples(spark, data_dir), ["disease"])
 
 
 def weekly_skill_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published scores' skill week by week, with the ROC area to within 0.01."""
-    return approximate_skill(_samples(spark, data_dir), ["disease", WEEK])
-
+    """The published scores' skill week by week, with the ROC area to within 0.01.
 
-EXACT_WEEKLY_SKILL_SQL = f"SELECT * EXCLUDE (average_precision) FROM ({_skill('disease, epi_week_start')})"
+    One row per disease and week, which shows a model's decay sooner than the pooled metrics do. Counts and the
+    Brier score are exact.
+    """
+    return approximate_skill(_samples(spark, data_dir), ["disease", WEEK])
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each disease's sigmoid from published score to outbreak probability, and what it gains in Brier score."""
+    """Each disease's sigmoid from published score to outbreak probability, and what it gains in Brier score.
+
+    A model can rank well and still be too sure or too timid, which matters because alert levels are fixed
+    thresholds. A disease with one kind of outcome, or one score, has no row.
+    """
     return calibration_report(_samples(spark, data_dir), "disease")
 
 
 def case_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean absolute error of the published case forecasts, by disease and model run."""
+    """The mean absolute error of the published case forecasts, by disease and model run.
+
+    Each current forecast is set against the count four rows later. A run that the log does not know has no version.
+    """
     feed, panel, runs = read_tables(spark, data_dir, "risk_scores", "district_weeks", "model_runs")
     outcomes = with_outcomes(current_scores(feed), panel)
     errors = absolute_error(outcomes, ["disease", "run_id"], "expected_cases", "actual_cases")
@@ -129,24 +111,10 @@ def case_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("disease", "run_id", "model_version", "n_samples", "mae")
 
 
-CASE_FORECAST_ERROR_SQL = f"""
-    SELECT o.disease, run_id, model_version, count(*) AS n_samples, avg(abs(expected_cases - cases_t4)) AS mae
-    FROM {_OUTCOMES} o LEFT JOIN model_runs USING (run_id) WHERE expected_cases IS NOT NULL GROUP BY ALL"""
-
-
 def alert_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits, false alarms and misses at each alert threshold, by disease and region."""
+    """Hits, false alarms and misses at each alert threshold, by disease and region.
+
+    It shows what each level costs in false alarms and how many outbreaks it catches, for choosing thresholds.
+    """
     placed = _samples(spark, data_dir).join(read_table(spark, data_dir, "districts"), DISTRICT)
     return alert_outcomes(placed, ["disease", "region"])
-
-
-ALERT_SKILL_SQL = f"""
-    SELECT disease, region, alert_level,
-        count(*) FILTER (raised AND label = 1) AS hits, count(*) FILTER (raised AND label = 0) AS false_alarms,
-        count(*) FILTER (NOT raised AND label = 1) AS misses, count(*) FILTER (NOT raised AND label = 0) AS quiet,
-        hits / nullif(hits + false_alarms, 0) AS precision, hits / nullif(hits + misses, 0) AS recall
-    FROM (
-        SELECT *, unnest(['warning', 'alert', 'critical']) AS alert_level,
-            unnest([score >= 0.4, score >= 0.65, score >= 0.8]) AS raised
-        FROM ({SCORED_SAMPLES_SQL}) JOIN (SELECT ubigeo, region FROM districts) USING (ubigeo))
-    GROUP BY disease, region, alert_level"""

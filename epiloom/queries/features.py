@@ -1,6 +1,6 @@
 """Panel features and the composite risk index."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from epiloom.domain import PANEL_KEY
 from epiloom.functions.alerts import alert_level, strongest_driver_names
 from epiloom.operators.features import (
-    CASE_FEATURE_PREFIXES,
     add_case_features,
     add_climate_features,
     add_landuse_features,
@@ -17,7 +16,6 @@ from epiloom.operators.features import (
 from epiloom.operators.risk import latest_week, riskiest_districts
 from epiloom.operators.risk_index import RAW_SCORES, score_panel, weighted_components
 from epiloom.plans.feature_runs import build_feature_matrix, run_disease_features, update_feature_week
-from epiloom.queries.sql_fragments import PANEL, PANEL_MEASURES, SERIES_WINDOWS, clipped, each, known, level
 from epiloom.runtime import new_work_folder
 from epiloom.sources.tables import read_table, read_tables, table_path
 
@@ -28,144 +26,70 @@ def _added_by(add: Callable[[DataFrame], DataFrame], spark: SparkSession, data_d
     return add(panel).drop(*set(panel.columns) - set(PANEL_KEY))
 
 
-def _lags(value: str, prefix: str) -> str:
-    return each(f"lag({value}, {{0}}) OVER series AS {prefix}_lag{{0}}w", (1, 2, 4, 8))
-
-
-def _standardised(value: str, over: str = "district") -> str:
-    return f"({value} - avg({value}) OVER {over}) / (stddev_samp({value}) OVER {over} + 1e-9)"
-
-
-def _trailing(aggregate: str, rows: int) -> str:
-    return f"{aggregate} OVER (series ROWS {rows - 1} PRECEDING)"
-
-
-_NUMBERED_PANEL = f"""(
-    SELECT *, row_number() OVER series AS place, last_value(surface_water_km2 IGNORE NULLS) OVER series AS water
-    FROM {PANEL} {SERIES_WINDOWS})"""
-
-
 def climate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature and rain lags, cumulative rain, anomaly, dry spells and vapour pressure deficit."""
-    return _added_by(add_climate_features, spark, data_dir)
-
+    """Temperature and rain lags, cumulative rain, anomaly, dry spells and vapour pressure deficit.
 
-_CLIMATE = f"""
-    {_lags("temp_mean_c", "temp_mean")}, {_lags("precip_mm", "precip")},
-    {_trailing("sum(precip_mm)", 2)} AS precip_cumul_15d,
-    {_trailing("sum(precip_mm)", 4)} AS precip_cumul_30d,
-    {_trailing("sum(precip_mm)", 8)} AS precip_cumul_60d,
-    {_standardised("temp_mean_c")} AS temp_anomaly_z,
-    place - coalesce(max(place) FILTER (precip_mm IS NULL OR precip_mm >= 5) OVER series, 0) AS dry_spell_weeks,
-    {clipped("0.6108 * exp(17.27 * temp_mean_c / (temp_mean_c + 237.3)) * (1 - humidity_pct / 100)", 0)} AS vpd_kpa"""
-
-CLIMATE_FEATURES_SQL = f"SELECT ubigeo, epi_week_start, {_CLIMATE} FROM {_NUMBERED_PANEL} {SERIES_WINDOWS}"
+    One row per panel row. Vectors take weeks to breed, so it is the weather of the past weeks that tells most about
+    coming cases.
+    """
+    return _added_by(add_climate_features, spark, data_dir)
 
 
 def satellite_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vegetation trend and anomalies, surface-water change and cumulative forest loss."""
-    return _added_by(add_satellite_features, spark, data_dir)
+    """Vegetation trend and anomalies, surface-water change and cumulative forest loss.
 
-
-_SATELLITE = f"""
-    CASE WHEN place > 1 AND {_trailing("count(ndvi_mean)", 4)} = least(place, 4)
-        THEN {_trailing("regr_slope(ndvi_mean, place)", 4)} END AS ndvi_trend_4w,
-    {_standardised("ndvi_mean")} AS ndvi_anomaly_z,
-    {_standardised("lst_day_c")} AS lst_anomaly_z,
-    lag(surface_water_km2, 4) OVER series AS water_area_lag4w,
-    {clipped(known("100 * (water / lag(water, 4) OVER series - 1)"), -100, 1000)} AS water_area_change_pct,
-    {_trailing("sum(deforestation_ha)", 24)} AS defor_cumul_24w"""
-
-SATELLITE_FEATURES_SQL = f"SELECT ubigeo, epi_week_start, {_SATELLITE} FROM {_NUMBERED_PANEL} {SERIES_WINDOWS}"
+    One row per panel row. They describe how the vectors' habitat is changing: greener, warmer, wetter or newly
+    cleared.
+    """
+    return _added_by(add_satellite_features, spark, data_dir)
 
 
 def epi_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case lags, incidence and moving averages for dengue, malaria and leptospirosis."""
-    return _added_by(add_case_features, spark, data_dir)
-
-
-def _cases(prefixes: Mapping[str, str]) -> str:
-    rate = clipped("{1} / nullif(population, 0) * 100000", 0)
-    columns = f"""
-        {each("lag({{1}}, {0}) OVER series AS {{0}}_cases_lag{0}w", (1, 2, 4, 8))},
-        {rate} AS {{0}}_incidence_100k,
-        lag({rate}, 4) OVER series AS {{0}}_incidence_lag4w,
-        {_trailing("avg({1})", 4)} AS {{0}}_cases_ma4w"""
-    return each(columns, prefixes.items())
+    """Case lags, incidence and moving averages for dengue, malaria and leptospirosis.
 
-
-EPI_FEATURES_SQL = f"SELECT ubigeo, epi_week_start, {_cases(CASE_FEATURE_PREFIXES)} FROM {PANEL} {SERIES_WINDOWS}"
+    One row per panel row. Incidence is per 100,000 people, so that districts of any size compare, and null where
+    nobody lives.
+    """
+    return _added_by(add_case_features, spark, data_dir)
 
 
 def landuse_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest-farm edge index, human pressure and social vulnerability."""
-    return _added_by(add_landuse_features, spark, data_dir)
-
-
-_VULNERABILITY = f"""(
-    0.35 * {_standardised("poverty_pct", "()")} - 0.30 * {_standardised("water_access_hh_pct", "()")}
-    - 0.20 * {_standardised("literacy_pct", "()")} + 0.15 * {_standardised("dist_healthcare_km", "()")})"""
-
-_LANDUSE = f"""
-    {clipped("forest_cover_pct * agri_pct / 100", 0, 100)} AS eco_edge_index,
-    0.4 * agri_pct + 0.4 * mining_pct + 0.2 * {clipped("100 - forest_cover_pct", 0, 100)} AS anthropogenic_pressure,
-    {clipped(_VULNERABILITY, -3, 3)} AS social_vulnerability"""
+    """The forest-farm edge index, human pressure and social vulnerability.
 
-LANDUSE_FEATURES_SQL = f"SELECT ubigeo, epi_week_start, {_LANDUSE} FROM {PANEL}"
-
-
-def scaled_scores_sql(components: Sequence[str]) -> str:
-    low, high = "quantile_cont({0}_raw, 0.02) OVER ()", "quantile_cont({0}_raw, 0.98) OVER ()"
-    return each(clipped(f"({{0}}_raw - {low}) / ({high} - {low} + 1e-9)", 0, 1) + " AS {0}_score", components)
-
-
-def scored_panel_sql(prefixes: Mapping[str, str] = CASE_FEATURE_PREFIXES, until: str = "9999-12-31") -> str:
-    """The panel up to a date with all features, raw scores, scores and the index."""
-    return f"""(
-        SELECT *, 0.30 * climate_score + 0.25 * habitat_score + 0.25 * epi_score + 0.20 * social_score AS risk_index
-        FROM (
-            SELECT *, {scaled_scores_sql(("climate", "habitat", "epi", "social"))}
-            FROM (
-                SELECT *,
-                    list_avg([temp_anomaly_z, precip_cumul_30d, vpd_kpa]) AS climate_raw,
-                    list_avg([water_area_lag4w, defor_cumul_24w, eco_edge_index]) AS habitat_raw,
-                    list_avg([{each("{0}_incidence_100k, {0}_cases_ma4w", prefixes)}]) AS epi_raw,
-                    social_vulnerability AS social_raw
-                FROM (
-                    SELECT * EXCLUDE (place, water), {_CLIMATE}, {_SATELLITE}, {_cases(prefixes)}, {_LANDUSE}
-                    FROM {_NUMBERED_PANEL} WHERE epi_week_start <= DATE '{until}' {SERIES_WINDOWS}))))"""
-
-
-_SCORES = "climate_score, habitat_score, epi_score, social_score, risk_index"
+    One row per panel row. Vulnerability weighs poverty, piped water, literacy and distance to care against the
+    whole table. A missing input makes its feature null.
+    """
+    return _added_by(add_landuse_features, spark, data_dir)
 
 
 def composite_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four component scores and the risk index of every district and week."""
-    return score_panel(read_table(spark, data_dir, "district_weeks")).drop(*RAW_SCORES)
-
+    """The four component scores and the risk index of every district and week.
 
-COMPOSITE_RISK_INDEX_SQL = f"SELECT ubigeo, epi_week_start, {_SCORES} FROM {scored_panel_sql()}"
+    Climate, habitat, case burden and social vulnerability are each scaled to 0..1 between their exact 2nd and 98th
+    percentiles, and weighted 0.30, 0.25, 0.25 and 0.20. The index needs no model, and is null if any score is.
+    """
+    return score_panel(read_table(spark, data_dir, "district_weeks")).drop(*RAW_SCORES)
 
 
 def risk_index_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk index with its raw scores, scaled by percentiles from a one-pass sketch."""
+    """The risk index with its raw scores, scaled by percentiles from a one-pass sketch.
+
+    The ends of the scale are within 0.01% of the rows of the exact ones. It saves the further passes of
+    ``composite_risk_index`` on a very large panel.
+    """
     return score_panel(read_table(spark, data_dir, "district_weeks"), exact=False)
 
 
 def top_risk_districts(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The districts with the highest risk index in the latest week."""
+    """The districts with the highest risk index in the latest week.
+
+    They are numbered from 1, with name, region and alert level. There is no minimum risk, so the list says where to
+    look first even in a quiet week.
+    """
     panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
     return riskiest_districts(score_panel(panel), districts, latest_week(panel), count)
 
 
-TOP_RISK_DISTRICTS_SQL = f"""
-    SELECT row_number() OVER (ORDER BY round(risk_index, 9) DESC, ubigeo) AS position,
-        ubigeo, district_name, region, epi_week_start, risk_index, {level("risk_index")} AS alert_level
-    FROM {scored_panel_sql()} LEFT JOIN districts USING (ubigeo)
-    WHERE epi_week_start = (SELECT max(epi_week_start) FROM district_weeks) AND risk_index IS NOT NULL
-    QUALIFY position <= 10"""
-
-
 def risk_index_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district-week whose risk index reaches an alert level, with the components that add most to it."""
     scored = score_panel(read_table(spark, data_dir, "district_weeks"))
@@ -181,45 +105,36 @@ def risk_index_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("alert_level").isNotNull())
 
 
-RISK_INDEX_ALERTS_SQL = f"""
-    SELECT ubigeo, epi_week_start, risk_index, {level("risk_index")} AS alert_level,
-        list_transform(list_sort([
-            {{'part': -0.30 * climate_score, 'name': 'climate_score'}},
-            {{'part': -0.25 * habitat_score, 'name': 'habitat_score'}},
-            {{'part': -0.25 * epi_score, 'name': 'epi_score'}},
-            {{'part': -0.20 * social_score, 'name': 'social_score'}}])[1:3], lambda entry: entry.name) AS top_drivers
-    FROM {scored_panel_sql()} WHERE risk_index >= 0.4"""
-
-
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with every feature, hot-spot statistics and the index, without each district's first row."""
+    """The panel with every feature, hot-spot statistics and the index, without each district's first row.
+
+    This is the table to explore or to train further models on. A code without a boundary keeps its rows, with null
+    hot-spot columns.
+    """
     return build_feature_matrix(*read_tables(spark, data_dir, "district_weeks", "districts"))
 
 
 def single_disease_feature_run(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
-    """One disease's feature table, as stored and validated by ``run_disease_features``."""
+    """One disease's feature table, as stored and validated by ``run_disease_features``.
+
+    One row per panel row, with all its columns. Case features and the index's case burden come from that disease
+    alone.
+    """
     output_dir = new_work_folder(spark, "features")
     return run_disease_features(spark, table_path(data_dir, "district_weeks"), output_dir, disease)
 
 
-SINGLE_DISEASE_FEATURE_RUN_SQL = f"""
-    SELECT * EXCLUDE ({each("{0}", RAW_SCORES)}) FROM {scored_panel_sql({"dengue": "dengue_cases"})}"""
-
-
 def feature_week_update(
     spark: SparkSession, data_dir: str, weeks: Sequence[str] = ("2024-W09", "2024-W10", "2024-W10")
 ) -> DataFrame:
-    """The features in a new table after updating some weeks in turn. A week that comes again replaces itself."""
+    """The features in a new table after updating some weeks in turn. A week that comes again replaces itself.
+
+    Each week is computed from the history up to it, so a stored row holds what was known at the time and never
+    changes afterwards.
+    """
     folder = new_work_folder(spark, "feature-table")
 
     def update_in_turn(panel: DataFrame) -> DataFrame:
         return [update_feature_week(panel, folder, week) for week in weeks][-1]
 
     return _added_by(update_in_turn, spark, data_dir)
-
-
-FEATURE_WEEK_UPDATE_SQL = " UNION ALL ".join(
-    f"""SELECT * EXCLUDE ({each("{0}", [*RAW_SCORES, *PANEL_MEASURES])})
-        FROM {scored_panel_sql(until=day)} WHERE epi_week_start = DATE '{day}'"""
-    for day in ("2024-02-26", "2024-03-04")
-)

@@ -39,9 +39,6 @@ from epiloom.plans.training import (
     train_scoring_pairs,
 )
 from epiloom.plans.weekly_refresh import publish_explained_scores, refresh_week
-from epiloom.queries.evaluation import OUTBREAK_LABELS_SQL
-from epiloom.queries.features import scored_panel_sql
-from epiloom.queries.sql_fragments import each
 from epiloom.runtime import materialise, new_work_folder
 from epiloom.sources.geojson import check_features, usable_features
 from epiloom.sources.storage import small_table
@@ -67,19 +64,21 @@ def _panel_and_districts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def training_matrix(spark: SparkSession, data_dir: str, features: Sequence[str] = AUDIT_FEATURES) -> DataFrame:
-    """The design matrix for dengue outbreaks four rows ahead: chosen features, missing as 0, and the label."""
+    """The design matrix for dengue outbreaks four rows ahead: chosen features, missing as 0, and the label.
+
+    One row per panel row whose outcome is known. ``features`` is an array in the order of the list, which must not
+    be empty.
+    """
     columns = feature_array(features).alias("features"), target("dengue", 4).alias("outbreak_label")
     return add_panel_features(_panel(spark, data_dir)).select(*PANEL_KEY, *columns).dropna(subset="outbreak_label")
 
 
-TRAINING_MATRIX_SQL = f"""
-    SELECT ubigeo, epi_week_start, [{each("coalesce({0}, 0)", AUDIT_FEATURES)}] AS features, label_t4 AS outbreak_label
-    FROM {scored_panel_sql()} JOIN ({OUTBREAK_LABELS_SQL}) USING (ubigeo, epi_week_start)
-    WHERE disease = 'dengue' AND label_t4 IS NOT NULL"""
-
-
 def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
-    """Every trial of a search for the outbreak classifier's settings, with its ROC area on each spatial fold."""
+    """Every trial of a search for the outbreak classifier's settings, with its ROC area on each spatial fold.
+
+    One row per trial. All trials use the same five folds of 50 km blocks, and ``is_best`` marks the first with the
+    highest mean.
+    """
     plan = TrainingPlan(budget=budget)
     samples = labelled_samples(*_panel_and_districts(spark, data_dir), plan)
     search = search_settings(plan.training_set(samples), budget.draw_settings())
@@ -97,21 +96,32 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = Q
 
 
 def train_outbreak_ensemble(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
-    """Train and store the dengue outbreak classifiers, and return the out-of-fold probabilities."""
+    """Train and store the dengue outbreak classifiers, and return the out-of-fold probabilities.
+
+    One row per labelled week of a known district, scored by the tuned model that did not see its fold. The job also
+    calibrates and saves both models, writes the feature importances and logs the run.
+    """
     plan = TrainingPlan(budget=budget)
     trained = train_ensemble(*_panel_and_districts(spark, data_dir), new_work_folder(spark, "models"), plan)
     return trained.out_of_fold.withColumnsRenamed({"label": "outbreak_label", "score": "oof_probability"})
 
 
 def train_case_ensemble(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
-    """Train and store the dengue case-count regressors, and return the out-of-fold predictions."""
+    """Train and store the dengue case-count regressors, and return the out-of-fold predictions.
+
+    One row per week of a known district whose count four rows later is plausible, predicted by the tuned model that
+    did not see its fold.
+    """
     plan = TrainingPlan(task=REGRESSION, budget=budget)
     trained = train_ensemble(*_panel_and_districts(spark, data_dir), new_work_folder(spark, "models"), plan)
     return trained.out_of_fold.withColumnsRenamed({"label": "cases_t4", "score": "oof_prediction"})
 
 
 def train_all_models(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
-    """Train and register a classifier for every disease and horizon, and return their out-of-fold metrics."""
+    """Train and register a classifier for every disease and horizon, and return their out-of-fold metrics.
+
+    One row per model. Side by side they show which diseases can be foreseen, and how far ahead.
+    """
     runs = train_classifier_grid(*_panel_and_districts(spark, data_dir), new_work_folder(spark, "models"), settings)
     return runs.select("disease", "horizon_weeks", "n_samples", "n_positive", "oof_auc_roc", "oof_auc_pr", "oof_brier")
 
@@ -119,7 +129,11 @@ def train_all_models(spark: SparkSession, data_dir: str, settings: TreeSettings
 def ensemble_score(
     spark: SparkSession, data_dir: str, disease: str = "dengue", horizon: int = 4, budget: Budget = QUICK_SCORING
 ) -> DataFrame:
-    """Train and save a calibrated pair of classifiers, load it back, and score the whole panel with it."""
+    """Train and save a calibrated pair of classifiers, load it back, and score the whole panel with it.
+
+    One row per panel row, labelled or not. ``risk_score`` is 0.6 times the tuned model's probability plus 0.4 times
+    the fixed one's.
+    """
     models_dir = new_work_folder(spark, "models")
     rows = train_scoring_pairs(_panel(spark, data_dir), models_dir, [disease], [horizon], budget)[disease, horizon]
     pair = load_models(spark, model_dir(models_dir, disease, horizon))
@@ -135,7 +149,11 @@ def weekly_refresh(
     horizons: Sequence[int] = HORIZONS_WEEKS,
     budget: Budget = QUICK_SCORING,
 ) -> DataFrame:
-    """Train models on the history up to a week, then run the weekly job for it and return its scores."""
+    """Train models on the history up to a week, then run the weekly job for it and return its scores.
+
+    One row per district, disease and horizon. At four weeks, ``new_alert`` says that the level is above the one
+    published for the week before.
+    """
     panel, published = read_tables(spark, data_dir, "district_weeks", "risk_scores")
     folder = new_work_folder(spark, "weekly-refresh")
     train_scoring_pairs(history_until(panel, week), f"{folder}/models", diseases, horizons, budget)
@@ -160,7 +178,11 @@ def explained_risk_scores(
 
 
 def holdout_backtest(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
-    """Dengue outbreak probabilities for the latest six months, from a model of the time before them."""
+    """Dengue outbreak probabilities for the latest six months, from a model of the time before them.
+
+    One row per held-out week whose outcome is known. Unlike cross-validation, this tests what a model would really
+    have foreseen.
+    """
     predicted = backtest(_panel(spark, data_dir), "dengue", 4, settings)
     return predicted.withColumnsRenamed({"label": "outbreak_label", "score": "probability"})
 
@@ -168,7 +190,11 @@ def holdout_backtest(spark: SparkSession, data_dir: str, settings: TreeSettings
 def feature_attribution(
     spark: SparkSession, data_dir: str, features: Sequence[str] = AUDIT_FEATURES, settings: TreeSettings = QUICK_TREES
 ) -> DataFrame:
-    """Each feature's Shapley contribution to the dengue outbreak margin of every district and week."""
+    """Each feature's Shapley contribution to the dengue outbreak margin of every district and week.
+
+    One row per panel row and feature. For each panel row, ``base_value`` and the contributions add up to the
+    model's ``margin``.
+    """
     rows = add_panel_features(_panel(spark, data_dir))
     samples = materialise(rows.select(*PANEL_KEY, *features, target("dengue", 4).alias("label")))
     booster = fit_booster(merge_samples(samples, features), settings)
@@ -198,14 +224,22 @@ def district_forecast(
     horizon: int = 4,
     settings: TreeSettings = QUICK_FORECAST_TREES,
 ) -> DataFrame:
-    """Each known district's outbreak probability with intervals, and its expected cases, for the coming weeks."""
+    """Each known district's outbreak probability with intervals, and its expected cases, for the coming weeks.
+
+    One row per district and week after its latest one. The 80% and 95% intervals come from the errors on held-out
+    rows.
+    """
     return _named_forecasts(spark, data_dir, [disease], horizon, settings)
 
 
 def forecast_request_answers(
     spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_FORECAST_TREES
 ) -> DataFrame:
-    """The answer to every valid forecast request for a known district, each with its own disease and horizon."""
+    """The answer to every valid forecast request for a known district, each with its own disease and horizon.
+
+    One row per request and week ahead. All districts are forecast once, and the requests then look their answers
+    up.
+    """
     forecasts = materialise(_named_forecasts(spark, data_dir, DISEASES, MAX_HORIZON_WEEKS, settings))
     return answer_forecast_requests(read_table(spark, data_dir, "api_requests"), forecasts)
 
@@ -213,12 +247,19 @@ def forecast_request_answers(
 def stacked_risk_model(
     spark: SparkSession, data_dir: str, disease: str = "dengue", settings: TreeSettings = QUICK_TREES
 ) -> DataFrame:
-    """Outbreak risk at 4, 8 and 12 weeks from three base models and a learnt blend of them."""
+    """Outbreak risk at 4, 8 and 12 weeks from three base models and a learnt blend of them.
+
+    One row per week of a known district and horizon. Every score comes from models that have not seen the
+    district's fold.
+    """
     return stack_models(*_panel_and_districts(spark, data_dir), disease, settings)
 
 
 def sequence_case_forecast(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
-    """Cases 4, 8 and 12 weeks ahead, with 80% intervals, from a convolutional network over each series."""
+    """Cases 4, 8 and 12 weeks ahead, with 80% intervals, from a convolutional network over each series.
+
+    One row per district, origin week and horizon. Origins are the held-out months and each district's latest week.
+    """
     return forecast_case_series(_panel(spark, data_dir), disease)
 
 
@@ -228,12 +269,20 @@ def sequence_forecast_skill(spark: SparkSession, data_dir: str, disease: str = "
 
 
 def geographically_weighted_regression(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
-    """The local effects of climate and land use on incidence around every district."""
+    """The local effects of climate and land use on incidence around every district.
+
+    One row per district, from a regression that weighs its 30 nearest districts by distance. Mapping an effect
+    shows where that factor matters.
+    """
     return fit_local_regressions(*_panel_and_districts(spark, data_dir), disease)
 
 
 def vector_habitat_suitability(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
-    """How well every 1 km cell of land suits disease vectors in each season."""
+    """How well every 1 km cell of land suits disease vectors in each season.
+
+    It is learnt from where vectors were sighted, and from the weather, vegetation, height and land cover there.
+    Scores rank the cells; they are not chances.
+    """
     headers, tiles, districts = read_tables(spark, data_dir, "rasters", "raster_tiles", "districts")
     raw = read_table(spark, data_dir, "map_features")
     cells = habitat_cells(headers, tiles, districts, usable_features(check_features(raw)))

@@ -3,24 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, PANEL_KEY, PHYSICAL_RANGES, WEEK
+from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, PANEL_KEY, WEEK
 from epiloom.functions.numeric import add_up
 from epiloom.functions.weeks import week_label
-from epiloom.operators.columns import nan_as_null, numeric_columns
 from epiloom.operators.impute import impute
 from epiloom.operators.impute.carry import apply_gap_policy, missing_after_carrying, model_opening_gaps
 from epiloom.operators.impute.donors import find_donors
 from epiloom.operators.quality import check_completeness, check_ranges, judge_groups, summarise_panel
-from epiloom.queries.sql_fragments import PANEL, PANEL_MEASURES, SERIES_WINDOWS, each
+from epiloom.primitives.columns import nan_as_null, numeric_columns
 from epiloom.sources.storage import work_table
 from epiloom.sources.tables import read_table
 
-_CELLS = f"(FROM {PANEL} UNPIVOT INCLUDE NULLS (value FOR column_name IN ({each('{0}', PANEL_MEASURES)})))"
-
-_RANGES = f"""(
-    VALUES {each("('{0}', {1}::DOUBLE, {2}::DOUBLE)", [(name, *limits) for name, limits in PHYSICAL_RANGES.items()])}
-) ranges(column_name, low, high)"""
-
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "district_weeks")
@@ -35,149 +28,94 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_panel(_panel(spark, data_dir))
 
 
-PANEL_SUMMARY_SQL = """
-    SELECT count(*) AS row_count, (SELECT count(*) FROM (DESCRIBE district_weeks)) AS column_count,
-        count(DISTINCT ubigeo) AS district_count
-    FROM district_weeks"""
-
-
 def completeness_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every panel column's missing share, flagged if it is above 5%. If strict, a flag is an error."""
-    return check_completeness(_panel(spark, data_dir), strict=strict)
-
+    """Every panel column's missing share, flagged if it is above 5%. If strict, a flag is an error.
 
-_MISSING_IN_COLUMN = """
-    SELECT '{0}' AS column_name, count(*) AS total_rows, count(*) - count({0}) AS missing_rows FROM panel"""
-
-COMPLETENESS_REPORT_SQL = f"""
-    WITH panel AS {PANEL}
-    SELECT *, missing_rows / total_rows AS missing_fraction, 20 * missing_rows > total_rows AS failed
-    FROM ({each(_MISSING_IN_COLUMN, [*PANEL_KEY, *PANEL_MEASURES], " UNION ALL ")})"""
+    One row per column, keys included. Null and NaN are missing; an impossible value is present, and is a matter for
+    ``range_violations``.
+    """
+    return check_completeness(_panel(spark, data_dir), strict=strict)
 
 
 def range_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The panel columns that hold physically impossible values. If strict, any such value is an error."""
-    return check_ranges(_panel(spark, data_dir), strict=strict)
-
+    """The panel columns that hold physically impossible values. If strict, any such value is an error.
 
-RANGE_VIOLATIONS_SQL = f"""
-    SELECT column_name, low, high, count(*) AS violations,
-        printf('%s: %d values outside [%.1f, %.1f]', column_name, count(*), low, high) AS message
-    FROM {_CELLS} JOIN {_RANGES} USING (column_name)
-    WHERE value < low OR value > high
-    GROUP BY column_name, low, high"""
+    One row per offending column, with its bounds, the number of values beyond them and a message for the log.
+    """
+    return check_ranges(_panel(spark, data_dir), strict=strict)
 
 
 def weekly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each week of the panel, taken alone, is complete and plausible enough to be scored."""
+    """Whether each week of the panel, taken alone, is complete and plausible enough to be scored.
+
+    One row per week, naming the columns that are more than 5% missing and those with impossible values. A table can
+    pass as a whole and still hide a week in which a source failed.
+    """
     verdicts = judge_groups(_panel(spark, data_dir), [WEEK])
     return verdicts.select(WEEK, week_label(WEEK).alias("week_label"), *verdicts.columns[1:])
 
 
-WEEKLY_VALIDATION_SQL = f"""
-    SELECT epi_week_start, strftime(epi_week_start, '%G-W%V') AS week_label, max(n) AS row_count,
-        coalesce(list(column_name ORDER BY column_name) FILTER (20 * missing > n), []) AS incomplete_columns,
-        coalesce(list(column_name ORDER BY column_name) FILTER (impossible > 0), []) AS violating_columns,
-        sum(impossible)::BIGINT AS violations,
-        bool_and(20 * missing <= n AND impossible = 0) AS passed
-    FROM (
-        SELECT epi_week_start, column_name, count(*) AS n, count(*) - count(value) AS missing,
-            count(*) FILTER (value < low OR value > high) AS impossible
-        FROM {_CELLS} LEFT JOIN {_RANGES} USING (column_name) GROUP BY ALL)
-    GROUP BY epi_week_start"""
-
-
 def impute_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with every numeric column carried forward four rows and backward one."""
-    return impute(_panel(spark, data_dir), "forward_fill")
+    """The panel with every numeric column carried forward four rows and backward one.
 
-
-_CARRIED = f"coalesce({{0}}, {each('lag({{0}}, {0}) OVER series', (1, 2, 3, 4))}, lead({{0}}) OVER series)"
-
-IMPUTE_FORWARD_FILL_SQL = f"""
-    SELECT ubigeo, epi_week_start, {each(_CARRIED + " AS {0}", PANEL_MEASURES)} FROM {PANEL} {SERIES_WINDOWS}"""
+    This is the cheapest way to fill, and the default. It never crosses districts, and it leaves the middle of a
+    long gap open.
+    """
+    return impute(_panel(spark, data_dir), "forward_fill")
 
 
 def residual_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each numeric column is missing before and after ``impute_forward_fill``."""
+    """How much of each numeric column is missing before and after ``impute_forward_fill``.
+
+    One row per column, each also with the mean remainder over all columns. A high remainder calls for one of the
+    model-based methods.
+    """
     panel = _panel(spark, data_dir)
     return missing_after_carrying(panel, numeric_columns(panel))
 
 
-RESIDUAL_MISSING_RATE_SQL = f"""
-    SELECT column_name, count(*) - count(value) AS missing_before, count(*) - count(filled) AS missing_after,
-        100 * missing_after / count(*) AS residual_pct, avg(residual_pct) OVER () AS overall_residual_pct
-    FROM (
-        SELECT *, {_CARRIED.format("value")} AS filled FROM {_CELLS}
-        WINDOW series AS (PARTITION BY ubigeo, column_name ORDER BY epi_week_start))
-    GROUP BY column_name"""
-
-
 def gap_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Climate and cases for every calendar week, with short gaps filled and long ones marked."""
+    """Climate and cases for every calendar week, with short gaps filled and long ones marked.
+
+    Absent weeks are added. Gaps of up to four weeks in climate and two in cases take the value before them.
+    ``excluded_diseases`` names the counts that are still missing, which a model must not learn from.
+    """
     flags = [f"{name}_imputed" for name in CLIMATE_COLUMNS]
     return apply_gap_policy(_panel(spark, data_dir)).select(
         *PANEL_KEY, "week_added", *CLIMATE_COLUMNS, *flags, *CASE_COLUMNS.values(), "excluded_diseases"
     )
 
 
-GAP_POLICY_SQL = f"""
-    WITH spine AS (
-        SELECT ubigeo, unnest(generate_series(min(epi_week_start), max(epi_week_start), INTERVAL 7 DAY))::DATE
-            AS epi_week_start
-        FROM district_weeks GROUP BY ubigeo),
-    runs AS (
-        SELECT *, count(value) OVER (PARTITION BY ubigeo, name ORDER BY epi_week_start) AS run
-        FROM (FROM spine LEFT JOIN (SELECT *, true AS delivered FROM {PANEL}) USING (ubigeo, epi_week_start))
-        UNPIVOT INCLUDE NULLS (value FOR name IN ({each("{0}", [*CLIMATE_COLUMNS, *CASE_COLUMNS.values()])}))),
-    cells AS (
-        SELECT *, value IS NULL AND count(*) FILTER (value IS NULL) OVER run > if(name LIKE '%cases', 2, 4) AS long,
-            CASE WHEN NOT long THEN max(value) OVER run END AS filled
-        FROM runs WINDOW run AS (PARTITION BY ubigeo, name, run))
-    SELECT ubigeo, epi_week_start, max(delivered) IS NULL AS week_added,
-        {each("max(filled) FILTER (name = '{0}') AS {0}", CLIMATE_COLUMNS)},
-        {each("max(long::INT) FILTER (name = '{0}') AS {0}_imputed", CLIMATE_COLUMNS)},
-        {each("(max(filled) FILTER (name = '{0}'))::BIGINT AS {0}", CASE_COLUMNS.values())},
-        coalesce(list(replace(name, '_cases', '') ORDER BY name) FILTER (name LIKE '%cases' AND filled IS NULL), [])
-            AS excluded_diseases
-    FROM cells GROUP BY ubigeo, epi_week_start"""
-
-
 def gap_policy_modelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``gap_policy``, with the short climate gaps that open a series filled by chained regression."""
+    """``gap_policy``, with the short climate gaps that open a series filled by chained regression.
+
+    After it, a climate value is null exactly where its ``_imputed`` flag marks a long gap.
+    """
     return model_opening_gaps(work_table(gap_policy(spark, data_dir)))
 
 
 def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each missing climate value with its five most similar donor rows in the whole panel, and their mean."""
+    """Each missing climate value with its five most similar donor rows in the whole panel, and their mean.
+
+    One row per missing cell. Rows are compared on the climate columns that both have, and the donors are the truly
+    nearest ones, listed from the nearest so that a filled value can be audited.
+    """
     return find_donors(_panel(spark, data_dir), CLIMATE_COLUMNS)
 
 
 def impute_knn_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The climate columns, filled from the five most similar weeks of the same district."""
-    return impute(_climate(spark, data_dir), "knn_by_district")
+    """The climate columns, filled from the five most similar weeks of the same district.
 
-
-IMPUTE_KNN_BY_DISTRICT_SQL = f"""
-    WITH cells AS (
-        FROM (SELECT *, [{each("{0}", CLIMATE_COLUMNS)}] AS v FROM {PANEL})
-        UNPIVOT INCLUDE NULLS (value FOR name IN ({each("{0}", CLIMATE_COLUMNS)}))),
-    nearest AS (
-        SELECT a.ubigeo, a.epi_week_start, a.name, b.value,
-            round(5 * list_avg([{each("pow(a.v[{0}] - b.v[{0}], 2)", range(1, 6))}]), 6) AS distance
-        FROM cells a JOIN cells b USING (ubigeo, name)
-        WHERE a.value IS NULL AND b.value IS NOT NULL AND distance IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY a.ubigeo, a.epi_week_start, a.name ORDER BY distance, b.epi_week_start) <= 5),
-    filled AS (
-        SELECT ubigeo, epi_week_start, name, coalesce(value, donated, avg(value) OVER (PARTITION BY ubigeo, name)) AS v
-        FROM cells LEFT JOIN (SELECT ubigeo, epi_week_start, name, avg(value) AS donated FROM nearest GROUP BY ALL)
-        USING (ubigeo, epi_week_start, name))
-    SELECT ubigeo, epi_week_start, {each("max(v) FILTER (name = '{0}') AS {0}", CLIMATE_COLUMNS)}
-    FROM filled GROUP BY ALL"""
+    One row per panel row. Donors from the same place share its altitude and seasons, and finding them needs only
+    one shuffle.
+    """
+    return impute(_climate(spark, data_dir), "knn_by_district")
 
 
 def impute_mice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The climate columns, filled by chained regression on each other, with each row's number of filled cells."""
+    """The climate columns, filled by chained regression on each other, with each row's number of filled cells.
+
+    One row per panel row. Nothing stays missing, except in a column that has no value at all.
+    """
     gaps = add_up(F.isnull(name).cast("int") for name in CLIMATE_COLUMNS)
     return impute(_climate(spark, data_dir).withColumn("filled_cells", gaps), "mice", CLIMATE_COLUMNS)

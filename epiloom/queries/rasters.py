@@ -8,7 +8,6 @@ from epiloom.operators.raster.scenes import replace_cloudy_cells, weekly_distric
 from epiloom.operators.raster.warp import Warp, warp_headers, warp_tiles
 from epiloom.operators.raster.zonal import class_shares, median_terrain, summarise_zones, zone_distributions
 from epiloom.plans.raster_etl import run_raster_etl, warp_pending
-from epiloom.queries.sql_fragments import DISTRICT_VERTICES, RAY_CROSSES_EDGE, edges_of, monday, projected
 from epiloom.runtime import new_work_folder
 from epiloom.sources.tables import read_tables
 
@@ -16,121 +15,56 @@ _RASTERS = ("rasters", "raster_tiles")
 
 
 def raster_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored cell of every raster with the coordinates of its centre."""
-    return georeferenced_cells(*read_tables(spark, data_dir, *_RASTERS))
-
+    """Every stored cell of every raster with the coordinates of its centre.
 
-RASTER_CELLS_SQL = """
-    SELECT raster_id, band, row0 + i // tile_width AS cell_row, col0 + i % tile_width AS cell_col, srid,
-        x0 + (cell_col + 0.5) * dx AS x, y0 + (cell_row + 0.5) * dy AS y,
-        CASE WHEN NOT isnan(stored) AND stored IS DISTINCT FROM nodata THEN stored END AS value
-    FROM (
-        SELECT * EXCLUDE (cells), generate_subscripts(cells, 1) - 1 AS i, unnest(cells) AS stored
-        FROM (SELECT DISTINCT * FROM raster_tiles))
-    JOIN rasters USING (raster_id)"""
-
-# Every cell centre of every raster's grid that lies in a district, with its band 1 value if it has one.
-_ZONE_CELLS = f"""
-    cells AS (FROM ({RASTER_CELLS_SQL}) WHERE band = 1),
-    borders AS (
-        SELECT *, 4326 AS srid FROM {edges_of(DISTRICT_VERTICES, "ubigeo")}
-        UNION ALL SELECT *, 32718 FROM {edges_of(projected(DISTRICT_VERTICES), "ubigeo")}),
-    grid_rows AS (
-        SELECT *, y0 + (cell_row + 0.5) * dy AS y
-        FROM (SELECT *, unnest(range(height)) AS cell_row
-            FROM (SELECT DISTINCT srid, x0, y0, dx, dy, width, height FROM rasters))),
-    owners AS (
-        SELECT srid, x0, y0, dx, dy, width, height, cell_row, cell_col, ubigeo
-        FROM (
-            SELECT *, x0 + (cell_col + 0.5) * dx AS x
-            FROM (SELECT *, unnest(range(width)) AS cell_col FROM grid_rows JOIN borders USING (srid)
-                WHERE y >= least(y1, y2) AND y < greatest(y1, y2)))
-        WHERE {RAY_CROSSES_EDGE} GROUP BY ALL HAVING count(*) % 2 = 1),
-    zone_cells AS (
-        SELECT raster_id, variable, obs_date, dx, dy, ubigeo, cell_row, cell_col, value::DOUBLE AS value
-        FROM rasters JOIN owners USING (srid, x0, y0, dx, dy, width, height)
-        LEFT JOIN cells USING (raster_id, cell_row, cell_col))"""
+    One row per raster, band and cell, in the raster's own coordinate system. An empty cell has a null value. This
+    is the form in which to join or inspect rasters with plain SQL.
+    """
+    return georeferenced_cells(*read_tables(spark, data_dir, *_RASTERS))
 
 
 def zonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, spread, extremes and count of every raster by district, without resampling."""
-    return summarise_zones(*read_tables(spark, data_dir, *_RASTERS, "districts"))
-
+    """Mean, spread, extremes and count of every raster by district, without resampling.
 
-ZONAL_STATISTICS_SQL = f"""
-    WITH {_ZONE_CELLS}
-    SELECT raster_id, ubigeo, avg(value) AS mean, stddev_pop(value) AS std, min(value) AS min, max(value) AS max,
-        count(value) AS count
-    FROM zone_cells GROUP BY ALL"""
+    One row per raster and district that holds a cell centre of its grid, for band 1. A district whose cells are all
+    empty or absent has a count of 0, which tells it from one that the raster does not reach.
+    """
+    return summarise_zones(*read_tables(spark, data_dir, *_RASTERS, "districts"))
 
 
 def zonal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum, range, median, 90th percentile, majority, minority and variety of every raster by district."""
-    return zone_distributions(*read_tables(spark, data_dir, *_RASTERS, "districts"))
-
+    """Sum, range, median, 90th percentile, majority, minority and variety of every raster by district.
 
-ZONAL_DISTRIBUTION_SQL = f"""
-    WITH {_ZONE_CELLS}
-    SELECT raster_id, ubigeo, sum(value) AS value_sum, max(value) - min(value) AS value_range,
-        median(value) AS median, quantile_cont(value, 0.9) AS percentile_90,
-        first(value ORDER BY n DESC, value) AS majority, first(value ORDER BY n, value) AS minority,
-        count(DISTINCT value) AS unique_values
-    FROM (SELECT *, count(*) OVER (PARTITION BY raster_id, ubigeo, value) AS n FROM zone_cells WHERE value IS NOT NULL)
-    GROUP BY raster_id, ubigeo"""
+    One row per raster and district with a valid cell of band 1. The percentiles are exact for districts of any
+    size.
+    """
+    return zone_distributions(*read_tables(spark, data_dir, *_RASTERS, "districts"))
 
 
 def land_cover_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's forest, farm, mining and urban percentages in every land-cover mosaic."""
-    return class_shares(*read_tables(spark, data_dir, *_RASTERS, "districts"))
-
+    """Each district's forest, farm, mining and urban percentages in every land-cover mosaic.
 
-LAND_COVER_SHARES_SQL = f"""
-    WITH {_ZONE_CELLS}
-    SELECT raster_id, ubigeo, obs_date, count(*) AS valid_cells,
-        100 * avg((value = 1)::INT) AS forest_cover_pct, 100 * avg((value = 2)::INT) AS agri_pct,
-        100 * avg((value = 3)::INT) AS mining_pct, 100 * avg((value = 4)::INT) AS urban_pct
-    FROM zone_cells WHERE variable = 'land_cover' AND value IS NOT NULL GROUP BY ALL"""
+    They are shares of the district's valid cells. Water and other land make up the rest.
+    """
+    return class_shares(*read_tables(spark, data_dir, *_RASTERS, "districts"))
 
 
 def terrain_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's median elevation and median slope."""
-    return median_terrain(*read_tables(spark, data_dir, *_RASTERS, "districts"))
-
+    """Each district's median elevation and median slope.
 
-TERRAIN_MEDIANS_SQL = f"""
-    WITH {_ZONE_CELLS},
-    terrain AS (
-        SELECT ubigeo, c.value, degrees(atan(sqrt(
-            pow((e.value::DOUBLE - w.value) / (2 * dx), 2) + pow((s.value::DOUBLE - n.value) / (2 * dy), 2)))) AS slope
-        FROM zone_cells c
-        LEFT JOIN cells e ON e.raster_id = c.raster_id AND e.cell_row = c.cell_row AND e.cell_col = c.cell_col + 1
-        LEFT JOIN cells w ON w.raster_id = c.raster_id AND w.cell_row = c.cell_row AND w.cell_col = c.cell_col - 1
-        LEFT JOIN cells s ON s.raster_id = c.raster_id AND s.cell_row = c.cell_row + 1 AND s.cell_col = c.cell_col
-        LEFT JOIN cells n ON n.raster_id = c.raster_id AND n.cell_row = c.cell_row - 1 AND n.cell_col = c.cell_col
-        WHERE variable = 'elevation_m' AND c.value IS NOT NULL)
-    SELECT ubigeo, count(value) AS valid_cells, median(value) AS elevation_m, median(slope) AS slope_deg
-    FROM districts LEFT JOIN terrain USING (ubigeo) GROUP BY ubigeo"""
+    One row per district, over all elevation mosaics. Slope is in degrees, from the four side neighbours of each
+    cell.
+    """
+    return median_terrain(*read_tables(spark, data_dir, *_RASTERS, "districts"))
 
 
 def cloud_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily vegetation index, with cells under heavy cloud taken from the 16-day composite."""
-    return replace_cloudy_cells(*read_tables(spark, data_dir, *_RASTERS))
-
+    """The daily vegetation index, with cells under heavy cloud taken from the 16-day composite.
 
-CLOUD_FALLBACK_SQL = f"""
-    WITH cells AS ({RASTER_CELLS_SQL}),
-    scenes AS (
-        SELECT raster_id, (
-            SELECT c.raster_id FROM rasters c
-            WHERE c.variable = 'ndvi_16d' AND c.scene = r.scene AND r.obs_date - c.obs_date BETWEEN 0 AND 15
-            ORDER BY c.obs_date DESC, c.raster_id DESC LIMIT 1) AS fallback_id
-        FROM rasters r WHERE variable = 'ndvi')
-    SELECT raster_id, cell_row, cell_col, cloud.value AS cloud_pct, coalesce(cloud_pct > 50, false) AS cloudy,
-        if(cloudy, fallback_id, NULL) AS composite_id, if(cloudy, fallback.value, own.value) AS ndvi
-    FROM scenes JOIN (FROM cells WHERE band = 1) own USING (raster_id)
-    LEFT JOIN (FROM cells WHERE band = 2) cloud USING (raster_id, cell_row, cell_col)
-    LEFT JOIN (SELECT raster_id AS fallback_id, cell_row, cell_col, value FROM cells WHERE band = 1) fallback
-        USING (fallback_id, cell_row, cell_col)"""
+    One row per stored cell. Cloud over more than half of a cell hides the ground, so such a cell takes the value of
+    the newest composite that covers its day, or is null if there is none.
+    """
+    return replace_cloudy_cells(*read_tables(spark, data_dir, *_RASTERS))
 
 
 def weekly_vegetation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,26 +72,21 @@ def weekly_vegetation(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_vegetation_index(*read_tables(spark, data_dir, *_RASTERS, "districts"))
 
 
-WEEKLY_VEGETATION_SQL = f"""
-    WITH {_ZONE_CELLS}
-    SELECT ubigeo, {monday("obs_date")} AS epi_week_start, count(*) AS days, avg(daily) AS ndvi_mean
-    FROM (
-        SELECT ubigeo, obs_date, avg(ndvi) AS daily
-        FROM zone_cells JOIN ({CLOUD_FALLBACK_SQL}) USING (raster_id, cell_row, cell_col)
-        WHERE raster_id IN (SELECT max(raster_id) FROM rasters GROUP BY scene, variable, obs_date)
-            AND obs_date IS NOT NULL AND ndvi IS NOT NULL
-        GROUP BY ALL)
-    GROUP BY ALL"""
-
-
 def reproject_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid cells of all rasters on the 1 km grid, resampled bilinearly and read back from stored tiles."""
+    """The valid cells of all rasters on the 1 km grid, resampled bilinearly and read back from stored tiles.
+
+    One row per raster, band and target cell. Sources of any resolution become comparable this way. For classes, use
+    ``reproject_land_cover``.
+    """
     warped = warp_pending(*read_tables(spark, data_dir, *_RASTERS), new_work_folder(spark, "warped"))
     return _valid_cells(warped.headers(), warped.tiles())
 
 
 def reproject_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid cells of the land-cover mosaics on the 1 km grid, each with the class under its centre."""
+    """The valid cells of the land-cover mosaics on the 1 km grid, each with the class under its centre.
+
+    Taking the nearest cell never blends two class codes into a third.
+    """
     headers, tiles = read_tables(spark, data_dir, *_RASTERS)
     mosaics, warp = headers.where(F.col("variable") == "land_cover"), Warp(resampling="nearest")
     warped_tiles = warp_tiles(mosaics, tiles.where(F.col("band") == 1), warp)
@@ -165,13 +94,21 @@ def reproject_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raster_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District statistics of all warped rasters with their ISO weeks, as stored by ``run_raster_etl``."""
+    """District statistics of all warped rasters with their ISO weeks, as stored by ``run_raster_etl``.
+
+    One row per raster and district on its warped grid. The job also stores the warped rasters, and reports sparse
+    or impossible statistics without dropping them.
+    """
     folder = new_work_folder(spark, "raster-etl")
     return run_raster_etl(spark, data_dir, f"{folder}/warped", f"{folder}/statistics")
 
 
 def raster_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly rain and temperature by district, from the daily scenes."""
+    """Weekly rain and temperature by district, from the daily scenes.
+
+    One row per district, variable and week. A reissued scene replaces the earlier one, and a district that spans
+    several scenes pools their cells. Rain is summed over the ``days`` that have a value.
+    """
     return weekly_district_series(*read_tables(spark, data_dir, *_RASTERS, "districts"))
 
 

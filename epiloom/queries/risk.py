@@ -5,16 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom import __version__
-from epiloom.domain import AUDIT_FEATURES, DISEASES, SCORE_KEY
+from epiloom.domain import AUDIT_FEATURES, SCORE_KEY
 from epiloom.operators.raster.blocks import georeferenced_cells
 from epiloom.operators.requests import answer_alert_requests, answer_feature_requests, answer_scenarios, check_requests
-from epiloom.operators.revisions import current_scores
 from epiloom.operators.risk import (
     ALL_REGIONS,
     DEFAULT_ALERT_ROWS,
     active_models,
     add_weekly_change,
     current_alerts,
+    current_scores,
     latest_week,
     leading_drivers,
     list_alerts,
@@ -22,16 +22,9 @@ from epiloom.operators.risk import (
 )
 from epiloom.operators.risk_index import score_panel
 from epiloom.plans.publishing import export_risk_grid, export_risk_map, publish_alerts
-from epiloom.queries.features import scored_panel_sql
-from epiloom.queries.spatial import CELLS_IN_DISTRICTS_SQL
-from epiloom.queries.sql_fragments import CURRENT_SCORES, DISEASE_SERIES, clipped, each, known, level, rank_of
 from epiloom.runtime import new_work_folder
 from epiloom.sources.tables import read_table, read_tables
 
-_ENTRIES = f"""(
-    FROM (SELECT ubigeo, disease, epi_week_start, unnest(drivers, recursive := true) FROM {CURRENT_SCORES})
-    WHERE feature IS NOT NULL AND NOT isnan(contribution))"""
-
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_scores(read_table(spark, data_dir, "risk_scores"))
@@ -43,52 +36,30 @@ def _latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current score with its alert level and its change since the week before."""
+    """Every current score with its alert level and its change since the week before.
+
+    One row per district, disease and week. The change is null unless both that week and the one directly before it
+    have a score.
+    """
     changes = add_weekly_change(_scores(spark, data_dir))
     return changes.select(*SCORE_KEY, "risk_score", "alert_level", "change_vs_prev_week")
 
 
-RISK_WEEKLY_CHANGE_SQL = f"""
-    SELECT now.ubigeo, now.disease, now.epi_week_start, now.risk_score, {level("now.risk_score")} AS alert_level,
-        now.risk_score - earlier.risk_score AS change_vs_prev_week
-    FROM {CURRENT_SCORES} now LEFT JOIN {CURRENT_SCORES} earlier ON earlier.ubigeo = now.ubigeo
-        AND earlier.disease = now.disease AND earlier.epi_week_start = now.epi_week_start - 7"""
-
-
 def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three features that move each current score the most."""
-    return leading_drivers(_scores(spark, data_dir))
+    """The three features that move each current score the most.
 
-
-TOP_DRIVERS_SQL = f"""
-    SELECT ubigeo, disease, epi_week_start, row_number() OVER (
-            PARTITION BY ubigeo, disease, epi_week_start ORDER BY abs(contribution) DESC, feature, contribution DESC
-        ) AS position, feature, contribution
-    FROM {_ENTRIES} QUALIFY position <= 3"""
-
-_WITH_NAMES = f"""
-    LEFT JOIN (
-        SELECT ubigeo, disease, epi_week_start, list(feature ORDER BY position) AS names
-        FROM ({TOP_DRIVERS_SQL}) GROUP BY ALL) USING (ubigeo, disease, epi_week_start)"""
-
-_LATEST_ALERTS = f"""(
-    SELECT ubigeo, district_name, region, disease, epi_week_start, risk_score, alert_level,
-        coalesce(names, []) AS top_drivers, change_vs_prev_week
-    FROM ({RISK_WEEKLY_CHANGE_SQL}) JOIN districts USING (ubigeo) {_WITH_NAMES}
-    WHERE risk_score >= 0.4 AND epi_week_start = (SELECT max(epi_week_start) FROM risk_scores))"""
+    One row per score and feature, numbered from the strongest. A contribution keeps its sign, so a feature that
+    lowers the risk is listed too.
+    """
+    return leading_drivers(_scores(spark, data_dir))
 
 
 def feature_importance_top30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each disease's thirty features with the greatest mean absolute contribution to the current scores."""
-    return rank_features(_scores(spark, data_dir))
+    """Each disease's thirty features with the greatest mean absolute contribution to the current scores.
 
-
-FEATURE_IMPORTANCE_TOP30_SQL = f"""
-    SELECT disease, row_number() OVER (PARTITION BY disease ORDER BY round(total / explained, 9) DESC, feature)
-        AS position, feature, total / explained AS importance
-    FROM (SELECT disease, feature, sum(abs(contribution)) AS total FROM {_ENTRIES} GROUP BY ALL)
-    JOIN (SELECT disease, count(DISTINCT (ubigeo, epi_week_start)) AS explained FROM {_ENTRIES} GROUP BY ALL)
-    USING (disease) QUALIFY position <= 30"""
+    They are numbered from 1 within each disease. A score that does not list a feature counts as 0 for it.
+    """
+    return rank_features(_scores(spark, data_dir))
 
 
 def active_alerts(
@@ -99,47 +70,36 @@ def active_alerts(
     disease: str | None = None,
     limit: int = DEFAULT_ALERT_ROWS,
 ) -> DataFrame:
-    """The highest alerts of the latest week, with their districts, explanations and weekly change."""
-    return list_alerts(_latest_alerts(spark, data_dir), level, region, disease, limit)
+    """The highest alerts of the latest week, with their districts, explanations and weekly change.
 
-
-ACTIVE_ALERTS_SQL = f"""
-    SELECT row_number() OVER (ORDER BY risk_score DESC, ubigeo, disease) AS position, *
-    FROM {_LATEST_ALERTS} QUALIFY position <= 50"""
+    They are the known districts at warning level or above, numbered from the highest score. The filters match
+    exactly, and ``limit`` may be 1 to 500.
+    """
+    return list_alerts(_latest_alerts(spark, data_dir), level, region, disease, limit)
 
 
 def generate_alerts(spark: SparkSession, data_dir: str, week: str | None = None) -> DataFrame:
-    """The stored alerts of the districts whose level rose, for all weeks or for one."""
+    """The stored alerts of the districts whose level rose, for all weeks or for one.
+
+    A district that stays at its level or falls raises nothing, so that nobody is told the same thing every week.
+    """
     feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
     return publish_alerts(feed, districts, new_work_folder(spark, "alerts"), week)
 
 
-GENERATE_ALERTS_SQL = f"""
-    SELECT ubigeo, disease, epi_week_start, district_name, region, risk_score, alert_level, previous_level,
-        coalesce(names, []) AS top_drivers
-    FROM (
-        SELECT *, {level("risk_score")} AS alert_level, lag(alert_level) OVER series AS previous_level
-        FROM {CURRENT_SCORES} WHERE risk_score IS NOT NULL {DISEASE_SERIES})
-    LEFT JOIN districts USING (ubigeo) {_WITH_NAMES}
-    WHERE {rank_of("alert_level")} > {rank_of("previous_level")}"""
-
-
 def risk_map(
     spark: SparkSession, data_dir: str, week: str = "2024-W10", disease: str = "dengue", min_risk: float = 0.0
 ) -> DataFrame:
-    """One week's risk map as exported: each district's properties and the text of its GeoJSON Feature."""
+    """One week's risk map as exported: each district's properties and the text of its GeoJSON Feature.
+
+    One row per known district whose current score is at least ``min_risk``. A week that does not exist, or an
+    unknown disease, is an error.
+    """
     feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
     folder = new_work_folder(spark, "risk-map")
     return export_risk_map(feed, districts, folder, week, f"v{__version__}", datetime.now(UTC), disease, min_risk)
 
 
-RISK_MAP_PROPERTIES_SQL = f"""
-    SELECT ubigeo, district_name, disease, '2024-W10' AS week, risk_score, {level("risk_score")} AS alert_level,
-        coalesce(names, []) AS top_drivers
-    FROM {CURRENT_SCORES} JOIN districts USING (ubigeo) {_WITH_NAMES}
-    WHERE epi_week_start = DATE '2024-03-04' AND disease = 'dengue' AND risk_score >= 0"""
-
-
 def risk_map_grid(
     spark: SparkSession, data_dir: str, week: str = "2024-W10", disease: str = "dengue", min_risk: float = 0.0
 ) -> DataFrame:
@@ -150,104 +110,46 @@ def risk_map_grid(
     return georeferenced_cells(header, tiles, resent=False).selectExpr("x", "y", "value AS risk_score").dropna()
 
 
-RISK_MAP_GRID_SQL = f"""
-    SELECT 1000 * grid_col + 500e0 AS x, 1000 * grid_row + 500e0 AS y, risk_score::FLOAT AS risk_score
-    FROM ({CELLS_IN_DISTRICTS_SQL}) JOIN ({RISK_MAP_PROPERTIES_SQL}) USING (ubigeo)"""
-
-
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each disease's active model, its logged quality, and how fresh its published scores are."""
-    return active_models(*read_tables(spark, data_dir, "model_runs", "risk_scores"))
+    """Each disease's active model, its logged quality, and how fresh its published scores are.
 
-
-MODEL_INFO_SQL = f"""
-    SELECT disease, run_id, model_version, trained_on, {known("oof_auc_roc")} AS oof_auc_roc,
-        (SELECT max(epi_week_start) FROM risk_scores s WHERE s.disease = m.disease) AS latest_week,
-        (SELECT max(published_at) FROM risk_scores s WHERE s.disease = m.disease) AS last_published_at,
-        (SELECT count(DISTINCT ubigeo) FROM risk_scores s WHERE s.disease = m.disease AND s.run_id = m.run_id)
-            AS districts_scored
-    FROM model_runs m WHERE status = 'finished' AND task = 'classification' AND horizon_weeks = 4
-    QUALIFY row_number() OVER (PARTITION BY disease ORDER BY trained_on DESC, run_id DESC) = 1"""
+    The active model is the most recently trained four-week classifier that finished, whatever its version or
+    quality.
+    """
+    return active_models(*read_tables(spark, data_dir, "model_runs", "risk_scores"))
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each logged request keeps its endpoint's rules, and which of its fields do not."""
+    """Whether each logged request keeps its endpoint's rules, and which of its fields do not.
+
+    One row per request. Only the fields that its endpoint reads are checked, and text must match exactly.
+    """
     checked = check_requests(read_table(spark, data_dir, "api_requests"))
     return checked.select("request_id", "endpoint", "is_valid", "bad_fields", "week_start")
 
 
-REQUEST_VALIDATION_SQL = f"""
-    WITH weeks AS (
-        SELECT day::DATE AS monday, printf('%04d-W%02d', isoyear(day), week(day)) AS week_label
-        FROM generate_series(DATE '0001-01-01', DATE '9999-12-27', INTERVAL 7 DAY) days(day))
-    SELECT request_id, endpoint, len(bad_fields) = 0 AS is_valid, bad_fields,
-        if(endpoint = 'risk_map', monday, NULL) AS week_start
-    FROM (
-        SELECT *, list_sort(list_filter([
-            if(endpoint IN ('forecast', 'scenario', 'features')
-                AND NOT coalesce(regexp_full_match(ubigeo, '[0-9]{{6}}'), false), 'ubigeo', NULL),
-            if(endpoint IN ('risk_map', 'forecast', 'alerts') AND disease NOT IN {DISEASES}, 'disease', NULL),
-            if(endpoint = 'risk_map' AND monday IS NULL, 'week_label', NULL),
-            if(endpoint = 'risk_map' AND map_format NOT IN ('geojson', 'pmtiles', 'cog'), 'map_format', NULL),
-            if(endpoint = 'risk_map' AND min_risk NOT BETWEEN 0 AND 1, 'min_risk', NULL),
-            if(endpoint IN ('forecast', 'scenario') AND horizon_weeks NOT BETWEEN 1 AND 12, 'horizon_weeks', NULL),
-            if(endpoint = 'alerts' AND alert_level NOT IN ('warning', 'alert', 'critical'), 'alert_level', NULL),
-            if(endpoint = 'alerts' AND region NOT IN ('coast', 'sierra', 'amazon', 'all'), 'region', NULL),
-            if(endpoint = 'alerts' AND max_rows NOT BETWEEN 1 AND 500, 'max_rows', NULL),
-            if(endpoint = 'scenario' AND deforestation_delta_pct NOT BETWEEN -100 AND 200,
-                'deforestation_delta_pct', NULL),
-            if(endpoint = 'scenario' AND precip_delta_pct NOT BETWEEN -100 AND 200, 'precip_delta_pct', NULL),
-            if(endpoint = 'scenario' AND temp_anomaly_delta_c NOT BETWEEN -5 AND 5, 'temp_anomaly_delta_c', NULL),
-            if(endpoint = 'features' AND reference_date IS NULL, 'reference_date', NULL)
-        ], lambda name: name IS NOT NULL)) AS bad_fields
-        FROM api_requests LEFT JOIN weeks USING (week_label))"""
-
-
 def alert_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged alert request, each with its own filters and row limit."""
-    return answer_alert_requests(read_table(spark, data_dir, "api_requests"), _latest_alerts(spark, data_dir))
-
+    """The answer to every logged alert request, each with its own filters and row limit.
 
-ALERT_REQUEST_ANSWERS_SQL = f"""
-    SELECT request_id,
-        row_number() OVER (PARTITION BY request_id ORDER BY risk_score DESC, a.ubigeo, a.disease) AS position,
-        a.ubigeo, a.disease, a.region, risk_score, a.alert_level
-    FROM api_requests r JOIN {_LATEST_ALERTS} a ON coalesce(r.alert_level = a.alert_level, true)
-        AND coalesce(r.region IN ('all', a.region), true) AND coalesce(r.disease = a.disease, true)
-    WHERE endpoint = 'alerts' AND coalesce(max_rows, 50) BETWEEN 1 AND 500
-    QUALIFY position <= coalesce(max_rows, 50)"""
+    One row per request and alert, numbered as ``active_alerts`` would. An invalid request gets no rows.
+    """
+    return answer_alert_requests(read_table(spark, data_dir, "api_requests"), _latest_alerts(spark, data_dir))
 
 
 def scenario_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every valid what-if request, against the district's latest dengue score."""
-    return answer_scenarios(read_table(spark, data_dir, "api_requests"), _scores(spark, data_dir))
-
+    """The answer to every valid what-if request, against the district's latest dengue score.
 
-# The query's three numbers are these to four decimals, where an exact half may fall either way.
-UNROUNDED_SCENARIOS_SQL = f"""
-    SELECT request_id, ubigeo, baseline_risk,
-        {clipped("baseline_risk - 0.001 * d + 0.04 * t + 0.0005 * p", 0, 1)} AS scenario_risk,
-        scenario_risk - baseline_risk AS risk_delta,
-        [printf('Deforestation change (%+.1f%%) contributes %.4f to risk delta', d, 0 - 0.001 * d),
-         printf('Temperature anomaly change (%+.2f°C) contributes %.4f to risk delta', t, 0.04 * t + 0)] AS explanation
-    FROM (
-        SELECT *, coalesce(deforestation_delta_pct, 0) AS d, coalesce(temp_anomaly_delta_c, 0) AS t,
-            coalesce(precip_delta_pct, 0) AS p
-        FROM api_requests WHERE endpoint = 'scenario')
-    JOIN (
-        SELECT ubigeo, arg_max(risk_score, epi_week_start) AS baseline_risk FROM {CURRENT_SCORES}
-        WHERE disease = 'dengue' AND risk_score IS NOT NULL GROUP BY ubigeo) USING (ubigeo)
-    WHERE d BETWEEN -100 AND 200 AND p BETWEEN -100 AND 200 AND t BETWEEN -5 AND 5
-        AND coalesce(horizon_weeks, 4) BETWEEN 1 AND 12"""
+    The baseline moves in proportion to the changes in deforestation, temperature and rain, within 0..1, and two
+    sentences explain the move. It is a rule of thumb, not a model run.
+    """
+    return answer_scenarios(read_table(spark, data_dir, "api_requests"), _scores(spark, data_dir))
 
 
 def feature_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every audit request: the district's feature vector as it applied on the date."""
+    """The answer to every audit request: the district's feature vector as it applied on the date.
+
+    One row per request, from the latest week that began on or before its date. A request that matches nothing keeps
+    its row, with nulls.
+    """
     requests, panel = read_tables(spark, data_dir, "api_requests", "district_weeks")
     return answer_feature_requests(requests, score_panel(panel, AUDIT_FEATURES), [*AUDIT_FEATURES, "risk_index"])
-
-
-FEATURE_LOOKUP_ASOF_SQL = f"""
-    SELECT request_id, r.ubigeo, reference_date, epi_week_start, {each("{0}", AUDIT_FEATURES)}, risk_index
-    FROM (FROM api_requests WHERE endpoint = 'features') r
-    ASOF LEFT JOIN {scored_panel_sql()} p ON r.ubigeo = p.ubigeo AND reference_date >= epi_week_start"""

@@ -4,116 +4,69 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.domain import CASE_COLUMNS, PANEL_KEY
 from epiloom.operators.raster.rasterise import district_grid_cells
-from epiloom.operators.revisions import current_scores
+from epiloom.operators.risk import current_scores
 from epiloom.operators.spatial.clusters import cluster_alerts
 from epiloom.operators.spatial.contiguity import neighbour_pairs, row_standardise
 from epiloom.operators.spatial.hotspots import add_local_moran, add_spatial_lags, moran_permutation_test
 from epiloom.operators.spatial.nearest import nearest_post, nearest_water
 from epiloom.plans.panel_build import describe_districts
-from epiloom.queries.ingest import CHECKED_FEATURES
-from epiloom.queries.rasters import TERRAIN_MEDIANS_SQL
-from epiloom.queries.sql_fragments import (
-    CURRENT_SCORES,
-    DISTRICT_VERTICES,
-    QUEEN_PAIRS,
-    RAY_CROSSES_EDGE,
-    each,
-    edges_of,
-    projected,
-    vertices_of,
-)
 from epiloom.sources.geojson import check_features, usable_features
 from epiloom.sources.tables import read_table, read_tables
 
-_WEIGHTS = "SELECT src, dst, count(*) OVER (PARTITION BY src) AS degree, 1 / degree AS weight"
-
 
 def queen_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row-standardised graph of districts that touch at any vertex."""
-    return row_standardise(neighbour_pairs(read_table(spark, data_dir, "districts"), "queen"))
+    """The row-standardised graph of districts that touch at any vertex.
 
-
-QUEEN_WEIGHTS_SQL = f"{_WEIGHTS} FROM {QUEEN_PAIRS}"
+    One row per ordered pair of neighbours. A district's weights add up to 1, and an island has no rows.
+    """
+    return row_standardise(neighbour_pairs(read_table(spark, data_dir, "districts"), "queen"))
 
 
 def rook_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row-standardised graph of districts that share a stretch of border."""
-    return row_standardise(neighbour_pairs(read_table(spark, data_dir, "districts"), "rook"))
-
+    """The row-standardised graph of districts that share a stretch of border.
 
-ROOK_WEIGHTS_SQL = f"""
-    WITH borders AS (
-        SELECT ubigeo, list_sort([[x1, y1], [x2, y2]]) AS ends FROM {edges_of(DISTRICT_VERTICES, "ubigeo")}
-        WHERE x1 <> x2 OR y1 <> y2)
-    {_WEIGHTS} FROM (
-        SELECT DISTINCT a.ubigeo AS src, b.ubigeo AS dst FROM borders a JOIN borders b USING (ends) WHERE src <> dst)"""
+    Like ``queen_weights``, but districts that meet only at a corner are not neighbours.
+    """
+    return row_standardise(neighbour_pairs(read_table(spark, data_dir, "districts"), "rook"))
 
 
 def spatial_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean case count of each district's neighbours, by week, for all diseases."""
+    """The mean case count of each district's neighbours, by week, for all diseases.
+
+    One row per panel row of a known district. A neighbour that did not report counts as 0 cases, and an island gets
+    0.
+    """
     panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
     cases = list(CASE_COLUMNS.values())
     return add_spatial_lags(panel.select(*PANEL_KEY, *cases), districts, cases).dropna(subset="neighbours").drop(*cases)
 
 
-SPATIAL_LAG_SQL = f"""
-    SELECT own.ubigeo, own.epi_week_start, count(dst) AS neighbours,
-        {each("avg(coalesce(other.{0}, 0)) AS {0}_spatial_lag", CASE_COLUMNS.values())}
-    FROM district_weeks own SEMI JOIN districts USING (ubigeo)
-    LEFT JOIN {QUEEN_PAIRS} ON src = own.ubigeo
-    LEFT JOIN district_weeks other ON other.ubigeo = dst AND other.epi_week_start = own.epi_week_start
-    GROUP BY ALL"""
-
-
 def local_moran(spark: SparkSession, data_dir: str, column: str = "dengue_cases") -> DataFrame:
-    """Weekly hot and cold spots: the neighbours' mean, local Moran's I and its quadrant."""
+    """Weekly hot and cold spots: the neighbours' mean, local Moran's I and its quadrant.
+
+    One row per panel row of a known district. Quadrant 1 is high among high and 3 low among low; 2 and 4 are a low
+    and a high district unlike their neighbours.
+    """
     panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
     hotspots = add_local_moran(panel.select(*PANEL_KEY, column), districts, column)
     return hotspots.dropna(subset="neighbours").drop(column, "neighbours")
 
 
-LOCAL_MORAN_SQL = f"""
-    WITH weeks AS (
-        SELECT ubigeo, epi_week_start, coalesce(dengue_cases, 0) AS x, count(*) OVER week AS n,
-            x - avg(x) OVER week AS z, n * x - sum(x) OVER week AS whole_z, n * var_pop(x) OVER week AS squares
-        FROM (SELECT ubigeo, unnest((SELECT list(DISTINCT epi_week_start) FROM district_weeks)) AS epi_week_start
-            FROM districts)
-        LEFT JOIN district_weeks USING (ubigeo, epi_week_start)
-        WINDOW week AS (PARTITION BY epi_week_start)),
-    around AS (
-        SELECT src AS ubigeo, epi_week_start, avg(x) AS lag, avg(z) AS g, sum(whole_z) > 0 AS high
-        FROM {QUEEN_PAIRS} JOIN weeks ON dst = weeks.ubigeo GROUP BY ALL)
-    SELECT ubigeo, epi_week_start, coalesce(lag, 0) AS dengue_cases_spatial_lag,
-        (n - 1) * z * coalesce(g, 0) / nullif(squares, 0) AS moran_local_i,
-        CASE WHEN squares = 0 THEN NULL WHEN whole_z > 0 AND high THEN 1 WHEN high THEN 2 WHEN whole_z > 0 THEN 4
-            ELSE 3 END AS moran_quadrant
-    FROM weeks SEMI JOIN district_weeks USING (ubigeo, epi_week_start)
-    LEFT JOIN around USING (ubigeo, epi_week_start)"""
-
-
 def moran_significance(spark: SparkSession, data_dir: str, column: str = "dengue_cases") -> DataFrame:
-    """Whether each weekly hot or cold spot stands out among 99 random neighbourhoods."""
+    """Whether each weekly hot or cold spot stands out among 99 random neighbourhoods.
+
+    One row per panel row of a known district, with a pseudo p-value that is significant below 0.05. The draws are
+    seeded, so every run agrees.
+    """
     return moran_permutation_test(*read_tables(spark, data_dir, "district_weeks", "districts"), column)
 
 
 def cells_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district of every cell of the common 1 km grid whose centre lies in one."""
-    return district_grid_cells(read_table(spark, data_dir, "districts"))
+    """The district of every cell of the common 1 km grid whose centre lies in one.
 
-
-CELLS_IN_DISTRICTS_SQL = f"""
-    WITH borders AS {edges_of(projected(DISTRICT_VERTICES), "ubigeo")},
-    candidates AS (
-        SELECT *, 1000 * grid_col + 500 AS x, 1000 * grid_row + 500 AS y
-        FROM (
-            SELECT ubigeo, polygon_no, grid_col, unnest(grid_rows) AS grid_row
-            FROM (
-                SELECT ubigeo, polygon_no,
-                    unnest(range((min(x1) / 1000)::INT - 1, (max(x1) / 1000)::INT + 2)) AS grid_col,
-                    range((min(y1) / 1000)::INT - 1, (max(y1) / 1000)::INT + 2) AS grid_rows
-                FROM borders GROUP BY ubigeo, polygon_no)))
-    SELECT grid_col, grid_row, ubigeo FROM candidates JOIN borders USING (ubigeo, polygon_no)
-    WHERE {RAY_CROSSES_EDGE} GROUP BY ALL HAVING count(*) % 2 = 1"""
+    One row per cell. A centre on a border has exactly one owner, and a very small district may own none.
+    """
+    return district_grid_cells(read_table(spark, data_dir, "districts"))
 
 
 def _districts_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -121,44 +74,22 @@ def _districts_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return districts, usable_features(check_features(raw))
 
 
-def _layer_vertices(condition: str) -> str:
-    chosen = f"(SELECT feature_id, kind, geometry FROM {CHECKED_FEATURES} WHERE status = 'ok' AND {condition})"
-    return projected(vertices_of(chosen))
-
-
 def nearest_health_post(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's nearest health post and the distance to it."""
-    return nearest_post(*_districts_and_features(spark, data_dir))
-
+    """Each district's nearest health post and the distance to it.
 
-NEAREST_HEALTH_POST_SQL = f"""
-    WITH posts AS {_layer_vertices("layer = 'health_post' AND kind = 'Point'")}
-    SELECT ubigeo, best.id AS feature_id, best.metres / 1000 AS dist_healthcare_km
-    FROM (
-        SELECT ubigeo, (
-            SELECT min({{'metres': sqrt(pow(x - centroid_x_m, 2) + pow(y - centroid_y_m, 2)), 'id': feature_id}})
-            FROM posts) AS best
-        FROM districts)"""
+    The distance is a straight line from the district's centre, in kilometres, to a post in any district. Of two
+    equally near posts the lower id is named.
+    """
+    return nearest_post(*_districts_and_features(spark, data_dir))
 
 
 def nearest_water_body(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance from each district's centre to the nearest river or lake."""
-    return nearest_water(*_districts_and_features(spark, data_dir))
+    """The distance from each district's centre to the nearest river or lake.
 
-
-NEAREST_WATER_BODY_SQL = f"""
-    WITH shores AS {edges_of(_layer_vertices("layer = 'water_body' AND kind <> 'Point'"), "feature_id, kind")},
-    centres AS (SELECT ubigeo, centroid_x_m AS x, centroid_y_m AS y FROM districts),
-    afloat AS (
-        SELECT ubigeo FROM centres JOIN shores ON kind <> 'LineString' AND {RAY_CROSSES_EDGE}
-        GROUP BY ubigeo, feature_id, polygon_no HAVING count(*) % 2 = 1)
-    SELECT ubigeo, CASE WHEN ubigeo IN (FROM afloat) THEN 0 ELSE (
-        SELECT min(CASE
-            WHEN (x - x1) * (x2 - x1) + (y - y1) * (y2 - y1) <= 0 THEN sqrt(pow(x - x1, 2) + pow(y - y1, 2))
-            WHEN (x - x2) * (x1 - x2) + (y - y2) * (y1 - y2) <= 0 THEN sqrt(pow(x - x2, 2) + pow(y - y2, 2))
-            ELSE abs((x - x1) * (y2 - y1) - (y - y1) * (x2 - x1)) / sqrt(pow(x2 - x1, 2) + pow(y2 - y1, 2)) END)
-        FROM shores) END / 1000 AS dist_river_km
-    FROM centres"""
+    One row per district, in kilometres to the nearest point of any bank, not only to its vertices. A centre in a
+    lake gets 0.
+    """
+    return nearest_water(*_districts_and_features(spark, data_dir))
 
 
 def district_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,29 +97,11 @@ def district_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_districts(*read_tables(spark, data_dir, "rasters", "raster_tiles", "districts", "map_features"))
 
 
-DISTRICT_COVARIATES_SQL = f"""
-    SELECT ubigeo, elevation_m, slope_deg, dist_healthcare_km, dist_river_km
-    FROM ({TERRAIN_MEDIANS_SQL})
-    JOIN ({NEAREST_HEALTH_POST_SQL}) USING (ubigeo)
-    JOIN ({NEAREST_WATER_BODY_SQL}) USING (ubigeo)"""
-
-
 def alert_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contiguous outbreak area of every district that is under alert, by disease and week."""
+    """The contiguous outbreak area of every district that is under alert, by disease and week.
+
+    One row per district at warning level or above. Its area is all such districts that a chain of touching ones
+    leads to, and is named by its lowest code. A response can then be planned per area.
+    """
     feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
     return cluster_alerts(current_scores(feed), districts)
-
-
-ALERT_CLUSTERS_SQL = f"""
-    WITH RECURSIVE elevated AS (FROM {CURRENT_SCORES} SEMI JOIN districts USING (ubigeo) WHERE risk_score >= 0.4),
-    links AS (SELECT src, dst, disease, epi_week_start FROM {QUEEN_PAIRS} JOIN elevated ON dst = ubigeo),
-    reached AS (
-        SELECT ubigeo, disease, epi_week_start, ubigeo AS origin FROM elevated
-        UNION
-        SELECT dst, disease, epi_week_start, origin FROM reached JOIN links USING (disease, epi_week_start)
-        WHERE src = ubigeo AND origin < dst)
-    SELECT ubigeo, disease, epi_week_start, cluster_id,
-        count(*) OVER cluster AS cluster_size, max(risk_score) OVER cluster AS cluster_max_risk
-    FROM (SELECT ubigeo, disease, epi_week_start, min(origin) AS cluster_id FROM reached GROUP BY ALL)
-    JOIN elevated USING (ubigeo, disease, epi_week_start)
-    WINDOW cluster AS (PARTITION BY disease, epi_week_start, cluster_id)"""

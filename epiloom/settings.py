@@ -30,7 +30,7 @@ NO_IMPUTATION = "none"
 class Settings:
     """The settings of all jobs. Values that cannot work are rejected here, before any job starts."""
 
-    diseases: Sequence[str] = DISEASES
+    diseases: Sequence[str] = ("dengue",)
     horizons_weeks: Sequence[int] = HORIZONS_WEEKS
     imputation: str = NO_IMPUTATION
     contiguity: str = "queen"

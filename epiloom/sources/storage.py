@@ -17,6 +17,7 @@ _SUCCESS_MARKER = "_SUCCESS"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at a path, which may have wildcards."""
     return bool(_matches(spark, path))
 
 

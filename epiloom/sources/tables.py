@@ -63,6 +63,7 @@ def read_parquet_tree(spark: SparkSession, path: str, schema: str | None = None)
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -72,6 +73,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """``read_table`` for several tables, in the given order."""
     return [read_table(spark, data_dir, table) for table in tables]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiloom.domain import DISTRICT, SCORE_KEY, WEEK
 from epiloom.operators.panel import count_claims, report_claims
-from epiloom.operators.revisions import latest_per_key
+from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.streaming.running import start_batches

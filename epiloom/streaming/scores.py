@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from epiloom.domain import ALERT_THRESHOLDS, DISTRICT, SCORE_KEY, WEEK, Thresholds
 from epiloom.functions.alerts import alert_level
 from epiloom.functions.numeric import nan_to_null
-from epiloom.operators.revisions import latest_per_key
 from epiloom.operators.risk import level_rises
+from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.storage import empty_table, exists

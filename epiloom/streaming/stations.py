@@ -37,6 +37,7 @@ def count_findings(readings: DataFrame) -> DataFrame:
 
 
 def station_report_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``start_station_quality`` keeps: one row per station and week of arrival."""
     return KeyedTable(spark, f"{folder}/report", _REPORT_SCHEMA, _REPORT_KEY)
 
 

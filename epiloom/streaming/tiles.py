@@ -17,6 +17,7 @@ _STATISTICS_SCHEMA = f"""
 
 
 def zonal_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``start_zonal_statistics`` keeps: one row per raster and district."""
     return KeyedTable(spark, f"{folder}/statistics", _STATISTICS_SCHEMA, ZONE)
 
 

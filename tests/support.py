@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epiloom.queries.statements import expand
 from epiloom.sources.tables import SCHEMAS, table_path
 
 NAN = math.nan
@@ -26,15 +27,15 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the source tables that a folder has."""
+def run_sql(folder: str, sql: str) -> pa.Table:
+    """Run SQL, which may include statements as ``{{ name }}``, in DuckDB over the source tables of a folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = table_path(folder, table)
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE TABLE {table} AS FROM read_parquet('{files}')")
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(expand(sql)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:

@@ -7,6 +7,7 @@ from epiloom.operators.folds import add_spatial_folds
 from epiloom.operators.metrics import approximate_skill, ranking_metrics
 from epiloom.operators.targets import outbreaks_ahead
 from epiloom.queries import evaluation
+from epiloom.queries.statements import statement
 from tests.support import assert_same_rows, chessboard, column, run_sql, series, table_of
 
 SAMPLES = "disease string, score double, label int"
@@ -48,7 +49,7 @@ def test_scores_that_crowd_into_one_bin_are_ranked_exactly(spark):
 
 
 def test_calibration_of_published_scores_minimises_cross_entropy(spark, small_dir):
-    samples = run_sql(small_dir, evaluation.SCORED_SAMPLES_SQL).to_pandas()
+    samples = run_sql(small_dir, statement("scored_samples")).to_pandas()
     fits = evaluation.probability_calibration(spark, small_dir).collect()
     assert len(fits) == 5
     for fit in fits:

@@ -14,7 +14,8 @@ from epiloom.operators.features import (
 )
 from epiloom.operators.risk_index import add_risk_index
 from epiloom.plans.feature_runs import build_feature_matrix
-from epiloom.queries import features, spatial
+from epiloom.queries import features
+from epiloom.queries.statements import statement
 from epiloom.settings import Settings
 from epiloom.sources.tables import read_table
 from tests.support import NAN, assert_same_rows, column, plan_of, run_sql, series
@@ -100,7 +101,7 @@ def test_a_feature_family_reads_only_its_own_columns(spark, tiny_dir):
 def test_approximate_index_scales_between_nearly_exact_percentiles(spark, small_dir):
     result = features.risk_index_approx(spark, small_dir).toArrow()
     raw_columns = result.column_names[:6]
-    exact = run_sql(small_dir, f"SELECT {', '.join(raw_columns)} FROM {features.scored_panel_sql()}")
+    exact = run_sql(small_dir, statement("scored_panel")).select(raw_columns)
     assert_same_rows(result.select(raw_columns), exact)
     for component in ("climate", "habitat", "epi", "social"):
         raw, score = result.select([f"{component}_raw", f"{component}_score"]).to_pandas().dropna().to_numpy().T
@@ -113,9 +114,9 @@ def test_approximate_index_scales_between_nearly_exact_percentiles(spark, small_
 
 def test_feature_matrix_joins_hot_spots_by_key_and_drops_each_first_row(spark, rough_dir):
     matrix = features.feature_matrix(spark, rough_dir)
-    expected = f"""
+    expected = """
         SELECT * EXCLUDE (climate_raw, habitat_raw, epi_raw, social_raw)
-        FROM {features.scored_panel_sql()} LEFT JOIN ({spatial.LOCAL_MORAN_SQL}) USING (ubigeo, epi_week_start)
+        FROM {{ scored_panel }} LEFT JOIN {{ local_moran }} USING (ubigeo, epi_week_start)
         QUALIFY epi_week_start > min(epi_week_start) OVER (PARTITION BY ubigeo)"""
     assert_same_rows(matrix.drop("moran_significant"), run_sql(rough_dir, expected))
     assert matrix.where(F.isnull("moran_significant") != F.isnull("dengue_cases_spatial_lag")).isEmpty()

@@ -6,7 +6,7 @@ from epiloom.domain import CLIMATE_COLUMNS, PANEL_KEY
 from epiloom.operators.impute import impute
 from epiloom.operators.impute.carry import apply_gap_policy, model_opening_gaps
 from epiloom.operators.impute.chained import fill_by_chained_regression
-from epiloom.operators.similarity import nearest_candidates
+from epiloom.primitives.similarity import nearest_candidates
 from epiloom.queries import quality
 from epiloom.sources.tables import read_table
 from tests.support import NAN, column, series, table_of, week

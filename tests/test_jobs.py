@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from epiloom.cli import main
 from epiloom.models.design import model_features
 from epiloom.models.tuning import Budget
-from epiloom.operators.revisions import latest_per_key
 from epiloom.plans.ingest import land_sources, merge_case_reports, report_table
 from epiloom.plans.raster_etl import run_raster_etl, warp_inventory, warp_pending
 from epiloom.plans.training import train_scoring_pairs
 from epiloom.plans.weekly_refresh import refresh_week
-from epiloom.queries import features, ingest, rasters, risk, spatial
+from epiloom.primitives.revisions import latest_per_key
+from epiloom.queries import features, ingest, rasters, risk
+from epiloom.queries.statements import statement
 from epiloom.sources.tables import read_table, read_tables, table_path
 from tests.support import assert_same_rows, files_under, run_sql
 
@@ -72,10 +73,10 @@ def test_integrated_panel_joins_all_sources_and_other_jobs_can_read_it(spark, ro
     panel = read("district_weeks.parquet")
     expected = run_sql(
         rough_dir,
-        f"""SELECT * EXCLUDE (temp_mean_c, precip_mm, days) REPLACE (round(population)::BIGINT AS population)
-            FROM ({ingest.WEEKLY_PANEL_SQL})
-            LEFT JOIN ({rasters.WEEKLY_VEGETATION_SQL}) USING (ubigeo, epi_week_start)
-            JOIN ({spatial.DISTRICT_COVARIATES_SQL}) USING (ubigeo)""",
+        """SELECT * EXCLUDE (temp_mean_c, precip_mm, days) REPLACE (round(population)::BIGINT AS population)
+            FROM {{ weekly_panel }}
+            LEFT JOIN {{ weekly_vegetation }} USING (ubigeo, epi_week_start)
+            JOIN {{ district_covariates }} USING (ubigeo)""",
     )
     assert_same_rows(panel.select(*expected.column_names), expected)
     surface = rasters.raster_weekly_series(spark, rough_dir).where("variable = 'lst_day_c' AND value BETWEEN -5 AND 65")
@@ -162,7 +163,7 @@ def test_bad_parameters_stop_a_job_before_it_writes(run, tmp_path, command):
 def test_publishing_one_week_gives_that_weeks_part_of_all_alerts(spark, rough_dir, run, read):
     for _ in range(2):
         run("publish --week 2024-W05")
-    expected = run_sql(rough_dir, f"FROM ({risk.GENERATE_ALERTS_SQL}) WHERE epi_week_start = '2024-01-29'")
+    expected = run_sql(rough_dir, "FROM {{ generate_alerts }} WHERE epi_week_start = '2024-01-29'")
     assert_same_rows(read("alerts").select(*expected.column_names), expected)
 
 
@@ -178,7 +179,7 @@ def test_map_export_writes_features_and_metadata(run, tmp_path):
 
 def test_a_query_can_be_written_from_the_command_line(rough_dir, run, read):
     run("query --name weekly_case_counts")
-    assert_same_rows(read("weekly_case_counts.parquet"), run_sql(rough_dir, ingest.WEEKLY_CASE_COUNTS_SQL))
+    assert_same_rows(read("weekly_case_counts.parquet"), run_sql(rough_dir, statement("weekly_case_counts")))
 
 
 def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir, tmp_path, run, read):
@@ -192,7 +193,7 @@ def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir
     assert first.num_rows == 2 * read("features").count() == 2 * panel.where(F.col("epi_week_start") == monday).count()
     assert not read("reports/2024-W05/completeness").isEmpty()
 
-    earlier = f"FROM ({risk.RISK_WEEKLY_CHANGE_SQL}) WHERE disease = 'dengue' AND epi_week_start = '2024-01-22'"
+    earlier = "FROM {{ risk_weekly_change }} WHERE disease = 'dengue' AND epi_week_start = '2024-01-22'"
     before = {row["ubigeo"]: row for row in run_sql(rough_dir, earlier).to_pylist()}
     rank = [None, "warning", "alert", "critical"].index
     for row in first.to_pylist():

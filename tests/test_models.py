@@ -21,7 +21,7 @@ from epiloom.models.training_set import merge_samples
 from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
 from epiloom.operators.risk import active_models
 from epiloom.plans.training import TrainingPlan, labelled_samples, train_classifier_grid, train_ensemble
-from epiloom.queries import evaluation, models, risk
+from epiloom.queries import models
 from epiloom.sources.tables import read_table, read_tables
 from tests.support import NAN, assert_same_rows, plan_of, roc_area, run_sql, table_of
 
@@ -30,11 +30,11 @@ STUMPS = TreeSettings(n_estimators=2, max_depth=2, min_child_weight=1)
 
 def known_targets(folder, target):
     """The keys and one dengue target of the rows that have it and whose district has a boundary."""
+    targets = "{{ outbreak_labels }} NATURAL JOIN {{ horizon_targets }} SEMI JOIN districts USING (ubigeo)"
     return run_sql(
         folder,
-        f"""SELECT ubigeo, epi_week_start, {target} AS label
-            FROM ({evaluation.OUTBREAK_LABELS_SQL}) NATURAL JOIN ({evaluation.HORIZON_TARGETS_SQL})
-            SEMI JOIN districts USING (ubigeo) WHERE disease = 'dengue' AND label BETWEEN 0 AND 50000""",
+        f"""SELECT ubigeo, epi_week_start, {target} AS label FROM {targets}
+            WHERE disease = 'dengue' AND label BETWEEN 0 AND 50000""",
     )
 
 
@@ -68,10 +68,11 @@ def test_a_fold_is_scored_without_its_own_labels(spark):
 
 
 def test_merging_keeps_every_labelled_sample_as_weight(spark):
-    rows = [(0, 1.0, 1)] * 5 + [(1, 1.0, 1)] * 2 + [(1, 1.0, 0), (1, None, 0), (2, NAN, 1), (0, 1.0, None), (None, 1.0, 1)]
+    rows = [(0, 1.0, 1)] * 5 + [(1, 1.0, 1)] * 2
+    rows += [(1, 1.0, 0), (1, None, 0), (2, NAN, 1), (0, 1.0, None), (None, 1.0, 1)]
     training = merge_samples(table_of(spark, "fold int, x double, label int", rows), ["x"], fold=F.col("fold"), folds=4)
     assert (training.row_count, training.fold_sizes, training.size(without_fold=0)) == (4, [5, 4, 1, 0], 5)
-    assert sorted(training.by_fold().where("x = 1 AND label = 1").select("fold", "weight").collect()) == [(0, 5), (1, 2)]
+    assert dict(training.by_fold().where("x = 1 AND label = 1").select("fold", "weight").collect()) == {0: 5, 1: 2}
     assert sorted(row.weight for row in training.weighted(without_fold=1).collect()) == [1, 5]
 
 
@@ -222,11 +223,11 @@ def test_forecasts_have_skill_on_the_weeks_that_follow_their_origin(spark, small
 
 
 def test_every_valid_forecast_request_for_a_known_district_gets_its_weeks(spark, rough_dir):
-    expected = f"""
+    expected = """
         SELECT request_id, ubigeo, coalesce(disease, 'dengue') AS disease,
             unnest(generate_series(1, coalesce(horizon_weeks, 4))) AS week_offset
         FROM api_requests SEMI JOIN districts USING (ubigeo) SEMI JOIN district_weeks USING (ubigeo)
-        WHERE request_id IN (SELECT request_id FROM ({risk.REQUEST_VALIDATION_SQL}) WHERE is_valid)
+        WHERE request_id IN (SELECT request_id FROM {{ request_validation }} WHERE is_valid)
             AND endpoint = 'forecast'"""
     answers = models.forecast_request_answers(spark, rough_dir, STUMPS).dropna()
     assert_same_rows(answers.select("request_id", "ubigeo", "disease", "week_offset"), run_sql(rough_dir, expected))

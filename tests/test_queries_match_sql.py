@@ -1,20 +1,16 @@
 """Every query that has a SQL statement returns what the statement does, and has a plan that can scale."""
 
 import json
-import sys
 
 import pyarrow.compute as pc
 import pytest
 
 from epiloom.queries import evaluation, risk
 from epiloom.queries.catalog import QUERIES
+from epiloom.queries.statements import STATEMENT_FILES, statement
 from tests.support import assert_same_rows, plan_of, run_sql
 
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
+QUERIES_WITH_STATEMENT = [name for name in QUERIES if name in STATEMENT_FILES]
 
 
 @pytest.fixture(params=["small_dir", "rough_dir"])
@@ -22,30 +18,30 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", QUERIES_WITH_STATEMENT)
 def test_query_matches_its_statement(spark, folder, name):
     result = QUERIES[name](spark, folder)
-    assert_same_rows(result, run_sql(folder, STATEMENTS[name]))
+    assert_same_rows(result, run_sql(folder, statement(name)))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
 
 
 def test_scenarios_are_the_exact_values_to_four_decimals(spark, folder):
     answers = risk.scenario_risk(spark, folder).toArrow()
-    assert_same_rows(answers, run_sql(folder, risk.UNROUNDED_SCENARIOS_SQL), tolerance=5.0001e-5)
+    assert_same_rows(answers, run_sql(folder, statement("unrounded_scenarios")), tolerance=5.0001e-5)
     assert all(value == round(value, 4) for value in answers["scenario_risk"].to_pylist())
 
 
 def test_weekly_skill_is_within_its_error_of_the_exact_skill(spark, folder):
     estimated = evaluation.weekly_skill_approx(spark, folder).toArrow()
-    exact = run_sql(folder, evaluation.EXACT_WEEKLY_SKILL_SQL)
+    exact = run_sql(folder, statement("exact_weekly_skill"))
     assert_same_rows(estimated, exact, tolerance=0.01)
     assert_same_rows(estimated.drop_columns("auc_roc"), exact.drop_columns("auc_roc"))
 
 
 def test_risk_map_features_hold_their_row_and_the_unchanged_boundary(spark, folder):
     layer = risk.risk_map(spark, folder).toArrow()
-    assert_same_rows(layer.drop_columns("feature"), run_sql(folder, risk.RISK_MAP_PROPERTIES_SQL))
+    assert_same_rows(layer.drop_columns("feature"), run_sql(folder, statement("risk_map_properties")))
     boundaries = run_sql(folder, "SELECT ubigeo, geometry FROM districts")
     for row in layer.to_pylist():
         feature = json.loads(row.pop("feature"))

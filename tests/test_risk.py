@@ -4,10 +4,10 @@ import pytest
 
 from epiloom.functions.alerts import alert_level
 from epiloom.operators.requests import answer_alert_requests, answer_feature_requests, answer_scenarios, check_requests
-from epiloom.operators.revisions import current_scores
 from epiloom.operators.risk import (
     add_weekly_change,
     current_alerts,
+    current_scores,
     latest_week,
     leading_drivers,
     level_rises,

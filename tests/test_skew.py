@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.operators.quantiles import exact_percentiles, percentile_of_counts
-from epiloom.operators.revisions import latest_per_key
-from epiloom.operators.skew import add_salt, running_totals, salted_join
+from epiloom.primitives.quantiles import exact_percentiles, percentile_of_counts
+from epiloom.primitives.revisions import latest_per_key
+from epiloom.primitives.skew import add_salt, running_totals, salted_join
 from tests.support import NAN, assert_same_rows, plan_of, table_of
 
 

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiloom.functions.projection import convert
-from epiloom.operators.components import connected_components
 from epiloom.operators.spatial.boundaries import reproject_geometries
 from epiloom.operators.spatial.clusters import cluster_alerts
 from epiloom.operators.spatial.containment import locate_points
 from epiloom.operators.spatial.contiguity import neighbour_pairs
 from epiloom.operators.spatial.hotspots import add_local_moran, moran_permutation_test
 from epiloom.operators.spatial.nearest import nearest_edge, nearest_post, nearest_water
+from epiloom.primitives.components import connected_components
 from epiloom.sources.geojson import check_features, read_features, usable_features, write_polygons
 from tests.support import assert_same_rows, box, chessboard, column, district, setting, table_of, week
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from epiloom.cli import main
 from epiloom.operators.panel import weekly_cases
 from epiloom.operators.raster.zonal import summarise_zones
-from epiloom.operators.revisions import current_scores, latest_per_key
+from epiloom.operators.risk import current_scores
+from epiloom.primitives.revisions import latest_per_key
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.tables import read_feed, read_table, read_tables
 from epiloom.streaming.cases import read_case_counts, start_case_counts
