@@ -42,6 +42,9 @@ RASTER_MEASURES = {
 # The raster variables that have a scene for each day and a panel column of the same name.
 DAILY_VARIABLES = ("precip_mm", "temp_mean_c", "lst_day_c")
 
+# The codes of the land-cover mosaics. Any other value is other land.
+LAND_COVER_CODES = {"forest": 1, "agriculture": 2, "mining": 3, "urban": 4, "water": 5}
+
 # The lowest risk score of each alert level, in rising order.
 Thresholds = Mapping[str, float]
 ALERT_THRESHOLDS: Thresholds = {"warning": 0.40, "alert": 0.65, "critical": 0.80}
@@ -56,6 +59,9 @@ AUDIT_FEATURES = (
     "dengue_cases_lag2w",
 )
 
+# How many features a ranking by importance lists.
+TOP_FEATURE_COUNT = 30
+
 HORIZONS_WEEKS = (4, 8, 12)
 MAX_HORIZON_WEEKS = 12
 SEED = 42

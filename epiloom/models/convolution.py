@@ -69,6 +69,24 @@ class CausalNetwork:
         return _affine(layers[-1], state), state, tape
 
 
+class Adam:
+    """The Adam optimiser (Kingma and Ba 2015): steps along the recent gradients, scaled by their recent size."""
+
+    MOMENTUM_DECAY, ENERGY_DECAY = 0.9, 0.99
+
+    def __init__(self, rate: float) -> None:
+        self.rate, self.momentum, self.energy, self.steps = rate, 0.0, 0.0, 0
+
+    def step(self, gradient: np.ndarray) -> np.ndarray:
+        """The change to make to the weights."""
+        self.steps += 1
+        self.momentum = self.MOMENTUM_DECAY * self.momentum + (1 - self.MOMENTUM_DECAY) * gradient
+        self.energy = self.ENERGY_DECAY * self.energy + (1 - self.ENERGY_DECAY) * gradient**2
+        direction = self.momentum / (1 - self.MOMENTUM_DECAY**self.steps)
+        size = np.sqrt(self.energy / (1 - self.ENERGY_DECAY**self.steps))
+        return -self.rate * direction / (size + 1e-8)
+
+
 def _affine(layer: np.ndarray, values: np.ndarray) -> np.ndarray:
     return values @ layer[:-1] + layer[-1]
 

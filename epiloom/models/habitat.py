@@ -8,7 +8,7 @@ and the seasons differ through their weather and vegetation.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiloom.domain import CELL_SIZE_M, DISTRICT, PHYSICAL_RANGES, RASTER_MEASURES
+from epiloom.domain import CELL_SIZE_M, DISTRICT, LAND_COVER_CODES, PHYSICAL_RANGES, RASTER_MEASURES
 from epiloom.functions.geometry import vertices
 from epiloom.functions.numeric import within_or_null
 from epiloom.models.boosting import TreeSettings, add_held_out_scores, fit_booster, fit_per_fold
@@ -24,8 +24,7 @@ from epiloom.runtime import materialise, run_together
 
 SEASONS = ("DJF", "MAM", "JJA", "SON")
 SEASONAL_VARIABLES = ("temp_mean_c", "lst_day_c", "precip_mm", "ndvi_16d")
-COVER_CLASSES = {"forest": 1, "agriculture": 2, "mining": 3, "urban": 4, "water": 5}
-COVARIATES = (*SEASONAL_VARIABLES, "elevation_m", *COVER_CLASSES)
+COVARIATES = (*SEASONAL_VARIABLES, "elevation_m", *LAND_COVER_CODES)
 
 _CELL = ["grid_col", "grid_row"]
 _BOYCE_CLASSES = 10
@@ -43,7 +42,7 @@ def habitat_cells(headers: DataFrame, tiles: DataFrame, districts: DataFrame, fe
     seasonal = _on_common_grid(scenes, tiles, "bilinear").groupBy(*_CELL, "season").agg(*means)
 
     cover = F.when(variable == "land_cover", value)
-    shares = [F.avg((cover == code).cast("int")).alias(name) for name, code in COVER_CLASSES.items()]
+    shares = [F.avg((cover == code).cast("int")).alias(name) for name, code in LAND_COVER_CODES.items()]
     terrain = (
         _on_common_grid(headers.where(variable.isin("elevation_m", "land_cover")), tiles, "nearest")
         .groupBy(*_CELL)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from epiloom.domain import CASE_COLUMNS, DISEASES, DISTRICT, require_one_of
 from epiloom.functions.numeric import incidence_per_100k, z_score
 from epiloom.models.design import plausible
+from epiloom.primitives.arrays import lists_to_matrix, matrix_to_lists
 from epiloom.primitives.similarity import nearest_candidates
 
 PREDICTORS = ("temp_mean_c", "precip_mm", "humidity_pct", "forest_cover_pct", "agri_pct", "urban_pct")
@@ -82,16 +83,22 @@ def _solve(triangles: Column, size: int) -> Column:
 
     @F.arrow_udf("array<double>")
     def solve(lists: pa.Array) -> pa.Array:
-        upper, moments = np.triu_indices(size), np.empty((len(lists), size, size))
-        moments[:, *upper] = moments[:, *upper[::-1]] = lists.flatten().to_numpy().reshape(len(lists), -1)
-        means = moments[:, 0, 1:] / moments[:, :1, 0]
-        covariance = moments[:, 1:, 1:] / moments[:, :1, :1] - means[:, :, None] * means[:, None, :]
-        among, with_response, variance = covariance[:, :-1, :-1], covariance[:, :-1, -1:], covariance[:, -1, -1]
-        slopes = np.linalg.solve(among + _RIDGE * np.eye(size - 2), with_response)
-        explained = (slopes * (2 * with_response - among @ slopes)).sum(axis=(1, 2))
-        intercept = means[:, -1] - (slopes[:, :, 0] * means[:, :-1]).sum(axis=1)
-        fit = np.column_stack([intercept, slopes[:, :, 0], explained / np.where(variance > 1e-12, variance, np.nan)])
-        offsets = np.arange(0, fit.size + 1, size, np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(fit.ravel(), from_pandas=True))
+        rows, cols = np.triu_indices(size)
+        moments = np.empty((len(lists), size, size))
+        moments[:, rows, cols] = moments[:, cols, rows] = lists_to_matrix(lists, len(rows))
+        return matrix_to_lists(_least_squares(moments))
 
     return solve(triangles)
+
+
+def _least_squares(moments: np.ndarray) -> np.ndarray:
+    """Solve a stack of regressions, each given by the weighted sums of products of (1, predictors, response)."""
+    total_weight = moments[:, :1, :1]
+    means = moments[:, 0, 1:] / total_weight[:, 0]
+    covariance = moments[:, 1:, 1:] / total_weight - means[:, :, None] * means[:, None, :]
+    among_predictors, with_response, variance = covariance[:, :-1, :-1], covariance[:, :-1, -1:], covariance[:, -1, -1]
+
+    slopes = np.linalg.solve(among_predictors + _RIDGE * np.eye(among_predictors.shape[1]), with_response)
+    intercept = means[:, -1] - (slopes[:, :, 0] * means[:, :-1]).sum(axis=1)
+    explained = (slopes * (2 * with_response - among_predictors @ slopes)).sum(axis=(1, 2))
+    return np.column_stack([intercept, slopes[:, :, 0], explained / np.where(variance > 1e-12, variance, np.nan)])

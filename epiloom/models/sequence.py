@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from epiloom.domain import CASE_COLUMNS, DISEASES, DISTRICT, HORIZONS_WEEKS, SEED, WEEK, require_one_of
 from epiloom.functions.numeric import add_up
 from epiloom.functions.series import later, long_mean, so_far
-from epiloom.models.convolution import CausalNetwork
+from epiloom.models.convolution import Adam, CausalNetwork
 from epiloom.models.design import climate_signals, feature_array, plausible
 from epiloom.operators.folds import HOLDOUT_MONTHS, holdout_cutoff
 from epiloom.operators.impute.carry import add_absent_weeks
+from epiloom.primitives.arrays import matrix_to_lists, split_into_lists
 from epiloom.primitives.reductions import combine_vectors
 from epiloom.runtime import materialise, task_count
 
@@ -59,7 +60,7 @@ def forecast_case_series(
     for epoch in range(epochs if district_count else 0):
         passes = min(math.ceil(_STEPS_PER_EPOCH * _SERIES_PER_STEP * tasks / district_count), _MAX_PASSES_PER_EPOCH)
         improve = partial(_improve, network, weights, epoch, passes, _LEARNING_RATE * (1 - epoch / epochs))
-        totals = combine_vectors(series.select("weeks.inputs", "weeks.lessons"), improve, F.sum)
+        totals = combine_vectors(series.select("weeks.inputs", "weeks.targets"), improve, F.sum)
         weights = totals[1:] / totals[0]
 
     weekly = series.select(DISTRICT, F.inline(F.arrays_zip("weeks", _predictions(network, weights).alias("outputs"))))
@@ -107,14 +108,14 @@ def _as_series(panel: DataFrame, disease: str, horizons: Sequence[int], holdout_
         "last_known_cases": F.last(cases, ignorenulls=True).over(so_far()),
         "is_origin": ((F.col(WEEK) > cutoff) & ~F.col("week_added")) | later(WEEK, 1).isNull(),
     }
-    lessons = [
+    targets = [
         F.when(F.date_add(WEEK, 7 * horizon) <= cutoff, F.log1p(F.col("outcomes")[place]) - level)
         for place, horizon in enumerate(horizons)
     ]
     week = F.struct(
         WEEK,
         feature_array(_INPUTS).cast("array<float>").alias("inputs"),
-        F.array(*lessons).cast("array<float>").alias("lessons"),
+        F.array(*targets).cast("array<float>").alias("targets"),
         *("level", "outcomes", "last_known_cases", "is_origin"),
     )
     return (
@@ -144,16 +145,14 @@ def _improve(
     """Run Adam over a task's series. Yields their number, followed by the new weights times that number."""
     generator = np.random.default_rng([SEED, epoch])
     levels = np.resize(list(QUANTILES.values()), network.outputs)
-    weights, momentum, energy, steps, seen = weights.astype(np.float32), 0.0, 0.0, 0, 0
+    weights, optimiser, seen = weights.astype(np.float32), Adam(rate), 0
     for batch in batches:
         inputs, _ = _padded(batch["inputs"], 0.0)
-        lessons = np.repeat(_padded(batch["lessons"], np.nan)[0], len(QUANTILES), axis=2)
+        targets = np.repeat(_padded(batch["targets"], np.nan)[0], len(QUANTILES), axis=2)
         seen += len(inputs)
         for _ in range(passes):
             for chosen in np.array_split(generator.permutation(len(inputs)), math.ceil(len(inputs) / _SERIES_PER_STEP)):
-                gradient = network.pinball_gradient(weights, inputs[chosen], lessons[chosen], levels)
-                momentum, energy, steps = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2, steps + 1
-                weights -= rate * momentum / (1 - 0.9**steps) / (np.sqrt(energy / (1 - 0.99**steps)) + 1e-8)
+                weights += optimiser.step(network.pinball_gradient(weights, inputs[chosen], targets[chosen], levels))
     yield seen * np.append(1.0, weights)
 
 
@@ -163,8 +162,7 @@ def _predictions(network: CausalNetwork, weights: np.ndarray) -> Column:
         inputs, real = _padded(lists, 0.0)
         parts = np.array_split(inputs, math.ceil(len(inputs) / _SERIES_PER_PREDICTION))
         outputs = np.concatenate([network.predict(weights.astype(np.float32), part) for part in parts])[real]
-        weeks = pa.ListArray.from_arrays(np.arange(0, outputs.size + 1, network.outputs, np.int32), outputs.ravel())
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(real.sum(axis=1))).astype(np.int32), weeks)
+        return split_into_lists(matrix_to_lists(outputs), real.sum(axis=1))
 
     return predict("weeks.inputs")
 

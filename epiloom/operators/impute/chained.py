@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from epiloom.primitives.arrays import columns_to_matrix, lists_to_matrix, matrix_to_lists
 from epiloom.primitives.columns import nan_as_null
 from epiloom.primitives.reductions import combine_vectors
 from epiloom.runtime import cached
@@ -44,22 +45,17 @@ def fill_by_chained_regression(
 ) -> DataFrame:
     """Fill all missing values of ``columns``, which become doubles. A wholly empty column stays empty."""
     panel = nan_as_null(panel).withColumns({name: F.col(name).cast("double") for name in columns})
-    described = [
-        F.struct(F.count_if(F.isnull(name)).alias("gaps"), F.avg(name).alias("mean"), F.max(F.abs(name)).alias("size"))
-        for name in columns
-    ]
-    summary = {name: row for name, row in zip(columns, panel.agg(*described).first()) if row.mean is not None}
+    summary = _summarise(panel, columns)
     names = list(summary)
-    order = [names.index(name) for name in sorted(names, key=lambda name: summary[name].gaps) if summary[name].gaps]
-    if not order:
+    fewest_gaps_first = sorted((name for name in names if summary[name].gaps), key=lambda name: summary[name].gaps)
+    if not fewest_gaps_first:
         return panel
 
     centred = [(F.col(name) - summary[name].mean).alias(name) for name in names]
-    with cached(_pattern_moments(panel.select(*centred))) as patterns:
-        moments, steps = _moment_source(patterns, len(names) + 1, max_collected_moments), []
-        for column in order * max_sweeps:
-            steps.append(_regress(moments(steps, column), column))
+    order = [names.index(name) for name in fewest_gaps_first]
+    steps = _fit_steps(panel.select(*centred), order * max_sweeps, max_collected_moments)
 
+    # When to stop depends on single rows. So all sweeps are fitted, and one pass then finds the first that settles.
     incomplete = panel.select(*centred).where(F.array_contains(F.array(*map(F.isnull, names)), True))
     settled = _largest_changes(incomplete, steps, len(order)) < tolerance * max(row.size for row in summary.values())
     sweeps = int(settled.argmax()) + 1 if settled.any() else max_sweeps
@@ -67,10 +63,28 @@ def fill_by_chained_regression(
     return panel.withColumn("_fills", _fills(centred, steps[: sweeps * len(order)])).withColumns(filled).drop("_fills")
 
 
+def _summarise(panel: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """The number of ``gaps``, the ``mean`` and the largest absolute value (``size``) of each column with values."""
+    described = [
+        F.struct(F.count_if(F.isnull(name)).alias("gaps"), F.avg(name).alias("mean"), F.max(F.abs(name)).alias("size"))
+        for name in columns
+    ]
+    return {name: row for name, row in zip(columns, panel.agg(*described).first()) if row.mean is not None}
+
+
+def _fit_steps(centred: DataFrame, visits: Sequence[int], max_collected: int) -> list[_Step]:
+    """One regression for each visited column, on the values as the steps before it left them."""
+    steps = []
+    with cached(_pattern_moments(centred)) as patterns:
+        moments_after = _moment_source(patterns, len(centred.columns) + 1, max_collected)
+        for column in visits:
+            steps.append(_regress(moments_after(steps, column), column))
+    return steps
+
+
 def _start(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """Centred rows with 0 in their gaps and a closing 1, and where those gaps are."""
-    measured = [column.to_numpy(zero_copy_only=False) for column in columns]
-    values = np.column_stack([*measured, np.ones(len(columns[0]))])
+    values = np.column_stack([columns_to_matrix(columns), np.ones(len(columns[0]))])
     gaps = np.isnan(values)
     return np.where(gaps, 0.0, values), gaps
 
@@ -94,9 +108,10 @@ def _pattern_moments(centred: DataFrame) -> DataFrame:
 
 
 def _current_moments(patterns: pa.RecordBatch, width: int, steps: Sequence[_Step], column: int) -> np.ndarray:
-    gaps = patterns["gaps"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    """The second moments, after some steps, of the rows of these patterns that have the column."""
+    gaps = lists_to_matrix(patterns["gaps"], width)
     present = ~gaps[:, column]
-    starting = patterns["moments"].flatten().to_numpy().reshape(-1, width, width)[present]
+    starting = lists_to_matrix(patterns["moments"], width**2).reshape(-1, width, width)[present]
     maps = np.tile(np.eye(width), (len(starting), 1, 1))
     _apply(steps, maps, gaps[present])
     return (maps.transpose(0, 2, 1) @ starting @ maps).sum(axis=0)
@@ -143,10 +158,12 @@ def _largest_changes(incomplete: DataFrame, steps: Sequence[_Step], steps_per_sw
 
 
 def _fills(centred: Sequence[Column], steps: Sequence[_Step]) -> Column:
+    """Each row's centred values after the steps, as an array."""
+
     @F.arrow_udf("array<double>")
     def replay(*columns: pa.Array) -> pa.Array:
         values, gaps = _start(columns)
         _apply(steps, values, gaps)
-        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], np.int32), values.ravel())
+        return matrix_to_lists(values)
 
     return replay(*centred)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import DISTRICT, PANEL_KEY, WEEK
+from epiloom.primitives.arrays import columns_to_matrix
 from epiloom.primitives.box_tree import squared_distances
 from epiloom.primitives.columns import nan_as_null
 from epiloom.primitives.similarity import nearest_candidates
@@ -23,6 +24,8 @@ DONORS = 5
 
 # Squared distances that agree to this many decimals are ties.
 _TIE_DECIMALS = 6
+# A long series is filled a few cells at a time, so that no more distances than this are held at once.
+_DISTANCES_AT_ONCE = 1_000_000
 
 
 def find_donors(panel: DataFrame, columns: Sequence[str], donors: int = DONORS) -> DataFrame:
@@ -64,7 +67,7 @@ def fill_from_own_district(panel: DataFrame, columns: Sequence[str], donors: int
 
     def fill_series(series: pa.Table) -> pa.Table:
         series = series.sort_by(WEEK)
-        original = np.column_stack([series[name].to_numpy() for name in columns])
+        original = columns_to_matrix(series.select(columns).columns)
         for name, values in zip(columns, _fill_from_nearest(original, donors).T):
             series = series.set_column(series.column_names.index(name), name, pa.array(values, from_pandas=True))
         return series
@@ -78,15 +81,22 @@ def _as_doubles(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _fill_from_nearest(original: np.ndarray, donors: int) -> np.ndarray:
-    """Without any comparable donor, every week that has the column serves as one."""
-    known = ~np.isnan(original)
-    rows, columns = np.nonzero(~known & known.any(axis=0))
+    """A series with its NaNs filled, except in columns that have no value at all."""
+    known, filled = ~np.isnan(original), original.copy()
+    gaps = np.argwhere(~known & known.any(axis=0))
+    for part in np.array_split(gaps, 1 + len(gaps) * len(original) // _DISTANCES_AT_ONCE):
+        rows, columns = part.T
+        filled[rows, columns] = _donor_means(original, rows, columns, donors)
+    return filled
+
+
+def _donor_means(original: np.ndarray, rows: np.ndarray, columns: np.ndarray, donors: int) -> np.ndarray:
+    """The value for each of some missing cells. Without any comparable donor, every week that has the column is one."""
+    offered = original.T[columns]
     distances = squared_distances(original[rows, None], original).round(_TIE_DECIMALS)
-    distances[~known.T[columns]] = np.inf
+    distances[np.isnan(offered)] = np.inf
     chosen = np.zeros(distances.shape, bool)
     np.put_along_axis(chosen, np.argsort(distances, axis=1, kind="stable")[:, :donors], True, axis=1)
     chosen &= np.isfinite(distances)
-    chosen = np.where(chosen.any(axis=1, keepdims=True), chosen, known.T[columns])
-    filled = original.copy()
-    filled[rows, columns] = np.mean(original.T[columns], axis=1, where=chosen)
-    return filled
+    chosen = np.where(chosen.any(axis=1, keepdims=True), chosen, ~np.isnan(offered))
+    return np.mean(offered, axis=1, where=chosen)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from epiloom.domain import ANALYSIS_SRID, CELL_SIZE_M, require_one_of
 from epiloom.functions.projection import convert
 from epiloom.operators.raster.blocks import BLOCK_SIDE, GRID, join_headers, tile_height
+from epiloom.primitives.arrays import split_into_lists
+from epiloom.sources.tables import SCHEMAS
 
 WARPED_NODATA = -9999.0
-TILE_SCHEMA = "raster_id bigint, band int, row0 int, col0 int, tile_width int, cells array<float>"
 
 # A rectangle's outline is projected through this many points per side, corners included.
 _RASTER_OUTLINE_POINTS = 21
@@ -73,7 +74,7 @@ def warp_tiles(headers: DataFrame, tiles: DataFrame, warp: Warp = DEFAULT_WARP)
         .groupBy("raster_id", "band", *target_tile, "source")
         .agg(F.collect_set(F.struct("row0", "col0", "tile_width", "cells")).alias("tiles"))
         .sortWithinPartitions(*target_tile)
-        .mapInArrow(partial(_resample_batches, warp), TILE_SCHEMA)
+        .mapInArrow(partial(_resample_batches, warp), SCHEMAS["raster_tiles"])
     )
 
 
@@ -186,22 +187,29 @@ def _resample(x: np.ndarray, y: np.ndarray, source: dict, tiles: list[tuple], re
     if inside.any():
         row, col = row[inside], col[inside]
         top, left = int(row.min()) - 1, int(col.min()) - 1
-        window = np.full((int(row.max()) + 2 - top, int(col.max()) + 2 - left), np.nan, np.float32)
-        for row0, col0, cells in tiles:
-            visible = cells[max(top - row0, 0) :, max(left - col0, 0) :]
-            place = window[max(row0 - top, 0) :, max(col0 - left, 0) :][: visible.shape[0], : visible.shape[1]]
-            place[:] = visible[: place.shape[0], : place.shape[1]]
+        window = _mosaic(tiles, top, left, bottom=int(row.max()) + 1, right=int(col.max()) + 1)
         if source["nodata"] is not None:
             window[window == np.float32(source["nodata"])] = np.nan
         values[inside] = _RESAMPLERS[resampling](window, row - top, col - left)
     return values
 
 
+def _mosaic(tiles: list[tuple], top: int, left: int, bottom: int, right: int) -> np.ndarray:
+    """A rectangle of the source, ends included, with NaN where no tile covers it."""
+    window = np.full((bottom - top + 1, right - left + 1), np.nan, np.float32)
+    for row0, col0, cells in tiles:
+        visible = cells[max(top - row0, 0) :, max(left - col0, 0) :]
+        place = window[max(row0 - top, 0) :, max(col0 - left, 0) :][: visible.shape[0], : visible.shape[1]]
+        place[:] = visible[: place.shape[0], : place.shape[1]]
+    return window
+
+
 def _nearest(window: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
     return window[row.astype(int), col.astype(int)]
 
 
 def _bilinear(window: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+    """The weighted mean of the valid ones of the four cell centres around each point."""
     (down, upper), (right, leftmost) = np.modf(row - 0.5), np.modf(col - 0.5)
     stride = window.shape[1]
     corners = window.ravel()[(upper * stride + leftmost).astype(int) + np.array([[0], [1], [stride], [stride + 1]])]
@@ -226,6 +234,7 @@ def _unpack_tiles(lists: pa.ListArray) -> Iterator[list[tuple[int, int, np.ndarr
 
 
 def _pack_tiles(finished: list[tuple[dict, np.ndarray]]) -> pa.RecordBatch:
+    """Resampled target tiles as rows of the tile table, with the nodata marker in place of NaN."""
     targets, arrays = zip(*finished)
     values = np.concatenate(arrays)
     values[values == WARPED_NODATA] = _BESIDE_NODATA
@@ -235,6 +244,6 @@ def _pack_tiles(finished: list[tuple[dict, np.ndarray]]) -> pa.RecordBatch:
         {
             "raster_id": pa.array([target["raster_id"] for target in targets], pa.int64()),
             **{name: pa.array([target[field] for target in targets], pa.int32()) for name, field in fields.items()},
-            "cells": pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), values),
+            "cells": split_into_lists(pa.array(values), list(map(len, arrays))),
         }
     )

@@ -13,6 +13,7 @@ from epiloom.domain import (
     DISTRICT,
     REGIONS,
     SCORE_KEY,
+    TOP_FEATURE_COUNT,
     WEEK,
     Thresholds,
     require_between,
@@ -36,7 +37,6 @@ from epiloom.runtime import materialise
 ALL_REGIONS = "all"
 DEFAULT_ALERT_ROWS = 50
 MAX_ALERT_ROWS = 500
-TOP_FEATURE_COUNT = 30
 
 # Computed values that agree to this many decimals rank as equal, so that summation order cannot reorder them.
 _RANKING_DECIMALS = 9

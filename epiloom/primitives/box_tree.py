@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_CHILD = -1
+NO_POINT = -1
 _LEAF_SIZE = 192
 
 
@@ -42,6 +43,20 @@ class BoxTree:
                 pending += [members[~above], members[above]]
         return cls(*map(np.array, zip(*splits))), leaves
 
+    @classmethod
+    def around(cls, points: np.ndarray, leaf_size: int) -> tuple["BoxTree", dict[int, np.ndarray]]:
+        """``grow`` a tree on the points and ``enclose`` those same points."""
+        tree, leaves = cls.grow(points, leaf_size)
+        by_leaf = points[np.concatenate(list(leaves.values()))]
+        starts = np.cumsum([0, *map(len, leaves.values())])[:-1]
+        tree.enclose(
+            np.array(list(leaves)),
+            low=np.fmin.reduceat(by_leaf, starts),
+            high=np.fmax.reduceat(by_leaf, starts),
+            complete=np.logical_and.reduceat(~np.isnan(by_leaf), starts),
+        )
+        return tree, leaves
+
     def enclose(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, complete: np.ndarray) -> None:
         """Record the extents of the occupied leaves, and derive those of the nodes above them."""
         shape = (len(self.child), low.shape[1])
@@ -112,44 +127,57 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def nearest_points(
     queries: np.ndarray, needs: np.ndarray, limits: np.ndarray, points: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k least squared distances below its limit, and those points' positions or else -1."""
-    best, chosen = np.repeat(limits[:, None], k, axis=1), np.full((len(queries), k), -1)
-    if not len(points) or not len(queries):
+    """Each query's k least squared distances below its limit, and those points' positions or else ``NO_POINT``."""
+    best, chosen = np.repeat(limits[:, None], k, axis=1), np.full((len(queries), k), NO_POINT)
+    if len(points) == 0 or len(queries) == 0:
         return best, chosen
-    tree, leaves = BoxTree.grow(points, _LEAF_SIZE)
-    by_leaf = points[np.concatenate(list(leaves.values()))]
-    starts = np.cumsum([0, *map(len, leaves.values())])[:-1]
-    low, high = np.fmin.reduceat(by_leaf, starts), np.fmax.reduceat(by_leaf, starts)
-    tree.enclose(np.array(list(leaves)), low, high, np.logical_and.reduceat(~np.isnan(by_leaf), starts))
-
-    # With (a - b)² multiplied out, one matrix product bounds all distances to a leaf from below.
-    (has, values, squares), (query_has, query_values, query_squares) = _powers(points), _powers(queries)
-    point_terms = np.hstack([has, -2 * values, squares])
-    query_terms = np.hstack([query_squares, query_values, query_has]) / np.fmax(query_has.mean(axis=1), 1e-9)[:, None]
-
-    def measure(leaf: int, visitors: np.ndarray) -> None:
-        near, member = np.nonzero(query_terms[visitors] @ point_terms[leaves[leaf]].T < best[visitors, -1:])
-        rows, found = visitors[near], leaves[leaf][member]
-        squared = np.where(has[found, needs[rows]], squared_distances(queries[rows], points[found]), np.inf)
-        improved = np.unique(rows)
-        rows, squared = np.append(np.repeat(improved, k), rows), np.append(best[improved], squared)
-        order = np.lexsort((squared, rows))
-        first_k = order[np.searchsorted(rows[order], improved)[:, None] + np.arange(k)]
-        best[improved], chosen[improved] = squared[first_k], np.append(chosen[improved], found)[first_k]
+    tree, leaves = BoxTree.around(points, _LEAF_SIZE)
+    query_terms, point_terms = _lower_bound_terms(queries, points)
+
+    def search_leaf(leaf: int, visitors: np.ndarray) -> None:
+        members = leaves[leaf]
+        may_improve = query_terms[visitors] @ point_terms[members].T < best[visitors, -1:]
+        visitor, member = np.divmod(np.flatnonzero(may_improve), len(members))
+        rows, found = visitors[visitor], members[member]
+        squared = squared_distances(queries[rows], points[found])
+        squared[np.isnan(points[found, needs[rows]])] = np.inf
+        _keep_nearest(best, chosen, rows, squared, found)
 
     # A first look into one good leaf gives the queries that have no limit yet something to prune with.
-    first_leaf = np.where(np.isinf(limits), tree.promising_leaf(queries, needs), -1)
-    for leaf in np.unique(first_leaf[first_leaf >= 0]):
-        measure(leaf, np.flatnonzero(first_leaf == leaf))
+    first_leaf = np.where(np.isinf(limits), tree.promising_leaf(queries, needs), NO_CHILD)
+    for leaf in np.unique(first_leaf[first_leaf != NO_CHILD]):
+        search_leaf(leaf, np.flatnonzero(first_leaf == leaf))
     for leaf, visitors in tree.leaves_within(queries, needs, best[:, -1]):
-        measure(leaf, visitors[first_leaf[visitors] != leaf])
+        search_leaf(leaf, visitors[first_leaf[visitors] != leaf])
     return best, chosen
 
 
-def _powers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers 0, 1 and 2, all 0 where a value is missing. The squares are shaved by more than rounding can add."""
-    values = np.nan_to_num(points)
-    return ~np.isnan(points), values, np.square(values) * (1 - 1e-13)
+def _lower_bound_terms(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product bounds ``squared_distances`` from below, for a whole leaf at once.
+
+    They are the terms of (a - b)² multiplied out, each 0 where a value is missing. The squares are shaved by more
+    than rounding can add.
+    """
+
+    def powers(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values = np.nan_to_num(matrix)
+        return ~np.isnan(matrix), values, np.square(values) * (1 - 1e-13)
+
+    (has_a, a, a_squared), (has_b, b, b_squared) = powers(queries), powers(points)
+    least_stretch = 1 / np.fmax(has_a.mean(axis=1, keepdims=True), 1e-9)
+    return np.hstack([a_squared, a, has_a]) * least_stretch, np.hstack([has_b, -2 * b, b_squared])
+
+
+def _keep_nearest(
+    best: np.ndarray, chosen: np.ndarray, rows: np.ndarray, squared: np.ndarray, found: np.ndarray
+) -> None:
+    """Merge newly ``found`` points into the sorted lists of their queries' ``rows``, in place."""
+    k, touched = best.shape[1], np.unique(rows)
+    all_rows = np.append(np.repeat(touched, k), rows)
+    all_squared, all_found = np.append(best[touched], squared), np.append(chosen[touched], found)
+    order = np.lexsort((all_squared, all_rows))
+    first_k = order[np.searchsorted(all_rows[order], touched)[:, None] + np.arange(k)]
+    best[touched], chosen[touched] = all_squared[first_k], all_found[first_k]
 
 
 def _choose_split(points: np.ndarray) -> tuple[int, float] | None:

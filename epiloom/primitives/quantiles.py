@@ -40,28 +40,22 @@ def exact_percentiles(
     everything = {name: _Range(name, -math.inf, math.inf, 0, 0) for name in columns}
     parts = _split(values, {whole: _log_slot(F.col(name)) for name, whole in everything.items()})
     sizes = {name: sum(part.rows for part in parts[whole]) for name, whole in everything.items()}
-    holder = {
-        (name, nearest(fraction * (sizes[name] - 1))): everything[name]
-        for name in columns
+    ranks = {(name, fraction): fraction * (sizes[name] - 1) for name in columns for fraction in fractions}
+    wanted = {
+        (name, whole_rank): everything[name]
+        for (name, _), rank in ranks.items()
         if sizes[name]
-        for fraction in fractions
-        for nearest in (math.floor, math.ceil)
+        for whole_rank in (math.floor(rank), math.ceil(rank))
     }
-    while parts:
-        for (name, rank), current in holder.items():
-            if current in parts:
-                holder[name, rank] = next(part for part in parts[current] if rank < part.below + part.rows)
-        undecided = {found for found in holder.values() if found.low < found.high}
-        parts = _split(values, {found: _linear_slot(found, slots) for found in undecided})
+    value_at = _narrow_down(values, wanted, parts, slots)
 
-    def interpolate(name: str, fraction: float) -> float | None:
+    def interpolate(name: str, rank: float) -> float | None:
         if not sizes[name]:
             return None
-        rank = fraction * (sizes[name] - 1)
-        lower, upper = holder[name, math.floor(rank)].low, holder[name, math.ceil(rank)].low
+        lower, upper = value_at[name, math.floor(rank)], value_at[name, math.ceil(rank)]
         return lower if lower == upper else lower + (rank % 1) * (upper - lower)
 
-    return {name: [interpolate(name, fraction) for fraction in fractions] for name in columns}
+    return {name: [interpolate(name, ranks[name, fraction]) for fraction in fractions] for name in columns}
 
 
 def approximate_percentiles(
@@ -80,6 +74,20 @@ def percentile_of_counts(fraction: float, value: str = "value", count: str = "n"
     return F.when(lower == upper, lower).otherwise(lower + F.max(rank % 1) * (upper - lower))
 
 
+def _narrow_down(
+    values: DataFrame, wanted: Mapping[tuple[str, int], _Range], parts: Mapping[_Range, list[_Range]], slots: int
+) -> dict[tuple[str, int], float]:
+    """The value at each wanted column and rank, given the range that holds it and that range's parts."""
+    holders = dict(wanted)
+    while parts:
+        for (name, rank), holder in holders.items():
+            if holder in parts:
+                holders[name, rank] = next(part for part in parts[holder] if rank < part.below + part.rows)
+        undecided = {holder for holder in holders.values() if holder.low < holder.high}
+        parts = _split(values, {holder: _linear_slot(holder, slots) for holder in undecided})
+    return {key: holder.low for key, holder in holders.items()}
+
+
 def _log_slot(value: Column) -> Column:
     return F.rint(F.signum(value) * F.log1p(F.abs(value)) * _SLOTS_PER_LOG_UNIT)
 

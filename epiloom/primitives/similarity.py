@@ -16,7 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from epiloom.primitives.box_tree import BoxTree, nearest_points
+from epiloom.primitives.arrays import columns_to_matrix, split_into_lists
+from epiloom.primitives.box_tree import NO_POINT, BoxTree, nearest_points
 from epiloom.primitives.skew import add_salt
 from epiloom.runtime import materialise, task_count
 
@@ -27,6 +28,8 @@ QUERIES_PER_TASK = 25_000
 MAX_REGIONS = 32_768
 
 _SAMPLE_PER_REGION = 64
+# Searches are few and long, so they get more partitions than there are cores, lest several land in the same one.
+_PARTITIONS_PER_CORE = 4
 
 
 def nearest_candidates(
@@ -63,32 +66,24 @@ def nearest_candidates(
     return best_of(first.unionByName(rest).where(F.size("nearest") > 0))
 
 
-def _matrix(arrays: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    return np.column_stack([array.to_numpy(zero_copy_only=False) for array in arrays])
-
-
-def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-
 def _partition(candidates: DataFrame, columns: Sequence[str], per_task: int) -> tuple[DataFrame, Broadcast, int]:
     """Add ``region`` and ``part``; also return the tree with the regions' true extents, and the number of parts."""
     spark, count = candidates.sparkSession, candidates.count()
     regions = min(max(task_count(spark), math.ceil(2 * count / per_task)), MAX_REGIONS)
     one_in = max(1, count // (regions * _SAMPLE_PER_REGION))
     sample = candidates.where(F.pmod(F.xxhash64("candidate"), F.lit(one_in)) == 0).select(*columns).toArrow()
-    tree, _ = BoxTree.grow(_matrix(sample.columns), _SAMPLE_PER_REGION)
+    tree, _ = BoxTree.grow(columns_to_matrix(sample.columns), _SAMPLE_PER_REGION)
     cuts = spark.sparkContext.broadcast(vars(tree))
 
     @F.arrow_udf("long")
     def region_of(*values: pa.Array) -> pa.Array:
-        return pa.array(BoxTree(**cuts.value).leaf_of(_matrix(values)))
+        return pa.array(BoxTree(**cuts.value).leaf_of(columns_to_matrix(values)))
 
     placed = materialise(candidates.withColumn("region", region_of(*columns)))
     known = [F.nanvl(name, F.lit(None)) for name in columns]
     summaries = [*map(F.min, known), *map(F.max, known), *[F.every(value.isNotNull()) for value in known]]
     region, size, *extents = placed.groupBy("region").agg(F.count("*"), *summaries).toArrow().columns
-    tree.enclose(region.to_numpy(), *np.hsplit(_matrix(extents), 3))
+    tree.enclose(region.to_numpy(), *np.hsplit(columns_to_matrix(extents), 3))
     parts = math.ceil(size.to_numpy().max(initial=1) / per_task)
     part = F.pmod(F.xxhash64(F.lit("part"), "candidate"), F.lit(parts)).cast("int")
     return placed.withColumn("part", part), spark.sparkContext.broadcast(vars(tree)), parts
@@ -97,7 +92,7 @@ def _partition(candidates: DataFrame, columns: Sequence[str], per_task: int) ->
 def _first_region(tree: Broadcast, columns: Sequence[str]) -> Column:
     @F.arrow_udf("long")
     def first_region(needs: pa.Array, *values: pa.Array) -> pa.Array:
-        return pa.array(BoxTree(**tree.value).promising_leaf(_matrix(values), needs.to_numpy()))
+        return pa.array(BoxTree(**tree.value).promising_leaf(columns_to_matrix(values), needs.to_numpy()))
 
     return first_region("needs", *columns)
 
@@ -105,14 +100,14 @@ def _first_region(tree: Broadcast, columns: Sequence[str]) -> Column:
 def _other_regions(tree: Broadcast, columns: Sequence[str]) -> Column:
     @F.arrow_udf("array<long>")
     def other_regions(needs: pa.Array, limits: pa.Array, *values: pa.Array) -> pa.Array:
-        regions, points, needed = BoxTree(**tree.value), _matrix(values), needs.to_numpy()
+        regions, points, needed = BoxTree(**tree.value), columns_to_matrix(values), needs.to_numpy()
         searched = regions.promising_leaf(points, needed)
         visits = [np.empty((2, 0), np.int64)]
         for region, rows in regions.leaves_within(points, needed, limits.to_numpy()):
             rows = rows[searched[rows] != region]
             visits.append(np.stack([rows, np.full(len(rows), region)]))
         visitors, visited = np.hstack(visits)
-        return _lists(np.bincount(visitors, minlength=len(points)), pa.array(visited[np.argsort(visitors)]))
+        return split_into_lists(pa.array(visited[np.argsort(visitors)]), np.bincount(visitors, minlength=len(points)))
 
     return other_regions("needs", "limit", *columns)
 
@@ -128,21 +123,27 @@ def _search_regions(
     identity = placed.schema["candidate"].dataType.names
 
     def search_region(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        # Sorting makes the choice among equally near candidates the same in every run.
         candidates = candidates.sort_by([(pc.field("candidate", name), "ascending") for name in identity])
-        identities, points = candidates["candidate"].combine_chunks(), _matrix(candidates.select(columns).columns)
-        needs, limits = queries["needs"].to_numpy(), queries["limit"].to_numpy()
-        squared, chosen = nearest_points(_matrix(queries.select(columns).columns), needs, limits, points, k)
-        rows, ranks = np.nonzero(chosen >= 0)
-        hits = chosen[rows, ranks]
-        fields = [pa.array(squared[rows, ranks]), identities.take(hits), pa.array(points[hits, needs[rows]])]
-        found = pa.StructArray.from_arrays(fields, ["squared", "candidate", "value"])
-        return queries.select(query_key).append_column("nearest", _lists((chosen >= 0).sum(axis=1), found))
+        asked, points = (columns_to_matrix(table.select(columns).columns) for table in (queries, candidates))
+        needs = queries["needs"].to_numpy()
+        squared, chosen = nearest_points(asked, needs, queries["limit"].to_numpy(), points, k)
+        is_hit = chosen != NO_POINT
+        hits, hit_counts = chosen[is_hit], is_hit.sum(axis=1)
+        fields = {
+            "squared": pa.array(squared[is_hit]),
+            "candidate": candidates["candidate"].combine_chunks().take(hits),
+            "value": pa.array(points[hits, np.repeat(needs, hit_counts)]),
+        }
+        found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return queries.select(query_key).append_column("nearest", split_into_lists(found, hit_counts))
 
     hit = f"struct<squared: double, {placed.schema['candidate'].simpleString()}, value: double>"
     schema = ", ".join([*(f"{name} double" for name in columns), "needs int", f"nearest array<{hit}>"])
 
     def grouped(side: DataFrame) -> GroupedData:
         # Both sides descend from one table. New column identities let Spark tell them apart.
-        return side.toDF(*side.columns).repartition(task_count(side.sparkSession), *group).groupBy(*group)
+        partitions = _PARTITIONS_PER_CORE * task_count(side.sparkSession)
+        return side.toDF(*side.columns).repartition(partitions, *group).groupBy(*group)
 
     return grouped(asking).cogroup(grouped(offered)).applyInArrow(search_region, schema)

@@ -1,4 +1,4 @@
-"""What a deployment may choose, read from one TOML file. ``epiloom.example.toml`` lists every key and its default."""
+"""What a deployment may choose, read from one TOML file. ``settings.example.toml`` has every key and default."""
 
 import tomllib
 from collections.abc import Mapping, Sequence

@@ -124,6 +124,13 @@ def test_donor_means_and_their_fallbacks(spark, method):
     assert column(filled, "empty") == [None] * 8
 
 
+def test_a_series_of_decades_is_filled_in_parts(spark):
+    season = [number % 52 for number in range(2600)]
+    rain = [None if number % 3 == 0 else 2.0 * place for number, place in enumerate(season)]
+    filled = impute(series(spark, season=season, rain=rain), "knn_by_district")
+    assert column(filled, "rain") == [2 * place for place in season]
+
+
 @pytest.mark.parametrize("method", ["knn", "knn_by_district", "mice"])
 @pytest.mark.parametrize("values", [[None, None], [1, 2], []])
 def test_nothing_to_fill_or_nothing_to_fill_from(spark, method, values):

@@ -1,6 +1,6 @@
 """The settings file, and that the jobs obey it."""
 
-from pathlib import Path
+from importlib.resources import files
 
 import pytest
 
@@ -8,7 +8,7 @@ from epiloom.cli import main
 from epiloom.settings import DEFAULT_SETTINGS, load_settings
 from epiloom.sources.tables import read_table
 
-EXAMPLE = Path(__file__).parents[1] / "epiloom.example.toml"
+EXAMPLE = files("epiloom") / "settings.example.toml"
 
 
 @pytest.fixture
