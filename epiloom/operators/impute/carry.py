@@ -1,13 +1,13 @@
 """Filling gaps from the surrounding weeks of the same district."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, DISTRICT, PANEL_KEY, WEEK
 from epiloom.functions.numeric import add_up, names_where
-from epiloom.functions.series import later, so_far, trailing
+from epiloom.functions.series import earlier, later
 from epiloom.functions.weeks import mondays_between
 from epiloom.operators.impute.chained import fill_by_chained_regression
 from epiloom.primitives.columns import nan_as_null
@@ -24,12 +24,13 @@ def carry_values(panel: DataFrame, columns: Sequence[str], max_rows: int = MAX_C
 
     A long gap is therefore filled at both ends and stays open in the middle.
     """
-    return nan_as_null(panel).withColumns({name: _carried(name, max_rows) for name in columns})
+    return _add_carried(nan_as_null(panel), {name: name for name in columns}, max_rows)
 
 
 def missing_after_carrying(panel: DataFrame, columns: Sequence[str], max_rows: int = MAX_CARRY_ROWS) -> DataFrame:
     """Per column, how many values are missing before and after ``carry_values``, and the overall remainder."""
-    both = nan_as_null(panel).select(*columns, *[_carried(name, max_rows).alias(f"{name}_after") for name in columns])
+    after = {name: f"{name}_after" for name in columns}
+    both = _add_carried(nan_as_null(panel), after, max_rows).select(*after, *after.values())
     counted = both.agg(F.count("*").alias("_rows"), *[F.count_if(F.isnull(name)).alias(name) for name in both.columns])
     remaining = add_up(F.col(f"{name}_after") for name in columns)
     entries = [value for name in columns for value in (F.lit(name), name, f"{name}_after")]
@@ -71,15 +72,20 @@ def apply_gap_policy(
     whose count is still missing and which must not be trained on that week.
     """
     limits = {**dict.fromkeys(climate, max_climate_gap), **dict.fromkeys(cases.values(), max_case_gap)}
-    gaps = {f"_{name}_gap": _gap_weeks(name) for name in limits}
-    short = {name: F.col(f"_{name}_gap") <= limit for name, limit in limits.items()}
+    reach = max(max_climate_gap, max_case_gap)
+    before, after = _rows_before(limits, reach), _rows_after(limits, reach)
+    in_long_gap = {
+        name: F.isnull(name) & (_missing_run(name, before) + 1 + _missing_run(name, after) > limit)
+        for name, limit in limits.items()
+    }
+    filled = {name: F.when(~in_long_gap[name], _nearest_known(name, before)) for name in limits}
+    flags = {f"{name}_imputed": in_long_gap[name].cast("int") for name in climate}
     return (
         add_absent_weeks(nan_as_null(panel))
-        .withColumns({**gaps, **{name: F.last(name, ignorenulls=True).over(so_far()) for name in limits}})
-        .withColumns({name: F.when(short[name], F.col(name)) for name in limits})
-        .withColumns({f"{name}_imputed": (~short[name]).cast("int") for name in climate})
+        .withColumns(before | after)
+        .withColumns(filled | flags)
         .withColumn("excluded_diseases", names_where({disease: F.isnull(name) for disease, name in cases.items()}))
-        .drop(*gaps)
+        .drop(*before, *after)
     )
 
 
@@ -92,15 +98,32 @@ def model_opening_gaps(policed: DataFrame, climate: Sequence[str] = CLIMATE_COLU
     return fill_by_chained_regression(policed, climate).withColumns(unless_long)
 
 
-def _carried(name: str, max_rows: int) -> Column:
-    return F.coalesce(F.last(name, ignorenulls=True).over(trailing(max_rows + 1)), later(name, 1))
+def _add_carried(panel: DataFrame, filled_names: Mapping[str, str], max_rows: int) -> DataFrame:
+    """Add each column's carried values under its filled name."""
+    nearby = _rows_before(filled_names, max_rows) | _rows_after(filled_names, 1)
+    filled = {filled_name: _nearest_known(name, nearby) for name, filled_name in filled_names.items()}
+    return panel.withColumns(nearby).withColumns(filled).drop(*nearby)
 
 
-def _gap_weeks(name: str) -> Column:
-    """The length of the gap that a row lies in, from the known weeks around it; negative on a known week."""
-    # Spark evaluates a frame that grows in linear time, so looking ahead is done in descending order.
-    from_the_end = Window.partitionBy(DISTRICT).orderBy(F.desc(WEEK)).rowsBetween(Window.unboundedPreceding, 0)
-    known = F.when(F.isnotnull(name), F.col(WEEK))
-    before = F.coalesce(F.max(known).over(so_far()), F.date_sub(F.min(WEEK).over(so_far()), 7))
-    after = F.coalesce(F.min(known).over(from_the_end), F.date_add(F.max(WEEK).over(from_the_end), 7))
-    return F.datediff(after, before) / 7 - 1
+def _rows_before(columns: Iterable[str], count: int) -> dict[str, Column]:
+    """The preceding rows as structs, nearest first. Fetching them whole costs far less than a frame per column."""
+    values = F.struct(*columns)
+    return {f"_before_{rows}": earlier(values, rows) for rows in range(1, count + 1)}
+
+
+def _rows_after(columns: Iterable[str], count: int) -> dict[str, Column]:
+    """The following rows as structs, nearest first."""
+    values = F.struct(*columns)
+    return {f"_after_{rows}": later(values, rows) for rows in range(1, count + 1)}
+
+
+def _nearest_known(name: str, rows: Iterable[str]) -> Column:
+    """A column's own value, or else the first that the given rows have."""
+    candidates = [f"`{name}`", *(f"{row}.`{name}`" for row in rows)]
+    return F.expr(f"coalesce({', '.join(candidates)})")
+
+
+def _missing_run(name: str, rows: Iterable[str]) -> Column:
+    """How many of the given rows lack the column before one has it or the series ends."""
+    ends = [f"{row} IS NULL OR {row}.`{name}` IS NOT NULL" for row in rows]
+    return F.expr(f"array_position(array({', '.join([*ends, 'true'])}), true) - 1")
