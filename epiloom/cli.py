@@ -117,7 +117,9 @@ def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     panel, districts = read_tables(spark, args.data, "district_weeks", "districts")
     budget = QUICK_BUDGET if args.quick else settings.budget
     for disease, horizon in product(args.diseases or settings.diseases, args.horizons or settings.horizons_weeks):
-        plan = TrainingPlan(disease, args.task, horizon, None, budget, settings.folds, settings.block_km)
+        plan = TrainingPlan(
+            disease, args.task, horizon, budget=budget, folds=settings.folds, block_km=settings.block_km
+        )
         train_ensemble(panel, districts, args.models_dir, plan)
 
 

@@ -33,6 +33,11 @@ class Budget:
     depths: tuple[int, int] = (3, 10)
     fixed_trees: int = TreeSettings.n_estimators
 
+    def __post_init__(self) -> None:
+        ranges_are_sound = all(1 <= least <= most for least, most in (self.trees, self.depths))
+        if self.trials < 1 or self.fixed_trees < 1 or not ranges_are_sound:
+            raise ValueError(f"A budget needs positive numbers and rising ranges; got {self}")
+
     def fixed_settings(self) -> TreeSettings:
         """The settings of the ensemble's fixed model."""
         return TreeSettings(n_estimators=self.fixed_trees)

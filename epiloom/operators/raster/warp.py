@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, CELL_SIZE_M, require_one_of
-from epiloom.functions.projection import convert
+from epiloom.functions.projection import convert, utm_zone
 from epiloom.operators.raster.blocks import BLOCK_SIDE, GRID, join_headers, tile_height
 from epiloom.primitives.arrays import split_into_lists
 from epiloom.sources.tables import SCHEMAS
 
 WARPED_NODATA = -9999.0
+RESAMPLING_METHODS = ("bilinear", "nearest")
 
 # A rectangle's outline is projected through this many points per side, corners included.
 _RASTER_OUTLINE_POINTS = 21
@@ -37,7 +38,7 @@ _BESIDE_NODATA = np.nextafter(np.float32(WARPED_NODATA), np.float32(0))
 
 @dataclass(frozen=True)
 class Warp:
-    """The target system, cell size and resampling: ``bilinear``, or ``nearest`` for classes.
+    """The target UTM zone, cell size in metres and resampling: ``bilinear``, or ``nearest`` for classes.
 
     A target grid starts at the top left of the source's projected outline. With ``aligned`` it starts at the
     next multiple of the cell size instead, so that the cells of all rasters coincide.
@@ -48,6 +49,12 @@ class Warp:
     resampling: str = "bilinear"
     aligned: bool = False
 
+    def __post_init__(self) -> None:
+        utm_zone(self.srid)
+        require_one_of("resampling", self.resampling, RESAMPLING_METHODS)
+        if not self.cell_size > 0:
+            raise ValueError(f"cell_size must be positive; got {self.cell_size!r}")
+
 
 DEFAULT_WARP = Warp()
 
@@ -63,7 +70,6 @@ def warp_tiles(headers: DataFrame, tiles: DataFrame, warp: Warp = DEFAULT_WARP)
     Bilinear weights are spread over those of the four surrounding source cells that are valid. A target cell
     whose centre lies outside the source is empty.
     """
-    require_one_of("resampling", warp.resampling, _RESAMPLERS)
     grids = _with_target_grid(headers.select("raster_id", *GRID, "nodata"), warp)
     # The join needs the source's size, and the routing after it the target's.
     sized = grids.withColumnsRenamed({"width": "target_width", "height": "target_height"})
@@ -190,7 +196,8 @@ def _resample(x: np.ndarray, y: np.ndarray, source: dict, tiles: list[tuple], re
         window = _mosaic(tiles, top, left, bottom=int(row.max()) + 1, right=int(col.max()) + 1)
         if source["nodata"] is not None:
             window[window == np.float32(source["nodata"])] = np.nan
-        values[inside] = _RESAMPLERS[resampling](window, row - top, col - left)
+        sample = _bilinear if resampling == "bilinear" else _nearest
+        values[inside] = sample(window, row - top, col - left)
     return values
 
 
@@ -219,9 +226,6 @@ def _bilinear(window: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarra
         return (np.where(weights > 0, corners, 0.0) * weights).sum(axis=0) / weights.sum(axis=0)
 
 
-_RESAMPLERS = {"bilinear": _bilinear, "nearest": _nearest}
-
-
 def _unpack_tiles(lists: pa.ListArray) -> Iterator[list[tuple[int, int, np.ndarray]]]:
     """Each row's source tiles as ``(row0, col0, cells)``, without copying the cells one by one."""
     tiles = lists.flatten()

@@ -80,7 +80,8 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark gives a task at least a few megabytes of a file, and that much compressed geometry is seconds of work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    has_few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if has_few_files else rows
 
 
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:

@@ -44,6 +44,11 @@ def test_a_table_changes_only_the_keys_that_it_names(settings_file):
         "horizons_weeks = [13]",
         "imputation = 'guess'",
         "folds = 1",
+        "grid.srid = 3857",
+        "grid.cell_size = 0",
+        "grid.resampling = 'cubic'",
+        "budget.trials = 0",
+        "budget.depths = [5, 3]",
     ],
 )
 def test_unknown_keys_and_impossible_values_are_rejected(settings_file, text):

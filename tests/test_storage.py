@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert new_work_folder(spark, "x").startswith(shared) and new_work_folder(spark, "x") != new_work_folder(spark, "x")
 
 
+def test_a_cluster_session_never_falls_back_on_a_local_folder():
+    # A stand-in for a session on a cluster that names no shared folder.
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        new_work_folder(session, "x")
+
+
 def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], compact_every=2), {}
     assert table.read().isEmpty()
@@ -30,6 +39,7 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert dict(table.read(before=2).collect()) == {1: "a", 2: None}
     assert table.read(matching=table_of(spark, PAIRS, [(3, "?"), (9, "?")])).collect() == [(3, "c")]
+    assert table.read(matching=table_of(spark, PAIRS, [])).isEmpty()
 
 
 def test_a_stopped_upsert_is_invisible_and_a_replayed_one_is_skipped(spark, tmp_path):
