@@ -1,10 +1,12 @@
 """Session set-up, the cluster's shared working folder, and helpers for jobs of several steps."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -85,10 +87,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
-    """Submit one independent Spark job per item, several at a time, and return the results in order."""
+    """Submit one independent Spark job per item, several at a time, and return the results in order.
+
+    The first failure in that order is raised, and cancels the jobs that have not started by then.
+    """
+    calls = [partial(inheritable_thread_target(spark)(job), item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, calls))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:

@@ -18,8 +18,10 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "rough_dir"])
 @pytest.mark.parametrize("name", QUERIES_WITH_STATEMENT)
-def test_query_matches_its_statement(spark, folder, name):
+def test_query_matches_its_statement(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
     result = QUERIES[name](spark, folder)
     assert_same_rows(result, run_sql(folder, statement(name)))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
