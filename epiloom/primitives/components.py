@@ -13,7 +13,7 @@ from epiloom.runtime import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the undirected ``links (src, dst)``, whose ids are strings.
+    """``(node, component)`` for every node of the undirected ``links (src, dst)``, with string or integer ids.
 
     The graph is contracted step by step. Within each Arrow batch of links, all connected nodes merge into the
     one with the lowest pseudo-random priority; the links that then remain are the next step's graph. Fresh
@@ -40,14 +40,15 @@ def _merge_within_batches(links: DataFrame, step: int) -> DataFrame:
         return F.xxhash64(F.lit(step), node).alias(f"{node}_priority")
 
     ranked = links.select("src", "dst", priority("src"), priority("dst"))
-    proposals = ranked.mapInArrow(_merge_batches, "node string, component string")
+    id_type = links.schema["src"].dataType.simpleString()
+    proposals = ranked.mapInArrow(_merge_batches, f"node {id_type}, component {id_type}")
     lowest = F.min(F.struct(priority("component"), "component"))
     return proposals.groupBy("node").agg(lowest["component"].alias("component"))
 
 
 def _links_between(links: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
-        links = links.join(merges.toDF(end, f"new_{end}"), end)
+        links = salted_join(links, merges.toDF(end, f"new_{end}"), [end], ["src", "dst"])
     ends = F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")
     return links.where(F.col("new_src") != F.col("new_dst")).select(*ends).distinct()
 
@@ -61,10 +62,10 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         by_priority = np.argsort(priorities)
         nodes = ends.dictionary.take(by_priority)
         src, dst = np.split(np.argsort(by_priority)[numbers], 2)
-        yield pa.record_batch([nodes, nodes.take(_lowest_connected(len(nodes), src, dst))], ["node", "component"])
+        yield pa.record_batch([nodes, nodes.take(lowest_connected(len(nodes), src, dst))], ["node", "component"])
 
 
-def _lowest_connected(node_count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def lowest_connected(node_count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each is connected to."""
     root = np.arange(node_count)
     while np.any(root[src] != root[dst]):
