@@ -29,6 +29,8 @@ PATTERNS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 KINDS = tuple(PATTERNS)
+# Every spelling of these kinds has one of these characters, so a tagged stretch of plain words is a mistake.
+MARKS = "0123456789@[("
 
 # The tagger reads ASCII as it is, and every other character as one of two stand-ins.
 FOREIGN_LETTER, FOREIGN_SIGN, SYMBOLS = 128, 129, 130
@@ -37,6 +39,9 @@ PADDING = ord("\n")
 OUTSIDE = 0
 FORBIDDEN = -1e4
 
+# A rare sign, or punctuation as dense as that of an address.
+ODDITY = re.compile(r"[^\w\s.,]|(?:[.,]\s?\w{1,3}){3}")
+
 TRAINING_WINDOW = 72
 WINDOW_CORE = 384
 WINDOW_MARGIN = 32
@@ -106,7 +111,9 @@ class SpanTagger:
         owners, kinds = np.searchsorted(text_starts, tagged, side="right") - 1, (tags[tagged] - 1) // 2
         firsts = np.flatnonzero(run_starts(owners, kinds, tagged - np.arange(len(tagged))) | (tags[tagged] % 2 == 1))
         sizes = np.diff(firsts, append=len(tagged))
-        firsts, sizes = firsts[sizes >= min_length], sizes[sizes >= min_length]
+        has_mark = np.logical_or.reduceat(np.isin(points[tagged], list(map(ord, MARKS))), firsts)
+        is_plausible = (sizes >= min_length) & (has_mark | ~np.isin(self.kinds, KINDS)[kinds[firsts]])
+        firsts, sizes = firsts[is_plausible], sizes[is_plausible]
         starts = tagged[firsts] - text_starts[owners[firsts]]
         fields = [pa.array(self.kinds).take(kinds[firsts]), starts, starts + sizes]
         spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end"])
@@ -321,8 +328,8 @@ def _training_windows(batches: Iterator[pa.RecordBatch], kinds: tuple[str, ...])
 
             # Stretches that look unusual but are no span teach the tagger what to leave alone.
             decoys = [match.span() for match in re.finditer(r"[0-9]\S*", text) if not whole[1, size + match.start()]]
-            signs = [match.span() for match in re.finditer(r"[^\w\s.,]", text)]
-            decoys += [*generator.permutation(signs)[:2], (generator.integers(len(text) + 1),) * 2]
+            oddities = [match.span() for match in ODDITY.finditer(text)]
+            decoys += [*generator.permutation(oddities)[:2], (generator.integers(len(text) + 1),) * 2]
             windows = [window(start, end, whole[:, size + start : size + end]) for *_, start, end in spans + decoys]
             for kind, start, end in spans:
                 windows.append(window(start, end, spelt(_respell(kind, text[start:end], generator), kind)))

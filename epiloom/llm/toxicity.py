@@ -32,11 +32,14 @@ WORDS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """A subsequence may skip ``max_gap`` letters in all, and each skipped letter multiplies its weight by ``decay``."""
+    """A subsequence may skip ``max_gap`` letters in all, and each skipped letter multiplies its weight by ``decay``.
+
+    A higher ``power`` tells an insult from a similar clean word more sharply, and forgives fewer added letters.
+    """
 
     decay: float = 0.8
     max_gap: int = 3
-    power: int = 2
+    power: int = 3
 
     def blocks(self, words: pa.Array, landmarks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Some of the words' numbers at a time, each with its row of kernel values against the landmarks."""
@@ -134,7 +137,7 @@ def _symbol(character: str) -> int:
 
 
 def _sentences(texts: pa.Array) -> pa.Array:
-    """Each text as a list of sentences, each a list of words in symbols.
+    """Each text as a list of sentences, each a list of its distinct words in symbols.
 
     Digits and signs inside a word are dropped and runs of single letters are joined, which undoes the spellings
     ``w.o.r.d`` and ``w o r d``. A sentence ends with its line, or at a full stop between two words.
@@ -165,7 +168,11 @@ def _sentences(texts: pa.Array) -> pa.Array:
 
     word_counts = np.diff(np.flatnonzero(np.repeat(opens_sentence, parts) & (part == 0)), append=len(words))
     firsts = np.flatnonzero(ranges(0, word_counts) % LONGEST_SENTENCE == 0)
-    sentences = split_into_lists(words, np.diff(firsts, append=len(words)))
+    sentence_of_word = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(words)))
+    encoded = words.dictionary_encode()
+    uses = np.sort(sentence_of_word << 32 | encoded.indices.to_numpy())
+    sentence_of_use, used = np.divmod(uses[run_starts(uses)], 1 << 32)
+    sentences = split_into_lists(encoded.dictionary.take(used), np.bincount(sentence_of_use))
     return split_into_lists(sentences, np.bincount(np.repeat(owners, parts)[firsts], minlength=len(texts)))
 
 

@@ -2,11 +2,16 @@
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import xxhash
 
 
+def remainder(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
