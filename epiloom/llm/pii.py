@@ -350,8 +350,8 @@ def _respell(kind: str, span: str, generator: np.random.Generator) -> str:
     return span
 
 
-def merge_spans(certain: Column, further: Column) -> Column:
-    """The ``certain`` spans and those ``further`` ones that overlap none of them, in the order of kind and start."""
+def merge_spans(certain: str, further: str) -> Column:
+    """The spans of the column ``certain``, and those of ``further`` that overlap none of them, by kind and start."""
 
     def is_new(span: Column) -> Column:
         return ~F.exists(certain, lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
@@ -386,6 +386,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
             "doc_id",
             *map(count_of, KINDS),
             F.sha2(listed(F.col("matched")), 256).alias("base_sha256"),
-            listed(merge_spans(F.col("matched"), F.col("tagged"))).alias("spans"),
+            listed(merge_spans("matched", "tagged")).alias("spans"),
         )
     )

@@ -4,6 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import xxhash
 
@@ -62,6 +63,19 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def likeness(one: str, other: str, decay: float, max_gap: int) -> float:
+    """The normalised kernel of three-letter subsequences, with a mark at both ends of a word."""
+
+    def subsequences(word: str) -> list[tuple[str, int]]:
+        triples = combinations(enumerate(f" {word} "), 3)
+        return [(a + b + c, k - i - 2) for (i, a), (_, b), (k, c) in triples if k - i - 2 <= max_gap]
+
+    def kernel(left: str, right: str) -> float:
+        return sum(decay ** (g + h) for u, g in subsequences(left) for v, h in subsequences(right) if u == v)
+
+    return kernel(one, other) / math.sqrt(kernel(one, one) * kernel(other, other))
+
+
 class NgramModel:
     """Interpolated absolute discounting, from dictionaries. The numbers 0 and 1 mark a text's begin and end."""
 
