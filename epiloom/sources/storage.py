@@ -14,6 +14,8 @@ from epiloom.runtime import materialise, new_work_folder
 # How Spark names the folder of a null partition value, and the file that it adds last to a finished folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SUCCESS_MARKER = "_SUCCESS"
+# Matches the names that Spark reads as data.
+VISIBLE = "[^_.]*"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,6 +23,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_matches(spark, path))
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
+def stored_columns(spark: SparkSession, path: str) -> set[str] | None:
+    """The columns of the first Parquet file under a path, with those that its folders name. ``None`` without one.
+
+    It reads one footer and starts no Spark job.
+    """
+    folders = []
+    while matches := _matches(spark, path):
+        first = matches[0].getPath()
+        if matches[0].isFile():
+            reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+            schema = reader.readFooter(spark._jsc.hadoopConfiguration(), first).getFileMetaData().getSchema()
+            partitions = {name.partition("=")[0] for name in folders[1:] if "=" in name}
+            return {field.getName() for field in schema.getFields().toArray()} | partitions
+        folders.append(first.getName())
+        path = f"{first}/{VISIBLE}"
+    return None
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders directly under ``parent`` whose write ran to its end."""
     return [marker.getPath().getParent().getName() for marker in _matches(spark, f"{parent}/*/{_SUCCESS_MARKER}")]
@@ -104,7 +129,7 @@ def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], mode:
     writer.option("partitionOverwriteMode", mode).mode("overwrite").parquet(folder)
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
     """Hadoop's file statuses for a path, which may have wildcards as in any Spark reader."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []

@@ -1,11 +1,17 @@
 """The landed source tables and their declared schemas.
 
-A data folder holds one ``<table>.parquet`` per table, which may be a file or a folder tree of files.
+A data folder holds one ``<table>.parquet`` per table, which may be a file or a folder tree of files. Folders named
+``column=value`` are partitions.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epiloom.functions.geometry import GEOMETRY_TYPE
+from epiloom.sources.storage import VISIBLE, exists, list_paths, stored_columns
 
 _CLIMATE = "temp_mean_c double, temp_max_c double, temp_min_c double, precip_mm double, humidity_pct double"
 
@@ -50,16 +56,70 @@ SCHEMAS = {
         week_label string, map_format string, min_risk double, horizon_weeks int, alert_level string,
         region string, max_rows int, deforestation_delta_pct double, temp_anomaly_delta_c double,
         precip_delta_pct double, reference_date date""",
+    "stored_forecasts": """
+        forecast_id bigint, week_offset int, ubigeo string, disease string, origin_week date,
+        outbreak_probability double, ci_80_lower double, ci_80_upper double, ci_95_lower double,
+        ci_95_upper double, expected_cases bigint, model_version string, generated_at timestamp_ntz""",
+}
+SCHEMAS |= {"water_rasters": SCHEMAS["rasters"], "water_tiles": SCHEMAS["raster_tiles"]}
+
+# The columns without which a table's rows mean nothing. Any other column that the files lack is read as null.
+KEY_COLUMNS = {
+    "districts": {"ubigeo"},
+    "district_weeks": {"ubigeo", "epi_week_start"},
+    "district_years": {"ubigeo", "ref_year"},
+    "case_reports": {"report_id", "revision"},
+    "station_readings": {"reading_id", "station_id"},
+    "forest_alerts": {"alert_id"},
+    "map_features": {"feature_id", "layer"},
+    "rasters": {"raster_id", "domain", "variable", "scene"},
+    "raster_tiles": {"raster_id", "band", "row0", "col0"},
+    "risk_scores": {"ubigeo", "disease", "epi_week_start", "revision"},
+    "model_runs": {"run_id", "disease"},
+    "api_requests": {"request_id", "endpoint"},
+    "stored_forecasts": {"ubigeo", "disease", "origin_week", "week_offset"},
+    "water_rasters": {"raster_id", "scene", "obs_date"},
+    "water_tiles": {"raster_id", "band", "row0", "col0"},
 }
 
 
 def read_parquet_tree(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read one Parquet file, or all files at any depth under a folder.
+    """Read one Parquet file, or all files at any depth under a folder. The path may have wildcards.
 
-    Without a schema, the result has every column that any of the files has.
+    Plain and partitioned folders may be mixed. Partitions give their column its values, and a filter on that
+    column skips the others. Without a schema, the result has every column that any of the files has.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    return (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(path)
+
+    def reader(**options: object) -> DataFrameReader:
+        return (spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)).options(**options)
+
+    parts, plain = [], []
+    waiting = list_paths(spark, path) if _has_partitions(spark, path) else []
+    while waiting:
+        folder = waiting.pop()
+        if not _has_partitions(spark, folder):
+            plain.append(folder)
+            continue
+        children = list_paths(spark, f"{folder}/{VISIBLE}")
+        partitions = [child for child in children if "=" in child.rpartition("/")[2]]
+        waiting += sorted(set(children) - set(partitions))
+        if partitions:
+            rows = reader(basePath=folder).parquet(*partitions)
+            if ("ubigeo", "int") in rows.dtypes:
+                # A code that is guessed to be a number loses its leading zeros.
+                as_text = rows.withColumn("ubigeo", F.lit("")).schema.toNullable()
+                rows = spark.read.schema(as_text).option("basePath", folder).parquet(*partitions)
+            parts.append(rows.select(*StructType.fromDDL(schema).names) if schema else rows)
+    if plain or not parts:
+        parts.append(reader(recursiveFileLookup=True).parquet(*(plain or [path])))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    while exists(spark, path := f"{path}/{VISIBLE}"):
+        if exists(spark, f"{path}=*"):
+            return True
+    return False
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -68,8 +128,11 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a source table as it was landed, with copies, revisions and bad values."""
-    return read_parquet_tree(spark, table_path(data_dir, table), SCHEMAS[table])
+    """Read a source table as it was landed, with copies, revisions and bad values. Its keys must be there."""
+    path = table_path(data_dir, table)
+    if absent := KEY_COLUMNS[table] - (stored_columns(spark, path) or KEY_COLUMNS[table]):
+        raise ValueError(f"{path} lacks the key columns {', '.join(sorted(absent))}")
+    return read_parquet_tree(spark, path, SCHEMAS[table])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -80,7 +143,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream, oldest first, as they land under a folder.
 
-    Without ``files_per_batch`` a batch takes everything that has landed.
+    Without ``files_per_batch`` a batch takes everything that has landed. The layout of later deliveries is not
+    known at the start, so a key or a date that a file lacks is taken from its partition folder, row by row.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(folder)
+    rows = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(folder)
+    completed = {}
+    for name, kind in rows.dtypes:
+        if name in KEY_COLUMNS[table] or kind == "date":
+            in_path = F.nullif(F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1), F.lit(""))
+            completed[name] = F.coalesce(name, F.url_decode(in_path).try_cast(kind))
+    return rows.withColumns(completed)

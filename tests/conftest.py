@@ -20,8 +20,13 @@ REQUIRED_COLUMNS = {
     "risk_scores": "ubigeo disease epi_week_start revision run_id published_at",
     "model_runs": "run_id disease task horizon_weeks model_version trained_on status",
     "api_requests": "request_id endpoint requested_at",
+    "stored_forecasts": "forecast_id week_offset ubigeo disease origin_week model_version generated_at",
 }
-RESENT_TABLES = ("case_reports", "station_readings", "forest_alerts", "raster_tiles", "risk_scores")
+REQUIRED_COLUMNS["water_rasters"] = f"{REQUIRED_COLUMNS['rasters']} obs_date"
+RESENT_TABLES = (
+    *("case_reports", "station_readings", "forest_alerts", "risk_scores", "stored_forecasts"),
+    *("raster_tiles", "water_tiles"),
+)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,13 +30,14 @@ def data_dir(name: str) -> str:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL, which may include statements as ``{{ name }}``, in DuckDB over the source tables of a folder."""
+    sql = expand(sql)
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = table_path(folder, table)
-            if os.path.exists(path):
+            if table in sql and os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE TABLE {table} AS FROM read_parquet('{files}')")
-        return connection.sql(expand(sql)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
@@ -112,6 +114,35 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the physical plan of every query in it, checkpoints and writes included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = latest_id()
+    yield plans
+    executions = map(history.execution, range(before + 1, latest_id() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def plain_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Plan as for tables too large to broadcast, and without adaptive execution to mend any skew."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            yield
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -8,7 +8,7 @@ import pytest
 from epiloom.queries import evaluation, risk
 from epiloom.queries.catalog import QUERIES
 from epiloom.queries.statements import STATEMENT_FILES, statement
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, recorded_plans, run_sql
 
 QUERIES_WITH_STATEMENT = [name for name in QUERIES if name in STATEMENT_FILES]
 
@@ -22,10 +22,11 @@ def folder(request):
 @pytest.mark.parametrize("name", QUERIES_WITH_STATEMENT)
 def test_query_matches_its_statement(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
+    with recorded_plans(spark) as plans:
+        result = QUERIES[name](spark, folder).toArrow()
     assert_same_rows(result, run_sql(folder, statement(name)))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
+        assert plans and not any(unscalable in plan for plan in plans)
 
 
 def test_scenarios_are_the_exact_values_to_four_decimals(spark, folder):
