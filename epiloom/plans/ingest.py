@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, DISTRICT, DOMAINS, WEEK, require_one_of
 from epiloom.functions.weeks import leading_date, monday_of, week_start
+from epiloom.operators.raster.blocks import join_headers
 from epiloom.operators.spatial.boundaries import reproject_geometries
 from epiloom.primitives.revisions import latest_per_key
-from epiloom.runtime import materialise, run_concurrently
+from epiloom.runtime import materialise, new_work_folder, run_concurrently
 from epiloom.sources.geojson import check_features, read_features, usable_features, write_polygons
-from epiloom.sources.keyed_table import KeyedTable
-from epiloom.sources.storage import empty_table, replace_where, write_table
+from epiloom.sources.keyed_table import IDS_PER_BUCKET, KeyedTable
+from epiloom.sources.storage import empty_table, replace_where, store, write_table
 from epiloom.sources.tables import SCHEMAS, read_table, table_path
 
 _RASTER_SOURCES = ("rasters", "raster_tiles")
@@ -46,15 +47,34 @@ def land_sources(
     if first > last:
         raise ValueError(f"The date range starts on {first}, after its end on {last}")
     in_range = F.col("data_date").between(first, last) & F.col(WEEK).between(monday_of(first), last)
+    routes = [(domain, source) for domain in dict.fromkeys(domains) for source in DOMAIN_SOURCES[domain]]
+    days = {
+        "station_readings": leading_date(F.col("observed")),
+        "case_reports": F.col("onset_date"),
+        "forest_alerts": F.col("detected_on"),
+        "rasters": F.col("obs_date"),
+    }
+    dated = {
+        source: read_table(spark, data_dir, source).where(day.between(first, last)).withColumn("data_date", day)
+        for source, day in days.items()
+        if any(source == wanted for _, wanted in routes)
+    }
+    if "rasters" in dated:
+        # The tiles of all domains are scanned and joined once, and each domain then reads its own part.
+        headers = dated["rasters"].where(F.col("domain").isin(*domains))
+        tiles = date_tiles(read_table(spark, data_dir, "raster_tiles"), headers)
+        dated["raster_tiles"] = store(tiles, new_work_folder(spark, "landing"), ["domain"])
 
     def land(route: tuple[str, str]) -> DataFrame:
         domain, source = route
-        dated = _dated_rows(spark, data_dir, domain, source).where(F.col("data_date").between(first, last))
-        rows = dated.withColumn(WEEK, week_start("data_date"))
+        rows = dated[source].withColumn(WEEK, week_start("data_date"))
+        if source in _RASTER_SOURCES:
+            rows = rows.where(F.col("domain") == domain)
+        if source == "raster_tiles":
+            rows = rows.drop("domain")
         landed = replace_where(rows, table_path(f"{raw_dir}/{domain}", source), [WEEK], in_range).where(in_range)
         return landed.select(F.lit(domain).alias("domain"), F.lit(source).alias("source"), WEEK, "data_date")
 
-    routes = [(domain, source) for domain in dict.fromkeys(domains) for source in DOMAIN_SOURCES[domain]]
     nothing = empty_table(spark, f"domain string, source string, {WEEK} date, data_date date")
     return (
         reduce(DataFrame.unionByName, run_concurrently(spark, land, routes), nothing)
@@ -67,9 +87,15 @@ def land_sources(
     )
 
 
+def date_tiles(tiles: DataFrame, headers: DataFrame) -> DataFrame:
+    """The headers' tiles with their ``domain`` and ``data_date``. A mosaic is joined sheet by sheet, by many tasks."""
+    described = headers.select("raster_id", "height", "width", "domain", F.col("obs_date").alias("data_date"))
+    return join_headers(tiles, described).drop("height", "width")
+
+
 def report_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of each notification's current revision."""
-    return KeyedTable(spark, folder, SCHEMAS["case_reports"], ["report_id"])
+    return KeyedTable(spark, folder, SCHEMAS["case_reports"], ["report_id"], F.col("report_id") / IDS_PER_BUCKET)
 
 
 def merge_case_reports(delivery: DataFrame, folder: str) -> None:
@@ -96,19 +122,3 @@ def export_boundaries(districts: DataFrame, folder: str, srid: int = ANALYSIS_SR
     """Write ``boundaries`` as GeoJSON in another coordinate system, and return them as read back."""
     write_polygons(reproject_geometries(districts, srid), f"{folder}/boundaries", list(BOUNDARY_PROPERTIES))
     return read_features(districts.sparkSession, f"{folder}/boundaries", BOUNDARY_PROPERTIES)
-
-
-def _dated_rows(spark: SparkSession, data_dir: str, domain: str, source: str) -> DataFrame:
-    """A source's rows of one domain, with the day that each describes as ``data_date``."""
-    rows = read_table(spark, data_dir, source)
-    if source == "raster_tiles":
-        return rows.join(_dated_rows(spark, data_dir, domain, "rasters").select("raster_id", "data_date"), "raster_id")
-    if source == "rasters":
-        rows = rows.where(F.col("domain") == domain)
-    days = {
-        "station_readings": leading_date(F.col("observed")),
-        "case_reports": F.col("onset_date"),
-        "forest_alerts": F.col("detected_on"),
-        "rasters": F.col("obs_date"),
-    }
-    return rows.withColumn("data_date", days[source])

@@ -8,7 +8,7 @@ from epiloom.domain import DISTRICT, SCORE_KEY, WEEK
 from epiloom.operators.panel import count_claims, report_claims
 from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise
-from epiloom.sources.keyed_table import KeyedTable
+from epiloom.sources.keyed_table import DAYS_PER_BUCKET, IDS_PER_BUCKET, KeyedTable
 from epiloom.streaming.running import start_batches
 
 _LEDGER_SCHEMA = f"""
@@ -24,7 +24,8 @@ def start_case_counts(reports: DataFrame, folder: str, every: str | None = None)
     The ledger has a row per report, so it is a table that joins read, not state that Python visits key by key.
     A batch reads ledger and counts as they were before it, so it can be repeated after a stop between the two.
     """
-    ledger = KeyedTable(reports.sparkSession, f"{folder}/ledger", _LEDGER_SCHEMA, ["report_id"])
+    id_range = F.col("report_id") / IDS_PER_BUCKET
+    ledger = KeyedTable(reports.sparkSession, f"{folder}/ledger", _LEDGER_SCHEMA, ["report_id"], id_range)
     counts = _count_table(reports.sparkSession, folder)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
@@ -34,7 +35,7 @@ def start_case_counts(reports: DataFrame, folder: str, every: str | None = None)
         accepted = materialise(newest.join(stored, "report_id", "left").where(is_newer))
         added, taken_back = accepted.drop("old"), accepted.select("old.*")
         signed = added.withColumn("sign", F.lit(1)).unionByName(taken_back.withColumn("sign", F.lit(-1)))
-        changes = count_claims(signed, F.col("sign")).drop("confirmed_cases")
+        changes = materialise(count_claims(signed, F.col("sign")).drop("confirmed_cases"))
         touched = changes.unionByName(counts.read(before=number, matching=changes))
         ledger.upsert(added, number)
         counts.upsert(touched.groupBy(*SCORE_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS]), number)
@@ -48,4 +49,4 @@ def read_case_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _count_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, SCORE_KEY)
+    return KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, SCORE_KEY, F.unix_date(WEEK) / DAYS_PER_BUCKET)

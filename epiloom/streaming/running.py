@@ -26,7 +26,7 @@ def start_batches(rows: DataFrame, store_batch: StoreBatch, folder: str, every:
 
 
 def start_stateful_batches(rows: DataFrame, store_batch: StoreBatch, folder: str, every: str | None) -> StreamingQuery:
-    """``start_batches`` for a stream that aggregates or drops duplicates in Spark's state store.
+    """``start_batches`` for a stream that aggregates in Spark's state store.
 
     That state moves on only as a batch is read. So each batch is read exactly once, into the shared folder,
     however often ``store_batch`` then uses or skips it.

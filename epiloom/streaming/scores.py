@@ -1,6 +1,8 @@
 """Following the feed of published scores: threshold crossings, and each district's newest score."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,13 +12,16 @@ from epiloom.functions.numeric import nan_to_null
 from epiloom.operators.risk import level_rises
 from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise
-from epiloom.sources.keyed_table import KeyedTable
+from epiloom.sources.keyed_table import DAYS_PER_BUCKET, KeyedTable
 from epiloom.sources.storage import empty_table, exists
 from epiloom.streaming.running import start_batches, start_stateful_batches
 
+logger = logging.getLogger(__name__)
+
 _SERIES = [DISTRICT, "disease"]
 
 _SCORE_SCHEMA = f"{DISTRICT} string, disease string, {WEEK} date, revision int, risk_score double"
+_ARRIVAL_SCHEMA = f"{_SCORE_SCHEMA}, published_at timestamp_ntz"
 _CROSSING_SCHEMA = f"{_SCORE_SCHEMA}, alert_level string, previous_level string"
 _CURRENT_SCHEMA = f"""
     {DISTRICT} string, disease string, {WEEK} date, revision int, run_id bigint, risk_score double,
@@ -24,23 +29,53 @@ _CURRENT_SCHEMA = f"""
 
 
 def start_alert_crossings(
-    feed: DataFrame, folder: str, every: str | None = None, thresholds: Thresholds = ALERT_THRESHOLDS
+    feed: DataFrame,
+    folder: str,
+    every: str | None = None,
+    thresholds: Thresholds = ALERT_THRESHOLDS,
+    accept_disorder: bool = False,
 ) -> StreamingQuery:
     """Append a JSON object under ``alerts`` for each score that lifts its district and disease to a higher level.
 
     A score counts only if its week is later than all that counted before, so copies, revisions and overtaken
     weeks raise nothing. Batches must come in order of publication; within one, rows are put in that order here.
 
-    The state is each series' last counted score. A batch reads it as it was before that batch and writes its
-    alerts to a subfolder of its own, so a batch that comes again emits nothing twice.
+    A batch with a new score that was published before its series' last counted one could lose alerts, and stops
+    the stream. With ``accept_disorder`` such scores are taken as they come, and listed under ``out-of-order``.
+
+    The state is each week's first score and each series' last counted one. A batch reads them as they were before
+    it and writes its alerts to a subfolder of its own, so a batch that comes again emits nothing twice.
     """
-    last_counted = KeyedTable(feed.sparkSession, f"{folder}/last-counted", _SCORE_SCHEMA, _SERIES)
+    spark, period = feed.sparkSession, F.unix_date(WEEK) / DAYS_PER_BUCKET
+    first_scores = KeyedTable(spark, f"{folder}/first-scores", _ARRIVAL_SCHEMA, SCORE_KEY, period)
+    last_counted = KeyedTable(spark, f"{folder}/last-counted", _ARRIVAL_SCHEMA, _SERIES, _department())
+    arrival = F.struct("published_at", WEEK, "revision")
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
-        counted = materialise(_counted_scores(batch, last_counted.read(before=number)))
-        alerts = level_rises(counted, thresholds).where("is_new").drop("is_new")
+        # Only a week's first score can count. Aggregation picks it, so copies shrink before the shuffle.
+        firsts = materialise(
+            batch.groupBy(*SCORE_KEY)
+            .agg(F.min(F.struct("published_at", "revision", "risk_score")).alias("first"))
+            .select(*SCORE_KEY, "first.*")
+        )
+        seen = first_scores.read(before=number, matching=firsts).select(*SCORE_KEY, arrival.alias("seen"))
+        is_first = F.isnull("seen") | (arrival < F.col("seen"))
+        fresh = materialise(firsts.join(seen, SCORE_KEY, "left").where(is_first).drop("seen"))
+        previous = materialise(last_counted.read(before=number, matching=fresh))
+
+        behind = fresh.join(previous.select(*_SERIES, arrival.alias("last")), _SERIES).where(arrival < F.col("last"))
+        if count := behind.count():
+            finding = f"Batch {number} goes back in published_at with {count} scores, so alerts may be lost"
+            if not accept_disorder:
+                raise ValueError(f"{finding}. Land whole deliveries in order, or accept the disorder.")
+            logger.warning(finding)
+            behind.drop("last").write.mode("overwrite").json(f"{folder}/out-of-order/batch={number}")
+
+        counted = materialise(_counted_scores(fresh, previous))
+        alerts = level_rises(counted, thresholds).where(F.col("is_new")).drop("is_new", "published_at")
         alerts.write.mode("overwrite").json(f"{folder}/alerts/batch={number}")
-        last_counted.upsert(latest_per_key(counted.where("is_new"), _SERIES, WEEK), number)
+        last_counted.upsert(latest_per_key(counted.where(F.col("is_new")), _SERIES, WEEK), number)
+        first_scores.upsert(fresh, number)
 
     return start_batches(feed.where(nan_to_null("risk_score").isNotNull()), raise_alerts, folder, every)
 
@@ -54,7 +89,7 @@ def read_alert_crossings(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_risk_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``start_current_risk`` keeps: one row per district and disease."""
-    return KeyedTable(spark, f"{folder}/current", _CURRENT_SCHEMA, _SERIES)
+    return KeyedTable(spark, f"{folder}/current", _CURRENT_SCHEMA, _SERIES, _department())
 
 
 def start_current_risk(
@@ -71,22 +106,19 @@ def start_current_risk(
     return start_stateful_batches(current, current_risk_table(feed.sparkSession, folder).upsert, folder, every)
 
 
-def _counted_scores(batch: DataFrame, last_counted: DataFrame) -> DataFrame:
-    """Each series' last counted score, followed by those of the batch that count, which are marked ``is_new``.
+def _department() -> Column:
+    """A number for the first two digits of the code. A correction for one part of the country touches few of them."""
+    return F.crc32(F.substring(DISTRICT, 1, 2))
 
-    Only a week's first arrival can count. That is picked by aggregation, so the window sees at most one row per
-    week however many copies come.
-    """
-    first_arrivals = (
-        batch.groupBy(*SCORE_KEY)
-        .agg(F.min(F.struct("published_at", "revision", "risk_score")).alias("first"))
-        .select(*SCORE_KEY, "first.*")
-    )
-    in_arrival_order = Window.partitionBy(*_SERIES).orderBy(F.asc_nulls_first("published_at"), WEEK)
+
+def _counted_scores(fresh: DataFrame, previous: DataFrame) -> DataFrame:
+    """Each series' ``previous`` counted score, followed by the ``fresh`` ones that count, marked ``is_new``."""
+    in_arrival_order = Window.partitionBy(*_SERIES).orderBy("is_new", "published_at", WEEK)
     latest_before = F.max(WEEK).over(in_arrival_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        last_counted.unionByName(first_arrivals, allowMissingColumns=True)
+        previous.withColumn("is_new", F.lit(False))
+        .unionByName(fresh.withColumn("is_new", F.lit(True)))
         .withColumn("counts", F.coalesce(F.col(WEEK) > latest_before, F.lit(True)))
-        .where("counts")
-        .select(*last_counted.columns, F.isnotnull("published_at").alias("is_new"))
+        .where(F.col("counts"))
+        .drop("counts")
     )

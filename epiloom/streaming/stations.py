@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from epiloom.domain import CLIMATE_COLUMNS, PHYSICAL_RANGES
 from epiloom.functions.numeric import add_up, nan_to_null, outside
 from epiloom.functions.weeks import leading_date, week_start
-from epiloom.sources.keyed_table import KeyedTable
-from epiloom.streaming.running import start_stateful_batches
+from epiloom.runtime import materialise
+from epiloom.sources.keyed_table import DAYS_PER_BUCKET, IDS_PER_BUCKET, KeyedTable
+from epiloom.streaming.running import start_batches
 
 _REPORT_KEY = ["station_id", "received_week"]
 _REPORT_SCHEMA = """
@@ -16,32 +17,51 @@ _REPORT_SCHEMA = """
     range_violations bigint"""
 
 
-def count_findings(readings: DataFrame) -> DataFrame:
-    """Per station and week of arrival: distinct readings, unreadable dates, missing and impossible values.
+def check_readings(readings: DataFrame) -> DataFrame:
+    """Each distinct reading with its numbers of unreadable dates and of missing and impossible values.
 
-    It takes a batch or a stream.
+    Copies are dropped by aggregation, so they shrink to one per task before the shuffle.
     """
     findings = {
         "bad_dates": [leading_date(F.col("observed")).isNull()],
         "missing_values": [nan_to_null(name).isNull() for name in CLIMATE_COLUMNS],
         "range_violations": [outside(F.col(name), *PHYSICAL_RANGES[name]) for name in CLIMATE_COLUMNS],
     }
-    checked = readings.select(
+    return readings.select(
         "reading_id",
         "station_id",
         week_start(F.to_date("received_at")).alias("received_week"),
+        F.lit(1).alias("readings"),
         *[add_up(check.cast("int") for check in checks).alias(name) for name, checks in findings.items()],
-    )
-    totals = [F.sum(name).alias(name) for name in findings]
-    return checked.dropDuplicates(["reading_id"]).groupBy(*_REPORT_KEY).agg(F.count("*").alias("readings"), *totals)
+    ).dropDuplicates(["reading_id"])
+
+
+def total_findings(findings: DataFrame) -> DataFrame:
+    """Add checked readings, or earlier totals, up by station and week of arrival."""
+    totals = [F.sum(name).alias(name) for name in ("readings", "bad_dates", "missing_values", "range_violations")]
+    return findings.groupBy(*_REPORT_KEY).agg(*totals)
 
 
 def station_report_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``start_station_quality`` keeps: one row per station and week of arrival."""
-    return KeyedTable(spark, f"{folder}/report", _REPORT_SCHEMA, _REPORT_KEY)
+    period = F.unix_date("received_week") / DAYS_PER_BUCKET
+    return KeyedTable(spark, f"{folder}/report", _REPORT_SCHEMA, _REPORT_KEY, period)
 
 
 def start_station_quality(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``count_findings`` in ``station_report_table``."""
-    table = station_report_table(readings.sparkSession, folder)
-    return start_stateful_batches(count_findings(readings), table.upsert, folder, every)
+    """Add the findings of every reading to ``station_report_table``, once, however far apart its copies arrive.
+
+    A batch reads the ids seen so far and the report as they were before it, so it can be repeated after a stop.
+    """
+    spark, id_range = readings.sparkSession, F.col("reading_id") / IDS_PER_BUCKET
+    seen = KeyedTable(spark, f"{folder}/seen", "reading_id bigint", ["reading_id"], id_range)
+    report = station_report_table(spark, folder)
+
+    def merge_batch(batch: DataFrame, number: int) -> None:
+        checked = materialise(check_readings(batch))
+        new = materialise(checked.join(seen.read(before=number, matching=checked), "reading_id", "left_anti"))
+        earlier = report.read(before=number, matching=new)
+        report.upsert(total_findings(new.drop("reading_id").unionByName(earlier)), number)
+        seen.upsert(new, number)
+
+    return start_batches(readings, merge_batch, folder, every)

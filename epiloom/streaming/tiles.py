@@ -10,15 +10,17 @@ from epiloom.operators.raster.rasterise import district_masks
 from epiloom.operators.raster.zonal import ZONE, assign_masks, zone_moments, zone_values
 from epiloom.runtime import materialise
 from epiloom.sources.keyed_table import KeyedTable
-from epiloom.streaming.running import start_stateful_batches
+from epiloom.streaming.running import start_batches
 
 _STATISTICS_SCHEMA = f"""
     raster_id bigint, {DISTRICT} string, mean double, std double, min double, max double, count bigint"""
+_TILE_KEY_SCHEMA = "raster_id bigint, band int, row0 int, col0 int"
+_RASTERS_PER_BUCKET = 100_000
 
 
 def zonal_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``start_zonal_statistics`` keeps: one row per raster and district."""
-    return KeyedTable(spark, f"{folder}/statistics", _STATISTICS_SCHEMA, ZONE)
+    return KeyedTable(spark, f"{folder}/statistics", _STATISTICS_SCHEMA, ZONE, F.col("raster_id") / _RASTERS_PER_BUCKET)
 
 
 def start_zonal_statistics(
@@ -26,18 +28,22 @@ def start_zonal_statistics(
 ) -> StreamingQuery:
     """Merge each batch of new band 1 tiles into ``zonal_table``. Headers and districts are static tables.
 
-    The stream's state holds only the keys of the tiles seen so far, and no tile is ever read twice.
+    Only the keys of the tiles seen so far are kept, and no tile is ever read twice. The copies within a batch are
+    dropped by aggregation, so they shrink to one per task before the shuffle.
     """
     table = zonal_table(tiles.sparkSession, folder)
+    seen = KeyedTable(tiles.sparkSession, f"{folder}/seen", _TILE_KEY_SCHEMA, TILE_KEY, table.bucket)
     grid_masks = materialise(district_masks(headers, districts))
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        masks = assign_masks(headers.join(batch.select("raster_id").distinct(), "raster_id", "left_semi"), grid_masks)
-        fresh = materialise(zone_values(masks, batch).groupBy(*ZONE).agg(*zone_moments()).where(F.col("count") > 0))
+        distinct = materialise(batch.dropDuplicates(TILE_KEY))
+        new = distinct.join(seen.read(before=number, matching=distinct), TILE_KEY, "left_anti")
+        masks = assign_masks(headers.join(new.select("raster_id").distinct(), "raster_id", "left_semi"), grid_masks)
+        fresh = materialise(zone_values(masks, new).groupBy(*ZONE).agg(*zone_moments()).where(F.col("count") > 0))
         table.upsert(_pool_pairs(fresh.unionByName(table.read(before=number, matching=fresh))), number)
+        seen.upsert(new, number)
 
-    new_tiles = tiles.where(F.col("band") == 1).dropDuplicates(TILE_KEY)
-    return start_stateful_batches(new_tiles, merge_batch, folder, every)
+    return start_batches(tiles.where(F.col("band") == 1), merge_batch, folder, every)
 
 
 def _pool_pairs(statistics: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.queries import features, risk
 from epiloom.runtime import CHECKPOINT_SETTING, materialise, new_work_folder
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.storage import replace_week, replace_where
-from tests.support import files_under, series, table_of, week
+from epiloom.sources.tables import read_feed, read_parquet_tree, read_table, table_path
+from tests.support import assert_same_rows, files_under, plan_of, series, table_of, week
 
 PAIRS = "id int, value string"
 
@@ -31,7 +34,7 @@ def test_a_cluster_session_never_falls_back_on_a_local_folder():
 
 
 def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], compact_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], F.col("id") / 3, compact_every=2), {}
     assert table.read().isEmpty()
     for change in ({1: "a", 2: "b"}, {2: None}, {3: "c"}, {}, {1: "d"}):
         table.upsert(table_of(spark, PAIRS, list(change.items())))
@@ -42,8 +45,66 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
     assert table.read(matching=table_of(spark, PAIRS, [])).isEmpty()
 
 
+def test_one_old_and_one_new_id_read_and_rewrite_only_their_buckets(spark, tmp_path):
+    def buckets(paths):
+        return {int(str(path).split("bucket=")[1].split("/")[0]) for path in paths}
+
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], F.col("id") / 100, compact_every=2)
+    table.upsert(table_of(spark, PAIRS, [(number, "first") for number in range(1000)]))
+    delivery = table_of(spark, PAIRS, [(7, "revised"), (950, "revised")])
+    assert buckets(table.read(matching=delivery).inputFiles()) == {0, 9}
+    for _ in range(3):
+        table.upsert(delivery)
+    assert buckets(tmp_path.glob("*[1-9]/bucket=*")) == buckets(tmp_path.glob("*/*/part=full")) == {0, 9}
+
+    superseded = table.superseded()
+    assert len(superseded) == 4 and buckets(superseded) == {0, 9}
+    needed = [*table.read().inputFiles(), *table.read(before=3).inputFiles()]
+    assert not any(folder.removeprefix("file:") in path for folder in superseded for path in needed)
+    assert dict(table.read().groupBy("value").count().collect()) == {"first": 998, "revised": 2}
+
+
+@pytest.mark.parametrize("layout", ["nested", "partitioned", "mixed"])
+def test_queries_give_the_same_rows_on_any_layout(spark, tiny_dir, tmp_path, layout):
+    is_recent, flat, tree = F.col("epi_week_start") >= "2024-03-01", f"{tmp_path}/flat", f"{tmp_path}/tree"
+    for name in ("district_weeks", "risk_scores"):
+        rows, path = read_table(spark, tiny_dir, name).where(F.year("epi_week_start") == 2024), table_path(tree, name)
+        rows.write.parquet(table_path(flat, name))
+        rows.where(~is_recent).write.parquet(path, partitionBy=None if layout == "nested" else "epi_week_start")
+        if layout == "partitioned":
+            rows.where(is_recent).write.parquet(path, "append", "epi_week_start")
+        else:
+            rows.where(is_recent).write.parquet(f"{path}/late/delivery")
+    for folder in (flat, tree):
+        shutil.copy(table_path(tiny_dir, "districts"), folder)
+    for query in (risk.active_alerts, features.climate_features, features.single_disease_feature_run):
+        expected = query(spark, flat).toArrow()
+        assert expected.num_rows
+        assert_same_rows(query(spark, tree).select(*expected.column_names), expected)
+
+
+def test_partitions_are_pruned_keep_leading_zeros_and_reach_a_stream(spark, tiny_dir, tmp_path):
+    scores = read_table(spark, tiny_dir, "risk_scores").where(F.col("epi_week_start") >= "2024-03-11")
+    path = table_path(str(tmp_path), "risk_scores")
+    scores.write.parquet(path, partitionBy=["epi_week_start", "ubigeo"])
+    one_week = read_table(spark, str(tmp_path), "risk_scores").where(F.col("epi_week_start") == "2024-03-18")
+    assert "PartitionFilters: [isnotnull(epi_week_start" in plan_of(one_week)
+    assert_same_rows(read_parquet_tree(spark, path).select(*scores.columns), scores)
+
+    writer = read_feed(spark, path, "risk_scores").writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/followed").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/followed"), scores)
+
+
+def test_a_table_without_a_key_column_is_refused(spark, tiny_dir, tmp_path):
+    panel = read_table(spark, tiny_dir, "district_weeks")
+    panel.drop("epi_week_start").write.parquet(table_path(str(tmp_path), "district_weeks"))
+    with pytest.raises(ValueError, match="epi_week_start"):
+        read_table(spark, str(tmp_path), "district_weeks")
+
+
 def test_a_stopped_upsert_is_invisible_and_a_replayed_one_is_skipped(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], F.lit(0))
     table.upsert(table_of(spark, PAIRS, [(1, "first")]), 0)
     with pytest.raises(Exception, match="stopped"):
         table.upsert(failing(table_of(spark, PAIRS, [(1, "lost")])), 1)

@@ -16,24 +16,25 @@ from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.tables import read_feed, read_table, read_tables
 from epiloom.streaming.cases import read_case_counts, start_case_counts
 from epiloom.streaming.scores import current_risk_table, read_alert_crossings, start_alert_crossings, start_current_risk
-from epiloom.streaming.stations import count_findings, start_station_quality, station_report_table
+from epiloom.streaming.stations import check_readings, start_station_quality, station_report_table, total_findings
 from epiloom.streaming.tiles import start_zonal_statistics, zonal_table
-from tests.support import NAN, assert_same_rows, table_of, week
+from tests.support import NAN, assert_same_rows, plan_of, table_of, week
 
 
 @pytest.fixture
 def follow(spark, rough_dir, tmp_path, monkeypatch):
-    """Feed a table to a stream in three arbitrary deliveries, with a crash just after the second is first stored."""
+    """Feed a table to a stream in three deliveries, with a crash just after the second is first stored."""
     upsert = KeyedTable.upsert
 
     def upsert_and_crash(*arguments):
         upsert(*arguments)
         raise RuntimeError("crashed on purpose")
 
-    def deliver(table, start):
+    def deliver(table, start, delivery=None):
+        delivery = F.col("_metadata.row_index") % 3 if delivery is None else delivery
         rows, feed = read_table(spark, rough_dir, table), partial(read_feed, spark, f"{tmp_path}/landing", table)
         for number in range(3):
-            rows.where(F.col("_metadata.row_index") % 3 == number).write.parquet(f"{tmp_path}/landing/{number}")
+            rows.where(delivery == number).write.parquet(f"{tmp_path}/landing/{number}")
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
                     patch.setattr(KeyedTable, "upsert", upsert_and_crash)
@@ -58,12 +59,14 @@ def test_current_risk_ends_as_the_newest_current_scores(spark, follow, tmp_path)
 
 def test_station_report_ends_as_the_batch_report(spark, follow, tmp_path):
     readings = follow("station_readings", start_station_quality)
-    assert_same_rows(station_report_table(spark, str(tmp_path)).read(), count_findings(readings))
+    assert_same_rows(station_report_table(spark, str(tmp_path)).read(), total_findings(check_readings(readings)))
 
 
-def test_findings_of_one_made_up_reading(spark):
+def test_a_resent_made_up_reading_counts_once_and_shrinks_before_the_shuffle(spark):
     reading = (1, 7, "010101", "2023-02-30", 45.0, 9999.0, NAN, None, -999.0, datetime(2023, 1, 8, 23))
-    assert count_findings(table_of(spark, "station_readings", [reading] * 2)).collect() == [(7, week(0), 1, 1, 2, 2)]
+    checked = check_readings(table_of(spark, "station_readings", [reading] * 200))
+    assert total_findings(checked).collect() == [(7, week(0), 1, 1, 2, 2)]
+    assert "partial_first" in plan_of(checked).partition("Exchange hashpartitioning(reading_id")[2]
 
 
 def test_zonal_statistics_end_as_the_batch_statistics(spark, rough_dir, follow, tmp_path):
@@ -73,9 +76,8 @@ def test_zonal_statistics_end_as_the_batch_statistics(spark, rough_dir, follow,
     assert_same_rows(zonal_table(spark, str(tmp_path)).read(), expected)
 
 
-def test_crossings_equal_a_row_by_row_walk_and_none_is_emitted_twice(spark, follow, tmp_path):
-    feed = follow("risk_scores", start_alert_crossings).withColumn("delivery", F.col("_metadata.row_index") % 3)
-    arrivals = feed.dropna(subset="risk_score").orderBy("delivery", "published_at", "epi_week_start", "revision")
+def crossings_by_walking(feed):
+    arrivals = feed.dropna(subset="risk_score").orderBy("published_at", "epi_week_start", "revision")
     last, expected = {}, []
     for row in arrivals.collect():
         last_week, last_level = last.get(row[:2], (date.min, 0))
@@ -84,8 +86,36 @@ def test_crossings_equal_a_row_by_row_walk_and_none_is_emitted_twice(spark, foll
             last[row[:2]] = row.epi_week_start, level
             if level > last_level:
                 expected.append(row[:5])
-    emitted = [row[:5] for row in read_alert_crossings(spark, str(tmp_path)).collect()]
-    assert expected and sorted(emitted) == sorted(expected)
+    assert expected
+    return sorted(expected)
+
+
+def emitted_crossings(spark, folder):
+    return sorted(row[:5] for row in read_alert_crossings(spark, str(folder)).collect())
+
+
+def test_crossings_equal_a_row_by_row_walk_and_none_is_emitted_twice(spark, follow, tmp_path):
+    delivery = sum((F.col("published_at") >= cut).cast("int") for cut in ("2023-10-01", "2024-01-15"))
+    feed = follow("risk_scores", start_alert_crossings, delivery)
+    assert emitted_crossings(spark, tmp_path) == crossings_by_walking(feed)
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1, 2])
+def test_unsorted_files_give_the_same_alerts_or_a_clear_error(spark, tiny_dir, tmp_path, files_per_batch):
+    feed, landing, folder = read_table(spark, tiny_dir, "risk_scores"), f"{tmp_path}/landing", str(tmp_path)
+    feed.repartition(3).write.parquet(landing)
+    start = partial(start_alert_crossings, read_feed(spark, landing, "risk_scores", files_per_batch), folder)
+    if files_per_batch is None:
+        start().awaitTermination()
+        assert emitted_crossings(spark, folder) == crossings_by_walking(feed)
+        return
+    with pytest.raises(StreamingQueryException, match="goes back in published_at"):
+        start().awaitTermination()
+    with pytest.raises(ValueError, match="files-per-batch"):
+        main(f"follow --stream alerts --landing {landing} --output {folder} --files-per-batch 1".split(), spark)
+    if files_per_batch == 2:
+        start(accept_disorder=True).awaitTermination()
+        assert spark.read.json(f"{folder}/out-of-order").count() > 0
 
 
 @pytest.mark.parametrize("delivery_size", [4, 100])
