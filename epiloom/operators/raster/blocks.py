@@ -41,8 +41,8 @@ def join_headers(tiles: DataFrame, headers: DataFrame, how: str = "inner") -> Da
     the join is on raster and sheet, so that the mosaic does not end up in a single task.
     """
     for sheet, corner, extent in zip(_SHEET, ("row0", "col0"), ("height", "width")):
-        tiles = tiles.withColumn(sheet, F.expr(f"{corner} div {_SHEET_SIDE}"))
-        headers = headers.withColumn(sheet, F.expr(f"explode(sequence(0, {extent} div {_SHEET_SIDE}))"))
+        tiles = tiles.withColumn(sheet, F.floor(F.col(corner) / _SHEET_SIDE))
+        headers = headers.withColumn(sheet, F.explode(F.sequence(F.lit(0), F.floor(F.col(extent) / _SHEET_SIDE))))
     return tiles.join(headers, ["raster_id", *_SHEET], how).drop(*_SHEET)
 
 

@@ -83,8 +83,13 @@ def paint_districts(
     The raster is just large enough for the districts' cells. Without any cells, both tables are empty.
     """
     cells = materialise(district_grid_cells(districts, srid, cell_size, keep=[value]).drop(DISTRICT))
-    sides = {"left": "min(grid_col)", "right": "max(grid_col)", "top": "max(grid_row)", "bottom": "min(grid_row)"}
-    extent = materialise(cells.agg(*[F.expr(end).alias(side) for side, end in sides.items()]).dropna())
+    sides = {
+        "left": F.min("grid_col"),
+        "right": F.max("grid_col"),
+        "top": F.max("grid_row"),
+        "bottom": F.min("grid_row"),
+    }
+    extent = materialise(cells.agg(*[end.alias(side) for side, end in sides.items()]).dropna())
     left, right, top, bottom = map(F.col, sides)
     raster_id, size = F.lit(1).cast("bigint").alias("raster_id"), float(cell_size)
     header = extent.select(
@@ -117,7 +122,7 @@ def _overlapping(polygons: DataFrame, grids: DataFrame) -> DataFrame:
     """
     smallest = F.when(F.col("srid") == WGS84, _BUCKET_DEGREES).otherwise(_BUCKET_METRES)
     size = smallest * F.col("scale")
-    span = F.expr("greatest(east - west, north - south)") / smallest
+    span = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south")) / smallest
     fitting = F.coalesce(*[F.when(span <= scale, scale) for scale in _BUCKET_SCALES], F.lit(_BUCKET_SCALES[-1]))
     extent = {
         "west": F.col("x0"),

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.domain import DAILY_VARIABLES
 from epiloom.operators.raster.blocks import georeferenced_cells
-from epiloom.operators.raster.scenes import replace_cloudy_cells, weekly_district_series, weekly_vegetation_index
+from epiloom.operators.raster.scenes import (
+    current_issues,
+    replace_cloudy_cells,
+    weekly_district_series,
+    weekly_vegetation_index,
+    weekly_water_area,
+)
 from epiloom.operators.raster.warp import Warp, warp_headers, warp_tiles
 from epiloom.operators.raster.zonal import class_shares, median_terrain, summarise_zones, zone_distributions
+from epiloom.plans.panel_build import warp_current_issues
 from epiloom.plans.raster_etl import run_raster_etl, warp_pending
-from epiloom.runtime import new_work_folder
+from epiloom.runtime import materialise, new_work_folder
 from epiloom.sources.tables import read_tables
 
 _RASTERS = ("rasters", "raster_tiles")
@@ -109,7 +117,20 @@ def raster_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per district, variable and week. A reissued scene replaces the earlier one, and a district that spans
     several scenes pools their cells. Rain is summed over the ``days`` that have a value.
     """
-    return weekly_district_series(*read_tables(spark, data_dir, *_RASTERS, "districts"))
+    headers, tiles, districts = read_tables(spark, data_dir, *_RASTERS, "districts")
+    daily = current_issues(headers.where(F.col("variable").isin(*DAILY_VARIABLES) & F.col("obs_date").isNotNull()))
+    warped_tiles = warp_tiles(daily, tiles.where(F.col("band") == 1))
+    return weekly_district_series(materialise(warp_headers(daily)), warped_tiles, districts)
+
+
+def weekly_surface_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's area under permanent or seasonal water, for every Monday of the months in which it was seen.
+
+    The monthly scenes are warped to the 1 km grid, and a reissue replaces the earlier scene even if it is empty.
+    ``observed_cells`` says how much of the district the clouds left to measure.
+    """
+    headers, tiles, districts = read_tables(spark, data_dir, "water_rasters", "water_tiles", "districts")
+    return weekly_water_area(*warp_current_issues(headers, tiles, new_work_folder(spark, "warped-water")), districts)
 
 
 def _valid_cells(headers: DataFrame, warped_tiles: DataFrame) -> DataFrame:

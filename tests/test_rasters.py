@@ -13,11 +13,23 @@ from epiloom.functions.projection import convert
 from epiloom.functions.weeks import monday_of
 from epiloom.operators.raster.blocks import cells_to_tiles, georeferenced_cells, tiles_of
 from epiloom.operators.raster.rasterise import district_grid_cells, paint_districts
-from epiloom.operators.raster.scenes import replace_cloudy_cells
+from epiloom.operators.raster.scenes import replace_cloudy_cells, weekly_water_area
 from epiloom.operators.raster.warp import Warp, warp_headers, warp_tiles
 from epiloom.operators.raster.zonal import median_terrain, summarise_zones, zone_distributions
+from epiloom.plans.ingest import date_tiles
+from epiloom.plans.panel_build import warp_current_issues
 from epiloom.queries import rasters
-from tests.support import NAN, assert_same_rows, box, district, run_sql, setting, table_of
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    box,
+    district,
+    largest_task_share,
+    plain_shuffles,
+    run_sql,
+    setting,
+    table_of,
+)
 
 CELL_COLUMNS = ["raster_id", "band", "cell_row", "cell_col", "x", "y", "value"]
 
@@ -238,3 +250,29 @@ def test_cloudy_cells_take_the_newest_covering_composite(spark):
         *[(False, None, 0.5), (True, 6, 6), (True, 6, None), (False, None, 0.5)],
         *[(False, None, 0.5), (True, None, None), (True, None, None), (False, None, 0.5)],
     ]
+
+
+def test_landing_spreads_the_tiles_of_one_mosaic_over_many_tasks(spark):
+    mosaic = table_of(spark, "rasters", [header(1, [[0]], width=16_384, height=16_384, domain="landuse")])
+    corners = range(0, 16_384, 1024)
+    tiles = table_of(spark, "raster_tiles", [(1, 1, top, left, 1, [1.0]) for top in corners for left in corners])
+    with plain_shuffles(spark):
+        assert date_tiles(tiles, mosaic).count() == 256 and largest_task_share(date_tiles(tiles, mosaic)) < 0.3
+
+
+def test_water_area_pools_scenes_needs_both_bands_and_follows_reissues(spark, tmp_path):
+    def scene(raster_id, name, month, x0, permanent, seasonal):
+        described = header(raster_id, permanent, scene=name, obs_date=date(2024, month, 1), x0=x0, bands=2)
+        return described, cut(raster_id, permanent, 1, 2) + cut(raster_id, seasonal, 1, 3, band=2)
+
+    headers, tiles = zip(
+        scene(1, "west", 1, 0.0, [[10, 20, -1]], [[5, NAN, 50]]),
+        scene(2, "east", 1, 3000.0, [[99]], [[99]]),
+        scene(3, "east", 1, 3000.0, [[100]], [[30]]),
+        scene(4, "west", 2, 0.0, [[40, 40, 40]], [[0, 0, 0]]),
+        scene(5, "west", 2, 0.0, [[-1, -1, -1]], [[-1, -1, -1]]),
+    )
+    tables = table_of(spark, "water_rasters", headers), table_of(spark, "water_tiles", sum(tiles, []) * 2)
+    land = table_of(spark, "districts", [district("000001", [box(0, 0, 4000, 1000)])])
+    weeks = weekly_water_area(*warp_current_issues(*tables, str(tmp_path)), land).orderBy("epi_week_start").collect()
+    assert weeks == [("000001", date(2024, 1, day), 2, pytest.approx(0.15 + 1.3)) for day in (1, 8, 15, 22, 29)]
