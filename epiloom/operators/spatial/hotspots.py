@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epiloom.domain import DISTRICT, PANEL_KEY, SEED, WEEK
 from epiloom.operators.spatial.contiguity import neighbour_counts, neighbour_pairs
 from epiloom.primitives.columns import nan_as_null
+from epiloom.runtime import materialise
 
 PERMUTATIONS = 99
 SIGNIFICANCE_LEVEL = 0.05
@@ -38,6 +39,22 @@ def add_local_moran(
     Quadrants are 1 high among high, 2 low among high, 3 low among low and 4 high among low. Both are null in
     a week when all districts are equal.
     """
+    return _local_moran(_with_neighbour_sums(panel, districts, [column], rule), panel, districts, column)
+
+
+def hotspot_statistics(
+    panel: DataFrame, districts: DataFrame, column: str = "dengue_cases", rule: str = "queen"
+) -> DataFrame:
+    """For each panel key, the spatial lag, local Moran's I and its significance, from one pass over the neighbours."""
+    counts = panel.select(*PANEL_KEY, column)
+    sums = materialise(_with_neighbour_sums(counts, districts, [column], rule))
+    counts = sums.select(*counts.columns)
+    tested = _test_permutations(sums, counts, districts, column, PERMUTATIONS, SEED, DISTRICTS_PER_TASK)
+    statistics = _local_moran(sums, counts, districts, column).join(tested, PANEL_KEY, "left")
+    return statistics.drop(column, "neighbours", "p_value")
+
+
+def _local_moran(sums: DataFrame, panel: DataFrame, districts: DataFrame, column: str) -> DataFrame:
     n, total = F.col("_districts"), F.col("_total")
     # Deviations are multiplied through by n. For counts they stay whole numbers, so their signs are exact.
     own = n * F.coalesce(column, F.lit(0)) - total
@@ -45,16 +62,12 @@ def add_local_moran(
     statistic = (n - 1) * (own / n) * (around / n / F.greatest("neighbours", F.lit(1))) / F.col("_squares")
     quadrant = F.when(own > 0, F.when(around > 0, 1).otherwise(4)).otherwise(F.when(around > 0, 2).otherwise(3))
     defined = F.col("neighbours").isNotNull() & (F.col("_squares") > 0)
-    return (
-        _with_neighbour_sums(panel, districts, [column], rule)
-        .join(_weekly_moments(panel, districts, column), WEEK, "left")
-        .select(
-            *panel.columns,
-            "neighbours",
-            _neighbour_mean(column).alias(f"{column}_spatial_lag"),
-            F.when(defined, statistic).alias("moran_local_i"),
-            F.when(defined, quadrant).alias("moran_quadrant"),
-        )
+    return sums.join(_weekly_moments(panel, districts, column), WEEK, "left").select(
+        *panel.columns,
+        "neighbours",
+        _neighbour_mean(column).alias(f"{column}_spatial_lag"),
+        F.when(defined, statistic).alias("moran_local_i"),
+        F.when(defined, quadrant).alias("moran_quadrant"),
     )
 
 
@@ -71,20 +84,30 @@ def moran_permutation_test(
 
     A district's neighbours are compared with equally many other districts drawn at random. To draw those, a
     task needs only the week's histogram of counts, so a week is cut into shares and never meets in one task.
+    All shares of a week make the same draws, so their number does not affect the result.
     ``p_value`` is null on an island and where the district equals the week's mean.
     """
+    sums = _with_neighbour_sums(panel.select(*PANEL_KEY, column), districts, [column], rule)
+    return _test_permutations(sums, panel, districts, column, permutations, seed, districts_per_task)
+
+
+def _test_permutations(
+    sums: DataFrame,
+    panel: DataFrame,
+    districts: DataFrame,
+    column: str,
+    permutations: int,
+    seed: int,
+    districts_per_task: int,
+) -> DataFrame:
     district_count = districts.count()
     shares = max(1, math.ceil(district_count / districts_per_task))
-    observed = (
-        _with_neighbour_sums(panel.select(*PANEL_KEY, column), districts, [column], rule)
-        .where(F.col("neighbours").isNotNull())
-        .select(
-            *PANEL_KEY,
-            F.pmod(F.xxhash64(DISTRICT), F.lit(shares)).cast("int").alias("share"),
-            F.coalesce(column, F.lit(0)).alias("value"),
-            F.col(f"_sum_{column}").alias("neighbour_sum"),
-            "neighbours",
-        )
+    observed = sums.where(F.col("neighbours").isNotNull()).select(
+        *PANEL_KEY,
+        F.pmod(F.xxhash64(DISTRICT), F.lit(shares)).cast("int").alias("share"),
+        F.coalesce(column, F.lit(0)).alias("value"),
+        F.col(f"_sum_{column}").alias("neighbour_sum"),
+        "neighbours",
     )
     histograms = (
         _counts(panel, districts, column)
@@ -94,8 +117,7 @@ def moran_permutation_test(
     )
 
     def test_share(key: tuple, rows: pa.Table, histogram: pa.Table) -> pa.Table:
-        week, share = (part.as_py() for part in key)
-        generator = np.random.default_rng([seed, week.toordinal(), share])
+        generator = np.random.default_rng([seed, key[0].as_py().toordinal()])
         p_values = _permutation_p_values(rows, histogram, district_count, permutations, generator)
         return rows.select(PANEL_KEY).append_column("p_value", pa.array(p_values, from_pandas=True))
 
@@ -108,7 +130,7 @@ def moran_permutation_test(
 
 
 def _with_neighbour_sums(panel: DataFrame, districts: DataFrame, columns: Sequence[str], rule: str) -> DataFrame:
-    panel, pairs = nan_as_null(panel), neighbour_pairs(districts, rule)
+    panel, pairs = nan_as_null(panel), materialise(neighbour_pairs(districts, rule))
     sums = (
         panel.select(F.col(DISTRICT).alias("dst"), WEEK, *columns)
         .join(pairs.hint("shuffle_hash"), "dst")
@@ -160,8 +182,14 @@ def _permutation_p_values(
     counts = np.bincount(bins, np.append(reported, district_count - reported.sum())).astype(np.int64)
     first_place = np.cumsum(counts) - counts
 
+    # Places are picked one turn at a time, so the first picks are the same however many turns these rows need.
     picks = neighbours.max(initial=0) + 1
-    places = np.stack([generator.choice(district_count, picks, replace=False) for _ in range(permutations)], axis=1)
+    places = np.empty((picks, permutations), np.int64)
+    for turn in range(picks):
+        undecided = np.arange(permutations)
+        while len(undecided):
+            places[turn, undecided] = generator.integers(district_count, size=len(undecided))
+            undecided = undecided[(places[:turn, undecided] == places[turn, undecided]).any(axis=0)]
     drawn = np.searchsorted(first_place, places, side="right") - 1
     sum_of_first = np.vstack([np.zeros(permutations, values.dtype), np.cumsum(values[drawn], axis=0)])
 

@@ -1,4 +1,5 @@
 import json
+import re
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,18 @@ from epiloom.operators.spatial.hotspots import add_local_moran, moran_permutatio
 from epiloom.operators.spatial.nearest import nearest_edge, nearest_post, nearest_water
 from epiloom.primitives.components import connected_components
 from epiloom.sources.geojson import check_features, read_features, usable_features, write_polygons
-from tests.support import assert_same_rows, box, chessboard, column, district, setting, table_of, week
+from tests.support import (
+    assert_same_rows,
+    box,
+    chessboard,
+    column,
+    district,
+    plain_shuffles,
+    plan_of,
+    setting,
+    table_of,
+    week,
+)
 
 PANEL = "ubigeo string, epi_week_start date, dengue_cases bigint"
 
@@ -85,11 +97,12 @@ def test_permutation_p_values_approach_the_exact_chances(spark, districts_per_ta
         assert row.moran_significant == int(side != 0 and row.p_value < 0.05)
 
 
-def test_permutations_do_not_depend_on_row_order(spark):
+def test_permutations_depend_neither_on_row_order_nor_on_the_number_of_shares(spark):
     rows = [(f"{n:06d}", week(w), (n * 7 + w) % 11) for n in range(20) for w in range(3)]
     board = chessboard(spark, 5, 4)
     forward, backward = table_of(spark, PANEL, rows), table_of(spark, PANEL, rows[::-1]).repartition(5)
-    assert_same_rows(moran_permutation_test(forward, board), moran_permutation_test(backward, board))
+    in_shares = moran_permutation_test(backward, board, districts_per_task=3)
+    assert_same_rows(moran_permutation_test(forward, board), in_shares)
 
 
 def test_points_on_shared_borders_and_corners_have_one_owner(spark):
@@ -120,6 +133,17 @@ def test_nearest_edge_is_exact_among_clusters_long_edges_and_remote_places(spark
     assert column(found, "feature_id", ["ubigeo"]) == distances.argmin(axis=1).tolist()
 
 
+def test_a_remote_crowd_is_salted_over_its_cell_and_edges_off_the_plane_are_reported(spark, caplog):
+    crowd = table_of(spark, "ubigeo string, x double, y double", [(f"{n:03d}", 9e5 + n, 0.0) for n in range(400)])
+    posts = [(1, 0.0, 0.0, 0.0, 0.0), (2, -5.0, 0.0, -5.0, 0.0), (3, 1e12, 0.0, 1e12, 0.0)]
+    edges = table_of(spark, "feature_id bigint, x1 double, y1 double, x2 double, y2 double", posts)
+    with plain_shuffles(spark):
+        found = nearest_edge(crowd, edges, edges_per_cell=8, pairs_per_task=160)
+        assert re.search(r"Exchange hashpartitioning\(level\S+ cell_x\S+ cell_y\S+ _salt", plan_of(found))
+        assert column(found, "distance", ["ubigeo"]) == [9e5 + n for n in range(400)]
+    assert "1 edges lie too far" in caplog.text
+
+
 def feature(kind, coordinates):
     return json.dumps({"type": "Feature", "geometry": {"type": kind, "coordinates": coordinates}})
 
