@@ -7,22 +7,30 @@ from datetime import UTC, date, datetime
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.domain import DISEASES, DOMAINS
-from epiloom.models.design import CLASSIFICATION, REGRESSION
-from epiloom.models.tuning import QUICK_BUDGET
+from epiloom.domain import DISEASES, DOMAINS, MAX_HORIZON_WEEKS
+from epiloom.models.store import MODEL_VERSION, load_models, model_dir
+from epiloom.models.tuning import QUICK_BUDGET, QUICK_TREES
+from epiloom.operators.metrics import PUBLISHED_HORIZON_WEEKS
 from epiloom.plans.feature_runs import run_disease_features, run_feature_matrix, update_feature_week
+from epiloom.plans.forecasting import store_forecasts, train_forecasters
 from epiloom.plans.ingest import export_boundaries, land_sources, load_map_features, merge_case_reports
 from epiloom.plans.panel_build import build_integrated_panel, build_panel
 from epiloom.plans.publishing import export_risk_grid, export_risk_map, publish_alerts, publish_scores
 from epiloom.plans.raster_etl import run_raster_etl
 from epiloom.plans.training import TrainingPlan, train_ensemble
-from epiloom.plans.weekly_refresh import publish_explained_scores, refresh_week
+from epiloom.plans.weekly_refresh import (
+    audit_scores,
+    publish_explained_scores,
+    refresh_week,
+    run_week_from_sources,
+    store_auditable_scores,
+)
 from epiloom.queries.catalog import QUERIES
 from epiloom.runtime import build_session
 from epiloom.settings import DEFAULT_SETTINGS, Settings, load_settings
-from epiloom.sources.storage import write_table
+from epiloom.sources.storage import exists, write_table
 from epiloom.sources.tables import read_feed, read_table, read_tables, table_path
 from epiloom.streaming.cases import start_case_counts
 from epiloom.streaming.scores import start_alert_crossings, start_current_risk
@@ -51,16 +59,20 @@ OPTIONS = {
     "disease": {"choices": DISEASES, "default": "dengue"},
     "diseases": {"nargs": "+", "choices": DISEASES, "help": "by default those of the settings"},
     "horizons": {"nargs": "+", "type": int, "help": "weeks ahead; by default those of the settings"},
-    "task": {"choices": (CLASSIFICATION, REGRESSION), "default": CLASSIFICATION},
-    "quick": {"action": "store_true", "help": "fit small models in seconds"},
+    "horizon": {"type": int, "default": MAX_HORIZON_WEEKS, "help": "the last week ahead to forecast"},
+    "target": {"default": "outbreak_label", "help": "outbreak_label, cases_tH or incidence_tH; H may be a number"},
+    "features": {"nargs": "+", "help": "columns to learn from; by default those of the settings"},
+    "gap-policy": {"action": "store_true", "help": "apply the missing-data policy before training"},
+    "quick": {"action": "store_true", "help": "fit small models in about a minute"},
     "integrated": {"action": "store_true", "help": "add the columns that come from rasters and map layers"},
     "min-risk": {"type": float, "default": 0.0, "help": "leave out districts below this score"},
-    "model-version": {"help": "version to name in the metadata"},
+    "model-version": {"default": MODEL_VERSION, "help": "version of the models"},
     "format": {"choices": ("geojson", "grid"), "default": "geojson", "help": "district features or raster tiles"},
     "panel": {"help": "file or folder tree of the panel"},
     "landing": {"help": "folder in which the stream's files land"},
     "every": {"help": 'keep running at this interval, such as "1 minute"'},
     "files-per-batch": {"type": int, "help": "by default a batch takes all that has landed"},
+    "accept-disorder": {"action": "store_true", "help": "list scores that arrive out of order instead of stopping"},
     "stream": {"choices": STREAM_TABLES},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -115,26 +127,72 @@ def _feature_week(spark: SparkSession, args: Namespace, settings: Settings) -> N
 def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Tune, evaluate and save an ensemble for each disease and horizon."""
     panel, districts = read_tables(spark, args.data, "district_weeks", "districts")
-    budget = QUICK_BUDGET if args.quick else settings.budget
+    budget, plans = QUICK_BUDGET if args.quick else settings.budget, {}
     for disease, horizon in product(args.diseases or settings.diseases, args.horizons or settings.horizons_weeks):
         plan = TrainingPlan(
-            disease, args.task, horizon, budget=budget, folds=settings.folds, block_km=settings.block_km
+            disease,
+            args.target,
+            horizon,
+            args.features or settings.model_features or None,
+            budget,
+            settings.folds,
+            settings.block_km,
+            gap_policy=args.gap_policy or settings.gap_policy,
+            model_version=args.model_version,
         )
-        train_ensemble(panel, districts, args.models_dir, plan)
+        plans[disease, plan.horizon] = plan
+    for plan in plans.values():
+        train_ensemble(panel, districts, args.models_dir, plan, settings)
+
+
+def _boundaries(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """The districts, if the data folder has them. Only models that look at neighbours cannot do without."""
+    return read_table(spark, args.data, "districts") if exists(spark, table_path(args.data, "districts")) else None
+
+
+def _train_forecast(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Train and save a version of the forecast models."""
+    panel, districts = read_table(spark, args.data, "district_weeks"), _boundaries(spark, args)
+    trees = QUICK_TREES if args.quick else settings.budget.fixed_settings()
+    diseases = args.diseases or settings.diseases
+    train_forecasters(panel, args.models_dir, args.model_version, trees, diseases, args.horizon, districts, settings)
+
+
+def _forecast(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Replace one origin week of the stored forecasts, using a saved version of the models."""
+    panel, districts = read_table(spark, args.data, "district_weeks"), _boundaries(spark, args)
+    issue = args.week, args.model_version, datetime.now(UTC)
+    diseases = args.diseases or settings.diseases
+    store_forecasts(panel, args.models_dir, args.output, *issue, diseases, args.horizon, districts, settings)
+
+
+def _weekly(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Run the whole Monday job from the raw sources: panel, features, validation, scores and alerts."""
+    chosen = args.diseases or settings.diseases, args.horizons or settings.horizons_weeks
+    run_week_from_sources(spark, args.data, args.models_dir, args.output, args.week, args.first, *chosen, settings)
+
+
+def _audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Store every score of the saved four-week models with its inputs, and answer the audit requests from them."""
+    panel, requests = read_tables(spark, args.data, "district_weeks", "api_requests")
+    saved = load_models(spark, model_dir(args.models_dir, args.disease, PUBLISHED_HORIZON_WEEKS))
+    folder = f"{args.output}/{args.disease}"
+    store_auditable_scores(panel, _boundaries(spark, args), saved, f"{folder}/scores", settings)
+    audit_scores(requests, saved, f"{folder}/scores").write.mode("overwrite").parquet(f"{folder}/answers")
 
 
 def _refresh(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run the weekly job with saved models: features, validation, scores and alerts."""
     panel, published = read_tables(spark, args.data, "district_weeks", "risk_scores")
-    diseases, horizons = args.diseases or settings.diseases, args.horizons or settings.horizons_weeks
-    refresh_week(panel, published, args.models_dir, args.output, args.week, diseases, horizons, settings)
+    chosen = args.diseases or settings.diseases, args.horizons or settings.horizons_weeks
+    refresh_week(panel, published, args.models_dir, args.output, args.week, *chosen, settings, _boundaries(spark, args))
 
 
 def _score(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Add one week's scores of the saved models, with their drivers, to the feed of published scores."""
     panel, published = read_tables(spark, args.data, "district_weeks", "risk_scores")
-    diseases = args.diseases or settings.diseases
-    publish_explained_scores(panel, published, args.models_dir, args.output, args.week, datetime.now(UTC), diseases)
+    chosen = args.week, datetime.now(UTC), args.diseases or settings.diseases, settings, _boundaries(spark, args)
+    publish_explained_scores(panel, published, args.models_dir, args.output, *chosen)
 
 
 def _publish(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -159,7 +217,10 @@ def _follow(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     feed = read_feed(spark, args.landing, STREAM_TABLES[args.stream], args.files_per_batch)
     match args.stream:
         case "alerts":
-            stream = start_alert_crossings(feed, args.output, args.every, settings.alert_thresholds)
+            if args.files_per_batch:
+                raise ValueError("alerts takes no --files-per-batch: a delivery's files must be sorted together")
+            thresholds = settings.alert_thresholds
+            stream = start_alert_crossings(feed, args.output, args.every, thresholds, args.accept_disorder)
         case "current-risk":
             stream = start_current_risk(feed, args.output, args.every, settings.alert_thresholds)
         case "case-counts":
@@ -200,12 +261,18 @@ COMMANDS = {
     "features": Command(_features, "panel output", "disease first last config"),
     "matrix": Command(_matrix, "data output", "config"),
     "feature-week": Command(_feature_week, "data output week", "config"),
-    "train": Command(_train, "data models-dir", "diseases horizons task quick config"),
+    "train": Command(
+        _train, "data models-dir", "diseases horizons target features gap-policy model-version quick config"
+    ),
+    "train-forecast": Command(_train_forecast, "data models-dir", "diseases horizon model-version quick config"),
+    "forecast": Command(_forecast, "data models-dir output week", "diseases horizon model-version config"),
+    "weekly": Command(_weekly, "data models-dir output week first", "diseases horizons config"),
+    "audit": Command(_audit, "data models-dir output", "disease config"),
     "refresh": Command(_refresh, "data models-dir output week", "diseases horizons config"),
     "score": Command(_score, "data models-dir output week", "diseases config"),
     "publish": Command(_publish, "data output", "week config"),
     "map": Command(_map, "data output week model-version", "disease min-risk format config"),
-    "follow": Command(_follow, "stream landing output", "data every files-per-batch config"),
+    "follow": Command(_follow, "stream landing output", "data every files-per-batch accept-disorder config"),
     "query": Command(_query, "name data", "output"),
 }
 

@@ -50,7 +50,7 @@ def labelled_week_start(label: Column) -> Column:
 def mondays_between(first: Column, last: Column) -> Column:
     """The array of all Mondays from one day to another, both included; null if there are none."""
     start = week_start(F.date_add(first, 6))
-    return F.when(start <= last, F.sequence(start, last, F.expr("INTERVAL 7 DAYS")))
+    return F.when(start <= last, F.sequence(start, last, F.make_dt_interval(F.lit(7))))
 
 
 def in_period(day: str, first: date | None, last: date | None) -> Column:

@@ -1,7 +1,7 @@
 """Gradient-boosted trees from MLlib, fitted on a whole training set or once per fold."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import SEED
-from epiloom.models.design import CLASSIFICATION, feature_vector
-from epiloom.models.training_set import TrainingSet
+from epiloom.models.design import CLASSIFICATION, feature_array, feature_vector
+from epiloom.models.training_set import VECTOR, TrainingSet
 from epiloom.operators.calibration import Sigmoid
 from epiloom.runtime import run_concurrently
 
@@ -21,15 +21,13 @@ UNCALIBRATED = Sigmoid(slope=2.0, intercept=0.0)
 # MLlib cuts the lineage of a boosting run in the session's checkpoint folder after this many trees.
 _TREES_PER_CHECKPOINT = 25
 _MAX_BINS = 64
-# MLlib takes a leaf's least weight as a share of the total, which must stay below a half.
-_MAX_LEAF_SHARE = 0.499
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """The defaults are the ensemble's fixed model; a depth of 6 gives it about 63 leaves.
 
-    ``subsample`` is the share of the training set's rows that a tree sees, ``colsample`` the share of the features
+    ``subsample`` is the share of the samples that a tree sees, ``colsample`` the share of the features
     that a split may choose from, and ``min_child_weight`` the least number of samples in a leaf.
     """
 
@@ -45,6 +43,10 @@ class TreeSettings:
 class Booster:
     """Fitted trees with their feature list. Without ``trees`` there was nothing to learn from, and the margin is 0.
 
+    A classifier's ``sigmoid`` turns the margin into a probability. A regressor's margin is a mean logarithm, which
+    falls short of the mean once it is raised again, and its ``scale`` makes up for that. Trees cannot go beyond
+    what they have seen, so a regressor with a ``level`` learns only the difference from that feature, and then also
+    suits a city that is larger than any in its training.
     ``saved_in`` is the folder of the trees, if they were loaded from one.
     """
 
@@ -52,53 +54,75 @@ class Booster:
     features: Sequence[str]
     trees: GBTClassificationModel | GBTRegressionModel | None
     sigmoid: Sigmoid = UNCALIBRATED
+    scale: float = 1.0
+    level: str | None = None
     saved_in: str | None = None
 
     def add_margin(self, rows: DataFrame, name: str = "margin") -> DataFrame:
-        """Add the weighted sum of the trees' outputs."""
-        if self.trees is None:
-            return rows.withColumn(name, F.lit(0.0))
-        margin = vector_to_array(F.col("_raw"))[1] if self.task == CLASSIFICATION else F.col("_prediction")
-        predicted = self.trees.transform(rows.withColumn("_features", feature_vector(self.features)))
-        return predicted.withColumn(name, margin).drop("_features", "_raw", "_prediction")
+        """Add the weighted sum of the trees' outputs, and the level if there is one."""
+        return add_margins(rows, {name: self})
 
     def score(self, margin: Column) -> Column:
-        """A margin as the probability of an outbreak, or for regression as a number of cases."""
-        return self.sigmoid(margin) if self.task == CLASSIFICATION else F.greatest(F.expm1(margin), F.lit(0.0))
+        """A margin as the probability of an outbreak, or for regression as the expected value of the target."""
+        if self.task == CLASSIFICATION:
+            return self.sigmoid(margin)
+        return F.greatest(F.expm1(margin), F.lit(0.0)) * self.scale
 
     def add_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the ``score`` of each row's margin."""
         return self.add_margin(rows, name).withColumn(name, self.score(F.col(name)))
 
 
+def add_margins(rows: DataFrame, boosters: Mapping[str, Booster]) -> DataFrame:
+    """Add the margins of boosters that have the same features, under the given names. They share one vector."""
+    has_vector = VECTOR in rows.columns
+    scored = rows if has_vector else rows.withColumn(VECTOR, feature_vector(next(iter(boosters.values())).features))
+    for name, booster in boosters.items():
+        if booster.trees is None:
+            scored = scored.withColumn(name, F.lit(0.0))
+        else:
+            margin = vector_to_array(F.col("_raw"))[1] if booster.task == CLASSIFICATION else F.col("_prediction")
+            margin = margin + feature_array([booster.level])[0] if booster.level else margin
+            scored = booster.trees.transform(scored).withColumn(name, margin).drop("_raw", "_prediction")
+    return scored if has_vector else scored.drop(VECTOR)
+
+
 def fit_booster(
     training: TrainingSet, settings: TreeSettings, without_fold: int | None = None, seed: int = SEED
 ) -> Booster:
-    """Fit on all folds, or on all but one. Counts are learnt as logarithms, so large cities do not take every split."""
-    sample_count = training.size(without_fold)
-    if sample_count == 0:
+    """Fit on all folds, or on all but one.
+
+    Amounts are learnt as logarithms, so that large cities do not take every split, and are then scaled so that the
+    predictions for the training rows add up to their labels.
+    """
+    if training.size(without_fold) == 0:
         return Booster(training.task, training.features, None)
+    rows = training.rows if without_fold is None else training.rows.where(F.col("fold") != without_fold)
     parameters = {
-        "featuresCol": "_features",
-        "weightCol": "weight",
+        "featuresCol": VECTOR,
         "maxIter": settings.n_estimators,
         "maxDepth": settings.max_depth,
         "maxBins": _MAX_BINS,
         "stepSize": settings.learning_rate,
         "subsamplingRate": settings.subsample,
         "featureSubsetStrategy": f"{settings.colsample:.4f}",
-        "minWeightFractionPerNode": min((settings.min_child_weight - 0.5) / sample_count, _MAX_LEAF_SHARE),
+        "minInstancesPerNode": settings.min_child_weight,
         "checkpointInterval": _TREES_PER_CHECKPOINT,
         "seed": seed,
     }
     if training.task == CLASSIFICATION:
         estimator = GBTClassifier(predictionCol="", **parameters).setRawPredictionCol("_raw").setProbabilityCol("")
-        label = F.col("label")
-    else:
-        estimator = GBTRegressor(predictionCol="_prediction", **parameters)
-        label = F.log1p("label")
-    rows = training.weighted(without_fold).withColumns({"_features": feature_vector(training.features), "label": label})
-    return Booster(training.task, training.features, estimator.fit(rows))
+        return Booster(training.task, training.features, estimator.fit(rows))
+
+    label = F.log1p("label") - (feature_array([training.level])[0] if training.level else 0)
+    trees = GBTRegressor(predictionCol="_prediction", **parameters).fit(rows.withColumn("label", label))
+    booster = Booster(training.task, training.features, trees, level=training.level)
+    return replace(booster, scale=shortfall(booster.add_score(rows)))
+
+
+def shortfall(scored: DataFrame) -> float:
+    """The factor that makes the predicted amounts in ``score`` add up to the real ones in ``label``."""
+    return scored.agg(F.try_divide(F.sum("label"), F.sum("score"))).first()[0] or 1.0
 
 
 def fit_per_fold(training: TrainingSet, settings: TreeSettings) -> list[Booster]:
@@ -111,8 +135,7 @@ def add_held_out_scores(rows: DataFrame, per_fold: Sequence[Booster], margins: b
 
     The rows are read once. Spark moves each model into its own branch, so only one is evaluated per row.
     """
-    parts, branches = [f"_fold_{fold}" for fold in range(len(per_fold))], []
-    for fold, (booster, part) in enumerate(zip(per_fold, parts)):
-        rows = booster.add_margin(rows, part)
+    parts, branches = {f"_fold_{fold}": booster for fold, booster in enumerate(per_fold)}, []
+    for fold, (part, booster) in enumerate(parts.items()):
         branches.append(F.when(F.col("fold") == fold, F.col(part) if margins else booster.score(F.col(part))))
-    return rows.withColumn("score", F.coalesce(*branches)).drop(*parts)
+    return add_margins(rows, parts).withColumn("score", F.coalesce(*branches)).drop(*parts)

@@ -11,7 +11,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class CausalNetwork:
-    """The network's shape. Its weights are one flat vector, so that Spark can average them across tasks."""
+    """The network's shape. Its weights are one flat vector, so that Spark can add up their gradients."""
 
     inputs: int
     outputs: int

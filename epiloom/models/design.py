@@ -8,21 +8,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import CASE_COLUMNS, DISEASES, PHYSICAL_RANGES, require_one_of
-from epiloom.functions.numeric import within_or_null
+from epiloom.functions.numeric import incidence_per_100k, within_or_null
 from epiloom.functions.series import anomaly, later, long_mean
+from epiloom.operators.features import CASE_FEATURE_PREFIXES, DEFAULT_FEATURES, FeatureSettings, add_panel_features
 from epiloom.operators.targets import outbreak_label
 
 CLASSIFICATION = "classification"
 REGRESSION = "regression"
 
+# What a model may predict, and the task that it is.
+OUTBREAK, CASES, INCIDENCE = "outbreak", "cases", "incidence"
+TASKS = {OUTBREAK: CLASSIFICATION, CASES: REGRESSION, INCIDENCE: REGRESSION}
+
+# It changes whenever a feature's definition does, and is saved with every model.
+FEATURE_SCHEMA_VERSION = "v1"
+
 # The lengths, in rows, of the trailing means that are taken of each signal. Recent warmth against that of the
 # last half year tells a season that is beginning from one that is ending.
-_CLIMATE_WINDOWS = {"temp_z": (2, 26), "rain_z": (4,)}
+_SHARED_WINDOWS = {
+    "temp_z": (2, 26),
+    "rain_z": (4,),
+    "ndvi_z": (4,),
+    "lst_z": (4,),
+    "water_z": (4,),
+    "log_cleared": (24,),
+}
 _CASE_WINDOWS = {"cases_z": (3,), "log_cases": (52,)}
-
-# Model features are rounded to this step. Trees bin their inputs anyway, and rounding first lets equal samples
-# be merged before any model is fitted; see ``training_set``.
-FEATURE_STEP = 0.5
+_SATELLITE_COLUMNS = ("ndvi_mean", "lst_day_c", "surface_water_km2", "deforestation_ha")
+_LAND_USE_COLUMNS = ("forest_cover_pct", "agri_pct", "urban_pct")
+
+# What the four feature families add to the panel under the default settings, and the neighbours' dengue cases.
+ENGINEERED_FEATURES = (
+    *[f"{measure}_lag{weeks}w" for measure in ("temp_mean", "precip") for weeks in DEFAULT_FEATURES.lags_weeks],
+    *[f"precip_cumul_{days}d" for days in DEFAULT_FEATURES.rain_windows_days],
+    *("temp_anomaly_z", "dry_spell_weeks", "vpd_kpa"),
+    *("ndvi_trend_4w", "ndvi_anomaly_z", "lst_anomaly_z", "water_area_lag4w", "water_area_change_pct"),
+    "defor_cumul_24w",
+    *[f"{prefix}_cases_lag{weeks}w" for prefix in CASE_FEATURE_PREFIXES for weeks in DEFAULT_FEATURES.lags_weeks],
+    *[f"{prefix}_incidence_{when}" for prefix in CASE_FEATURE_PREFIXES for when in ("100k", "lag4w")],
+    *[f"{prefix}_cases_ma4w" for prefix in CASE_FEATURE_PREFIXES],
+    *("eco_edge_index", "anthropogenic_pressure", "social_vulnerability", "dengue_cases_spatial_lag"),
+)
 
 
 def plausible(name: str) -> Column:
@@ -39,35 +65,57 @@ def climate_signals(baseline: Column | None = None) -> dict[str, Column]:
     }
 
 
-def model_features(disease: str) -> list[str]:
-    """The names of the features that ``add_model_features`` makes for a disease."""
-    return [f"{signal}_{rows}w" for signal, lengths in _windows([disease]).items() for rows in lengths]
-
-
-def add_model_features(panel: DataFrame, diseases: Sequence[str], baseline: Column | None = None) -> DataFrame:
-    """Add trailing means of how unusual the weather and the case counts are for the district.
+def model_features(disease: str, chosen: Sequence[str] | None = None) -> list[str]:
+    """The features of a disease's models: the ``chosen`` ones, in which ``{disease}`` stands for it, or the defaults.
 
-    An outbreak is defined against the district's own history, so these carry over to districts that a model
-    has never seen. ``baseline`` picks the rows that say what is usual; by default all do.
+    The defaults cover weather, vegetation, surface water, forest loss, land use and the disease's own cases.
     """
-    signals = climate_signals(baseline)
-    for disease in diseases:
-        require_one_of("disease", disease, DISEASES)
-        log_cases = F.log1p(plausible(CASE_COLUMNS[disease]))
-        signals |= {f"{disease}_log_cases": log_cases, f"{disease}_cases_z": anomaly(log_cases, baseline)}
-    means = {
-        f"{signal}_{rows}w": F.rint(long_mean(signal, rows) / FEATURE_STEP) * FEATURE_STEP
-        for signal, lengths in _windows(diseases).items()
-        for rows in lengths
-    }
-    return panel.withColumns(signals).withColumns(means).drop(*signals)
-
-
-def target(disease: str, horizon: int, task: str = CLASSIFICATION) -> Column:
-    """The outbreak label, or for regression the plausible case count, ``horizon`` rows ahead."""
-    require_one_of("task", task, (CLASSIFICATION, REGRESSION))
-    cases = CASE_COLUMNS[disease]
-    return outbreak_label(cases, horizon) if task == CLASSIFICATION else later(plausible(cases), horizon)
+    require_one_of("disease", disease, DISEASES)
+    if chosen is None:
+        return [*_trailing_means([disease]), *_LAND_USE_COLUMNS]
+    require_features(chosen)
+    return list(dict.fromkeys(name.replace("{disease}", disease) for name in chosen))
+
+
+def add_features(
+    panel: DataFrame,
+    features: Sequence[str],
+    settings: FeatureSettings = DEFAULT_FEATURES,
+    baseline: Column | None = None,
+) -> DataFrame:
+    """Add whichever of the ``features`` the panel lacks, from the default ones and the four feature families.
+
+    Most defaults are trailing means of how unusual a measure is for the district. An outbreak is defined against
+    the district's own history, so these carry over to districts that a model has never seen. ``baseline`` picks
+    the rows that say what is usual for them; by default all do. Any other name is an error.
+    """
+    require_features(features)
+    optional = [name for name in (*_SATELLITE_COLUMNS, *_LAND_USE_COLUMNS) if name not in panel.columns]
+    rows = panel.withColumns(dict.fromkeys(optional, F.lit(None).cast("double")))
+    absent = set(features) - set(rows.columns)
+    wanted = {name: recipe for name, recipe in _trailing_means(DISEASES).items() if name in absent}
+    if absent - wanted.keys():
+        rows = add_panel_features(rows, settings)
+    if unknown := absent - wanted.keys() - set(rows.columns):
+        raise ValueError(f"These features are unknown, or their inputs are missing: {', '.join(sorted(unknown))}")
+    signals = {signal: _signal(signal, baseline) for signal, _ in wanted.values()}
+    means = {name: long_mean(signal, length) for name, (signal, length) in wanted.items()}
+    return rows.withColumns(signals).withColumns(means).drop(*signals)
+
+
+def target(disease: str, horizon: int, outcome: str = OUTBREAK) -> Column:
+    """The outbreak label, the plausible case count or that count's incidence, ``horizon`` rows ahead."""
+    require_one_of("outcome", outcome, TASKS)
+    cases, people = CASE_COLUMNS[disease], F.when(F.col("population") > 0, F.col("population"))
+    if outcome == OUTBREAK:
+        return outbreak_label(cases, horizon)
+    return later(plausible(cases) if outcome == CASES else incidence_per_100k(plausible(cases), people), horizon)
+
+
+def usual_level(features: Sequence[str], disease: str, outcome: str) -> str | None:
+    """The feature, if it is among these, that says how large the logarithm of the outcome usually is in a district."""
+    level = f"{disease}_log_cases_52w"
+    return level if outcome == CASES and level in features else None
 
 
 def require_features(features: Sequence[str]) -> None:
@@ -79,8 +127,8 @@ def require_features(features: Sequence[str]) -> None:
 def feature_array(features: Sequence[str]) -> Column:
     """The features as finite doubles, with 0 for a missing one."""
     require_features(features)
-    values = (f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), 0d)" for name in features)
-    return F.expr(f"array({', '.join(values)})")
+    values = (F.col(f"`{name}`").cast("double") for name in features)
+    return F.array(*[F.when(F.abs(value) < math.inf, value).otherwise(0.0) for value in values])
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -88,6 +136,22 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(feature_array(features))
 
 
-def _windows(diseases: Sequence[str]) -> dict[str, Sequence[int]]:
+def _trailing_means(diseases: Sequence[str]) -> dict[str, tuple[str, int]]:
+    """The signal and the number of rows behind each default feature that is a trailing mean."""
     cases = {f"{disease}_{signal}": lengths for disease in diseases for signal, lengths in _CASE_WINDOWS.items()}
-    return {**_CLIMATE_WINDOWS, **cases}
+    windows = _SHARED_WINDOWS | cases
+    return {f"{signal}_{rows}w": (signal, rows) for signal, lengths in windows.items() for rows in lengths}
+
+
+def _signal(name: str, baseline: Column | None) -> Column:
+    match name.split("_"):
+        case [disease, "log", "cases"]:
+            return F.log1p(plausible(CASE_COLUMNS[disease]))
+        case [disease, "cases", "z"]:
+            return anomaly(F.log1p(plausible(CASE_COLUMNS[disease])), baseline)
+        case ["log", "cleared"]:
+            return F.log1p(plausible("deforestation_ha"))
+        case ["rain", "z"]:
+            return anomaly(F.log1p(plausible("precip_mm")), baseline)
+    measures = {"temp_z": "temp_mean_c", "ndvi_z": "ndvi_mean", "lst_z": "lst_day_c", "water_z": "surface_water_km2"}
+    return anomaly(plausible(measures[name]), baseline)

@@ -12,7 +12,7 @@ from epiloom.domain import CELL_SIZE_M, DISTRICT, LAND_COVER_CODES, PHYSICAL_RAN
 from epiloom.functions.geometry import vertices
 from epiloom.functions.numeric import within_or_null
 from epiloom.models.boosting import TreeSettings, add_held_out_scores, fit_booster, fit_per_fold
-from epiloom.models.training_set import merge_samples
+from epiloom.models.training_set import store_samples
 from epiloom.operators.folds import FOLDS, add_spatial_folds
 from epiloom.operators.metrics import ranking_metrics
 from epiloom.operators.raster.blocks import georeferenced_cells
@@ -28,6 +28,8 @@ COVARIATES = (*SEASONAL_VARIABLES, "elevation_m", *LAND_COVER_CODES)
 
 _CELL = ["grid_col", "grid_row"]
 _BOYCE_CLASSES = 10
+# Below every real covariate, so that a tree can tell a missing value from 0 °C or from sea level.
+_UNMEASURED = -100_000.0
 
 
 def habitat_cells(headers: DataFrame, tiles: DataFrame, districts: DataFrame, features: DataFrame) -> DataFrame:
@@ -62,8 +64,9 @@ def habitat_cells(headers: DataFrame, tiles: DataFrame, districts: DataFrame, fe
 
 def map_suitability(cells: DataFrame, districts: DataFrame, settings: TreeSettings, folds: int = FOLDS) -> DataFrame:
     """``suitability`` from a model of all cells, and ``held_out_suitability`` from one of the other spatial folds."""
-    samples = add_spatial_folds(materialise(cells), districts, folds).withColumn("label", F.expr("int(sightings > 0)"))
-    training = merge_samples(samples, COVARIATES, fold=F.col("fold"), folds=folds)
+    marked = materialise(cells.fillna(_UNMEASURED, list(COVARIATES)))
+    samples = add_spatial_folds(marked, districts, folds).withColumn("label", (F.col("sightings") > 0).cast("int"))
+    training = store_samples(samples, COVARIATES, fold=F.col("fold"), folds=folds, keys=["season", *_CELL])
     per_fold, booster = run_together(
         cells.sparkSession, lambda: fit_per_fold(training, settings), lambda: fit_booster(training, settings)
     )
@@ -115,5 +118,6 @@ def _on_common_grid(headers: DataFrame, tiles: DataFrame, resampling: str) -> Da
 
 
 def _sightings(features: DataFrame) -> DataFrame:
-    seen = reproject_geometries(features.where("layer = 'vector_occurrence' AND geometry_type = 'Point'"))
+    is_sighting = (F.col("layer") == "vector_occurrence") & (F.col("geometry_type") == "Point")
+    seen = reproject_geometries(features.where(is_sighting))
     return seen.select(F.inline(vertices("geometry"))).groupBy(*_grid_cell()).agg(F.count("*").alias("sightings"))

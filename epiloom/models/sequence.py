@@ -1,8 +1,9 @@
 """Case forecasts from a convolutional network over each district's weekly history.
 
-Spark turns the panel into one row per district, whose length the calendar bounds. Training is data-parallel: in
-every epoch each task improves the weights on its own districts, and Spark averages the results (McMahan et al.
-2017). Only the few thousand weights ever leave the executors.
+Spark turns the panel into one row per district, whose length the calendar bounds. Training is synchronous: in
+every step the tasks measure the gradient on their districts of one batch, and Spark adds those up. A seeded hash
+of the code deals the districts into batches, so the model depends neither on the partitions nor on the cluster.
+Only the gradient of the few thousand weights ever leaves the executors.
 """
 
 import math
@@ -27,15 +28,12 @@ from epiloom.runtime import materialise, task_count
 
 # The forecast's columns, and the quantile of the case count that each is.
 QUANTILES = {"cases_lower": 0.1, "expected_cases": 0.5, "cases_upper": 0.9}
-EPOCHS = 5
+PASSES = 25
+BATCHES = 2
 
 _INPUTS = ("level", "above_level", "is_reported", "temp_z", "rain_z", "humidity_z", "season_sin", "season_cos")
-_SERIES_PER_STEP = 12
-# A task with few series passes over them repeatedly to make progress, but not so often that it memorises them.
-_STEPS_PER_EPOCH = 50
-_MAX_PASSES_PER_EPOCH = 12
-_SERIES_PER_PREDICTION = 256
-_LEARNING_RATE = 0.01
+_SERIES_AT_ONCE = 256
+_LEARNING_RATE = 0.02
 
 
 def forecast_case_series(
@@ -43,28 +41,34 @@ def forecast_case_series(
     disease: str = "dengue",
     horizons: Sequence[int] = HORIZONS_WEEKS,
     holdout_months: int = HOLDOUT_MONTHS,
-    epochs: int = EPOCHS,
+    passes: int = PASSES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """The median and the 80% interval of the cases some calendar weeks after each origin week.
 
     The network learns only from outcomes before the latest ``holdout_months``. Origins are the weeks of those
     months and every district's last week. ``actual_cases`` is the outcome if it is known, and
-    ``last_known_cases`` is the naive forecast to beat.
+    ``last_known_cases`` is the naive forecast to beat. Training makes ``passes`` over all districts, each in
+    ``batches`` steps.
     """
     require_one_of("disease", disease, DISEASES)
     tasks = task_count(panel.sparkSession)
     series = materialise(_as_series(panel, disease, horizons, holdout_months, tasks))
     network = CausalNetwork(len(_INPUTS), len(horizons) * len(QUANTILES))
 
-    weights, district_count = network.initial_weights(SEED), series.count()
-    for epoch in range(epochs if district_count else 0):
-        passes = min(math.ceil(_STEPS_PER_EPOCH * _SERIES_PER_STEP * tasks / district_count), _MAX_PASSES_PER_EPOCH)
-        improve = partial(_improve, network, weights, epoch, passes, _LEARNING_RATE * (1 - epoch / epochs))
-        totals = combine_vectors(series.select("weeks.inputs", "weeks.targets"), improve, F.sum)
-        weights = totals[1:] / totals[0]
+    weights, optimiser, steps = network.initial_weights(SEED), Adam(_LEARNING_RATE), passes * batches
+    batch = F.pmod(F.xxhash64(F.lit(SEED), DISTRICT), F.lit(batches))
+    examples = [
+        materialise(series.where(batch == number).select("weeks.inputs", "weeks.targets").hint("rebalance"))
+        for number in range(batches)
+    ]
+    for step in range(steps):
+        totals = combine_vectors(examples[step % batches], partial(_gradient_sums, network, weights), F.sum)
+        if len(totals) and totals[0]:
+            weights += optimiser.step(totals[1:] / totals[0]) * min(1.0, 2 * (1 - step / steps))
 
     weekly = series.select(DISTRICT, F.inline(F.arrays_zip("weeks", _predictions(network, weights).alias("outputs"))))
-    origins = weekly.select(DISTRICT, "weeks.*", "outputs").where("is_origin")
+    origins = weekly.select(DISTRICT, "weeks.*", "outputs").where(F.col("is_origin"))
     return origins.select("*", F.posexplode(F.lit(list(horizons))).alias("place", "horizon_weeks")).select(
         DISTRICT,
         F.col(WEEK).alias("origin_week"),
@@ -139,28 +143,27 @@ def _padded(lists: pa.ListArray, filler: float) -> tuple[np.ndarray, np.ndarray]
     return padded, real
 
 
-def _improve(
-    network: CausalNetwork, weights: np.ndarray, epoch: int, passes: int, rate: float, batches: Iterator[pa.RecordBatch]
+def _gradient_sums(
+    network: CausalNetwork, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
-    """Run Adam over a task's series. Yields their number, followed by the new weights times that number."""
-    generator = np.random.default_rng([SEED, epoch])
+    """Yields a task's number of known targets, followed by the gradient of their summed loss."""
     levels = np.resize(list(QUANTILES.values()), network.outputs)
-    weights, optimiser, seen = weights.astype(np.float32), Adam(rate), 0
+    totals = np.zeros(1 + len(weights))
     for batch in batches:
-        inputs, _ = _padded(batch["inputs"], 0.0)
-        targets = np.repeat(_padded(batch["targets"], np.nan)[0], len(QUANTILES), axis=2)
-        seen += len(inputs)
-        for _ in range(passes):
-            for chosen in np.array_split(generator.permutation(len(inputs)), math.ceil(len(inputs) / _SERIES_PER_STEP)):
-                weights += optimiser.step(network.pinball_gradient(weights, inputs[chosen], targets[chosen], levels))
-    yield seen * np.append(1.0, weights)
+        for start in range(0, batch.num_rows, _SERIES_AT_ONCE):
+            part = batch.slice(start, _SERIES_AT_ONCE)
+            inputs = _padded(part["inputs"], 0.0)[0].astype(float)
+            targets = np.repeat(_padded(part["targets"], np.nan)[0], len(QUANTILES), axis=2)
+            mean_gradient = network.pinball_gradient(weights, inputs, targets, levels)
+            totals += np.count_nonzero(~np.isnan(targets)) * np.append(1.0, mean_gradient)
+    yield totals
 
 
 def _predictions(network: CausalNetwork, weights: np.ndarray) -> Column:
     @F.arrow_udf("array<array<float>>")
     def predict(lists: pa.Array) -> pa.Array:
         inputs, real = _padded(lists, 0.0)
-        parts = np.array_split(inputs, math.ceil(len(inputs) / _SERIES_PER_PREDICTION))
+        parts = np.array_split(inputs, math.ceil(len(inputs) / _SERIES_AT_ONCE))
         outputs = np.concatenate([network.predict(weights.astype(np.float32), part) for part in parts])[real]
         return split_into_lists(matrix_to_lists(outputs), real.sum(axis=1))
 

@@ -1,10 +1,4 @@
-"""Training sets in which all samples with the same features and label are one weighted row.
-
-A model sees a sample only through its features and label, so it learns the same from the merged rows as from
-the samples, and every sample still counts. The default model features are rounded, so the number of merged rows
-levels off however large the panel grows. The panel is then read once, and each of the hundreds of fits of a
-search reads only the merged rows. With unrounded features little merges, and each fit is as large as the data.
-"""
+"""The labelled samples of a model, stored once for the many fits that read them."""
 
 import math
 from collections.abc import Sequence
@@ -13,24 +7,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.models.design import CLASSIFICATION, REGRESSION, require_features
+from epiloom.domain import PANEL_KEY
+from epiloom.models.design import CLASSIFICATION, feature_vector
 from epiloom.runtime import cached, materialise
 
-# A small set is spread over a few tasks for speed, and a large one over as many as keep each within memory.
-_MIN_PARTITION_ROWS = 40_000
-_MAX_PARTITION_ROWS = 500_000
+# The column in which MLlib finds the features as a vector.
+VECTOR = "_features"
+
+# A small set is spread over a machine's cores, and a large one over as many tasks as keep each within memory.
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 250_000
 _SMALL_SET_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has the features, the ``label``, and in ``fold_weights`` the number of such samples in each fold."""
+    """``rows`` has a row for every sample: its features, their ``VECTOR``, its ``label`` and its ``fold``.
+
+    ``level`` names the feature from which a regressor starts, if there is one; see ``usual_level``.
+    """
 
     rows: DataFrame
-    row_count: int
     features: Sequence[str]
     task: str
     fold_sizes: Sequence[int]
+    level: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -46,47 +47,30 @@ class TrainingSet:
         """The number of samples in all folds, or in all but one."""
         return sum(size for fold, size in enumerate(self.fold_sizes) if fold != without_fold)
 
-    def weighted(self, without_fold: int | None = None) -> DataFrame:
-        """The rows with their ``weight`` in all folds, or in all but one."""
-        weight = " + ".join(f"fold_weights[{fold}]" for fold in self.folds if fold != without_fold) or "0"
-        return self.rows.withColumn("weight", F.expr(weight)).where("weight > 0")
-
-    def by_fold(self) -> DataFrame:
-        """A copy of each row for every ``fold`` in which it occurs, with its ``weight`` there."""
-        per_fold = F.posexplode("fold_weights").alias("fold", "weight")
-        return self.rows.select(*self.features, "label", per_fold).where("weight > 0")
 
-
-def merge_samples(
+def store_samples(
     samples: DataFrame,
     features: Sequence[str],
     task: str = CLASSIFICATION,
     fold: Column | None = None,
     folds: int = 1,
+    keys: Sequence[str] = tuple(PANEL_KEY),
+    level: str | None = None,
 ) -> TrainingSet:
-    """Merge and store the samples that have a ``label``. ``fold`` numbers them from 0 to ``folds - 1``.
-
-    Counts are learnt by least squares on their logarithms, for which the mean is enough. So with a single fold,
-    where no error will be measured, samples that differ only in their count merge too.
+    """Store all the samples that have a ``label``, with their features as they are. ``fold`` counts from 0.
 
-    MLlib draws rows by partition and position, so the rows are stored in a layout that depends on nothing but
-    their values. That makes a seeded fit repeatable.
+    MLlib draws rows by partition and position, so the samples are laid out by their ``keys`` and their number
+    alone. A seeded fit is then the same on any cluster and for any order of the input.
     """
-    require_features(features)
-    dealt = samples.select(*features, "label", (F.lit(0) if fold is None else fold).alias("fold"))
-    weights = F.array(*[F.expr(f"count_if(fold = {number})") for number in range(folds)]).alias("fold_weights")
-    if task == REGRESSION and folds == 1:
-        # Decimals add up to the same in any order, which doubles do not.
-        key, summaries = list(features), [F.expr("expm1(avg(CAST(log1p(label) AS decimal(14, 12)))) AS label"), weights]
-    else:
-        key, summaries = [*features, "label"], [weights]
-    with cached(dealt.dropna(subset=["label", "fold"]).groupBy(*key).agg(*summaries)) as merged:
-        sizes = [f"coalesce(sum(fold_weights[{number}]), 0)" for number in range(folds)]
-        row_count, *fold_sizes = merged.selectExpr("count(*)", *sizes).first()
-        rows = materialise(merged.repartition(_partition_count(row_count), *key).sortWithinPartitions(*key))
-    return TrainingSet(rows, row_count, list(features), task, fold_sizes)
-
-
-def _partition_count(row_count: int) -> int:
-    for_speed = min(math.ceil(row_count / _MIN_PARTITION_ROWS), _SMALL_SET_PARTITIONS)
-    return max(1, for_speed, math.ceil(row_count / _MAX_PARTITION_ROWS))
+    dealt = (
+        samples.withColumn("fold", F.lit(0) if fold is None else fold)
+        .select(F.xxhash64(*keys).alias("_place"), *features, "label", "fold")
+        .dropna(subset=["label", "fold"])
+    )
+    with cached(dealt):
+        fold_sizes = list(dealt.agg(*[F.count_if(F.col("fold") == number) for number in range(folds)]).first())
+        for_speed = min(math.ceil(sum(fold_sizes) / _MIN_PARTITION_ROWS), _SMALL_SET_PARTITIONS)
+        partitions = max(1, for_speed, math.ceil(sum(fold_sizes) / _MAX_PARTITION_ROWS))
+        laid_out = dealt.repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")
+        rows = materialise(laid_out.withColumn(VECTOR, feature_vector(features)))
+    return TrainingSet(rows, list(features), task, fold_sizes, level)

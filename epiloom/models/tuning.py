@@ -7,6 +7,7 @@ from itertools import batched
 from statistics import fmean
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from epiloom.domain import SEED
 from epiloom.models.boosting import Booster, TreeSettings, add_held_out_scores, fit_per_fold
@@ -66,9 +67,9 @@ class Budget:
 
 FULL_BUDGET = Budget()
 
-# For interactive use: seconds instead of hours, at a small cost in skill.
-QUICK_BUDGET = Budget(trials=3, trees=(3, 6), depths=(3, 5), fixed_trees=3)
-QUICK_TREES = TreeSettings(n_estimators=4, max_depth=4, learning_rate=0.5, subsample=1.0, colsample=1.0)
+# For interactive use: about a minute instead of hours, at a small cost in skill.
+QUICK_BUDGET = Budget(trials=3, trees=(8, 16), depths=(3, 6), fixed_trees=10)
+QUICK_TREES = TreeSettings(n_estimators=8, max_depth=4, learning_rate=0.4, subsample=1.0, colsample=1.0)
 
 
 @dataclass(frozen=True)
@@ -118,20 +119,20 @@ def pooled_skill(training: TrainingSet, per_fold: Sequence[Booster]) -> dict[str
 
     With only one class there is no skill to measure, so a classifier then gets its sample counts alone.
     """
-    scored = add_held_out_scores(training.by_fold(), per_fold)
+    scored = add_held_out_scores(training.rows, per_fold)
     if training.task != CLASSIFICATION:
-        return absolute_error(scored, weight="weight").withColumnRenamed("mae", "oof_mae").first().asDict()
-    measured = ranking_metrics(scored, [], training.row_count * len(per_fold), weight="weight").first()
+        return absolute_error(scored).withColumnRenamed("mae", "oof_mae").first().asDict()
+    measured = ranking_metrics(scored, [], training.size()).first()
     skill = {"oof_auc_roc": measured.auc_roc, "oof_auc_pr": measured.average_precision, "oof_brier": measured.brier}
     counts = {"n_samples": measured.n_samples, "n_positive": measured.n_positive}
     return counts | (dict.fromkeys(skill) if measured.auc_roc is None else skill)
 
 
 def _fold_skill(training: TrainingSet, per_fold: Sequence[Booster]) -> list[float | None]:
-    scored = add_held_out_scores(training.by_fold(), per_fold)
+    scored = add_held_out_scores(training.rows, per_fold)
     if training.task == CLASSIFICATION:
-        measured = ranking_metrics(scored, ["fold"], training.row_count, weight="weight").select("fold", "auc_roc")
+        measured = ranking_metrics(scored, ["fold"], training.size()).select("fold", "auc_roc")
     else:
-        measured = absolute_error(scored, ["fold"], weight="weight").selectExpr("fold", "-mae")
+        measured = absolute_error(scored, ["fold"]).select("fold", -F.col("mae"))
     skill = dict(measured.collect())
     return [skill.get(fold) for fold in training.folds]

@@ -33,13 +33,13 @@ def logistic(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def fit_sigmoids(samples: DataFrame, group: str, weight: str | None = None) -> dict[object, Sigmoid]:
+def fit_sigmoids(samples: DataFrame, group: str) -> dict[object, Sigmoid]:
     """The sigmoid of ``score`` that best predicts ``label``, for each of a handful of groups.
 
     It is fitted on a fine histogram of the scores, which takes a single pass and is right to about six decimals.
     Labels are softened to (P+1)/(P+2) and 1/(N+2), which keeps the fit finite when the classes separate.
     """
-    return _fit(count_by_score(samples, [group], weight), group, exact=False)
+    return _fit(count_by_score(samples, [group]), group, exact=False)
 
 
 def calibration_report(samples: DataFrame, group: str) -> DataFrame:
@@ -56,7 +56,7 @@ def calibration_report(samples: DataFrame, group: str) -> DataFrame:
             brier_score(logistic(F.col("score") * slope + intercept)).alias("brier_after"),
             ((F.sum("positives") > 0) & (F.sum("negatives") > 0) & (F.count("*") > 1)).alias("fits"),
         )
-        .where("fits")
+        .where(F.col("fits"))
         .drop("fits")
     )
 

@@ -119,11 +119,10 @@ def _rows_after(columns: Iterable[str], count: int) -> dict[str, Column]:
 
 def _nearest_known(name: str, rows: Iterable[str]) -> Column:
     """A column's own value, or else the first that the given rows have."""
-    candidates = [f"`{name}`", *(f"{row}.`{name}`" for row in rows)]
-    return F.expr(f"coalesce({', '.join(candidates)})")
+    return F.coalesce(f"`{name}`", *[f"{row}.`{name}`" for row in rows])
 
 
 def _missing_run(name: str, rows: Iterable[str]) -> Column:
     """How many of the given rows lack the column before one has it or the series ends."""
-    ends = [f"{row} IS NULL OR {row}.`{name}` IS NOT NULL" for row in rows]
-    return F.expr(f"array_position(array({', '.join([*ends, 'true'])}), true) - 1")
+    ends = [F.isnull(row) | F.isnotnull(f"{row}.`{name}`") for row in rows]
+    return F.array_position(F.array(*ends, F.lit(True)), True) - 1

@@ -1,8 +1,7 @@
 """Judging predictions against what happened.
 
-Samples have a ``score`` and a ``label`` of 0 or 1. Where a function takes a ``weight``, it names a column that says
-how many samples each row stands for. Ranking metrics work on counts per distinct score, and no group of unknown
-size is sorted in a single task.
+Samples have a ``score`` and a ``label`` of 0 or 1. Ranking metrics work on counts per distinct score, and no group
+of unknown size is sorted in a single task.
 """
 
 from collections.abc import Sequence
@@ -36,9 +35,9 @@ def scored_samples(scores: DataFrame, panel: DataFrame) -> DataFrame:
     return known.select(*SCORE_KEY, F.col("risk_score").alias("score"), "label")
 
 
-def count_by_score(samples: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+def count_by_score(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     """The numbers of ``positives`` and ``negatives`` at each distinct score of each group."""
-    return samples.groupBy(*by, "score").agg(*_class_counts(weight))
+    return samples.groupBy(*by, "score").agg(*_class_counts())
 
 
 def sample_counts() -> list[Column]:
@@ -53,15 +52,13 @@ def brier_score(probability: Column) -> Column:
     return F.sum(positives * (1 - probability) ** 2 + negatives * probability**2) / F.sum(positives + negatives)
 
 
-def ranking_metrics(
-    samples: DataFrame, by: Sequence[str] = (), largest_group: int | None = None, weight: str | None = None
-) -> DataFrame:
+def ranking_metrics(samples: DataFrame, by: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
     """Per group: sample counts, exact ``auc_roc`` and ``average_precision``, and the ``brier`` score.
 
     Ties count half in the ROC area, and precision is not interpolated. Both are null with only one class.
     ``largest_group`` is a bound on the groups' sizes, if one is known.
     """
-    ranked = _from_the_top(count_by_score(samples, by, weight), by, "score", largest_group)
+    ranked = _from_the_top(count_by_score(samples, by), by, "score", largest_group)
     positives = F.col("positives")
     precision = F.col("positives_so_far") / (F.col("positives_so_far") + F.col("negatives_so_far"))
     return ranked.groupBy(*by).agg(
@@ -98,7 +95,7 @@ def approximate_skill(
             (doubtful_pairs / 2 > max_error * _pairs()).alias("doubtful"),
         )
     )
-    settled, doubtful = estimates.where(~F.col("doubtful")).drop("doubtful"), estimates.where("doubtful")
+    settled, doubtful = estimates.where(~F.col("doubtful")).drop("doubtful"), estimates.where(F.col("doubtful"))
     if doubtful.isEmpty():
         return settled
     exact = ranking_metrics(samples.join(doubtful, list(by), "left_semi"), by)
@@ -106,19 +103,11 @@ def approximate_skill(
 
 
 def absolute_error(
-    samples: DataFrame,
-    by: Sequence[str] = (),
-    predicted: str = "score",
-    actual: str = "label",
-    weight: str | None = None,
+    samples: DataFrame, by: Sequence[str] = (), predicted: str = "score", actual: str = "label"
 ) -> DataFrame:
     """Per group, the ``n_samples`` that have both values, and their mean absolute error ``mae``."""
-    errors = samples.select(*by, F.abs(F.col(predicted) - F.col(actual)).alias("error"), _size(weight).alias("size"))
-    return (
-        errors.dropna(subset="error")
-        .groupBy(*by)
-        .agg(F.expr("coalesce(sum(size), 0) AS n_samples"), F.expr("sum(size * error) / sum(size) AS mae"))
-    )
+    errors = samples.select(*by, F.abs(F.col(predicted) - F.col(actual)).alias("error")).dropna(subset="error")
+    return errors.groupBy(*by).agg(F.count("*").alias("n_samples"), F.avg("error").alias("mae"))
 
 
 def alert_outcomes(samples: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -142,16 +131,8 @@ def alert_outcomes(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     return samples.groupBy(*by).agg(F.array(*tables).alias("levels")).select(*by, F.inline("levels"))
 
 
-def _size(weight: str | None) -> Column:
-    return F.col(weight) if weight else F.lit(1)
-
-
-def _class_counts(weight: str | None = None) -> list[Column]:
-    classes = {"positives": 1, "negatives": 0}
-    return [
-        F.sum(F.when(F.col("label") == label, _size(weight)).otherwise(0)).alias(name)
-        for name, label in classes.items()
-    ]
+def _class_counts() -> list[Column]:
+    return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]
 
 
 def _from_the_top(counts: DataFrame, by: Sequence[str], order: str, largest_group: int | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """From the panel to stored features: the full matrix, a one-disease run, and the update of one week."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, DISEASES, PANEL_KEY, WEEK, require_one_of
 from epiloom.functions.weeks import in_period, parse_week
+from epiloom.models.design import add_features
 from epiloom.operators.features import add_panel_features, drop_warm_up
 from epiloom.operators.impute import impute
 from epiloom.operators.quality import summarise_panel
 from epiloom.operators.risk_index import RAW_SCORES, add_raw_scores, add_risk_index, scale_raw_scores, scaling_limits
-from epiloom.operators.spatial.hotspots import add_local_moran, moran_permutation_test
+from epiloom.operators.spatial.hotspots import add_spatial_lags, hotspot_statistics
 from epiloom.plans.validation import write_quality_reports
 from epiloom.runtime import materialise
 from epiloom.settings import DEFAULT_SETTINGS, NO_IMPUTATION, Settings
@@ -41,10 +43,28 @@ def build_feature_matrix(
     matrix = drop_warm_up(features, min(settings.features.lags_weeks, default=0), trim_each_district)
     if districts is None or hotspot_column not in panel.columns:
         return matrix
-    counts, rule = panel.select(*PANEL_KEY, hotspot_column), settings.contiguity
-    hotspots = add_local_moran(counts, districts, hotspot_column, rule).drop(hotspot_column, "neighbours")
-    tested = moran_permutation_test(counts, districts, hotspot_column, rule).drop("p_value")
-    return matrix.join(hotspots, PANEL_KEY, "left").join(tested, PANEL_KEY, "left")
+    return matrix.join(hotspot_statistics(panel, districts, hotspot_column, settings.contiguity), PANEL_KEY, "left")
+
+
+def add_chosen_features(
+    panel: DataFrame, features: Sequence[str], districts: DataFrame | None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Add whichever of the ``features`` the panel lacks, building only the families that they need.
+
+    They may be model features, any column of the feature matrix, or ``<panel column>_spatial_lag``. Those that
+    look at neighbours need the ``districts``. A name that cannot be built is an error.
+    """
+    wanted, rows = set(features) - set(panel.columns), panel
+    lagged = [name for name in panel.columns if f"{name}_spatial_lag" in wanted]
+    if lagged and districts is not None:
+        lags = add_spatial_lags(panel.select(*PANEL_KEY, *lagged), districts, lagged, settings.contiguity)
+        rows = rows.join(lags.drop("neighbours", *lagged), PANEL_KEY)
+    if any(name.startswith("moran_") for name in wanted) and districts is not None:
+        hotspots = hotspot_statistics(panel, districts, rule=settings.contiguity)
+        rows = rows.join(hotspots.drop("dengue_cases_spatial_lag"), PANEL_KEY)
+    if wanted & {"risk_index", *[f"{component}_score" for component in settings.index_weights]}:
+        rows = add_risk_index(add_panel_features(rows, settings.features), settings.index_weights)
+    return add_features(rows, features, settings.features)
 
 
 def run_feature_matrix(

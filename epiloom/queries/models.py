@@ -1,36 +1,36 @@
 """Training, scoring, explaining and forecasting.
 
-These queries default to small models that fit in seconds. Pass ``FULL_BUDGET`` or larger ``TreeSettings``, or
+These queries default to small models that fit in about a minute. Pass ``FULL_BUDGET`` or larger ``TreeSettings``, or
 use the command line, for models that go into service.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from datetime import UTC, datetime
-from functools import partial
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.domain import AUDIT_FEATURES, DISEASES, DISTRICT, HORIZONS_WEEKS, MAX_HORIZON_WEEKS, PANEL_KEY, SCORE_KEY
+from epiloom.domain import AUDIT_FEATURES, DISEASES, DISTRICT, HORIZONS_WEEKS, PANEL_KEY, SCORE_KEY, WEEK
 from epiloom.functions.alerts import alert_level, strongest_driver_names
+from epiloom.functions.weeks import parse_week
 from epiloom.models.attribution import add_contributions
 from epiloom.models.boosting import TreeSettings, fit_booster
-from epiloom.models.design import REGRESSION, feature_array, model_features, target
+from epiloom.models.design import ENGINEERED_FEATURES, add_features, feature_array, model_features, target
 from epiloom.models.ensemble import add_risk_score
-from epiloom.models.forecast import backtest, forecast_districts
+from epiloom.models.forecast import backtest, fit_forecaster
 from epiloom.models.habitat import habitat_cells, map_suitability, suitability_skill
 from epiloom.models.local_regression import fit_local_regressions
-from epiloom.models.scoring import score_distinct_inputs
 from epiloom.models.sequence import forecast_case_series, forecast_skill
 from epiloom.models.stacking import stack_models
-from epiloom.models.store import load_models, model_dir
-from epiloom.models.training_set import merge_samples
+from epiloom.models.store import MODEL_VERSION, load_models, model_dir
+from epiloom.models.training_set import store_samples
 from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
 from epiloom.operators.features import add_panel_features
 from epiloom.operators.metrics import PUBLISHED_HORIZON_WEEKS
 from epiloom.operators.requests import answer_forecast_requests
 from epiloom.plans.feature_runs import history_until
+from epiloom.plans.forecasting import store_forecasts, train_forecasters
 from epiloom.plans.training import (
     TrainingPlan,
     labelled_samples,
@@ -38,31 +38,36 @@ from epiloom.plans.training import (
     train_ensemble,
     train_scoring_pairs,
 )
-from epiloom.plans.weekly_refresh import publish_explained_scores, refresh_week
+from epiloom.plans.weekly_refresh import (
+    WEEKLY_START,
+    audit_scores,
+    publish_explained_scores,
+    refresh_week,
+    run_week_from_sources,
+    store_auditable_scores,
+)
+from epiloom.primitives.revisions import latest_per_key
+from epiloom.queries.ingest import FIRST_WEEK
 from epiloom.runtime import materialise, new_work_folder
 from epiloom.sources.geojson import check_features, usable_features
-from epiloom.sources.storage import small_table
+from epiloom.sources.storage import small_table, work_table
 from epiloom.sources.tables import read_table, read_tables
 
 # A search for its own sake tries trees of every depth. Where scoring is the point, two candidates compete.
 QUICK_SEARCH = replace(QUICK_BUDGET, depths=FULL_BUDGET.depths)
 QUICK_SCORING = replace(QUICK_BUDGET, trials=2)
+# Raw lags say less on their own than the default features do, so trees over the feature matrix need more depth.
+QUICK_MATRIX_BUDGET = replace(QUICK_BUDGET, depths=(5, 7))
 # A forecast's trees serve all offsets, so they need the depth to tell those apart.
-QUICK_FORECAST_TREES = replace(QUICK_TREES, max_depth=7)
+QUICK_FORECAST_TREES = replace(QUICK_TREES, max_depth=6)
+# Sightings are rare, so the habitat model takes many small steps with large leaves.
+HABITAT_TREES = TreeSettings(n_estimators=20, max_depth=3, learning_rate=0.3, min_child_weight=100)
 
 _TRIAL_SCHEMA = """
     trial int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample double,
     min_child_weight int, fold_auc array<double>, mean_auc double, is_best boolean"""
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "district_weeks")
-
-
-def _panel_and_districts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "district_weeks", "districts")
-
-
 def training_matrix(spark: SparkSession, data_dir: str, features: Sequence[str] = AUDIT_FEATURES) -> DataFrame:
     """The design matrix for dengue outbreaks four rows ahead: chosen features, missing as 0, and the label.
 
@@ -70,7 +75,8 @@ def training_matrix(spark: SparkSession, data_dir: str, features: Sequence[str]
     be empty.
     """
     columns = feature_array(features).alias("features"), target("dengue", 4).alias("outbreak_label")
-    return add_panel_features(_panel(spark, data_dir)).select(*PANEL_KEY, *columns).dropna(subset="outbreak_label")
+    panel = read_table(spark, data_dir, "district_weeks")
+    return add_panel_features(panel).select(*PANEL_KEY, *columns).dropna(subset="outbreak_label")
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
@@ -80,7 +86,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = Q
     highest mean.
     """
     plan = TrainingPlan(budget=budget)
-    samples = labelled_samples(*_panel_and_districts(spark, data_dir), plan)
+    samples = labelled_samples(*read_tables(spark, data_dir, "district_weeks", "districts"), plan)
     search = search_settings(plan.training_set(samples), budget.draw_settings())
     records = [
         {
@@ -101,9 +107,65 @@ def train_outbreak_ensemble(spark: SparkSession, data_dir: str, budget: Budget =
     One row per labelled week of a known district, scored by the tuned model that did not see its fold. The job also
     calibrates and saves both models, writes the feature importances and logs the run.
     """
-    plan = TrainingPlan(budget=budget)
-    trained = train_ensemble(*_panel_and_districts(spark, data_dir), new_work_folder(spark, "models"), plan)
-    return trained.out_of_fold.withColumnsRenamed({"label": "outbreak_label", "score": "oof_probability"})
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    trained = train_ensemble(panel, districts, new_work_folder(spark, "models"), TrainingPlan(budget=budget))
+    return trained.out_of_fold.select(
+        *PANEL_KEY, "fold", F.col("label").alias("outbreak_label"), F.col("score").alias("oof_probability")
+    )
+
+
+def train_on_feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = ENGINEERED_FEATURES,
+    budget: Budget = QUICK_MATRIX_BUDGET,
+) -> DataFrame:
+    """Train and store the dengue outbreak classifiers on columns of the feature matrix, and explain every score.
+
+    One row per labelled matrix row of a known district, with its out-of-fold probability, the saved ensemble's
+    ``risk_score``, and the three features that move the tuned model's margin the most. By default the models see
+    all 45 engineered features: climate, satellite, case history, land use and the neighbours' cases.
+    """
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    models_dir, plan = new_work_folder(spark, "models"), TrainingPlan(features=features, budget=budget, warm_up_rows=1)
+    trained = train_ensemble(panel, districts, models_dir, plan)
+    saved = load_models(spark, model_dir(models_dir, plan.disease, plan.horizon)).models
+    samples = materialise(trained.out_of_fold.select(*PANEL_KEY, "fold", "label", "score", *plan.feature_names))
+    drivers = F.arrays_zip(F.lit(plan.feature_names).alias("feature"), F.col("contributions").alias("contribution"))
+    return add_contributions(add_risk_score(samples, saved), saved["tuned_uncalibrated"][0]).select(
+        *PANEL_KEY,
+        "fold",
+        F.col("label").alias("outbreak_label"),
+        F.col("score").alias("oof_probability"),
+        "risk_score",
+        strongest_driver_names(drivers).alias("top_drivers"),
+    )
+
+
+def train_under_gap_policy(
+    spark: SparkSession,
+    data_dir: str,
+    disease: str = "malaria",
+    target_column: str = "incidence_t8",
+    budget: Budget = QUICK_BUDGET,
+) -> DataFrame:
+    """Apply the missing-data policy, train and store models of a target, and return the out-of-fold predictions.
+
+    One row per sample: a week of a known district whose count is known or was filled, and whose target is
+    plausible. Weeks inside a long gap of the counts reach no fit.
+    """
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    history = [name for name in ENGINEERED_FEATURES if name.startswith(f"{disease}_")]
+    features = [*model_features(disease), *history, "population"]
+    plan = TrainingPlan(disease, target_column, features=features, budget=budget, gap_policy=True)
+    return train_ensemble(panel, districts, new_work_folder(spark, "models"), plan).out_of_fold.select(
+        *PANEL_KEY,
+        "week_added",
+        F.col(f"{disease}_cases").alias("cases"),
+        F.col("label").cast("double").alias("target"),
+        "fold",
+        F.col("score").alias("oof_prediction"),
+    )
 
 
 def train_case_ensemble(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
@@ -112,9 +174,11 @@ def train_case_ensemble(spark: SparkSession, data_dir: str, budget: Budget = QUI
     One row per week of a known district whose count four rows later is plausible, predicted by the tuned model that
     did not see its fold.
     """
-    plan = TrainingPlan(task=REGRESSION, budget=budget)
-    trained = train_ensemble(*_panel_and_districts(spark, data_dir), new_work_folder(spark, "models"), plan)
-    return trained.out_of_fold.withColumnsRenamed({"label": "cases_t4", "score": "oof_prediction"})
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    plan = TrainingPlan(target="cases_t4", budget=budget)
+    return train_ensemble(panel, districts, new_work_folder(spark, "models"), plan).out_of_fold.select(
+        *PANEL_KEY, "fold", F.col("label").alias("cases_t4"), F.col("score").alias("oof_prediction")
+    )
 
 
 def train_all_models(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
@@ -122,7 +186,8 @@ def train_all_models(spark: SparkSession, data_dir: str, settings: TreeSettings
 
     One row per model. Side by side they show which diseases can be foreseen, and how far ahead.
     """
-    runs = train_classifier_grid(*_panel_and_districts(spark, data_dir), new_work_folder(spark, "models"), settings)
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    runs = train_classifier_grid(panel, districts, new_work_folder(spark, "models"), settings)
     return runs.select("disease", "horizon_weeks", "n_samples", "n_positive", "oof_auc_roc", "oof_auc_pr", "oof_brier")
 
 
@@ -134,10 +199,9 @@ def ensemble_score(
     One row per panel row, labelled or not. ``risk_score`` is 0.6 times the tuned model's probability plus 0.4 times
     the fixed one's.
     """
-    models_dir = new_work_folder(spark, "models")
-    rows = train_scoring_pairs(_panel(spark, data_dir), models_dir, [disease], [horizon], budget)[disease, horizon]
-    pair = load_models(spark, model_dir(models_dir, disease, horizon))
-    scored = score_distinct_inputs(rows, model_features(disease), partial(add_risk_score, pair=pair))
+    panel, models_dir = read_table(spark, data_dir, "district_weeks"), new_work_folder(spark, "models")
+    rows = train_scoring_pairs(panel, models_dir, [disease], [horizon], budget)[disease, horizon]
+    scored = add_risk_score(rows, load_models(spark, model_dir(models_dir, disease, horizon)).models)
     return scored.select(*PANEL_KEY, F.col("label").alias("outbreak_label"), "p_tuned", "p_fixed", "risk_score")
 
 
@@ -160,14 +224,56 @@ def weekly_refresh(
     return refresh_week(panel, published, f"{folder}/models", folder, week, diseases, horizons)
 
 
+def weekly_run_from_sources(
+    spark: SparkSession,
+    data_dir: str,
+    week: str = "2024-W10",
+    horizons: Sequence[int] = HORIZONS_WEEKS,
+    budget: Budget = QUICK_SCORING,
+) -> DataFrame:
+    """Train dengue models on the delivered panel up to a week, then run the Monday job on the raw sources.
+
+    One row per district and horizon, with the score, its alert and some of the features that were built for it.
+    Only what had landed by 06:00 on the following Monday is used.
+    """
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    folder, features = new_work_folder(spark, "weekly-run"), [*model_features("dengue"), "dengue_cases_spatial_lag"]
+    models_dir = f"{folder}/models"
+    train_scoring_pairs(history_until(panel, week), models_dir, ["dengue"], horizons, budget, features, districts)
+    return run_week_from_sources(spark, data_dir, models_dir, folder, week, FIRST_WEEK, ["dengue"], horizons).select(
+        *SCORE_KEY,
+        "horizon_weeks",
+        *("dengue_cases", "temp_mean_c", "ndvi_mean"),
+        *("precip_cumul_30d", "water_area_lag4w", "defor_cumul_24w", "dengue_cases_spatial_lag", "risk_index"),
+        *("risk_score", "alert_level", "previous_risk", "new_alert"),
+    )
+
+
+def prediction_audit(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SCORING) -> DataFrame:
+    """Train on the feature matrix, store all its scores with their inputs, and answer every audit request from them.
+
+    One row per request, with the 45 values that the model was given for the latest week up to its date, the score
+    that was stored, and the score that the saved models give for those values again.
+    """
+    panel, districts, requests = read_tables(spark, data_dir, "district_weeks", "districts", "api_requests")
+    folder = new_work_folder(spark, "audit")
+    plan = TrainingPlan(features=ENGINEERED_FEATURES, budget=budget, warm_up_rows=1)
+    train_ensemble(panel, districts, f"{folder}/models", plan)
+    saved = load_models(spark, model_dir(f"{folder}/models", plan.disease, plan.horizon))
+    store_auditable_scores(panel, districts, saved, f"{folder}/scores")
+    return audit_scores(requests, saved, f"{folder}/scores")
+
+
 def explained_risk_scores(
     spark: SparkSession, data_dir: str, week: str = "2024-W10", disease: str = "dengue", budget: Budget = QUICK_SCORING
 ) -> DataFrame:
     """Train on the history up to a week, publish that week to a new feed, and list its scores with their drivers."""
-    panel, published = read_tables(spark, data_dir, "district_weeks", "risk_scores")
-    folder = new_work_folder(spark, "explained-scores")
-    train_scoring_pairs(history_until(panel, week), f"{folder}/models", [disease], [PUBLISHED_HORIZON_WEEKS], budget)
-    feed = publish_explained_scores(panel, published, f"{folder}/models", folder, week, datetime.now(UTC), [disease])
+    panel, published, districts = read_tables(spark, data_dir, "district_weeks", "risk_scores", "districts")
+    folder, now = new_work_folder(spark, "explained-scores"), datetime.now(UTC)
+    history, models_dir = history_until(panel, week), f"{folder}/models"
+    features = [*model_features(disease), f"{disease}_cases_spatial_lag"]
+    train_scoring_pairs(history, models_dir, [disease], [PUBLISHED_HORIZON_WEEKS], budget, features, districts)
+    feed = publish_explained_scores(panel, published, models_dir, folder, week, now, [disease], districts=districts)
     return feed.select(
         *SCORE_KEY,
         "revision",
@@ -183,7 +289,7 @@ def holdout_backtest(spark: SparkSession, data_dir: str, settings: TreeSettings
     One row per held-out week whose outcome is known. Unlike cross-validation, this tests what a model would really
     have foreseen.
     """
-    predicted = backtest(_panel(spark, data_dir), "dengue", 4, settings)
+    predicted = backtest(read_table(spark, data_dir, "district_weeks"), "dengue", 4, settings)
     return predicted.withColumnsRenamed({"label": "outbreak_label", "score": "probability"})
 
 
@@ -195,9 +301,9 @@ def feature_attribution(
     One row per panel row and feature. For each panel row, ``base_value`` and the contributions add up to the
     model's ``margin``.
     """
-    rows = add_panel_features(_panel(spark, data_dir))
+    rows = add_panel_features(read_table(spark, data_dir, "district_weeks"))
     samples = materialise(rows.select(*PANEL_KEY, *features, target("dengue", 4).alias("label")))
-    booster = fit_booster(merge_samples(samples, features), settings)
+    booster = fit_booster(store_samples(samples, features), settings)
     explained = booster.add_margin(add_contributions(samples, booster)).withColumn("values", feature_array(features))
     return explained.select("*", F.posexplode("contributions").alias("place", "contribution")).select(
         *PANEL_KEY,
@@ -209,14 +315,6 @@ def feature_attribution(
     )
 
 
-def _named_forecasts(
-    spark: SparkSession, data_dir: str, diseases: Sequence[str], horizon: int, settings: TreeSettings
-) -> DataFrame:
-    panel, districts = _panel_and_districts(spark, data_dir)
-    forecasts = forecast_districts(panel, diseases, horizon, settings)
-    return districts.select(DISTRICT, "district_name").join(forecasts, DISTRICT)
-
-
 def district_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -229,30 +327,57 @@ def district_forecast(
     One row per district and week after its latest one. The 80% and 95% intervals come from the errors on held-out
     rows.
     """
-    return _named_forecasts(spark, data_dir, [disease], horizon, settings)
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    rows = work_table(add_features(panel, model_features(disease)))
+    forecaster = fit_forecaster(rows, disease, horizon, settings)
+    origins = latest_per_key(rows.select(*PANEL_KEY, *forecaster.features), [DISTRICT], WEEK)
+    return districts.select(DISTRICT, "district_name").join(forecaster.forecast(origins, horizon), DISTRICT)
 
 
-def forecast_request_answers(
-    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_FORECAST_TREES
+def publish_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    weeks: Sequence[str] = ("2023-W52", "2024-W01", "2024-W01"),
+    diseases: Sequence[str] = DISEASES,
+    settings: TreeSettings = QUICK_FORECAST_TREES,
 ) -> DataFrame:
+    """Train forecasters once, up to the first of some weeks, then run the forecast job for each, and return its table.
+
+    One row per district, disease, origin week and each of the twelve weeks after it. A week that comes again
+    replaces itself.
+    """
+    panel, folder = read_table(spark, data_dir, "district_weeks"), new_work_folder(spark, "forecasts")
+    train_forecasters(history_until(panel, weeks[0]), f"{folder}/models", MODEL_VERSION, settings, diseases)
+    for week in weeks:
+        due = datetime.combine(parse_week(week) + timedelta(weeks=1), WEEKLY_START, UTC)
+        stored = store_forecasts(panel, f"{folder}/models", folder, week, MODEL_VERSION, due, diseases)
+    return stored
+
+
+def forecast_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every valid forecast request for a known district, each with its own disease and horizon.
 
-    One row per request and week ahead. All districts are forecast once, and the requests then look their answers
-    up.
+    One row per request and week ahead, from the newest forecast in ``stored_forecasts``. No model is fitted or run.
     """
-    forecasts = materialise(_named_forecasts(spark, data_dir, DISEASES, MAX_HORIZON_WEEKS, settings))
-    return answer_forecast_requests(read_table(spark, data_dir, "api_requests"), forecasts)
+    requests, forecasts, districts = read_tables(spark, data_dir, "api_requests", "stored_forecasts", "districts")
+    named = districts.select(DISTRICT, "district_name").join(forecasts, DISTRICT)
+    return answer_forecast_requests(requests, named)
 
 
 def stacked_risk_model(
-    spark: SparkSession, data_dir: str, disease: str = "dengue", settings: TreeSettings = QUICK_TREES
+    spark: SparkSession,
+    data_dir: str,
+    disease: str = "dengue",
+    settings: TreeSettings = QUICK_TREES,
+    forest_trees: int = 40,
 ) -> DataFrame:
     """Outbreak risk at 4, 8 and 12 weeks from three base models and a learnt blend of them.
 
-    One row per week of a known district and horizon. Every score comes from models that have not seen the
-    district's fold.
+    One row per week of a known district and horizon. The base scores come from models that have not seen the
+    district's fold. The blend is fitted on the other folds' base scores, so it is not quite as independent.
     """
-    return stack_models(*_panel_and_districts(spark, data_dir), disease, settings)
+    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    return stack_models(panel, districts, disease, settings, forest_trees=forest_trees)
 
 
 def sequence_case_forecast(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
@@ -260,7 +385,7 @@ def sequence_case_forecast(spark: SparkSession, data_dir: str, disease: str = "d
 
     One row per district, origin week and horizon. Origins are the held-out months and each district's latest week.
     """
-    return forecast_case_series(_panel(spark, data_dir), disease)
+    return forecast_case_series(read_table(spark, data_dir, "district_weeks"), disease)
 
 
 def sequence_forecast_skill(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
@@ -274,10 +399,10 @@ def geographically_weighted_regression(spark: SparkSession, data_dir: str, disea
     One row per district, from a regression that weighs its 30 nearest districts by distance. Mapping an effect
     shows where that factor matters.
     """
-    return fit_local_regressions(*_panel_and_districts(spark, data_dir), disease)
+    return fit_local_regressions(*read_tables(spark, data_dir, "district_weeks", "districts"), disease)
 
 
-def vector_habitat_suitability(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
+def vector_habitat_suitability(spark: SparkSession, data_dir: str, settings: TreeSettings = HABITAT_TREES) -> DataFrame:
     """How well every 1 km cell of land suits disease vectors in each season.
 
     It is learnt from where vectors were sighted, and from the weather, vegetation, height and land cover there.
@@ -289,6 +414,6 @@ def vector_habitat_suitability(spark: SparkSession, data_dir: str, settings: Tre
     return map_suitability(cells, districts, settings)
 
 
-def habitat_model_skill(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
+def habitat_model_skill(spark: SparkSession, data_dir: str, settings: TreeSettings = HABITAT_TREES) -> DataFrame:
     """Each season's ROC area and Boyce index of ``vector_habitat_suitability`` on held-out blocks."""
     return suitability_skill(materialise(vector_habitat_suitability(spark, data_dir, settings)))

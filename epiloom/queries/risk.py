@@ -107,7 +107,8 @@ def risk_map_grid(
     feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
     folder, version = new_work_folder(spark, "risk-grid"), f"v{__version__}"
     header, tiles = export_risk_grid(feed, districts, folder, week, version, datetime.now(UTC), disease, min_risk)
-    return georeferenced_cells(header, tiles, resent=False).selectExpr("x", "y", "value AS risk_score").dropna()
+    cells = georeferenced_cells(header, tiles, resent=False).withColumnRenamed("value", "risk_score")
+    return cells.select("x", "y", "risk_score").dropna()
 
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ class Settings:
 
     diseases: Sequence[str] = ("dengue",)
     horizons_weeks: Sequence[int] = HORIZONS_WEEKS
+    model_features: Sequence[str] = ()
+    gap_policy: bool = False
     imputation: str = NO_IMPUTATION
     contiguity: str = "queen"
     folds: int = FOLDS

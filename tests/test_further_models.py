@@ -1,23 +1,30 @@
 """Stacking, the sequence model, local regression and habitat suitability."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.functions.geometry import GEOMETRY_TYPE
+from epiloom.models.boosting import TreeSettings
 from epiloom.models.convolution import CausalNetwork
-from epiloom.models.habitat import COVARIATES, map_suitability, suitability_skill
+from epiloom.models.habitat import COVARIATES, habitat_cells, map_suitability, suitability_skill
 from epiloom.models.local_regression import fit_local_regressions
-from epiloom.models.sequence import forecast_skill
+from epiloom.models.sequence import forecast_case_series
 from epiloom.models.stacking import BASE_SCORES
-from epiloom.models.tuning import QUICK_TREES
 from epiloom.operators.raster.rasterise import district_grid_cells
 from epiloom.queries import models, spatial
 from epiloom.runtime import materialise
-from tests.support import NAN, assert_same_rows, chessboard, roc_area, table_of, week
+from epiloom.sources.tables import read_table
+from tests.support import NAN, assert_same_rows, chessboard, roc_area, setting, table_of, week
+from tests.test_rasters import cut, header
+
+FEW_TREES = TreeSettings(n_estimators=4, max_depth=4, learning_rate=0.5, subsample=1.0, colsample=1.0)
 
 
 def test_the_blend_is_about_as_good_as_its_best_base_model(spark, small_dir):
-    rows = models.stacked_risk_model(spark, small_dir).toPandas()
+    rows = models.stacked_risk_model(spark, small_dir, settings=FEW_TREES, forest_trees=10).toPandas()
     assert rows.risk_score.between(0, 1).all() and rows.outbreak_label.isna().any()
     for horizon, known in rows.dropna().groupby("horizon_weeks"):
         brier = known[[*BASE_SCORES, "risk_score"]].sub(known.outbreak_label, axis=0).pow(2).mean()
@@ -41,15 +48,24 @@ def test_network_gradient_matches_finite_differences_and_never_looks_ahead():
 
 
 def test_sequence_forecast_beats_the_last_known_count_on_held_out_months(spark, small_dir):
-    forecasts = materialise(models.sequence_case_forecast(spark, small_dir))
-    assert forecasts.where("NOT (0 <= cases_lower AND expected_cases BETWEEN cases_lower AND cases_upper)").isEmpty()
-    skills = forecast_skill(forecasts).collect()
+    skills = models.sequence_forecast_skill(spark, small_dir).collect()
     assert {skill.horizon_weeks for skill in skills} == {4, 8, 12}
     for skill in skills:
         assert skill.crps < skill.mae < 0.8 * skill.naive_mae
         assert 0.65 < skill.coverage < 0.92
 
 
+def test_sequence_forecasts_are_ordered_finite_and_the_same_on_4_and_32_partitions(spark, rough_dir):
+    def forecast(partitions):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+                return forecast_case_series(read_table(spark, rough_dir, "district_weeks"), passes=3).toArrow()
+
+    assert_same_rows(forecasts := forecast("4"), forecast("32"), tolerance=1e-3)
+    bounds = forecasts.select(["cases_lower", "expected_cases", "cases_upper"]).to_pandas().to_numpy()
+    assert np.isfinite(bounds).all() and (np.diff(bounds, prepend=0) >= 0).all() and (bounds[:, 0] < bounds[:, 2]).any()
+
+
 def test_local_regression_equals_weighted_least_squares_and_finds_a_planted_divide(spark):
     generator = np.random.default_rng(10)
     board = chessboard(spark, 10, 4).withColumn("centroid_y_m", F.col("centroid_y_m") + F.hash("ubigeo") % 97)
@@ -82,21 +98,50 @@ def test_habitat_model_recovers_a_planted_preference_in_held_out_blocks(spark):
     cells = district_grid_cells(districts).withColumn("season", F.lit("DJF"))
     noise = {name: F.pmod(F.hash("grid_col", "grid_row", F.lit(name)), F.lit(100)) for name in [*COVARIATES, "luck"]}
     seen = (F.col("luck") < (F.col("temp_mean_c") - F.col("elevation_m")) / 2).cast("int")
-    mapped = map_suitability(cells.withColumns(noise).withColumn("sightings", seen), districts, QUICK_TREES)
+    mapped = map_suitability(cells.withColumns(noise).withColumn("sightings", seen), districts, FEW_TREES)
     (skill,) = suitability_skill(materialise(mapped)).collect()
     assert skill.auc_roc > 0.8 and skill.boyce_index > 0.7
 
 
+def test_habitat_cells_take_their_covariates_from_the_right_place_and_season(spark):
+    grids = {
+        ("temp_mean_c", date(2024, 1, 5)): [[10, 20], [30, 999]],
+        ("temp_mean_c", date(2024, 2, 5)): [[12, 22], [32, 40]],
+        ("temp_mean_c", date(2024, 3, 5)): [[1, 2], [3, 4]],
+        ("elevation_m", None): [[100, 200], [300, -1]],
+        ("land_cover", date(2023, 1, 1)): [[1, 4], [4, 4]],
+    }
+    described = [(n, *key, cells) for n, (key, cells) in enumerate(grids.items())]
+    headers = [header(n, cells, variable=name, obs_date=day, scene="s") for n, name, day, cells in described]
+    tiles = [tile for n, *_, cells in described for tile in cut(n, cells, 1, 2)]
+    sighting = ("vector_occurrence", "Point", 32718, [[[{"x": 1200.0, "y": 1900.0}]]])
+    cells = habitat_cells(
+        table_of(spark, "rasters", headers),
+        table_of(spark, "raster_tiles", tiles),
+        chessboard(spark, 1, 1, side=2000.0),
+        table_of(spark, f"layer string, geometry_type string, srid int, geometry {GEOMETRY_TYPE}", [sighting]),
+    ).select("season", "grid_col", "grid_row", "temp_mean_c", "elevation_m", "forest", "sightings")
+    assert sorted(cells.collect())[:5] == [
+        ("DJF", 0, 0, 31, 300, 0, 0),
+        ("DJF", 0, 1, 11, 100, 1, 0),
+        ("DJF", 1, 0, 40, None, 0, 0),
+        ("DJF", 1, 1, 21, 200, 0, 1),
+        ("MAM", 0, 0, 3, 300, 0, 0),
+    ]
+
+
 def test_habitat_map_covers_all_land_in_every_season(spark, rough_dir):
-    mapped = materialise(models.vector_habitat_suitability(spark, rough_dir))
+    mapped = materialise(models.vector_habitat_suitability(spark, rough_dir, FEW_TREES))
     land = spatial.cells_in_districts(spark, rough_dir)
     for season in ("DJF", "MAM"):
         scored = mapped.where((F.col("season") == season) & F.col("suitability").between(0, 1))
         assert_same_rows(scored.select(*land.columns), land)
-    assert mapped.agg(F.sum("sightings")).first()[0] > 0
+    rows = mapped.where(F.col("season") == "DJF").toPandas()
+    (skill,) = models.habitat_model_skill(spark, rough_dir, FEW_TREES).where(F.col("season") == "DJF").collect()
+    assert skill.n_positive == (rows.sightings > 0).sum() > 0
+    assert skill.auc_roc == pytest.approx(roc_area(rows.held_out_suitability, (rows.sightings > 0).astype(int)))
 
 
-@pytest.mark.parametrize("query", [models.sequence_case_forecast, models.geographically_weighted_regression])
-def test_rough_data_gives_finite_results(spark, rough_dir, query):
-    numbers = query(spark, rough_dir).drop("actual_cases", "last_known_cases").toPandas().select_dtypes("number")
+def test_local_regression_is_finite_on_rough_data(spark, rough_dir):
+    numbers = models.geographically_weighted_regression(spark, rough_dir).toPandas().select_dtypes("number")
     assert len(numbers) and np.isfinite(numbers).all(axis=None)

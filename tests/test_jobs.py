@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from epiloom.cli import main
 from epiloom.models.design import model_features
 from epiloom.models.tuning import Budget
+from epiloom.operators.raster.warp import Warp
 from epiloom.plans.ingest import land_sources, merge_case_reports, report_table
 from epiloom.plans.raster_etl import run_raster_etl, warp_inventory, warp_pending
 from epiloom.plans.training import train_scoring_pairs
 from epiloom.plans.weekly_refresh import refresh_week
 from epiloom.primitives.revisions import latest_per_key
-from epiloom.queries import features, ingest, rasters, risk
+from epiloom.queries import features, ingest, models, rasters, risk
 from epiloom.queries.statements import statement
 from epiloom.sources.tables import read_table, read_tables, table_path
-from tests.support import assert_same_rows, files_under, run_sql
+from epiloom.sources.warped_rasters import WarpedRasters
+from tests.support import assert_same_rows, files_under, recorded_plans, roc_area, run_sql
+
+TINY_BUDGET = Budget(trials=1, trees=(2, 2), depths=(3, 3), fixed_trees=1)
 
 
 @pytest.fixture
@@ -82,6 +86,9 @@ def test_integrated_panel_joins_all_sources_and_other_jobs_can_read_it(spark, ro
     surface = rasters.raster_weekly_series(spark, rough_dir).where("variable = 'lst_day_c' AND value BETWEEN -5 AND 65")
     stored = panel.selectExpr("ubigeo", "epi_week_start", "lst_day_c AS value").dropna()
     assert_same_rows(stored, surface.select(*stored.columns))
+    water = rasters.weekly_surface_water(spark, rough_dir).where(F.col("epi_week_start") >= ingest.FIRST_WEEK)
+    stored = panel.select("ubigeo", "epi_week_start", "surface_water_km2").dropna()
+    assert_same_rows(stored, water.select(*stored.columns))
     assert not features.composite_risk_index(spark, str(tmp_path)).dropna().isEmpty()
 
 
@@ -101,6 +108,28 @@ def test_warping_resumes_and_redoes_what_a_stopped_run_left(spark, rough_dir, tm
     assert all(row.processed_in_run == (1 if row.variable == "ndvi" else 2) for row in runs)
 
 
+def test_a_run_that_fails_midway_keeps_its_waves_and_scans_only_pending_tiles(spark, tiny_dir, tmp_path, monkeypatch):
+    headers, tiles = read_tables(spark, tiny_dir, "rasters", "raster_tiles")
+    cells, add = headers.agg(F.sum(F.col("width") * F.col("height") * F.col("bands"))).first()[0], WarpedRasters.add
+
+    def fail_in_the_second_wave(output, *wave):
+        if output.waves():
+            raise RuntimeError("stopped on purpose")
+        add(output, *wave)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(WarpedRasters, "add", fail_in_the_second_wave)
+        warp_pending(headers, tiles, str(tmp_path), cells_per_wave=cells // 3)
+    finished = files_under(tmp_path)
+    with recorded_plans(spark) as plans:
+        resumed = warp_pending(headers, tiles, str(tmp_path)).headers()
+    assert finished and finished.items() <= files_under(tmp_path).items()
+    assert_same_rows(resumed.select("raster_id"), headers.select("raster_id"))
+    first_pending = resumed.where("run = 2").agg(F.min("raster_id")).first()[0]
+    scans = [scan for plan in plans for scan in plan.split("\n\n") if "cells:array" in scan and "PushedFilters" in scan]
+    assert scans and all(f"GreaterThanOrEqual(raster_id,{first_pending})" in scan for scan in scans)
+
+
 def test_raster_runs_over_parts_add_up_to_one_run_and_report_their_findings(spark, rough_dir, tmp_path, run, read):
     run("rasters --first 2024-02-28 --last 2024-03-05 --domains climatic landuse")
     assert read("statistics/districts").where("domain = 'satellite' OR obs_date > '2024-03-05'").isEmpty()
@@ -110,6 +139,12 @@ def test_raster_runs_over_parts_add_up_to_one_run_and_report_their_findings(spar
     undated = read("statistics/reports/completeness").where("column_name = 'obs_date'")
     assert_same_rows(undated.select("raster_id"), whole.where("obs_date IS NULL").select("raster_id").distinct())
 
+    stored = files_under(tmp_path)
+    for other_grid in (Warp(srid=32719), Warp(cell_size=500), Warp(resampling="nearest")):
+        with pytest.raises(ValueError, match="use a new folder"):
+            run_raster_etl(spark, rough_dir, f"{tmp_path}/warped", f"{tmp_path}/statistics", warp=other_grid)
+    assert files_under(tmp_path) == stored
+
 
 def test_impossible_raster_statistics_are_reported_and_kept(spark, tiny_dir, tmp_path, read):
     for table in ("rasters", "districts"):
@@ -186,7 +221,7 @@ def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir
     panel, published = read_tables(spark, rough_dir, "district_weeks", "risk_scores")
     models_dir, monday = f"{tmp_path}/models", date(2024, 1, 29)
     history = panel.where(F.col("epi_week_start") <= monday)
-    train_scoring_pairs(history, models_dir, ["dengue"], [4, 8], Budget(1, (2, 2), (3, 3), fixed_trees=1))
+    train_scoring_pairs(history, models_dir, ["dengue"], [4, 8], TINY_BUDGET)
     first = refresh_week(history, published, models_dir, str(tmp_path), "2024-W05", horizons=[4, 8]).toArrow()
     run(f"refresh --models-dir {models_dir} --week 2024-W05 --horizons 4")
     assert_same_rows(read("risk").select(*first.column_names), first)
@@ -205,6 +240,29 @@ def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir
     assert_same_rows(alerts, read("risk").where("new_alert"))
 
 
+def test_weekly_run_sees_only_what_had_landed_when_it_was_due(spark, rough_dir):
+    rows = models.weekly_run_from_sources(spark, rough_dir, horizons=[4], budget=TINY_BUDGET).toArrow()
+    landed = "case_reports AS (FROM main.case_reports WHERE received_at < '2024-03-11 06:00')"
+    counts = "SELECT ubigeo, dengue_cases FROM {{ weekly_panel }} WHERE epi_week_start = '2024-03-04' ORDER BY ubigeo"
+    expected = run_sql(rough_dir, f"WITH {landed} {counts}")
+    assert expected != run_sql(rough_dir, counts)
+    assert_same_rows(rows.select(expected.column_names), expected)
+    assert rows["risk_score"].null_count == 0 and rows["water_area_lag4w"].null_count < rows.num_rows
+
+
+@pytest.mark.parametrize(
+    ("query", "options"), [(models.weekly_refresh, {"horizons": [4]}), (models.explained_risk_scores, {})]
+)
+def test_a_weeks_scores_cover_its_rows_and_foresee_its_outbreaks(spark, small_dir, query, options):
+    rows = query(spark, small_dir, week="2024-W05", budget=TINY_BUDGET, **options).toPandas()
+    outcomes = "FROM {{ outbreak_labels }} WHERE disease = 'dengue' AND epi_week_start = '2024-01-29'"
+    outcomes = run_sql(small_dir, outcomes).to_pandas()
+    assert sorted(rows.ubigeo) == sorted(outcomes.ubigeo)
+    known = rows.merge(outcomes, on="ubigeo").dropna(subset="label_t4")
+    assert roc_area(known.risk_score, known.label_t4) > 0.65
+    assert (rows.alert_level.isna() == (rows.risk_score < 0.4)).all()
+
+
 def test_trained_models_reach_the_map_through_the_feed(spark, tiny_dir, tmp_path):
     data, feed = tmp_path / "data", tmp_path / "data" / "risk_scores.parquet"
     feed.mkdir(parents=True)
@@ -218,7 +276,7 @@ def test_trained_models_reach_the_map_through_the_feed(spark, tiny_dir, tmp_path
         budget = {trials = 1, trees = [2, 2], depths = [3, 3], fixed_trees = 1}"""
     )
     scoring = f"score --output {data} --week 2024-W10"
-    for command in ("train", "train --task regression", scoring, scoring):
+    for command in ("train", "train --target cases_tH --features {disease}_cases_ma4w ndvi_mean", scoring, scoring):
         main(f"{command} --data {data} --models-dir {tmp_path}/models --config {config}".split(), spark)
 
     (run,) = read_table(spark, f"{tmp_path}/models", "model_runs").where("task = 'classification'").collect()

@@ -3,29 +3,38 @@
 import json
 import math
 from dataclasses import replace
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
+from epiloom.cli import main
 from epiloom.domain import AUDIT_FEATURES, PANEL_KEY
+from epiloom.functions.alerts import strongest_driver_names
+from epiloom.models import store
 from epiloom.models.attribution import add_contributions, add_drivers, mean_importance
-from epiloom.models.boosting import TreeSettings, add_held_out_scores, fit_booster, fit_per_fold
-from epiloom.models.design import CLASSIFICATION, REGRESSION, feature_array, model_features
+from epiloom.models.boosting import Booster, TreeSettings, add_held_out_scores, fit_booster, fit_per_fold
+from epiloom.models.design import CASES, CLASSIFICATION, add_features, feature_array, model_features
 from epiloom.models.ensemble import add_risk_score, calibration_set, fit_pair
-from epiloom.models.forecast import backtest, forecast_districts
-from epiloom.models.scoring import score_distinct_inputs
-from epiloom.models.store import load_models, model_dir
-from epiloom.models.training_set import merge_samples
-from epiloom.models.tuning import FULL_BUDGET, QUICK_BUDGET, QUICK_TREES, Budget, search_settings
+from epiloom.models.forecast import backtest, fit_forecaster, forecast_samples
+from epiloom.models.store import load_models, model_dir, save_models
+from epiloom.models.training_set import store_samples
+from epiloom.models.tuning import FULL_BUDGET, Budget, search_settings
+from epiloom.operators.requests import answer_forecast_requests
 from epiloom.operators.risk import active_models
+from epiloom.plans.forecasting import store_forecasts, train_forecasters
 from epiloom.plans.training import TrainingPlan, labelled_samples, train_classifier_grid, train_ensemble
-from epiloom.queries import models
+from epiloom.queries import features, models
 from epiloom.sources.tables import read_table, read_tables
-from tests.support import NAN, assert_same_rows, plan_of, roc_area, run_sql, table_of
+from tests.support import assert_same_rows, roc_area, run_sql, series, table_of, week
 
 STUMPS = TreeSettings(n_estimators=2, max_depth=2, min_child_weight=1)
+FEW_TREES = TreeSettings(n_estimators=4, max_depth=4, learning_rate=0.5, subsample=1.0, colsample=1.0)
+SMALL_BUDGET = Budget(trials=2, trees=(3, 5), depths=(4, 5), fixed_trees=2)
+TINY_BUDGET = Budget(trials=1, trees=(2, 2), depths=(4, 4), fixed_trees=1)
 
 
 def known_targets(folder, target):
@@ -55,7 +64,7 @@ def test_drawn_settings_are_distinct_repeatable_and_cover_their_ranges():
 
 
 def out_of_fold_scores(samples, folds):
-    training = merge_samples(samples, ["x"], fold=F.col("fold"), folds=folds)
+    training = store_samples(samples, ["x"], fold=F.col("fold"), folds=folds, keys=["x"])
     return add_held_out_scores(samples, fit_per_fold(training, STUMPS))
 
 
@@ -67,46 +76,44 @@ def test_a_fold_is_scored_without_its_own_labels(spark):
     assert {row.score for row in alone.collect()} == {0.5}
 
 
-def test_merging_keeps_every_labelled_sample_as_weight(spark):
-    rows = [(0, 1.0, 1)] * 5 + [(1, 1.0, 1)] * 2
-    rows += [(1, 1.0, 0), (1, None, 0), (2, NAN, 1), (0, 1.0, None), (None, 1.0, 1)]
-    training = merge_samples(table_of(spark, "fold int, x double, label int", rows), ["x"], fold=F.col("fold"), folds=4)
-    assert (training.row_count, training.fold_sizes, training.size(without_fold=0)) == (4, [5, 4, 1, 0], 5)
-    assert dict(training.by_fold().where("x = 1 AND label = 1").select("fold", "weight").collect()) == {0: 5, 1: 2}
-    assert sorted(row.weight for row in training.weighted(without_fold=1).collect()) == [1, 5]
+def test_every_labelled_sample_is_stored_unrounded_over_several_tasks(spark):
+    label = F.when(F.col("id") % 10 > 0, F.col("id") % 2)
+    samples = spark.range(30_000).withColumns({"x": F.col("id") / 7, "label": label})
+    training = store_samples(samples, ["x"], fold=F.col("id") % 3, folds=4, keys=["id"])
+    assert (training.fold_sizes, training.size(without_fold=0)) == ([9000, 9000, 9000, 0], 18_000)
+    assert_same_rows(training.rows.select("x", "label"), samples.dropna().select("x", "label"))
+    assert training.rows.select(F.spark_partition_id()).distinct().count() == 3
 
 
-@pytest.mark.parametrize("task", [CLASSIFICATION, REGRESSION])
-def test_merged_samples_grow_the_same_trees_as_single_ones(spark, task):
-    generator = np.random.default_rng(12)
-    a, b = generator.integers(0, 6, (2, 3000))
-    counts = generator.poisson(0.2 + a * b / 10)
-    labels = np.minimum(counts, 1) if task == CLASSIFICATION else counts
-    samples = table_of(spark, "a int, b int, label int", list(zip(a, b, labels)))
-    merged = merge_samples(samples, ["a", "b"], task)
-    single = replace(merged, rows=samples.withColumn("fold_weights", F.lit([1])))
-    assert merged.row_count < 300
-    settings = TreeSettings(3, 3, 0.3, subsample=1.0, colsample=1.0, min_child_weight=150)
-    assert_same_rows(*(fit_booster(training, settings).add_score(samples) for training in (merged, single)))
+def test_a_planted_vegetation_signal_is_learnt_and_leads_the_drivers(spark, tiny_dir):
+    # Made-up counts: outbreaks come exactly four weeks after a green month, whatever the weather was.
+    month = F.floor(F.unix_date("epi_week_start") / 28)
+    green, was_green = (F.pmod(F.hash("ubigeo", month - back), F.lit(5)) == 0 for back in (0, 1))
+    planted = {"ndvi_mean": F.when(green, 0.52).otherwise(0.5), "dengue_cases": F.when(was_green, 40).otherwise(1)}
+    samples = labelled_samples(read_table(spark, tiny_dir, "district_weeks").withColumns(planted), None, TrainingPlan())
+    pair = fit_pair(calibration_set(samples.where("fold > 0"), model_features("dengue")), [STUMPS], STUMPS)
+    scored = add_drivers(add_risk_score(samples.where("fold = 0"), pair), pair)
+    rows = scored.withColumn("first", strongest_driver_names("drivers")[0]).toPandas()
+    assert roc_area(rows.risk_score, rows.label) > 0.85 and rows["first"].mode()[0] == "ndvi_z_4w"
 
 
-@pytest.mark.parametrize("max_distinct", [2, 100])
-def test_looked_up_scores_equal_those_computed_row_by_row(spark, max_distinct):
-    values = [None, NAN, 0.0, -0.0, 1.5] * 3
-    rows = table_of(spark, "id int, x double, y int", [(n, x, n % 2 or None) for n, x in enumerate(values)])
+def test_a_stopped_save_leaves_the_earlier_models_loadable(spark, tmp_path, monkeypatch):
+    def save(version):
+        save_models(spark, str(tmp_path), {"only": [Booster(CLASSIFICATION, ["x"], None)]}, {"version": version})
 
-    def add_score(table):
-        return table.withColumn("score", F.expr("coalesce(x, 7) + coalesce(y, 20)"))
-
-    scored = score_distinct_inputs(rows, ["x", "y"], add_score, max_distinct)
-    assert_same_rows(scored, add_score(rows))
-    assert ("Broadcast" in plan_of(scored)) == (max_distinct == 100)
+    save(1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(store, "small_table", lambda *_: spark.range(1).select(F.raise_error("stopped").cast("string")))
+        save(2)
+    assert load_models(spark, str(tmp_path)).details == {"version": 1}
+    save(3)
+    assert load_models(spark, str(tmp_path)).details == {"version": 3}
 
 
 def test_a_search_over_several_waves_keeps_the_first_best_trial_and_its_models(spark):
     samples = table_of(spark, "fold int, x int, label int", [(n % 2, n % 3, int(n % 3 == 1)) for n in range(120)])
     shallow, deep = (TreeSettings(1, depth, 0.1, 1.0, 1.0, 1) for depth in (1, 2))
-    training = merge_samples(samples, ["x"], fold=F.col("fold"), folds=2)
+    training = store_samples(samples, ["x"], fold=F.col("fold"), folds=2, keys=["x"])
     search = search_settings(training, [shallow, shallow, shallow, deep, deep])
     assert [trial.mean_skill for trial in search.trials] == [0.75, 0.75, 0.75, 1, 1]
     assert search.best is search.trials[3]
@@ -115,7 +122,7 @@ def test_a_search_over_several_waves_keeps_the_first_best_trial_and_its_models(s
 
 def test_outbreak_ensemble_is_accurate_saved_and_logged(spark, small_dir, tmp_path):
     panel, districts, feed = read_tables(spark, small_dir, "district_weeks", "districts", "risk_scores")
-    plan = TrainingPlan(budget=QUICK_BUDGET)
+    plan = TrainingPlan(budget=SMALL_BUDGET)
     trained = train_ensemble(panel, districts, str(tmp_path), plan)
 
     assert_same_rows(trained.out_of_fold.select(*PANEL_KEY, "label"), known_targets(small_dir, "label_t4"))
@@ -126,7 +133,7 @@ def test_outbreak_ensemble_is_accurate_saved_and_logged(spark, small_dir, tmp_pa
     assert {row.feature for row in trained.importance.collect()} == set(model_features("dengue"))
 
     samples = labelled_samples(panel, districts, plan)
-    loaded = load_models(spark, model_dir(str(tmp_path), "dengue", 4))
+    loaded = load_models(spark, model_dir(str(tmp_path), "dengue", 4)).models
     assert [len(loaded[name]) for name in ("tuned", "fixed")] == [3, 3]
     assert_same_rows(add_risk_score(samples, loaded), add_risk_score(samples, trained.models))
     with pytest.raises(ValueError, match="add up to 1"):
@@ -135,27 +142,85 @@ def test_outbreak_ensemble_is_accurate_saved_and_logged(spark, small_dir, tmp_pa
     (active,) = active_models(read_table(spark, str(tmp_path), "model_runs"), feed).collect()
     assert active.oof_auc_roc == trained.metrics["oof_auc_roc"]
     logged = json.loads(spark.read.parquet(f"{tmp_path}/model_runs.parquet").first().parameters)
-    assert logged["budget"]["trials"] == QUICK_BUDGET.trials
+    assert logged["budget"]["trials"] == SMALL_BUDGET.trials
 
 
 def test_training_takes_chosen_features_and_works_without_districts(spark, tiny_dir, tmp_path):
-    budget = Budget(trials=1, trees=(2, 2), depths=(3, 3), fixed_trees=1)
-    plan = TrainingPlan("malaria", REGRESSION, 8, ["malaria_cases_ma4w", "temp_mean_c"], budget, folds=2)
+    plan = TrainingPlan("malaria", "cases_tH", 8, ["{disease}_cases_ma4w", "risk_index"], TINY_BUDGET, folds=2)
     trained = train_ensemble(read_table(spark, tiny_dir, "district_weeks"), None, str(tmp_path), plan)
     assert trained.out_of_fold.toPandas().groupby("ubigeo").fold.nunique().max() == 2
-    assert set(load_models(spark, model_dir(str(tmp_path), "malaria", 8, REGRESSION))) == {"tuned", "fixed"}
-
-
-def test_case_regressor_beats_the_mean(spark, small_dir):
-    result = models.train_case_ensemble(spark, small_dir)
+    saved, details = load_models(spark, model_dir(str(tmp_path), "malaria", 8, CASES))
+    assert set(saved) == {"tuned", "fixed"} and details["target"] == "cases_t8"
+    assert saved["tuned"][0].features == ["malaria_cases_ma4w", "risk_index"]
+    assert saved["tuned"][0].scale == trained.models["tuned"][0].scale != 1
+
+
+def test_unknown_features_and_targets_are_rejected(spark, tiny_dir):
+    with pytest.raises(ValueError, match="unknown.*ndvi_typo"):
+        labelled_samples(read_table(spark, tiny_dir, "district_weeks"), None, TrainingPlan(features=["ndvi_typo"]))
+    for name in ("deaths_t4", "cases_t13"):
+        with pytest.raises(ValueError):
+            TrainingPlan(target=name)
+
+
+def test_matrix_model_has_every_labelled_row_but_the_first_and_explains_each(spark, small_dir):
+    result = models.train_on_feature_matrix(spark, small_dir, budget=replace(TINY_BUDGET, depths=(6, 6))).toArrow()
+    samples = """
+        SELECT ubigeo, epi_week_start, label_t4 AS outbreak_label
+        FROM {{ outbreak_labels }} SEMI JOIN districts USING (ubigeo) WHERE disease = 'dengue'
+        QUALIFY row_number() OVER (PARTITION BY ubigeo ORDER BY epi_week_start) > 1 AND label_t4 IS NOT NULL"""
+    assert_same_rows(result.select([*PANEL_KEY, "outbreak_label"]), run_sql(small_dir, samples))
+    rows = result.to_pandas()
+    assert roc_area(rows.risk_score, rows.outbreak_label) >= 0.85
+    assert rows.risk_score.mean() == pytest.approx(rows.outbreak_label.mean(), abs=0.03)
+    drivers = set(map(tuple, rows.top_drivers))
+    assert len(drivers) > 5 and {len(set(names)) for names in drivers} == {3}
+
+
+def test_weeks_that_the_gap_policy_excludes_are_no_samples(spark, small_dir):
+    result = models.train_under_gap_policy(spark, small_dir, budget=TINY_BUDGET).toArrow()
+    samples = """
+        SELECT ubigeo, epi_week_start, week_added, cases, later_cases / later_people * 100000 AS target
+        FROM (
+            SELECT ubigeo, epi_week_start, week_added, treated.malaria_cases AS cases,
+                lead(treated.malaria_cases, 8) OVER series AS later_cases,
+                lead(district_weeks.population, 8) OVER series AS later_people
+            FROM {{ gap_policy }} AS treated LEFT JOIN district_weeks USING (ubigeo, epi_week_start)
+            WINDOW series AS (PARTITION BY ubigeo ORDER BY epi_week_start)) SEMI JOIN districts USING (ubigeo)
+        WHERE cases IS NOT NULL AND later_cases BETWEEN 0 AND 20000 AND later_people > 0"""
+    assert_same_rows(result.drop_columns(["fold", "oof_prediction"]), run_sql(small_dir, samples))
+    rows = result.to_pandas()
+    assert (rows.oof_prediction - rows.target).abs().mean() < (rows.target.mean() - rows.target).abs().mean()
+
+
+def test_audits_return_the_matrix_values_and_scoring_them_gives_the_published_score(spark, rough_dir):
+    answers = models.prediction_audit(spark, rough_dir, TINY_BUDGET).collect()
+    matrix = {tuple(row[:2]): row.asDict() for row in features.feature_matrix(spark, rough_dir).collect()}
+    assert len(answers) == read_table(spark, rough_dir, "api_requests").where("endpoint = 'features'").count()
+    for answer in answers:
+        known = [key for key in matrix if key[0] == answer.ubigeo and key[1] <= (answer.reference_date or week(-999))]
+        if not known:
+            assert set(answer[3:]) == {None}
+            continue
+        row, names = matrix[max(known)], [name for name, _ in answer.features]
+        assert answer[3:6] == (row["epi_week_start"], "v0.1.0", "v1")
+        assert names == sorted(set(names)) and len(names) == 45
+        assert dict(answer.features) == pytest.approx({name: row[name] or 0 for name in names})
+        assert answer.replayed_score == answer.published_score
+    assert len({answer.published_score for answer in answers}) > 3
+
+
+def test_case_regressor_beats_the_mean_and_adds_up_to_the_real_cases(spark, small_dir):
+    result = models.train_case_ensemble(spark, small_dir, SMALL_BUDGET)
     assert_same_rows(result.select(*PANEL_KEY, F.col("cases_t4").alias("label")), known_targets(small_dir, "cases_t4"))
     rows = result.toPandas()
     error_of_the_mean = (rows.cases_t4.mean() - rows.cases_t4).abs().mean()
     assert (rows.oof_prediction - rows.cases_t4).abs().mean() < 0.7 * error_of_the_mean
+    assert rows.oof_prediction.sum() / rows.cases_t4.sum() == pytest.approx(1, abs=0.05)
 
 
 def test_search_marks_its_best_trial(spark, small_dir):
-    trials = models.hyperparameter_search(spark, small_dir).orderBy("trial").collect()
+    trials = models.hyperparameter_search(spark, small_dir, SMALL_BUDGET).orderBy("trial").collect()
     assert [trial.is_best for trial in trials] == [trial is max(trials, key=lambda t: t.mean_auc) for trial in trials]
     assert max(trial.mean_auc for trial in trials) >= 0.8
     for trial in trials:
@@ -166,7 +231,7 @@ def test_grid_reports_diseases_with_one_class_or_no_samples(spark, small_dir, tm
     panel, districts = read_tables(spark, small_dir, "district_weeks", "districts")
     panel = panel.withColumns({"malaria_cases": F.lit(0), "bartonellosis_cases": F.lit(None).cast("long")})
     diseases = ["bartonellosis", "dengue", "malaria"]
-    runs = train_classifier_grid(panel, districts, str(tmp_path), QUICK_TREES, diseases, [4])
+    runs = train_classifier_grid(panel, districts, str(tmp_path), FEW_TREES, diseases, [4])
     empty, dengue, constant = runs.orderBy("disease").collect()
     assert (empty.n_samples, empty.n_positive, empty.oof_auc_roc) == (0, 0, None)
     assert constant.n_positive == constant.n_samples > 0
@@ -174,12 +239,21 @@ def test_grid_reports_diseases_with_one_class_or_no_samples(spark, small_dir, tm
     labels = known_targets(small_dir, "label_t4")["label"].to_numpy()
     assert (dengue.n_samples, dengue.n_positive) == (len(labels), labels.sum())
     assert dengue.oof_auc_roc >= 0.85 and dengue.oof_brier < labels.var()
-    assert load_models(spark, dengue.model_dir)["classifier"][0].features == model_features("dengue")
+    assert load_models(spark, dengue.model_dir).models["classifier"][0].features == model_features("dengue")
     assert read_table(spark, str(tmp_path), "model_runs").count() == 3
 
 
+def test_all_models_count_the_samples_of_their_disease_and_horizon(spark, tiny_dir):
+    runs = models.train_all_models(spark, tiny_dir, TreeSettings(n_estimators=1, max_depth=1))
+    counts = """
+        SELECT disease, substr(horizon, 8)::INT AS horizon_weeks, count(*) AS n_samples, sum(label)::BIGINT n_positive
+        FROM (FROM {{ outbreak_labels }} SEMI JOIN districts USING (ubigeo))
+        UNPIVOT (label FOR horizon IN (label_t4, label_t8, label_t12)) GROUP BY ALL"""
+    assert_same_rows(runs.select(*runs.columns[:4]), run_sql(tiny_dir, counts))
+
+
 def test_ensemble_scores_every_row_and_is_calibrated(spark, small_dir):
-    rows = models.ensemble_score(spark, small_dir).toPandas()
+    rows = models.ensemble_score(spark, small_dir, budget=SMALL_BUDGET).toPandas()
     assert len(rows) == read_table(spark, small_dir, "district_weeks").count()
     np.testing.assert_allclose(rows.risk_score, 0.6 * rows.p_tuned + 0.4 * rows.p_fixed)
     assert rows.risk_score.between(0, 1).all()
@@ -200,7 +274,7 @@ def test_a_sampled_fit_does_not_depend_on_row_order(spark, tiny_dir):
 
 
 def test_forecast_intervals_nest_around_probabilities_that_differ_by_district(spark, rough_dir):
-    rows = models.district_forecast(spark, rough_dir).toPandas()
+    rows = models.district_forecast(spark, rough_dir, settings=FEW_TREES).toPandas()
     assert len(rows) == 4 * rows.ubigeo.nunique() and rows.notna().all(axis=None)
     chain = rows[["ci_95_lower", "ci_80_lower", "outbreak_probability", "ci_80_upper", "ci_95_upper"]].to_numpy()
     assert (np.diff(chain, prepend=0, append=1) >= 0).all() and (chain[:, 0] < chain[:, -1]).all()
@@ -208,29 +282,52 @@ def test_forecast_intervals_nest_around_probabilities_that_differ_by_district(sp
     assert rows.expected_cases.min() >= 0 and rows.expected_cases.nunique() > 4
 
 
-def test_forecasts_have_skill_on_the_weeks_that_follow_their_origin(spark, small_dir):
-    panel = read_table(spark, small_dir, "district_weeks")
-    # Each district's history ends in another week, so that the origins cover all seasons.
-    history = panel.where("epi_week_start < date_add(DATE '2023-01-02', 7 * pmod(hash(ubigeo), 56))")
-    forecasts = forecast_districts(history, ["dengue"], 4, models.QUICK_FORECAST_TREES)
-    dated = forecasts.withColumn("epi_week_start", F.expr("date_add(origin_week, 7 * week_offset)"))
-    thresholds = history.groupBy("ubigeo").agg(F.percentile("dengue_cases", 0.9).alias("threshold"))
-    rows = dated.join(panel, PANEL_KEY).join(thresholds, "ubigeo").where("dengue_cases BETWEEN 0 AND 50000").toPandas()
-    assert roc_area(rows.outbreak_probability, (rows.dengue_cases >= rows.threshold).astype(int)) >= 0.85
-    error_of_the_mean = (rows.dengue_cases - rows.dengue_cases.mean()).abs().mean()
-    assert (rows.dengue_cases - rows.expected_cases).abs().mean() < 0.6 * error_of_the_mean
-    assert (rows.ci_80_upper - rows.ci_80_lower).median() < 0.2
+def test_forecasts_for_unseen_districts_have_skill_add_up_and_keep_their_intervals(spark, small_dir):
+    inputs = model_features("dengue")
+    panel = add_features(read_table(spark, small_dir, "district_weeks"), inputs).checkpoint()
+    is_unseen = F.pmod(F.hash("ubigeo"), F.lit(3)) == 0
+    forecaster = fit_forecaster(panel.where(~is_unseen), "dengue", 4, models.QUICK_FORECAST_TREES)
+    forecasts = forecaster.forecast(panel.where(is_unseen), 4).withColumnRenamed("origin_week", "epi_week_start")
+    rows = forecasts.join(forecast_samples(panel, "dengue", 4, inputs), [*PANEL_KEY, "week_offset"]).toPandas()
+    assert roc_area(rows.outbreak_probability, rows.outbreak) >= 0.85
+    assert (rows.cases - rows.expected_cases).abs().mean() < 0.6 * (rows.cases - rows.cases.mean()).abs().mean()
+    assert rows.expected_cases.sum() / rows.cases.sum() == pytest.approx(1, abs=0.05)
+
+    # An interval is for the outbreak rate among a month's forecasts of about the same probability.
+    alike = [rows.week_offset, rows.outbreak_probability // 0.1, rows.epi_week_start.map("{:%Y%m}".format)]
+    real_rate = rows.outbreak_probability + (rows.outbreak - rows.outbreak_probability).groupby(alike).transform("mean")
+    assert 0.7 < real_rate.clip(0, 1).between(rows.ci_80_lower, rows.ci_80_upper).mean() < 0.92
+    assert real_rate.clip(0, 1).between(rows.ci_95_lower, rows.ci_95_upper).mean() > 0.88
+
+
+def test_an_absent_week_hides_no_later_target_and_an_impossible_count_gives_none(spark):
+    panel = series(spark, dengue_cases=[1, 2, 3, 55_555, 5], x=[0.0] * 5).where(F.col("epi_week_start") != week(1))
+    samples = forecast_samples(panel, "dengue", 4, ["x"]).select("epi_week_start", "week_offset", "cases")
+    assert sorted(samples.collect()) == [(week(0), 2, 3), (week(0), 4, 5), (week(2), 2, 5), (week(3), 1, 5)]
 
 
-def test_every_valid_forecast_request_for_a_known_district_gets_its_weeks(spark, rough_dir):
+def test_published_forecasts_hold_each_origin_week_once(spark, rough_dir):
+    stored = models.publish_forecasts(spark, rough_dir, diseases=["malaria"], settings=STUMPS)
     expected = """
-        SELECT request_id, ubigeo, coalesce(disease, 'dengue') AS disease,
-            unnest(generate_series(1, coalesce(horizon_weeks, 4))) AS week_offset
-        FROM api_requests SEMI JOIN districts USING (ubigeo) SEMI JOIN district_weeks USING (ubigeo)
-        WHERE request_id IN (SELECT request_id FROM {{ request_validation }} WHERE is_valid)
-            AND endpoint = 'forecast'"""
-    answers = models.forecast_request_answers(spark, rough_dir, STUMPS).dropna()
-    assert_same_rows(answers.select("request_id", "ubigeo", "disease", "week_offset"), run_sql(rough_dir, expected))
+        SELECT ubigeo, epi_week_start AS origin_week, unnest(generate_series(1, 12)) AS week_offset,
+            'v0.1.0' AS model_version, epi_week_start + INTERVAL '7 days 6 hours' AS generated_at
+        FROM district_weeks WHERE epi_week_start IN ('2023-12-25', '2024-01-01')"""
+    expected = run_sql(rough_dir, expected)
+    assert_same_rows(stored.dropna().select(*expected.column_names), expected)
+
+
+def test_forecast_job_fits_nothing_ignores_later_weeks_and_feeds_the_answers(spark, tiny_dir, tmp_path, monkeypatch):
+    panel, options = read_table(spark, tiny_dir, "district_weeks"), {"diseases": ["dengue"], "horizon": 2}
+    train_forecasters(panel, str(tmp_path), "v2", STUMPS, **options)
+    monkeypatch.setattr(Estimator, "fit", None)
+    job = f"forecast --week 2024-W01 --horizon 2 --model-version v2 --models-dir {tmp_path} --output {tmp_path}"
+    main([*job.split(), "--data", tiny_dir], spark)
+    stored = read_table(spark, str(tmp_path), "stored_forecasts")
+    history = panel.where(F.col("epi_week_start") <= "2024-01-01")
+    again = store_forecasts(history, str(tmp_path), f"{tmp_path}/again", "2024-W01", "v2", datetime.now(), **options)
+    assert_same_rows(stored.select(*again.columns[:-1]), again.drop("generated_at"))
+    answers = answer_forecast_requests(read_table(spark, tiny_dir, "api_requests"), stored)
+    assert {(row.disease, row.model_version) for row in answers.collect()} == {("dengue", "v2")}
 
 
 def test_drivers_add_up_to_the_ensembles_mean_log_odds(spark, tiny_dir):
@@ -249,7 +346,7 @@ def test_contributions_are_the_shapley_values_of_the_trees(spark):
     values = np.random.default_rng(8).integers(0, 4, (400, 4)).astype(float) * [1, 1, 1, 0]
     labels = (values[:, 0] * values[:, 1] + values[:, 2] > 4).astype(int)
     rows = table_of(spark, "a double, b double, c double, unused double, label int", list(zip(*values.T, labels)))
-    training = merge_samples(rows, rows.columns[:4])
+    training = store_samples(rows, rows.columns[:4], keys=rows.columns)
     booster = fit_booster(training, TreeSettings(3, 4, 0.3, 1.0, 1.0, 1))
 
     def parse(node):
