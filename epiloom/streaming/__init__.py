@@ -4,6 +4,6 @@ Each ``start_*`` takes a streaming DataFrame, such as ``sources.tables.read_feed
 output and its checkpoint. By default it works through what has landed and stops; with ``every`` it keeps
 running. Started again on the same folder it carries on, and counts nothing twice.
 
-Revisions and copies can arrive months late and must still count, so there are no watermarks. On a cluster, use
-the RocksDB state store, which keeps state on disk.
+Revisions and copies can arrive months late and must still count, so there are no watermarks. What must be
+remembered about every row is kept in keyed tables, of which a batch reads only the buckets that it touches.
 """
