@@ -72,7 +72,7 @@ KEY_COLUMNS = {
     "station_readings": {"reading_id", "station_id"},
     "forest_alerts": {"alert_id"},
     "map_features": {"feature_id", "layer"},
-    "rasters": {"raster_id", "domain", "variable", "scene"},
+    "rasters": {"raster_id", "variable"},
     "raster_tiles": {"raster_id", "band", "row0", "col0"},
     "risk_scores": {"ubigeo", "disease", "epi_week_start", "revision"},
     "model_runs": {"run_id", "disease"},
