@@ -1,7 +1,8 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
-The texts of a batch are joined and indexed by one suffix array. A binary search for each piece of the vocabulary
-gives all its occurrences at once. These are the edges of a lattice, which are sorted by position and relaxed.
+The text of a batch, with each distinct word once, is concatenated and indexed by a suffix array. A binary search for
+each piece of the vocabulary gives all its occurrences at once. These are the edges of a lattice, which are sorted
+by position and relaxed.
 
 What relaxing means depends on the model. A unigram model wants the path of the highest score. A BPE model wants
 the result of its merges, which is the only path on which every two neighbouring pieces, merged on their own, would
@@ -10,7 +11,7 @@ come out as those two again (Berglund and van der Merwe 2023).
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,7 +29,8 @@ from epiloom.runtime import spread
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"
 
-BLOCK_CHARACTERS = 1 << 19
+BATCH_BYTES = 1 << 23
+BLOCK_CHARACTERS = 1 << 18
 # Fewer edges than this are relaxed faster one by one than as an array.
 SMALLEST_WAVE = 64
 CACHE_SLOTS = 2_097_143
@@ -70,6 +72,7 @@ class PieceTokenizer:
             raise ValueError("The model has pieces whose characters are no pieces themselves")
         self.lengths = np.array([len(piece) or 1 for piece in self.spellings])
         self.joined_pairs = {pair for piece in self.spellings for pair in pairwise(map(ord, piece))}
+        self.joined_before_space = [left for left, right in self.joined_pairs if right == ord(SPACE_MARK)]
         self.searched = np.array(sorted(np.flatnonzero(~is_special), key=self.spellings.__getitem__))
 
         # Filled where the encoding runs.
@@ -79,7 +82,7 @@ class PieceTokenizer:
 
     def encode(self, text: Column) -> Column:
         """The piece ids of a whole text, without start or end marks. A null or empty text has none."""
-        return map_texts(text, self._encode, "array<int>", slice_bytes=BLOCK_CHARACTERS)
+        return map_texts(text, self._encode, "array<int>", BATCH_BYTES)
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of piece ids.
@@ -110,10 +113,28 @@ class PieceTokenizer:
         return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text) if adds_space else text
 
     def _encode(self, texts: pa.Array) -> pa.Array:
+        """Cut the texts into words where no piece could cross, and encode each distinct word of the batch once."""
         normalised = [self.model.normalize(text) for text in texts.to_pylist()]
-        # No piece holds a NUL, so none reaches from one text into the next.
-        points = np.frombuffer("\0".join([*normalised, ""]).encode("utf-32-le"), np.uint32)
-        separators = np.cumsum([len(text) + 1 for text in normalised]) - 1
+        points = np.frombuffer("".join(normalised).encode("utf-32-le"), np.uint32)
+        text_bounds = np.cumsum([0, *map(len, normalised)])
+        is_bound = np.append(points == ord(SPACE_MARK), True)
+        for joined in self.joined_before_space:
+            is_bound[1:] &= points != joined
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(points)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+
+        of_words = self._encode_words(words.dictionary).take(words.indices)
+        ids_before = of_words.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
+        return split_into_lists(of_words.values, np.diff(ids_before))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return pa.array([], pa.list_(pa.int32()))
+        # No piece holds a NUL, so none reaches from one word into the next.
+        points = np.frombuffer(bytes(4).join([*words.to_numpy(zero_copy_only=False), b""]), np.uint32)
+        separators = np.cumsum(pc.binary_length(words).to_numpy() // 4 + 1) - 1
         piece_ending = np.concatenate([self._segment(block) for block in self._blocks(points)])
         piece_ending[separators] = -1
         places = np.flatnonzero(piece_ending >= 0)
@@ -266,13 +287,16 @@ def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
         ranks[suffixes] = np.cumsum(run_starts(keys[suffixes]))
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Every document's piece ids, their number, and whether decoding them gives the text back."""
-    documents = spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    tokenizer = PieceTokenizer(model_path)
-    return documents.select("doc_id", "text", tokenizer.encode(F.col("text")).alias("token_ids")).select(
-        "doc_id",
+def encode_documents(documents: DataFrame, tokenizer: PieceTokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Each row's ``keep`` columns, its ``token_ids`` and ``n_tokens``, and whether decoding gives its text back."""
+    return documents.select(*keep, "text", tokenizer.encode(F.col("text")).alias("token_ids")).select(
+        *keep,
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         (tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's piece ids, their number, and whether they make the round trip."""
+    return encode_documents(spread(spark.read.parquet(f"{data_dir}/documents.parquet")), PieceTokenizer(model_path))
