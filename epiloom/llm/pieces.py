@@ -20,16 +20,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from epiloom.llm.text import map_texts, ranges, run_starts
+from epiloom.llm.text import map_texts, ranges, run_starts, slices
 from epiloom.primitives.arrays import split_into_lists
 from epiloom.runtime import spread
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"
 
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 BLOCK_CHARACTERS = 1 << 18
 # Fewer edges than this are relaxed faster one by one than as an array.
 SMALLEST_WAVE = 64
@@ -75,6 +76,12 @@ class PieceTokenizer:
         self.joined_before_space = [left for left, right in self.joined_pairs if right == ord(SPACE_MARK)]
         self.searched = np.array(sorted(np.flatnonzero(~is_special), key=self.spellings.__getitem__))
 
+        surfaces = [piece.replace(SPACE_MARK, " ").encode() for piece in self.spellings]
+        surfaces[self.unknown] = " \u2047 ".encode()
+        for byte, piece in enumerate(self.byte_ids):
+            surfaces[piece] = bytes([byte])
+        self.surfaces = pa.array(surfaces, pa.binary())
+
         # Filled where the encoding runs.
         self._bounds: tuple[np.ndarray, np.ndarray] | None = None
         self._verdicts: np.ndarray | None = None
@@ -91,26 +98,37 @@ class PieceTokenizer:
         Control pieces and a null list give no text. An unknown, null or impossible id gives U+2047 between spaces,
         and bytes that are no UTF-8 give U+FFFD.
         """
-        surfaces = [piece.replace(SPACE_MARK, " ").encode() for piece in self.spellings]
-        surfaces[self.unknown] = " \u2047 ".encode()
-        for byte, piece in enumerate(self.byte_ids):
-            surfaces[piece] = bytes([byte])
-        surfaces, unknown = pa.array(surfaces, pa.binary()), self.unknown
 
         @F.arrow_udf("binary")
         def spell(lists: pa.Array) -> pa.Array:
-            texts = []
-            for start in range(0, len(lists), 256):
-                rows = lists[start : start + 256]
-                pieces = rows.flatten().fill_null(unknown).to_numpy()
-                pieces = np.where((pieces >= 0) & (pieces < len(surfaces)), pieces, unknown)
-                spelt = split_into_lists(surfaces.take(pieces), rows.value_lengths().to_numpy())
-                texts.append(pc.binary_join(spelt, b""))
-            return pa.concat_arrays(texts)
-
-        text = F.make_valid_utf8(spell(F.coalesce(ids, F.array())).cast("string"))
-        adds_space = self.model.normalize("a").startswith(SPACE_MARK)
-        return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text) if adds_space else text
+            return pa.concat_arrays([self._decode(lists[start : start + 256]) for start in range(0, len(lists), 256)])
+
+        return F.make_valid_utf8(spell(F.coalesce(ids, F.array())).cast("string"))
+
+    def encode_documents(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """Each row's ``keep`` columns, its ``token_ids`` and ``n_tokens``, and whether decoding gives its text back.
+
+        Both directions run in one pass, and each batch of ids leaves the worker as soon as it is done.
+        """
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch[rows] for batch in batches for rows in slices(batch["text"], BATCH_BYTES)):
+                ids = self._encode(part["text"])
+                is_same = pc.equal(self._decode(ids), part["text"].cast(pa.binary()))
+                columns = [*part.select(keep).columns, ids, ids.value_lengths().cast(pa.int64()), is_same]
+                yield pa.record_batch(columns, [*keep, "token_ids", "n_tokens", "round_trip"])
+
+        rows = documents.select(*keep, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+        added = StructType.fromDDL("token_ids array<int>, n_tokens long, round_trip boolean")
+        return rows.mapInArrow(there_and_back, StructType(rows.schema.fields[:-1] + added.fields))
+
+    def _decode(self, lists: pa.Array) -> pa.Array:
+        pieces = lists.flatten().fill_null(self.unknown).to_numpy()
+        pieces = np.where((pieces >= 0) & (pieces < len(self.surfaces)), pieces, self.unknown)
+        spelt = pc.binary_join(split_into_lists(self.surfaces.take(pieces), lists.value_lengths().to_numpy()), b"")
+        if self.model.normalize("a").startswith(SPACE_MARK):
+            return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        return spelt
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         """Cut the texts into words where no piece could cross, and encode each distinct word of the batch once."""
@@ -287,16 +305,6 @@ def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
         ranks[suffixes] = np.cumsum(run_starts(keys[suffixes]))
 
 
-def encode_documents(documents: DataFrame, tokenizer: PieceTokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Each row's ``keep`` columns, its ``token_ids`` and ``n_tokens``, and whether decoding gives its text back."""
-    return documents.select(*keep, "text", tokenizer.encode(F.col("text")).alias("token_ids")).select(
-        *keep,
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
-
-
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's piece ids, their number, and whether they make the round trip."""
-    return encode_documents(spread(spark.read.parquet(f"{data_dir}/documents.parquet")), PieceTokenizer(model_path))
+    return PieceTokenizer(model_path).encode_documents(spread(spark.read.parquet(f"{data_dir}/documents.parquet")))

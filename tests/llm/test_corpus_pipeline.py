@@ -29,7 +29,9 @@ def test_pipeline_keeps_clean_texts_once_and_then_mixes_and_encodes_them(spark,
     rows = run(spark, corpus_dir).collect()
     copies = Counter(row.doc_id for row in rows)
     assert set(range(10)) < set(copies) < set(range(40)) and max(copies.values()) == 2
-    assert all(row.n_tokens == len(row.token_ids) > 0 for row in rows)
+    assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in rows)
+    sources = [row.source for row in sorted(rows, key=lambda row: row.stream_order)]
+    assert len({row.stream_order for row in rows}) == len(rows) and sources != sorted(sources)
     from_books = sum(row.n_tokens for row in rows if row.source == "books")
     assert from_books / sum(row.n_tokens for row in rows) == pytest.approx(5 / 7, abs=0.06)
 
