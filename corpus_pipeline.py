@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 ``labels.parquet``. All but the last return rows of ``docs`` with the columns that they came with.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every row, repeats included. A null or empty text has none."""
-    encoded = spread(docs).select("doc_id", "lang", "source", PieceTokenizer().encode(F.col("text")).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """The piece ids of every row, repeats included, checked by decoding them. A null or empty text has none.
+
+    Spark reads files in any order. Sorting by ``stream_order``, a row's file name and its place in that file,
+    restores the order in which the mix was written; it is null for rows that come from no file.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        origin = F.lit(None).cast("struct<file_name: string, row_index: long>")
+    order = F.struct(origin["file_name"].alias("file"), origin["row_index"].alias("row")).alias("stream_order")
+    rows = spread(docs.select("doc_id", "lang", "source", order, "text"))
+    return PieceTokenizer().encode_documents(rows, keep=rows.columns[:-1])
 
 
 STAGES = [
