@@ -15,17 +15,13 @@ from epiloom.sources.storage import work_table
 from epiloom.sources.tables import read_table
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "district_weeks")
-
-
 def _climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nan_as_null(_panel(spark, data_dir).select(*PANEL_KEY, *CLIMATE_COLUMNS))
+    return nan_as_null(read_table(spark, data_dir, "district_weeks").select(*PANEL_KEY, *CLIMATE_COLUMNS))
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's numbers of rows, columns and districts."""
-    return summarise_panel(_panel(spark, data_dir))
+    return summarise_panel(read_table(spark, data_dir, "district_weeks"))
 
 
 def completeness_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -34,7 +30,7 @@ def completeness_report(spark: SparkSession, data_dir: str, strict: bool = False
     One row per column, keys included. Null and NaN are missing; an impossible value is present, and is a matter for
     ``range_violations``.
     """
-    return check_completeness(_panel(spark, data_dir), strict=strict)
+    return check_completeness(read_table(spark, data_dir, "district_weeks"), strict=strict)
 
 
 def range_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -42,7 +38,7 @@ def range_violations(spark: SparkSession, data_dir: str, strict: bool = False) -
 
     One row per offending column, with its bounds, the number of values beyond them and a message for the log.
     """
-    return check_ranges(_panel(spark, data_dir), strict=strict)
+    return check_ranges(read_table(spark, data_dir, "district_weeks"), strict=strict)
 
 
 def weekly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +47,7 @@ def weekly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per week, naming the columns that are more than 5% missing and those with impossible values. A table can
     pass as a whole and still hide a week in which a source failed.
     """
-    verdicts = judge_groups(_panel(spark, data_dir), [WEEK])
+    verdicts = judge_groups(read_table(spark, data_dir, "district_weeks"), [WEEK])
     return verdicts.select(WEEK, week_label(WEEK).alias("week_label"), *verdicts.columns[1:])
 
 
@@ -61,7 +57,7 @@ def impute_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the cheapest way to fill, and the default. It never crosses districts, and it leaves the middle of a
     long gap open.
     """
-    return impute(_panel(spark, data_dir), "forward_fill")
+    return impute(read_table(spark, data_dir, "district_weeks"), "forward_fill")
 
 
 def residual_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +66,7 @@ def residual_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column, each also with the mean remainder over all columns. A high remainder calls for one of the
     model-based methods.
     """
-    panel = _panel(spark, data_dir)
+    panel = read_table(spark, data_dir, "district_weeks")
     return missing_after_carrying(panel, numeric_columns(panel))
 
 
@@ -81,7 +77,7 @@ def gap_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     ``excluded_diseases`` names the counts that are still missing, which a model must not learn from.
     """
     flags = [f"{name}_imputed" for name in CLIMATE_COLUMNS]
-    return apply_gap_policy(_panel(spark, data_dir)).select(
+    return apply_gap_policy(read_table(spark, data_dir, "district_weeks")).select(
         *PANEL_KEY, "week_added", *CLIMATE_COLUMNS, *flags, *CASE_COLUMNS.values(), "excluded_diseases"
     )
 
@@ -100,7 +96,7 @@ def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per missing cell. Rows are compared on the climate columns that both have, and the donors are the truly
     nearest ones, listed from the nearest so that a filled value can be audited.
     """
-    return find_donors(_panel(spark, data_dir), CLIMATE_COLUMNS)
+    return find_donors(read_table(spark, data_dir, "district_weeks"), CLIMATE_COLUMNS)
 
 
 def impute_knn_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
