@@ -42,6 +42,9 @@ SHORT_KEY_SAMPLE_BYTES = 64 << 20
 
 SLICE_BYTES = 1 << 22
 PACKED_BYTES_AT_ONCE = 1 << 22
+TEXTS_PER_GROUP = 5_000
+# What scoring adds up for each text. Repeats of a row share a key, so every sum is divided by their number.
+SUMS = ("repeats", "n_tokens", "n_known", "base_gain", "gain")
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -154,17 +157,19 @@ class LanguageModel:
         text is just its end mark. A model of no documents gives every token the probability 1.
         """
         text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-        key = F.struct("doc_id", F.xxhash64(text).alias("text_hash"))
-        rows = documents.select(key.alias("key"), text.alias("text"))
-        key_type = rows.schema["key"].dataType.simpleString()
-        measures = ["n_tokens", "n_known", "base_gain", "gain"]
+        key = F.struct("doc_id", F.xxhash64("doc_id", text).alias("hash"))
+        key_type = f"struct<doc_id: {documents.schema['doc_id'].dataType.simpleString()}, hash: long>"
+        rows = documents.select(key.cast(key_type).alias("key"), text.alias("text"))
+        sums_type = ", ".join([f"key {key_type}", *[f"{name} double" for name in SUMS]])
+        answer = partial(self._answer, groups=documents.count() // TEXTS_PER_GROUP + 1)
         sums = (
             rows.mapInArrow(self._ask, f"shard long, keys array<{key_type}>, size long, windows binary")
             # Shards are only read, so the requests to a popular one can be split over any number of tasks.
             .hint("rebalance", "shard")
-            .mapInArrow(self._answer, f"key {key_type}, repeats double, {' double, '.join(measures)} double")
-            .groupBy("key")
-            .agg(*[(F.sum(name) / F.sum("repeats")).alias(name) for name in measures])
+            .mapInArrow(answer, f"group long, parts array<struct<{sums_type}>>")
+            .groupBy("group")
+            .applyInArrow(_sum_parts, sums_type)
+            .select("key", *[(F.col(name) / F.col("repeats")).alias(name) for name in SUMS])
         )
         unseen = F.col("n_tokens") * math.log10(_unseen_probability(self.train_tokens, self.vocabulary_size))
         return (
@@ -209,13 +214,29 @@ class LanguageModel:
                 packets = _pack(np.column_stack([windows.take(sent, axis=0), places]), packet_sizes)
                 yield pa.record_batch([shards, keys, packet_sizes, packets], ["shard", "keys", "size", "windows"])
 
-    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _answer(self, batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+        """Each shard's parts of the texts' sums, bundled by a group that depends on nothing but the text's key."""
         for batch in batches:
             for shard in pc.unique(batch["shard"]).to_pylist():
                 requests = batch.filter(pc.equal(batch["shard"], shard))
                 trie = Trie(self.paths[shard]) if self.paths else None
                 for rows in slices(requests["windows"], PACKED_BYTES_AT_ONCE):
-                    yield _sum_matches(trie, self.bounds[shard], requests[rows])
+                    parts = _sum_matches(trie, self.bounds[shard], requests[rows])
+                    group_of_part = parts["key"].field("hash").to_numpy() % groups
+                    numbers, sizes = np.unique(group_of_part, return_counts=True)
+                    bundles = split_into_lists(parts.take(np.argsort(group_of_part)).to_struct_array(), sizes)
+                    yield pa.record_batch([numbers, bundles], ["group", "parts"])
+
+
+def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of one group's texts over all shards."""
+    totals, key = [], ["doc_id", "hash"]
+    for batch in batches:
+        arrived = pa.Table.from_struct_array(batch["parts"].flatten()).flatten().rename_columns([*key, *SUMS])
+        summed = pa.concat_tables([*totals, arrived], promote_options="default").group_by(key, use_threads=False)
+        totals = [summed.aggregate([(name, "sum") for name in SUMS]).rename_columns([*key, *SUMS])]
+    for batch in totals[0].to_batches():
+        yield batch.select(SUMS).add_column(0, "key", batch.select(key).to_struct_array())
 
 
 def _sum_matches(trie: Trie | None, bound: np.ndarray, requests: pa.RecordBatch) -> pa.RecordBatch:
