@@ -120,7 +120,7 @@ def _pack(rows: np.ndarray, packet_sizes: np.ndarray) -> pa.Array:
 def _unpack(packets: pa.Array, width: int) -> np.ndarray:
     """The rows of all the packets."""
     data = np.frombuffer(b"".join(packets.to_numpy(zero_copy_only=False)), np.uint8)
-    places = np.flatnonzero(np.append(True, data[:-1] < 128))
+    places = np.flatnonzero(np.append(True, data < 128)[:-1])
     digits = data[places]
     values, open_values, shift = (digits & 127).astype(np.int64), np.flatnonzero(digits >= 128), 7
     while len(open_values):
@@ -284,7 +284,7 @@ def train_language_model(
     texts = documents.select(F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
 
-    with _shuffles_released(spark):
+    with _scratch_space(spark) as scratch:
         word_keys = _choose_word_keys(texts.sample(min(1.0, SHORT_KEY_SAMPLE_BYTES / text_bytes), seed=42), folder)
 
         # N-grams are dealt by a hash of all their words, after each slice of text has summed its own.
@@ -295,12 +295,12 @@ def train_language_model(
             yield from _sum_counts(batches, words, discount)
 
         (
-            texts.mapInArrow(deal, "length long, bucket long, counts binary")
+            texts.mapInArrow(deal, "length long, bucket long, once binary, counted binary")
             .groupBy("length", "bucket")
             .applyInArrow(add_up, f"length long, {' long, '.join(words)} long, count long")
-            .write.parquet(f"{folder}/counts", compression="zstd")
+            .write.parquet(f"{scratch}/counts", compression="zstd")
         )
-        counts = spark.read.parquet(f"{folder}/counts")
+        counts = spark.read.parquet(f"{scratch}/counts")
         ngrams = {n: counts.where(F.col("length") == n).select(*words[:n], "count") for n in range(1, order + 1)}
 
         tokens = ngrams[1].where(F.col(words[0]) != BEGIN)
@@ -312,8 +312,8 @@ def train_language_model(
             context, ending = words[: length - 1], words[1:length]
             kept = ngrams[length].groupBy(*context).agg(F.sum(count - discount).alias("kept"))
             contexts = ngrams[length - 1].withColumnRenamed("count", "total").join(kept, context)
-            contexts.write.parquet(f"{folder}/contexts_{length}", compression="zstd")
-            contexts = spark.read.parquet(f"{folder}/contexts_{length}")
+            contexts.write.parquet(f"{scratch}/contexts_{length}", compression="zstd")
+            contexts = spark.read.parquet(f"{scratch}/contexts_{length}")
 
             # Both joins feed a shuffle or a write, so adaptive execution splits the partitions of frequent words.
             backoff = 1 - F.col("kept") / F.col("total")
@@ -327,9 +327,9 @@ def train_language_model(
                     probability.cast("float").alias("probability"),
                     F.log10(probability / (backoff * F.col("shorter"))).cast("float").alias("gain"),
                 )
-                .write.parquet(f"{folder}/smoothed_{length}", compression="zstd")
+                .write.parquet(f"{scratch}/smoothed_{length}", compression="zstd")
             )
-            smoothed = spark.read.parquet(f"{folder}/smoothed_{length}")
+            smoothed = spark.read.parquet(f"{scratch}/smoothed_{length}")
             shorter = smoothed.drop("gain")
             nodes.append(smoothed.drop("probability"))
             nodes.append(contexts.select(*context, F.log10(backoff).cast("float").alias("backoff")))
@@ -346,14 +346,19 @@ def train_language_model(
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a step's shuffle files once its table is written, instead of at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+def _scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for the tables between the steps of one training, which is removed afterwards.
+
+    Meanwhile Spark frees a step's shuffle files once its table is written, not at some later garbage collection.
+    """
+    folder, cleanup = new_work_folder(spark, "ngrams"), spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        yield folder
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, cleanup)
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
 def _choose_word_keys(sample: DataFrame, folder: str) -> WordKeys:
@@ -383,10 +388,17 @@ def _deal_counts(
                 dealt = np.sort(((hashes[firsts[whole]] >> 32) * buckets >> 32).astype(np.int64) << 32 | whole)
                 runs, packet_starts = dealt & 0xFFFFFFFF, np.flatnonzero(run_starts(dealt >> 32))
                 counts = np.diff(firsts, append=len(windows))[runs]
-                counted = np.column_stack([windows.take(firsts[runs], axis=0)[:, :length], counts])
-                packets = _pack(counted, np.diff(packet_starts, append=len(dealt)))
-                columns = [np.full(len(packets), length), dealt[packet_starts] >> 32, packets]
-                yield pa.record_batch(columns, ["length", "bucket", "counts"])
+                ngrams, is_single = windows.take(firsts[runs], axis=0)[:, :length], counts == 1
+                # Most n-grams occur once in a slice, and travel without a count.
+                singles = np.add.reduceat(is_single, packet_starts, dtype=np.int64)
+                others = np.column_stack([ngrams[~is_single], counts[~is_single]])
+                packets = {
+                    "length": np.full(len(packet_starts), length),
+                    "bucket": dealt[packet_starts] >> 32,
+                    "once": _pack(ngrams.compress(is_single, axis=0), singles),
+                    "counted": _pack(others, np.diff(packet_starts, append=len(dealt)) - singles),
+                }
+                yield pa.record_batch(packets)
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch], words: list[str], discount: float) -> Iterator[pa.RecordBatch]:
@@ -395,8 +407,9 @@ def _sum_counts(batches: Iterator[pa.RecordBatch], words: list[str], discount: f
     for batch in batches:
         length = batch["length"][0].as_py()
         names = [*words[:length], "count"]
-        arrived = pa.table(list(_unpack(batch["counts"], length + 1).T), names)
-        summed = pa.concat_tables([*totals, arrived]).group_by(names[:-1], use_threads=False)
+        once, counted = _unpack(batch["once"], length), _unpack(batch["counted"], length + 1)
+        arrived = pa.table([*once.T, np.ones(len(once), np.int64)], names), pa.table(list(counted.T), names)
+        summed = pa.concat_tables([*totals, *arrived]).group_by(names[:-1], use_threads=False)
         totals = [summed.aggregate([("count", "sum")]).rename_columns(names)]
     kept = totals[0].filter(pc.field("count") > (discount if length > 1 else 0))
     padding = [np.full(kept.num_rows, PAD)] * (len(words) - length)
