@@ -8,28 +8,31 @@ Tokens are the words of a text with A-Z lower-cased, and then one end mark. With
 ``backoff(h)`` is the mass that discounting leaves over, so every distribution sums to one. An n-gram that is seen
 no more often than the discount has no mass of its own, and needs no node.
 
-A node holds the logarithm of its smoothed probability relative to what backing off would give, and that of its
-back-off weight. The log probability of a text is then a plain sum over the nodes that it matches, so each shard
-scores its own n-grams, and neither the model nor its vocabulary has to fit one machine.
+Training takes two range shuffles (Heafield et al. 2013). In reading order an n-gram lies beside its context, which
+gives the discounted share and the back-off weight. Last word first, it lies beside its shorter endings, which gives
+the interpolated probability; that is also the order of the trie. Ranges hold equal numbers of tokens and may cut
+through a frequent word, so neither the model, nor its vocabulary, nor any one context has to fit one machine.
 """
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.llm.text import ranges, run_starts, slices, split_words
-from epiloom.llm.trie import Trie, write_trie
-from epiloom.primitives.arrays import columns_to_matrix, split_into_lists
+from epiloom.llm.trie import Trie, pack_rows, unpack_rows, write_trie
+from epiloom.primitives.arrays import matrix_to_lists, split_into_lists
 from epiloom.runtime import new_work_folder, spread
 
 PSEUDO_COUNT = 0.1
@@ -38,19 +41,25 @@ PSEUDO_COUNT = 0.1
 PAD, END, BEGIN, FIRST_WORD = range(4)
 HASHED = 1 << 62
 SHORT_KEYS = 1 << 19
-SHORT_KEY_SAMPLE_BYTES = 64 << 20
+
+# The frequent words and the bounds of the ranges come from a sample. They affect the cost, never the scores.
+SAMPLE_BYTES = 64 << 20
+SAMPLE_SHARE = 0.01
+SAMPLES_PER_RANGE = 64
+RANGES_PER_SHARD = 3
+# A range's bound and edges, about a hundred bytes, are collected and sent to every task. Beyond this, ranges grow.
+MAX_RANGES = 500_000
 
 SLICE_BYTES = 1 << 22
-PACKED_BYTES_AT_ONCE = 1 << 22
 TEXTS_PER_GROUP = 5_000
 # What scoring adds up for each text. Repeats of a row share a key, so every sum is divided by their number.
-SUMS = ("repeats", "n_tokens", "n_known", "base_gain", "gain")
+SUMS = ("repeats", "n_tokens", "n_known", "base_score", "score")
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class WordKeys:
-    """The sorted ``hashes`` of frequent words and their ``short`` keys. These only make the shuffles smaller."""
+    """The sorted ``hashes`` of frequent words and their ``short`` keys."""
 
     hashes: np.ndarray
     short: np.ndarray
@@ -62,10 +71,10 @@ class WordKeys:
         hashes = np.append(frequent.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy(), PAD)
         return cls(np.sort(hashes), np.argsort(hashes).astype(np.int32) + FIRST_WORD)
 
-    def sorted_windows(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the ``order`` tokens from every position of the texts on, sorted, and the text of each row.
+    def sorted_windows(self, texts: pa.Array, order: int, backwards: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the ``order`` tokens from every position on, or back, sorted, and the text of each row.
 
-        Each text has a begin mark before it. Windows that pass its end mark are filled up with ``PAD``.
+        Each text has a begin mark before it. Windows that pass a mark are filled up with ``PAD``.
         """
         hashes, numbers, text_of_word = _hash_words(texts)
         by_hash = np.argsort(hashes)
@@ -75,20 +84,16 @@ class WordKeys:
         keys, ranks = np.unique(np.concatenate([[PAD, END, BEGIN], keys]), return_inverse=True)
 
         sizes = np.bincount(text_of_word, minlength=len(texts)) + 2
-        starts = np.cumsum(sizes + order) - sizes - order
-        tokens = np.full((sizes + order).sum(), PAD)
-        tokens[ranges(starts + 1, sizes - 2)] = ranks[FIRST_WORD:][numbers]
+        starts = np.cumsum(sizes + order) - sizes
+        tokens = np.full((sizes + order).sum() + order, PAD, np.int32)
+        tokens[ranges(starts + 1, sizes - 2)] = ranks[FIRST_WORD:].astype(np.int32).take(numbers)
         tokens[starts], tokens[starts + sizes - 1] = BEGIN, END
 
-        positions = ranges(starts, sizes)
-        codes = tokens[positions]
-        for ahead in range(1, order):
-            if (int(codes.max()) + 1) * len(keys) >= 1 << 63:
-                codes = np.unique(codes, return_inverse=True)[1]
-            codes = codes * len(keys) + tokens[positions + ahead]
-        in_order = np.argsort(codes)
-        windows = np.lib.stride_tricks.sliding_window_view(keys[tokens], order)[positions[in_order]]
-        return windows, np.repeat(np.arange(len(texts)), sizes)[in_order]
+        positions, step = ranges(starts, sizes), -1 if backwards else 1
+        windows = np.column_stack([np.roll(tokens, -step * place).take(positions) for place in range(order)])
+        in_order = _order_of_ranks(windows)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        return keys.take(windows.take(in_order, axis=0)), owners.take(in_order)
 
 
 def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,66 +105,58 @@ def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashes >> 2).astype(np.int64) | HASHED, encoded.indices.to_numpy(), text_of_word
 
 
-def _pack(rows: np.ndarray, packet_sizes: np.ndarray) -> pa.Array:
-    """Rows of integers as packets of so many rows, at seven bits a byte, which shuffle far smaller than Spark rows."""
-    values = rows.ravel()
-    widths, longer = np.ones(len(values), np.uint8), np.flatnonzero(values >= 128)
-    widths[longer] += np.searchsorted(128 ** np.arange(1, 9), values[longer], side="right").astype(np.uint8)
-    places = np.zeros(len(values) + 1, np.int32)
-    np.cumsum(widths, out=places[1:])
-    offsets = places[np.append(0, np.cumsum(packet_sizes)) * rows.shape[1]]
-    data, places = np.empty(places[-1], np.uint8), places[:-1]
-    while len(values):
-        goes_on = values >= 128
-        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        values, places = values[longer] >> 7, places[longer] + 1
-    return pa.Array.from_buffers(pa.binary(), len(packet_sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _unpack(packets: pa.Array, width: int) -> np.ndarray:
-    """The rows of all the packets."""
-    data = np.frombuffer(b"".join(packets.to_numpy(zero_copy_only=False)), np.uint8)
-    places = np.flatnonzero(np.append(True, data < 128)[:-1])
-    digits = data[places]
-    values, open_values, shift = (digits & 127).astype(np.int64), np.flatnonzero(digits >= 128), 7
-    while len(open_values):
-        digits = data[places[open_values] + shift // 7]
-        values[open_values] |= (digits & 127).astype(np.int64) << shift
-        open_values, shift = open_values[np.flatnonzero(digits >= 128)], shift + 7
-    return values.reshape(-1, width)
+def _order_of_ranks(ranks: np.ndarray) -> np.ndarray:
+    """What sorts rows of small numbers. They are sorted as one number each, which is far faster than by column."""
+    codes, base = ranks[:, 0].astype(np.int64), int(ranks.max()) + 1
+    for column in ranks.T[1:]:
+        if (int(codes.max()) + 1) * base >= 1 << 63:
+            codes = np.unique(codes, return_inverse=True)[1]
+        codes *= base
+        codes += column
+    return np.argsort(codes)
+
+
+def _sort_rows(rows: np.ndarray, order: int) -> np.ndarray:
+    """Rows sorted by their first ``order`` columns, which are word keys."""
+    encoded = pa.array(rows[:, :order].ravel()).dictionary_encode()
+    rank_of_key = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)[1].astype(np.int32)
+    return rows.take(_order_of_ranks(rank_of_key.take(encoded.indices.to_numpy()).reshape(-1, order)), axis=0)
+
+
+def _search(sorted_ngrams: np.ndarray, ngrams: np.ndarray, side: str = "left") -> np.ndarray:
+    """``searchsorted`` for rows of word keys, which compare as their big-endian bytes do."""
+    as_bytes = [rows.astype(">i8", order="C").view(f"S{8 * rows.shape[1]}").ravel() for rows in (sorted_ngrams, ngrams)]
+    return np.searchsorted(*as_bytes, side=side)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model. Shard k is at ``paths[k]`` and holds the n-grams from ``bounds[k]`` up to the next bound."""
+    """A stored model. Shard k holds the n-grams, last word first, from ``bounds[k]`` up to the next bound."""
 
     word_keys: WordKeys
-    paths: list[str]
     bounds: np.ndarray
+    paths: Sequence[str | None]
     train_tokens: int
-    vocabulary_size: int
+    unseen_probability: float
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """Open the model that ``train_language_model`` stored in a folder. The shards stay where they are."""
+        _, bounds, paths = zip(*sorted(spark.read.parquet(f"{folder}/shards").collect()))
         totals = spark.read.parquet(f"{folder}/totals").first()
-        shards = spark.read.parquet(f"{folder}/shards").orderBy("first").collect()
-        bounds = np.array([[PAD] * totals.order, *[shard.first for shard in shards[1:]]])
-        paths = [shard.path for shard in shards]
-        return cls(WordKeys.load(spark, folder), paths, bounds, totals.train_tokens, totals.vocabulary_size)
+        return cls(WordKeys.load(spark, folder), np.array(bounds), paths, *totals)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per input row: ``(doc_id, n_tokens, n_known, base_score, score)``.
 
-        ``score`` is the log10 probability of the whole text, within 0.003 a token for the quantisation, and
+        ``score`` is the log10 probability of the whole text, within 0.001 a token for the quantisation, and
         ``base_score`` is the exact one under ``P(w)`` alone. ``n_known`` counts the tokens seen in training. A null
         text is just its end mark. A model of no documents gives every token the probability 1.
         """
         text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-        key = F.struct("doc_id", F.xxhash64("doc_id", text).alias("hash"))
         key_type = f"struct<doc_id: {documents.schema['doc_id'].dataType.simpleString()}, hash: long>"
-        rows = documents.select(key.cast(key_type).alias("key"), text.alias("text"))
+        key = F.struct("doc_id", F.xxhash64("doc_id", text)).cast(key_type)
+        rows = documents.select(key.alias("key"), text.alias("text"))
         sums_type = ", ".join([f"key {key_type}", *[f"{name} double" for name in SUMS]])
         answer = partial(self._answer, groups=documents.count() // TEXTS_PER_GROUP + 1)
         sums = (
@@ -171,61 +168,51 @@ class LanguageModel:
             .applyInArrow(_sum_parts, sums_type)
             .select("key", *[(F.col(name) / F.col("repeats")).alias(name) for name in SUMS])
         )
-        unseen = F.col("n_tokens") * math.log10(_unseen_probability(self.train_tokens, self.vocabulary_size))
-        return (
-            rows.select("key")
-            .join(sums, "key")
-            .select(
-                "key.doc_id",
-                F.col("n_tokens").cast("long"),
-                F.col("n_known").cast("long"),
-                (unseen + F.col("base_gain")).alias("base_score"),
-                (unseen + F.col("gain")).alias("score"),
-            )
-        )
+        counts = F.col("n_tokens").cast("long"), F.col("n_known").cast("long")
+        return rows.select("key").join(sums, "key").select("key.doc_id", *counts, "base_score", "score")
 
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each window to every shard that may hold one of its beginnings, which is nearly always one shard."""
-
-        def sortable(ngrams: np.ndarray) -> np.ndarray:
-            return ngrams.view(f"S{8 * order}").ravel()
-
-        order, bounds = self.bounds.shape[1], self.bounds.astype(">i8")
+        """A packet for each shard. It lists the texts that ask, and a window ends with its text's place in the list."""
         for batch in batches:
             for rows in slices(batch["text"], SLICE_BYTES):
-                windows, owners = self.word_keys.sorted_windows(batch["text"][rows], order)
-                beginnings, starts, stops = windows.astype(">i8"), [], [np.zeros(len(bounds), np.int64)]
-                for length in range(order, 0, -1):
-                    beginnings[:, length:] = PAD
-                    cuts = np.searchsorted(sortable(beginnings), sortable(bounds))
-                    starts.append(np.maximum(cuts, stops[-1]))
-                    stops.append(np.append(cuts[1:], len(windows)))
-                sizes = np.column_stack(stops[1:]) - np.column_stack(starts)
-                sent, shards = ranges(np.column_stack(starts).ravel(), sizes.ravel()), np.flatnonzero(sizes.sum(axis=1))
-                packet_sizes = sizes.sum(axis=1)[shards]
-
-                # A packet lists the texts that ask in it, and a window ends with its text's place in that list.
-                packet_of_row = np.repeat(np.arange(len(shards)), packet_sizes)
-                askers = pa.array(packet_of_row << 32 | owners[sent]).dictionary_encode()
+                windows, owners = self.word_keys.sorted_windows(batch["text"][rows], self.bounds.shape[1], True)
+                sizes = np.diff(_search(windows, self.bounds), append=len(windows))
+                shards, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
+                askers = pa.array(np.repeat(np.arange(len(shards)) << 32, sizes) | owners).dictionary_encode()
                 packet_of_asker, asking_texts = np.divmod(askers.dictionary.to_numpy(), 1 << 32)
                 asker_counts = np.bincount(packet_of_asker)
-                places = askers.indices.to_numpy() - (np.cumsum(asker_counts) - asker_counts)[packet_of_row]
+                places = askers.indices.to_numpy() - np.repeat(np.cumsum(asker_counts) - asker_counts, sizes)
                 keys = split_into_lists(batch["key"][rows].take(asking_texts), asker_counts)
-                packets = _pack(np.column_stack([windows.take(sent, axis=0), places]), packet_sizes)
-                yield pa.record_batch([shards, keys, packet_sizes, packets], ["shard", "keys", "size", "windows"])
+                packets = pack_rows(np.column_stack([windows, places]), sizes)
+                yield pa.record_batch({"shard": shards, "keys": keys, "size": sizes, "windows": packets})
 
     def _answer(self, batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
         """Each shard's parts of the texts' sums, bundled by a group that depends on nothing but the text's key."""
         for batch in batches:
             for shard in pc.unique(batch["shard"]).to_pylist():
                 requests = batch.filter(pc.equal(batch["shard"], shard))
-                trie = Trie(self.paths[shard]) if self.paths else None
-                for rows in slices(requests["windows"], PACKED_BYTES_AT_ONCE):
-                    parts = _sum_matches(trie, self.bounds[shard], requests[rows])
+                trie = Trie(self.paths[shard]) if self.paths[shard] else None
+                for rows in slices(requests["windows"], SLICE_BYTES):
+                    parts = self._look_up(trie, requests[rows])
                     group_of_part = parts["key"].field("hash").to_numpy() % groups
                     numbers, sizes = np.unique(group_of_part, return_counts=True)
                     bundles = split_into_lists(parts.take(np.argsort(group_of_part)).to_struct_array(), sizes)
-                    yield pa.record_batch([numbers, bundles], ["group", "parts"])
+                    yield pa.record_batch({"group": numbers, "parts": bundles})
+
+    def _look_up(self, trie: Trie | None, requests: pa.RecordBatch) -> pa.RecordBatch:
+        """Every window scores as the deepest node that it reaches, or as an unseen word."""
+        keys, key_counts = requests["keys"].flatten(), requests["keys"].value_lengths().to_numpy()
+        unpacked = unpack_rows(requests["windows"], self.bounds.shape[1] + 1)
+        askers = unpacked[:, -1] + np.repeat(np.cumsum(key_counts) - key_counts, requests["size"].to_numpy())
+        is_token, unseen = unpacked[:, 0] != BEGIN, math.log10(self.unseen_probability)
+        counts, scores = np.zeros(len(unpacked)), is_token * unseen
+        for level, (rows, nodes) in enumerate(trie.walk(unpacked[:, :-1]) if trie else ()):
+            scores[rows] = np.add(*trie.logarithms(level, nodes).T)
+            if level == 0:
+                counts[rows] = trie.counts(nodes)
+        base_scores = is_token * (unseen + np.log10(1 + counts / PSEUDO_COUNT))
+        measures = ~is_token, is_token, is_token & (counts > 0), base_scores, scores
+        return pa.record_batch([keys, *[np.bincount(askers, values) for values in measures]], ["key", *SUMS])
 
 
 def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,117 +226,81 @@ def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(SUMS).add_column(0, "key", batch.select(key).to_struct_array())
 
 
-def _sum_matches(trie: Trie | None, bound: np.ndarray, requests: pa.RecordBatch) -> pa.RecordBatch:
-    """What one shard adds to each text that asks it."""
-    keys, key_counts = requests["keys"].flatten(), requests["keys"].value_lengths().to_numpy()
-    unpacked, packet_sizes = _unpack(requests["windows"], len(bound) + 1), requests["size"].to_numpy()
-    windows, askers = unpacked[:, :-1], unpacked[:, -1] + np.repeat(np.cumsum(key_counts) - key_counts, packet_sizes)
-
-    def per_text(rows: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(askers[rows], values, len(keys)).astype(float)
-
-    # A window may go to several shards. Its first token is counted by the one whose range holds that unigram.
-    is_own = windows[:, 0] >= bound[0] + bound[1:].any()
-    sums = {
-        "repeats": per_text(is_own & (windows[:, 0] == BEGIN)),
-        "n_tokens": per_text(is_own & (windows[:, 0] != BEGIN)),
-        **{name: np.zeros(len(keys)) for name in ("n_known", "base_gain", "gain")},
-    }
-    for level, (rows, nodes) in enumerate(trie.walk(windows) if trie else ()):
-        probabilities, backoffs = trie.logarithms(level, nodes).T
-        sums["gain"] += per_text(rows, probabilities + backoffs)
-        if level == 0:
-            counts = trie.counts(nodes)
-            sums["n_known"] = per_text(rows, counts > 0)
-            sums["base_gain"] = per_text(rows, np.log10(1 + counts / PSEUDO_COUNT))
-    return pa.record_batch({"key": keys, **sums})
-
-
-def _unseen_probability(train_tokens: int, vocabulary_size: int) -> float:
-    return PSEUDO_COUNT / (train_tokens + PSEUDO_COUNT * (vocabulary_size + 1))
-
-
 def train_language_model(
-    documents: DataFrame, folder: str, order: int = 3, discount: float = 1.0, shard_rows: int = 1_000_000
+    documents: DataFrame, folder: str, order: int = 3, discount: float = 1.0, range_bytes: int = 6_000_000
 ) -> LanguageModel:
-    """Count the n-grams of every whole ``text``, smooth them, and store the trie in shards of about ``shard_rows``.
+    """Count the n-grams of every whole ``text``, smooth them, and store the trie in shards.
 
-    ``folder`` must be new, and on a file system that all executors share and that Arrow can open. Repeated rows
-    count as often as they occur. A task that runs twice writes two files, of which the model lists one.
+    A task counts one range at a time, which holds as many tokens as ``range_bytes`` of text and takes about thirty
+    times that in memory. ``folder`` must be new, and on a file system that all executors share and that Arrow can
+    open. Repeated rows count as often as they occur. A task that runs twice writes two files; the model lists one.
     """
     if order < 1 or discount <= 0:
         raise ValueError("order must be at least 1, and discount must be positive")
-    spark, count = documents.sparkSession, F.col("count")
-    words = [f"word_{place}" for place in range(order)]
+    spark = documents.sparkSession
     texts = documents.select(F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    text_bytes = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
+    range_count = min(MAX_RANGES, math.ceil(text_bytes / range_bytes))
 
     with _scratch_space(spark) as scratch:
-        word_keys = _choose_word_keys(texts.sample(min(1.0, SHORT_KEY_SAMPLE_BYTES / text_bytes), seed=42), folder)
-
-        # N-grams are dealt by a hash of all their words, after each slice of text has summed its own.
-        buckets = math.ceil(text_bytes / SLICE_BYTES)
-        deal = partial(_deal_counts, word_keys=word_keys, order=order, buckets=buckets)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _sum_counts(batches, words, discount)
-
+        texts.sample(min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / text_bytes)), seed=42).write.parquet(f"{scratch}/sample")
+        sample = spark.read.parquet(f"{scratch}/sample")
         (
-            texts.mapInArrow(deal, "length long, bucket long, once binary, counted binary")
-            .groupBy("length", "bucket")
-            .applyInArrow(add_up, f"length long, {' long, '.join(words)} long, count long")
-            .write.parquet(f"{scratch}/counts", compression="zstd")
+            sample.mapInArrow(_count_words, "hash long, count long")
+            .groupBy("hash")
+            .agg(F.sum("count").alias("count"))
+            .orderBy(F.desc("count"), "hash")
+            .limit(SHORT_KEYS)
+            .write.parquet(f"{folder}/frequent_words")
         )
-        counts = spark.read.parquet(f"{scratch}/counts")
-        ngrams = {n: counts.where(F.col("length") == n).select(*words[:n], "count") for n in range(1, order + 1)}
-
-        tokens = ngrams[1].where(F.col(words[0]) != BEGIN)
-        train_tokens, vocabulary_size = tokens.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*")).first()
-        gain = 1 + count / PSEUDO_COUNT
-        shorter = tokens.select(words[0], gain * _unseen_probability(train_tokens, vocabulary_size))
-        nodes = [tokens.withColumns({"gain": F.log10(gain).cast("float"), "backoff": F.lit(0).cast("float")})]
-        for length in range(2, order + 1):
-            context, ending = words[: length - 1], words[1:length]
-            kept = ngrams[length].groupBy(*context).agg(F.sum(count - discount).alias("kept"))
-            contexts = ngrams[length - 1].withColumnRenamed("count", "total").join(kept, context)
-            contexts.write.parquet(f"{scratch}/contexts_{length}", compression="zstd")
-            contexts = spark.read.parquet(f"{scratch}/contexts_{length}")
-
-            # Both joins feed a shuffle or a write, so adaptive execution splits the partitions of frequent words.
-            backoff = 1 - F.col("kept") / F.col("total")
-            probability = (count - discount) / F.col("total") + backoff * F.col("shorter")
-            (
-                ngrams[length]
-                .join(contexts, context)
-                .join(shorter.toDF(*ending, "shorter"), ending)
-                .select(
-                    *words[:length],
-                    probability.cast("float").alias("probability"),
-                    F.log10(probability / (backoff * F.col("shorter"))).cast("float").alias("gain"),
-                )
-                .write.parquet(f"{scratch}/smoothed_{length}", compression="zstd")
-            )
-            smoothed = spark.read.parquet(f"{scratch}/smoothed_{length}")
-            shorter = smoothed.drop("gain")
-            nodes.append(smoothed.drop("probability"))
-            nodes.append(contexts.select(*context, F.log10(backoff).cast("float").alias("backoff")))
-
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), nodes).fillna(0)
+        word_keys = WordKeys.load(spark, folder)
+        per_byte = SAMPLES_PER_RANGE * range_count / min(text_bytes, max(SAMPLE_SHARE * text_bytes, SAMPLE_BYTES))
+        draw = partial(_draw_windows, word_keys=word_keys, order=order, per_byte=per_byte)
+        drawn = sample.mapInArrow(draw, "ngram array<long>").checkpoint()
+        range_bounds = _bounds(drawn, range_count, order)
+        backwards = drawn.select(F.reverse("ngram").alias("ngram")).where(F.col("ngram")[0] != PAD)
+        shard_bounds = _bounds(backwards, math.ceil(range_count / RANGES_PER_SHARD), order)
+
+        def count_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _count_range(batches, order, discount)
+
+        deal_windows = partial(_deal_windows, word_keys=word_keys, bounds=range_bounds)
+        edge_type = "struct<ngram: array<long>, count: long, kept: double>"
         (
-            rows.repartitionByRange(rows.count() // shard_rows + 1, *words)
-            .mapInArrow(partial(_write_shard, folder=folder, words=words), "first array<long>, path string")
-            .write.parquet(f"{folder}/shards")
+            texts.mapInArrow(deal_windows, "range long, rows binary")
+            .groupBy("range")
+            .applyInArrow(count_range, f"range long, tokens long, words long, edges array<{edge_type}>, rows binary")
+            .write.option("maxRecordsPerFile", 1)
+            .parquet(f"{scratch}/counts")
         )
-    totals = {"order": [order], "train_tokens": [train_tokens], "vocabulary_size": [vocabulary_size]}
-    spark.createDataFrame(pa.table(totals)).coalesce(1).write.parquet(f"{folder}/totals")
-    return LanguageModel.load(spark, folder)
+        counts = spark.read.parquet(f"{scratch}/counts")
+        summaries = counts.drop("rows").collect()
+        edges = _join_edges(summaries, discount)
+        train_tokens = sum(summary.tokens for summary in summaries)
+        words = sum(summary.words for summary in summaries) + sum(len(key) == 1 and key != (BEGIN,) for key in edges)
+        unseen = PSEUDO_COUNT / (train_tokens + PSEUDO_COUNT * (words + 1))
+
+        def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _write_shard(pa.Table.from_batches(batches), order, folder)
+
+        deal = partial(_deal_nodes, edges=edges, discount=discount, unseen=unseen, bounds=shard_bounds)
+        written = counts.mapInArrow(deal, "shard long, rows binary").groupBy("shard")
+        paths = dict(written.applyInArrow(write_shard, "shard long, path string").collect())
+
+    shards = [(number, bound, paths.get(number)) for number, bound in enumerate(shard_bounds.tolist())]
+    for name, rows, schema in [
+        ("shards", shards, "shard long, bound array<long>, path string"),
+        ("totals", [(train_tokens, unseen)], "train_tokens long, unseen_probability double"),
+    ]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}")
+    return LanguageModel(word_keys, shard_bounds, [path for *_, path in shards], train_tokens, unseen)
 
 
 @contextmanager
 def _scratch_space(spark: SparkSession) -> Iterator[str]:
     """A new shared folder for the tables between the steps of one training, which is removed afterwards.
 
-    Meanwhile Spark frees a step's shuffle files once its table is written, not at some later garbage collection.
+    Meanwhile Spark frees a step's shuffle files once its result is stored, not at some later garbage collection.
     """
     folder, cleanup = new_work_folder(spark, "ngrams"), spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
@@ -361,71 +312,157 @@ def _scratch_space(spark: SparkSession) -> Iterator[str]:
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
-def _choose_word_keys(sample: DataFrame, folder: str) -> WordKeys:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], SLICE_BYTES):
-                hashes, numbers, _ = _hash_words(batch["text"][rows])
-                yield pa.record_batch([hashes, np.bincount(numbers)], ["hash", "count"])
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (batch["text"][rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES))
+
 
-    counted = sample.mapInArrow(count_words, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    counted.orderBy(F.desc("count"), "hash").limit(SHORT_KEYS).write.parquet(f"{folder}/frequent_words")
-    return WordKeys.load(sample.sparkSession, folder)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for hashes, numbers, _ in map(_hash_words, _text_slices(batches)):
+        yield pa.record_batch({"hash": hashes, "count": np.bincount(numbers)})
 
 
-def _deal_counts(
-    batches: Iterator[pa.RecordBatch], word_keys: WordKeys, order: int, buckets: int
+def _draw_windows(
+    batches: Iterator[pa.RecordBatch], word_keys: WordKeys, order: int, per_byte: float
 ) -> Iterator[pa.RecordBatch]:
+    for texts in _text_slices(batches):
+        windows, _ = word_keys.sorted_windows(texts, order)
+        count = min(len(windows), math.ceil(per_byte * texts.nbytes))
+        places = (np.arange(count) + np.random.default_rng(texts.nbytes).random()) * len(windows) / count
+        yield pa.record_batch({"ngram": matrix_to_lists(windows[places.astype(int)])})
+
+
+def _bounds(drawn: DataFrame, count: int, order: int) -> np.ndarray:
+    """The first n-grams of ``count`` ranges that hold equal shares of the ``drawn`` ones. The first starts at zero."""
+    firsts = drawn.repartitionByRange(count, "ngram").groupBy(F.spark_partition_id()).agg(F.min("ngram")).collect()
+    return np.array([[PAD] * order, *sorted(ngram for _, ngram in firsts)[1:]])
+
+
+def _deal_windows(
+    batches: Iterator[pa.RecordBatch], word_keys: WordKeys, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each slice of text and range, its distinct windows with their counts."""
+    for texts in _text_slices(batches):
+        windows, _ = word_keys.sorted_windows(texts, bounds.shape[1])
+        firsts = np.flatnonzero(run_starts(*windows.T))
+        distinct = windows.take(firsts, axis=0)
+        sizes = np.diff(_search(distinct, bounds), append=len(distinct))
+        packets = pack_rows(np.column_stack([distinct, np.diff(firsts, append=len(windows))]), sizes[sizes > 0])
+        yield pa.record_batch({"range": np.flatnonzero(sizes), "rows": packets})
+
+
+def _count_range(batches: Iterator[pa.RecordBatch], order: int, discount: float) -> pa.RecordBatch:
+    """A range's n-grams that need a node, with their counts. A shorter n-gram is the sum of the windows that it begins.
+
+    The contexts of the first and the last window may go on in other ranges. They are listed as ``edges``, with the
+    mass that their other children keep.
+    """
+    windows = np.empty((0, order + 1), np.int64)
     for batch in batches:
-        for rows in slices(batch["text"], SLICE_BYTES):
-            windows, _ = word_keys.sorted_windows(batch["text"][rows], order)
-            hashes, is_new = np.zeros(len(windows), np.uint64), np.zeros(len(windows), bool)
-            for length, keys in enumerate(windows.T, 1):
-                hashes = (hashes ^ hashes >> 32 ^ keys.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                is_new |= run_starts(keys)
-                firsts = np.flatnonzero(is_new)
-                whole = np.flatnonzero(keys[firsts] != PAD)
-                dealt = np.sort(((hashes[firsts[whole]] >> 32) * buckets >> 32).astype(np.int64) << 32 | whole)
-                runs, packet_starts = dealt & 0xFFFFFFFF, np.flatnonzero(run_starts(dealt >> 32))
-                counts = np.diff(firsts, append=len(windows))[runs]
-                ngrams, is_single = windows.take(firsts[runs], axis=0)[:, :length], counts == 1
-                # Most n-grams occur once in a slice, and travel without a count.
-                singles = np.add.reduceat(is_single, packet_starts, dtype=np.int64)
-                others = np.column_stack([ngrams[~is_single], counts[~is_single]])
-                packets = {
-                    "length": np.full(len(packet_starts), length),
-                    "bucket": dealt[packet_starts] >> 32,
-                    "once": _pack(ngrams.compress(is_single, axis=0), singles),
-                    "counted": _pack(others, np.diff(packet_starts, append=len(dealt)) - singles),
-                }
-                yield pa.record_batch(packets)
-
-
-def _sum_counts(batches: Iterator[pa.RecordBatch], words: list[str], discount: float) -> Iterator[pa.RecordBatch]:
-    """The total counts of one bucket: all its words, or those of its longer n-grams that exceed the discount."""
-    totals = []
-    for batch in batches:
-        length = batch["length"][0].as_py()
-        names = [*words[:length], "count"]
-        once, counted = _unpack(batch["once"], length), _unpack(batch["counted"], length + 1)
-        arrived = pa.table([*once.T, np.ones(len(once), np.int64)], names), pa.table(list(counted.T), names)
-        summed = pa.concat_tables([*totals, *arrived]).group_by(names[:-1], use_threads=False)
-        totals = [summed.aggregate([("count", "sum")]).rename_columns(names)]
-    kept = totals[0].filter(pc.field("count") > (discount if length > 1 else 0))
-    padding = [np.full(kept.num_rows, PAD)] * (len(words) - length)
-    columns = [np.full(kept.num_rows, length), *kept.columns[:-1], *padding, kept["count"]]
-    yield from pa.table(columns, ["length", *words, "count"]).to_batches()
-
-
-def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, words: list[str]) -> Iterator[pa.RecordBatch]:
-    """Store one range of nodes as a trie, and return its first n-gram and its path."""
-    if not (batches := list(batches)):
-        return
-    nodes = pa.Table.from_batches(batches)
-    ngrams, logarithms = (columns_to_matrix(nodes.select(names).columns) for names in (words, ["gain", "backoff"]))
-    in_order, path = np.lexsort(ngrams.T[::-1]), f"{folder}/tries/{uuid.uuid4().hex}.arrow"
-    write_trie(path, ngrams[in_order], nodes["count"].to_numpy()[in_order], logarithms[in_order])
-    yield pa.record_batch({"first": [ngrams[in_order[0]]], "path": [path]})
+        windows = _sort_rows(np.concatenate([windows, unpack_rows(batch["rows"], order + 1)]), order)
+        firsts = np.flatnonzero(run_starts(*windows.T[:-1]))
+        totals, windows = np.add.reduceat(windows[:, -1], firsts), windows.take(firsts, axis=0)
+        windows[:, -1] = totals
+
+    nodes, edges, kept_by_children = [], [], np.zeros(len(windows))
+    for length in range(order, 0, -1):
+        firsts = np.flatnonzero(run_starts(*windows.T[:length]))
+        counts, kept = np.add.reduceat(totals, firsts), np.add.reduceat(kept_by_children, firsts)
+        is_whole, is_edge = windows[firsts, length - 1] != PAD, np.zeros(len(firsts), bool)
+        is_edge[[0, -1]] = length < order
+        for run in np.flatnonzero(is_whole & is_edge):
+            edges.append({"ngram": windows[firsts[run], :length], "count": counts[run], "kept": kept[run]})
+        stored = np.flatnonzero(is_whole & (is_edge | (counts > (discount if length > 1 else 0))))
+        nodes.append(windows.take(firsts[stored], axis=0))
+        nodes[-1][:, length:-1], nodes[-1][:, -1] = PAD, counts[stored]
+        inner = stored[~is_edge[stored]]
+        kept_by_children = np.zeros(len(windows))
+        kept_by_children[firsts[inner]] = counts[inner] - discount
+
+    edge_type = pa.struct({"ngram": pa.list_(pa.int64()), "count": pa.int64(), "kept": pa.float64()})
+    rows = _sort_rows(np.concatenate(nodes), order)
+    summary = {
+        "range": batch["range"][:1],
+        "tokens": [totals[windows[:, 0] != BEGIN].sum()],
+        "words": [np.count_nonzero(windows[firsts[inner], 0] != BEGIN)],
+        "edges": pa.array([edges], pa.list_(edge_type)),
+        "rows": pack_rows(rows, np.array([len(rows)])),
+    }
+    return pa.record_batch(summary)
+
+
+class _Edge(NamedTuple):
+    """A context over all ranges: its count, the mass that its children keep, and the range that passes it on."""
+
+    count: int
+    kept: float
+    owner: int
+
+
+def _join_edges(summaries: list[Row], discount: float) -> dict[tuple[int, ...], _Edge]:
+    """Add up the parts of the contexts at the edges of the ranges, of which each has at most two of every length."""
+    counts, kept, owners = Counter(), Counter(), {}
+    for summary in summaries:
+        for ngram, count, own_kept in summary.edges:
+            counts[tuple(ngram)] += count
+            kept[tuple(ngram)] += own_kept
+            owners[tuple(ngram)] = summary.range
+    for ngram, count in counts.items():
+        kept[ngram[:-1]] += max(count - discount, 0)
+    return {ngram: _Edge(count, kept[ngram], owners[ngram]) for ngram, count in counts.items()}
+
+
+def _deal_nodes(
+    batches: Iterator[pa.RecordBatch], edges: dict[tuple, _Edge], discount: float, unseen: float, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Send each n-gram, last word first, to the shards that hold it or a longer one with that ending.
+
+    It carries its count, its discounted share of its context, that context's back-off weight, and its own.
+    """
+    order = bounds.shape[1]
+    for counted in (batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):
+        rows = unpack_rows(counted["rows"], order + 1)
+        ngrams, counts, places = rows[:, :-1], rows[:, -1].copy(), np.arange(len(rows))
+        lengths, contexts = np.count_nonzero(ngrams, axis=1), places
+        for length in range(1, order):
+            contexts = np.where(lengths > length, np.maximum.accumulate(places * (lengths == length)), contexts)
+        kept, is_own = np.bincount(contexts, (lengths > 1) * (counts - discount), len(rows)), np.ones(len(rows), bool)
+        for ngram in counted["edges"].flatten().field("ngram").to_pylist():
+            edge, row = edges[tuple(ngram)], _search(ngrams, np.pad([ngram], [(0, 0), (0, order - len(ngram))]))
+            counts[row], kept[row], is_own[row] = edge.count, edge.kept, edge.owner == counted["range"][0].as_py()
+
+        backoffs = 1 - kept / counts
+        shares = np.where(lengths > 1, (counts - discount) / counts[contexts], unseen * (1 + counts / PSEUDO_COUNT))
+        shares[(lengths == 1) & (ngrams[:, 0] == BEGIN)] = 1
+        values = np.column_stack([shares, np.where(lengths > 1, backoffs[contexts], 1), backoffs]).astype(np.float32)
+        backwards = np.take_along_axis(ngrams, (lengths[:, None] - 1 - np.arange(order)) % order, axis=1)
+
+        first_shards = _search(bounds, backwards, "right") - 1
+        spans = _search(bounds, np.where(backwards == PAD, np.iinfo(np.int64).max, backwards), "right") - first_shards
+        spans *= is_own & (shares > 0)
+        sent = np.sort(ranges(first_shards, spans) << 32 | np.repeat(places, spans))
+        shards, sizes = np.unique(sent >> 32, return_counts=True)
+        nodes = np.column_stack([backwards, counts, values.view(np.int32)]).take(sent & 0xFFFFFFFF, axis=0)
+        yield pa.record_batch({"shard": shards, "rows": pack_rows(nodes, sizes)})
+
+
+def _write_shard(packets: pa.Table, order: int, folder: str) -> pa.RecordBatch:
+    """Interpolate each n-gram with its shorter ending, and store the shard.
+
+    Beside its probability a node holds a correction (Heafield et al. 2012): it pays the back-off weights that the
+    next token may need, and takes back those that were paid for it in vain. So no lookup needs a second shard.
+    """
+    rows = _sort_rows(unpack_rows(packets["rows"].combine_chunks(), order + 4), order)
+    shares, context_backoffs, backoffs = rows[:, -3:].astype(np.int32).view(np.float32).astype(float).T
+    lengths, places = np.count_nonzero(rows[:, :order], axis=1), np.arange(len(rows))
+    probabilities, corrections = shares, backoffs / context_backoffs
+    for length in range(1, order):
+        longer = np.flatnonzero(lengths == length + 1)
+        endings = np.maximum.accumulate(places * (lengths == length))[longer]
+        probabilities[longer] += context_backoffs[longer] * probabilities[endings]
+        corrections[longer] *= corrections[endings]
+    path = f"{folder}/tries/{uuid.uuid4().hex}.arrow"
+    write_trie(path, rows[:, :order], rows[:, order], np.log10(np.column_stack([probabilities, corrections])))
+    return pa.record_batch({"shard": [packets["shard"][0].as_py()], "path": [path]})
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

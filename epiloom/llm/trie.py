@@ -4,6 +4,8 @@ Level k lists the k-grams in order. ``pointers`` says where the children of each
 ``words`` holds each child's word number added to the last value of the children before, so that the whole level is
 one rising sequence, and a child is found by a successor search relative to its context. Every node has two
 quantised logarithms. Nodes of the first level also have their exact count.
+
+Between the tasks that build or query the trie, rows of n-grams travel as packets of variable-length integers.
 """
 
 from collections.abc import Iterator
@@ -15,6 +17,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from epiloom.llm.text import ranges, run_starts
 
 BLOCK = 128
+VALUES_AT_ONCE = 1 << 15
 # Base-10 logarithms are stored in 16 bits, as multiples of this step.
 LOG_STEP = 1 / 1024
 
@@ -72,31 +75,27 @@ class EliasFano:
 
 
 def write_trie(uri: str, ngrams: np.ndarray, counts: np.ndarray, logarithms: np.ndarray) -> None:
-    """Store sorted rows of word keys, filled up with 0, with a count and two logarithms for each.
+    """Store sorted, distinct rows of word keys, filled up with 0, with a count and two logarithms for each.
 
-    Equal rows add up. A context that has no row of its own gets a node whose values are zero.
+    Every beginning of a row must be a row too.
     """
-    vocabulary = np.sort(ngrams[ngrams > 0])
-    vocabulary = vocabulary[run_starts(vocabulary)]
-    arrays = {"vocabulary": EliasFano.encode(vocabulary)}
-    rows, parents, parent_count = np.arange(len(ngrams)), np.zeros(len(ngrams), np.int64), 1
-    lengths = np.count_nonzero(ngrams, axis=1)
+    keys = pa.array(ngrams.ravel()).dictionary_encode()
+    vocabulary, numbers = np.unique(np.append(keys.dictionary.to_numpy(), 0), return_inverse=True)
+    numbers, lengths = numbers.take(keys.indices.to_numpy()).reshape(ngrams.shape), np.count_nonzero(ngrams, axis=1)
+    arrays = {
+        "vocabulary": EliasFano.encode(vocabulary[1:]),
+        "counts": EliasFano.encode(np.append(0, np.cumsum(counts[lengths == 1]))),
+    }
+    parents = np.array([-1])
     for level in range(ngrams.shape[1]):
-        rows, parents = rows[lengths[rows] > level], parents[lengths[rows] > level]
-        is_new = run_starts(parents, ngrams[rows, level])
-        numbers, owners = np.searchsorted(vocabulary, ngrams[rows[is_new], level]) + 1, parents[is_new]
-        rises = np.where(run_starts(owners), numbers, np.diff(numbers, prepend=0))
+        rows = np.flatnonzero(lengths == level + 1)
+        pointers, words = np.append(np.searchsorted(rows, parents), len(rows)), numbers[rows, level]
+        rises, eldest = np.diff(words, prepend=0), pointers[pointers < len(rows)]
+        rises[eldest] = words[eldest]
+        arrays[f"pointers_{level}"] = EliasFano.encode(pointers)
         arrays[f"words_{level}"] = EliasFano.encode(np.append(0, np.cumsum(rises)))
-        arrays[f"pointers_{level}"] = EliasFano.encode(np.searchsorted(owners, np.arange(parent_count + 1)))
-
-        parents, parent_count = np.cumsum(is_new) - 1, len(numbers)
-        ends_here = lengths[rows] == level + 1
-        sums = [np.bincount(parents[ends_here], column[rows[ends_here]], parent_count) for column in logarithms.T]
-        arrays[f"logarithms_{level}"] = np.rint(np.column_stack(sums) / LOG_STEP).astype("<i2")
-        if level == 0:
-            running = np.zeros(parent_count + 1, np.int64)
-            np.add.at(running, parents[ends_here] + 1, counts[rows[ends_here]])
-            arrays["counts"] = EliasFano.encode(np.cumsum(running))
+        arrays[f"logarithms_{level}"] = np.rint(logarithms[rows] / LOG_STEP).astype("<i2")
+        parents = rows
 
     table = pa.table({name: pa.array([values.tobytes()], pa.large_binary()) for name, values in arrays.items()})
     file_system, path = _locate(uri)
@@ -126,10 +125,13 @@ class Trie:
             words, pointers = EliasFano(self.arrays[f"words_{level}"]), EliasFano(self.arrays[f"pointers_{level}"])
             keys = ngrams[rows, level]
             firsts = np.flatnonzero(run_starts(nodes, keys))
-            numbers, contexts = vocabulary.find(keys[firsts]) + 1, nodes[firsts]
-            begins, ends = pointers.at(np.stack([contexts, contexts + 1]))
-            places = words.find(words.at(begins) + numbers)
-            children = np.where((places > begins) & (places <= ends), places - 1, -1)
+            asked = pa.array(keys[firsts]).dictionary_encode()
+            numbers = (vocabulary.find(asked.dictionary.to_numpy()) + 1).take(asked.indices.to_numpy())
+            is_new = run_starts(nodes[firsts])
+            contexts = nodes[firsts[is_new]]
+            bases, lasts = words.at(pointers.at(np.stack([contexts, contexts + 1]))).take(np.cumsum(is_new) - 1, axis=1)
+            searched, children = np.flatnonzero((numbers > 0) & (bases + numbers <= lasts)), np.full(len(firsts), -1)
+            children[searched] = words.find((bases + numbers)[searched]) - 1
             nodes = np.repeat(children, np.diff(firsts, append=len(rows)))
             found = np.flatnonzero(nodes >= 0)
             rows, nodes = rows[found], nodes[found]
@@ -148,3 +150,40 @@ class Trie:
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a path in Hadoop's spelling."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def pack_rows(rows: np.ndarray, packet_sizes: np.ndarray) -> pa.Array:
+    """Rows of integers as packets of so many rows, at seven bits a byte, which shuffle far smaller than Spark rows."""
+    values = rows.ravel()
+    widths = np.ones(len(values), np.uint8)
+    for bits in (7, 14, 21):
+        widths += (values >= 1 << bits).view(np.uint8)
+    large = np.flatnonzero(widths == 4)
+    widths[large] = np.searchsorted(128 ** np.arange(9), values[large], side="right")
+    places = np.zeros(len(values) + 1, np.int32)
+    np.cumsum(widths, dtype=np.int32, out=places[1:])
+    offsets = places[np.append(0, np.cumsum(packet_sizes)) * rows.shape[1]]
+
+    data = np.empty(places[-1], np.uint8)
+    for start in range(0, len(values), VALUES_AT_ONCE):
+        rest, at = values[start : start + VALUES_AT_ONCE], places[:-1][start : start + VALUES_AT_ONCE].astype(np.intp)
+        while len(rest):
+            goes_on = rest >= 128
+            data[at] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+            longer = np.flatnonzero(goes_on)
+            rest, at = rest[longer] >> 7, at[longer] + 1
+    return pa.Array.from_buffers(pa.binary(), len(packet_sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def unpack_rows(packets: pa.Array, width: int) -> np.ndarray:
+    """The rows of all the packets. Each value is read back from its last byte, the only one below 128."""
+    data = np.frombuffer(b"".join(packets.to_numpy(zero_copy_only=False)), np.uint8)
+    values = np.flatnonzero(data < 128)
+    for start in range(0, len(values), VALUES_AT_ONCE):
+        block = values[start : start + VALUES_AT_ONCE]
+        at, unfinished, block[:] = block - 1, np.arange(len(block)), data[block]
+        while len(longer := np.flatnonzero(data[at] >= 128)):
+            at, unfinished = at[longer], unfinished[longer]
+            block[unfinished] = block[unfinished] << 7 | data[at] & 127
+            at -= 1
+    return values.reshape(-1, width)

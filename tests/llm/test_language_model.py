@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epiloom.llm.language_model import LanguageModel, language_model_scores, train_language_model
-from epiloom.llm.trie import LOG_STEP, EliasFano, Trie, write_trie
+from epiloom.llm.trie import LOG_STEP, EliasFano, Trie, pack_rows, unpack_rows, write_trie
 from tests.llm import plain
 from tests.llm.conftest import DOCUMENTS, prose
 from tests.support import table_of
@@ -31,15 +31,23 @@ def test_elias_fano_takes_about_two_bits_more_than_the_logarithm_of_the_gaps():
     assert 8 * len(EliasFano.encode(values)) / len(values) < 8 + 3
 
 
+def test_packets_give_their_rows_back():
+    generator = np.random.default_rng(2)
+    rows = generator.integers(0, 2**63, (30_000, 3)) >> generator.integers(0, 64, (30_000, 3))
+    packets = pack_rows(rows, np.array([10, 0, 29_990]))
+    assert (unpack_rows(packets, 3) == rows).all() and (unpack_rows(packets[1:], 3) == rows[10:]).all()
+
+
 def test_mapped_trie_finds_exactly_its_ngrams(tmp_path):
     generator = np.random.default_rng(1)
-    ngrams = np.unique(generator.integers(1, 15, (900, 3)), axis=0)
+    trigrams = generator.integers(1, 15, (900, 3))
+    ngrams = np.unique(np.concatenate([trigrams, trigrams * [1, 1, 0], trigrams * [1, 0, 0]]), axis=0)
     logarithms = generator.normal(size=(len(ngrams), 2))
     write_trie(f"{tmp_path}/trie", ngrams, np.zeros(len(ngrams), int), logarithms)
     trie, asked = Trie(f"{tmp_path}/trie"), generator.integers(0, 17, (3000, 3))
     *_, (rows, nodes) = trie.walk(asked)
     stored = dict(zip(map(tuple, ngrams), logarithms))
-    assert rows.tolist() == [row for row, ngram in enumerate(asked) if tuple(ngram) in stored]
+    assert rows.tolist() == [row for row, ngram in enumerate(asked) if ngram.all() and tuple(ngram) in stored]
     np.testing.assert_allclose(trie.logarithms(2, nodes), [stored[tuple(each)] for each in asked[rows]], atol=LOG_STEP)
     assert not any(values.flags.owndata for values in trie.arrays.values())
 
@@ -50,18 +58,18 @@ def assert_scores_match(scored, rows, expected):
     assert [row[:3] for row in actual] == [row[:3] for row in wanted]
     for (_, tokens, _, base, score), (*_, true_base, true_score) in zip(actual, wanted):
         assert base == pytest.approx(true_base, rel=1e-9)
-        assert score == pytest.approx(true_score, abs=tokens * expected.order * LOG_STEP)
+        assert score == pytest.approx(true_score, abs=(tokens + 1) * LOG_STEP)
 
 
-@pytest.mark.parametrize(("order", "discount", "shard_rows"), [(3, 1.0, 400), (4, 0.6, 2500), (1, 1.0, 10**6)])
+@pytest.mark.parametrize(("order", "discount", "range_bytes"), [(3, 1.0, 1500), (4, 0.6, 4000), (1, 1.0, 10**7)])
 def test_scores_match_a_dictionary_model_however_the_trie_is_sharded(
-    spark, odd_documents, odd_rows, tmp_path, order, discount, shard_rows
+    spark, odd_documents, odd_rows, tmp_path, order, discount, range_bytes
 ):
     # One pair of words opens a third of all trigrams, so its children span several shards.
     crowded = [(100 + seed, prose(seed % 12).replace(" ", " of the "), "en", "web") for seed in range(30)]
     unseen = [(900, "of the never seen of the " + prose(99), "en", "web")]
     training = odd_documents.unionByName(table_of(spark, DOCUMENTS, crowded), allowMissingColumns=True)
-    train_language_model(training.coalesce(3), f"{tmp_path}/model", order, discount, shard_rows)
+    train_language_model(training.coalesce(3), f"{tmp_path}/model", order, discount, range_bytes)
     model = LanguageModel.load(spark, f"{tmp_path}/model")
     assert len(model.paths) > 3 or order == 1
 
