@@ -34,6 +34,7 @@ from epiloom.llm.text import ranges, run_starts, slices, split_words
 from epiloom.llm.trie import Trie, pack_rows, unpack_rows, write_trie
 from epiloom.primitives.arrays import matrix_to_lists, split_into_lists
 from epiloom.runtime import new_work_folder, spread
+from epiloom.sources.storage import small_table
 
 PSEUDO_COUNT = 0.1
 
@@ -50,7 +51,7 @@ RANGES_PER_SHARD = 3
 # A range's bound and edges, about a hundred bytes, are collected and sent to every task. Beyond this, ranges grow.
 MAX_RANGES = 500_000
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 3 << 20
 TEXTS_PER_GROUP = 5_000
 # What scoring adds up for each text. Repeats of a row share a key, so every sum is divided by their number.
 SUMS = ("repeats", "n_tokens", "n_known", "base_score", "score")
@@ -243,10 +244,13 @@ def train_language_model(
     range_count = min(MAX_RANGES, math.ceil(text_bytes / range_bytes))
 
     with _scratch_space(spark) as scratch:
-        texts.sample(min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / text_bytes)), seed=42).write.parquet(f"{scratch}/sample")
+        # Bounds drawn from the texts that chose the frequent words would leave all rare words to the last range.
+        share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / text_bytes))
+        texts.sample(share, seed=42).withColumn("for_bounds", F.rand(7) < 0.25).write.parquet(f"{scratch}/sample")
         sample = spark.read.parquet(f"{scratch}/sample")
         (
-            sample.mapInArrow(_count_words, "hash long, count long")
+            sample.where(~F.col("for_bounds"))
+            .mapInArrow(_count_words, "hash long, count long")
             .groupBy("hash")
             .agg(F.sum("count").alias("count"))
             .orderBy(F.desc("count"), "hash")
@@ -254,9 +258,9 @@ def train_language_model(
             .write.parquet(f"{folder}/frequent_words")
         )
         word_keys = WordKeys.load(spark, folder)
-        per_byte = SAMPLES_PER_RANGE * range_count / min(text_bytes, max(SAMPLE_SHARE * text_bytes, SAMPLE_BYTES))
+        per_byte = SAMPLES_PER_RANGE * range_count / (0.25 * share * text_bytes)
         draw = partial(_draw_windows, word_keys=word_keys, order=order, per_byte=per_byte)
-        drawn = sample.mapInArrow(draw, "ngram array<long>").checkpoint()
+        drawn = sample.where(F.col("for_bounds")).mapInArrow(draw, "ngram array<long>").checkpoint()
         range_bounds = _bounds(drawn, range_count, order)
         backwards = drawn.select(F.reverse("ngram").alias("ngram")).where(F.col("ngram")[0] != PAD)
         shard_bounds = _bounds(backwards, math.ceil(range_count / RANGES_PER_SHARD), order)
@@ -287,13 +291,11 @@ def train_language_model(
         written = counts.mapInArrow(deal, "shard long, rows binary").groupBy("shard")
         paths = dict(written.applyInArrow(write_shard, "shard long, path string").collect())
 
-    shards = [(number, bound, paths.get(number)) for number, bound in enumerate(shard_bounds.tolist())]
-    for name, rows, schema in [
-        ("shards", shards, "shard long, bound array<long>, path string"),
-        ("totals", [(train_tokens, unseen)], "train_tokens long, unseen_probability double"),
-    ]:
-        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}")
-    return LanguageModel(word_keys, shard_bounds, [path for *_, path in shards], train_tokens, unseen)
+    shards = [{"shard": n, "bound": bound, "path": paths.get(n)} for n, bound in enumerate(shard_bounds.tolist())]
+    totals = [{"train_tokens": train_tokens, "unseen_probability": unseen}]
+    small_table(spark, shards, "shard long, bound array<long>, path string").write.parquet(f"{folder}/shards")
+    small_table(spark, totals, "train_tokens long, unseen_probability double").write.parquet(f"{folder}/totals")
+    return LanguageModel(word_keys, shard_bounds, [shard["path"] for shard in shards], train_tokens, unseen)
 
 
 @contextmanager
