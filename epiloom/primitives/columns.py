@@ -15,7 +15,8 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floating = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return rows.withColumns({name: F.nanvl(f"`{name}`", F.lit(None)) for name in floating})
+    null = F.lit(None)
+    return rows.withColumns({name: F.nanvl(f"`{name}`", null) for name in floating})
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -28,8 +28,8 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
-def stored_columns(spark: SparkSession, path: str) -> set[str] | None:
-    """The columns of the first Parquet file under a path, with those that its folders name. ``None`` without one.
+def absent_columns(spark: SparkSession, path: str, wanted: set[str]) -> set[str]:
+    """The ``wanted`` columns that the first Parquet file under a path lacks and that none of its folders names.
 
     It reads one footer and starts no Spark job.
     """
@@ -37,13 +37,13 @@ def stored_columns(spark: SparkSession, path: str) -> set[str] | None:
     while matches := _matches(spark, path):
         first = matches[0].getPath()
         if matches[0].isFile():
-            reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
             schema = reader.readFooter(spark._jsc.hadoopConfiguration(), first).getFileMetaData().getSchema()
             partitions = {name.partition("=")[0] for name in folders[1:] if "=" in name}
-            return {field.getName() for field in schema.getFields().toArray()} | partitions
+            return {name for name in wanted - partitions if not schema.containsField(name)}
         folders.append(first.getName())
         path = f"{first}/{VISIBLE}"
-    return None
+    return set()
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -131,5 +131,5 @@ def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], mode:
 
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
     """Hadoop's file statuses for a path, which may have wildcards as in any Spark reader."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []

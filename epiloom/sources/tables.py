@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiloom.functions.geometry import GEOMETRY_TYPE
-from epiloom.sources.storage import VISIBLE, exists, list_paths, stored_columns
+from epiloom.sources.storage import VISIBLE, absent_columns, exists, list_paths
 
 _CLIMATE = "temp_mean_c double, temp_max_c double, temp_min_c double, precip_mm double, humidity_pct double"
 
@@ -130,7 +130,7 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a source table as it was landed, with copies, revisions and bad values. Its keys must be there."""
     path = table_path(data_dir, table)
-    if absent := KEY_COLUMNS[table] - (stored_columns(spark, path) or KEY_COLUMNS[table]):
+    if absent := absent_columns(spark, path, KEY_COLUMNS[table]):
         raise ValueError(f"{path} lacks the key columns {', '.join(sorted(absent))}")
     return read_parquet_tree(spark, path, SCHEMAS[table])
 

@@ -120,13 +120,21 @@ def test_a_search_over_several_waves_keeps_the_first_best_trial_and_its_models(s
     assert [booster.trees.trees[0].depth for booster in search.per_fold] == [2, 2]
 
 
-def test_outbreak_ensemble_is_accurate_saved_and_logged(spark, small_dir, tmp_path):
+def test_outbreak_ensemble_is_accurate_saved_and_logged(spark, small_dir, tmp_path, monkeypatch):
     panel, districts, feed = read_tables(spark, small_dir, "district_weeks", "districts", "risk_scores")
-    plan = TrainingPlan(budget=SMALL_BUDGET)
-    trained = train_ensemble(panel, districts, str(tmp_path), plan)
+    runs = []
 
-    assert_same_rows(trained.out_of_fold.select(*PANEL_KEY, "label"), known_targets(small_dir, "label_t4"))
-    held_out = trained.out_of_fold.toPandas()
+    def train_into_the_test_folder(panel, districts, _, plan):
+        runs.append((plan, train_ensemble(panel, districts, str(tmp_path), plan)))
+        return runs[-1][1]
+
+    monkeypatch.setattr(models, "train_ensemble", train_into_the_test_folder)
+    result = models.train_outbreak_ensemble(spark, small_dir, SMALL_BUDGET)
+    result = result.withColumnsRenamed({"outbreak_label": "label", "oof_probability": "score"})
+    ((plan, trained),) = runs
+
+    assert_same_rows(result.select(*PANEL_KEY, "label"), known_targets(small_dir, "label_t4"))
+    held_out = result.toPandas()
     assert trained.metrics["oof_auc_roc"] == pytest.approx(roc_area(held_out.score, held_out.label))
     assert trained.metrics["oof_auc_roc"] >= 0.85
     assert held_out.groupby("ubigeo").fold.nunique().max() == 1
