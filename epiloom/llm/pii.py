@@ -3,18 +3,19 @@
 A span is a struct of ``kind``, ``start`` and ``end``, counted in code points from 0, the end not included.
 """
 
+import operator
 import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.llm.text import classify_characters, code_points, map_texts, ranges, run_starts
+from epiloom.llm.text import classify_characters, code_points, map_texts, run_starts
 from epiloom.llm.training import SampleBound, Weights, labelled_sample, minimise
 from epiloom.primitives.arrays import lists_to_matrix, matrix_to_lists, split_into_lists
 from epiloom.runtime import spread
@@ -45,7 +46,7 @@ ODDITY = re.compile(r"[^\w\s.,]|(?:[.,]\s?\w{1,3}){3}")
 TRAINING_WINDOW = 72
 WINDOW_CORE = 384
 WINDOW_MARGIN = 32
-WINDOWS_AT_ONCE = 384
+WINDOWS_AT_ONCE = 560
 
 
 def pattern_spans(text: Column) -> Column:
@@ -132,7 +133,7 @@ class SpanTagger:
         safe_lead = 2 * (transitions.max() - transitions[OUTSIDE, OUTSIDE])
         cores = np.zeros((len(windows), WINDOW_CORE), np.uint8)
         for start in range(0, len(windows), WINDOWS_AT_ONCE):
-            emissions, _ = _read(self.weights, windows[start : start + WINDOWS_AT_ONCE].T)
+            emissions = _read(self.weights, windows[start : start + WINDOWS_AT_ONCE].T)
             leads = emissions[:, OUTSIDE] - emissions[:, OUTSIDE + 1 :].max(axis=1)
             contested = np.flatnonzero(leads.min(axis=0) <= safe_lead)
             if len(contested):
@@ -160,38 +161,46 @@ def _transitions(weights: Weights) -> np.ndarray:
     return np.where(allowed, weights["transitions"], FORBIDDEN)
 
 
-def _read(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _read(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
     """Run both directions over ``symbols[place, window]`` at once, and return ``emissions[place, tag, window]``.
 
-    Also returns ``inputs[step, direction, :, window]``: the previous output, the embedded symbol and a one.
-    The gates and cells of every step are appended to ``trace`` if it is given.
+    Every step works in the same few buffers, which stay in the processor's cache. If a ``trace`` is given, it gets
+    a copy of each step's inputs, gates, earlier cells and squashed cells.
     """
-    (steps, count), recurrent = symbols.shape, weights["recurrent"]
+    (steps, count), recurrent, symbols = symbols.shape, weights["recurrent"], np.ascontiguousarray(symbols, np.intp)
     width = recurrent.shape[1] // 4
-    embedding = weights["symbols"] + weights["families"][:, _families()]
-    inputs = np.empty((steps + 1, 2, recurrent.shape[2], count), recurrent.dtype)
-    inputs[:-1, 0, width:-1] = embedding.take(symbols, axis=1).transpose(1, 0, 2)
-    inputs[:-1, 1, width:-1] = inputs[-2::-1, 0, width:-1]
-    inputs[0, :, :width], inputs[:, :, -1] = 0, 1
+    embedding = np.ascontiguousarray(weights["symbols"] + weights["families"][:, _families()])
+
+    def buffer(rows: int) -> np.ndarray:
+        """Zeros by direction, row and window, laid out so that any run of rows is one aligned block of memory."""
+        values = np.frombuffer(pa.allocate_buffer(rows * 2 * count * recurrent.itemsize), recurrent.dtype)
+        values[:] = 0
+        return values.reshape(rows, 2, count).transpose(1, 0, 2)
+
+    # The inputs of a direction are its previous output, the embedded symbol and a one.
+    inputs, gates, cell, before, shown = map(buffer, (recurrent.shape[2], 4 * width, width, width, width))
+    inputs[:, -1] = 1
+    (news, admit, keep, show), valves, outputs = np.split(gates, 4, axis=1), gates[:, width:], inputs[:, :width]
+    emissions = np.broadcast_to(weights["output_bias"], (steps, len(weights["output_bias"]), count)).copy()
 
-    cell = np.zeros((2, width, count), recurrent.dtype)
     for step in range(steps):
-        gates = recurrent @ inputs[step]
-        np.tanh(gates, out=gates)
+        embedding.take(symbols[step], axis=1, out=inputs[0, width:-1], mode="wrap")
+        embedding.take(symbols[~step], axis=1, out=inputs[1, width:-1], mode="wrap")
+        np.matmul(recurrent, inputs, out=gates)
         # One call serves all four gates, because (tanh(z) + 1) / 2 is the logistic function of 2z.
-        gates[:, width:] += 1
-        gates[:, width:] *= 0.5
-        news, admit, keep, show = gates.reshape(2, 4, width, count).transpose(1, 0, 2, 3)
-        before, cell = cell, keep * cell + admit * news
-        shown = np.tanh(cell)
-        np.multiply(show, shown, out=inputs[step + 1, :, :width])
+        np.tanh(gates, out=gates)
+        valves += 1
+        valves *= 0.5
+        before, cell = cell, before
+        np.multiply(keep, before, out=cell)
+        cell += np.multiply(admit, news, out=shown)
+        np.tanh(cell, out=shown)
         if trace is not None:
-            trace.append((news, admit, keep, show, before, shown))
-
-    emissions = weights["output"][0] @ inputs[1:, 0, :width]
-    emissions += weights["output"][1] @ inputs[:0:-1, 1, :width]
-    emissions += weights["output_bias"]
-    return emissions, inputs
+            trace.append((inputs.copy(), gates.copy(), before.copy(), shown.copy()))
+        forwards, backwards = weights["output"] @ np.multiply(show, shown, out=outputs)
+        emissions[step] += forwards
+        emissions[~step] += backwards
+    return emissions
 
 
 def _viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -209,7 +218,8 @@ def _viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 def _tagger_gradient(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> Weights:
     """The gradient of the windows' mean negative log-likelihood: forward-backward, then back through time."""
     trace = []
-    emissions, inputs = _read(weights, symbols, trace)
+    emissions = _read(weights, symbols, trace)
+    inputs, gates, befores, showns = map(np.stack, zip(*trace))
     (steps, tag_count, count), width = emissions.shape, weights["output"].shape[2]
 
     odds = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=float)
@@ -230,10 +240,11 @@ def _tagger_gradient(weights: Weights, symbols: np.ndarray, tags: np.ndarray) ->
 
     by_step = np.stack([d_emissions, d_emissions[::-1]], axis=1)
     d_outputs = weights["output"].mT @ by_step
-    d_gates, d_inputs = np.empty((steps, 2, 4 * width, count), inputs.dtype), np.zeros_like(inputs)
+    d_gates, d_inputs = np.empty_like(gates), np.zeros((steps + 1, *inputs.shape[1:]), inputs.dtype)
     d_cell, returning = 0, np.ascontiguousarray(weights["recurrent"].mT)
     for step in range(steps - 1, -1, -1):
-        news, admit, keep, show, before, shown = trace[step]
+        news, admit, keep, show = gates[step].reshape(2, 4, width, count).transpose(1, 0, 2, 3)
+        before, shown = befores[step], showns[step]
         d_output = d_outputs[step] + d_inputs[step + 1, :, :width]
         d_cell = d_cell + d_output * show * (1 - shown * shown)
         d_admitted, d_cell = d_cell * admit, d_cell * keep
@@ -251,8 +262,8 @@ def _tagger_gradient(weights: Weights, symbols: np.ndarray, tags: np.ndarray) ->
     return {
         "symbols": d_symbols,
         "families": d_symbols @ np.eye(4)[_families()],
-        "recurrent": (d_gates @ inputs[:-1].mT).sum(axis=0),
-        "output": (by_step @ inputs[1:, :, :width].mT).sum(axis=0),
+        "recurrent": (d_gates @ inputs.mT).sum(axis=0),
+        "output": (by_step @ (gates[:, :, -width:] * showns).mT).sum(axis=0),
         "output_bias": d_emissions.sum(axis=(0, 2))[:, None],
         "transitions": (expected_moves - true_moves.reshape(tag_count, -1)) / count,
     }
@@ -369,7 +380,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.col("text")
-    by_digits = documents.select("text", text.rlike("[0-9@]").alias("has_digits"))
+    has_digits = reduce(operator.or_, [text.contains(sign) for sign in "0123456789@"])
+    by_digits = documents.select("text", has_digits.alias("has_digits"))
     sample = labelled_sample(by_digits, None, "has_digits", SampleBound(10_000, 12_000_000))
     tagger = train_span_tagger(sample.withColumn("spans", pattern_spans(text)))
 

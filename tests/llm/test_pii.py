@@ -101,7 +101,7 @@ def small_network(generator):
 
 def path_scores(weights, symbols):
     """The score of every sequence of tags for one window."""
-    emissions, moves = pii._read(weights, symbols)[0][:, :, 0], pii._transitions(weights)
+    emissions, moves = pii._read(weights, symbols)[:, :, 0], pii._transitions(weights)
     paths = product(range(3), repeat=len(symbols))
     return {path: emissions[range(len(path)), path].sum() + moves[path[:-1], path[1:]].sum() for path in paths}
 
@@ -110,7 +110,7 @@ def test_gradient_and_decoding_match_a_sum_over_all_paths():
     generator = np.random.default_rng(4)
     weights, symbols, tags = small_network(generator), np.array([[97], [49], [64], [97]]), (0, 1, 2, 0)
     scores = path_scores(weights, symbols)
-    decoded = pii._viterbi(pii._read(weights, symbols)[0], pii._transitions(weights))
+    decoded = pii._viterbi(pii._read(weights, symbols), pii._transitions(weights))
     assert tuple(decoded[:, 0]) == max(scores, key=scores.get)
 
     def loss(trial):
