@@ -7,7 +7,8 @@ is the sum, over all pairs of their words, of a power of that likeness. Landmark
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +28,8 @@ SYMBOLS = 64
 # Longer words and sentences are read as several.
 LONGEST_WORD = 32
 LONGEST_SENTENCE = 48
-WORDS_AT_ONCE = 512
+WORDS_AT_ONCE = 128
+REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class SubsequenceKernel:
             cells = np.repeat(owners * len(landmarks), counts) + holders[matches]
             products = np.repeat(weights, counts) * held_weights[matches]
             likeness = np.bincount(cells, products, len(rows) * len(landmarks))
-            yield rows, likeness.reshape(len(rows), -1).astype(np.float32) ** self.power
+            yield rows, reduce(np.multiply, [likeness.reshape(len(rows), -1).astype(np.float32)] * self.power)
 
     def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel of every word with every landmark."""
@@ -99,6 +101,8 @@ class ToxicityClassifier:
     coefficients: np.ndarray
     bias: float
     pooling: np.ndarray
+    # The words that a task has met, with what each adds to a margin, so that it compares them only once.
+    _effects: list[pa.RecordBatch] = field(default_factory=list, init=False, repr=False)
 
     def assess(self, text: Column) -> Column:
         """A struct of ``score``, the chance that the text is toxic, and the ``margins`` of all its sentences.
@@ -117,10 +121,14 @@ class ToxicityClassifier:
 
     def _margins(self, sentences: pa.Array) -> np.ndarray:
         words = sentences.flatten().dictionary_encode()
-        effects = np.zeros(len(words.dictionary))
+        known = pa.Table.from_batches(self._effects, pa.schema({"word": pa.binary(), "effect": pa.float64()}))
+        places = pc.index_in(words.dictionary, known["word"])
+        effects, new = np.nan_to_num(known["effect"].take(places).to_numpy()), np.flatnonzero(places.is_null())
         if len(self.landmarks):
-            for rows, block in self.kernel.blocks(words.dictionary, self.landmarks):
-                effects[rows] = block @ self.coefficients
+            for rows, block in self.kernel.blocks(words.dictionary.take(new), self.landmarks):
+                effects[new[rows]] = block @ self.coefficients
+        if known.num_rows < REMEMBERED_WORDS:
+            self._effects.append(pa.record_batch({"word": words.dictionary.take(new), "effect": effects[new]}))
         owners = pc.list_parent_indices(sentences).to_numpy()
         return self.bias + np.bincount(owners, effects[words.indices.to_numpy()], len(sentences))
 
