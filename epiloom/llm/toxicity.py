@@ -28,6 +28,7 @@ SYMBOLS = 64
 # Longer words and sentences are read as several.
 LONGEST_WORD = 32
 LONGEST_SENTENCE = 48
+PASSAGE_SENTENCES = 20
 WORDS_AT_ONCE = 128
 REMEMBERED_WORDS = 1_000_000
 
@@ -185,11 +186,16 @@ def _sentences(texts: pa.Array) -> pa.Array:
 
 
 def _evidence(margins: np.ndarray, sentence_counts: np.ndarray) -> np.ndarray:
-    """For each text: how much toxicity its sentences hold, how dense it is, and a constant."""
-    owners = np.repeat(np.arange(len(sentence_counts)), sentence_counts)
-    total = np.bincount(owners, np.maximum(margins + 0.5, 0), len(sentence_counts))
-    density = np.sqrt(np.minimum(total / (sentence_counts + 10), 0.25))
-    return np.column_stack([np.log1p(total), 4 * density, np.ones(len(total))])
+    """For each text: the toxicity of its worst passage, that of its average sentence, and a constant.
+
+    The first finds one toxic passage in a long text, without adding up the faint likenesses of all its other words.
+    """
+    owners, places = np.repeat(np.arange(len(sentence_counts)), sentence_counts), np.arange(len(margins))
+    running = np.append(0, np.cumsum(np.maximum(margins + 0.5, 0)))
+    ends, worst = np.cumsum(sentence_counts), np.zeros(len(sentence_counts))
+    np.maximum.at(worst, owners, running[np.minimum(places + PASSAGE_SENTENCES, ends[owners])] - running[places])
+    density = np.minimum((running[ends] - running[ends - sentence_counts]) / (sentence_counts + 10), 0.25)
+    return np.column_stack([np.log1p(worst), 4 * np.sqrt(density), np.ones(len(worst))])
 
 
 def train_toxicity_classifier(
@@ -315,8 +321,11 @@ def _fit_machine(
 
 
 def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Logistic regression of the texts' labels on their evidence, with a light ridge, by damped Newton steps."""
-    weights, ridge = np.zeros(evidence.shape[1]), np.diag([0.3, 0.3, 0.01])
+    """Logistic regression of the texts' labels on their evidence, by damped Newton steps.
+
+    The ridge is heavier on the average sentence, so that the worst passage decides wherever the labels allow it.
+    """
+    weights, ridge = np.zeros(evidence.shape[1]), np.diag([0.15, 1.0, 0.01])
     for _ in range(60):
         chances = sigmoid(evidence @ weights)
         slope = evidence.T @ (importance * (chances - is_toxic)) + ridge @ weights

@@ -146,7 +146,7 @@ def test_insults_are_found_with_gaps_and_added_letters_and_at_the_end_of_a_long_
     toxic = [f"bako lina {spelling} kebi." for spelling in spellings] + [prose(7, 3000) + " dunderfrump"]
     results = applied(spark, classifier.assess, [*toxic, prose(8, 3000), "bako lina worth kebi.", None, "?!"])
     assert [max(result.margins, default=-1) > 0 for result in results] == [True] * 6 + [False] * 4
-    assert [result.score >= 0.5 for result in results[:5] + results[6:]] == [True] * 5 + [False] * 4
+    assert [result.score >= 0.5 for result in results] == [True] * 6 + [False] * 4
 
 
 def test_languages_of_held_out_documents_are_right_and_calibrated(spark, small_dir):
