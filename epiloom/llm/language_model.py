@@ -288,8 +288,13 @@ def train_language_model(
             yield _write_shard(pa.Table.from_batches(batches), order, folder)
 
         deal = partial(_deal_nodes, edges=edges, discount=discount, unseen=unseen, bounds=shard_bounds)
-        written = counts.mapInArrow(deal, "shard long, rows binary").groupBy("shard")
-        paths = dict(written.applyInArrow(write_shard, "shard long, path string").collect())
+        (
+            counts.mapInArrow(deal, "shard long, rows binary")
+            .groupBy("shard")
+            .applyInArrow(write_shard, "shard long, path string")
+            .write.parquet(f"{scratch}/paths")
+        )
+        paths = dict(spark.read.parquet(f"{scratch}/paths").collect())
 
     shards = [{"shard": n, "bound": bound, "path": paths.get(n)} for n, bound in enumerate(shard_bounds.tolist())]
     totals = [{"train_tokens": train_tokens, "unseen_probability": unseen}]
