@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.primitives.skew import running_totals, salted_join
-from epiloom.runtime import shared_folder, spread
+from epiloom.primitives.skew import hot_keys, running_totals, salted_join
+from epiloom.runtime import ROWS_PER_TASK, shared_folder, spread
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,9 +34,9 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often and when training sees each document.
 
-    Returns one row per distinct ``(doc_id, source, text)``, with ``text_hash``, the number of its ``repeats`` in the
-    input, its ``size`` in words, its source's ``source_size`` and ``target``, the words ``taken`` of it, and the
-    training ``positions`` of its copies. A repeated row counts once.
+    Returns one row per input row, with ``doc_id``, ``source``, ``text_hash``, its ``size`` in words, its source's
+    ``source_size`` and ``target``, the words ``taken`` of it, and the training ``positions`` of its copies. Each
+    repeat of a row is a document of its own, and the repeats are read one after the other.
 
     The mix holds ``share`` of all words, divided by the areas under the ``schedules (source, schedule)``. No source
     is read more than ``max_epochs`` times; what it cannot give is shared among the others by weight. A source is
@@ -57,9 +57,9 @@ def plan_mix(
             F.xxhash64(text).alias("text_hash"),
             F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
         )
-        .groupBy("doc_id", "source_key", "text_hash", "size")
-        .agg(F.count("*").alias("repeats"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
+        # This only orders rows that are equal in all else, so the result does not depend on the partitioning.
+        .withColumn("serial", F.monotonically_increasing_id())
         .checkpoint()
     )
 
@@ -77,8 +77,8 @@ def plan_mix(
     supply = F.col("source_size").cast("double") * max_epochs
     target = F.when(F.col("weight") > 0, F.least(F.col("weight") * level, supply)).otherwise(0.0)
 
-    queued = running_totals(sized, ["source_key"], ["draw", "doc_id", "text_hash"], ["size"])
-    placed = salted_join(queued, sources.withColumn("target", target), ["source_key"], ["draw"])
+    queued = running_totals(sized, ["source_key"], ["draw", "doc_id", "text_hash", "serial"], ["size"])
+    placed = salted_join(queued, sources.withColumn("target", target), ["source_key"], ["serial"])
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(max_epochs - 1)),
         lambda epoch: epoch * F.col("source_size") + F.col("size_so_far") - size / 2,
@@ -89,7 +89,6 @@ def plan_mix(
         "doc_id",
         "source_key.source",
         "text_hash",
-        "repeats",
         "size",
         "source_size",
         "target",
@@ -152,15 +151,17 @@ def mix_documents(documents: DataFrame, schedules: DataFrame, **options: float)
         plan_mix(documents, schedules, **options)
         .where(F.col("taken") > 0)
         .select(F.struct("doc_id", "source", "text_hash").alias("key"), "positions")
+        .checkpoint()
     )
-    return (
-        documents.select(F.struct("doc_id", "source", text_hash).alias("key"), F.struct("*").alias("row"))
-        .dropDuplicates(["key"])
-        .join(taken, "key")
-        .select("key", "row", F.explode("positions").alias("position"))
-        .orderBy("position", "key")
-        .select("row.*")
-    )
+    key = F.struct("doc_id", "source", text_hash)
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # Salting moves the texts a second time, which pays only if some row has more repeats than a task should hold.
+    if hot_keys(taken, ["key"], ROWS_PER_TASK).isEmpty():
+        joined = taken.join(rows, "key")
+    else:
+        joined = salted_join(taken, rows, ["key"], ["positions"], rows_per_task=ROWS_PER_TASK)
+    copies = joined.select("key", "row", F.explode("positions").alias("position"))
+    return copies.orderBy("position", "key").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

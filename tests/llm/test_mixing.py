@@ -59,15 +59,29 @@ def test_positions_invert_the_schedules_and_order_the_stream(spark):
     assert [row.doc_id for row in mix_documents(documents, schedules).collect()] == [doc_id for _, doc_id in in_order]
 
 
-def test_odd_rows_count_once_and_keep_their_columns(odd_documents, odd_rows):
+def test_odd_rows_all_count_and_keep_their_columns(odd_documents, odd_rows):
     schedules = rotate_schedules(odd_documents)
     plan = plan_mix(odd_documents, schedules).collect()
-    assert_follows_the_standard_weights(plan, [row[1] for row in set(odd_rows)])
+    assert_follows_the_standard_weights(plan, [row[1] for row in odd_rows])
     mixed = mix_documents(odd_documents, schedules).toArrow()
     assert mixed.column_names == odd_documents.columns
     assert sum(len(plain.words_of(text)) for text in mixed["text"].to_pylist()) == sum(row.taken for row in plan)
 
 
+def test_a_row_that_fills_a_third_of_the_table_counts_every_time(spark, monkeypatch):
+    rows = [(n, "w " * (1 + n % 5), "en", "ab"[n % 2]) for n in range(60)] + [(99, "said again", "en", "a")] * 30
+    documents = table_of(spark, DOCUMENTS, rows)
+    schedules = rotate_schedules(documents)
+    plan = plan_mix(documents, schedules).collect()
+    assert_follows_the_standard_weights(plan, [row[1] for row in rows])
+
+    monkeypatch.setattr("epiloom.llm.mixing.ROWS_PER_TASK", 2)
+    assert sum(row.doc_id == 99 and row.taken > 0 for row in plan) > 2
+    in_order = sorted((at, row.doc_id) for row in plan for at in row.positions)
+    mixed = mix_documents(documents.repartition(5), schedules).collect()
+    assert [row.doc_id for row in mixed] == [doc_id for _, doc_id in in_order]
+
+
 def test_no_documents_give_an_empty_mix(no_documents):
     assert mix_documents(no_documents, rotate_schedules(no_documents)).count() == 0
 
