@@ -30,8 +30,8 @@ from epiloom.plans.weekly_refresh import (
 from epiloom.queries.catalog import QUERIES
 from epiloom.runtime import build_session
 from epiloom.settings import DEFAULT_SETTINGS, Settings, load_settings
-from epiloom.sources.storage import exists, write_table
-from epiloom.sources.tables import read_feed, read_table, read_tables, table_path
+from epiloom.sources.storage import exists
+from epiloom.sources.tables import read_feed, read_table
 from epiloom.streaming.cases import start_case_counts
 from epiloom.streaming.scores import start_alert_crossings, start_current_risk
 from epiloom.streaming.stations import start_station_quality
@@ -116,7 +116,9 @@ def _features(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def _matrix(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Build, store and validate the table of all features, with hot spots and the risk index."""
-    run_feature_matrix(*read_tables(spark, args.data, "district_weeks", "districts"), args.output, settings)
+    panel = read_table(spark, args.data, "district_weeks")
+    districts = read_table(spark, args.data, "districts")
+    run_feature_matrix(panel, districts, args.output, settings)
 
 
 def _feature_week(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -126,7 +128,8 @@ def _feature_week(spark: SparkSession, args: Namespace, settings: Settings) -> N
 
 def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Tune, evaluate and save an ensemble for each disease and horizon."""
-    panel, districts = read_tables(spark, args.data, "district_weeks", "districts")
+    panel = read_table(spark, args.data, "district_weeks")
+    districts = read_table(spark, args.data, "districts")
     budget, plans = QUICK_BUDGET if args.quick else settings.budget, {}
     for disease, horizon in product(args.diseases or settings.diseases, args.horizons or settings.horizons_weeks):
         plan = TrainingPlan(
@@ -147,7 +150,7 @@ def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def _boundaries(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """The districts, if the data folder has them. Only models that look at neighbours cannot do without."""
-    return read_table(spark, args.data, "districts") if exists(spark, table_path(args.data, "districts")) else None
+    return read_table(spark, args.data, "districts") if exists(spark, f"{args.data}/districts.parquet") else None
 
 
 def _train_forecast(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -174,7 +177,8 @@ def _weekly(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def _audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Store every score of the saved four-week models with its inputs, and answer the audit requests from them."""
-    panel, requests = read_tables(spark, args.data, "district_weeks", "api_requests")
+    panel = read_table(spark, args.data, "district_weeks")
+    requests = read_table(spark, args.data, "api_requests")
     saved = load_models(spark, model_dir(args.models_dir, args.disease, PUBLISHED_HORIZON_WEEKS))
     folder = f"{args.output}/{args.disease}"
     store_auditable_scores(panel, _boundaries(spark, args), saved, f"{folder}/scores", settings)
@@ -183,28 +187,32 @@ def _audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run the weekly job with saved models: features, validation, scores and alerts."""
-    panel, published = read_tables(spark, args.data, "district_weeks", "risk_scores")
+    panel = read_table(spark, args.data, "district_weeks")
+    published = read_table(spark, args.data, "risk_scores")
     chosen = args.diseases or settings.diseases, args.horizons or settings.horizons_weeks
     refresh_week(panel, published, args.models_dir, args.output, args.week, *chosen, settings, _boundaries(spark, args))
 
 
 def _score(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Add one week's scores of the saved models, with their drivers, to the feed of published scores."""
-    panel, published = read_tables(spark, args.data, "district_weeks", "risk_scores")
+    panel = read_table(spark, args.data, "district_weeks")
+    published = read_table(spark, args.data, "risk_scores")
     chosen = args.week, datetime.now(UTC), args.diseases or settings.diseases, settings, _boundaries(spark, args)
     publish_explained_scores(panel, published, args.models_dir, args.output, *chosen)
 
 
 def _publish(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Store the current scores and the alerts of one week, or of all."""
-    feed, districts = read_tables(spark, args.data, "risk_scores", "districts")
+    feed = read_table(spark, args.data, "risk_scores")
+    districts = read_table(spark, args.data, "districts")
     publish_scores(feed, f"{args.output}/risk", args.week, settings.alert_thresholds)
     publish_alerts(feed, districts, f"{args.output}/alerts", args.week, settings.alert_thresholds)
 
 
 def _map(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Export one week's risk map as GeoJSON or as a raster."""
-    feed, districts = read_tables(spark, args.data, "risk_scores", "districts")
+    feed = read_table(spark, args.data, "risk_scores")
+    districts = read_table(spark, args.data, "districts")
     chosen = args.output, args.week, args.model_version, datetime.now(UTC), args.disease, args.min_risk
     if args.format == "grid":
         export_risk_grid(feed, districts, *chosen, settings.grid)
@@ -230,7 +238,8 @@ def _follow(spark: SparkSession, args: Namespace, settings: Settings) -> None:
         case _:
             if not args.data:
                 raise ValueError(f"{args.stream} needs --data for the raster headers and the districts")
-            headers, districts = read_tables(spark, args.data, "rasters", "districts")
+            headers = read_table(spark, args.data, "rasters")
+            districts = read_table(spark, args.data, "districts")
             stream = start_zonal_statistics(feed, headers, districts, args.output, args.every)
     stream.awaitTermination()
 
@@ -239,7 +248,7 @@ def _query(spark: SparkSession, args: Namespace, _: Settings) -> None:
     """Run a ready-made query with its defaults, and show its first rows or write all of them to NAME.parquet."""
     result = QUERIES[args.name](spark, args.data)
     if args.output:
-        write_table(result, table_path(args.output, args.name))
+        result.write.mode("overwrite").parquet(f"{args.output}/{args.name}.parquet")
     else:
         result.show()
 

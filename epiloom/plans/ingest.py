@@ -15,8 +15,8 @@ from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise, new_work_folder, run_concurrently
 from epiloom.sources.geojson import check_features, read_features, usable_features, write_polygons
 from epiloom.sources.keyed_table import IDS_PER_BUCKET, KeyedTable
-from epiloom.sources.storage import empty_table, replace_where, store, write_table
-from epiloom.sources.tables import SCHEMAS, read_table, table_path
+from epiloom.sources.storage import empty_table, replace_where, store
+from epiloom.sources.tables import SCHEMAS, read_table
 
 _RASTER_SOURCES = ("rasters", "raster_tiles")
 
@@ -72,7 +72,7 @@ def land_sources(
             rows = rows.where(F.col("domain") == domain)
         if source == "raster_tiles":
             rows = rows.drop("domain")
-        landed = replace_where(rows, table_path(f"{raw_dir}/{domain}", source), [WEEK], in_range).where(in_range)
+        landed = replace_where(rows, f"{raw_dir}/{domain}/{source}.parquet", [WEEK], in_range).where(in_range)
         return landed.select(F.lit(domain).alias("domain"), F.lit(source).alias("source"), WEEK, "data_date")
 
     nothing = empty_table(spark, f"domain string, source string, {WEEK} date, data_date date")
@@ -113,8 +113,10 @@ def merge_case_reports(delivery: DataFrame, folder: str) -> None:
 def load_map_features(raw: DataFrame, folder: str) -> DataFrame:
     """Write the sound features to ``geometries`` and the others to ``quarantine``; return all with their status."""
     checked = materialise(check_features(raw))
-    write_table(usable_features(checked), f"{folder}/geometries", ["layer"])
-    write_table(checked.where(F.col("status") != "ok").select(*raw.columns, "status"), f"{folder}/quarantine")
+    by_layer = usable_features(checked).hint("rebalance", "layer").write.partitionBy("layer")
+    by_layer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{folder}/geometries")
+    rejected = checked.where(F.col("status") != "ok").select(*raw.columns, "status")
+    rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
     return checked
 
 

@@ -14,7 +14,6 @@ from epiloom.operators.risk import current_scores, map_layer, raised_alerts
 from epiloom.runtime import materialise
 from epiloom.sources.geojson import feature_text, write_feature_lines
 from epiloom.sources.storage import replace_week, replace_where, small_table, store
-from epiloom.sources.tables import table_path
 
 
 def publish_scores(
@@ -76,8 +75,8 @@ def export_risk_grid(
     layer = map_layer(current_scores(feed), districts, week, disease, min_risk)
     header, tiles = paint_districts(layer, "risk_score", grid.srid, grid.cell_size)
     described = header.withColumns({"variable": F.lit(f"{disease}_risk"), "obs_date": F.lit(parse_week(week))})
-    stored_tiles = store(tiles, table_path(map_dir, "raster_tiles"))
-    stored_header = store(described, table_path(map_dir, "rasters"))
+    stored_tiles = store(tiles, f"{map_dir}/raster_tiles.parquet")
+    stored_header = store(described, f"{map_dir}/rasters.parquet")
     _write_metadata(feed.sparkSession, map_dir, week, disease, model_version, generated_at)
     return stored_header, stored_tiles
 

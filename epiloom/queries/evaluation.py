@@ -15,7 +15,7 @@ from epiloom.operators.metrics import (
 )
 from epiloom.operators.risk import current_scores
 from epiloom.operators.targets import cases_ahead, outbreaks_ahead
-from epiloom.sources.tables import read_table, read_tables
+from epiloom.sources.tables import read_table
 
 
 def _panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def _panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, panel = read_tables(spark, data_dir, "risk_scores", "district_weeks")
+    feed = read_table(spark, data_dir, "risk_scores")
+    panel = read_table(spark, data_dir, "district_weeks")
     return scored_samples(current_scores(feed), panel)
 
 
@@ -104,7 +105,9 @@ def case_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each current forecast is set against the count four rows later. A run that the log does not know has no version.
     """
-    feed, panel, runs = read_tables(spark, data_dir, "risk_scores", "district_weeks", "model_runs")
+    feed = read_table(spark, data_dir, "risk_scores")
+    panel = read_table(spark, data_dir, "district_weeks")
+    runs = read_table(spark, data_dir, "model_runs")
     outcomes = with_outcomes(current_scores(feed), panel)
     errors = absolute_error(outcomes, ["disease", "run_id"], "expected_cases", "actual_cases")
     named = errors.join(runs.select("run_id", "model_version"), "run_id", "left")

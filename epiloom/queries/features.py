@@ -17,7 +17,7 @@ from epiloom.operators.risk import latest_week, riskiest_districts
 from epiloom.operators.risk_index import RAW_SCORES, score_panel, weighted_components
 from epiloom.plans.feature_runs import build_feature_matrix, run_disease_features, update_feature_week
 from epiloom.runtime import new_work_folder
-from epiloom.sources.tables import read_table, read_tables, table_path
+from epiloom.sources.tables import read_table
 
 
 def _added_by(add: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def top_risk_districts(spark: SparkSession, data_dir: str, count: int = 10) -> D
     They are numbered from 1, with name, region and alert level. There is no minimum risk, so the list says where to
     look first even in a quiet week.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     return riskiest_districts(score_panel(panel), districts, latest_week(panel), count)
 
 
@@ -111,7 +112,9 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the table to explore or to train further models on. A code without a boundary keeps its rows, with null
     hot-spot columns.
     """
-    return build_feature_matrix(*read_tables(spark, data_dir, "district_weeks", "districts"))
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
+    return build_feature_matrix(panel, districts)
 
 
 def single_disease_feature_run(spark: SparkSession, data_dir: str, disease: str = "dengue") -> DataFrame:
@@ -121,7 +124,7 @@ def single_disease_feature_run(spark: SparkSession, data_dir: str, disease: str
     alone.
     """
     output_dir = new_work_folder(spark, "features")
-    return run_disease_features(spark, table_path(data_dir, "district_weeks"), output_dir, disease)
+    return run_disease_features(spark, f"{data_dir}/district_weeks.parquet", output_dir, disease)
 
 
 def feature_week_update(

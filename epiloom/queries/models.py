@@ -51,7 +51,7 @@ from epiloom.queries.ingest import FIRST_WEEK
 from epiloom.runtime import materialise, new_work_folder
 from epiloom.sources.geojson import check_features, usable_features
 from epiloom.sources.storage import small_table, work_table
-from epiloom.sources.tables import read_table, read_tables
+from epiloom.sources.tables import read_table
 
 # A search for its own sake tries trees of every depth. Where scoring is the point, two candidates compete.
 QUICK_SEARCH = replace(QUICK_BUDGET, depths=FULL_BUDGET.depths)
@@ -86,7 +86,9 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = Q
     highest mean.
     """
     plan = TrainingPlan(budget=budget)
-    samples = labelled_samples(*read_tables(spark, data_dir, "district_weeks", "districts"), plan)
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
+    samples = labelled_samples(panel, districts, plan)
     search = search_settings(plan.training_set(samples), budget.draw_settings())
     records = [
         {
@@ -107,7 +109,8 @@ def train_outbreak_ensemble(spark: SparkSession, data_dir: str, budget: Budget =
     One row per labelled week of a known district, scored by the tuned model that did not see its fold. The job also
     calibrates and saves both models, writes the feature importances and logs the run.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     trained = train_ensemble(panel, districts, new_work_folder(spark, "models"), TrainingPlan(budget=budget))
     return trained.out_of_fold.select(
         *PANEL_KEY, "fold", F.col("label").alias("outbreak_label"), F.col("score").alias("oof_probability")
@@ -126,7 +129,8 @@ def train_on_feature_matrix(
     ``risk_score``, and the three features that move the tuned model's margin the most. By default the models see
     all 45 engineered features: climate, satellite, case history, land use and the neighbours' cases.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     models_dir, plan = new_work_folder(spark, "models"), TrainingPlan(features=features, budget=budget, warm_up_rows=1)
     trained = train_ensemble(panel, districts, models_dir, plan)
     saved = load_models(spark, model_dir(models_dir, plan.disease, plan.horizon)).models
@@ -154,7 +158,8 @@ def train_under_gap_policy(
     One row per sample: a week of a known district whose count is known or was filled, and whose target is
     plausible. Weeks inside a long gap of the counts reach no fit.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     history = [name for name in ENGINEERED_FEATURES if name.startswith(f"{disease}_")]
     features = [*model_features(disease), *history, "population"]
     plan = TrainingPlan(disease, target_column, features=features, budget=budget, gap_policy=True)
@@ -174,7 +179,8 @@ def train_case_ensemble(spark: SparkSession, data_dir: str, budget: Budget = QUI
     One row per week of a known district whose count four rows later is plausible, predicted by the tuned model that
     did not see its fold.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     plan = TrainingPlan(target="cases_t4", budget=budget)
     return train_ensemble(panel, districts, new_work_folder(spark, "models"), plan).out_of_fold.select(
         *PANEL_KEY, "fold", F.col("label").alias("cases_t4"), F.col("score").alias("oof_prediction")
@@ -186,7 +192,8 @@ def train_all_models(spark: SparkSession, data_dir: str, settings: TreeSettings
 
     One row per model. Side by side they show which diseases can be foreseen, and how far ahead.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     runs = train_classifier_grid(panel, districts, new_work_folder(spark, "models"), settings)
     return runs.select("disease", "horizon_weeks", "n_samples", "n_positive", "oof_auc_roc", "oof_auc_pr", "oof_brier")
 
@@ -218,7 +225,8 @@ def weekly_refresh(
     One row per district, disease and horizon. At four weeks, ``new_alert`` says that the level is above the one
     published for the week before.
     """
-    panel, published = read_tables(spark, data_dir, "district_weeks", "risk_scores")
+    panel = read_table(spark, data_dir, "district_weeks")
+    published = read_table(spark, data_dir, "risk_scores")
     folder = new_work_folder(spark, "weekly-refresh")
     train_scoring_pairs(history_until(panel, week), f"{folder}/models", diseases, horizons, budget)
     return refresh_week(panel, published, f"{folder}/models", folder, week, diseases, horizons)
@@ -236,7 +244,8 @@ def weekly_run_from_sources(
     One row per district and horizon, with the score, its alert and some of the features that were built for it.
     Only what had landed by 06:00 on the following Monday is used.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     folder, features = new_work_folder(spark, "weekly-run"), [*model_features("dengue"), "dengue_cases_spatial_lag"]
     models_dir = f"{folder}/models"
     train_scoring_pairs(history_until(panel, week), models_dir, ["dengue"], horizons, budget, features, districts)
@@ -255,7 +264,9 @@ def prediction_audit(spark: SparkSession, data_dir: str, budget: Budget = QUICK_
     One row per request, with the 45 values that the model was given for the latest week up to its date, the score
     that was stored, and the score that the saved models give for those values again.
     """
-    panel, districts, requests = read_tables(spark, data_dir, "district_weeks", "districts", "api_requests")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
+    requests = read_table(spark, data_dir, "api_requests")
     folder = new_work_folder(spark, "audit")
     plan = TrainingPlan(features=ENGINEERED_FEATURES, budget=budget, warm_up_rows=1)
     train_ensemble(panel, districts, f"{folder}/models", plan)
@@ -268,7 +279,9 @@ def explained_risk_scores(
     spark: SparkSession, data_dir: str, week: str = "2024-W10", disease: str = "dengue", budget: Budget = QUICK_SCORING
 ) -> DataFrame:
     """Train on the history up to a week, publish that week to a new feed, and list its scores with their drivers."""
-    panel, published, districts = read_tables(spark, data_dir, "district_weeks", "risk_scores", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    published = read_table(spark, data_dir, "risk_scores")
+    districts = read_table(spark, data_dir, "districts")
     folder, now = new_work_folder(spark, "explained-scores"), datetime.now(UTC)
     history, models_dir = history_until(panel, week), f"{folder}/models"
     features = [*model_features(disease), f"{disease}_cases_spatial_lag"]
@@ -327,7 +340,8 @@ def district_forecast(
     One row per district and week after its latest one. The 80% and 95% intervals come from the errors on held-out
     rows.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     rows = work_table(add_features(panel, model_features(disease)))
     forecaster = fit_forecaster(rows, disease, horizon, settings)
     origins = latest_per_key(rows.select(*PANEL_KEY, *forecaster.features), [DISTRICT], WEEK)
@@ -359,7 +373,9 @@ def forecast_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per request and week ahead, from the newest forecast in ``stored_forecasts``. No model is fitted or run.
     """
-    requests, forecasts, districts = read_tables(spark, data_dir, "api_requests", "stored_forecasts", "districts")
+    requests = read_table(spark, data_dir, "api_requests")
+    forecasts = read_table(spark, data_dir, "stored_forecasts")
+    districts = read_table(spark, data_dir, "districts")
     named = districts.select(DISTRICT, "district_name").join(forecasts, DISTRICT)
     return answer_forecast_requests(requests, named)
 
@@ -376,7 +392,8 @@ def stacked_risk_model(
     One row per week of a known district and horizon. The base scores come from models that have not seen the
     district's fold. The blend is fitted on the other folds' base scores, so it is not quite as independent.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     return stack_models(panel, districts, disease, settings, forest_trees=forest_trees)
 
 
@@ -399,7 +416,9 @@ def geographically_weighted_regression(spark: SparkSession, data_dir: str, disea
     One row per district, from a regression that weighs its 30 nearest districts by distance. Mapping an effect
     shows where that factor matters.
     """
-    return fit_local_regressions(*read_tables(spark, data_dir, "district_weeks", "districts"), disease)
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
+    return fit_local_regressions(panel, districts, disease)
 
 
 def vector_habitat_suitability(spark: SparkSession, data_dir: str, settings: TreeSettings = HABITAT_TREES) -> DataFrame:
@@ -408,7 +427,9 @@ def vector_habitat_suitability(spark: SparkSession, data_dir: str, settings: Tre
     It is learnt from where vectors were sighted, and from the weather, vegetation, height and land cover there.
     Scores rank the cells; they are not chances.
     """
-    headers, tiles, districts = read_tables(spark, data_dir, "rasters", "raster_tiles", "districts")
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
     raw = read_table(spark, data_dir, "map_features")
     cells = habitat_cells(headers, tiles, districts, usable_features(check_features(raw)))
     return map_suitability(cells, districts, settings)

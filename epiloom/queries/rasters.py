@@ -17,9 +17,7 @@ from epiloom.operators.raster.zonal import class_shares, median_terrain, summari
 from epiloom.plans.panel_build import warp_current_issues
 from epiloom.plans.raster_etl import run_raster_etl, warp_pending
 from epiloom.runtime import materialise, new_work_folder
-from epiloom.sources.tables import read_tables
-
-_RASTERS = ("rasters", "raster_tiles")
+from epiloom.sources.tables import read_table
 
 
 def raster_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +26,9 @@ def raster_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per raster, band and cell, in the raster's own coordinate system. An empty cell has a null value. This
     is the form in which to join or inspect rasters with plain SQL.
     """
-    return georeferenced_cells(*read_tables(spark, data_dir, *_RASTERS))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    return georeferenced_cells(headers, tiles)
 
 
 def zonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,10 @@ def zonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per raster and district that holds a cell centre of its grid, for band 1. A district whose cells are all
     empty or absent has a count of 0, which tells it from one that the raster does not reach.
     """
-    return summarise_zones(*read_tables(spark, data_dir, *_RASTERS, "districts"))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
+    return summarise_zones(headers, tiles, districts)
 
 
 def zonal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,10 @@ def zonal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per raster and district with a valid cell of band 1. The percentiles are exact for districts of any
     size.
     """
-    return zone_distributions(*read_tables(spark, data_dir, *_RASTERS, "districts"))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
+    return zone_distributions(headers, tiles, districts)
 
 
 def land_cover_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +60,10 @@ def land_cover_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are shares of the district's valid cells. Water and other land make up the rest.
     """
-    return class_shares(*read_tables(spark, data_dir, *_RASTERS, "districts"))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
+    return class_shares(headers, tiles, districts)
 
 
 def terrain_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +72,10 @@ def terrain_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per district, over all elevation mosaics. Slope is in degrees, from the four side neighbours of each
     cell.
     """
-    return median_terrain(*read_tables(spark, data_dir, *_RASTERS, "districts"))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
+    return median_terrain(headers, tiles, districts)
 
 
 def cloud_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +84,17 @@ def cloud_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stored cell. Cloud over more than half of a cell hides the ground, so such a cell takes the value of
     the newest composite that covers its day, or is null if there is none.
     """
-    return replace_cloudy_cells(*read_tables(spark, data_dir, *_RASTERS))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    return replace_cloudy_cells(headers, tiles)
 
 
 def weekly_vegetation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's vegetation index: each district's weekly mean of the scenes after ``cloud_fallback``."""
-    return weekly_vegetation_index(*read_tables(spark, data_dir, *_RASTERS, "districts"))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
+    return weekly_vegetation_index(headers, tiles, districts)
 
 
 def reproject_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +103,9 @@ def reproject_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per raster, band and target cell. Sources of any resolution become comparable this way. For classes, use
     ``reproject_land_cover``.
     """
-    warped = warp_pending(*read_tables(spark, data_dir, *_RASTERS), new_work_folder(spark, "warped"))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    warped = warp_pending(headers, tiles, new_work_folder(spark, "warped"))
     return _valid_cells(warped.headers(), warped.tiles())
 
 
@@ -95,7 +114,8 @@ def reproject_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Taking the nearest cell never blends two class codes into a third.
     """
-    headers, tiles = read_tables(spark, data_dir, *_RASTERS)
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
     mosaics, warp = headers.where(F.col("variable") == "land_cover"), Warp(resampling="nearest")
     warped_tiles = warp_tiles(mosaics, tiles.where(F.col("band") == 1), warp)
     return _valid_cells(warp_headers(mosaics, warp), warped_tiles).drop("band")
@@ -117,7 +137,9 @@ def raster_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per district, variable and week. A reissued scene replaces the earlier one, and a district that spans
     several scenes pools their cells. Rain is summed over the ``days`` that have a value.
     """
-    headers, tiles, districts = read_tables(spark, data_dir, *_RASTERS, "districts")
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
     daily = current_issues(headers.where(F.col("variable").isin(*DAILY_VARIABLES) & F.col("obs_date").isNotNull()))
     warped_tiles = warp_tiles(daily, tiles.where(F.col("band") == 1))
     return weekly_district_series(materialise(warp_headers(daily)), warped_tiles, districts)
@@ -129,7 +151,9 @@ def weekly_surface_water(spark: SparkSession, data_dir: str) -> DataFrame:
     The monthly scenes are warped to the 1 km grid, and a reissue replaces the earlier scene even if it is empty.
     ``observed_cells`` says how much of the district the clouds left to measure.
     """
-    headers, tiles, districts = read_tables(spark, data_dir, "water_rasters", "water_tiles", "districts")
+    headers = read_table(spark, data_dir, "water_rasters")
+    tiles = read_table(spark, data_dir, "water_tiles")
+    districts = read_table(spark, data_dir, "districts")
     return weekly_water_area(*warp_current_issues(headers, tiles, new_work_folder(spark, "warped-water")), districts)
 
 

@@ -23,7 +23,7 @@ from epiloom.operators.risk import (
 from epiloom.operators.risk_index import score_panel
 from epiloom.plans.publishing import export_risk_grid, export_risk_map, publish_alerts
 from epiloom.runtime import new_work_folder
-from epiloom.sources.tables import read_table, read_tables
+from epiloom.sources.tables import read_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
+    feed = read_table(spark, data_dir, "risk_scores")
+    districts = read_table(spark, data_dir, "districts")
     return current_alerts(current_scores(feed), districts, latest_week(feed))
 
 
@@ -83,7 +84,8 @@ def generate_alerts(spark: SparkSession, data_dir: str, week: str | None = None)
 
     A district that stays at its level or falls raises nothing, so that nobody is told the same thing every week.
     """
-    feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
+    feed = read_table(spark, data_dir, "risk_scores")
+    districts = read_table(spark, data_dir, "districts")
     return publish_alerts(feed, districts, new_work_folder(spark, "alerts"), week)
 
 
@@ -95,7 +97,8 @@ def risk_map(
     One row per known district whose current score is at least ``min_risk``. A week that does not exist, or an
     unknown disease, is an error.
     """
-    feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
+    feed = read_table(spark, data_dir, "risk_scores")
+    districts = read_table(spark, data_dir, "districts")
     folder = new_work_folder(spark, "risk-map")
     return export_risk_map(feed, districts, folder, week, f"v{__version__}", datetime.now(UTC), disease, min_risk)
 
@@ -104,7 +107,8 @@ def risk_map_grid(
     spark: SparkSession, data_dir: str, week: str = "2024-W10", disease: str = "dengue", min_risk: float = 0.0
 ) -> DataFrame:
     """One week's risk map as a 1 km raster: each scored cell's centre and score, read back from the exported tiles."""
-    feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
+    feed = read_table(spark, data_dir, "risk_scores")
+    districts = read_table(spark, data_dir, "districts")
     folder, version = new_work_folder(spark, "risk-grid"), f"v{__version__}"
     header, tiles = export_risk_grid(feed, districts, folder, week, version, datetime.now(UTC), disease, min_risk)
     cells = georeferenced_cells(header, tiles, resent=False).withColumnRenamed("value", "risk_score")
@@ -117,7 +121,9 @@ def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     The active model is the most recently trained four-week classifier that finished, whatever its version or
     quality.
     """
-    return active_models(*read_tables(spark, data_dir, "model_runs", "risk_scores"))
+    runs = read_table(spark, data_dir, "model_runs")
+    feed = read_table(spark, data_dir, "risk_scores")
+    return active_models(runs, feed)
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,5 +158,6 @@ def feature_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per request, from the latest week that began on or before its date. A request that matches nothing keeps
     its row, with nulls.
     """
-    requests, panel = read_tables(spark, data_dir, "api_requests", "district_weeks")
+    requests = read_table(spark, data_dir, "api_requests")
+    panel = read_table(spark, data_dir, "district_weeks")
     return answer_feature_requests(requests, score_panel(panel, AUDIT_FEATURES), [*AUDIT_FEATURES, "risk_index"])

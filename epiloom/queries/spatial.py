@@ -11,7 +11,7 @@ from epiloom.operators.spatial.hotspots import add_local_moran, add_spatial_lags
 from epiloom.operators.spatial.nearest import nearest_post, nearest_water
 from epiloom.plans.panel_build import describe_districts
 from epiloom.sources.geojson import check_features, usable_features
-from epiloom.sources.tables import read_table, read_tables
+from epiloom.sources.tables import read_table
 
 
 def queen_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def spatial_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per panel row of a known district. A neighbour that did not report counts as 0 cases, and an island gets
     0.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     cases = list(CASE_COLUMNS.values())
     return add_spatial_lags(panel.select(*PANEL_KEY, *cases), districts, cases).dropna(subset="neighbours").drop(*cases)
 
@@ -47,7 +48,8 @@ def local_moran(spark: SparkSession, data_dir: str, column: str = "dengue_cases"
     One row per panel row of a known district. Quadrant 1 is high among high and 3 low among low; 2 and 4 are a low
     and a high district unlike their neighbours.
     """
-    panel, districts = read_tables(spark, data_dir, "district_weeks", "districts")
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
     hotspots = add_local_moran(panel.select(*PANEL_KEY, column), districts, column)
     return hotspots.dropna(subset="neighbours").drop(column, "neighbours")
 
@@ -58,7 +60,9 @@ def moran_significance(spark: SparkSession, data_dir: str, column: str = "dengue
     One row per panel row of a known district, with a pseudo p-value that is significant below 0.05. The draws are
     seeded, so every run agrees.
     """
-    return moran_permutation_test(*read_tables(spark, data_dir, "district_weeks", "districts"), column)
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
+    return moran_permutation_test(panel, districts, column)
 
 
 def cells_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,8 @@ def cells_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _districts_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    districts, raw = read_tables(spark, data_dir, "districts", "map_features")
+    districts = read_table(spark, data_dir, "districts")
+    raw = read_table(spark, data_dir, "map_features")
     return districts, usable_features(check_features(raw))
 
 
@@ -94,7 +99,11 @@ def nearest_water_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's median elevation and slope, and its distances to the nearest health post and water."""
-    return describe_districts(*read_tables(spark, data_dir, "rasters", "raster_tiles", "districts", "map_features"))
+    headers = read_table(spark, data_dir, "rasters")
+    tiles = read_table(spark, data_dir, "raster_tiles")
+    districts = read_table(spark, data_dir, "districts")
+    map_features = read_table(spark, data_dir, "map_features")
+    return describe_districts(headers, tiles, districts, map_features)
 
 
 def alert_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +112,6 @@ def alert_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per district at warning level or above. Its area is all such districts that a chain of touching ones
     leads to, and is named by its lowest code. A response can then be planned per area.
     """
-    feed, districts = read_tables(spark, data_dir, "risk_scores", "districts")
+    feed = read_table(spark, data_dir, "risk_scores")
+    districts = read_table(spark, data_dir, "districts")
     return cluster_alerts(current_scores(feed), districts)

@@ -14,6 +14,8 @@ from epiloom.runtime import materialise, new_work_folder
 # How Spark names the folder of a null partition value, and the file that it adds last to a finished folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SUCCESS_MARKER = "_SUCCESS"
+# The writer option that asks for that file, which some clusters turn off.
+MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Matches the names that Spark reads as data.
 VISIBLE = "[^_.]*"
 
@@ -53,7 +55,7 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Stands in for a table that has not been written yet. Spark drops joins with it from the plan."""
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
@@ -63,22 +65,16 @@ def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) ->
     return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a whole table in place of an earlier one."""
-    _overwrite(rows, folder, partition_by, "static")
-
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a whole table in place of an earlier one, and return it as stored, with its columns in their order.
 
-def read_like(rows: DataFrame, folder: str) -> DataFrame:
-    """Read a stored table that has the columns of ``rows``, in their order, even if it is empty."""
+    Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+    """
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.option(MARK_FINISHED, True).option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a whole table and return it as stored, so that later steps do not compute it again."""
-    write_table(rows, folder, partition_by)
-    return read_like(rows, folder)
-
-
 def work_table(rows: DataFrame) -> DataFrame:
     """Like ``materialise``, for a wide table of which each later step reads only some columns or rows."""
     return store(rows, new_work_folder(rows.sparkSession, "work"))
@@ -91,10 +87,11 @@ def replace_week(rows: DataFrame, folder: str, monday: date) -> DataFrame:
     """
     week = materialise(rows.where(F.col(WEEK) == monday))
     if week.isEmpty():
-        write_table(week.drop(WEEK), f"{folder}/{WEEK}={monday}")
+        week.drop(WEEK).write.mode("overwrite").parquet(f"{folder}/{WEEK}={monday}")
     else:
-        _overwrite(week, folder, [WEEK], "dynamic")
-    return read_like(rows, folder)
+        writer = week.hint("rebalance", WEEK).write.partitionBy(WEEK)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def replace_where(rows: DataFrame, folder: str, partition_by: Sequence[str], replaced: Column) -> DataFrame:
@@ -112,21 +109,16 @@ def replace_where(rows: DataFrame, folder: str, partition_by: Sequence[str], rep
     def partitions_of(table: DataFrame) -> set[str]:
         return {name for (name,) in table.select(*partition_by).distinct().select(partition).collect()}
 
-    stored, rows = read_like(rows, folder), materialise(rows)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    rows = materialise(rows)
     gaining = partitions_of(rows)
     touched = gaining | partitions_of(stored.where(replaced))
     kept = materialise(stored.where(partition.isin(sorted(touched)) & ~replaced.eqNullSafe(True)))
-    _overwrite(rows.unionByName(kept), folder, partition_by, "dynamic")
+    writer = rows.unionByName(kept).hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
     for emptied in touched - gaining - partitions_of(kept):
-        write_table(rows.drop(*partition_by).limit(0), f"{folder}/{emptied}")
-    return read_like(rows, folder)
-
-
-def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> None:
-    # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.option("partitionOverwriteMode", mode).mode("overwrite").parquet(folder)
+        rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{folder}/{emptied}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def _matches(spark: SparkSession, pattern: str) -> Sequence:

@@ -122,24 +122,14 @@ def _has_partitions(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{table}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a source table as it was landed, with copies, revisions and bad values. Its keys must be there."""
-    path = table_path(data_dir, table)
+    path = f"{data_dir}/{table}.parquet"
     if absent := absent_columns(spark, path, KEY_COLUMNS[table]):
         raise ValueError(f"{path} lacks the key columns {', '.join(sorted(absent))}")
     return read_parquet_tree(spark, path, SCHEMAS[table])
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """``read_table`` for several tables, in the given order."""
-    return [read_table(spark, data_dir, table) for table in tables]
-
-
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream, oldest first, as they land under a folder.
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from epiloom.runtime import CHECKPOINT_SETTING, build_session
-from epiloom.sources.tables import SCHEMAS, table_path
+from epiloom.sources.tables import SCHEMAS
 from tests.support import data_dir, run_sql
 
 # The columns that are never null, for the tables that have any others.
@@ -70,5 +70,5 @@ def rough_dir(tiny_dir, tmp_path_factory):
         rows = np.arange(table.num_rows)
         if name in RESENT_TABLES:
             rows = np.concatenate([rows, generator.choice(rows, len(rows) // 10), np.full(len(rows) // 2, 3)])
-        pq.write_table(table.take(generator.permutation(rows)), table_path(folder, name))
+        pq.write_table(table.take(generator.permutation(rows)), f"{folder}/{name}.parquet")
     return folder

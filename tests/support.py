@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epiloom.queries.statements import expand
-from epiloom.sources.tables import SCHEMAS, table_path
+from epiloom.sources.tables import SCHEMAS
 
 NAN = math.nan
 FIRST_MONDAY = date(2023, 1, 2)
@@ -33,7 +33,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     sql = expand(sql)
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            path = table_path(folder, table)
+            path = f"{folder}/{table}.parquet"
             if table in sql and os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE TABLE {table} AS FROM read_parquet('{files}')")

@@ -19,7 +19,7 @@ from epiloom.plans.weekly_refresh import refresh_week
 from epiloom.primitives.revisions import latest_per_key
 from epiloom.queries import features, ingest, models, rasters, risk
 from epiloom.queries.statements import statement
-from epiloom.sources.tables import read_table, read_tables, table_path
+from epiloom.sources.tables import read_table
 from epiloom.sources.warped_rasters import WarpedRasters
 from tests.support import assert_same_rows, files_under, recorded_plans, roc_area, run_sql
 
@@ -42,8 +42,8 @@ def test_landing_again_replaces_only_its_own_days(spark, rough_dir, tmp_path, ru
     listing = land_sources(spark, rough_dir, str(tmp_path), date(2023, 1, 19), date(2023, 3, 1), ["epidemiological"])
     landed = read_table(spark, f"{tmp_path}/*", "case_reports")
     source = read_table(spark, rough_dir, "case_reports")
-    assert_same_rows(landed, source.where("onset_date BETWEEN '2023-01-01' AND '2023-03-01'"))
-    assert listing.agg(F.sum("row_count")).first()[0] == landed.where("onset_date >= '2023-01-19'").count()
+    assert_same_rows(landed, source.where(F.col("onset_date").between("2023-01-01", "2023-03-01")))
+    assert listing.agg(F.sum("row_count")).first()[0] == landed.where(F.col("onset_date") >= "2023-01-19").count()
     assert [path.name for path in tmp_path.iterdir()] == ["epidemiological"]
     with pytest.raises(ValueError, match="after its end"):
         run("ingest --first 2023-02-01 --last 2023-01-01")
@@ -62,14 +62,14 @@ def test_broken_map_features_are_quarantined_with_their_text(spark, rough_dir, r
     sound, quarantined = read("map_features/geometries"), read("map_features/quarantine")
     raw = read_table(spark, rough_dir, "map_features")
     assert_same_rows(quarantined.drop("status"), raw.join(sound, "feature_id", "left_anti"))
-    assert not quarantined.isEmpty() and sound.where("geometry IS NULL").isEmpty()
+    assert not quarantined.isEmpty() and sound.where(F.col("geometry").isNull()).isEmpty()
 
 
 def test_panel_build_replaces_its_output_and_reports_without_stopping(run, read):
     run("panel --first 2023-01-02 --last 2023-06-26")
     run("panel --first 2023-01-02 --last 2023-01-09")
     assert read("panel").select("epi_week_start").distinct().count() == 2
-    assert not read("reports/completeness").where("failed").isEmpty()
+    assert not read("reports/completeness").where(F.col("failed")).isEmpty()
 
 
 def test_integrated_panel_joins_all_sources_and_other_jobs_can_read_it(spark, rough_dir, tmp_path, run, read):
@@ -83,8 +83,9 @@ def test_integrated_panel_joins_all_sources_and_other_jobs_can_read_it(spark, ro
             JOIN {{ district_covariates }} USING (ubigeo)""",
     )
     assert_same_rows(panel.select(*expected.column_names), expected)
-    surface = rasters.raster_weekly_series(spark, rough_dir).where("variable = 'lst_day_c' AND value BETWEEN -5 AND 65")
-    stored = panel.selectExpr("ubigeo", "epi_week_start", "lst_day_c AS value").dropna()
+    series = rasters.raster_weekly_series(spark, rough_dir)
+    surface = series.where((F.col("variable") == "lst_day_c") & F.col("value").between(-5, 65))
+    stored = panel.select("ubigeo", "epi_week_start", F.col("lst_day_c").alias("value")).dropna()
     assert_same_rows(stored, surface.select(*stored.columns))
     water = rasters.weekly_surface_water(spark, rough_dir).where(F.col("epi_week_start") >= ingest.FIRST_WEEK)
     stored = panel.select("ubigeo", "epi_week_start", "surface_water_km2").dropna()
@@ -93,9 +94,10 @@ def test_integrated_panel_joins_all_sources_and_other_jobs_can_read_it(spark, ro
 
 
 def test_warping_resumes_and_redoes_what_a_stopped_run_left(spark, rough_dir, tmp_path):
-    headers, tiles = read_tables(spark, rough_dir, "rasters", "raster_tiles")
+    headers = read_table(spark, rough_dir, "rasters")
+    tiles = read_table(spark, rough_dir, "raster_tiles")
     folder = tmp_path / "resumed"
-    warp_pending(headers.where("variable = 'ndvi'"), tiles, str(folder))
+    warp_pending(headers.where(F.col("variable") == "ndvi"), tiles, str(folder))
     finished = files_under(folder)
     # Unwarped tiles stand in for what a run wrote before it stopped.
     tiles.write.parquet(str(folder / "tiles" / "2"))
@@ -109,7 +111,8 @@ def test_warping_resumes_and_redoes_what_a_stopped_run_left(spark, rough_dir, tm
 
 
 def test_a_run_that_fails_midway_keeps_its_waves_and_scans_only_pending_tiles(spark, tiny_dir, tmp_path, monkeypatch):
-    headers, tiles = read_tables(spark, tiny_dir, "rasters", "raster_tiles")
+    headers = read_table(spark, tiny_dir, "rasters")
+    tiles = read_table(spark, tiny_dir, "raster_tiles")
     cells, add = headers.agg(F.sum(F.col("width") * F.col("height") * F.col("bands"))).first()[0], WarpedRasters.add
 
     def fail_in_the_second_wave(output, *wave):
@@ -125,19 +128,20 @@ def test_a_run_that_fails_midway_keeps_its_waves_and_scans_only_pending_tiles(sp
         resumed = warp_pending(headers, tiles, str(tmp_path)).headers()
     assert finished and finished.items() <= files_under(tmp_path).items()
     assert_same_rows(resumed.select("raster_id"), headers.select("raster_id"))
-    first_pending = resumed.where("run = 2").agg(F.min("raster_id")).first()[0]
+    first_pending = resumed.where(F.col("run") == 2).agg(F.min("raster_id")).first()[0]
     scans = [scan for plan in plans for scan in plan.split("\n\n") if "cells:array" in scan and "PushedFilters" in scan]
     assert scans and all(f"GreaterThanOrEqual(raster_id,{first_pending})" in scan for scan in scans)
 
 
 def test_raster_runs_over_parts_add_up_to_one_run_and_report_their_findings(spark, rough_dir, tmp_path, run, read):
     run("rasters --first 2024-02-28 --last 2024-03-05 --domains climatic landuse")
-    assert read("statistics/districts").where("domain = 'satellite' OR obs_date > '2024-03-05'").isEmpty()
+    not_asked_for = (F.col("domain") == "satellite") | (F.col("obs_date") > "2024-03-05")
+    assert read("statistics/districts").where(not_asked_for).isEmpty()
     run("rasters")
     whole = run_raster_etl(spark, rough_dir, f"{tmp_path}/other-warped", f"{tmp_path}/other-statistics")
     assert_same_rows(read("statistics/districts").select(*whole.columns), whole)
-    undated = read("statistics/reports/completeness").where("column_name = 'obs_date'")
-    assert_same_rows(undated.select("raster_id"), whole.where("obs_date IS NULL").select("raster_id").distinct())
+    undated = read("statistics/reports/completeness").where(F.col("column_name") == "obs_date")
+    assert_same_rows(undated.select("raster_id"), whole.where(F.isnull("obs_date")).select("raster_id").distinct())
 
     stored = files_under(tmp_path)
     for other_grid in (Warp(srid=32719), Warp(cell_size=500), Warp(resampling="nearest")):
@@ -148,18 +152,19 @@ def test_raster_runs_over_parts_add_up_to_one_run_and_report_their_findings(spar
 
 def test_impossible_raster_statistics_are_reported_and_kept(spark, tiny_dir, tmp_path, read):
     for table in ("rasters", "districts"):
-        shutil.copy(table_path(tiny_dir, table), tmp_path)
-    impossible = read_table(spark, tiny_dir, "raster_tiles").withColumn("cells", F.expr("transform(cells, c -> 5000F)"))
-    impossible.write.parquet(table_path(str(tmp_path), "raster_tiles"))
+        shutil.copy(f"{tiny_dir}/{table}.parquet", tmp_path)
+    too_high = F.transform("cells", lambda cell: F.lit(5000).cast("float"))
+    impossible = read_table(spark, tiny_dir, "raster_tiles").withColumn("cells", too_high)
+    impossible.write.parquet(f"{tmp_path}/raster_tiles.parquet")
     statistics = run_raster_etl(spark, str(tmp_path), f"{tmp_path}/warped", f"{tmp_path}/statistics")
-    reported = read("statistics/reports/ranges").where("column_name = 'mean'").select("raster_id", "violations")
-    limited = statistics.where("variable NOT IN ('elevation_m', 'land_cover') AND count > 0")
+    reported = read("statistics/reports/ranges").where(F.col("column_name") == "mean").select("raster_id", "violations")
+    limited = statistics.where(~F.col("variable").isin("elevation_m", "land_cover") & (F.col("count") > 0))
     assert_same_rows(reported, limited.groupBy("raster_id").agg(F.count("*").alias("violations")))
 
 
 def test_without_boundaries_rasters_are_only_warped(spark, tiny_dir, tmp_path, caplog):
     for table in ("rasters", "raster_tiles"):
-        shutil.copy(table_path(tiny_dir, table), tmp_path)
+        shutil.copy(f"{tiny_dir}/{table}.parquet", tmp_path)
     with caplog.at_level(logging.WARNING):
         assert run_raster_etl(spark, str(tmp_path), f"{tmp_path}/warped", f"{tmp_path}/statistics") is None
     assert "no district boundaries" in caplog.text
@@ -173,7 +178,7 @@ def test_feature_run_reads_a_tree_of_files_with_few_columns(spark, tiny_dir, tmp
     for folder, part in {"old": "epi_week_start < '2023-06-01'", "new/deep": "epi_week_start >= '2023-06-01'"}.items():
         panel.where(part).write.parquet(f"{tmp_path}/in/{folder}")
     main(f"features --panel {tmp_path}/in --output {tmp_path} --disease malaria --first 2023-01-01".split(), spark)
-    written, used = read("features"), panel.where("epi_week_start >= '2023-01-01'")
+    written, used = read("features"), panel.where(F.col("epi_week_start") >= "2023-01-01")
     assert {"malaria_cases_ma4w", "risk_index"} <= set(written.columns) and "social_score" not in written.columns
     size = used.count(), len(written.columns), used.select("ubigeo").distinct().count()
     assert read("reports/summary").first() == size
@@ -218,7 +223,8 @@ def test_a_query_can_be_written_from_the_command_line(rough_dir, run, read):
 
 
 def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir, tmp_path, run, read):
-    panel, published = read_tables(spark, rough_dir, "district_weeks", "risk_scores")
+    panel = read_table(spark, rough_dir, "district_weeks")
+    published = read_table(spark, rough_dir, "risk_scores")
     models_dir, monday = f"{tmp_path}/models", date(2024, 1, 29)
     history = panel.where(F.col("epi_week_start") <= monday)
     train_scoring_pairs(history, models_dir, ["dengue"], [4, 8], TINY_BUDGET)
@@ -237,7 +243,7 @@ def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir
         expected = (previous.get("risk_score"), rose) if row["horizon_weeks"] == 4 else (None, False)
         assert (row["previous_risk"], row["new_alert"]) == expected
     alerts = spark.read.schema(read("risk").schema).parquet(f"{tmp_path}/alerts")
-    assert_same_rows(alerts, read("risk").where("new_alert"))
+    assert_same_rows(alerts, read("risk").where(F.col("new_alert")))
 
 
 def test_weekly_run_sees_only_what_had_landed_when_it_was_due(spark, rough_dir):
@@ -267,7 +273,7 @@ def test_trained_models_reach_the_map_through_the_feed(spark, tiny_dir, tmp_path
     data, feed = tmp_path / "data", tmp_path / "data" / "risk_scores.parquet"
     feed.mkdir(parents=True)
     for table, folder in {"district_weeks": data, "districts": data, "risk_scores": feed}.items():
-        shutil.copy(table_path(tiny_dir, table), folder)
+        shutil.copy(f"{tiny_dir}/{table}.parquet", folder)
     config = tmp_path / "settings.toml"
     config.write_text(
         """diseases = ["dengue"]
@@ -279,11 +285,12 @@ def test_trained_models_reach_the_map_through_the_feed(spark, tiny_dir, tmp_path
     for command in ("train", "train --target cases_tH --features {disease}_cases_ma4w ndvi_mean", scoring, scoring):
         main(f"{command} --data {data} --models-dir {tmp_path}/models --config {config}".split(), spark)
 
-    (run,) = read_table(spark, f"{tmp_path}/models", "model_runs").where("task = 'classification'").collect()
+    (run,) = read_table(spark, f"{tmp_path}/models", "model_runs").where(F.col("task") == "classification").collect()
     scores = read_table(spark, str(data), "risk_scores").where(F.col("run_id") == run.run_id)
     newest = latest_per_key(scores, ["ubigeo"], "revision")
-    scored_rows = read_table(spark, tiny_dir, "district_weeks").where("epi_week_start = '2024-03-04'").count()
+    scored_rows = read_table(spark, tiny_dir, "district_weeks").where(F.col("epi_week_start") == "2024-03-04").count()
     assert scores.dropna().select("ubigeo", "revision").distinct().count() == 2 * scored_rows
-    shown = risk.risk_map(spark, str(data)).join(newest.selectExpr("ubigeo", "risk_score AS own"), "ubigeo").collect()
+    own_scores = newest.select("ubigeo", F.col("risk_score").alias("own"))
+    shown = risk.risk_map(spark, str(data)).join(own_scores, "ubigeo").collect()
     assert shown and all(row.risk_score == row.own for row in shown)
     assert all(len(row.top_drivers) == 3 and set(row.top_drivers) < set(model_features("dengue")) for row in shown)

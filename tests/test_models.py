@@ -28,7 +28,7 @@ from epiloom.operators.risk import active_models
 from epiloom.plans.forecasting import store_forecasts, train_forecasters
 from epiloom.plans.training import TrainingPlan, labelled_samples, train_classifier_grid, train_ensemble
 from epiloom.queries import features, models
-from epiloom.sources.tables import read_table, read_tables
+from epiloom.sources.tables import read_table
 from tests.support import assert_same_rows, roc_area, run_sql, series, table_of, week
 
 STUMPS = TreeSettings(n_estimators=2, max_depth=2, min_child_weight=1)
@@ -72,7 +72,7 @@ def test_a_fold_is_scored_without_its_own_labels(spark):
     samples = table_of(spark, "fold int, x int, label int", [(0, 0, 0), (1, 1, 1)] * 100)
     scored = out_of_fold_scores(samples, 3).toPandas()
     assert ((scored.score > 0.5) == (scored.label == 0)).all()
-    alone = out_of_fold_scores(samples.where("fold = 0"), 2)
+    alone = out_of_fold_scores(samples.where(F.col("fold") == 0), 2)
     assert {row.score for row in alone.collect()} == {0.5}
 
 
@@ -91,8 +91,8 @@ def test_a_planted_vegetation_signal_is_learnt_and_leads_the_drivers(spark, tiny
     green, was_green = (F.pmod(F.hash("ubigeo", month - back), F.lit(5)) == 0 for back in (0, 1))
     planted = {"ndvi_mean": F.when(green, 0.52).otherwise(0.5), "dengue_cases": F.when(was_green, 40).otherwise(1)}
     samples = labelled_samples(read_table(spark, tiny_dir, "district_weeks").withColumns(planted), None, TrainingPlan())
-    pair = fit_pair(calibration_set(samples.where("fold > 0"), model_features("dengue")), [STUMPS], STUMPS)
-    scored = add_drivers(add_risk_score(samples.where("fold = 0"), pair), pair)
+    pair = fit_pair(calibration_set(samples.where(F.col("fold") > 0), model_features("dengue")), [STUMPS], STUMPS)
+    scored = add_drivers(add_risk_score(samples.where(F.col("fold") == 0), pair), pair)
     rows = scored.withColumn("first", strongest_driver_names("drivers")[0]).toPandas()
     assert roc_area(rows.risk_score, rows.label) > 0.85 and rows["first"].mode()[0] == "ndvi_z_4w"
 
@@ -121,7 +121,9 @@ def test_a_search_over_several_waves_keeps_the_first_best_trial_and_its_models(s
 
 
 def test_outbreak_ensemble_is_accurate_saved_and_logged(spark, small_dir, tmp_path, monkeypatch):
-    panel, districts, feed = read_tables(spark, small_dir, "district_weeks", "districts", "risk_scores")
+    panel = read_table(spark, small_dir, "district_weeks")
+    districts = read_table(spark, small_dir, "districts")
+    feed = read_table(spark, small_dir, "risk_scores")
     runs = []
 
     def train_into_the_test_folder(panel, districts, _, plan):
@@ -204,7 +206,7 @@ def test_weeks_that_the_gap_policy_excludes_are_no_samples(spark, small_dir):
 def test_audits_return_the_matrix_values_and_scoring_them_gives_the_published_score(spark, rough_dir):
     answers = models.prediction_audit(spark, rough_dir, TINY_BUDGET).collect()
     matrix = {tuple(row[:2]): row.asDict() for row in features.feature_matrix(spark, rough_dir).collect()}
-    assert len(answers) == read_table(spark, rough_dir, "api_requests").where("endpoint = 'features'").count()
+    assert len(answers) == read_table(spark, rough_dir, "api_requests").where(F.col("endpoint") == "features").count()
     for answer in answers:
         known = [key for key in matrix if key[0] == answer.ubigeo and key[1] <= (answer.reference_date or week(-999))]
         if not known:
@@ -236,7 +238,8 @@ def test_search_marks_its_best_trial(spark, small_dir):
 
 
 def test_grid_reports_diseases_with_one_class_or_no_samples(spark, small_dir, tmp_path):
-    panel, districts = read_tables(spark, small_dir, "district_weeks", "districts")
+    panel = read_table(spark, small_dir, "district_weeks")
+    districts = read_table(spark, small_dir, "districts")
     panel = panel.withColumns({"malaria_cases": F.lit(0), "bartonellosis_cases": F.lit(None).cast("long")})
     diseases = ["bartonellosis", "dengue", "malaria"]
     runs = train_classifier_grid(panel, districts, str(tmp_path), FEW_TREES, diseases, [4])
@@ -341,7 +344,8 @@ def test_forecast_job_fits_nothing_ignores_later_weeks_and_feeds_the_answers(spa
 def test_drivers_add_up_to_the_ensembles_mean_log_odds(spark, tiny_dir):
     samples = labelled_samples(read_table(spark, tiny_dir, "district_weeks"), None, TrainingPlan())
     pair = fit_pair(calibration_set(samples, model_features("dengue")), [STUMPS], replace(STUMPS, max_depth=3))
-    rows = add_drivers(samples, pair).withColumn("rest", F.expr("aggregate(drivers.contribution, 0d, (a, b) -> a + b)"))
+    contributed = F.aggregate("drivers.contribution", F.lit(0.0), lambda total, part: total + part)
+    rows = add_drivers(samples, pair).withColumn("rest", contributed)
     for name, weight in (("tuned", 0.6), ("fixed", 0.4)):
         for member in pair[name]:
             share = F.col("margin") * member.sigmoid.slope * weight / 3

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from epiloom.functions.projection import convert
 from epiloom.functions.weeks import monday_of
@@ -179,19 +180,19 @@ def test_a_large_mosaic_is_spread_over_tasks_when_its_header_is_not_broadcast(sp
     tiles = table_of(spark, "raster_tiles", [(raster, 1, *at, 1, [0.5]) for raster in (1, 2) for at in corners])
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-            found = tiles_of(headers, tiles).selectExpr("row0", "col0", "spark_partition_id() AS task").collect()
+            found = tiles_of(headers, tiles).select("row0", "col0", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:2] for row in found) == corners
     assert len({row.task for row in found}) > 4
 
 
 def test_painted_districts_make_a_raster_that_just_holds_them(spark):
     shapes = [district("1", [box(-2000, 0, 0, 1000)]), district("2", [box(1000, -2000, 2000, -1000)])]
-    valued = table_of(spark, "districts", shapes).selectExpr("*", "double(ubigeo) AS risk")
+    valued = table_of(spark, "districts", shapes).withColumn("risk", F.col("ubigeo").cast("double"))
     painted, tiles = paint_districts(valued, "risk")
     assert painted.select("x0", "y0", "width", "height").collect() == [(-2000, 1000, 4, 3)]
     cells = georeferenced_cells(painted, tiles).select("x", "y", "value").dropna()
     assert sorted(cells.collect()) == [(-1500, 500, 1), (-500, 500, 1), (1500, -1500, 2)]
-    assert all(part.isEmpty() for part in paint_districts(valued.where("risk > 2"), "risk"))
+    assert all(part.isEmpty() for part in paint_districts(valued.where(F.col("risk") > 2), "risk"))
 
 
 def test_an_aligned_grid_starts_on_whole_cells(spark):

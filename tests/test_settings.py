@@ -3,6 +3,7 @@
 from importlib.resources import files
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiloom.cli import main
 from epiloom.settings import DEFAULT_SETTINGS, load_settings
@@ -74,8 +75,8 @@ def test_the_feature_matrix_follows_imputation_lags_and_weights(spark, rough_dir
     )
     main(f"matrix --data {rough_dir} --output {tmp_path} --config {config}".split(), spark)
     matrix = spark.read.parquet(f"{tmp_path}/matrix")
-    assert "temp_mean_lag1w" not in matrix.columns and matrix.where("temp_mean_lag3w IS NULL").isEmpty()
-    assert matrix.dropna(subset="risk_index").selectExpr("every(risk_index = climate_score)").first()[0]
+    assert "temp_mean_lag1w" not in matrix.columns and matrix.where(F.col("temp_mean_lag3w").isNull()).isEmpty()
+    assert matrix.dropna(subset="risk_index").agg(F.every(F.col("risk_index") == F.col("climate_score"))).first()[0]
 
 
 def test_the_map_raster_follows_the_grid(spark, tiny_dir, tmp_path, settings_file):

@@ -26,7 +26,7 @@ def test_salted_join_equals_the_plain_join(spark, crowded, how):
 def test_salt_splits_hot_and_null_keys_and_copies_only_their_lookup_rows(spark, crowded):
     dealt, copied = add_salt(crowded, spark.range(40).toDF("key"), ["key"], ["id"], rows_per_task=50)
     assert dealt.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 75
-    assert copied.where("key > 0").count() == 39
+    assert copied.where(F.col("key") > 0).count() == 39
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

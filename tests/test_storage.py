@@ -8,7 +8,7 @@ from epiloom.queries import features, risk
 from epiloom.runtime import CHECKPOINT_SETTING, materialise, new_work_folder
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.storage import replace_week, replace_where
-from epiloom.sources.tables import read_feed, read_parquet_tree, read_table, table_path
+from epiloom.sources.tables import read_feed, read_parquet_tree, read_table
 from tests.support import assert_same_rows, files_under, plan_of, series, table_of, week
 
 PAIRS = "id int, value string"
@@ -16,7 +16,8 @@ PAIRS = "id int, value string"
 
 def failing(rows):
     """The rows, made to stop the job that evaluates them."""
-    return rows.repartition(2).withColumn("value", F.expr("if(value IS NULL, value, raise_error('stopped'))"))
+    value = F.col("value")
+    return rows.repartition(2).withColumn("value", F.when(value.isNull(), value).otherwise(F.raise_error("stopped")))
 
 
 def test_working_data_goes_to_the_shared_folder(spark):
@@ -68,15 +69,15 @@ def test_one_old_and_one_new_id_read_and_rewrite_only_their_buckets(spark, tmp_p
 def test_queries_give_the_same_rows_on_any_layout(spark, tiny_dir, tmp_path, layout):
     is_recent, flat, tree = F.col("epi_week_start") >= "2024-03-01", f"{tmp_path}/flat", f"{tmp_path}/tree"
     for name in ("district_weeks", "risk_scores"):
-        rows, path = read_table(spark, tiny_dir, name).where(F.year("epi_week_start") == 2024), table_path(tree, name)
-        rows.write.parquet(table_path(flat, name))
+        rows, path = read_table(spark, tiny_dir, name).where(F.year("epi_week_start") == 2024), f"{tree}/{name}.parquet"
+        rows.write.parquet(f"{flat}/{name}.parquet")
         rows.where(~is_recent).write.parquet(path, partitionBy=None if layout == "nested" else "epi_week_start")
         if layout == "partitioned":
             rows.where(is_recent).write.parquet(path, "append", "epi_week_start")
         else:
             rows.where(is_recent).write.parquet(f"{path}/late/delivery")
     for folder in (flat, tree):
-        shutil.copy(table_path(tiny_dir, "districts"), folder)
+        shutil.copy(f"{tiny_dir}/districts.parquet", folder)
     for query in (risk.active_alerts, features.climate_features, features.single_disease_feature_run):
         expected = query(spark, flat).toArrow()
         assert expected.num_rows
@@ -85,7 +86,7 @@ def test_queries_give_the_same_rows_on_any_layout(spark, tiny_dir, tmp_path, lay
 
 def test_partitions_are_pruned_keep_leading_zeros_and_reach_a_stream(spark, tiny_dir, tmp_path):
     scores = read_table(spark, tiny_dir, "risk_scores").where(F.col("epi_week_start") >= "2024-03-11")
-    path = table_path(str(tmp_path), "risk_scores")
+    path = f"{tmp_path}/risk_scores.parquet"
     scores.write.parquet(path, partitionBy=["epi_week_start", "ubigeo"])
     one_week = read_table(spark, str(tmp_path), "risk_scores").where(F.col("epi_week_start") == "2024-03-18")
     assert "PartitionFilters: [isnotnull(epi_week_start" in plan_of(one_week)
@@ -98,7 +99,7 @@ def test_partitions_are_pruned_keep_leading_zeros_and_reach_a_stream(spark, tiny
 
 def test_a_table_without_a_key_column_is_refused(spark, tiny_dir, tmp_path):
     panel = read_table(spark, tiny_dir, "district_weeks")
-    panel.drop("epi_week_start").write.parquet(table_path(str(tmp_path), "district_weeks"))
+    panel.drop("epi_week_start").write.parquet(f"{tmp_path}/district_weeks.parquet")
     with pytest.raises(ValueError, match="epi_week_start"):
         read_table(spark, str(tmp_path), "district_weeks")
 

@@ -13,7 +13,7 @@ from epiloom.operators.raster.zonal import summarise_zones
 from epiloom.operators.risk import current_scores
 from epiloom.primitives.revisions import latest_per_key
 from epiloom.sources.keyed_table import KeyedTable
-from epiloom.sources.tables import read_feed, read_table, read_tables
+from epiloom.sources.tables import read_feed, read_table
 from epiloom.streaming.cases import read_case_counts, start_case_counts
 from epiloom.streaming.scores import current_risk_table, read_alert_crossings, start_alert_crossings, start_current_risk
 from epiloom.streaming.stations import check_readings, start_station_quality, station_report_table, total_findings
@@ -70,9 +70,10 @@ def test_a_resent_made_up_reading_counts_once_and_shrinks_before_the_shuffle(spa
 
 
 def test_zonal_statistics_end_as_the_batch_statistics(spark, rough_dir, follow, tmp_path):
-    headers, districts = read_tables(spark, rough_dir, "rasters", "districts")
+    headers = read_table(spark, rough_dir, "rasters")
+    districts = read_table(spark, rough_dir, "districts")
     tiles = follow("raster_tiles", partial(start_zonal_statistics, headers=headers, districts=districts))
-    expected = summarise_zones(headers, tiles, districts).where("count > 0")
+    expected = summarise_zones(headers, tiles, districts).where(F.col("count") > 0)
     assert_same_rows(zonal_table(spark, str(tmp_path)).read(), expected)
 
 

@@ -40,9 +40,9 @@ def test_completeness_fails_only_above_the_limit(spark):
     panel = series(spark, at_limit=[NAN] + [1] * 19, above=[None, NAN] + [1] * 18)
     with pytest.raises(DataQualityError, match=r"NaN threshold: above \(10.0%\)$"):
         check_completeness(panel)
-    assert check_completeness(panel, strict=False).where("failed").count() == 1
+    assert check_completeness(panel, strict=False).where(F.col("failed")).count() == 1
     assert check_completeness(panel, max_missing=0.1).count() == 4
-    assert check_completeness(panel.limit(0)).where("failed").isEmpty()
+    assert check_completeness(panel.limit(0)).where(F.col("failed")).isEmpty()
 
 
 def test_bounds_and_missing_values_are_within_range(spark):
