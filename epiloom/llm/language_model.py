@@ -5,8 +5,8 @@ Tokens are the words of a text with A-Z lower-cased, and then one end mark. With
     P(w)     = (c(w) + 0.1) / (N + 0.1 (V + 1))
     P(w | h) = max(c(h w) - discount, 0) / c(h) + backoff(h) P(w | h without its first word)
 
-``backoff(h)`` is the mass that discounting leaves over, so every distribution sums to one. An n-gram that is seen
-no more often than the discount has no mass of its own, and needs no node.
+``backoff(h)`` is the mass that discounting leaves over, so every distribution sums to one. The default discount is
+the customary 0.75. It is below one, so every n-gram of the corpus keeps some mass and has a node, even if seen once.
 
 Training takes two range shuffles (Heafield et al. 2013). In reading order an n-gram lies beside its context, which
 gives the discounted share and the back-off weight. Last word first, it lies beside its shorter endings, which gives
@@ -228,13 +228,15 @@ def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_language_model(
-    documents: DataFrame, folder: str, order: int = 3, discount: float = 1.0, range_bytes: int = 6_000_000
+    documents: DataFrame, folder: str, order: int = 3, discount: float = 0.75, range_bytes: int = 6_000_000
 ) -> LanguageModel:
     """Count the n-grams of every whole ``text``, smooth them, and store the trie in shards.
 
     A task counts one range at a time, which holds as many tokens as ``range_bytes`` of text and takes about thirty
     times that in memory. ``folder`` must be new, and on a file system that all executors share and that Arrow can
     open. Repeated rows count as often as they occur. A task that runs twice writes two files; the model lists one.
+
+    A ``discount`` of one or more prunes the model: n-grams seen no more often than that get no mass and no node.
     """
     if order < 1 or discount <= 0:
         raise ValueError("order must be at least 1, and discount must be positive")
@@ -275,7 +277,7 @@ def train_language_model(
             .groupBy("range")
             .applyInArrow(count_range, f"range long, tokens long, words long, edges array<{edge_type}>, rows binary")
             .write.option("maxRecordsPerFile", 1)
-            .parquet(f"{scratch}/counts")
+            .parquet(f"{scratch}/counts", compression="zstd")
         )
         counts = spark.read.parquet(f"{scratch}/counts")
         summaries = counts.drop("rows").collect()
@@ -452,23 +454,44 @@ def _deal_nodes(
         yield pa.record_batch({"shard": shards, "rows": pack_rows(nodes, sizes)})
 
 
+def _unpack_nodes(packets: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's sorted word keys, its sorted n-grams as places in those, its unigrams' counts, and the nodes' values.
+
+    A shard has millions of nodes, so they are unpacked a slice at a time into columns of 32 bits.
+    """
+    keys, unigrams, values = [], [], []
+    for chunk in packets.chunks:
+        for part in slices(chunk):
+            rows = unpack_rows(chunk[part], order + 4)
+            keys.append(pa.array(rows[:, :order].ravel()).dictionary_encode())
+            unigrams.append(rows[(rows[:, 1:order] == PAD).all(axis=1)][:, [0, order]])
+            values.append(rows[:, -3:].astype(np.int32).view(np.float32))
+    unigrams, values = np.concatenate(unigrams), np.concatenate(values)
+    vocabulary = np.sort(pc.unique(pa.chunked_array([[PAD], *[part.dictionary for part in keys]])).to_numpy())
+    keys = [np.searchsorted(vocabulary, part.dictionary).astype(np.int32)[part.indices.to_numpy()] for part in keys]
+    keys = np.concatenate(keys).reshape(-1, order)
+    in_order = _order_of_ranks(keys)
+    keys = keys.take(in_order, axis=0)
+    return vocabulary, keys, unigrams[np.argsort(unigrams[:, 0]), 1], values.take(in_order, axis=0)
+
+
 def _write_shard(packets: pa.Table, order: int, folder: str) -> pa.RecordBatch:
     """Interpolate each n-gram with its shorter ending, and store the shard.
 
     Beside its probability a node holds a correction (Heafield et al. 2012): it pays the back-off weights that the
     next token may need, and takes back those that were paid for it in vain. So no lookup needs a second shard.
     """
-    rows = _sort_rows(unpack_rows(packets["rows"].combine_chunks(), order + 4), order)
-    shares, context_backoffs, backoffs = rows[:, -3:].astype(np.int32).view(np.float32).astype(float).T
-    lengths, places = np.count_nonzero(rows[:, :order], axis=1), np.arange(len(rows))
-    probabilities, corrections = shares, backoffs / context_backoffs
+    vocabulary, ngrams, word_counts, values = _unpack_nodes(packets["rows"], order)
+    probabilities, context_backoffs, corrections = values.T
+    corrections /= context_backoffs
+    lengths = (ngrams != PAD).sum(axis=1, dtype=np.int16)
     for length in range(1, order):
-        longer = np.flatnonzero(lengths == length + 1)
-        endings = np.maximum.accumulate(places * (lengths == length))[longer]
+        shorter, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == length + 1)
+        endings = shorter[np.searchsorted(shorter, longer) - 1]
         probabilities[longer] += context_backoffs[longer] * probabilities[endings]
         corrections[longer] *= corrections[endings]
     path = f"{folder}/tries/{uuid.uuid4().hex}.arrow"
-    write_trie(path, rows[:, :order], rows[:, order], np.log10(np.column_stack([probabilities, corrections])))
+    write_trie(path, vocabulary, ngrams, word_counts, np.log10(np.column_stack([probabilities, corrections])))
     return pa.record_batch({"shard": [packets["shard"][0].as_py()], "path": [path]})
 
 

@@ -74,20 +74,21 @@ class EliasFano:
         return places, (ones - places) << self.low_bits | lows
 
 
-def write_trie(uri: str, ngrams: np.ndarray, counts: np.ndarray, logarithms: np.ndarray) -> None:
-    """Store sorted, distinct rows of word keys, filled up with 0, with a count and two logarithms for each.
+def write_trie(
+    uri: str, vocabulary: np.ndarray, numbers: np.ndarray, word_counts: np.ndarray, logarithms: np.ndarray
+) -> None:
+    """Store sorted, distinct n-grams with two logarithms for each, and a count for each unigram.
 
-    Every beginning of a row must be a row too.
+    A row of ``numbers`` holds places in ``vocabulary``, the sorted word keys after a leading 0, and is filled up
+    with 0. Every beginning of a row must be a row too.
     """
-    keys = pa.array(ngrams.ravel()).dictionary_encode()
-    vocabulary, numbers = np.unique(np.append(keys.dictionary.to_numpy(), 0), return_inverse=True)
-    numbers, lengths = numbers.take(keys.indices.to_numpy()).reshape(ngrams.shape), np.count_nonzero(ngrams, axis=1)
+    lengths = (numbers > 0).sum(axis=1, dtype=np.int16)
     arrays = {
         "vocabulary": EliasFano.encode(vocabulary[1:]),
-        "counts": EliasFano.encode(np.append(0, np.cumsum(counts[lengths == 1]))),
+        "counts": EliasFano.encode(np.append(0, np.cumsum(word_counts))),
     }
     parents = np.array([-1])
-    for level in range(ngrams.shape[1]):
+    for level in range(numbers.shape[1]):
         rows = np.flatnonzero(lengths == level + 1)
         pointers, words = np.append(np.searchsorted(rows, parents), len(rows)), numbers[rows, level]
         rises, eldest = np.diff(words, prepend=0), pointers[pointers < len(rows)]

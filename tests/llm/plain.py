@@ -79,7 +79,7 @@ def likeness(one: str, other: str, decay: float, max_gap: int) -> float:
 class NgramModel:
     """Interpolated absolute discounting, from dictionaries. The numbers 0 and 1 mark a text's begin and end."""
 
-    def __init__(self, texts: list[str | None], order: int = 3, discount: float = 1.0):
+    def __init__(self, texts: list[str | None], order: int = 3, discount: float = 0.75):
         self.order, self.discount, self.after = order, discount, defaultdict(Counter)
         for text in texts:
             tokens = (0, *lowered_words(text), 1)

@@ -1,6 +1,7 @@
 """The Elias-Fano trie and the n-gram model, against sorted lists and dictionaries."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,7 +44,7 @@ def test_mapped_trie_finds_exactly_its_ngrams(tmp_path):
     trigrams = generator.integers(1, 15, (900, 3))
     ngrams = np.unique(np.concatenate([trigrams, trigrams * [1, 1, 0], trigrams * [1, 0, 0]]), axis=0)
     logarithms = generator.normal(size=(len(ngrams), 2))
-    write_trie(f"{tmp_path}/trie", ngrams, np.zeros(len(ngrams), int), logarithms)
+    write_trie(f"{tmp_path}/trie", np.arange(15), ngrams, np.zeros(14, int), logarithms)
     trie, asked = Trie(f"{tmp_path}/trie"), generator.integers(0, 17, (3000, 3))
     *_, (rows, nodes) = trie.walk(asked)
     stored = dict(zip(map(tuple, ngrams), logarithms))
@@ -78,6 +79,19 @@ def test_scores_match_a_dictionary_model_however_the_trie_is_sharded(
     assert_scores_match(scored.collect(), odd_rows + crowded + unseen, expected)
 
 
+def test_ngrams_seen_once_are_stored_and_give_credit_for_word_order(spark, tmp_path):
+    seen, shuffled = (1, "one two three four five", "en", "web"), (2, "four two five one three", "en", "web")
+    model = train_language_model(table_of(spark, DOCUMENTS, [seen]), f"{tmp_path}/model")
+    scores = {row.doc_id: row for row in model.score(table_of(spark, DOCUMENTS, [seen, shuffled])).collect()}
+    assert scores[1].base_score == pytest.approx(scores[2].base_score)
+    assert scores[1].score > scores[1].base_score + 1 and scores[2].score < scores[2].base_score
+
+    # With its begin and end marks the text has seven tokens, six bigrams and five trigrams.
+    windows, _ = model.word_keys.sorted_windows(pa.array([seen[1]]), 3, backwards=True)
+    (path,) = model.paths
+    assert [len(nodes) for _, nodes in Trie(path).walk(windows)] == [7, 6, 5]
+
+
 def test_model_of_no_documents_knows_nothing(no_documents, odd_documents, tmp_path):
     model = train_language_model(no_documents, f"{tmp_path}/model")
     assert {(row.n_known, row.score) for row in model.score(odd_documents).collect()} == {(0, 0.0)}
