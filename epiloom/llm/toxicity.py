@@ -3,6 +3,9 @@
 Two words are alike as far as they share three-letter subsequences, each discounted for the letters that it skips
 (Lodhi et al. 2002), so an insult stays close to itself with letters added or left out. The kernel of two sentences
 is the sum, over all pairs of their words, of a power of that likeness. Landmarks are sentences of one word.
+
+A short word loses most of its subsequences to a single space or added letter. So before a text is scored, the insults
+that training found are restored wherever they are cut by word breaks or have one letter inserted.
 """
 
 import unicodedata
@@ -31,6 +34,8 @@ LONGEST_SENTENCE = 48
 PASSAGE_SENTENCES = 20
 WORDS_AT_ONCE = 128
 REMEMBERED_WORDS = 1_000_000
+# Neighbours that spell an insult stay apart if chance would put them side by side this often in the clean examples.
+CHANCE_MEETINGS = 0.01
 
 
 @dataclass(frozen=True)
@@ -90,6 +95,57 @@ class SubsequenceKernel:
                 yield members[start : start + WORDS_AT_ONCE], owners, coded[runs] >> 6, weights
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """The distinct ``insults``, words that are toxic on their own, and the words of clean texts with their counts."""
+
+    insults: pa.Array
+    clean_words: pa.Array
+    clean_counts: pa.Array
+
+    def restore(self, words: pa.Array, opens_sentence: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Words in reading order with their disguised insults restored, and a mask of the given words that remain.
+
+        Ordinary language is left alone: ``thrash`` is not ``trash`` if clean texts have it, nor is ``worth less``
+        ``worthless`` if both words are common there.
+        """
+        # The insults are encoded first, so an insult's place in the lexicon is also its number among the words.
+        encoded = pa.concat_arrays([self.insults, words]).dictionary_encode()
+        spellings, numbers = encoded.dictionary, encoded.indices.to_numpy()[len(self.insults) :]
+        counts = self.clean_counts.take(pc.index_in(spellings, self.clean_words)).fill_null(0).to_numpy()
+        shares, lengths = counts / pc.sum(self.clean_counts).as_py(), pc.binary_length(spellings).to_numpy()
+
+        # Leave out each inner letter of the unknown words in turn. One added at either end mostly makes another word.
+        meant = np.arange(len(spellings), dtype=np.int32)
+        is_suspect = (counts == 0) & (meant >= len(self.insults)) & np.isin(lengths - 1, lengths[: len(self.insults)])
+        for place in range(1, lengths[is_suspect].max(initial=0) - 1):
+            suspects = np.flatnonzero(is_suspect & (lengths > place + 1))
+            shortened = pc.binary_replace_slice(spellings.take(suspects), place, place + 1, b"")
+            matches = pc.index_in(shortened, self.insults)
+            meant[suspects[np.flatnonzero(matches.is_valid())]] = matches.drop_null()
+        restored = meant[numbers]
+
+        # Join each word with the next ones of its sentence for as long as they spell the beginning of an insult.
+        beginnings = {insult[:end] for insult in self.insults.to_pylist() for end in range(1, len(insult))}
+        beginnings = pa.array(beginnings, pa.binary())
+        starts = np.flatnonzero(np.asarray(pc.is_in(spellings, beginnings))[numbers])
+        joined, meetings = words.take(starts), counts[numbers[starts]]
+        has_next, followers, step = np.append(~opens_sentence[1:], False), np.zeros(len(words), int), 0
+        while len(starts):
+            goes_on = np.asarray(pc.is_in(joined, beginnings)) & has_next[starts + step]
+            starts, step = starts[goes_on], step + 1
+            joined = pc.binary_join_element_wise(joined.filter(goes_on), words.take(starts + step), b"")
+            meetings = meetings[goes_on] * shares[numbers[starts + step]]
+            matches = pc.index_in(joined, self.insults).fill_null(-1).to_numpy()
+            found = (matches >= 0) & (meetings < CHANCE_MEETINGS)
+            restored[starts[found]], followers[starts[found]] = matches[found], step
+
+        remains, firsts = np.ones(len(words), bool), np.flatnonzero(followers)
+        remains[ranges(firsts + 1, followers[firsts])] = False
+        remains[firsts] = True
+        return pa.DictionaryArray.from_arrays(restored[remains], spellings), remains
+
+
 @dataclass(frozen=True)
 class ToxicityClassifier:
     """A sentence's margin is ``bias`` plus its kernel with the ``landmarks`` times their ``coefficients``.
@@ -102,6 +158,7 @@ class ToxicityClassifier:
     coefficients: np.ndarray
     bias: float
     pooling: np.ndarray
+    lexicon: Lexicon | None = None
     # The words that a task has met, with what each adds to a margin, so that it compares them only once.
     _effects: list[pa.RecordBatch] = field(default_factory=list, init=False, repr=False)
 
@@ -114,7 +171,7 @@ class ToxicityClassifier:
         return map_texts(text, self._assess, "score double, margins array<float>", slice_bytes=1 << 22)
 
     def _assess(self, texts: pa.Array) -> pa.Array:
-        sentences = _sentences(texts)
+        sentences = _sentences(texts, self.lexicon)
         margins, counts = self._margins(sentences.flatten()), sentences.value_lengths().to_numpy()
         scores = sigmoid(_evidence(margins, counts) @ self.pooling)
         lists = split_into_lists(pa.array(margins.astype(np.float32)), counts)
@@ -145,11 +202,12 @@ def _symbol(character: str) -> int:
     return FULL_STOP if character in ".!?" else IGNORED
 
 
-def _sentences(texts: pa.Array) -> pa.Array:
+def _sentences(texts: pa.Array, lexicon: Lexicon | None = None) -> pa.Array:
     """Each text as a list of sentences, each a list of its distinct words in symbols.
 
     Digits and signs inside a word are dropped and runs of single letters are joined, which undoes the spellings
-    ``w.o.r.d`` and ``w o r d``. A sentence ends with its line, or at a full stop between two words.
+    ``w.o.r.d`` and ``w o r d``. A sentence ends with its line, or at a full stop between two words. A ``lexicon``
+    also undoes ``wo rd`` and ``woxrd`` for its insults.
     """
     points, lengths = code_points(texts)
     symbols, text_ends = classify_characters(points, _symbol), np.cumsum(lengths)
@@ -175,14 +233,19 @@ def _sentences(texts: pa.Array) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(symbols[is_letter])]
     words = pa.Array.from_buffers(pa.binary(), len(part), buffers)
 
-    word_counts = np.diff(np.flatnonzero(np.repeat(opens_sentence, parts) & (part == 0)), append=len(words))
+    owners, opens_sentence = np.repeat(owners, parts), np.repeat(opens_sentence, parts) & (part == 0)
+    if lexicon is not None:
+        words, remains = lexicon.restore(words, opens_sentence)
+        owners, opens_sentence = owners[remains], opens_sentence[remains]
+
+    word_counts = np.diff(np.flatnonzero(opens_sentence), append=len(words))
     firsts = np.flatnonzero(ranges(0, word_counts) % LONGEST_SENTENCE == 0)
     sentence_of_word = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(words)))
     encoded = words.dictionary_encode()
     uses = np.sort(sentence_of_word << 32 | encoded.indices.to_numpy())
     sentence_of_use, used = np.divmod(uses[run_starts(uses)], 1 << 32)
     sentences = split_into_lists(encoded.dictionary.take(used), np.bincount(sentence_of_use))
-    return split_into_lists(sentences, np.bincount(np.repeat(owners, parts)[firsts], minlength=len(texts)))
+    return split_into_lists(sentences, np.bincount(owners[firsts], minlength=len(texts)))
 
 
 def _evidence(margins: np.ndarray, sentence_counts: np.ndarray) -> np.ndarray:
@@ -246,7 +309,12 @@ def train_toxicity_classifier(
     coefficients = (whitening @ solution[:-1]).astype(float)
     machine = ToxicityClassifier(kernel, landmarks, coefficients, float(solution[-1]), prior)
     evidence = _evidence(machine._margins(texts.flatten()), counts)
-    return replace(machine, pooling=_fit_pooling(evidence, is_toxic, importance / importance.mean()))
+    pooling = _fit_pooling(evidence, is_toxic, importance / importance.mean())
+
+    suspects = texts.filter(is_toxic).flatten().flatten().unique()
+    is_insult = machine._margins(split_into_lists(suspects, np.ones(len(suspects), int))) > 0
+    clean_words, clean_counts = texts.filter(~is_toxic).flatten().flatten().value_counts().flatten()
+    return replace(machine, pooling=pooling, lexicon=Lexicon(suspects.filter(is_insult), clean_words, clean_counts))
 
 
 def _choose_landmarks(texts: pa.Array, is_toxic: np.ndarray, count: int, kernel: SubsequenceKernel) -> pa.Array:

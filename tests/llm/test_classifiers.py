@@ -149,6 +149,25 @@ def test_insults_are_found_with_gaps_and_added_letters_and_at_the_end_of_a_long_
     assert [result.score >= 0.5 for result in results] == [True] * 6 + [False] * 4
 
 
+def test_short_insults_keep_their_weight_with_spaces_or_an_added_letter(spark):
+    # The sentences and the disguised spellings are made up for the test.
+    insults, harmless = ["stupid", "moron", "idiot", "trash", "worthless"], ["thrash", "worth", "less"]
+    sentences = [prose(seed, 8).replace(".", "") for seed in range(400)]
+    examples = [(f"{text} {insults[n % 5]}", 1) for n, text in enumerate(sentences[:100])]
+    examples += [(f"{text} {harmless[n % 3]}", 0) for n, text in enumerate(sentences[100:])]
+    classifier = train_toxicity_classifier(*labelled(spark, "toxic", examples), landmark_count=32)
+
+    meant = {word[:at] + sign + word[at:]: word for word in insults for at in range(1, len(word)) for sign in " x"}
+    meant |= {"st up id": "stupid", "mmoron": "moron", "idiott": "idiot"}
+    del meant["worth less"]
+    clean = ["thrash", "worth less", "mo. Ron", "mo lina ron"]
+    spellings = [*insults, *meant, *clean]
+    results = dict(zip(spellings, applied(spark, classifier.assess, [f"bako lina {each} kebi." for each in spellings])))
+    assert [spelling for spelling in meant if results[spelling].score < 0.5] == []
+    assert all(results[spelling].margins == pytest.approx(results[word].margins) for spelling, word in meant.items())
+    assert [spelling for spelling in clean if results[spelling].score >= 0.5] == []
+
+
 def test_languages_of_held_out_documents_are_right_and_calibrated(spark, small_dir):
     rows = with_truth(spark, small_dir, document_languages(spark, small_dir))
     assert list(rows.held_out) == [plain.remainder(doc_id, 4) == 2 for doc_id in rows.doc_id]
