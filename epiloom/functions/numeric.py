@@ -61,3 +61,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, as an ascending array."""
     names = F.array(*[F.when(conditions[name], name) for name in sorted(conditions)])
     return F.array_compact(names.cast("array<string>"))
+
+
+def sum_of_counts(counts: Column) -> Column:
+    """The sum of an array of whole numbers, which is 0 if it is empty."""
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
