@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from epiloom.llm.text import run_starts, slices
 from epiloom.primitives.arrays import split_into_lists
 from epiloom.primitives.skew import salted_join
-from epiloom.runtime import materialise, spread, task_count
+from epiloom.runtime import materialise, short_lived_shuffles, spread, task_count
+from epiloom.sources.storage import work_table
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
@@ -154,7 +155,8 @@ def count_stripes(
         shipped = spark.sparkContext.broadcast(sieve)
         count = partial(_count_in_task, length=length, sieve=shipped, block_bytes=block_bytes)
         counted = texts.mapInArrow(count, "lang string, prefix string, band int, words string, counts array<int>")
-        levels.append(materialise(_merge(counted, min_count)))
+        with short_lived_shuffles(spark):
+            levels.append(work_table(_merge(counted, min_count)))
         shipped.unpersist()
     return reduce(DataFrame.unionByName, levels)
 
