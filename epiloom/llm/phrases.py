@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from epiloom.llm.text import run_starts, slices
 from epiloom.primitives.arrays import split_into_lists
-from epiloom.primitives.skew import salted_join
+from epiloom.primitives.skew import running_totals, salted_join
 from epiloom.runtime import materialise, short_lived_shuffles, spread, task_count
 from epiloom.sources.storage import work_table
 
@@ -53,8 +53,6 @@ MAX_FILTER_CELLS = 1 << 22
 PROBE_SHIFTS = (0, 6, 12)
 HASH_SEED = 42
 HASH_ROTATION = 13
-# A language's phrases are ranked in this many groups first, so that only their leaders meet in one task.
-RANKING_GROUPS = 512
 
 
 def mine_phrases(
@@ -109,11 +107,9 @@ def dice_score(together: str, left: str, right: str) -> Column:
 
 def leading_phrases(phrases: DataFrame, count: int) -> DataFrame:
     """Each language's first ``count`` phrases with their ``rank`` from 1: by score, frequency, then UTF-8 order."""
-    order = F.desc("score"), F.desc("a"), "phrase"
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_GROUPS))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        phrases = phrases.withColumn("rank", rank).where(F.col("rank") <= count)
-    return phrases.withColumn("rank", F.col("rank").cast("long"))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    ranked = running_totals(phrases.withColumn("phrases", F.lit(1)), ["lang"], order, ["phrases"])
+    return ranked.select(*phrases.columns, F.col("phrases_so_far").alias("rank")).where(F.col("rank") <= count)
 
 
 def _exact(count: str) -> Column:
