@@ -1,10 +1,24 @@
-"""Reducing a table to one short vector, such as a matrix of sums or a model's weights."""
+"""Reducing a table to a digest, or to one short vector such as a matrix of sums or a model's weights."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit hash of all of a row. Spark's hashes skip nulls, so it is also told where those are."""
+    columns = [F.col(f"`{name}`") for name in rows.columns]
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short name for what a table holds, whatever the order of its rows and the layout of its files."""
+    summary = rows.agg(F.count("*"), F.sum(row_digest(rows).cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(repr((rows.columns, *summary)).encode()).hexdigest()[:16]
 
 
 def combine_vectors(

@@ -1,6 +1,7 @@
 """Parquet output that a job can write again without leaving duplicates, on any Hadoop file system."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from datetime import date
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from epiloom.domain import WEEK
 from epiloom.runtime import materialise, new_work_folder
 
 # How Spark names the folder of a null partition value, and the file that it adds last to a finished folder.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SUCCESS_MARKER = "_SUCCESS"
 # The writer option that asks for that file, which some clusters turn off.
 MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -30,6 +31,29 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
+def last_path(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest of the paths that match a pattern, if any does."""
+    matches = _matches(spark, pattern)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, without starting a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. It appears whole or not at all, so it can mark the end of a piece of work."""
+    folder, _, name = path.rpartition("/")
+    (file_system, draft), (_, location) = _locate(spark, f"{folder}/_{name}.draft"), _locate(spark, path)
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}; is another run at work there?")
+
+
 def absent_columns(spark: SparkSession, path: str, wanted: set[str]) -> set[str]:
     """The ``wanted`` columns that the first Parquet file under a path lacks and that none of its folders names.
 
@@ -48,9 +72,15 @@ def absent_columns(spark: SparkSession, path: str, wanted: set[str]) -> set[str]
     return set()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly under ``parent`` whose write ran to its end."""
-    return [marker.getPath().getParent().getName() for marker in _matches(spark, f"{parent}/*/{_SUCCESS_MARKER}")]
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder ran to its end."""
+    return exists(spark, f"{folder}/{_SUCCESS_MARKER}")
+
+
+def finished_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+    """The names of the folders directly under ``parent`` that match a pattern and whose write ran to its end."""
+    markers = _matches(spark, f"{parent}/{pattern}/{_SUCCESS_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in markers]
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -103,7 +133,7 @@ def replace_where(rows: DataFrame, folder: str, partition_by: Sequence[str], rep
     if not exists(rows.sparkSession, folder):
         return store(rows, folder, partition_by)
 
-    values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in partition_by]
+    values = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in partition_by]
     partition = F.format_string("/".join(f"{name}=%s" for name in partition_by), *values)
 
     def partitions_of(table: DataFrame) -> set[str]:
@@ -123,5 +153,11 @@ def replace_where(rows: DataFrame, folder: str, partition_by: Sequence[str], rep
 
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
     """Hadoop's file statuses for a path, which may have wildcards as in any Spark reader."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path as it takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,14 +4,15 @@ A data folder holds one ``<table>.parquet`` per table, which may be a file or a
 ``column=value`` are partitions.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from epiloom.functions.geometry import GEOMETRY_TYPE
-from epiloom.sources.storage import VISIBLE, absent_columns, exists, list_paths
+from epiloom.sources.storage import NULL_PARTITION, VISIBLE, absent_columns, exists, list_paths
 
 _CLIMATE = "temp_mean_c double, temp_max_c double, temp_min_c double, precip_mm double, humidity_pct double"
 
@@ -83,13 +84,19 @@ KEY_COLUMNS = {
 }
 
 
-def read_parquet_tree(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_parquet_tree(
+    spark: SparkSession, path: str, schema: str | None = None, files: Sequence[str] | None = None
+) -> DataFrame:
     """Read one Parquet file, or all files at any depth under a folder. The path may have wildcards.
 
     Plain and partitioned folders may be mixed. Partitions give their column its values, and a filter on that
-    column skips the others. Without a schema, the result has every column that any of the files has.
+    column skips the others. Without a schema, the result has every column that any of the files has. Given
+    ``files``, as ``_metadata.file_path`` spells them, no others are read.
     """
 
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if files is None else rows.where(F.col("_metadata.file_path").isin(*files))
+
     def reader(**options: object) -> DataFrameReader:
         return (spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)).options(**options)
 
@@ -109,9 +116,9 @@ def read_parquet_tree(spark: SparkSession, path: str, schema: str | None = None)
                 # A code that is guessed to be a number loses its leading zeros.
                 as_text = rows.withColumn("ubigeo", F.lit("")).schema.toNullable()
                 rows = spark.read.schema(as_text).option("basePath", folder).parquet(*partitions)
-            parts.append(rows.select(*StructType.fromDDL(schema).names) if schema else rows)
+            parts.append(chosen(rows).select(*StructType.fromDDL(schema).names) if schema else chosen(rows))
     if plain or not parts:
-        parts.append(reader(recursiveFileLookup=True).parquet(*(plain or [path])))
+        parts.append(chosen(reader(recursiveFileLookup=True).parquet(*(plain or [path]))))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
@@ -122,25 +129,32 @@ def _has_partitions(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, files: Sequence[str] | None = None) -> DataFrame:
     """Read a source table as it was landed, with copies, revisions and bad values. Its keys must be there."""
     path = f"{data_dir}/{table}.parquet"
     if absent := absent_columns(spark, path, KEY_COLUMNS[table]):
         raise ValueError(f"{path} lacks the key columns {', '.join(sorted(absent))}")
-    return read_parquet_tree(spark, path, SCHEMAS[table])
+    return read_parquet_tree(spark, path, SCHEMAS[table], files)
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream, oldest first, as they land under a folder.
 
     Without ``files_per_batch`` a batch takes everything that has landed. The layout of later deliveries is not
-    known at the start, so a key or a date that a file lacks is taken from its partition folder, row by row.
+    known at the start, so any column that a file lacks is taken from its nearest partition folder of that name.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     rows = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(folder)
-    completed = {}
-    for name, kind in rows.dtypes:
-        if name in KEY_COLUMNS[table] or kind == "date":
-            in_path = F.nullif(F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1), F.lit(""))
-            completed[name] = F.coalesce(name, F.url_decode(in_path).try_cast(kind))
-    return rows.withColumns(completed)
+    scalars = {field.name: field.dataType for field in rows.schema if isinstance(field.dataType, AtomicType)}
+    return rows.withColumns(
+        {name: F.coalesce(name, _partition_value(name).try_cast(kind)) for name, kind in scalars.items()}
+    )
+
+
+def _partition_value(name: str) -> Column:
+    """The text after ``name=`` in the folders of a row's file. It was escaped once as a folder and once as a URI."""
+    path = F.col("_metadata.file_path")
+    value = F.when(path.contains(f"/{name}="), F.regexp_extract(path, f".*/{name}=([^/]*)/", 1))
+    for _ in range(2):
+        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return F.nullif(value, F.lit(NULL_PARTITION))

@@ -1,11 +1,14 @@
 import shutil
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.primitives.reductions import content_digest
 from epiloom.queries import features, risk
 from epiloom.runtime import CHECKPOINT_SETTING, materialise, new_work_folder
+from epiloom.sources import storage
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.storage import replace_week, replace_where
 from epiloom.sources.tables import read_feed, read_parquet_tree, read_table
@@ -65,6 +68,39 @@ def test_one_old_and_one_new_id_read_and_rewrite_only_their_buckets(spark, tmp_p
     assert dict(table.read().groupBy("value").count().collect()) == {"first": 998, "revised": 2}
 
 
+def test_a_late_batch_lists_no_more_paths_than_an_early_one(spark, tmp_path, monkeypatch):
+    table, listed, matches = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], F.lit(0), 2), [], storage._matches
+
+    def counted_matches(*arguments):
+        listed[-1] += len(found := matches(*arguments))
+        return found
+
+    monkeypatch.setattr(storage, "_matches", counted_matches)
+    for version in range(10):
+        listed.append(0)
+        rows = table_of(spark, PAIRS, [(1, str(version))])
+        assert table.read(before=version, matching=rows).collect() == [(1, str(version - 1))][:version]
+        table.upsert(rows, version)
+    assert listed[-2:] == listed[2:4]
+
+
+def test_a_version_can_abandon_those_after_its_base_and_a_lost_list_of_parts_is_made_up_for(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], F.lit(0))
+    table.upsert(table_of(spark, PAIRS, [(1, "kept")]), 0)
+    table.upsert(table_of(spark, PAIRS, [(1, "abandoned"), (2, "abandoned")]), 1)
+    for listing in tmp_path.glob("*/_live_parts.json"):
+        listing.unlink()
+    assert dict(table.read().collect()) == {1: "abandoned", 2: "abandoned"}
+    table.upsert(table_of(spark, PAIRS, [(3, "new")]), 2, base=0)
+    assert dict(table.read().collect()) == {1: "kept", 3: "new"}
+
+
+def test_a_digest_ignores_row_order_but_not_copies_or_the_place_of_a_null(spark):
+    tables = [[(1, None), (2, 2)], [(2, 2), (1, None)], [(None, 1), (2, 2)], [(1, None), (2, 2), (2, 2)], []]
+    digests = [content_digest(table_of(spark, "a int, b int", rows)) for rows in tables]
+    assert digests[0] == digests[1] and len(set(digests)) == 4
+
+
 @pytest.mark.parametrize("layout", ["nested", "partitioned", "mixed"])
 def test_queries_give_the_same_rows_on_any_layout(spark, tiny_dir, tmp_path, layout):
     is_recent, flat, tree = F.col("epi_week_start") >= "2024-03-01", f"{tmp_path}/flat", f"{tmp_path}/tree"
@@ -97,6 +133,20 @@ def test_partitions_are_pruned_keep_leading_zeros_and_reach_a_stream(spark, tiny
     assert_same_rows(spark.read.parquet(f"{tmp_path}/followed"), scores)
 
 
+def test_any_column_of_a_stream_can_come_from_its_folder(spark, tmp_path):
+    notes = ["a b+c", "50% / 100%25", "x=y: #1?", None]
+    rows = [
+        {"report_id": n, "revision": 1, "cases": n or None, "received_at": datetime(2024, 1, 2, n, 4), "note": note}
+        for n, note in enumerate(notes)
+    ]
+    reports, path = table_of(spark, "case_reports", rows), f"{tmp_path}/case_reports.parquet"
+    reports.write.parquet(path, partitionBy=["note", "cases", "received_at"])
+    writer = read_feed(spark, path, "case_reports").writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/followed").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/followed"), reports)
+    assert_same_rows(read_table(spark, str(tmp_path), "case_reports"), reports)
+
+
 def test_a_table_without_a_key_column_is_refused(spark, tiny_dir, tmp_path):
     panel = read_table(spark, tiny_dir, "district_weeks")
     panel.drop("epi_week_start").write.parquet(f"{tmp_path}/district_weeks.parquet")
