@@ -4,18 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epiloom.domain import DISTRICT, SCORE_KEY, WEEK
-from epiloom.operators.panel import count_claims, report_claims
-from epiloom.primitives.revisions import latest_per_key
-from epiloom.runtime import materialise
-from epiloom.sources.keyed_table import DAYS_PER_BUCKET, IDS_PER_BUCKET, KeyedTable
+from epiloom.plans.ledgers import CaseLedger
 from epiloom.streaming.running import start_batches
 
-_LEDGER_SCHEMA = f"""
-    report_id bigint, revision int, district_number int, disease_number int, {WEEK} date, cases int,
-    confirmed boolean"""
-_TOTALS = ("cases", "reports")
-_COUNT_SCHEMA = f"{DISTRICT} string, disease string, {WEEK} date, cases bigint, reports bigint"
+_COUNTED_COLUMNS = ("report_id", "revision", "ubigeo", "disease", "classification", "onset_date", "cases")
 
 
 def start_case_counts(reports: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -24,29 +16,14 @@ def start_case_counts(reports: DataFrame, folder: str, every: str | None = None)
     The ledger has a row per report, so it is a table that joins read, not state that Python visits key by key.
     A batch reads ledger and counts as they were before it, so it can be repeated after a stop between the two.
     """
-    id_range = F.col("report_id") / IDS_PER_BUCKET
-    ledger = KeyedTable(reports.sparkSession, f"{folder}/ledger", _LEDGER_SCHEMA, ["report_id"], id_range)
-    counts = _count_table(reports.sparkSession, folder)
+    ledger = CaseLedger(reports.sparkSession, folder)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        newest = materialise(latest_per_key(batch, ledger.keys, "revision"))
-        stored = ledger.read(before=number, matching=newest).select("report_id", F.struct("*").alias("old"))
-        is_newer = F.isnull("old") | (F.col("revision") > F.col("old.revision"))
-        accepted = materialise(newest.join(stored, "report_id", "left").where(is_newer))
-        added, taken_back = accepted.drop("old"), accepted.select("old.*")
-        signed = added.withColumn("sign", F.lit(1)).unionByName(taken_back.withColumn("sign", F.lit(-1)))
-        changes = materialise(count_claims(signed, F.col("sign")).drop("confirmed_cases"))
-        touched = changes.unionByName(counts.read(before=number, matching=changes))
-        ledger.upsert(added, number)
-        counts.upsert(touched.groupBy(*SCORE_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS]), number)
+        ledger.merge(batch, version=number, base=number - 1)
 
-    return start_batches(report_claims(reports), merge_batch, folder, every)
+    return start_batches(reports.select(*_COUNTED_COLUMNS), merge_batch, folder, every)
 
 
 def read_case_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The weeks that still have a counted report."""
-    return _count_table(spark, folder).read().where(F.col("reports") > 0)
-
-
-def _count_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, SCORE_KEY, F.unix_date(WEEK) / DAYS_PER_BUCKET)
+    return CaseLedger(spark, folder).counts.read().where(F.col("reports") > 0)

@@ -5,6 +5,7 @@ import logging
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from epiloom.cli import main
 from epiloom.models.design import model_features
 from epiloom.models.tuning import Budget
 from epiloom.operators.raster.warp import Warp
+from epiloom.plans.feature_runs import build_feature_matrix
 from epiloom.plans.ingest import land_sources, merge_case_reports, report_table
 from epiloom.plans.raster_etl import run_raster_etl, warp_inventory, warp_pending
 from epiloom.plans.training import train_scoring_pairs
@@ -19,7 +21,8 @@ from epiloom.plans.weekly_refresh import refresh_week
 from epiloom.primitives.revisions import latest_per_key
 from epiloom.queries import features, ingest, models, rasters, risk
 from epiloom.queries.statements import statement
-from epiloom.sources.tables import read_table
+from epiloom.sources.deliveries import ARRIVAL_COLUMNS
+from epiloom.sources.tables import SCHEMAS, read_table
 from epiloom.sources.warped_rasters import WarpedRasters
 from tests.support import assert_same_rows, files_under, recorded_plans, roc_area, run_sql
 
@@ -246,7 +249,7 @@ def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir
     assert_same_rows(alerts, read("risk").where(F.col("new_alert")))
 
 
-def test_weekly_run_sees_only_what_had_landed_when_it_was_due(spark, rough_dir):
+def test_weekly_run_sees_only_what_had_landed_when_it_was_due(spark, rough_dir, tmp_path):
     rows = models.weekly_run_from_sources(spark, rough_dir, horizons=[4], budget=TINY_BUDGET).toArrow()
     landed = "case_reports AS (FROM main.case_reports WHERE received_at < '2024-03-11 06:00')"
     counts = "SELECT ubigeo, dengue_cases FROM {{ weekly_panel }} WHERE epi_week_start = '2024-03-04' ORDER BY ubigeo"
@@ -255,6 +258,15 @@ def test_weekly_run_sees_only_what_had_landed_when_it_was_due(spark, rough_dir):
     assert_same_rows(rows.select(expected.column_names), expected)
     assert rows["risk_score"].null_count == 0 and rows["water_area_lag4w"].null_count < rows.num_rows
 
+    for table in SCHEMAS:
+        in_time = f"{ARRIVAL_COLUMNS[table]} < '2024-03-11 06:00'" if table in ARRIVAL_COLUMNS else "true"
+        pq.write_table(run_sql(rough_dir, f"FROM {table} WHERE {in_time}"), tmp_path / f"{table}.parquet")
+    panel = ingest.integrated_panel(spark, str(tmp_path), last=date(2024, 3, 4))
+    matrix = build_feature_matrix(panel, read_table(spark, rough_dir, "districts"))
+    shared = [name for name in rows.column_names if name in matrix.columns]
+    assert len(shared) == 2 + 8
+    assert_same_rows(rows.select(shared), matrix.where(F.col("epi_week_start") == "2024-03-04").select(*shared))
+
 
 @pytest.mark.parametrize(
     ("query", "options"), [(models.weekly_refresh, {"horizons": [4]}), (models.explained_risk_scores, {})]
