@@ -1,8 +1,11 @@
 """Gradient-boosted trees from MLlib, fitted on a whole training set or once per fold."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -21,6 +24,8 @@ UNCALIBRATED = Sigmoid(slope=2.0, intercept=0.0)
 # MLlib cuts the lineage of a boosting run in the session's checkpoint folder after this many trees.
 _TREES_PER_CHECKPOINT = 25
 _MAX_BINS = 64
+# The column in which MLlib says which leaf of each tree a row reaches, counted from the left.
+_LEAVES = "_leaves"
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,8 @@ class TreeSettings:
     """The defaults are the ensemble's fixed model; a depth of 6 gives it about 63 leaves.
 
     ``subsample`` is the share of the samples that a tree sees, ``colsample`` the share of the features
-    that a split may choose from, and ``min_child_weight`` the least number of samples in a leaf.
+    that a split may choose from, and ``min_child_weight`` the least number of samples in a leaf. ``reg_alpha``
+    and ``reg_lambda`` are the L1 and L2 penalties of ``penalise_leaves``.
     """
 
     n_estimators: int = 500
@@ -37,6 +43,8 @@ class TreeSettings:
     subsample: float = 0.8
     colsample: float = 0.8
     min_child_weight: int = 20
+    reg_alpha: float = 0.0
+    reg_lambda: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -47,7 +55,8 @@ class Booster:
     falls short of the mean once it is raised again, and its ``scale`` makes up for that. Trees cannot go beyond
     what they have seen, so a regressor with a ``level`` learns only the difference from that feature, and then also
     suits a city that is larger than any in its training.
-    ``saved_in`` is the folder of the trees, if they were loaded from one.
+    ``saved_in`` is the folder of the trees, if they were loaded from one. ``leaf_values``, if there are any, replace
+    what each tree's leaves add to the margin, from left to right.
     """
 
     task: str
@@ -57,6 +66,12 @@ class Booster:
     scale: float = 1.0
     level: str | None = None
     saved_in: str | None = None
+    leaf_values: Sequence[Sequence[float]] | None = None
+
+    @property
+    def tree_count(self) -> int:
+        """The number of trees, which is below the settings' if the fit ended early."""
+        return 0 if self.trees is None else self.trees.getNumTrees
 
     def add_margin(self, rows: DataFrame, name: str = "margin") -> DataFrame:
         """Add the weighted sum of the trees' outputs, and the level if there is one."""
@@ -82,18 +97,30 @@ def add_margins(rows: DataFrame, boosters: Mapping[str, Booster]) -> DataFrame:
             scored = scored.withColumn(name, F.lit(0.0))
         else:
             margin = vector_to_array(F.col("_raw"))[1] if booster.task == CLASSIFICATION else F.col("_prediction")
+            margin = margin if booster.leaf_values is None else _sum_of_leaves(booster.leaf_values)
             margin = margin + feature_array([booster.level])[0] if booster.level else margin
-            scored = booster.trees.transform(scored).withColumn(name, margin).drop("_raw", "_prediction")
+            scored = booster.trees.transform(scored).withColumn(name, margin).drop("_raw", "_prediction", _LEAVES)
     return scored if has_vector else scored.drop(VECTOR)
 
 
+def _sum_of_leaves(leaf_values: Sequence[Sequence[float]]) -> Column:
+    table = F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>")
+    reached = F.zip_with(vector_to_array(F.col(_LEAVES)), table, lambda leaf, values: values[leaf.cast("int")])
+    return F.aggregate(reached, F.lit(0.0), lambda total, value: total + value)
+
+
 def fit_booster(
-    training: TrainingSet, settings: TreeSettings, without_fold: int | None = None, seed: int = SEED
+    training: TrainingSet,
+    settings: TreeSettings,
+    without_fold: int | None = None,
+    seed: int = SEED,
+    min_gain: float | None = None,
 ) -> Booster:
     """Fit on all folds, or on all but one.
 
-    Amounts are learnt as logarithms, so that large cities do not take every split, and are then scaled so that the
-    predictions for the training rows add up to their labels.
+    With ``min_gain``, boosting ends before the first tree that takes less than that share off the loss on the fold
+    that is left out, which must have samples. Amounts are learnt as logarithms, so that large cities do not take every
+    split, and are then scaled so that the predictions for the training rows add up to their labels.
     """
     if training.size(without_fold) == 0:
         return Booster(training.task, training.features, None)
@@ -110,16 +137,60 @@ def fit_booster(
         "checkpointInterval": _TREES_PER_CHECKPOINT,
         "seed": seed,
     }
+    given = rows
+    if min_gain is not None:
+        parameters |= {"validationIndicatorCol": "_held_out", "validationTol": min_gain}
+        given = training.rows.withColumn("_held_out", F.col("fold") == without_fold)
     if training.task == CLASSIFICATION:
         estimator = GBTClassifier(predictionCol="", **parameters).setRawPredictionCol("_raw").setProbabilityCol("")
-        return Booster(training.task, training.features, estimator.fit(rows))
+        return penalise_leaves(Booster(training.task, training.features, estimator.fit(given)), rows, settings)
 
     label = F.log1p("label") - (feature_array([training.level])[0] if training.level else 0)
-    trees = GBTRegressor(predictionCol="_prediction", **parameters).fit(rows.withColumn("label", label))
-    booster = Booster(training.task, training.features, trees, level=training.level)
+    trees = GBTRegressor(predictionCol="_prediction", **parameters).fit(given.withColumn("label", label))
+    booster = penalise_leaves(Booster(training.task, training.features, trees, level=training.level), rows, settings)
     return replace(booster, scale=shortfall(booster.add_score(rows)))
 
 
+def penalise_leaves(booster: Booster, rows: DataFrame, settings: TreeSettings) -> Booster:
+    """Refit the leaf values of a booster under an elastic net, in one pass over the ``rows`` that it was fitted on.
+
+    Around a leaf's fitted value ``v``, the loss of its rows is taken as ``H (w - v)^2 / 2``, where ``H`` is their
+    number for a regressor and their sum of ``p (1 - p)`` for a classifier. With ``reg_alpha |w| + reg_lambda w^2 / 2``
+    added, the best ``w`` is ``H v``, moved towards 0 by ``reg_alpha``, over ``H + reg_lambda``. So leaves with little
+    evidence shrink most, or vanish. Values are log-odds or logarithms before the learning rate; the splits stay.
+    """
+    if not settings.reg_alpha and not settings.reg_lambda:
+        return booster
+    trees, curvature, unit = booster.trees.copy().setLeafCol(_LEAVES), F.lit(1.0), 1.0
+    if booster.task == CLASSIFICATION:
+        probability = UNCALIBRATED(vector_to_array(F.col("_raw"))[1])
+        curvature, unit = probability * (1 - probability), UNCALIBRATED.slope
+    # The tree settings bound the number of leaves. Decimals add up to the same in any order, so reruns agree.
+    sums = (
+        trees.transform(rows)
+        .select(curvature.alias("curvature"), vector_to_array(F.col(_LEAVES)).cast("array<int>").alias("leaves"))
+        .select("curvature", F.posexplode("leaves").alias("tree", "leaf"))
+        .groupBy("tree", "leaf")
+        .agg(F.sum(F.col("curvature").cast("decimal(18, 15)")).cast("double").alias("evidence"))
+        .toArrow()
+    )
+    fitted = fitted_leaf_values(trees)
+    firsts = np.cumsum([0, *map(len, fitted)])
+    evidence = np.zeros(firsts[-1])
+    evidence[firsts[sums["tree"].to_numpy()] + sums["leaf"].to_numpy()] = sums["evidence"].to_numpy()
+    pull = evidence * np.concatenate(fitted) * unit
+    left_over = np.sign(pull) * np.maximum(np.abs(pull) - settings.reg_alpha, 0)
+    values = left_over / np.where(left_over == 0, 1, evidence + settings.reg_lambda) / unit
+    weighted = [(own * weight).tolist() for own, weight in zip(np.split(values, firsts[1:-1]), trees.treeWeights)]
+    return replace(booster, trees=trees, leaf_values=weighted)
+
+
+def fitted_leaf_values(trees: GBTClassificationModel | GBTRegressionModel) -> list[np.ndarray]:
+    """Each tree's unweighted leaf values from left to right, as the model's description lists them in full."""
+    described = re.split(r"^ *Tree .*$", trees.toDebugString, flags=re.MULTILINE)[1:]
+    return [np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in described]
+
+
 def shortfall(scored: DataFrame) -> float:
     """The factor that makes the predicted amounts in ``score`` add up to the real ones in ``label``."""
     return scored.agg(F.try_divide(F.sum("label"), F.sum("score"))).first()[0] or 1.0

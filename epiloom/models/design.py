@@ -1,7 +1,7 @@
 """What the models see: their features and their targets."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,8 @@ _SHARED_WINDOWS = {
     "log_cleared": (24,),
 }
 _CASE_WINDOWS = {"cases_z": (3,), "log_cases": (52,)}
+# The feature from which a regressor of each outcome starts. Only models of incidence need the second.
+_LEVELS = {CASES: "{disease}_log_cases_52w", INCIDENCE: "{disease}_log_incidence_52w"}
 _SATELLITE_COLUMNS = ("ndvi_mean", "lst_day_c", "surface_water_km2", "deforestation_ha")
 _LAND_USE_COLUMNS = ("forest_cover_pct", "agri_pct", "urban_pct")
 
@@ -65,14 +67,15 @@ def climate_signals(baseline: Column | None = None) -> dict[str, Column]:
     }
 
 
-def model_features(disease: str, chosen: Sequence[str] | None = None) -> list[str]:
+def model_features(disease: str, chosen: Sequence[str] | None = None, outcome: str = OUTBREAK) -> list[str]:
     """The features of a disease's models: the ``chosen`` ones, in which ``{disease}`` stands for it, or the defaults.
 
     The defaults cover weather, vegetation, surface water, forest loss, land use and the disease's own cases.
     """
     require_one_of("disease", disease, DISEASES)
     if chosen is None:
-        return [*_trailing_means([disease]), *_LAND_USE_COLUMNS]
+        level = [_LEVELS[outcome]] if outcome in _LEVELS else []
+        chosen = [*_trailing_means([disease]), *_LAND_USE_COLUMNS, *level]
     require_features(chosen)
     return list(dict.fromkeys(name.replace("{disease}", disease) for name in chosen))
 
@@ -93,7 +96,8 @@ def add_features(
     optional = [name for name in (*_SATELLITE_COLUMNS, *_LAND_USE_COLUMNS) if name not in panel.columns]
     rows = panel.withColumns(dict.fromkeys(optional, F.lit(None).cast("double")))
     absent = set(features) - set(rows.columns)
-    wanted = {name: recipe for name, recipe in _trailing_means(DISEASES).items() if name in absent}
+    recipes = _trailing_means(DISEASES, _CASE_WINDOWS | {"log_incidence": (52,)})
+    wanted = {name: recipe for name, recipe in recipes.items() if name in absent}
     if absent - wanted.keys():
         rows = add_panel_features(rows, settings)
     if unknown := absent - wanted.keys() - set(rows.columns):
@@ -114,8 +118,8 @@ def target(disease: str, horizon: int, outcome: str = OUTBREAK) -> Column:
 
 def usual_level(features: Sequence[str], disease: str, outcome: str) -> str | None:
     """The feature, if it is among these, that says how large the logarithm of the outcome usually is in a district."""
-    level = f"{disease}_log_cases_52w"
-    return level if outcome == CASES and level in features else None
+    level = _LEVELS.get(outcome, "").format(disease=disease)
+    return level if level in features else None
 
 
 def require_features(features: Sequence[str]) -> None:
@@ -136,9 +140,9 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(feature_array(features))
 
 
-def _trailing_means(diseases: Sequence[str]) -> dict[str, tuple[str, int]]:
+def _trailing_means(diseases: Sequence[str], case_windows: Mapping = _CASE_WINDOWS) -> dict[str, tuple[str, int]]:
     """The signal and the number of rows behind each default feature that is a trailing mean."""
-    cases = {f"{disease}_{signal}": lengths for disease in diseases for signal, lengths in _CASE_WINDOWS.items()}
+    cases = {f"{disease}_{signal}": lengths for disease in diseases for signal, lengths in case_windows.items()}
     windows = _SHARED_WINDOWS | cases
     return {f"{signal}_{rows}w": (signal, rows) for signal, lengths in windows.items() for rows in lengths}
 
@@ -147,6 +151,8 @@ def _signal(name: str, baseline: Column | None) -> Column:
     match name.split("_"):
         case [disease, "log", "cases"]:
             return F.log1p(plausible(CASE_COLUMNS[disease]))
+        case [disease, "log", "incidence"]:
+            return F.log1p(incidence_per_100k(plausible(CASE_COLUMNS[disease]), F.col("population")))
         case [disease, "cases", "z"]:
             return anomaly(F.log1p(plausible(CASE_COLUMNS[disease])), baseline)
         case ["log", "cleared"]:

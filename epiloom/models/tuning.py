@@ -7,6 +7,7 @@ from itertools import batched
 from statistics import fmean
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.domain import SEED
@@ -16,8 +17,9 @@ from epiloom.models.training_set import TrainingSet
 from epiloom.operators.metrics import absolute_error, ranking_metrics
 from epiloom.runtime import run_concurrently
 
-# The searched ranges that do not decide what a fit costs. The learning rate is drawn on a log scale.
+# The searched ranges that do not decide what a fit costs. The learning rate and penalties are on a log scale.
 LEARNING_RATES = (0.01, 0.3)
+PENALTIES = (1e-4, 10.0)
 SAMPLING_SHARES = (0.5, 1.0)
 CHILD_WEIGHTS = (1, 20)
 
@@ -27,12 +29,16 @@ TRIALS_AT_ONCE = 3
 
 @dataclass(frozen=True)
 class Budget:
-    """How much fitting a run may do: trials, the tuned model's ranges of size, and the fixed model's trees."""
+    """How much fitting a run may do: trials, the tuned model's ranges of size, and the fixed model's trees.
+
+    With ``halving``, losing trials are dropped early and the search is stored as it goes; see ``models.halving``.
+    """
 
     trials: int = 50
     trees: tuple[int, int] = (200, 1500)
     depths: tuple[int, int] = (3, 10)
     fixed_trees: int = TreeSettings.n_estimators
+    halving: bool = False
 
     def __post_init__(self) -> None:
         ranges_are_sound = all(1 <= least <= most for least, most in (self.trees, self.depths))
@@ -61,11 +67,13 @@ class Budget:
             spread(*SAMPLING_SHARES).round(4),
             spread(*SAMPLING_SHARES).round(4),
             whole(*CHILD_WEIGHTS),
+            np.exp(spread(*np.log(PENALTIES))),
+            np.exp(spread(*np.log(PENALTIES))),
         ]
         return [TreeSettings(*values) for values in zip(*(axis.tolist() for axis in axes))]
 
 
-FULL_BUDGET = Budget()
+FULL_BUDGET = Budget(halving=True)
 
 # For interactive use: about a minute instead of hours, at a small cost in skill.
 QUICK_BUDGET = Budget(trials=3, trees=(8, 16), depths=(3, 6), fixed_trees=10)
@@ -100,7 +108,7 @@ def search_settings(training: TrainingSet, candidates: Sequence[TreeSettings]) -
 
     def attempt(settings: TreeSettings) -> tuple[Trial, list[Booster]]:
         per_fold = fit_per_fold(training, settings)
-        return Trial(settings, _fold_skill(training, per_fold)), per_fold
+        return Trial(settings, skill_by_fold(training, add_held_out_scores(training.rows, per_fold))), per_fold
 
     def merit(result: tuple[Trial, list[Booster]]) -> float:
         trial, _ = result
@@ -128,8 +136,8 @@ def pooled_skill(training: TrainingSet, per_fold: Sequence[Booster]) -> dict[str
     return counts | (dict.fromkeys(skill) if measured.auc_roc is None else skill)
 
 
-def _fold_skill(training: TrainingSet, per_fold: Sequence[Booster]) -> list[float | None]:
-    scored = add_held_out_scores(training.rows, per_fold)
+def skill_by_fold(training: TrainingSet, scored: DataFrame) -> list[float | None]:
+    """The ``Trial.fold_skill`` of rows of the training set that have a held-out ``score``."""
     if training.task == CLASSIFICATION:
         measured = ranking_metrics(scored, ["fold"], training.size()).select("fold", "auc_roc")
     else:

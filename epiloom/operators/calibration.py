@@ -33,13 +33,15 @@ def logistic(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def fit_sigmoids(samples: DataFrame, group: str) -> dict[object, Sigmoid]:
+def fit_sigmoids(samples: DataFrame, group: str, exact: bool = False) -> dict[object, Sigmoid]:
     """The sigmoid of ``score`` that best predicts ``label``, for each of a handful of groups.
 
     It is fitted on a fine histogram of the scores, which takes a single pass and is right to about six decimals.
-    Labels are softened to (P+1)/(P+2) and 1/(N+2), which keeps the fit finite when the classes separate.
+    With ``exact``, a pass or two over all distinct scores follow. Labels are softened to (P+1)/(P+2) and 1/(N+2), which
+    keeps the fit finite when the classes separate.
     """
-    return _fit(count_by_score(samples, [group]), group, exact=False)
+    counts = count_by_score(samples, [group])
+    return _fit(materialise(counts) if exact else counts, group, exact)
 
 
 def calibration_report(samples: DataFrame, group: str) -> DataFrame:

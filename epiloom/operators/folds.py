@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiloom.domain import DISTRICT, PANEL_KEY, SEED, WEEK
 from epiloom.primitives.skew import running_totals
+from epiloom.runtime import task_count
 
 FOLDS = 5
 BLOCK_KM = 50.0
@@ -46,6 +47,25 @@ def random_fold(folds: int = FOLDS, keys: Sequence[str] = tuple(PANEL_KEY), seed
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds)).cast("int")
 
 
+def add_stratified_folds(
+    rows: DataFrame, label: str, folds: int, keys: Sequence[str] = tuple(PANEL_KEY), seed: int = SEED
+) -> DataFrame:
+    """The rows that have a ``label``, with a ``fold`` such that within each class the folds differ by one row at most.
+
+    A class is put in the order of a seeded hash of the unique ``keys`` and dealt out in turn. The hash's leading bits
+    cut that order into stretches, which are numbered on their own and then shifted by the sizes of those before them.
+    So no class meets in one task, and neither the number of stretches nor the layout of the rows changes a fold.
+    """
+    bits = (4 * task_count(rows.sparkSession)).bit_length()
+    draw, stretch = F.xxhash64(F.lit(seed), *keys), [label, "_stretch"]
+    placed = rows.dropna(subset=label).withColumn("_stretch", F.shiftright(draw, 64 - bits))
+    so_far = F.sum("count").over(Window.partitionBy(label).orderBy("_stretch"))
+    offsets = placed.groupBy(*stretch).count().select(*stretch, (so_far - F.col("count")).alias("_before"))
+    numbered = placed.withColumn("_turn", F.row_number().over(Window.partitionBy(*stretch).orderBy(draw, *keys)) - 1)
+    fold = ((F.col("_before") + F.col("_turn")) % folds).cast("int")
+    return numbered.join(offsets, stretch).select(*rows.drop("fold").columns, fold.alias("fold"))
+
+
 def holdout_cutoff(panel: DataFrame, months: int = HOLDOUT_MONTHS) -> DataFrame:
     """One row with ``cutoff``, the last day of the training period."""
     return panel.agg(F.add_months(F.max(WEEK), -months).alias("cutoff"))

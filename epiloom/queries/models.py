@@ -6,18 +6,17 @@ use the command line, for models that go into service.
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.domain import AUDIT_FEATURES, DISEASES, DISTRICT, HORIZONS_WEEKS, PANEL_KEY, SCORE_KEY, WEEK
 from epiloom.functions.alerts import alert_level, strongest_driver_names
-from epiloom.functions.weeks import parse_week
 from epiloom.models.attribution import add_contributions
 from epiloom.models.boosting import TreeSettings, fit_booster
 from epiloom.models.design import ENGINEERED_FEATURES, add_features, feature_array, model_features, target
-from epiloom.models.ensemble import add_risk_score
+from epiloom.models.ensemble import add_member_scores, add_risk_score
 from epiloom.models.forecast import backtest, fit_forecaster
 from epiloom.models.habitat import habitat_cells, map_suitability, suitability_skill
 from epiloom.models.local_regression import fit_local_regressions
@@ -31,15 +30,17 @@ from epiloom.operators.metrics import PUBLISHED_HORIZON_WEEKS
 from epiloom.operators.requests import answer_forecast_requests
 from epiloom.plans.feature_runs import history_until
 from epiloom.plans.forecasting import store_forecasts, train_forecasters
+from epiloom.plans.panel_upkeep import due_time
 from epiloom.plans.training import (
     TrainingPlan,
     labelled_samples,
+    search_model,
+    train_calibrated_classifier,
     train_classifier_grid,
     train_ensemble,
     train_scoring_pairs,
 )
 from epiloom.plans.weekly_refresh import (
-    WEEKLY_START,
     audit_scores,
     publish_explained_scores,
     refresh_week,
@@ -60,6 +61,8 @@ QUICK_SCORING = replace(QUICK_BUDGET, trials=2)
 QUICK_MATRIX_BUDGET = replace(QUICK_BUDGET, depths=(5, 7))
 # A forecast's trees serve all offsets, so they need the depth to tell those apart.
 QUICK_FORECAST_TREES = replace(QUICK_TREES, max_depth=6)
+# Calibration alone needs only three fits, which leaves time for more trees.
+CALIBRATED_TREES = TreeSettings(n_estimators=30, max_depth=4, learning_rate=0.15, reg_lambda=1.0)
 # Sightings are rare, so the habitat model takes many small steps with large leaves.
 HABITAT_TREES = TreeSettings(n_estimators=20, max_depth=3, learning_rate=0.3, min_child_weight=100)
 
@@ -103,6 +106,43 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = Q
     return small_table(spark, records, _TRIAL_SCHEMA)
 
 
+def resumable_model_search(
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET, stop_after: int = 20
+) -> DataFrame:
+    """The stored trials of the whole search for the dengue outbreak classifier, stopped once and then resumed.
+
+    One row per trial, with its settings, both leaf penalties, and its ROC area on the spatial folds that it reached.
+    A ``pruned`` trial was dropped for its held-out skill on a few folds with a few trees. The others were fitted on
+    all folds until further trees no longer helped there, and ``is_best`` marks the first with the highest mean.
+    """
+    panel = read_table(spark, data_dir, "district_weeks")
+    districts = read_table(spark, data_dir, "districts")
+    models_dir, plan = new_work_folder(spark, "models"), TrainingPlan(budget=budget)
+    search_model(panel, districts, models_dir, plan, stop_after=stop_after)
+    trials = search_model(panel, districts, models_dir, plan)
+    return trials.withColumnsRenamed({"fold_skill": "fold_auc", "mean_skill": "mean_auc"})
+
+
+def stratified_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    disease: str = "dengue",
+    horizon: int = 4,
+    features: Sequence[str] | None = None,
+    settings: TreeSettings = CALIBRATED_TREES,
+) -> DataFrame:
+    """Every labelled week's outbreak probability from three saved classifiers, each calibrated on a fold of its own.
+
+    The folds share both classes evenly. ``raw_scores`` has the margins of the classifiers that were fitted without
+    each fold, ``calibrated`` has those after the sigmoid that was fitted on that fold, and ``probability`` is the mean.
+    """
+    panel, folder = read_table(spark, data_dir, "district_weeks"), new_work_folder(spark, "models")
+    samples = train_calibrated_classifier(panel, folder, settings, disease, horizon, features)
+    return add_member_scores(samples, load_models(spark, folder).models["classifier"]).select(
+        *PANEL_KEY, F.col("label").alias("outbreak_label"), "fold", "raw_scores", "calibrated", "probability"
+    )
+
+
 def train_outbreak_ensemble(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
     """Train and store the dengue outbreak classifiers, and return the out-of-fold probabilities.
 
@@ -161,7 +201,7 @@ def train_under_gap_policy(
     panel = read_table(spark, data_dir, "district_weeks")
     districts = read_table(spark, data_dir, "districts")
     history = [name for name in ENGINEERED_FEATURES if name.startswith(f"{disease}_")]
-    features = [*model_features(disease), *history, "population"]
+    features = [*TrainingPlan(disease, target_column).feature_names, *history, "population"]
     plan = TrainingPlan(disease, target_column, features=features, budget=budget, gap_policy=True)
     return train_ensemble(panel, districts, new_work_folder(spark, "models"), plan).out_of_fold.select(
         *PANEL_KEY,
@@ -363,7 +403,7 @@ def publish_forecasts(
     panel, folder = read_table(spark, data_dir, "district_weeks"), new_work_folder(spark, "forecasts")
     train_forecasters(history_until(panel, weeks[0]), f"{folder}/models", MODEL_VERSION, settings, diseases)
     for week in weeks:
-        due = datetime.combine(parse_week(week) + timedelta(weeks=1), WEEKLY_START, UTC)
+        due = due_time(week).replace(tzinfo=UTC)
         stored = store_forecasts(panel, f"{folder}/models", folder, week, MODEL_VERSION, due, diseases)
     return stored
 

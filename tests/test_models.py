@@ -201,6 +201,7 @@ def test_weeks_that_the_gap_policy_excludes_are_no_samples(spark, small_dir):
     assert_same_rows(result.drop_columns(["fold", "oof_prediction"]), run_sql(small_dir, samples))
     rows = result.to_pandas()
     assert (rows.oof_prediction - rows.target).abs().mean() < (rows.target.mean() - rows.target).abs().mean()
+    assert rows.oof_prediction.sum() / rows.target.sum() == pytest.approx(1, abs=0.05)
 
 
 def test_audits_return_the_matrix_values_and_scoring_them_gives_the_published_score(spark, rough_dir):
