@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.domain import ANALYSIS_SRID, DISTRICT, DOMAINS, WEEK, require_one_of
+from epiloom.functions.projection import utm_zone
 from epiloom.functions.weeks import leading_date, monday_of, week_start
 from epiloom.operators.raster.blocks import join_headers
 from epiloom.operators.spatial.boundaries import reproject_geometries
 from epiloom.primitives.revisions import latest_per_key
 from epiloom.runtime import materialise, new_work_folder, run_concurrently
-from epiloom.sources.geojson import check_features, read_features, usable_features, write_polygons
+from epiloom.sources.geojson import (
+    check_features,
+    read_features,
+    read_layer,
+    usable_features,
+    write_layer,
+    write_polygons,
+)
 from epiloom.sources.keyed_table import IDS_PER_BUCKET, KeyedTable
 from epiloom.sources.storage import empty_table, replace_where, store
 from epiloom.sources.tables import SCHEMAS, read_table
@@ -124,3 +132,15 @@ def export_boundaries(districts: DataFrame, folder: str, srid: int = ANALYSIS_SR
     """Write ``boundaries`` as GeoJSON in another coordinate system, and return them as read back."""
     write_polygons(reproject_geometries(districts, srid), f"{folder}/boundaries", list(BOUNDARY_PROPERTIES))
     return read_features(districts.sparkSession, f"{folder}/boundaries", BOUNDARY_PROPERTIES)
+
+
+def reproject_layer(spark: SparkSession, source: str, destination: str, srid: int = ANALYSIS_SRID) -> None:
+    """Write the FeatureCollections at ``source`` to the new folder ``destination``, in the UTM zone ``srid``.
+
+    A source is in degrees unless it names a UTM zone. Every Feature keeps its id, its properties and its type of
+    geometry. Files of any size are read in parallel, and each task writes a FeatureCollection of its own.
+    """
+    utm_zone(srid)
+    layer = materialise(read_layer(spark, source))
+    systems = [row.srid for row in layer.select("srid").distinct().collect()]
+    write_layer(reproject_geometries(layer, srid, systems), destination, srid)
