@@ -1,6 +1,7 @@
 """Filling the panel's missing values. Values that are present never change, even impossible ones."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ IMPUTATION_METHODS = {
     "knn": fill_from_similar_rows,
     "knn_by_district": fill_from_own_district,
     "mice": fill_by_chained_regression,
+    "bayesian_mice": partial(fill_by_chained_regression, bayesian=True),
 }
 
 

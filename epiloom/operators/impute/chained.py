@@ -1,14 +1,16 @@
 """Imputation by chained regressions (van Buuren and Groothuis-Oudshoorn 2011).
 
 Missing values start at their column's mean. Sweep after sweep, each column is regressed on the others and its
-missing values take the predictions.
+missing values take the predictions. The regression is plain least squares, or Bayesian ridge, which shrinks the
+weights as far as the data suggest and so copes with many and nearly collinear columns.
 
 Every step is linear, so rows that lack the same columns are all changed by one linear map. The regressions can
 therefore be fitted on the second moments of each such pattern instead of on the rows. The table is scanned a
-fixed number of times, whatever the number of sweeps, and is never shuffled.
+few times, not once for each regression, and is never shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +28,17 @@ MAX_SWEEPS = 10
 TOLERANCE = 1e-3
 
 # The patterns' moments are collected if they are at most this many numbers, and stay on the cluster otherwise.
-MAX_COLLECTED_MOMENTS = 4_000_000
+MAX_COLLECTED_MOMENTS = 16_000_000
+# Whole sweeps of about this many regressions are fitted before a pass over the rows looks whether one has settled.
+STEPS_PER_PASS = 50
+
+# Bayesian ridge: the shape and rate of both precisions' vague gamma priors, and when its refitting ends.
+GAMMA_PRIOR = 1e-6
+MAX_REFITS = 300
+WEIGHT_TOLERANCE = 1e-3
+
+# From the second moments of some columns and a closing 1, to the weights of all the others for one of them.
+Regression = Callable[[np.ndarray, int], np.ndarray]
 
 
 class _Step(NamedTuple):
@@ -42,6 +54,7 @@ def fill_by_chained_regression(
     max_sweeps: int = MAX_SWEEPS,
     tolerance: float = TOLERANCE,
     max_collected_moments: int = MAX_COLLECTED_MOMENTS,
+    bayesian: bool = False,
 ) -> DataFrame:
     """Fill all missing values of ``columns``, which become doubles. A wholly empty column stays empty."""
     panel = nan_as_null(panel).withColumns({name: F.col(name).cast("double") for name in columns})
@@ -53,14 +66,14 @@ def fill_by_chained_regression(
 
     centred = [(F.col(name) - summary[name].mean).alias(name) for name in names]
     order = [names.index(name) for name in fewest_gaps_first]
-    steps = _fit_steps(panel.select(*centred), order * max_sweeps, max_collected_moments)
-
-    # When to stop depends on single rows. So all sweeps are fitted, and one pass then finds the first that settles.
     incomplete = panel.select(*centred).where(F.array_contains(F.array(*map(F.isnull, names)), True))
-    settled = _largest_changes(incomplete, steps, len(order)) < tolerance * max(row.size for row in summary.values())
-    sweeps = int(settled.argmax()) + 1 if settled.any() else max_sweeps
+    small_change = tolerance * max(row.size for row in summary.values())
+    with cached(_pattern_moments(panel.select(*centred))) as patterns:
+        moments_after = _moment_source(patterns, len(names) + 1, max_collected_moments)
+        regressions = _fit_steps(moments_after, order, _bayesian_ridge if bayesian else _least_squares)
+        steps = _until_settled(regressions, incomplete, len(order), max_sweeps, small_change)
     filled = {name: F.coalesce(name, F.col("_fills")[at] + summary[name].mean) for at, name in enumerate(names)}
-    return panel.withColumn("_fills", _fills(centred, steps[: sweeps * len(order)])).withColumns(filled).drop("_fills")
+    return panel.withColumn("_fills", _fills(centred, steps)).withColumns(filled).drop("_fills")
 
 
 def _summarise(panel: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
@@ -72,13 +85,24 @@ def _summarise(panel: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     return {name: row for name, row in zip(columns, panel.agg(*described).first()) if row.mean is not None}
 
 
-def _fit_steps(centred: DataFrame, visits: Sequence[int], max_collected: int) -> list[_Step]:
-    """One regression for each visited column, on the values as the steps before it left them."""
+def _fit_steps(moments_after: Callable, order: Sequence[int], regress: Regression) -> Iterator[_Step]:
+    """One regression for each column in turn and without end, on the values as the steps before it left them."""
     steps = []
-    with cached(_pattern_moments(centred)) as patterns:
-        moments_after = _moment_source(patterns, len(centred.columns) + 1, max_collected)
-        for column in visits:
-            steps.append(_regress(moments_after(steps, column), column))
+    for column in cycle(order):
+        steps.append(_Step(column, regress(moments_after(steps, column), column)))
+        yield steps[-1]
+
+
+def _until_settled(
+    regressions: Iterator[_Step], incomplete: DataFrame, per_sweep: int, max_sweeps: int, small_change: float
+) -> list[_Step]:
+    """The steps up to the first sweep that changes no row much. That depends on single rows, so it takes a pass."""
+    steps, sweeps_per_pass = [], max(1, STEPS_PER_PASS // per_sweep)
+    for done in range(0, max_sweeps, sweeps_per_pass):
+        steps += islice(regressions, min(sweeps_per_pass, max_sweeps - done) * per_sweep)
+        settled = _largest_changes(incomplete, steps, per_sweep) < small_change
+        if settled.any():
+            return steps[: (int(settled.argmax()) + 1) * per_sweep]
     return steps
 
 
@@ -90,10 +114,10 @@ def _start(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _apply(steps: Sequence[_Step], values: np.ndarray, gaps: np.ndarray) -> None:
-    """Run the steps in place on rows of values, or on a stack of matrices whose rows are such values."""
+    """Run the steps in place on rows of values."""
     lacking = [np.flatnonzero(column) for column in gaps.T]
     for column, weights in steps:
-        values[lacking[column], ..., column] = values[lacking[column]] @ weights
+        values[lacking[column], column] = values[lacking[column]] @ weights
 
 
 def _pattern_moments(centred: DataFrame) -> DataFrame:
@@ -107,39 +131,81 @@ def _pattern_moments(centred: DataFrame) -> DataFrame:
     return grouped.select(F.array(*grouped.columns[:-1], F.lit(False)).alias("gaps"), "moments")
 
 
-def _current_moments(patterns: pa.RecordBatch, width: int, steps: Sequence[_Step], column: int) -> np.ndarray:
-    """The second moments, after some steps, of the rows of these patterns that have the column."""
-    gaps = lists_to_matrix(patterns["gaps"], width)
-    present = ~gaps[:, column]
-    starting = lists_to_matrix(patterns["moments"], width**2).reshape(-1, width, width)[present]
-    maps = np.tile(np.eye(width), (len(starting), 1, 1))
-    _apply(steps, maps, gaps[present])
-    return (maps.transpose(0, 2, 1) @ starting @ maps).sum(axis=0)
+class _Patterns:
+    """The second moments of some patterns of gaps, which follow the steps as their rows would."""
+
+    def __init__(self, patterns: pa.RecordBatch, width: int):
+        self.gaps = lists_to_matrix(patterns["gaps"], width)
+        self.moments = lists_to_matrix(patterns["moments"], width**2).reshape(-1, width, width).copy()
+        self.steps_done = 0
+
+    def after(self, steps: Sequence[_Step], wanted: int) -> np.ndarray:
+        """Catch up with a growing list of steps, and return the moments of all rows that have the wanted column."""
+        for column, weights in steps[self.steps_done :]:
+            lacking = np.flatnonzero(self.gaps[:, column])
+            products = self.moments[lacking] @ weights
+            products[:, column] = products @ weights
+            self.moments[lacking, column, :] = self.moments[lacking, :, column] = products
+        self.steps_done = len(steps)
+        return np.tensordot(~self.gaps[:, wanted], self.moments, axes=1)
 
 
 def _moment_source(patterns: DataFrame, width: int, max_collected: int) -> Callable[[list[_Step], int], np.ndarray]:
     """A function from the steps so far and a column to the current second moments of the rows that have it."""
     if patterns.count() * width**2 <= max_collected:
-        collected = patterns.toArrow().to_batches()
-        return lambda steps, column: sum(_current_moments(batch, width, steps, column) for batch in collected)
+        collected = [_Patterns(batch, width) for batch in patterns.toArrow().to_batches()]
+        return lambda steps, column: sum(part.after(steps, column) for part in collected)
 
     def on_cluster(steps: list[_Step], column: int) -> np.ndarray:
         def partial_sums(batches):
-            return (_current_moments(batch, width, steps, column).ravel() for batch in batches)
+            return (_Patterns(batch, width).after(steps, column).ravel() for batch in batches)
 
         return combine_vectors(patterns, partial_sums, F.sum).reshape(width, width)
 
     return on_cluster
 
 
-def _regress(moments: np.ndarray, column: int) -> _Step:
-    """Least squares from the normal equations. Scaling them lets the solver tell small from collinear."""
+def _least_squares(moments: np.ndarray, column: int) -> np.ndarray:
+    """Solve the normal equations. Scaling them lets the solver tell small from collinear."""
     others = np.arange(len(moments)) != column
     scale = np.sqrt(np.where(np.diag(moments) > 0, np.diag(moments), 1.0))[others]
     scaled = moments[np.ix_(others, others)] / np.outer(scale, scale)
     weights = np.zeros(len(moments))
     weights[others] = np.linalg.lstsq(scaled, moments[others, column] / scale, rcond=1e-12)[0] / scale
-    return _Step(column, weights)
+    return weights
+
+
+def _bayesian_ridge(moments: np.ndarray, column: int) -> np.ndarray:
+    """Ridge regression on unscaled columns, whose penalty maximises the evidence (MacKay 1992).
+
+    The penalty is the ratio of the precisions of the weights and of the noise, which are estimated in turn with the
+    weights. A square root of the centred moments stands in for the rows: it has the same sums of squares, and keeps
+    its accuracy although a population and a vegetation index lie many orders of magnitude apart.
+    """
+    rows, sums = moments[-1, -1], moments[-1, :-1]
+    centred = moments[:-1, :-1] - np.outer(sums, sums) / rows
+    scale = np.sqrt(np.maximum(np.diag(centred), 0.0))
+    divisor = np.where(scale > 0, scale, 1.0)
+    spreads, axes = np.linalg.eigh(centred / np.outer(divisor, divisor))
+    root = np.sqrt(np.maximum(spreads, 0.0))[:, None] * axes.T * scale
+    inputs, outcome = np.delete(root, column, axis=1), root[:, column]
+    left, singular, right = np.linalg.svd(inputs, full_matrices=False)
+
+    def ridge(penalty: float) -> np.ndarray:
+        return (outcome @ left * singular / (singular**2 + penalty)) @ right
+
+    penalty = outcome @ outcome / rows + np.finfo(float).eps
+    slopes = ridge(penalty)
+    for _ in range(MAX_REFITS):
+        freedom = np.sum(singular**2 / (singular**2 + penalty))
+        of_weights = (freedom + 2 * GAMMA_PRIOR) / (slopes @ slopes + 2 * GAMMA_PRIOR)
+        of_noise = (rows - freedom + 2 * GAMMA_PRIOR) / (np.sum((outcome - inputs @ slopes) ** 2) + 2 * GAMMA_PRIOR)
+        penalty, before = of_weights / of_noise, slopes
+        slopes = ridge(penalty)
+        if np.abs(slopes - before).sum() < WEIGHT_TOLERANCE:
+            break
+    slopes = np.insert(slopes, column, 0.0)
+    return np.append(slopes, (sums[column] - slopes @ sums) / rows)
 
 
 def _largest_changes(incomplete: DataFrame, steps: Sequence[_Step], steps_per_sweep: int) -> np.ndarray:

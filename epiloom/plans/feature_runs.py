@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, DISEASES, PANEL_KEY, WEEK, require_one_of
+from epiloom.functions.numeric import add_up
 from epiloom.functions.weeks import in_period, parse_week
 from epiloom.models.design import add_features
 from epiloom.operators.features import add_panel_features, drop_warm_up
@@ -17,9 +18,10 @@ from epiloom.operators.quality import summarise_panel
 from epiloom.operators.risk_index import RAW_SCORES, add_raw_scores, add_risk_index, scale_raw_scores, scaling_limits
 from epiloom.operators.spatial.hotspots import add_spatial_lags, hotspot_statistics
 from epiloom.plans.validation import write_quality_reports
+from epiloom.primitives.columns import nan_as_null, numeric_columns
 from epiloom.runtime import materialise
 from epiloom.settings import DEFAULT_SETTINGS, NO_IMPUTATION, Settings
-from epiloom.sources.storage import replace_week, store, work_table
+from epiloom.sources.storage import replace_week, small_table, store, work_table
 from epiloom.sources.tables import read_parquet_tree
 
 logger = logging.getLogger(__name__)
@@ -67,6 +69,23 @@ def add_chosen_features(
     return add_features(rows, features, settings.features)
 
 
+def run_imputation(panel: DataFrame, output_dir: str, method: str = "bayesian_mice") -> DataFrame:
+    """Fill every numeric column, store the ``panel`` with the number of gaps that each row had, and return it.
+
+    The percentage of numeric values that is still missing is logged, and stored in ``reports/missing``. The folder
+    must not hold a panel yet.
+    """
+    spark, columns = panel.sparkSession, numeric_columns(panel)
+    gaps = add_up(F.isnull(name).cast("int") for name in columns)
+    impute(nan_as_null(panel).withColumn("filled_cells", gaps), method, columns).write.parquet(f"{output_dir}/panel")
+    filled = spark.read.parquet(f"{output_dir}/panel")
+    missing_pct = filled.agg(100 * F.avg(gaps) / len(columns)).first()[0] or 0.0
+    report = small_table(spark, [{"method": method, "missing_pct": missing_pct}], "method string, missing_pct double")
+    report.write.parquet(f"{output_dir}/reports/missing")
+    logger.info("After %s, %.2f%% of the numeric values are missing", method, missing_pct)
+    return filled
+
+
 def run_feature_matrix(
     panel: DataFrame, districts: DataFrame | None, output_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

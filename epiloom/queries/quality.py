@@ -10,7 +10,9 @@ from epiloom.operators.impute import impute
 from epiloom.operators.impute.carry import apply_gap_policy, missing_after_carrying, model_opening_gaps
 from epiloom.operators.impute.donors import find_donors
 from epiloom.operators.quality import check_completeness, check_ranges, judge_groups, summarise_panel
+from epiloom.plans.feature_runs import run_imputation
 from epiloom.primitives.columns import nan_as_null, numeric_columns
+from epiloom.runtime import new_work_folder
 from epiloom.sources.storage import work_table
 from epiloom.sources.tables import read_table
 
@@ -115,3 +117,13 @@ def impute_mice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     gaps = add_up(F.isnull(name).cast("int") for name in CLIMATE_COLUMNS)
     return impute(_climate(spark, data_dir).withColumn("filled_cells", gaps), "mice", CLIMATE_COLUMNS)
+
+
+def impute_panel_bayesian(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole panel, with every numeric column filled from all the others by chained Bayesian ridge regression.
+
+    One row per panel row, with its number of filled cells. Counts become doubles, and predictions are neither rounded
+    nor clipped. A column without any value stays empty and predicts nothing; the share still missing is logged.
+    """
+    panel = read_table(spark, data_dir, "district_weeks")
+    return run_imputation(panel, new_work_folder(spark, "imputed"), "bayesian_mice")

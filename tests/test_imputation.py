@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.cli import main
 from epiloom.domain import CLIMATE_COLUMNS, PANEL_KEY
 from epiloom.operators.impute import impute
 from epiloom.operators.impute.carry import apply_gap_policy, model_opening_gaps
@@ -24,7 +25,26 @@ def all_distances(point, others, needed):
     return np.where(usable, np.nansum(squares, axis=1) * len(point) / np.maximum(shared, 1), np.inf)
 
 
-def chained_on_rows(original, tolerance=1e-3):
+def least_squares(design, outcome):
+    return np.linalg.lstsq(design, outcome)[0]
+
+
+def bayesian_ridge(design, outcome):
+    """Evidence maximisation on the rows themselves. The design's last column is the intercept's."""
+    x, y = design[:, :-1] - design[:, :-1].mean(axis=0), outcome - outcome.mean()
+    spectrum, identity = np.linalg.svd(x, compute_uv=False) ** 2, np.eye(x.shape[1])
+    of_weights, of_noise, weights = 1.0, 1 / (y.var() + 2e-16), np.inf
+    for _ in range(301):
+        before, weights = weights, np.linalg.solve(x.T @ x + of_weights / of_noise * identity, x.T @ y)
+        if np.abs(weights - before).sum() < 1e-3:
+            break
+        freedom = np.sum(of_noise * spectrum / (of_weights + of_noise * spectrum))
+        of_weights = (freedom + 2e-6) / (weights @ weights + 2e-6)
+        of_noise = (len(y) - freedom + 2e-6) / (np.sum((y - x @ weights) ** 2) + 2e-6)
+    return np.append(weights, outcome.mean() - design[:, :-1].mean(axis=0) @ weights)
+
+
+def chained_on_rows(original, tolerance=1e-3, regress=least_squares):
     """Chained regression as it is defined, on the rows themselves."""
     gaps = np.isnan(original)
     values = np.where(gaps, np.nanmean(original, axis=0), original)
@@ -32,7 +52,7 @@ def chained_on_rows(original, tolerance=1e-3):
         before = values.copy()
         for place in np.argsort(gaps.sum(axis=0), kind="stable"):
             design, gap = np.column_stack([np.delete(values, place, axis=1), np.ones(len(values))]), gaps[:, place]
-            values[gap, place] = design[gap] @ np.linalg.lstsq(design[~gap], values[~gap, place])[0]
+            values[gap, place] = design[gap] @ regress(design[~gap], values[~gap, place])
         if np.abs(values - before).sum(axis=1).max() < tolerance * np.nanmax(np.abs(original)):
             break
     return values
@@ -131,7 +151,7 @@ def test_a_series_of_decades_is_filled_in_parts(spark):
     assert column(filled, "rain") == [2 * place for place in season]
 
 
-@pytest.mark.parametrize("method", ["knn", "knn_by_district", "mice"])
+@pytest.mark.parametrize("method", ["knn", "knn_by_district", "mice", "bayesian_mice"])
 @pytest.mark.parametrize("values", [[None, None], [1, 2], []])
 def test_nothing_to_fill_or_nothing_to_fill_from(spark, method, values):
     assert column(impute(series(spark, a=values, b=values), method), "a") == values
@@ -154,3 +174,32 @@ def test_chained_regression_with_moments_left_on_the_cluster(spark):
     distributed = fill_by_chained_regression(panel, **settings, max_collected_moments=0)
     assert column(distributed, "b") == pytest.approx(column(collected, "b"))
     assert column(distributed, "b")[2] == pytest.approx(7, abs=0.05)
+
+
+def test_bayesian_ridge_over_all_columns_equals_that_on_rows(spark, small_dir):
+    panel = read_table(spark, small_dir, "district_weeks")
+    original, filled = sorted_values(panel, panel.columns[2:]), quality.impute_panel_bayesian(spark, small_dir)
+    values, present = sorted_values(filled, panel.columns[2:]), ~np.isnan(original)
+    errors = (values - chained_on_rows(original, regress=bayesian_ridge)) / np.nanstd(original, axis=0)
+    assert np.abs(errors).max() < 1e-6 and (values[present] == original[present]).all()
+    assert column(filled, "filled_cells") == (~present).sum(axis=1).tolist()
+
+
+@pytest.mark.parametrize("max_collected_moments", [0, 10**6])
+def test_bayesian_ridge_copes_with_collinear_and_constant_columns(spark, max_collected_moments):
+    generator = np.random.default_rng(3)
+    a, noise = generator.normal(size=(2, 60))
+    original = np.column_stack([a, 2 * a, 1e5 * a + 10 * noise, np.full(60, 7.0), a + generator.normal(size=60)])
+    original[:9, 4], original[5:8, 2] = NAN, NAN
+    panel = series(spark, **dict(zip("abcde", original.T.tolist())))
+    filled = fill_by_chained_regression(panel, "abcde", max_collected_moments=max_collected_moments, bayesian=True)
+    expected = chained_on_rows(original, regress=bayesian_ridge)
+    np.testing.assert_allclose(sorted_values(filled, "abcde"), expected, rtol=1e-5)
+
+
+def test_imputation_job_leaves_an_empty_column_empty_and_reports_it(spark, tiny_dir, tmp_path):
+    panel = read_table(spark, tiny_dir, "district_weeks").select(*PANEL_KEY, *CLIMATE_COLUMNS)
+    panel.write.parquet(f"{tmp_path}/district_weeks.parquet")
+    main(f"impute --data {tmp_path} --output {tmp_path}".split(), spark)
+    assert not np.isnan(sorted_values(spark.read.parquet(f"{tmp_path}/panel"))).any()
+    assert spark.read.parquet(f"{tmp_path}/reports/missing").first().missing_pct == pytest.approx(100 * 18 / 23)
