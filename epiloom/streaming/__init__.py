@@ -5,5 +5,6 @@ output and its checkpoint. By default it works through what has landed and stops
 running. Started again on the same folder it carries on, and counts nothing twice.
 
 Revisions and copies can arrive months late and must still count, so there are no watermarks. What must be
-remembered about every row is kept in keyed tables, of which a batch reads only the buckets that it touches.
+remembered about every row is kept in keyed tables, of which a batch reads only the buckets that it touches. What
+is bounded for each district and disease is kept in Spark's state store.
 """

@@ -1,32 +1,49 @@
 """Following the feed of published scores: threshold crossings, and each district's newest score."""
 
 import logging
+import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from epiloom.domain import ALERT_THRESHOLDS, DISTRICT, SCORE_KEY, WEEK, Thresholds
-from epiloom.functions.alerts import alert_level
+from epiloom.domain import ALERT_THRESHOLDS, DISTRICT, WEEK, Thresholds
+from epiloom.functions.alerts import alert_level, level_name, level_rank
 from epiloom.functions.numeric import nan_to_null
-from epiloom.operators.risk import level_rises
-from epiloom.primitives.revisions import latest_per_key
-from epiloom.runtime import materialise
-from epiloom.sources.keyed_table import DAYS_PER_BUCKET, KeyedTable
+from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.storage import empty_table, exists
-from epiloom.streaming.running import start_batches, start_stateful_batches
+from epiloom.streaming.running import start_stateful_batches
 
 logger = logging.getLogger(__name__)
 
+# For this many of its latest weeks, a series can tell a resent score from one that comes out of order.
+REMEMBERED_WEEKS = 104
+
 _SERIES = [DISTRICT, "disease"]
 
 _SCORE_SCHEMA = f"{DISTRICT} string, disease string, {WEEK} date, revision int, risk_score double"
-_ARRIVAL_SCHEMA = f"{_SCORE_SCHEMA}, published_at timestamp_ntz"
 _CROSSING_SCHEMA = f"{_SCORE_SCHEMA}, alert_level string, previous_level string"
 _CURRENT_SCHEMA = f"""
     {DISTRICT} string, disease string, {WEEK} date, revision int, run_id bigint, risk_score double,
     alert_level string"""
 
+# In the state, times are microseconds and weeks are days since 1970, and levels are ranks.
+_EPOCH = "1970-01-01 00:00:00"
+_ARRIVAL_ORDER = ["published", "week", "revision"]
+_STATE_SCHEMA = "level int, published array<long>, week array<int>, revision array<int>"
+# A finding is a score that raises an alert, or else one that came out of order.
+_FINDING_COLUMNS = [*_SERIES, *_ARRIVAL_ORDER, "risk_score", "level", "previous_level", "is_alert"]
+_FINDING_SCHEMA = f"""
+    {DISTRICT} string, disease string, published long, week int, revision int, risk_score double, level int,
+    previous_level int, is_alert boolean"""
+# A task passes its scores on once this many are left after dropping copies.
+_MAX_HELD_SCORES = 5_000
+
 
 def start_alert_crossings(
     feed: DataFrame,
@@ -34,6 +51,7 @@ def start_alert_crossings(
     every: str | None = None,
     thresholds: Thresholds = ALERT_THRESHOLDS,
     accept_disorder: bool = False,
+    remembered_weeks: int = REMEMBERED_WEEKS,
 ) -> StreamingQuery:
     """Append a JSON object under ``alerts`` for each score that lifts its district and disease to a higher level.
 
@@ -43,41 +61,43 @@ def start_alert_crossings(
     A batch with a new score that was published before its series' last counted one could lose alerts, and stops
     the stream. With ``accept_disorder`` such scores are taken as they come, and listed under ``out-of-order``.
 
-    The state is each week's first score and each series' last counted one. A batch reads them as they were before
-    it and writes its alerts to a subfolder of its own, so a batch that comes again emits nothing twice.
+    Spark's state store has a row per series: its level, and when each of its ``remembered_weeks`` was first published.
+    So a batch costs the same however many came before it. It writes its alerts to a subfolder of its own, and thus
+    emits nothing twice if it comes again.
     """
-    spark, period = feed.sparkSession, F.unix_date(WEEK) / DAYS_PER_BUCKET
-    first_scores = KeyedTable(spark, f"{folder}/first-scores", _ARRIVAL_SCHEMA, SCORE_KEY, period)
-    last_counted = KeyedTable(spark, f"{folder}/last-counted", _ARRIVAL_SCHEMA, _SERIES, _department())
-    arrival = F.struct("published_at", WEEK, "revision")
+    if remembered_weeks < 1:
+        raise ValueError("A series must remember at least its latest week")
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    scores = feed.where(nan_to_null("risk_score").isNotNull()).select(
+        *_SERIES,
+        F.timestamp_diff("MICROSECOND", epoch, F.col("published_at")).alias("published"),
+        F.unix_date(WEEK).alias("week"),
+        "revision",
+        "risk_score",
+        level_rank("risk_score", thresholds).alias("level"),
+    )
+    follow = partial(_follow_series, remembered_weeks=remembered_weeks)
+    findings = (
+        scores.mapInArrow(_drop_copies, scores.schema)
+        .groupBy(*_SERIES)
+        .applyInPandasWithState(follow, _FINDING_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    )
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
-        # Only a week's first score can count. Aggregation picks it, so copies shrink before the shuffle.
-        firsts = materialise(
-            batch.groupBy(*SCORE_KEY)
-            .agg(F.min(F.struct("published_at", "revision", "risk_score")).alias("first"))
-            .select(*SCORE_KEY, "first.*")
-        )
-        seen = first_scores.read(before=number, matching=firsts).select(*SCORE_KEY, arrival.alias("seen"))
-        is_first = F.isnull("seen") | (arrival < F.col("seen"))
-        fresh = materialise(firsts.join(seen, SCORE_KEY, "left").where(is_first).drop("seen"))
-        previous = materialise(last_counted.read(before=number, matching=fresh))
-
-        behind = fresh.join(previous.select(*_SERIES, arrival.alias("last")), _SERIES).where(arrival < F.col("last"))
+        score = *_SERIES, F.date_from_unix_date("week").alias(WEEK), "revision", "risk_score"
+        behind = batch.where(~F.col("is_alert"))
         if count := behind.count():
             finding = f"Batch {number} goes back in published_at with {count} scores, so alerts may be lost"
             if not accept_disorder:
                 raise ValueError(f"{finding}. Land whole deliveries in order, or accept the disorder.")
             logger.warning(finding)
-            behind.drop("last").write.mode("overwrite").json(f"{folder}/out-of-order/batch={number}")
-
-        counted = materialise(_counted_scores(fresh, previous))
-        alerts = level_rises(counted, thresholds).where(F.col("is_new")).drop("is_new", "published_at")
+            published_at = F.timestamp_add("MICROSECOND", "published", epoch).alias("published_at")
+            behind.select(*score, published_at).write.mode("overwrite").json(f"{folder}/out-of-order/batch={number}")
+        levels = {"alert_level": level_name(F.col("level")), "previous_level": level_name(F.col("previous_level"))}
+        alerts = batch.where(F.col("is_alert")).withColumns(levels).select(*score, *levels)
         alerts.write.mode("overwrite").json(f"{folder}/alerts/batch={number}")
-        last_counted.upsert(latest_per_key(counted.where(F.col("is_new")), _SERIES, WEEK), number)
-        first_scores.upsert(fresh, number)
 
-    return start_batches(feed.where(nan_to_null("risk_score").isNotNull()), raise_alerts, folder, every)
+    return start_stateful_batches(findings, raise_alerts, folder, every)
 
 
 def read_alert_crossings(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,14 +131,49 @@ def _department() -> Column:
     return F.crc32(F.substring(DISTRICT, 1, 2))
 
 
-def _counted_scores(fresh: DataFrame, previous: DataFrame) -> DataFrame:
-    """Each series' ``previous`` counted score, followed by the ``fresh`` ones that count, marked ``is_new``."""
-    in_arrival_order = Window.partitionBy(*_SERIES).orderBy("is_new", "published_at", WEEK)
-    latest_before = F.max(WEEK).over(in_arrival_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        previous.withColumn("is_new", F.lit(False))
-        .unionByName(fresh.withColumn("is_new", F.lit(True)))
-        .withColumn("counts", F.coalesce(F.col(WEEK) > latest_before, F.lit(True)))
-        .where(F.col("counts"))
-        .drop("counts")
-    )
+def _first_scores(held: list[pd.DataFrame]) -> pd.DataFrame:
+    """The first score of each series and week, in order of arrival. No other score of a week can count."""
+    scores = held[0] if len(held) == 1 else pd.concat(held)
+    return scores if len(scores) == 1 else scores.sort_values(_ARRIVAL_ORDER).drop_duplicates([*_SERIES, "week"])
+
+
+def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shrink copies and revisions within a task, before the shuffle. An aggregation would keep state for ever."""
+    held = []
+    for batch in batches:
+        held = [_first_scores([*held, batch.to_pandas()])]
+        if len(held[0]) >= _MAX_HELD_SCORES:
+            yield pa.RecordBatch.from_pandas(held.pop(), batch.schema, preserve_index=False)
+    if held:
+        yield pa.RecordBatch.from_pandas(held.pop(), batch.schema, preserve_index=False)
+
+
+def _follow_series(
+    series: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState, remembered_weeks: int
+) -> Iterator[pd.DataFrame]:
+    """Walk through a batch's scores of one series. The calendar bounds how many are held at once."""
+    held = []
+    for delivery in deliveries:
+        held = [_first_scores([*held, delivery])]
+    level, *remembered = state.get if state.exists else (0, [], [], [])
+    first_arrivals = {week: (published, week, revision) for published, week, revision in zip(*remembered)}
+    forgotten_before = min(first_arrivals) if len(first_arrivals) >= remembered_weeks else -math.inf
+    latest_week = max(first_arrivals, default=-math.inf)
+    last_counted, findings = first_arrivals.get(latest_week, ()), []
+
+    for score in held[0].itertuples(index=False):
+        arrival, known = (score.published, score.week, score.revision), first_arrivals.get(score.week)
+        if score.week < forgotten_before or (known and known <= arrival):
+            continue
+        first_arrivals[score.week] = arrival
+        if arrival < last_counted:
+            findings.append((*series, *arrival, score.risk_score, score.level, level, False))
+        if score.week > latest_week:
+            if score.level > level:
+                findings.append((*series, *arrival, score.risk_score, score.level, level, True))
+            latest_week, level = score.week, score.level
+
+    latest_arrivals = [first_arrivals[week] for week in sorted(first_arrivals)[-remembered_weeks:]]
+    state.update((level, *map(list, zip(*latest_arrivals))))
+    if findings:
+        yield pd.DataFrame(findings, columns=_FINDING_COLUMNS)

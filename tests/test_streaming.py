@@ -3,8 +3,10 @@
 from datetime import date, datetime, timedelta
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from epiloom.cli import main
@@ -15,7 +17,13 @@ from epiloom.primitives.revisions import latest_per_key
 from epiloom.sources.keyed_table import KeyedTable
 from epiloom.sources.tables import read_feed, read_table
 from epiloom.streaming.cases import read_case_counts, start_case_counts
-from epiloom.streaming.scores import current_risk_table, read_alert_crossings, start_alert_crossings, start_current_risk
+from epiloom.streaming.scores import (
+    _drop_copies,
+    current_risk_table,
+    read_alert_crossings,
+    start_alert_crossings,
+    start_current_risk,
+)
 from epiloom.streaming.stations import check_readings, start_station_quality, station_report_table, total_findings
 from epiloom.streaming.tiles import start_zonal_statistics, zonal_table
 from tests.support import NAN, assert_same_rows, plan_of, table_of, week
@@ -24,20 +32,19 @@ from tests.support import NAN, assert_same_rows, plan_of, table_of, week
 @pytest.fixture
 def follow(spark, rough_dir, tmp_path, monkeypatch):
     """Feed a table to a stream in three deliveries, with a crash just after the second is first stored."""
-    upsert = KeyedTable.upsert
 
-    def upsert_and_crash(*arguments):
-        upsert(*arguments)
-        raise RuntimeError("crashed on purpose")
+    def deliver(table, start, delivery=None, partition_by=None, storing=(KeyedTable, "upsert")):
+        def store_and_crash(*arguments, store=getattr(*storing)):
+            store(*arguments)
+            raise RuntimeError("crashed on purpose")
 
-    def deliver(table, start, delivery=None):
         delivery = F.col("_metadata.row_index") % 3 if delivery is None else delivery
         rows, feed = read_table(spark, rough_dir, table), partial(read_feed, spark, f"{tmp_path}/landing", table)
         for number in range(3):
-            rows.where(delivery == number).write.parquet(f"{tmp_path}/landing/{number}")
+            rows.where(delivery == number).write.parquet(f"{tmp_path}/landing/{number}", partitionBy=partition_by)
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-                    patch.setattr(KeyedTable, "upsert", upsert_and_crash)
+                    patch.setattr(*storing, store_and_crash)
                     start(feed(), folder=str(tmp_path)).awaitTermination()
             start(feed(), folder=str(tmp_path)).awaitTermination()
         return rows
@@ -45,8 +52,9 @@ def follow(spark, rough_dir, tmp_path, monkeypatch):
     return deliver
 
 
-def test_case_counts_end_as_the_batch_counts(spark, follow, tmp_path):
-    reports = follow("case_reports", start_case_counts)
+@pytest.mark.parametrize("partition_by", [None, "disease"])
+def test_case_counts_end_as_the_batch_counts(spark, follow, tmp_path, partition_by):
+    reports = follow("case_reports", start_case_counts, partition_by=partition_by)
     assert_same_rows(read_case_counts(spark, str(tmp_path)), weekly_cases(reports).drop("confirmed_cases"))
 
 
@@ -97,10 +105,28 @@ def emitted_crossings(spark, folder):
 
 def test_crossings_equal_a_row_by_row_walk_and_none_is_emitted_twice(spark, follow, tmp_path):
     delivery = sum((F.col("published_at") >= cut).cast("int") for cut in ("2023-10-01", "2024-01-15"))
-    feed = follow("risk_scores", start_alert_crossings, delivery)
+    feed = follow("risk_scores", start_alert_crossings, delivery, storing=(DataFrameWriter, "json"))
     assert emitted_crossings(spark, tmp_path) == crossings_by_walking(feed)
 
 
+def test_alert_state_stops_growing_and_copies_shrink_before_the_shuffle(spark, tmp_path):
+    def score(code, number):
+        published_at = datetime(2023, 3, 1) + timedelta(weeks=number)
+        return code, "dengue", week(number), 1, number * int(code) % 11 / 10, None, None, 1, published_at
+
+    for delivery in range(1, 4):
+        with_all_earlier = [score(code, number) for code in ("010101", "020304") for number in range(10 * delivery)]
+        table_of(spark, "risk_scores", with_all_earlier * 500).coalesce(1).write.parquet(f"{tmp_path}/in/{delivery}")
+        feed = read_feed(spark, f"{tmp_path}/in", "risk_scores")
+        start_alert_crossings(feed, str(tmp_path), remembered_weeks=4).awaitTermination()
+        state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").select("value.groupState.week")
+        assert [len(row.week) for row in state.collect()] == [4, 4]
+    assert emitted_crossings(spark, tmp_path) == crossings_by_walking(table_of(spark, "risk_scores", with_all_earlier))
+
+    copies = pa.record_batch(dict.fromkeys(["ubigeo", "disease", "published", "week", "revision"], [1] * 10_000))
+    assert [batch.num_rows for batch in _drop_copies([copies] * 30)] == [1]
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1, 2])
 def test_unsorted_files_give_the_same_alerts_or_a_clear_error(spark, tiny_dir, tmp_path, files_per_batch):
     feed, landing, folder = read_table(spark, tiny_dir, "risk_scores"), f"{tmp_path}/landing", str(tmp_path)
