@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from itertools import product
 from typing import NamedTuple
@@ -12,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from epiloom.domain import DISEASES, DOMAINS, MAX_HORIZON_WEEKS
 from epiloom.models.store import MODEL_VERSION, load_models, model_dir
 from epiloom.models.tuning import QUICK_BUDGET, QUICK_TREES
+from epiloom.operators.impute import IMPUTATION_METHODS
 from epiloom.operators.metrics import PUBLISHED_HORIZON_WEEKS
-from epiloom.plans.feature_runs import run_disease_features, run_feature_matrix, update_feature_week
+from epiloom.plans.feature_runs import run_disease_features, run_feature_matrix, run_imputation, update_feature_week
 from epiloom.plans.forecasting import store_forecasts, train_forecasters
-from epiloom.plans.ingest import export_boundaries, land_sources, load_map_features, merge_case_reports
+from epiloom.plans.ingest import export_boundaries, land_sources, load_map_features, merge_case_reports, reproject_layer
 from epiloom.plans.panel_build import build_integrated_panel, build_panel
+from epiloom.plans.panel_upkeep import update_panel
 from epiloom.plans.publishing import export_risk_grid, export_risk_map, publish_alerts, publish_scores
 from epiloom.plans.raster_etl import run_raster_etl
-from epiloom.plans.training import TrainingPlan, train_ensemble
+from epiloom.plans.training import TrainingPlan, search_model, train_calibrated_classifier, train_ensemble
 from epiloom.plans.weekly_refresh import (
     audit_scores,
     publish_explained_scores,
@@ -69,6 +72,10 @@ OPTIONS = {
     "model-version": {"default": MODEL_VERSION, "help": "version of the models"},
     "format": {"choices": ("geojson", "grid"), "default": "geojson", "help": "district features or raster tiles"},
     "panel": {"help": "file or folder tree of the panel"},
+    "source": {"help": "file or folder of GeoJSON FeatureCollections"},
+    "srid": {"type": int, "help": "EPSG code of the target UTM zone; by default that of the settings' grid"},
+    "method": {"choices": IMPUTATION_METHODS, "default": "bayesian_mice", "help": "how missing values are filled"},
+    "stop-after": {"type": int, "help": "decide only this many trials for now"},
     "landing": {"help": "folder in which the stream's files land"},
     "every": {"help": 'keep running at this interval, such as "1 minute"'},
     "files-per-batch": {"type": int, "help": "by default a batch takes all that has landed"},
@@ -95,6 +102,11 @@ def _vectors(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     load_map_features(read_table(spark, args.data, "map_features"), f"{args.output}/map_features")
 
 
+def _reproject_layer(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Project GeoJSON FeatureCollections of any size to a UTM zone."""
+    reproject_layer(spark, args.source, args.output, args.srid or settings.grid.srid)
+
+
 def _rasters(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Warp new rasters and summarise them by district."""
     warped_dir, statistics_dir = f"{args.output}/warped", f"{args.output}/statistics"
@@ -109,6 +121,16 @@ def _panel(spark: SparkSession, args: Namespace, settings: Settings) -> None:
         build_panel(spark, args.data, args.output, args.first, args.last)
 
 
+def _update_panel(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Bring the stored integrated panel up to a week, from the deliveries that are new since the last run."""
+    update_panel(spark, args.data, args.output, args.week, args.first, settings.grid)
+
+
+def _impute(spark: SparkSession, args: Namespace, _: Settings) -> None:
+    """Fill every numeric column of the panel, and report the share that is still missing."""
+    run_imputation(read_table(spark, args.data, "district_weeks"), args.output, args.method)
+
+
 def _features(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Build, store and validate one disease's feature table."""
     run_disease_features(spark, args.panel, args.output, args.disease, args.first, args.last, settings)
@@ -126,10 +148,8 @@ def _feature_week(spark: SparkSession, args: Namespace, settings: Settings) -> N
     update_feature_week(read_table(spark, args.data, "district_weeks"), args.output, args.week, settings)
 
 
-def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Tune, evaluate and save an ensemble for each disease and horizon."""
-    panel = read_table(spark, args.data, "district_weeks")
-    districts = read_table(spark, args.data, "districts")
+def _training_plans(args: Namespace, settings: Settings) -> list[TrainingPlan]:
+    """A plan for each disease and horizon."""
     budget, plans = QUICK_BUDGET if args.quick else settings.budget, {}
     for disease, horizon in product(args.diseases or settings.diseases, args.horizons or settings.horizons_weeks):
         plan = TrainingPlan(
@@ -141,11 +161,36 @@ def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
             settings.folds,
             settings.block_km,
             gap_policy=args.gap_policy or settings.gap_policy,
-            model_version=args.model_version,
         )
         plans[disease, plan.horizon] = plan
-    for plan in plans.values():
-        train_ensemble(panel, districts, args.models_dir, plan, settings)
+    return list(plans.values())
+
+
+def _search(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Search the tree settings for each disease and horizon, or resume those searches, and show their trials."""
+    panel = read_table(spark, args.data, "district_weeks")
+    districts = read_table(spark, args.data, "districts")
+    for plan in _training_plans(args, settings):
+        trials = search_model(panel, districts, args.models_dir, plan, settings, args.stop_after)
+        trials.orderBy("trial").show(plan.budget.trials)
+
+
+def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Tune, evaluate and save an ensemble for each disease and horizon."""
+    panel = read_table(spark, args.data, "district_weeks")
+    districts = read_table(spark, args.data, "districts")
+    for plan in _training_plans(args, settings):
+        train_ensemble(panel, districts, args.models_dir, replace(plan, model_version=args.model_version), settings)
+
+
+def _calibrate(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Save an untuned outbreak classifier for each disease and horizon, calibrated over three stratified folds."""
+    panel, districts = read_table(spark, args.data, "district_weeks"), _boundaries(spark, args)
+    trees = QUICK_TREES if args.quick else settings.budget.fixed_settings()
+    features = args.features or settings.model_features or None
+    for key in product(args.diseases or settings.diseases, args.horizons or settings.horizons_weeks):
+        folder = f"{model_dir(args.models_dir, *key)}/calibrated"
+        train_calibrated_classifier(panel, folder, trees, *key, features, districts, settings)
 
 
 def _boundaries(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -265,11 +310,18 @@ COMMANDS = {
     "ingest": Command(_ingest, "data output first last", "domains"),
     "merge-reports": Command(_merge_reports, "data output"),
     "vectors": Command(_vectors, "data output", "config"),
+    "reproject-layer": Command(_reproject_layer, "source output", "srid config"),
     "rasters": Command(_rasters, "data output", "first last domains config"),
     "panel": Command(_panel, "data output first last", "integrated config"),
+    "update-panel": Command(_update_panel, "data output week first", "config"),
+    "impute": Command(_impute, "data output", "method"),
     "features": Command(_features, "panel output", "disease first last config"),
     "matrix": Command(_matrix, "data output", "config"),
     "feature-week": Command(_feature_week, "data output week", "config"),
+    "search": Command(
+        _search, "data models-dir", "diseases horizons target features gap-policy stop-after quick config"
+    ),
+    "calibrate": Command(_calibrate, "data models-dir", "diseases horizons features quick config"),
     "train": Command(
         _train, "data models-dir", "diseases horizons target features gap-policy model-version quick config"
     ),
