@@ -11,51 +11,76 @@ the customary 0.75. It is below one, so every n-gram of the corpus keeps some ma
 Training takes two range shuffles (Heafield et al. 2013). In reading order an n-gram lies beside its context, which
 gives the discounted share and the back-off weight. Last word first, it lies beside its shorter endings, which gives
 the interpolated probability; that is also the order of the trie. Ranges hold equal numbers of tokens and may cut
-through a frequent word, so neither the model, nor its vocabulary, nor any one context has to fit one machine.
+through a frequent word, so neither the model, nor its vocabulary, nor any one context has to fit one machine. A task
+holds one range or shard, or a few megabytes of whole texts; a longer text takes about twenty times its size.
 """
 
 import math
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.llm.ngram_rows import (
+    BEGIN,
+    END,
+    FIRST_WORD,
+    HASHED,
+    PACKET_SCHEMA,
+    PAD,
+    SHORT_KEYS,
+    Columns,
+    pack,
+    pack_values,
+    rank_keys,
+    search_rows,
+    sort_order,
+    unpack_column,
+    unpack_keys,
+    unpack_values,
+)
 from epiloom.llm.text import ranges, run_starts, slices, split_words
-from epiloom.llm.trie import Trie, pack_rows, unpack_rows, write_trie
+from epiloom.llm.trie import Level, Trie, write_trie
 from epiloom.primitives.arrays import matrix_to_lists, split_into_lists
-from epiloom.runtime import new_work_folder, spread
-from epiloom.sources.storage import small_table
+from epiloom.runtime import new_work_folder, short_lived_shuffles, spread
+from epiloom.sources.storage import small_table, work_table
 
 PSEUDO_COUNT = 0.1
 
-# A word's key is a 62-bit hash of it, or a small number if it is among the frequent words.
-PAD, END, BEGIN, FIRST_WORD = range(4)
-HASHED = 1 << 62
-SHORT_KEYS = 1 << 19
-
 # The frequent words and the bounds of the ranges come from a sample. They affect the cost, never the scores.
 SAMPLE_BYTES = 64 << 20
 SAMPLE_SHARE = 0.01
 SAMPLES_PER_RANGE = 64
-RANGES_PER_SHARD = 3
+RANGES_PER_SHARD = 2
 # A range's bound and edges, about a hundred bytes, are collected and sent to every task. Beyond this, ranges grow.
 MAX_RANGES = 500_000
 
 SLICE_BYTES = 3 << 20
-TEXTS_PER_GROUP = 5_000
-# What scoring adds up for each text. Repeats of a row share a key, so every sum is divided by their number.
-SUMS = ("repeats", "n_tokens", "n_known", "base_score", "score")
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WINDOWS_AT_ONCE = 1 << 20
+# A trie is walked for so many sorted windows at a time, whose nodes lie together.
+WINDOWS_PER_WALK = 1 << 15
+# Shards are built, and texts are scored, in this many waves, so that only a part of either shuffle is on disk at once.
+WAVES = 3
+
+# A range's nodes of one ``length`` for one ``shard``, or in wave -1 its summary. The contexts of its first and last
+# window may go on in other ranges, so the summary lists them as ``edges``.
+_EDGES = pa.list_(pa.struct({"number": pa.int64(), "ngram": pa.list_(pa.int64()), "tally": pa.list_(pa.int64())}))
+_NODE_SCHEMA = f"""
+    wave long, shard long, length long, {PACKET_SCHEMA}, tokens long, words long,
+    edges array<struct<number: long, ngram: array<long>, tally: array<long>>>"""
+_NODE_TYPES = dict.fromkeys(["wave", "shard", "length", "size"], pa.int64())
+_NODE_TYPES |= {"columns": pa.list_(pa.binary()), "tokens": pa.int64(), "words": pa.int64(), "edges": _EDGES}
 
 
 @dataclass(frozen=True)
@@ -72,8 +97,10 @@ class WordKeys:
         hashes = np.append(frequent.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy(), PAD)
         return cls(np.sort(hashes), np.argsort(hashes).astype(np.int32) + FIRST_WORD)
 
-    def sorted_windows(self, texts: pa.Array, order: int, backwards: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the ``order`` tokens from every position on, or back, sorted, and the text of each row.
+    def sorted_windows(
+        self, texts: pa.Array, order: int, backwards: bool = False
+    ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The ``order`` tokens from every position on, or back, in order: their ``rank_keys``, and each row's text.
 
         Each text has a begin mark before it. Windows that pass a mark are filled up with ``PAD``.
         """
@@ -91,10 +118,10 @@ class WordKeys:
         tokens[starts], tokens[starts + sizes - 1] = BEGIN, END
 
         positions, step = ranges(starts, sizes), -1 if backwards else 1
-        windows = np.column_stack([np.roll(tokens, -step * place).take(positions) for place in range(order)])
-        in_order = _order_of_ranks(windows)
+        windows = [np.roll(tokens, -step * place)[positions] for place in range(order)]
+        in_order = sort_order(windows)
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-        return keys.take(windows.take(in_order, axis=0)), owners.take(in_order)
+        return keys, [column[in_order] for column in windows], owners[in_order]
 
 
 def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,30 +133,6 @@ def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashes >> 2).astype(np.int64) | HASHED, encoded.indices.to_numpy(), text_of_word
 
 
-def _order_of_ranks(ranks: np.ndarray) -> np.ndarray:
-    """What sorts rows of small numbers. They are sorted as one number each, which is far faster than by column."""
-    codes, base = ranks[:, 0].astype(np.int64), int(ranks.max()) + 1
-    for column in ranks.T[1:]:
-        if (int(codes.max()) + 1) * base >= 1 << 63:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes *= base
-        codes += column
-    return np.argsort(codes)
-
-
-def _sort_rows(rows: np.ndarray, order: int) -> np.ndarray:
-    """Rows sorted by their first ``order`` columns, which are word keys."""
-    encoded = pa.array(rows[:, :order].ravel()).dictionary_encode()
-    rank_of_key = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)[1].astype(np.int32)
-    return rows.take(_order_of_ranks(rank_of_key.take(encoded.indices.to_numpy()).reshape(-1, order)), axis=0)
-
-
-def _search(sorted_ngrams: np.ndarray, ngrams: np.ndarray, side: str = "left") -> np.ndarray:
-    """``searchsorted`` for rows of word keys, which compare as their big-endian bytes do."""
-    as_bytes = [rows.astype(">i8", order="C").view(f"S{8 * rows.shape[1]}").ravel() for rows in (sorted_ngrams, ngrams)]
-    return np.searchsorted(*as_bytes, side=side)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A stored model. Shard k holds the n-grams, last word first, from ``bounds[k]`` up to the next bound."""
@@ -154,77 +157,93 @@ class LanguageModel:
         ``base_score`` is the exact one under ``P(w)`` alone. ``n_known`` counts the tokens seen in training. A null
         text is just its end mark. A model of no documents gives every token the probability 1.
         """
-        text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-        key_type = f"struct<doc_id: {documents.schema['doc_id'].dataType.simpleString()}, hash: long>"
-        key = F.struct("doc_id", F.xxhash64("doc_id", text)).cast(key_type)
-        rows = documents.select(key.alias("key"), text.alias("text"))
-        sums_type = ", ".join([f"key {key_type}", *[f"{name} double" for name in SUMS]])
-        answer = partial(self._answer, groups=documents.count() // TEXTS_PER_GROUP + 1)
-        sums = (
-            rows.mapInArrow(self._ask, f"shard long, keys array<{key_type}>, size long, windows binary")
+        rows = documents.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+        wave_of_row = F.pmod(F.xxhash64("doc_id"), F.lit(WAVES))
+        with short_lived_shuffles(documents.sparkSession):
+            scored = [work_table(self._score_wave(rows.where(wave_of_row == wave))) for wave in range(WAVES)]
+        return reduce(DataFrame.union, scored)
+
+    def _score_wave(self, rows: DataFrame) -> DataFrame:
+        """A *bundle* of texts asks the shards, and their answers are added up by bundle and by place in it.
+
+        So nothing is joined by id, and repeats of a row never meet. Sorting gives a task that runs again the same
+        bundles, in whatever order it reads its rows.
+        """
+        id_type = rows.schema["doc_id"].dataType.simpleString()
+        bundle = f"bundle long, texts long, ids array<{id_type}>"
+        return (
+            rows.sortWithinPartitions("doc_id", "text")
+            .mapInArrow(self._ask, f"{bundle}, shard long, {PACKET_SCHEMA}")
             # Shards are only read, so the requests to a popular one can be split over any number of tasks.
             .hint("rebalance", "shard")
-            .mapInArrow(answer, f"group long, parts array<struct<{sums_type}>>")
-            .groupBy("group")
-            .applyInArrow(_sum_parts, sums_type)
-            .select("key", *[(F.col(name) / F.col("repeats")).alias(name) for name in SUMS])
+            .sortWithinPartitions("shard")
+            .mapInArrow(self._answer, f"{bundle}, counts binary, base_scores array<double>, scores array<double>")
+            .groupBy("bundle")
+            .applyInArrow(_add_up, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
         )
-        counts = F.col("n_tokens").cast("long"), F.col("n_known").cast("long")
-        return rows.select("key").join(sums, "key").select("key.doc_id", *counts, "base_score", "score")
 
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A packet for each shard. It lists the texts that ask, and a window ends with its text's place in the list."""
-        for batch in batches:
-            for rows in slices(batch["text"], SLICE_BYTES):
-                windows, owners = self.word_keys.sorted_windows(batch["text"][rows], self.bounds.shape[1], True)
-                sizes = np.diff(_search(windows, self.bounds), append=len(windows))
-                shards, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
-                askers = pa.array(np.repeat(np.arange(len(shards)) << 32, sizes) | owners).dictionary_encode()
-                packet_of_asker, asking_texts = np.divmod(askers.dictionary.to_numpy(), 1 << 32)
-                asker_counts = np.bincount(packet_of_asker)
-                places = askers.indices.to_numpy() - np.repeat(np.cumsum(asker_counts) - asker_counts, sizes)
-                keys = split_into_lists(batch["key"][rows].take(asking_texts), asker_counts)
-                packets = pack_rows(np.column_stack([windows, places]), sizes)
-                yield pa.record_batch({"shard": shards, "keys": keys, "size": sizes, "windows": packets})
-
-    def _answer(self, batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
-        """Each shard's parts of the texts' sums, bundled by a group that depends on nothing but the text's key."""
+        """A packet of windows for each shard, each with its text's place. One of the packets carries the ids."""
+        bundles = (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES))
+        for number, bundle in enumerate(bundles, TaskContext.get().partitionId() << 32):
+            keys, windows, owners = self.word_keys.sorted_windows(bundle["text"], self.bounds.shape[1], True)
+            sizes = np.diff(search_rows(keys, windows, self.bounds), append=len(owners))
+            shards = np.flatnonzero(sizes)
+            carries_ids = np.arange(len(shards)) == len(owners) % len(shards)
+            labels = {
+                "bundle": np.full(len(shards), number),
+                "texts": np.full(len(shards), len(bundle)),
+                "ids": split_into_lists(bundle["doc_id"], carries_ids * len(bundle)),
+                "shard": shards,
+            }
+            yield pa.record_batch(labels | pack((keys[column] for column in windows), [owners], sizes[shards]))
+
+    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in pc.unique(batch["shard"]).to_pylist():
-                requests = batch.filter(pc.equal(batch["shard"], shard))
-                trie = Trie(self.paths[shard]) if self.paths[shard] else None
-                for rows in slices(requests["windows"], SLICE_BYTES):
-                    parts = self._look_up(trie, requests[rows])
-                    group_of_part = parts["key"].field("hash").to_numpy() % groups
-                    numbers, sizes = np.unique(group_of_part, return_counts=True)
-                    bundles = split_into_lists(parts.take(np.argsort(group_of_part)).to_struct_array(), sizes)
-                    yield pa.record_batch({"group": numbers, "parts": bundles})
-
-    def _look_up(self, trie: Trie | None, requests: pa.RecordBatch) -> pa.RecordBatch:
-        """Every window scores as the deepest node that it reaches, or as an unseen word."""
-        keys, key_counts = requests["keys"].flatten(), requests["keys"].value_lengths().to_numpy()
-        unpacked = unpack_rows(requests["windows"], self.bounds.shape[1] + 1)
-        askers = unpacked[:, -1] + np.repeat(np.cumsum(key_counts) - key_counts, requests["size"].to_numpy())
-        is_token, unseen = unpacked[:, 0] != BEGIN, math.log10(self.unseen_probability)
-        counts, scores = np.zeros(len(unpacked)), is_token * unseen
-        for level, (rows, nodes) in enumerate(trie.walk(unpacked[:, :-1]) if trie else ()):
-            scores[rows] = np.add(*trie.logarithms(level, nodes).T)
-            if level == 0:
-                counts[rows] = trie.counts(nodes)
-        base_scores = is_token * (unseen + np.log10(1 + counts / PSEUDO_COUNT))
-        measures = ~is_token, is_token, is_token & (counts > 0), base_scores, scores
-        return pa.record_batch([keys, *[np.bincount(askers, values) for values in measures]], ["key", *SUMS])
-
-
-def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of one group's texts over all shards."""
-    totals, key = [], ["doc_id", "hash"]
-    for batch in batches:
-        arrived = pa.Table.from_struct_array(batch["parts"].flatten()).flatten().rename_columns([*key, *SUMS])
-        summed = pa.concat_tables([*totals, arrived], promote_options="default").group_by(key, use_threads=False)
-        totals = [summed.aggregate([(name, "sum") for name in SUMS]).rename_columns([*key, *SUMS])]
-    for batch in totals[0].to_batches():
-        yield batch.select(SUMS).add_column(0, "key", batch.select(key).to_struct_array())
+            shards, windows_so_far = batch["shard"].to_numpy(), np.cumsum(batch["size"].to_numpy())
+            turns = (windows_so_far - windows_so_far[np.searchsorted(shards, shards)]) // WINDOWS_AT_ONCE
+            for first, end in pairwise([*np.flatnonzero(run_starts(shards, turns)), len(batch)]):
+                yield self._look_up(self.paths[shards[first]], batch[first:end])
+
+    def _look_up(self, path: str | None, requests: pa.RecordBatch) -> pa.RecordBatch:
+        """For each packet, the sums of its texts. A window scores as the deepest node that it reaches, or as unseen."""
+        order, unseen = self.bounds.shape[1], math.log10(self.unseen_probability)
+        keys, windows = rank_keys(unpack_keys(requests, order))
+        packet_of_window = np.repeat(np.arange(len(requests)) << 32, requests["size"].to_numpy())
+        askers = pa.array(packet_of_window | unpack_column(requests, order)).dictionary_encode()
+        is_token = (keys != BEGIN)[windows[0]]
+        counts, scores = np.zeros(len(is_token)), is_token * unseen
+        if path:
+            trie = Trie(path)
+            numbers = trie.word_numbers(keys)
+            for asked in np.array_split(sort_order(windows), len(scores) // WINDOWS_PER_WALK + 1):
+                for level, (rows, nodes) in enumerate(trie.walk([numbers[column[asked]] for column in windows])):
+                    scores[asked[rows]] = trie.logarithms(level, nodes)
+                    if level == 0:
+                        counts[asked[rows]] = trie.counts(nodes)
+
+        by_asker = partial(np.bincount, askers.indices.to_numpy().astype(np.intp))
+        packets, places = np.divmod(askers.dictionary.to_numpy(), 1 << 32)
+        tallies = np.column_stack([places, by_asker(is_token), by_asker(is_token & (counts > 0))]).astype(np.int64)
+        base_scores, sizes = by_asker(is_token * (unseen + np.log10(1 + counts / PSEUDO_COUNT))), np.bincount(packets)
+        answers = {
+            "counts": pack_values(tallies.ravel(), 3 * sizes),
+            "base_scores": split_into_lists(pa.array(base_scores), sizes),
+            "scores": split_into_lists(pa.array(by_asker(scores)), sizes),
+        }
+        return pa.record_batch({name: requests[name] for name in ("bundle", "texts", "ids")} | answers)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of one bundle with their sums over all shards."""
+    ids, sums = [], 0
+    for answers in batches:
+        places, *tallies = unpack_values(answers["counts"]).reshape(-1, 3).T
+        parts = [*tallies, answers["base_scores"].flatten().to_numpy(), answers["scores"].flatten().to_numpy()]
+        sums += np.array([np.bincount(places, part, answers["texts"][0].as_py()) for part in parts])
+        ids.append(answers["ids"].flatten())
+    columns = [pa.concat_arrays(ids), *sums[:2].astype(np.int64), *sums[2:]]
+    yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 def train_language_model(
@@ -268,35 +287,35 @@ def train_language_model(
         shard_bounds = _bounds(backwards, math.ceil(range_count / RANGES_PER_SHARD), order)
 
         def count_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _count_range(batches, order, discount)
+            return _count_range(*_merge_windows(batches, order), discount, shard_bounds)
 
         deal_windows = partial(_deal_windows, word_keys=word_keys, bounds=range_bounds)
-        edge_type = "struct<ngram: array<long>, count: long, kept: double>"
         (
-            texts.mapInArrow(deal_windows, "range long, rows binary")
+            texts.mapInArrow(deal_windows, f"range long, {PACKET_SCHEMA}")
             .groupBy("range")
-            .applyInArrow(count_range, f"range long, tokens long, words long, edges array<{edge_type}>, rows binary")
-            .write.option("maxRecordsPerFile", 1)
-            .parquet(f"{scratch}/counts", compression="zstd")
+            .applyInArrow(count_range, _NODE_SCHEMA)
+            .write.option("parquet.enable.dictionary", False)
+            .parquet(f"{scratch}/nodes", partitionBy="wave", compression="zstd")
         )
-        counts = spark.read.parquet(f"{scratch}/counts")
-        summaries = counts.drop("rows").collect()
-        edges = _join_edges(summaries, discount)
+
+        def nodes_of(wave: int) -> DataFrame:
+            return spark.read.schema(_NODE_SCHEMA).parquet(f"{scratch}/nodes").where(F.col("wave") == wave)
+
+        summaries = nodes_of(-1).select("tokens", "words", "edges").collect()
+        edges = [edge for summary in summaries for edge in summary.edges]
         train_tokens = sum(summary.tokens for summary in summaries)
-        words = sum(summary.words for summary in summaries) + sum(len(key) == 1 and key != (BEGIN,) for key in edges)
+        words = sum(summary.words for summary in summaries) + len({edge.ngram[0] for edge in edges} - {BEGIN})
         unseen = PSEUDO_COUNT / (train_tokens + PSEUDO_COUNT * (words + 1))
+        smoothing, paths = _Smoothing(order, discount, unseen, _join_edges(edges, discount)), {}
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _write_shard(pa.Table.from_batches(batches), order, folder)
+            yield smoothing.write_shard(pa.Table.from_batches(batches), f"{folder}/tries/{uuid.uuid4().hex}.arrow")
 
-        deal = partial(_deal_nodes, edges=edges, discount=discount, unseen=unseen, bounds=shard_bounds)
-        (
-            counts.mapInArrow(deal, "shard long, rows binary")
-            .groupBy("shard")
-            .applyInArrow(write_shard, "shard long, path string")
-            .write.parquet(f"{scratch}/paths")
-        )
-        paths = dict(spark.read.parquet(f"{scratch}/paths").collect())
+        for wave in range(min(WAVES, len(shard_bounds))):
+            by_shard = nodes_of(wave).select("shard", "length", "size", "columns").groupBy("shard")
+            by_shard.applyInArrow(write_shard, "shard long, path string").write.parquet(f"{scratch}/paths/{wave}")
+            paths |= dict(spark.read.parquet(f"{scratch}/paths/{wave}").collect())
+            _remove_scratch(spark, f"{scratch}/nodes/wave={wave}")
 
     shards = [{"shard": n, "bound": bound, "path": paths.get(n)} for n, bound in enumerate(shard_bounds.tolist())]
     totals = [{"train_tokens": train_tokens, "unseen_probability": unseen}]
@@ -307,18 +326,19 @@ def train_language_model(
 
 @contextmanager
 def _scratch_space(spark: SparkSession) -> Iterator[str]:
-    """A new shared folder for the tables between the steps of one training, which is removed afterwards.
-
-    Meanwhile Spark frees a step's shuffle files once its result is stored, not at some later garbage collection.
-    """
-    folder, cleanup = new_work_folder(spark, "ngrams"), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """A new shared folder for the tables between the steps of one training, which is removed afterwards."""
+    folder = new_work_folder(spark, "ngrams")
     try:
-        yield folder
+        with short_lived_shuffles(spark):
+            yield folder
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, cleanup)
-        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        _remove_scratch(spark, folder)
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove this training's own ``_scratch_space``, or a table in it."""
+    made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
 def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -334,10 +354,10 @@ def _draw_windows(
     batches: Iterator[pa.RecordBatch], word_keys: WordKeys, order: int, per_byte: float
 ) -> Iterator[pa.RecordBatch]:
     for texts in _text_slices(batches):
-        windows, _ = word_keys.sorted_windows(texts, order)
-        count = min(len(windows), math.ceil(per_byte * texts.nbytes))
-        places = (np.arange(count) + np.random.default_rng(texts.nbytes).random()) * len(windows) / count
-        yield pa.record_batch({"ngram": matrix_to_lists(windows[places.astype(int)])})
+        keys, windows, owners = word_keys.sorted_windows(texts, order)
+        count = min(len(owners), math.ceil(per_byte * texts.nbytes))
+        places = ((np.arange(count) + np.random.default_rng(texts.nbytes).random()) * len(owners) / count).astype(int)
+        yield pa.record_batch({"ngram": matrix_to_lists(np.column_stack([keys[column[places]] for column in windows]))})
 
 
 def _bounds(drawn: DataFrame, count: int, order: int) -> np.ndarray:
@@ -351,148 +371,173 @@ def _deal_windows(
 ) -> Iterator[pa.RecordBatch]:
     """For each slice of text and range, its distinct windows with their counts."""
     for texts in _text_slices(batches):
-        windows, _ = word_keys.sorted_windows(texts, bounds.shape[1])
-        firsts = np.flatnonzero(run_starts(*windows.T))
-        distinct = windows.take(firsts, axis=0)
-        sizes = np.diff(_search(distinct, bounds), append=len(distinct))
-        packets = pack_rows(np.column_stack([distinct, np.diff(firsts, append=len(windows))]), sizes[sizes > 0])
-        yield pa.record_batch({"range": np.flatnonzero(sizes), "rows": packets})
+        keys, windows, owners = word_keys.sorted_windows(texts, bounds.shape[1])
+        firsts = np.flatnonzero(run_starts(*windows))
+        distinct, counts = [column[firsts] for column in windows], np.diff(firsts, append=len(owners))
+        sizes = np.diff(search_rows(keys, distinct, bounds), append=len(firsts))
+        packets = pack((keys[column] for column in distinct), [counts], sizes[sizes > 0])
+        yield pa.record_batch({"range": np.flatnonzero(sizes)} | packets)
 
 
-def _count_range(batches: Iterator[pa.RecordBatch], order: int, discount: float) -> pa.RecordBatch:
-    """A range's n-grams that need a node, with their counts. A shorter n-gram is the sum of the windows that it begins.
+def _merge_windows(batches: Iterator[pa.RecordBatch], order: int) -> tuple[int, np.ndarray, Columns, np.ndarray]:
+    """A range's number, and its distinct windows in order: their ``rank_keys`` and their counts.
 
-    The contexts of the first and the last window may go on in other ranges. They are listed as ``edges``, with the
-    mass that their other children keep.
+    They are sorted once, unless so many repeats arrive from different slices that they must be merged on the way.
     """
-    windows = np.empty((0, order + 1), np.int64)
+
+    def merge(packets: pa.Table) -> tuple[np.ndarray, Columns, np.ndarray]:
+        keys, windows = rank_keys(unpack_keys(packets, order))
+        in_order = sort_order(windows)
+        windows = [column[in_order] for column in windows]
+        firsts = np.flatnonzero(run_starts(*windows))
+        return keys, [column[firsts] for column in windows], _run_sums(unpack_column(packets, order)[in_order], firsts)
+
+    held, unmerged = [], 0
     for batch in batches:
-        windows = _sort_rows(np.concatenate([windows, unpack_rows(batch["rows"], order + 1)]), order)
-        firsts = np.flatnonzero(run_starts(*windows.T[:-1]))
-        totals, windows = np.add.reduceat(windows[:, -1], firsts), windows.take(firsts, axis=0)
-        windows[:, -1] = totals
+        if unmerged > 2 * WINDOWS_AT_ONCE:
+            keys, windows, counts = merge(pa.concat_tables(held))
+            merged = pa.table(pack((keys[column] for column in windows), [counts], np.array([len(counts)])))
+            held, unmerged = [merged.cast(held[0].schema)], -len(counts)
+        held.append(pa.table(batch.select(["size", "columns"])))
+        unmerged += batch["size"].to_numpy().sum()
+    return batch["range"][0].as_py(), *merge(pa.concat_tables(held))
 
-    nodes, edges, kept_by_children = [], [], np.zeros(len(windows))
-    for length in range(order, 0, -1):
-        firsts = np.flatnonzero(run_starts(*windows.T[:length]))
-        counts, kept = np.add.reduceat(totals, firsts), np.add.reduceat(kept_by_children, firsts)
-        is_whole, is_edge = windows[firsts, length - 1] != PAD, np.zeros(len(firsts), bool)
-        is_edge[[0, -1]] = length < order
-        for run in np.flatnonzero(is_whole & is_edge):
-            edges.append({"ngram": windows[firsts[run], :length], "count": counts[run], "kept": kept[run]})
-        stored = np.flatnonzero(is_whole & (is_edge | (counts > (discount if length > 1 else 0))))
-        nodes.append(windows.take(firsts[stored], axis=0))
-        nodes[-1][:, length:-1], nodes[-1][:, -1] = PAD, counts[stored]
-        inner = stored[~is_edge[stored]]
-        kept_by_children = np.zeros(len(windows))
-        kept_by_children[firsts[inner]] = counts[inner] - discount
-
-    edge_type = pa.struct({"ngram": pa.list_(pa.int64()), "count": pa.int64(), "kept": pa.float64()})
-    rows = _sort_rows(np.concatenate(nodes), order)
-    summary = {
-        "range": batch["range"][:1],
-        "tokens": [totals[windows[:, 0] != BEGIN].sum()],
-        "words": [np.count_nonzero(windows[firsts[inner], 0] != BEGIN)],
-        "edges": pa.array([edges], pa.list_(edge_type)),
-        "rows": pack_rows(rows, np.array([len(rows)])),
-    }
-    return pa.record_batch(summary)
-
-
-class _Edge(NamedTuple):
-    """A context over all ranges: its count, the mass that its children keep, and the range that passes it on."""
-
-    count: int
-    kept: float
-    owner: int
-
-
-def _join_edges(summaries: list[Row], discount: float) -> dict[tuple[int, ...], _Edge]:
-    """Add up the parts of the contexts at the edges of the ranges, of which each has at most two of every length."""
-    counts, kept, owners = Counter(), Counter(), {}
-    for summary in summaries:
-        for ngram, count, own_kept in summary.edges:
-            counts[tuple(ngram)] += count
-            kept[tuple(ngram)] += own_kept
-            owners[tuple(ngram)] = summary.range
-    for ngram, count in counts.items():
-        kept[ngram[:-1]] += max(count - discount, 0)
-    return {ngram: _Edge(count, kept[ngram], owners[ngram]) for ngram, count in counts.items()}
 
+def _run_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    totals = np.cumulative_sum(values, dtype=np.int64, include_initial=True)
+    return np.diff(totals[firsts], append=totals[-1])
 
-def _deal_nodes(
-    batches: Iterator[pa.RecordBatch], edges: dict[tuple, _Edge], discount: float, unseen: float, bounds: np.ndarray
+
+def _count_range(
+    number: int, keys: np.ndarray, ngrams: Columns, counts: np.ndarray, discount: float, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Send each n-gram, last word first, to the shards that hold it or a longer one with that ending.
+    """A range's nodes for the shards, longest first, and its summary. An n-gram is the sum of the windows it begins.
 
-    It carries its count, its discounted share of its context, that context's back-off weight, and its own.
+    A node takes along its own *tally* and that of its context. A tally has three counts: all occurrences, those that
+    no stored longer n-gram goes on from, and those that repeat a stored one. The longest n-grams need only the first.
+    The tally of an edge is not known yet, so it is sent as 0 occurrences and the edge's number.
     """
-    order = bounds.shape[1]
-    for counted in (batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):
-        rows = unpack_rows(counted["rows"], order + 1)
-        ngrams, counts, places = rows[:, :-1], rows[:, -1].copy(), np.arange(len(rows))
-        lengths, contexts = np.count_nonzero(ngrams, axis=1), places
-        for length in range(1, order):
-            contexts = np.where(lengths > length, np.maximum.accumulate(places * (lengths == length)), contexts)
-        kept, is_own = np.bincount(contexts, (lengths > 1) * (counts - discount), len(rows)), np.ones(len(rows), bool)
-        for ngram in counted["edges"].flatten().field("ngram").to_pylist():
-            edge, row = edges[tuple(ngram)], _search(ngrams, np.pad([ngram], [(0, 0), (0, order - len(ngram))]))
-            counts[row], kept[row], is_own[row] = edge.count, edge.kept, edge.owner == counted["range"][0].as_py()
-
-        backoffs = 1 - kept / counts
-        shares = np.where(lengths > 1, (counts - discount) / counts[contexts], unseen * (1 + counts / PSEUDO_COUNT))
-        shares[(lengths == 1) & (ngrams[:, 0] == BEGIN)] = 1
-        values = np.column_stack([shares, np.where(lengths > 1, backoffs[contexts], 1), backoffs]).astype(np.float32)
-        backwards = np.take_along_axis(ngrams, (lengths[:, None] - 1 - np.arange(order)) % order, axis=1)
-
-        first_shards = _search(bounds, backwards, "right") - 1
-        spans = _search(bounds, np.where(backwards == PAD, np.iinfo(np.int64).max, backwards), "right") - first_shards
-        spans *= is_own & (shares > 0)
-        sent = np.sort(ranges(first_shards, spans) << 32 | np.repeat(places, spans))
-        shards, sizes = np.unique(sent >> 32, return_counts=True)
-        nodes = np.column_stack([backwards, counts, values.view(np.int32)]).take(sent & 0xFFFFFFFF, axis=0)
-        yield pa.record_batch({"shard": shards, "rows": pack_rows(nodes, sizes)})
-
-
-def _unpack_nodes(packets: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's sorted word keys, its sorted n-grams as places in those, its unigrams' counts, and the nodes' values.
-
-    A shard has millions of nodes, so they are unpacked a slice at a time into columns of 32 bits.
-    """
-    keys, unigrams, values = [], [], []
-    for chunk in packets.chunks:
-        for part in slices(chunk):
-            rows = unpack_rows(chunk[part], order + 4)
-            keys.append(pa.array(rows[:, :order].ravel()).dictionary_encode())
-            unigrams.append(rows[(rows[:, 1:order] == PAD).all(axis=1)][:, [0, order]])
-            values.append(rows[:, -3:].astype(np.int32).view(np.float32))
-    unigrams, values = np.concatenate(unigrams), np.concatenate(values)
-    vocabulary = np.sort(pc.unique(pa.chunked_array([[PAD], *[part.dictionary for part in keys]])).to_numpy())
-    keys = [np.searchsorted(vocabulary, part.dictionary).astype(np.int32)[part.indices.to_numpy()] for part in keys]
-    keys = np.concatenate(keys).reshape(-1, order)
-    in_order = _order_of_ranks(keys)
-    keys = keys.take(in_order, axis=0)
-    return vocabulary, keys, unigrams[np.argsort(unigrams[:, 0]), 1], values.take(in_order, axis=0)
-
-
-def _write_shard(packets: pa.Table, order: int, folder: str) -> pa.RecordBatch:
-    """Interpolate each n-gram with its shorter ending, and store the shard.
-
-    Beside its probability a node holds a correction (Heafield et al. 2012): it pays the back-off weights that the
-    next token may need, and takes back those that were paid for it in vain. So no lookup needs a second shard.
+    order, edges, own = len(ngrams), [], [counts]
+    for length in range(order, 0, -1):
+        is_whole, is_edge = ngrams[-1] != PAD, own[0] == 0
+        is_inner = is_whole & ~is_edge & (counts > (discount if length > 1 else 0))
+        stored = np.flatnonzero(is_inner | is_edge)
+        if length == 1:
+            yield _deal_nodes(keys, ngrams, stored, [(own, stored)], bounds)
+            break
+
+        opens_context = run_starts(*ngrams[:-1])
+        firsts = np.flatnonzero(opens_context)
+        contexts, totals = [column[firsts] for column in ngrams[:-1]], _run_sums(counts, firsts)
+        continued = _run_sums(counts * is_inner, firsts)
+        tallies = np.stack([totals, totals - continued, continued - _run_sums(is_inner, firsts)])
+        for side, place in enumerate(sorted({0, len(firsts) - 1})):
+            if contexts[-1][place] != PAD:
+                ngram, edge = [keys[column[place]] for column in contexts], 2 * (number * order + length - 1) + side
+                edges.append({"number": edge, "ngram": ngram, "tally": tallies[:, place].tolist()})
+                tallies[:, place] = 0, edge, 0
+        context_of_stored = (np.cumsum(opens_context, dtype=np.int32) - 1)[stored]
+        yield _deal_nodes(keys, ngrams, stored, [(own, stored), (tallies, context_of_stored)], bounds)
+        ngrams, counts, own = contexts, totals, tallies
+
+    is_token = (keys != BEGIN)[ngrams[0]]
+    summary = {"wave": -1, "tokens": counts[is_token].sum(), "words": (is_inner & is_token).sum(), "edges": edges}
+    yield pa.RecordBatch.from_pylist([summary], pa.schema(_NODE_TYPES))
+
+
+def _deal_nodes(
+    keys: np.ndarray, ngrams: Columns, stored: np.ndarray, tallies: list[tuple[Columns, np.ndarray]], bounds: np.ndarray
+) -> pa.RecordBatch:
+    """Send the ``stored`` n-grams, last word first, to every shard that holds them or a longer one with that ending.
+
+    ``tallies`` pairs tables of counts with the row that each stored n-gram takes from them.
     """
-    vocabulary, ngrams, word_counts, values = _unpack_nodes(packets["rows"], order)
-    probabilities, context_backoffs, corrections = values.T
-    corrections /= context_backoffs
-    lengths = (ngrams != PAD).sum(axis=1, dtype=np.int16)
-    for length in range(1, order):
-        shorter, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == length + 1)
-        endings = shorter[np.searchsorted(shorter, longer) - 1]
-        probabilities[longer] += context_backoffs[longer] * probabilities[endings]
-        corrections[longer] *= corrections[endings]
-    path = f"{folder}/tries/{uuid.uuid4().hex}.arrow"
-    write_trie(path, vocabulary, ngrams, word_counts, np.log10(np.column_stack([probabilities, corrections])))
-    return pa.record_batch({"shard": [packets["shard"][0].as_py()], "path": [path]})
+    backwards = [column[stored] for column in reversed(ngrams)]
+    in_order, bounds = sort_order(backwards), bounds[:, : len(ngrams)]
+    backwards = [column[in_order] for column in backwards]
+    firsts = search_rows(keys, backwards, bounds)
+    sizes = np.append(search_rows(keys, backwards, bounds[1:], "right"), len(stored)) - firsts
+    sent, shards = ranges(firsts, sizes), np.flatnonzero(sizes)
+    taken = ((table, rows[in_order[sent]]) for table, rows in tallies)
+    values = (column[rows] for table, rows in taken for column in table)
+    fields = {"wave": shards % WAVES, "shard": shards, "length": np.full(len(shards), len(ngrams))}
+    fields |= pack((keys[column[sent]] for column in backwards), values, sizes[shards])
+    return pa.record_batch({name: fields.get(name, pa.nulls(len(shards), kind)) for name, kind in _NODE_TYPES.items()})
+
+
+def _join_edges(edges: Sequence, discount: float) -> np.ndarray:
+    """The whole tally of every edge, by its number. A range has at most two edges of each length."""
+    whole = defaultdict(lambda: np.zeros(3, np.int64))
+    for _, ngram, tally in edges:
+        whole[tuple(ngram)] += tally
+    # No range could tell whether an edge is stored, so none has taken it out of what its context leaves over.
+    for ngram, (count, _, _) in whole.items():
+        if len(ngram) > 1 and count > discount:
+            whole[ngram[:-1]] += 0, -count, count - 1
+    table = np.zeros((3, max((edge.number for edge in edges), default=0) + 1), np.int64)
+    for number, ngram, _ in edges:
+        table[:, number] = whole[tuple(ngram)]
+    return table
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """Turns a shard's nodes into its trie, given the probability of an ``unseen`` word and ``_join_edges``."""
+
+    order: int
+    discount: float
+    unseen: float
+    edges: np.ndarray
+
+    def write_shard(self, packets: pa.Table, path: str) -> pa.RecordBatch:
+        """Store the shard, and return its number and path."""
+        levels = [packets.filter(pc.equal(packets["length"], length)) for length in range(1, self.order + 1)]
+        vocabulary, ranks = rank_keys(chain(*(unpack_keys(level, length) for length, level in enumerate(levels, 1))))
+        write_trie(path, vocabulary, self._interpolate(levels, vocabulary, ranks))
+        return pa.record_batch({"shard": [packets["shard"][0].as_py()], "path": [path]})
+
+    def _interpolate(self, levels: list[pa.Table], vocabulary: np.ndarray, ranks: list[np.ndarray]) -> Iterator[Level]:
+        """Interpolate each n-gram with its shorter ending, level by level. ``ranks`` has the keys of all in a row.
+
+        A node's probability includes a correction (Heafield et al. 2012): it pays the back-off weights that the next
+        token may need, and takes back those that were paid for it in vain. So no lookup needs a second shard.
+        """
+        codes, probabilities, corrections = [], np.zeros(1, np.float32), np.ones(1, np.float32)
+        for length, packets in enumerate(levels, 1):
+            counts, backoffs = self._tally(packets, length, is_context=length < self.order)
+            if length == 1:
+                shares = np.where((vocabulary == BEGIN)[ranks[0]], 1, self.unseen * (1 + counts / PSEUDO_COUNT))
+                weights = np.ones(len(counts), np.float32)
+            else:
+                totals, weights = self._tally(packets, length + (3 if length < self.order else 1), is_context=True)
+                shares = np.divide(counts - self.discount, totals, dtype=np.float32)
+
+            # Every range that has a part of an edge sends it, whatever its count.
+            nodes = sort_order(ranks[:length])
+            words = [ranks.pop(0)[nodes] for _ in range(length)]
+            is_kept = run_starts(*words) & (shares > 0)[nodes]
+            nodes, words = nodes[is_kept], [column[is_kept] for column in words]
+            endings = np.zeros(len(nodes), np.int64)
+            for above, column in zip(codes, words):
+                endings = np.searchsorted(above, endings * len(vocabulary) + column)
+            if length < self.order:
+                codes.append(endings * len(vocabulary) + words[-1])
+
+            probabilities = shares[nodes].astype(np.float32) + weights[nodes] * probabilities[endings]
+            corrections = (backoffs / weights)[nodes] * corrections[endings]
+            word_counts = counts[nodes] if length == 1 else None
+            yield Level(endings, words[-1], np.log10(probabilities * corrections), word_counts)
+
+    def _tally(self, packets: pa.Table, place: int, is_context: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The counts and back-off weights of the tallies that begin in a column of the packets."""
+        counts = unpack_column(packets, place)
+        if not is_context:
+            return counts, np.ones(len(counts), np.float32)
+        left_over, repeats = unpack_column(packets, place + 1), unpack_column(packets, place + 2)
+        at = np.flatnonzero(counts == 0)
+        counts[at], left_over[at], repeats[at] = self.edges[:, left_over[at]]
+        freed = np.multiply(counts - left_over - repeats, self.discount, dtype=np.float32)
+        return counts, np.divide(np.add(freed, left_over, dtype=np.float32), counts, dtype=np.float32)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 Level k lists the k-grams in order. ``pointers`` says where the children of each node of the level above begin.
 ``words`` holds each child's word number added to the last value of the children before, so that the whole level is
-one rising sequence, and a child is found by a successor search relative to its context. Every node has two
-quantised logarithms. Nodes of the first level also have their exact count.
-
-Between the tasks that build or query the trie, rows of n-grams travel as packets of variable-length integers.
+one rising sequence, and a child is found by a successor search relative to its context. Every node has a quantised
+logarithm. Nodes of the first level also have their exact count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,8 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from epiloom.llm.text import ranges, run_starts
 
 BLOCK = 128
-VALUES_AT_ONCE = 1 << 15
+# Values are spread into single bits this many of their bytes at a time.
+BYTES_AT_ONCE = 1 << 16
 # Base-10 logarithms are stored in 16 bits, as multiples of this step.
 LOG_STEP = 1 / 1024
 
@@ -43,60 +43,72 @@ class EliasFano:
         unary = np.zeros((int(values[-1]) >> low_bits) + len(values), bool)
         unary[(values >> low_bits) + np.arange(len(values))] = True
         highs = np.packbits(unary, bitorder="little")
-        low_rows = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), 1, low_bits, "little")
-        lows = np.packbits(low_rows, bitorder="little")
+        runs = np.split(np.ascontiguousarray(values, "<i8").view(np.uint8), range(0, 8 * len(values), BYTES_AT_ONCE))
+        low_rows = (np.unpackbits(run, bitorder="little").reshape(-1, 64)[:, :low_bits] for run in runs)
+        lows = np.concatenate([np.packbits(rows, bitorder="little") for rows in low_rows])
         header = np.concatenate([[len(values), low_bits, len(highs)], values[::BLOCK], values[-1:]], dtype=np.int64)
         return np.concatenate([header.view(np.uint8), highs, lows, np.zeros(8, np.uint8)])
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at the places."""
-        is_needed = np.zeros(len(self.skips) - 1, bool)
-        is_needed[places // BLOCK] = True
+        is_needed = self._needed(places // BLOCK)
         _, values = self._decode(np.flatnonzero(is_needed))
         return values[places - (np.cumsum(~is_needed) * BLOCK)[places // BLOCK]]
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The place of each target in a strictly rising sequence, or -1 if its successor is not the target itself."""
-        is_needed = np.zeros(len(self.skips) - 1, bool)
-        is_needed[np.searchsorted(self.skips[1:-1], targets, side="right")] = True
-        places, values = self._decode(np.flatnonzero(is_needed))
+        places, values = self._decode(np.flatnonzero(self._needed(np.searchsorted(self.skips[1:-1], targets, "right"))))
         successors = np.searchsorted(values[:-1], targets)
         return np.where(values[successors] == targets, places[successors], -1)
 
+    def _needed(self, blocks: np.ndarray) -> np.ndarray:
+        """A mask of the blocks. Where they lie close, it has those between them too, as a run decodes much faster."""
+        is_needed = np.zeros(len(self.skips) - 1, bool)
+        is_needed[blocks] = True
+        if blocks.size and (run := is_needed[blocks.min() : blocks.max() + 1]).mean() > 0.3:
+            run[:] = True
+        return is_needed
+
     def _decode(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = np.minimum(BLOCK, self.size - blocks * BLOCK)
-        places = ranges(blocks * BLOCK, counts)
-        opening, closing = self.skips[blocks] >> self.low_bits, self.skips[blocks + 1] >> self.low_bits
-        bits = ranges(opening + blocks * BLOCK, closing - opening + counts)
-        ones = bits[np.flatnonzero((self.highs[bits >> 3] >> (bits.astype(np.uint8) & 7) & 1).view(bool))]
+        starts = (self.skips[blocks] >> self.low_bits) + blocks * BLOCK
+        ends = (self.skips[blocks + 1] >> self.low_bits) + blocks * BLOCK + counts
+        if len(blocks) and blocks[-1] - blocks[0] < len(blocks):
+            places = np.arange(blocks[0] * BLOCK, blocks[0] * BLOCK + counts.sum())
+            unary = np.unpackbits(self.highs[starts[0] // 8 : ends[-1] // 8 + 1], bitorder="little")[starts[0] % 8 :]
+            ones = np.flatnonzero(unary.view(bool))[: len(places)] + starts[0]
+        else:
+            places, bits = ranges(blocks * BLOCK, counts), ranges(starts, ends - starts)
+            ones = bits[np.flatnonzero((self.highs[bits >> 3] >> (bits.astype(np.uint8) & 7) & 1).view(bool))]
         offsets = places * self.low_bits
         lows = self.low_words[offsets >> 3] >> (offsets & 7) & ((1 << self.low_bits) - 1)
         return places, (ones - places) << self.low_bits | lows
 
 
-def write_trie(
-    uri: str, vocabulary: np.ndarray, numbers: np.ndarray, word_counts: np.ndarray, logarithms: np.ndarray
-) -> None:
-    """Store sorted, distinct n-grams with two logarithms for each, and a count for each unigram.
+class Level(NamedTuple):
+    """A level's nodes in order: their places in the level above, their words' numbers, and their logarithms.
 
-    A row of ``numbers`` holds places in ``vocabulary``, the sorted word keys after a leading 0, and is filled up
-    with 0. Every beginning of a row must be a row too.
+    In the first level all ``parents`` are 0, and the nodes have ``counts``.
     """
-    lengths = (numbers > 0).sum(axis=1, dtype=np.int16)
-    arrays = {
-        "vocabulary": EliasFano.encode(vocabulary[1:]),
-        "counts": EliasFano.encode(np.append(0, np.cumsum(word_counts))),
-    }
-    parents = np.array([-1])
-    for level in range(numbers.shape[1]):
-        rows = np.flatnonzero(lengths == level + 1)
-        pointers, words = np.append(np.searchsorted(rows, parents), len(rows)), numbers[rows, level]
-        rises, eldest = np.diff(words, prepend=0), pointers[pointers < len(rows)]
-        rises[eldest] = words[eldest]
-        arrays[f"pointers_{level}"] = EliasFano.encode(pointers)
-        arrays[f"words_{level}"] = EliasFano.encode(np.append(0, np.cumsum(rises)))
-        arrays[f"logarithms_{level}"] = np.rint(logarithms[rows] / LOG_STEP).astype("<i2")
-        parents = rows
+
+    parents: np.ndarray
+    words: np.ndarray
+    logarithms: np.ndarray
+    counts: np.ndarray | None = None
+
+
+def write_trie(uri: str, vocabulary: np.ndarray, levels: Iterable[Level]) -> None:
+    """Store the levels. A word's number is its place in ``vocabulary``, the sorted word keys after a leading 0."""
+    arrays, nodes_above = {"vocabulary": EliasFano.encode(vocabulary[1:])}, 1
+    for depth, (parents, words, logarithms, counts) in enumerate(levels):
+        children = np.bincount(parents, minlength=nodes_above)
+        rises = np.where(run_starts(parents), words, np.diff(words, prepend=np.int32(0)))
+        arrays[f"pointers_{depth}"] = EliasFano.encode(_running_totals(children))
+        arrays[f"words_{depth}"] = EliasFano.encode(_running_totals(rises))
+        arrays[f"logarithms_{depth}"] = np.rint(logarithms / LOG_STEP).astype("<i2")
+        if depth == 0:
+            arrays["counts"] = EliasFano.encode(_running_totals(counts))
+        nodes_above = len(words)
 
     table = pa.table({name: pa.array([values.tobytes()], pa.large_binary()) for name, values in arrays.items()})
     file_system, path = _locate(uri)
@@ -105,6 +117,10 @@ def write_trie(
         writer.write_table(table)
 
 
+def _running_totals(amounts: np.ndarray) -> np.ndarray:
+    return np.cumulative_sum(amounts, dtype=np.int64, include_initial=True)
+
+
 class Trie:
     """A stored trie. It is mapped into memory from a mounted file system, and read whole from any other."""
 
@@ -115,20 +131,21 @@ class Trie:
             batch = pa.ipc.open_file(source).get_batch(0)
         self.arrays = {name: np.frombuffer(batch[name].buffers()[2], np.uint8) for name in batch.column_names}
 
-    def walk(self, ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level: the rows of word keys that have a node there, and those nodes.
+    def word_numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each word key, or 0 if the trie does not have it."""
+        return EliasFano(self.arrays["vocabulary"]).find(keys) + 1
+
+    def walk(self, columns: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level: the rows of some columns of ``word_numbers`` that have a node there, and those nodes.
 
         Neighbouring rows with the same beginning share a search, so sorted rows are fastest.
         """
-        vocabulary = EliasFano(self.arrays["vocabulary"])
-        rows, nodes = np.arange(len(ngrams)), np.zeros(len(ngrams), np.int64)
-        for level in range(ngrams.shape[1]):
+        rows, nodes = np.arange(len(columns[0])), np.zeros(len(columns[0]), np.int64)
+        for level, column in enumerate(columns):
             words, pointers = EliasFano(self.arrays[f"words_{level}"]), EliasFano(self.arrays[f"pointers_{level}"])
-            keys = ngrams[rows, level]
-            firsts = np.flatnonzero(run_starts(nodes, keys))
-            asked = pa.array(keys[firsts]).dictionary_encode()
-            numbers = (vocabulary.find(asked.dictionary.to_numpy()) + 1).take(asked.indices.to_numpy())
-            is_new = run_starts(nodes[firsts])
+            numbers = column[rows]
+            firsts = np.flatnonzero(run_starts(nodes, numbers))
+            numbers, is_new = numbers[firsts], run_starts(nodes[firsts])
             contexts = nodes[firsts[is_new]]
             bases, lasts = words.at(pointers.at(np.stack([contexts, contexts + 1]))).take(np.cumsum(is_new) - 1, axis=1)
             searched, children = np.flatnonzero((numbers > 0) & (bases + numbers <= lasts)), np.full(len(firsts), -1)
@@ -139,8 +156,8 @@ class Trie:
             yield rows, nodes
 
     def logarithms(self, level: int, nodes: np.ndarray) -> np.ndarray:
-        """The two logarithms of each node of a level."""
-        return self.arrays[f"logarithms_{level}"].view("<i2").reshape(-1, 2).take(nodes, axis=0) * LOG_STEP
+        """The logarithms of nodes of a level."""
+        return self.arrays[f"logarithms_{level}"].view("<i2")[nodes] * LOG_STEP
 
     def counts(self, nodes: np.ndarray) -> np.ndarray:
         """The counts of nodes of the first level."""
@@ -151,40 +168,3 @@ class Trie:
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a path in Hadoop's spelling."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def pack_rows(rows: np.ndarray, packet_sizes: np.ndarray) -> pa.Array:
-    """Rows of integers as packets of so many rows, at seven bits a byte, which shuffle far smaller than Spark rows."""
-    values = rows.ravel()
-    widths = np.ones(len(values), np.uint8)
-    for bits in (7, 14, 21):
-        widths += (values >= 1 << bits).view(np.uint8)
-    large = np.flatnonzero(widths == 4)
-    widths[large] = np.searchsorted(128 ** np.arange(9), values[large], side="right")
-    places = np.zeros(len(values) + 1, np.int32)
-    np.cumsum(widths, dtype=np.int32, out=places[1:])
-    offsets = places[np.append(0, np.cumsum(packet_sizes)) * rows.shape[1]]
-
-    data = np.empty(places[-1], np.uint8)
-    for start in range(0, len(values), VALUES_AT_ONCE):
-        rest, at = values[start : start + VALUES_AT_ONCE], places[:-1][start : start + VALUES_AT_ONCE].astype(np.intp)
-        while len(rest):
-            goes_on = rest >= 128
-            data[at] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
-            longer = np.flatnonzero(goes_on)
-            rest, at = rest[longer] >> 7, at[longer] + 1
-    return pa.Array.from_buffers(pa.binary(), len(packet_sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def unpack_rows(packets: pa.Array, width: int) -> np.ndarray:
-    """The rows of all the packets. Each value is read back from its last byte, the only one below 128."""
-    data = np.frombuffer(b"".join(packets.to_numpy(zero_copy_only=False)), np.uint8)
-    values = np.flatnonzero(data < 128)
-    for start in range(0, len(values), VALUES_AT_ONCE):
-        block = values[start : start + VALUES_AT_ONCE]
-        at, unfinished, block[:] = block - 1, np.arange(len(block)), data[block]
-        while len(longer := np.flatnonzero(data[at] >= 128)):
-            at, unfinished = at[longer], unfinished[longer]
-            block[unfinished] = block[unfinished] << 7 | data[at] & 127
-            at -= 1
-    return values.reshape(-1, width)

@@ -1,13 +1,17 @@
 """The Elias-Fano trie and the n-gram model, against sorted lists and dictionaries."""
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from epiloom.llm import language_model
 from epiloom.llm.language_model import LanguageModel, language_model_scores, train_language_model
-from epiloom.llm.trie import LOG_STEP, EliasFano, Trie, pack_rows, unpack_rows, write_trie
+from epiloom.llm.ngram_rows import HASHED, pack, rank_keys, search_rows, sort_order, unpack_column, unpack_keys
+from epiloom.llm.trie import LOG_STEP, EliasFano, Level, Trie, write_trie
 from tests.llm import plain
 from tests.llm.conftest import DOCUMENTS, prose
 from tests.support import table_of
@@ -35,20 +39,44 @@ def test_elias_fano_takes_about_two_bits_more_than_the_logarithm_of_the_gaps():
 def test_packets_give_their_rows_back():
     generator = np.random.default_rng(2)
     rows = generator.integers(0, 2**63, (30_000, 3)) >> generator.integers(0, 64, (30_000, 3))
-    packets = pack_rows(rows, np.array([10, 0, 29_990]))
-    assert (unpack_rows(packets, 3) == rows).all() and (unpack_rows(packets[1:], 3) == rows[10:]).all()
+    sizes = np.array([10, 1, 29_989])
+    rows = np.concatenate([sorted(part.tolist()) for part in np.split(rows, np.cumsum(sizes)[:-1])])
+    packets = pa.table(pack(rows.T[:2], rows.T[2:], sizes))
+    for part, first in ((packets, 0), (packets[1:], 10), (packets[:0], len(rows))):
+        assert np.array_equal([*unpack_keys(part, 2), unpack_column(part, 2)], rows[first:].T)
+
+
+def test_rows_of_short_and_hashed_keys_are_sorted_and_searched_like_tuples():
+    generator = np.random.default_rng(5)
+    words = np.concatenate([np.arange(9), generator.integers(HASHED, 2 * HASHED - 1, 40_000)])
+    rows, asked = np.split(words[generator.integers(len(words), size=(30_300, 4)) >> [14, 8, 0, 0]], [30_000])
+    keys, ranks = rank_keys(rows.T)
+    ranks, expected = [column[sort_order(ranks)] for column in ranks], sorted(rows.tolist())
+    assert keys[np.column_stack(ranks)].tolist() == expected
+    asked = np.concatenate([asked, rows[:300]])
+    for side, bisect in (("left", bisect_left), ("right", bisect_right)):
+        assert search_rows(keys, ranks, asked, side).tolist() == [bisect(expected, row) for row in asked.tolist()]
+
+
+def test_windows_that_every_slice_sends_are_merged_on_the_way(monkeypatch):
+    packet = pa.record_batch({"range": [7]} | pack(np.array([[3, 3], [4, 5]]), [np.array([1, 2])], np.array([2])))
+    monkeypatch.setattr(language_model, "WINDOWS_AT_ONCE", 3)
+    number, keys, windows, counts = language_model._merge_windows([packet] * 50, 2)
+    assert (number, keys[np.stack(windows)].tolist(), counts.tolist()) == (7, [[3, 3], [4, 5]], [50, 100])
 
 
 def test_mapped_trie_finds_exactly_its_ngrams(tmp_path):
     generator = np.random.default_rng(1)
-    trigrams = generator.integers(1, 15, (900, 3))
-    ngrams = np.unique(np.concatenate([trigrams, trigrams * [1, 1, 0], trigrams * [1, 0, 0]]), axis=0)
-    logarithms = generator.normal(size=(len(ngrams), 2))
-    write_trie(f"{tmp_path}/trie", np.arange(15), ngrams, np.zeros(14, int), logarithms)
+    trigrams, above, levels = generator.integers(1, 15, (900, 3)), [[]], []
+    for length in (1, 2, 3):
+        ngrams = np.unique(trigrams[:, :length], axis=0)
+        parents, above = np.array([above.index(ngram[:-1]) for ngram in ngrams.tolist()]), ngrams.tolist()
+        levels.append(Level(parents, ngrams[:, -1], generator.normal(size=len(ngrams)), np.zeros(14, int)))
+    write_trie(f"{tmp_path}/trie", np.arange(15), levels)
     trie, asked = Trie(f"{tmp_path}/trie"), generator.integers(0, 17, (3000, 3))
-    *_, (rows, nodes) = trie.walk(asked)
-    stored = dict(zip(map(tuple, ngrams), logarithms))
-    assert rows.tolist() == [row for row, ngram in enumerate(asked) if ngram.all() and tuple(ngram) in stored]
+    *_, (rows, nodes) = trie.walk([trie.word_numbers(column) for column in asked.T])
+    stored = dict(zip(map(tuple, ngrams), levels[-1].logarithms))
+    assert rows.tolist() == [row for row, ngram in enumerate(asked) if tuple(ngram) in stored]
     np.testing.assert_allclose(trie.logarithms(2, nodes), [stored[tuple(each)] for each in asked[rows]], atol=LOG_STEP)
     assert not any(values.flags.owndata for values in trie.arrays.values())
 
@@ -87,9 +115,9 @@ def test_ngrams_seen_once_are_stored_and_give_credit_for_word_order(spark, tmp_p
     assert scores[1].score > scores[1].base_score + 1 and scores[2].score < scores[2].base_score
 
     # With its begin and end marks the text has seven tokens, six bigrams and five trigrams.
-    windows, _ = model.word_keys.sorted_windows(pa.array([seen[1]]), 3, backwards=True)
-    (path,) = model.paths
-    assert [len(nodes) for _, nodes in Trie(path).walk(windows)] == [7, 6, 5]
+    keys, windows, _ = model.word_keys.sorted_windows(pa.array([seen[1]]), 3, backwards=True)
+    (trie,) = map(Trie, model.paths)
+    assert [len(nodes) for _, nodes in trie.walk(trie.word_numbers(keys)[np.stack(windows)])] == [7, 6, 5]
 
 
 def test_model_of_no_documents_knows_nothing(no_documents, odd_documents, tmp_path):
