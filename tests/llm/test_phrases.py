@@ -66,7 +66,7 @@ def chatter():
     ("min_count", "max_words", "counting"),
     [(3, 4, {}), (4, 4, {"block_bytes": 211, "max_filter_cells": 2}), (1, 2, {}), (2, 5, {"block_bytes": 5000})],
 )
-def test_phrases_of_odd_rows_match_a_dictionary(spark, odd_documents, odd_rows, chatter, min_count, max_words, counting):
+def test_odd_rows_match_a_dictionary(spark, odd_documents, odd_rows, chatter, min_count, max_words, counting):
     documents = odd_documents.unionByName(table_of(spark, DOCUMENTS, chatter), allowMissingColumns=True).coalesce(3)
     clashing = documents.withColumns(dict.fromkeys(["phrase", "prefix", "a", "n"], F.lit(0)))
     mined = mine_phrases(clashing, min_count, max_words, **counting).collect()

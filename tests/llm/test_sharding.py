@@ -51,7 +51,8 @@ def test_draws_from_a_trillion_rows_have_the_right_mean_and_spread(spark):
 @pytest.mark.parametrize("partitions", [1, 5, 300])
 def test_matrix_has_the_partition_sizes_and_the_shard_sizes_as_margins(spark, partitions):
     sizes = {3 * number: 4000 if number == 0 else 1 + number % 9 for number in range(partitions)}
-    matrix = dict(communication_matrix(table_of(spark, "partition int, rows long", list(sizes.items())), 7, 1).collect())
+    table = table_of(spark, "partition int, rows long", list(sizes.items()))
+    matrix = dict(communication_matrix(table, shards=7, seed=1).collect())
     assert {partition: sum(counts) for partition, counts in matrix.items()} == sizes
     assert np.min(list(matrix.values())) >= 0
     assert np.sum(list(matrix.values()), axis=0).tolist() == [len(range(n, sum(sizes.values()), 7)) for n in range(7)]
