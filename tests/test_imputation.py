@@ -32,10 +32,11 @@ def least_squares(design, outcome):
 def bayesian_ridge(design, outcome):
     """Evidence maximisation on the rows themselves. The design's last column is the intercept's."""
     x, y = design[:, :-1] - design[:, :-1].mean(axis=0), outcome - outcome.mean()
-    spectrum, identity = np.linalg.svd(x, compute_uv=False) ** 2, np.eye(x.shape[1])
+    left, singular, right = np.linalg.svd(x, full_matrices=False)
+    spectrum = singular**2
     of_weights, of_noise, weights = 1.0, 1 / (y.var() + 2e-16), np.inf
     for _ in range(301):
-        before, weights = weights, np.linalg.solve(x.T @ x + of_weights / of_noise * identity, x.T @ y)
+        before, weights = weights, right.T @ (singular / (spectrum + of_weights / of_noise) * (left.T @ y))
         if np.abs(weights - before).sum() < 1e-3:
             break
         freedom = np.sum(of_noise * spectrum / (of_weights + of_noise * spectrum))
