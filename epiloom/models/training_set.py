@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import PANEL_KEY
 from epiloom.models.design import CLASSIFICATION, feature_vector
-from epiloom.runtime import cached, materialise
+from epiloom.runtime import materialise
 
 # The column in which MLlib finds the features as a vector.
 VECTOR = "_features"
@@ -60,17 +60,17 @@ def store_samples(
     """Store all the samples that have a ``label``, with their features as they are. ``fold`` counts from 0.
 
     MLlib draws rows by partition and position, so the samples are laid out by their ``keys`` and their number
-    alone. A seeded fit is then the same on any cluster and for any order of the input.
+    alone. A seeded fit is then the same on any cluster and for any order of the input. The samples are read twice,
+    the first time only to be counted, so store them first if they are costly.
     """
     dealt = (
         samples.withColumn("fold", F.lit(0) if fold is None else fold)
         .select(F.xxhash64(*keys).alias("_place"), *features, "label", "fold")
         .dropna(subset=["label", "fold"])
     )
-    with cached(dealt):
-        fold_sizes = list(dealt.agg(*[F.count_if(F.col("fold") == number) for number in range(folds)]).first())
-        for_speed = min(math.ceil(sum(fold_sizes) / _MIN_PARTITION_ROWS), _SMALL_SET_PARTITIONS)
-        partitions = max(1, for_speed, math.ceil(sum(fold_sizes) / _MAX_PARTITION_ROWS))
-        laid_out = dealt.repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")
-        rows = materialise(laid_out.withColumn(VECTOR, feature_vector(features)))
+    fold_sizes = list(dealt.agg(*[F.count_if(F.col("fold") == number) for number in range(folds)]).first())
+    for_speed = min(math.ceil(sum(fold_sizes) / _MIN_PARTITION_ROWS), _SMALL_SET_PARTITIONS)
+    partitions = max(1, for_speed, math.ceil(sum(fold_sizes) / _MAX_PARTITION_ROWS))
+    laid_out = dealt.repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")
+    rows = materialise(laid_out.withColumn(VECTOR, feature_vector(features)))
     return TrainingSet(rows, list(features), task, fold_sizes, level)
