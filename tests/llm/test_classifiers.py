@@ -1,12 +1,15 @@
 """Quality rules, quality attention, toxicity and language: held-out accuracy, and defined results for odd rows."""
 
+import math
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.llm import quality, toxicity
+from epiloom.llm import language_id, quality, toxicity
 from epiloom.llm.language_id import document_languages, train_language_identifier
 from epiloom.llm.quality import (
     BASE_STATISTICS_SQL,
@@ -176,6 +179,62 @@ def test_languages_of_held_out_documents_are_right_and_calibrated(spark, small_d
     assert accuracy >= 0.98 and unseen.score.mean() == pytest.approx(accuracy, abs=0.04)
 
 
+def test_tf_idf_vectors_have_the_products_of_a_dictionary_version(spark):
+    texts = ["Banana bandana", "Añejo, 42 bananas!", "шум", ""]
+    folded = [f" {''.join(letter.lower() if letter.isalpha() else ' ' for letter in text)} " for text in texts]
+    counts = [Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)) for text in folded]
+    idf = {gram: 1 + math.log(5 / (1 + sum(gram in own for own in counts))) for gram in set().union(*counts)}
+    expected = np.array([[(1 + math.log(own[gram])) * idf[gram] if own[gram] else 0 for gram in idf] for own in counts])
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+
+    weights = language_id.inverse_document_frequencies(table_of(spark, "text string", [(text,) for text in texts]))
+    owners, features, values = language_id._tf_idf(pa.array(texts), weights)
+    vectors = np.zeros((len(texts), language_id.FEATURES))
+    vectors[owners, features] = values
+    np.testing.assert_allclose(vectors @ vectors.T, expected @ expected.T, atol=1e-6)
+
+
+def test_ftrl_equals_its_update_rule_applied_weight_by_weight():
+    generator, rule = np.random.default_rng(2), language_id.Ftrl(l1=0.4)
+    vectors = [(generator.choice(9, 4, replace=False), generator.random(4, np.float32)) for _ in range(12)]
+    labels, z, n = generator.integers(3, size=12), Counter(), Counter()
+
+    def weight(*key):
+        stiffness = (rule.smoothing + math.sqrt(n[key])) / rule.rate + rule.l2
+        return 0.0 if abs(z[key]) <= rule.l1 else (math.copysign(rule.l1, z[key]) - z[key]) / stiffness
+
+    for (rows, values), label in list(zip(vectors, labels)) * rule.epochs:
+        odds = [math.exp(sum(weight(row, kind) * value for row, value in zip(rows, values))) for kind in range(3)]
+        for row, value in zip(rows, values):
+            for kind in range(3):
+                slope, before = (odds[kind] / sum(odds) - (kind == label)) * value, n[row, kind]
+                growth = (math.sqrt(before + slope**2) - math.sqrt(before)) / rule.rate
+                z[row, kind], n[row, kind] = z[row, kind] + slope - growth * weight(row, kind), before + slope**2
+    fitted = language_id._follow_the_leader(vectors, labels, (9, 3), rule)
+    np.testing.assert_allclose(fitted, [[weight(row, kind) for kind in range(3)] for row in range(9)], atol=1e-3)
+    assert (fitted == 0).any()
+
+
+def test_temperature_undoes_a_known_overconfidence():
+    generator = np.random.default_rng(6)
+    logits = generator.normal(0, 1.5, (5000, 3))
+    labels = (logits + generator.gumbel(size=logits.shape)).argmax(axis=1)
+    assert language_id._fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.08)
+
+
+@pytest.mark.parametrize(
+    ("job", "folds", "remainder"), [(quality_scores, 3, 1), (toxicity_scores, 5, 0), (document_languages, 4, 2)]
+)
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path, job, folds, remainder):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+    wrong = {"documents": {"lang": F.lit("xx")}, "labels": {name: 1 - F.col(name) for name in ("quality", "toxic")}}
+    for table, columns in wrong.items():
+        changed = {name: F.when(held_out, value).otherwise(F.col(name)) for name, value in columns.items()}
+        rows = spark.read.parquet(f"{tiny_dir}/{table}.parquet")
+        rows.withColumns(changed).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, tiny_dir), tolerance=1e-5)
+
+
 def test_language_model_is_sparse_and_texts_without_letters_are_undetermined(spark, odd_documents):
     syllables = {"aa": "ta te ti to", "bb": "шу шо ну но", "cc": "ta te ra re"}
     rows = [(n, prose(n, 30, parts), lang, None) for lang, parts in syllables.items() for n in range(30)]
