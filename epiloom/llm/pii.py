@@ -5,10 +5,13 @@ A span is a struct of ``kind``, ``start`` and ``end``, counted in code points fr
 
 import operator
 import re
+import sys
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from epiloom.primitives.arrays import lists_to_matrix, matrix_to_lists, split_in
 from epiloom.runtime import spread
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
+ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+Span = tuple[str, int, int]
 
 # Written so that no text takes quadratic time: a run that leads to no address is consumed, then fails its check.
 PATTERNS = {
@@ -30,8 +35,6 @@ PATTERNS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 KINDS = tuple(PATTERNS)
-# Every spelling of these kinds has one of these characters, so a tagged stretch of plain words is a mistake.
-MARKS = "0123456789@[("
 
 # The tagger reads ASCII as it is, and every other character as one of two stand-ins.
 FOREIGN_LETTER, FOREIGN_SIGN, SYMBOLS = 128, 129, 130
@@ -42,7 +45,10 @@ FORBIDDEN = -1e4
 
 # A rare sign, or punctuation as dense as that of an address.
 ODDITY = re.compile(r"[^\w\s.,]|(?:[.,]\s?\w{1,3}){3}")
+PLAIN_WORD = re.compile(r"(?<= )[^\W\d]++ ")
+STUTTER_SHARE = 0.1
 
+TRAINING_TEXTS = SampleBound(10_000, 12_000_000)
 TRAINING_WINDOW = 72
 WINDOW_CORE = 384
 WINDOW_MARGIN = 32
@@ -72,7 +78,7 @@ def _match_patterns(texts: pa.Array) -> pa.Array:
                 if _is_valid(kind, match[0])
             ]
         )
-    return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))
+    return pa.array(found, ARROW_SPANS)
 
 
 def _is_valid(kind: str, match: str) -> bool:
@@ -94,16 +100,31 @@ class SpanTagger:
     kinds: tuple[str, ...]
     weights: Weights | None
 
-    def spans(self, text: Column, min_length: int = 7) -> Column:
-        """The spans of at least ``min_length`` characters in a whole text, by start. A null text has none.
+    def spans(self, text: Column) -> Column:
+        """Every span that is decoded in a whole text, by start. A null text has none.
 
         The text is read in overlapping windows, and each is decoded on its own. Every character then takes its tag
         from the window in which it has a margin of context on both sides, and spans are read off those tags for
         the text as a whole, so one that crosses from window to window comes out once and in one piece.
         """
-        return map_texts(text, partial(self._spans, min_length=min_length), SPANS)
+        return map_texts(text, self._spans, SPANS)
 
-    def _spans(self, texts: pa.Array, min_length: int) -> pa.Array:
+    def with_patterns(self, text: Column) -> Column:
+        """A struct of the text's ``pattern_spans`` as ``matched``, and of those with the tagger's own as ``spans``.
+
+        The two are combined by ``merge_spans``. A task holds a few megabytes of whole texts, or one longer text.
+        """
+        return map_texts(text, self._with_patterns, f"matched {SPANS}, spans {SPANS}")
+
+    def _with_patterns(self, texts: pa.Array) -> pa.Array:
+        def listed(lists: pa.Array) -> Iterator[list[Span]]:
+            return ([tuple(span.values()) for span in spans] for spans in lists.to_pylist())
+
+        matched = _match_patterns(texts)
+        merged = pa.array(map(merge_spans, listed(matched), listed(self._spans(texts))), ARROW_SPANS)
+        return pa.StructArray.from_arrays([matched, merged], ["matched", "spans"])
+
+    def _spans(self, texts: pa.Array) -> pa.Array:
         points, lengths = code_points(texts)
         text_starts = np.cumsum(lengths) - lengths
         tags = np.zeros(len(points), np.uint8) if self.weights is None else self._tag(points, lengths)
@@ -112,9 +133,6 @@ class SpanTagger:
         owners, kinds = np.searchsorted(text_starts, tagged, side="right") - 1, (tags[tagged] - 1) // 2
         firsts = np.flatnonzero(run_starts(owners, kinds, tagged - np.arange(len(tagged))) | (tags[tagged] % 2 == 1))
         sizes = np.diff(firsts, append=len(tagged))
-        has_mark = np.logical_or.reduceat(np.isin(points[tagged], list(map(ord, MARKS))), firsts)
-        is_plausible = (sizes >= min_length) & (has_mark | ~np.isin(self.kinds, KINDS)[kinds[firsts]])
-        firsts, sizes = firsts[is_plausible], sizes[is_plausible]
         starts = tagged[firsts] - text_starts[owners[firsts]]
         fields = [pa.array(self.kinds).take(kinds[firsts]), starts, starts + sizes]
         spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end"])
@@ -344,6 +362,10 @@ def _training_windows(batches: Iterator[pa.RecordBatch], kinds: tuple[str, ...])
             windows = [window(start, end, whole[:, size + start : size + end]) for *_, start, end in spans + decoys]
             for kind, start, end in spans:
                 windows.append(window(start, end, spelt(_respell(kind, text[start:end], generator), kind)))
+            # Nor is a letter or a word that comes over and over, with spaces or without.
+            if generator.random() < STUTTER_SHARE and (word := PLAIN_WORD.search(text, decoys[-1][0])):
+                units = *generator.choice(list(ascii_lowercase), 3), word[0].strip(), word[0]
+                windows += [spelt(unit[:size] * size)[:, :size] for unit in units]
             yield pa.record_batch([matrix_to_lists(rows) for rows in np.stack(windows, axis=1)], ["symbols", "tags"])
 
 
@@ -361,28 +383,33 @@ def _respell(kind: str, span: str, generator: np.random.Generator) -> str:
     return span
 
 
-def merge_spans(certain: str, further: str) -> Column:
-    """The spans of the column ``certain``, and those of ``further`` that overlap none of them, by kind and start."""
-
-    def is_new(span: Column) -> Column:
-        return ~F.exists(certain, lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
-
-    def ranked(span: Column) -> Column:
-        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span.alias("span"))
+def merge_spans(certain: Sequence[Span], further: Sequence[Span]) -> list[Span]:
+    """The ``certain`` spans, and every stretch of the ``further`` ones that they leave free, by kind and start."""
+    gap_starts, gap_ends = [0], []
+    for _, start, end in sorted(certain, key=lambda span: span[1]):
+        if start > gap_starts[-1]:
+            gap_ends.append(start)
+            gap_starts.append(end)
+        gap_starts[-1] = max(gap_starts[-1], end)
+    gap_ends.append(sys.maxsize)
 
-    return F.sort_array(F.transform(F.concat(certain, F.filter(further, is_new)), ranked))["span"]
+    merged = list(certain)
+    for kind, start, end in further:
+        gaps = range(bisect_right(gap_ends, start), bisect_left(gap_starts, end))
+        merged += [(kind, max(start, gap_starts[gap]), min(end, gap_ends[gap])) for gap in gaps]
+    return sorted(merged, key=lambda span: ((*KINDS, span[0]).index(span[0]), *span))
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str, bound: SampleBound = TRAINING_TEXTS) -> DataFrame:
     """Every document with its count of each kind of pattern match, their digest, and all its spans.
 
-    The tagger learns from the pattern matches in a sample that is half texts with digits and half texts without.
+    The tagger learns from the pattern matches in a sample within ``bound``, of which half the texts have digits.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.col("text")
     has_digits = reduce(operator.or_, [text.contains(sign) for sign in "0123456789@"])
     by_digits = documents.select("text", has_digits.alias("has_digits"))
-    sample = labelled_sample(by_digits, None, "has_digits", SampleBound(10_000, 12_000_000))
+    sample = labelled_sample(by_digits, None, "has_digits", bound)
     tagger = train_span_tagger(sample.withColumn("spans", pattern_spans(text)))
 
     def listed(spans: Column) -> Column:
@@ -393,11 +420,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         spread(documents)
-        .select("doc_id", pattern_spans(text).alias("matched"), tagger.spans(text).alias("tagged"))
+        .select("doc_id", tagger.with_patterns(text).alias("found"))
+        .select("doc_id", "found.*")
         .select(
             "doc_id",
             *map(count_of, KINDS),
             F.sha2(listed(F.col("matched")), 256).alias("base_sha256"),
-            listed(merge_spans("matched", "tagged")).alias("spans"),
+            listed(F.col("spans")).alias("spans"),
         )
     )

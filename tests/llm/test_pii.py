@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -87,12 +87,31 @@ def test_tagger_finds_spellings_that_the_patterns_miss(spark, tagger):
 def test_odd_rows_without_digits_have_no_spans_and_no_labels_give_no_tagger(odd_documents, no_documents, tagger):
     text = F.col("text")
     untrained = train_span_tagger(no_documents.withColumn("spans", pattern_spans(text)))
-    both = odd_documents.withColumns({"matched": pattern_spans(text), "tagged": tagger.spans(text)})
-    found = both.select(text, merge_spans("matched", "tagged"), untrained.spans(text))
+    found = odd_documents.select(text, tagger.with_patterns(text)["spans"], untrained.spans(text))
     for content, spans, untrained_spans in found.collect():
         assert untrained_spans == [] and (spans == [] or any(map(str.isdigit, content)))
 
 
+STRETCHES = st.lists(st.tuples(st.sampled_from(pii.KINDS), st.integers(0, 30), st.integers(1, 12)), max_size=6)
+
+
+@settings(deadline=None, database=None)
+@given(STRETCHES, STRETCHES)
+def test_merging_keeps_every_certain_span_and_every_free_stretch_of_the_others(certain, further):
+    certain, further = ([(kind, start, start + size) for kind, start, size in spans] for spans in (certain, further))
+    covered, expected = {place for _, start, end in certain for place in range(start, end)}, list(certain)
+    for kind, start, end in further:
+        runs = [list(run) for is_covered, run in groupby(range(start, end), covered.__contains__) if not is_covered]
+        expected += [(kind, run[0], run[-1] + 1) for run in runs]
+    assert merge_spans(certain, further) == sorted(expected, key=lambda span: (pii.KINDS.index(span[0]), span))
+
+
+def test_a_log_of_200_000_addresses_keeps_them_all(spark, tagger):
+    log = spark.range(1).select(F.repeat(F.lit("bako 10.20.130.44 "), 200_000).alias("text"))
+    found = log.select(tagger.with_patterns(F.col("text")).alias("found")).select("found.*")
+    assert found.select(F.size("matched"), F.size("spans") >= 200_000).first() == (200_000, True)
+
+
 def small_network(generator):
     shapes = {"symbols": (2, pii.SYMBOLS), "families": (2, 4), "recurrent": (2, 8, 5), "output": (2, 3, 2)}
     shapes |= {"output_bias": (3, 1), "transitions": (3, 3)}
