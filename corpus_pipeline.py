@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training stream: filter, deduplicate twice, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds ``documents.parquet`` and
-``labels.parquet``. All but the last return rows of ``docs`` with the columns that they came with.
+``labels.parquet``. All but the last return rows of ``docs`` with the columns that they came with, whatever their names.
+In every stage a null text is an empty one, a text of any length is read whole, and a table without rows stays so.
 """
 
 from pyspark.errors import AnalysisException
@@ -14,9 +15,15 @@ from epiloom.llm.pieces import PieceTokenizer
 from epiloom.llm.quality import learn_decision_list, text_statistics
 from epiloom.runtime import new_work_folder, spread
 
+# How Spark names the files that it writes. Both numbers outgrow their padding, so the names do not sort as text.
+PART_NAME = r"\Apart-([0-9]+)-.*[-.]c([0-9]+)\."
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rule or the rules learnt from the quality labels reject, null and empty texts included."""
+    """Drop what the base rule or the rules learnt from the quality labels reject, null and empty texts included.
+
+    Repeats of a row all stay or all go.
+    """
     rules = learn_decision_list(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return spread(docs).where(rules.rejection(text_statistics(F.col("text"))).isNull())
 
@@ -39,14 +46,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every row, repeats included, checked by decoding them. A null or empty text has none.
 
-    Spark reads files in any order. Sorting by ``stream_order``, a row's file name and its place in that file,
-    restores the order in which the mix was written; it is null for rows that come from no file.
+    Spark reads files in any order. Sorting by ``stream_order`` restores the order in which the mix was written: it
+    has the numbers of a row's partition and file, from the file's name, and its place in that file. Rows that come
+    from no file keep the order in which they are.
     """
     try:
         origin = docs.metadataColumn("_metadata")
     except AnalysisException:
-        origin = F.lit(None).cast("struct<file_name: string, row_index: long>")
-    order = F.struct(origin["file_name"].alias("file"), origin["row_index"].alias("row")).alias("stream_order")
+        place = F.spark_partition_id(), F.lit(0), F.monotonically_increasing_id()
+    else:
+        numbers = [F.regexp_extract(origin["file_name"], PART_NAME, group).try_cast("long") for group in (1, 2)]
+        place = *numbers, origin["row_index"]
+    order = F.struct(*place).cast("struct<part: long, file: long, row: long>").alias("stream_order")
     rows = spread(docs.select("doc_id", "lang", "source", order, "text"))
     return PieceTokenizer().encode_documents(rows, keep=rows.columns[:-1])
 

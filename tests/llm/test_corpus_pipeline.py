@@ -2,9 +2,10 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, encode_pieces, run
 from tests.llm import plain
 from tests.llm.conftest import DOCUMENTS, prose
 from tests.support import table_of
@@ -41,3 +42,20 @@ def test_stages_with_steps_of_their_own_take_odd_rows_and_none(spark, corpus_dir
     result = stage(spark, odd_documents, corpus_dir).toArrow()
     assert result.num_rows and (result.column_names == odd_documents.columns or "token_ids" in result.column_names)
     assert stage(spark, no_documents, corpus_dir).collect() == []
+
+
+def test_stream_order_holds_beyond_the_padding_of_file_names_and_without_files(spark, corpus_dir, tmp_path):
+    def ids_in_order(docs):
+        return [row.doc_id for row in sorted(encode_pieces(spark, docs, corpus_dir).collect(), key=lambda row: row[3])]
+
+    rows = table_of(spark, DOCUMENTS, [(number, "text", "en", "web") for number in range(8)])
+    for place, (part, file) in enumerate([(10_001, 0), (99_999, 999), (99_999, 1000), (100_000, 0)]):
+        pq.write_table(rows.toArrow().slice(2 * place, 2), tmp_path / f"part-{part}-c7-ab-c{file:03d}.snappy.parquet")
+    assert ids_in_order(spark.read.parquet(str(tmp_path))) == list(range(8))
+    assert ids_in_order(rows.orderBy(rows.doc_id.desc())) == list(range(8))[::-1]
+
+
+def test_a_corpus_without_documents_gives_an_empty_stream(spark, no_documents, no_labels, tmp_path):
+    no_documents.write.parquet(f"{tmp_path}/documents.parquet")
+    no_labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert run(spark, str(tmp_path)).collect() == []
