@@ -3,6 +3,7 @@
 A span is a struct of ``kind``, ``start`` and ``end``, counted in code points from 0, the end not included.
 """
 
+import itertools
 import operator
 import re
 import sys
@@ -46,10 +47,11 @@ FORBIDDEN = -1e4
 # A rare sign, or punctuation as dense as that of an address.
 ODDITY = re.compile(r"[^\w\s.,]|(?:[.,]\s?\w{1,3}){3}")
 PLAIN_WORD = re.compile(r"(?<= )[^\W\d]++ ")
-STUTTER_SHARE = 0.1
+ODD_WORD_SHARE = 0.1
 
 TRAINING_TEXTS = SampleBound(10_000, 12_000_000)
 TRAINING_WINDOW = 72
+LONG_RUNS_EVERY = 16
 WINDOW_CORE = 384
 WINDOW_MARGIN = 32
 WINDOWS_AT_ONCE = 560
@@ -327,9 +329,17 @@ def train_span_tagger(
     initial["recurrent"][:, 2 * width : 3 * width, -1] = 0.75
     initial = {name: values.astype(np.float32) for name, values in initial.items()}
 
+    # Over a run of one letter the cells go on filling up, so such runs are shown at the length that is decoded.
+    runs = np.tile(np.frombuffer(ascii_lowercase.encode(), np.uint8), (WINDOW_CORE + 2 * WINDOW_MARGIN, 1))
+    step_numbers = itertools.count()
+
     def gradient(weights: Weights) -> Weights:
         rows = generator.integers(len(symbols), size=48)
-        return _tagger_gradient(weights, symbols[rows].T, tags[rows].T)
+        slopes = _tagger_gradient(weights, symbols[rows].T, tags[rows].T)
+        if next(step_numbers) % LONG_RUNS_EVERY == 0:
+            of_runs = _tagger_gradient(weights, runs, np.full(runs.shape, OUTSIDE))
+            slopes = {name: slope + of_runs[name] for name, slope in slopes.items()}
+        return slopes
 
     return SpanTagger(tuple(kinds), minimise(initial, gradient, steps, rate=0.025))
 
@@ -362,10 +372,11 @@ def _training_windows(batches: Iterator[pa.RecordBatch], kinds: tuple[str, ...])
             windows = [window(start, end, whole[:, size + start : size + end]) for *_, start, end in spans + decoys]
             for kind, start, end in spans:
                 windows.append(window(start, end, spelt(_respell(kind, text[start:end], generator), kind)))
-            # Nor is a letter or a word that comes over and over, with spaces or without.
-            if generator.random() < STUTTER_SHARE and (word := PLAIN_WORD.search(text, decoys[-1][0])):
-                units = *generator.choice(list(ascii_lowercase), 3), word[0].strip(), word[0]
-                windows += [spelt(unit[:size] * size)[:, :size] for unit in units]
+            # Nor is a word that comes over and over, nor a word with letters that the prose seldom has.
+            if generator.random() < ODD_WORD_SHARE and (word := PLAIN_WORD.search(text, decoys[-1][0])):
+                windows += [spelt(unit[:size] * size)[:, :size] for unit in (word[0].strip(), word[0])]
+                for ending in generator.choice(list(ascii_lowercase), (5, 4)):
+                    windows.append(window(*word.span(), spelt(f"{word[0].strip()}{''.join(ending)} ")))
             yield pa.record_batch([matrix_to_lists(rows) for rows in np.stack(windows, axis=1)], ["symbols", "tags"])
 
 
