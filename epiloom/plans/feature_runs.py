@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.domain import CASE_COLUMNS, CLIMATE_COLUMNS, DISEASES, PANEL_KEY, WEEK, require_one_of
 from epiloom.functions.numeric import add_up
+from epiloom.functions.series import position
 from epiloom.functions.weeks import in_period, parse_week
 from epiloom.models.design import add_features
 from epiloom.operators.features import add_panel_features, drop_warm_up
@@ -64,7 +65,7 @@ def add_chosen_features(
     if any(name.startswith("moran_") for name in wanted) and districts is not None:
         hotspots = hotspot_statistics(panel, districts, rule=settings.contiguity)
         rows = rows.join(hotspots.drop("dengue_cases_spatial_lag"), PANEL_KEY)
-    if wanted & {"risk_index", *[f"{component}_score" for component in settings.index_weights]}:
+    if wanted & _index_columns(settings):
         rows = add_risk_index(add_panel_features(rows, settings.features), settings.index_weights)
     return add_features(rows, features, settings.features)
 
@@ -127,17 +128,68 @@ def history_until(panel: DataFrame, week: str) -> DataFrame:
     return panel.where(F.col(WEEK) <= parse_week(week))
 
 
+@dataclass(frozen=True)
+class FeatureWeek:
+    """One week's stored ``rows``, with everything that only their history can tell.
+
+    The feature table's ``columns``, the feature matrix and the models' inputs are all taken from these rows, so the
+    history is windowed once for all three, and neighbours are looked at for this week alone.
+    """
+
+    rows: DataFrame
+    columns: Sequence[str]
+    model_features: Sequence[str]
+    settings: Settings
+
+    @classmethod
+    def build(
+        cls, panel: DataFrame, week: str, settings: Settings = DEFAULT_SETTINGS, model_features: Sequence[str] = ()
+    ) -> "FeatureWeek":
+        """Work out a ``YYYY-Www`` week from what was known by then; later weeks never influence it.
+
+        Anomalies and the index's scale depend on all of that history, so it is read in full. One pass keeps the raw
+        scores of every week, for the scale, and of this week all feature families and the ``model_features``.
+        """
+        features = add_panel_features(history_until(panel, week), settings.features)
+        rows = add_raw_scores(features).withColumn("_position", position())
+        if over_time := [name for name in model_features if not _looks_at_other_districts(name, settings)]:
+            rows = add_features(rows, over_time, settings.features)
+        wide = rows.drop(*RAW_SCORES).columns
+        this_week = F.when(F.col(WEEK) == parse_week(week), F.struct(*wide))
+        scored = materialise(rows.withColumn("this_week", this_week).drop(*wide))
+        limits = scaling_limits(scored)
+        indexed = scale_raw_scores(scored.where(F.isnotnull("this_week")), limits, settings.index_weights)
+        index = indexed.drop("this_week", *RAW_SCORES).columns
+        renewed = [F.col("this_week")[name].alias(name) for name in wide if name not in index]
+        columns = list(dict.fromkeys([*features.columns, *index]))
+        return cls(indexed.select(*renewed, *index), columns, model_features, settings)
+
+    def features(self) -> DataFrame:
+        """Every row of the week with the four feature families and the risk index."""
+        return self.rows.select(*self.columns)
+
+    def matrix(self, districts: DataFrame) -> DataFrame:
+        """The week's part of ``build_feature_matrix``."""
+        warm = self.rows.where(F.col("_position") > min(self.settings.features.lags_weeks, default=0))
+        hotspots = hotspot_statistics(self.rows, districts, rule=self.settings.contiguity)
+        return warm.select(*self.columns).join(hotspots, PANEL_KEY, "left")
+
+    def model_inputs(self, districts: DataFrame | None) -> DataFrame:
+        """The week's part of ``add_chosen_features``: its keys and the ``model_features``."""
+        rows = add_chosen_features(self.rows, self.model_features, districts, self.settings)
+        return rows.select(*PANEL_KEY, *self.model_features)
+
+
+def _looks_at_other_districts(feature: str, settings: Settings) -> bool:
+    return feature.startswith("moran_") or feature.endswith("_spatial_lag") or feature in _index_columns(settings)
+
+
+def _index_columns(settings: Settings) -> set[str]:
+    return {"risk_index", *[f"{component}_score" for component in settings.index_weights]}
+
+
 def update_feature_week(
     panel: DataFrame, features_dir: str, week: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Replace one week of the feature table, computed from what was known by then, and return the table.
-
-    Anomalies and the index's scale depend on all of that history, so it is read in full; later weeks never
-    influence a stored row. One pass keeps the raw scores of every week, for the scale, and the features of this one.
-    """
-    monday = parse_week(week)
-    features = add_panel_features(history_until(panel, week), settings.features)
-    this_week = F.when(F.col(WEEK) == monday, F.struct(*features.columns))
-    scored = materialise(add_raw_scores(features).withColumn("this_week", this_week).drop(*features.columns))
-    indexed = scale_raw_scores(scored.where(F.isnotnull("this_week")), scaling_limits(scored), settings.index_weights)
-    return replace_week(indexed.select("this_week.*", "*").drop("this_week", *RAW_SCORES), features_dir, monday)
+    """Replace one week of the feature table, computed from what was known by then, and return the table."""
+    return replace_week(FeatureWeek.build(panel, week, settings).features(), features_dir, parse_week(week))
