@@ -110,7 +110,8 @@ def _reproject_layer(spark: SparkSession, args: Namespace, settings: Settings) -
 def _rasters(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Warp new rasters and summarise them by district."""
     warped_dir, statistics_dir = f"{args.output}/warped", f"{args.output}/statistics"
-    run_raster_etl(spark, args.data, warped_dir, statistics_dir, args.first, args.last, args.domains, settings.grid)
+    chosen = args.first, args.last, args.domains
+    run_raster_etl(spark, args.data, warped_dir, statistics_dir, *chosen, settings.grid, f"{args.output}/masks")
 
 
 def _panel(spark: SparkSession, args: Namespace, settings: Settings) -> None:

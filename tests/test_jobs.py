@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiloom.cli import main
+from epiloom.functions.weeks import parse_week
 from epiloom.models.design import model_features
 from epiloom.models.tuning import Budget
 from epiloom.operators.raster.warp import Warp
-from epiloom.plans.feature_runs import build_feature_matrix
+from epiloom.plans.feature_runs import FeatureWeek, add_chosen_features, build_feature_matrix, history_until
 from epiloom.plans.ingest import land_sources, merge_case_reports, report_table
 from epiloom.plans.raster_etl import run_raster_etl, warp_inventory, warp_pending
 from epiloom.plans.training import train_scoring_pairs
@@ -153,6 +154,14 @@ def test_raster_runs_over_parts_add_up_to_one_run_and_report_their_findings(spar
     assert files_under(tmp_path) == stored
 
 
+def test_a_second_raster_run_rasterises_nothing(tmp_path, run, read):
+    run("rasters --domains landuse")
+    masks, statistics = files_under(tmp_path / "masks"), read("statistics/districts").drop("epi_week_start").toArrow()
+    run("rasters --domains landuse")
+    assert masks and files_under(tmp_path / "masks") == masks
+    assert_same_rows(read("statistics/districts").drop("epi_week_start"), statistics)
+
+
 def test_impossible_raster_statistics_are_reported_and_kept(spark, tiny_dir, tmp_path, read):
     for table in ("rasters", "districts"):
         shutil.copy(f"{tiny_dir}/{table}.parquet", tmp_path)
@@ -225,6 +234,24 @@ def test_a_query_can_be_written_from_the_command_line(rough_dir, run, read):
     assert_same_rows(read("weekly_case_counts.parquet"), run_sql(rough_dir, statement("weekly_case_counts")))
 
 
+def test_one_pass_gives_a_weeks_matrix_and_model_inputs_as_the_whole_history_does(spark, rough_dir):
+    week, districts = "2024-W05", read_table(spark, rough_dir, "districts")
+    panel, this_week = read_table(spark, rough_dir, "district_weeks"), F.col("epi_week_start") == parse_week(week)
+    # One series starts in this very week, so it is scored but is still warming up for the matrix.
+    newcomer = panel.where(this_week).agg(F.min("ubigeo")).first()[0]
+    panel = panel.where((F.col("ubigeo") != newcomer) | this_week)
+    names = [*model_features("malaria"), "precip_lag4w", "risk_index", "moran_local_i", "precip_mm_spatial_lag"]
+
+    built, history = FeatureWeek.build(panel, week, model_features=names), history_until(panel, week)
+    with recorded_plans(spark) as plans:
+        matrix, inputs = built.matrix(districts).toArrow(), built.model_inputs(districts).toArrow()
+    assert plans and not any("district_weeks" in plan for plan in plans)
+    assert matrix.num_rows < inputs.num_rows
+    assert_same_rows(matrix, build_feature_matrix(history, districts).where(this_week))
+    from_history = add_chosen_features(history, names, districts).where(this_week)
+    assert_same_rows(inputs, from_history.select(inputs.column_names))
+
+
 def test_weekly_refresh_ignores_later_weeks_and_can_be_repeated(spark, rough_dir, tmp_path, run, read):
     panel = read_table(spark, rough_dir, "district_weeks")
     published = read_table(spark, rough_dir, "risk_scores")
