@@ -106,3 +106,30 @@ def test_an_empty_layer_stays_a_collection_and_no_geometry_is_lost_in_silence(sp
     (tmp_path / "flat").write_text('{"features": [{"geometry": {"type": "Polygon", "coordinates": [1, 2]}}]}')
     with pytest.raises(Exception, match="Cannot read the geometry"):
         reproject_layer(spark, f"{tmp_path}/flat", f"{tmp_path}/other")
+
+
+def test_a_geometry_collection_keeps_its_members_in_order(spark, tmp_path):
+    def projected(coordinates):
+        if not coordinates or isinstance(coordinates[0], list):
+            return list(map(projected, coordinates))
+        return pytest.approx(list(convert(np, *coordinates[:2], 4326, 32718)), abs=1e-3)
+
+    def layer(place):
+        shapes = [{"type": kind, "coordinates": place(shape)} for kind, shape in GEOMETRIES.items()]
+        empty = {"type": "LineString", "coordinates": []}
+        collections = [shapes, [shapes[-1], empty, *shapes[::-1], empty], []]
+        geometries = [{"type": "GeometryCollection", "geometries": members} for members in collections] + shapes[:1]
+        return [{"type": "Feature", "id": n, "properties": {}, "geometry": each} for n, each in enumerate(geometries)]
+
+    (tmp_path / "layer").write_text(json.dumps({"type": "FeatureCollection", "features": layer(list)}))
+    reproject_layer(spark, f"{tmp_path}/layer", f"{tmp_path}/out")
+    found = [feature for file in written_collections(tmp_path / "out") for feature in file["features"]]
+    assert sorted(found, key=lambda feature: feature["id"]) == layer(projected)
+
+
+@pytest.mark.parametrize("member", [{"type": "GeometryCollection", "geometries": []}, {"type": "Point"}])
+def test_a_member_that_cannot_be_read_stops_the_job(spark, tmp_path, member):
+    geometry = {"type": "GeometryCollection", "geometries": [{"type": "Point", "coordinates": LINE[0]}, member]}
+    (tmp_path / "layer").write_text(json.dumps({"features": [{"geometry": geometry}]}))
+    with pytest.raises(Exception, match="Cannot read the geometry"):
+        reproject_layer(spark, f"{tmp_path}/layer", f"{tmp_path}/out")
