@@ -57,6 +57,8 @@ class PieceTokenizer:
     def __init__(self, model_path: str | None = None, model_type: str = "bpe"):
         if model_type not in ("bpe", "unigram"):
             raise ValueError("model_type must be bpe or unigram")
+        if not model_path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Give a model_path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
         self.model_type = model_type
         self.model = SentencePieceProcessor(model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         model, ids = self.model, list(range(self.model.get_piece_size()))
@@ -108,18 +110,22 @@ class PieceTokenizer:
     def encode_documents(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Each row's ``keep`` columns, its ``token_ids`` and ``n_tokens``, and whether decoding gives its text back.
 
-        Both directions run in one pass, and each batch of ids leaves the worker as soon as it is done.
+        Both directions run in one pass, and each batch of ids leaves the worker as soon as it is done. Repeated rows
+        stay repeated, and an empty table stays empty. A kept column that is named like a result is replaced by it.
         """
+        added = StructType.fromDDL("token_ids array<int>, n_tokens long, round_trip boolean")
+        kept = [name for name in dict.fromkeys(keep) if name.lower() not in added.names]
+        names = [*kept, *added.names]
 
         def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[rows] for batch in batches for rows in slices(batch["text"], BATCH_BYTES)):
-                ids = self._encode(part["text"])
-                is_same = pc.equal(self._decode(ids), part["text"].cast(pa.binary()))
-                columns = [*part.select(keep).columns, ids, ids.value_lengths().cast(pa.int64()), is_same]
-                yield pa.record_batch(columns, [*keep, "token_ids", "n_tokens", "round_trip"])
-
-        rows = documents.select(*keep, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-        added = StructType.fromDDL("token_ids array<int>, n_tokens long, round_trip boolean")
+            for part in (batch[rows] for batch in batches for rows in slices(batch.columns[-1], BATCH_BYTES)):
+                *others, texts = part.columns
+                ids = self._encode(texts)
+                is_same = pc.equal(self._decode(ids), texts.cast(pa.binary()))
+                yield pa.record_batch([*others, ids, ids.value_lengths().cast(pa.int64()), is_same], names)
+
+        # The text travels under the name of its result, which no kept column has.
+        rows = documents.select(*kept, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("token_ids"))
         return rows.mapInArrow(there_and_back, StructType(rows.schema.fields[:-1] + added.fields))
 
     def _decode(self, lists: pa.Array) -> pa.Array:

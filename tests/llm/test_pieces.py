@@ -67,3 +67,17 @@ def test_ids_that_spell_no_text_have_a_defined_decoding(spark, tokenizer):
     table = table_of(spark, "expected string, ids array<int>", list(cases.items()))
     for expected, text in table.select("expected", tokenizer.decode(F.col("ids"))).collect():
         assert text == expected
+
+
+def test_kept_columns_may_repeat_the_text_and_the_names_of_the_results(spark, tokenizer):
+    documents = table_of(spark, "text string, n_tokens string, token_ids string", [("a b", "x", "y"), (None, "x", "y")])
+    encoded = tokenizer.encode_documents(documents, keep=["text", *documents.columns])
+    ids = tokenizer.model.encode("a b")
+    assert encoded.columns == ["text", "token_ids", "n_tokens", "round_trip"]
+    assert list(map(tuple, encoded.collect())) == [("a b", ids, len(ids), True), (None, [], 0, True)]
+
+
+def test_a_missing_model_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        PieceTokenizer()
