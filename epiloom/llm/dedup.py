@@ -22,6 +22,8 @@ from epiloom.runtime import shared_folder, spread, task_count
 # A chunk ends where each of the last eight bytes has a zero in the hash table of its place: one place in 256.
 CUT_WINDOW = 8
 MAX_BROADCAST_BYTES = 32 << 20
+# The filter of rows that may have to go has at most this many cells of 64 bits, which is 16 MB with their numbers.
+FILTER_CELLS = 1 << 20
 
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 1 << 17
@@ -97,7 +99,8 @@ def find_exact_copies(documents: DataFrame, **chunking: int) -> DataFrame:
 
     Returns one row per input row: ``(doc_id, keep_id, group_size, kept, text_sha256, text_hash)``. The row with the
     most code points stays, then the smallest id, a null id last. Null and blank texts form one group. Of a row
-    that is repeated, one repeat is ``kept``. ``chunking`` goes to ``chunk_recipes`` and never changes the result.
+    that is repeated, one repeat is ``kept``. An empty table gives no rows, and other columns are not read.
+    ``chunking`` goes to ``chunk_recipes`` and never changes the result.
     """
     recipes = chunk_recipes(documents, **chunking).checkpoint()
     precedence = F.struct(-F.col("code_points"), F.isnull("doc_id"), "doc_id", "text_hash")
@@ -105,26 +108,48 @@ def find_exact_copies(documents: DataFrame, **chunking: int) -> DataFrame:
     is_best = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_hash") == F.col("best.text_hash"))
     return (
         salted_join(recipes, groups, ["recipe"], ["doc_id", "text_hash"])
+        .withColumns({"keep_id": F.col("best.doc_id"), "is_best": is_best})
         # Two steps restore the repeats, so that no array grows with their number.
         .withColumn("first", F.explode(F.sequence(F.lit(1), "repeats", F.lit(100_000))))
         .withColumn("repeat", F.explode(F.sequence("first", F.least("repeats", F.col("first") + 99_999))))
-        .select(
-            "doc_id",
-            F.col("best.doc_id").alias("keep_id"),
-            "group_size",
-            (is_best & (F.col("repeat") == 1)).alias("kept"),
-            "text_sha256",
-            "text_hash",
-        )
+        .withColumn("kept", F.col("is_best") & (F.col("repeat") == 1))
+        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash")
     )
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
+    return keep_rows(documents, find_exact_copies(documents))
+
+
+def keep_rows(documents: DataFrame, verdicts: DataFrame, filter_cells: int = FILTER_CELLS) -> DataFrame:
+    """One row for each id and text that is kept, given ``verdicts (doc_id, text_hash, kept)`` for all rows.
+
+    Which rows are dropped or repeated is settled on the verdicts, and each sets a bit in a filter of at most
+    ``filter_cells`` cells. A row whose bit is clear stays where it lies. Only the others are shuffled, for an exact
+    check. So a filter that fills up moves more texts, each once at most, and never changes the result.
+    """
+    shared_folder(documents.sparkSession)
+    in_doubt = (
+        verdicts.groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
+        .where(~F.col("kept") | (F.col("repeats") > 1))
+        .checkpoint()
+    )
+    cell = F.shiftrightunsigned(F.xxhash64("key"), 6) % filter_cells
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    cells = in_doubt.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+
     key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    kept = find_exact_copies(documents).where(F.col("kept")).select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(kept.checkpoint(), "key", "left_semi").select("row.*")
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    is_marked = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
+    certain = rows.join(F.broadcast(cells), is_marked, "left_anti")
+    checked = (
+        rows.join(F.broadcast(cells), is_marked, "left_semi")
+        .dropDuplicates(["key"])
+        .join(in_doubt.where(~F.col("kept")), "key", "left_anti")
+    )
+    return certain.unionByName(checked).select("row.*")
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -233,7 +258,8 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int =
     Returns one row per input row: ``(doc_id, fingerprint, component_id, is_first, text_hash)``. A group is named
     by its smallest id, which is null only if all its ids are; ``is_first`` marks that document and its repeats.
     Texts without words have the fingerprint 0 and are linked like any other. Copies are reduced to one fingerprint
-    before any comparison. ``tiling`` goes to ``link_fingerprints`` and never changes the result.
+    before any comparison. An empty table gives no rows, and other columns are not read.
+    ``tiling`` goes to ``link_fingerprints`` and never changes the result.
     """
     shared_folder(documents.sparkSession)
     marked = documents.select(
@@ -262,11 +288,8 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each group of ``find_near_copies``, that of the smallest id, with all its columns."""
-    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     groups = find_near_copies(documents, shingle_words, radius)
-    kept = groups.where(F.col("is_first")).select(F.struct("doc_id", "text_hash").alias("key")).distinct()
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(kept.checkpoint(), "key", "left_semi").select("row.*")
+    return keep_rows(documents, groups.withColumnRenamed("is_first", "kept"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def plan_mix(
     is read more than ``max_epochs`` times; what it cannot give is shared among the others by weight. A source is
     read in a seeded random order, and a whole document is taken if its middle word falls within the target, so a
     source misses its target by half a document at most. Null is a source like any other. Documents without words
-    and sources without a schedule are not taken.
+    and sources without a schedule are not taken. An empty table gives no rows, and other columns are not read.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
@@ -144,7 +144,8 @@ def _words_per_weight(sources: DataFrame, share: float, max_epochs: int) -> floa
 def mix_documents(documents: DataFrame, schedules: DataFrame, **options: float) -> DataFrame:
     """The training stream: a row for every copy that ``plan_mix`` takes, range-sorted by position.
 
-    The rows keep their columns, and the partitions follow each other in training order.
+    The rows keep their columns, and the partitions follow each other in training order. Equal positions are
+    ordered by id, source and the text's hash.
     """
     text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
     taken = (

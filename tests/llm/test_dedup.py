@@ -1,10 +1,13 @@
 """Exact and near copies, against SQL and brute force."""
 
+import hashlib
 import random
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epiloom.llm.dedup import (
     EXACT_DUPLICATES_SQL,
@@ -14,6 +17,7 @@ from epiloom.llm.dedup import (
     exact_duplicates,
     find_exact_copies,
     find_near_copies,
+    keep_rows,
     link_fingerprints,
     near_duplicates,
 )
@@ -93,3 +97,33 @@ def test_odd_rows_have_defined_fingerprints_and_one_row_of_each_group_stays(odd_
 @pytest.mark.parametrize("operator", [drop_exact_copies, drop_near_copies])
 def test_no_documents_give_no_rows(no_documents, operator):
     assert operator(no_documents).count() == 0
+
+
+def test_exact_copies_match_a_dictionary_of_texts(odd_documents, odd_rows):
+    groups, expected, survivors = defaultdict(list), Counter(), Counter()
+    for doc_id, text, *_ in odd_rows:
+        groups["".join(plain.words_of(text))].append((doc_id, text))
+    for bare, rows in groups.items():
+        rows.sort(key=lambda row: (-len(row[1] or ""), row[0] is None, row[0]))
+        digest = hashlib.sha256(bare.encode()).hexdigest()
+        expected.update((doc_id, rows[0][0], len(rows), place == 0, digest) for place, (doc_id, _) in enumerate(rows))
+        survivors[rows[0]] += 1
+    assert Counter(map(tuple, find_exact_copies(odd_documents).drop("text_hash").collect())) == expected
+    assert Counter(map(tuple, drop_exact_copies(odd_documents).select("doc_id", "text").collect())) == survivors
+
+
+@pytest.mark.parametrize("filter_cells", [1, 4, 1 << 20])
+def test_the_same_rows_stay_however_full_the_filter_is(spark, filter_cells):
+    rows = [(number or None, prose(number, 5), "key", "cell", "bits") for number in range(300)]
+    schema = "doc_id long, text string, key string, cell string, bits string"
+    documents = table_of(spark, schema, rows + rows[:20] * 3)
+    is_kept = F.coalesce(F.col("doc_id") % 3 != 1, F.lit(True))
+    verdicts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), is_kept.alias("kept"))
+    assert_same_rows(keep_rows(documents, verdicts, filter_cells), documents.where(is_kept).distinct())
+
+
+def test_rows_that_are_not_in_doubt_stay_in_their_partitions(spark):
+    documents = spark.range(400, numPartitions=4).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
+    verdicts = documents.withColumns({"text_hash": F.xxhash64("text"), "kept": F.col("doc_id") % 9 > 0})
+    placed = keep_rows(documents, verdicts).checkpoint().select("doc_id", F.spark_partition_id())
+    assert list(map(tuple, placed.collect())) == [(number, number // 100) for number in range(400) if number % 9]
