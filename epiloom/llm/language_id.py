@@ -1,16 +1,18 @@
 """Language identification by sparse multinomial logistic regression on TF-IDF character n-grams."""
 
+import codecs
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.llm.text import classify_characters, code_points, map_texts, run_starts, slices
+from epiloom.llm.text import classify_characters, code_points, is_one_long_text, map_texts, run_starts, slices
 from epiloom.llm.training import SampleBound, labelled_sample
 from epiloom.primitives.arrays import split_into_lists
 from epiloom.runtime import spread
@@ -52,7 +54,8 @@ class LanguageIdentifier:
         """A struct of the likeliest ``lang`` of the whole text and its calibrated probability ``score``.
 
         A text that is null or has no letter is ``und`` with the score 0, as is any text if nothing was learnt.
-        Ties go to the language that sorts first.
+        Ties go to the language that sorts first, and equal texts get equal results. A long text is counted in blocks,
+        so it takes only a few times its own size in memory.
         """
         return map_texts(text, self._identify, "lang string, score double", SLICE_BYTES)
 
@@ -77,25 +80,49 @@ def _fold(character: str) -> int:
     return ord(character.lower()[0] if unicodedata.category(character)[0] in "LM" else " ")
 
 
-def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngram_counts(texts: pa.Array, block_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text number, hashed feature and count of the n-grams of each text, which gets a space at both ends."""
+    if is_one_long_text(texts, block_bytes):
+        counts = _count_in_blocks(texts[0].as_buffer(), block_bytes)
+        features = np.flatnonzero(counts)
+        return np.zeros_like(features), features, counts[features]
+
     points, lengths = code_points(texts)
     ends = np.cumsum(lengths)
     edges = np.concatenate([ends - lengths, ends])
     letters = np.insert(classify_characters(points, _fold, np.uint32), edges, ord(" "))
     owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, lengths + 2)
 
-    keys, hashes = [], np.zeros(len(letters) + 1, np.uint32)
-    for back in range(LONGEST_NGRAM):
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ letters[back:]) * np.uint32(0x9E3779B1)
-        within_text = owners[: len(hashes)] == owners[back:]
-        keys.append((owners[back:] | hashes >> (32 - FEATURE_BITS))[within_text])
+    keys = []
+    for back, features in enumerate(_hashed_ngrams(letters)):
+        within_text = owners[: len(features)] == owners[back:]
+        keys.append((owners[back:] | features)[within_text])
     keys = np.sort(np.concatenate(keys))
     firsts = np.flatnonzero(run_starts(keys))
     distinct = keys[firsts].astype(np.int64)
     return distinct >> FEATURE_BITS, distinct & (FEATURES - 1), np.diff(firsts, append=len(keys))
 
 
+def _count_in_blocks(text: pa.Buffer, block_bytes: int) -> np.ndarray:
+    """The count of every feature in one text. An n-gram belongs to the block in which it ends."""
+    pieces = (text[start : start + block_bytes].to_pybytes() for start in range(0, text.size, block_bytes))
+    counts, before = np.zeros(FEATURES, np.int64), np.empty(0, np.uint32)
+    for block in chain(" ", codecs.iterdecode(pieces, "utf-8"), " "):
+        letters = np.append(before, classify_characters(code_points(pa.array([block]))[0], _fold, np.uint32))
+        for back, features in enumerate(_hashed_ngrams(letters)):
+            np.add.at(counts, features[max(len(before) - back, 0) :], 1)
+        before = letters[1 - LONGEST_NGRAM :]
+    return counts
+
+
+def _hashed_ngrams(letters: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length from one, the feature of the n-gram that starts at every place."""
+    hashes = np.zeros(len(letters) + 1, np.uint32)
+    for back in range(LONGEST_NGRAM):
+        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ letters[back:]) * np.uint32(0x9E3779B1)
+        yield hashes >> (32 - FEATURE_BITS)
+
+
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like ``_ngram_counts``, with damped counts times ``idf``, scaled to unit length for each text."""
     owners, features, counts = _ngram_counts(texts)

@@ -27,6 +27,11 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def is_one_long_text(texts: pa.Array, slice_bytes: int) -> bool:
+    """Whether a run of ``slices`` is a text beyond their size, which a kernel should take in blocks."""
+    return len(texts) == 1 and texts[0].as_buffer().size > slice_bytes
+
+
 def map_texts(
     text: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
