@@ -1,6 +1,7 @@
 """Text quality: a learned decision list over text statistics, and an attention classifier over passages."""
 
 import operator
+import re
 import unicodedata
 from dataclasses import dataclass
 from functools import reduce
@@ -13,7 +14,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.llm.text import WHITESPACE, classify_characters, code_points, map_texts, ranges, run_starts, split_words
+from epiloom.llm.text import (
+    SLICE_BYTES,
+    WHITESPACE,
+    classify_characters,
+    code_points,
+    is_one_long_text,
+    map_texts,
+    ranges,
+    run_starts,
+    slices,
+    split_words,
+)
 from epiloom.llm.training import SampleBound, Weights, labelled_sample, minimise, sigmoid
 from epiloom.primitives.arrays import columns_to_matrix, split_into_lists
 from epiloom.runtime import spread
@@ -37,6 +49,7 @@ COUNTS = (
     "n_digits",
 )
 
+WORD = re.compile(f"[^{WHITESPACE}]+".encode())
 PASSAGE_WORDS = 64
 WORD_LENGTHS = 12
 WORD_BUCKETS = 64
@@ -160,7 +173,8 @@ def learn_decision_list(
     """Learn rules that reject the documents with ``labels.quality`` 0, by sequential covering (Cohen 1995).
 
     A rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third. Learning
-    stops at the first rule that would do little more good than harm. Without bad examples the list is empty.
+    stops at the first rule that would do little more good than harm, or after ``max_rules``. Without bad examples
+    the list is empty, and copies of a text count once.
     ``bound`` limits the labelled texts whose statistics are collected.
     """
     columns = text_measures(text_statistics(F.col("text")))
@@ -226,7 +240,8 @@ class PassageAttention:
         """A struct of ``score``, the chance that the text is good, and the ``attention`` given to each passage.
 
         Passages are equal parts of at most 64 words that cover the whole text. A null or blank text is one empty
-        passage and is scored like any other.
+        passage and is scored like any other, and equal texts get equal scores. A long text is read some passages at a
+        time, so it takes only a few times its own size in memory, unless single words run to megabytes.
         """
         return map_texts(text, self._assess, "score double, attention array<float>")
 
@@ -237,11 +252,26 @@ class PassageAttention:
         return pa.StructArray.from_arrays([layers.scores, attention], ["score", "attention"])
 
 
-def _passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row for each passage of the texts, and each text's number of passages.
+def _passage_features(texts: pa.Array, block_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each passage of the texts, and each text's number of passages."""
+    if not is_one_long_text(texts, block_bytes):
+        return _describe_passages(texts)
+    passages = _cut_into_passages(texts[0].as_buffer())
+    blocks = [_describe_passages(passages[rows])[0] for rows in slices(passages, block_bytes)]
+    return np.vstack(blocks), np.array([len(passages)])
 
-    A row holds the shares of pairs of character classes, of word lengths, of hashed words and of repeated words.
-    """
+
+def _cut_into_passages(text: pa.Buffer) -> pa.Array:
+    """The passages of one text, each with the white space after it, without a copy of their bytes."""
+    word_starts = np.fromiter((word.start() for word in WORD.finditer(text)), np.int32)
+    count = max(1, -(-len(word_starts) // PASSAGE_WORDS))
+    first_words = -(-np.arange(1, count) * len(word_starts) // count)
+    offsets = np.concatenate([[0], word_starts[first_words], [text.size]]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), count, [None, pa.py_buffer(offsets), text])
+
+
+def _describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row holds the shares of pairs of character classes, of word lengths, of hashed words and of repeated words."""
     words, text_of_word = split_words(texts)
     word_counts = np.bincount(text_of_word, minlength=len(texts))
     bag_sizes = np.maximum(1, -(-word_counts // PASSAGE_WORDS))
