@@ -173,7 +173,7 @@ class ToxicityClassifier:
     def _assess(self, texts: pa.Array) -> pa.Array:
         sentences = _sentences(texts, self.lexicon)
         margins, counts = self._margins(sentences.flatten()), sentences.value_lengths().to_numpy()
-        scores = sigmoid(_evidence(margins, counts) @ self.pooling)
+        scores = sigmoid(pooled_evidence(margins, counts) @ self.pooling)
         lists = split_into_lists(pa.array(margins.astype(np.float32)), counts)
         return pa.StructArray.from_arrays([scores, lists], ["score", "margins"])
 
@@ -191,7 +191,7 @@ class ToxicityClassifier:
         return self.bias + np.bincount(owners, effects[words.indices.to_numpy()], len(sentences))
 
 
-def _symbol(character: str) -> int:
+def symbol_of(character: str) -> int:
     if character.isalpha():
         letter = unicodedata.normalize("NFKC", character).lower()[0]
         return FIRST_LETTER + (ord(letter) - ord("a") if "a" <= letter <= "z" else 26 + ord(letter) % 34)
@@ -210,7 +210,7 @@ def _sentences(texts: pa.Array, lexicon: Lexicon | None = None) -> pa.Array:
     also undoes ``wo rd`` and ``woxrd`` for its insults.
     """
     points, lengths = code_points(texts)
-    symbols, text_ends = classify_characters(points, _symbol), np.cumsum(lengths)
+    symbols, text_ends = classify_characters(points, symbol_of), np.cumsum(lengths)
     symbols, text_ends = np.insert(symbols, text_ends, LINE_END), text_ends + np.arange(len(texts))
 
     # A fragment is a run of letters. The signs before it decide whether it starts a word or a sentence.
@@ -248,7 +248,7 @@ def _sentences(texts: pa.Array, lexicon: Lexicon | None = None) -> pa.Array:
     return split_into_lists(sentences, np.bincount(owners[firsts], minlength=len(texts)))
 
 
-def _evidence(margins: np.ndarray, sentence_counts: np.ndarray) -> np.ndarray:
+def pooled_evidence(margins: np.ndarray, sentence_counts: np.ndarray) -> np.ndarray:
     """For each text: the toxicity of its worst passage, that of its average sentence, and a constant.
 
     The first finds one toxic passage in a long text, without adding up the faint likenesses of all its other words.
@@ -293,7 +293,7 @@ def train_toxicity_classifier(
     if len(set(is_toxic[fitted])) < 2:
         return ToxicityClassifier(kernel, pa.array([], pa.binary()), np.empty(0), -1.0, prior)
 
-    landmarks = _choose_landmarks(texts, is_toxic, landmark_count, kernel)
+    landmarks = choose_landmarks(texts, is_toxic, landmark_count, kernel)
     spectrum, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
     whitening = (axes[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])).astype(np.float32)
     features = _nystrom_features(texts.take(fitted).flatten(), landmarks, whitening, kernel)
@@ -301,15 +301,15 @@ def train_toxicity_classifier(
     suspect = np.repeat(is_toxic[fitted], counts[fitted])
     positive, solution = suspect, np.zeros(features.shape[1], np.float32)
     for _ in range(3):
-        solution = _fit_machine(features, np.where(suspect, 1, -1), positive | ~suspect, cost, solution)
+        solution = fit_machine(features, np.where(suspect, 1, -1), positive | ~suspect, cost, solution)
         margins = features @ solution
         worst = np.maximum.reduceat(margins, np.cumsum(counts[fitted]) - counts[fitted])
         positive = suspect & ((margins > 0) | (margins == np.repeat(worst, counts[fitted])))
 
     coefficients = (whitening @ solution[:-1]).astype(float)
     machine = ToxicityClassifier(kernel, landmarks, coefficients, float(solution[-1]), prior)
-    evidence = _evidence(machine._margins(texts.flatten()), counts)
-    pooling = _fit_pooling(evidence, is_toxic, importance / importance.mean())
+    evidence = pooled_evidence(machine._margins(texts.flatten()), counts)
+    pooling = fit_pooling(evidence, is_toxic, importance / importance.mean())
 
     suspects = texts.filter(is_toxic).flatten().flatten().unique()
     is_insult = machine._margins(split_into_lists(suspects, np.ones(len(suspects), int))) > 0
@@ -317,7 +317,7 @@ def train_toxicity_classifier(
     return replace(machine, pooling=pooling, lexicon=Lexicon(suspects.filter(is_insult), clean_words, clean_counts))
 
 
-def _choose_landmarks(texts: pa.Array, is_toxic: np.ndarray, count: int, kernel: SubsequenceKernel) -> pa.Array:
+def choose_landmarks(texts: pa.Array, is_toxic: np.ndarray, count: int, kernel: SubsequenceKernel) -> pa.Array:
     """Three parts words that are typical of toxic texts, and one part clean words that most resemble those.
 
     Each choice lowers the weight of the texts that have the word, so that the choices spread over all toxic texts.
@@ -362,7 +362,7 @@ def _nystrom_features(
     return features
 
 
-def _fit_machine(
+def fit_machine(
     features: np.ndarray, signs: np.ndarray, labelled: np.ndarray, cost: float, solution: np.ndarray
 ) -> np.ndarray:
     """Minimise half the squared norm plus ``cost`` times the squared hinge loss, by Newton steps (Chapelle 2007)."""
@@ -388,7 +388,7 @@ def _fit_machine(
     return solution
 
 
-def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
+def fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """Logistic regression of the texts' labels on their evidence, by damped Newton steps.
 
     The ridge is heavier on the average sentence, so that the worst passage decides wherever the labels allow it.
