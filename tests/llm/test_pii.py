@@ -141,3 +141,27 @@ def test_gradient_and_decoding_match_a_sum_over_all_paths():
         step = generator.normal(0, 1e-6, values.shape)
         measured = (loss(weights | {name: values + step}) - loss(weights | {name: values - step})) / 2
         assert (gradient[name] * step).sum() == pytest.approx(measured, rel=1e-5)
+
+
+def test_emissions_equal_two_lstms_that_go_character_by_character():
+    generator, width, embedded, tags = np.random.default_rng(4), 3, 2, 5
+    shapes = {"symbols": (embedded, pii.SYMBOLS), "families": (embedded, 4), "output_bias": (tags, 1)}
+    shapes |= {"recurrent": (2, 4 * width, width + embedded + 1), "output": (2, tags, width)}
+    weights = {name: generator.normal(size=shape) for name, shape in shapes.items()}
+
+    def read(text, direction):
+        output, cell = np.zeros(width), np.zeros(width)
+        for character in text:
+            family = 1 if character.isalpha() else 2 if character.isdigit() else 3 if character.isspace() else 0
+            embedding = weights["symbols"][:, pii._symbol(character)] + weights["families"][:, family]
+            news, *gates = np.split(weights["recurrent"][direction] @ [*output, *embedding, 1], 4)
+            admit, keep, show = (1 / (1 + np.exp(-2 * gate)) for gate in gates)
+            cell = keep * cell + admit * np.tanh(news)
+            output = show * np.tanh(cell)
+            yield weights["output"][direction] @ output
+
+    texts = ["a@b.c 12", "ñ€\n 9-x("]
+    emissions = pii._read(weights, np.array([[pii._symbol(character) for character in text] for text in texts]).T)
+    for number, text in enumerate(texts):
+        expected = np.add([*read(text, 0)], [*read(text[::-1], 1)][::-1]) + weights["output_bias"].T
+        np.testing.assert_allclose(emissions[:, :, number], expected, atol=1e-12)
