@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.llm.text import WHITESPACE, map_texts, ranges, split_words
+from epiloom.llm.text import SLICE_BYTES, WHITESPACE, is_one_long_text, map_texts, ranges, split_words, text_blocks
 from epiloom.primitives.arrays import split_into_lists
 from epiloom.primitives.components import connected_components, lowest_connected
 from epiloom.primitives.skew import salted_join
@@ -157,19 +157,41 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 
     A bit is set if it is set in the XXH64 of over half of the text's shingles, repeats included. Shingles are runs
     of words with A-Z lower-cased. A shorter text is one shingle, and one without words has the fingerprint 0.
+    A long text is read in blocks of whole words, so it takes little memory beyond its own.
     """
     return map_texts(text, partial(_fingerprints, shingle_words=shingle_words), "long")
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    words, text_of_word = split_words(pc.ascii_lower(texts))
-    word_counts = np.bincount(text_of_word, minlength=len(texts))
+def _fingerprints(texts: pa.Array, shingle_words: int, block_bytes: int = SLICE_BYTES) -> pa.Array:
+    if is_one_long_text(texts, block_bytes):
+        blocks = _overlapping_words(texts, shingle_words, block_bytes)
+        leads = sum(_bit_leads(words, np.zeros(len(words), np.int64), 1, shingle_words) for words in blocks)
+    else:
+        leads = _bit_leads(*split_words(pc.ascii_lower(texts)), len(texts), shingle_words)
+    return pa.array(np.packbits(leads > 0, axis=1, bitorder="little").view("<i8").ravel())
+
+
+def _overlapping_words(texts: pa.Array, shingle_words: int, block_bytes: int) -> Iterator[pa.Array]:
+    """The words of one long text in runs that overlap just so far that every shingle lies in exactly one."""
+    words, has_shingle = pa.array([], texts.type), False
+    for block in text_blocks(texts, block_bytes):
+        words = pa.concat_arrays([words, split_words(pc.ascii_lower(block))[0]])
+        if len(words) >= shingle_words:
+            yield words
+            words, has_shingle = words[len(words) - shingle_words + 1 :], True
+    if not has_shingle:
+        yield words
+
+
+def _bit_leads(words: pa.Array, text_of_word: np.ndarray, text_count: int, shingle_words: int) -> np.ndarray:
+    """For each text and bit, the shingles that have the bit less those that lack it."""
+    word_counts = np.bincount(text_of_word, minlength=text_count)
     widths = np.minimum(word_counts, shingle_words)
     shingle_counts = np.where(word_counts > 0, word_counts - widths + 1, 0)
     first_words = ranges(np.cumsum(word_counts) - word_counts, shingle_counts)
 
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-    votes = np.zeros((len(texts), 8, 8))
+    votes = np.zeros((text_count, 8, 8))
     for start in range(0, len(first_words), SHINGLES_AT_ONCE):
         firsts = first_words[start : start + SHINGLES_AT_ONCE]
         owners = text_of_word[firsts]
@@ -180,8 +202,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
         for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
             histogram = np.bincount(rows + values, minlength=rows[-1] + 256).reshape(-1, 256)
             votes[owners[0] : owners[-1] + 1, place] += histogram @ bits_of_byte
-    majority = 2 * votes.reshape(-1, 64) > shingle_counts[:, None]
-    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+    return 2 * votes.reshape(-1, 64) - shingle_counts[:, None]
 
 
 def link_fingerprints(

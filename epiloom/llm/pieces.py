@@ -11,7 +11,7 @@ come out as those two again (Berglund and van der Merwe 2023).
 
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -90,7 +90,10 @@ class PieceTokenizer:
         self._histories: dict[int, list[tuple[str, str, float]]] = {}
 
     def encode(self, text: Column) -> Column:
-        """The piece ids of a whole text, without start or end marks. A null or empty text has none."""
+        """The piece ids of a whole text, without start or end marks. A null or empty text has none.
+
+        A long text is normalised whole and then encoded in blocks, cut between characters that no piece joins.
+        """
         return map_texts(text, self._encode, "array<int>", BATCH_BYTES)
 
     def decode(self, ids: Column) -> Column:
@@ -136,9 +139,16 @@ class PieceTokenizer:
             return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
         return spelt
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        """Cut the texts into words where no piece could cross, and encode each distinct word of the batch once."""
+    def _encode(self, texts: pa.Array, block_size: int = BATCH_BYTES) -> pa.Array:
         normalised = [self.model.normalize(text) for text in texts.to_pylist()]
+        if len(normalised) != 1 or len(normalised[0]) <= block_size:
+            return self._encode_normalised(normalised)
+        blocks = self._blocks(normalised[0], block_size, ord)
+        ids = pa.concat_arrays([self._encode_normalised([block]).flatten() for block in blocks])
+        return split_into_lists(ids, [len(ids)])
+
+    def _encode_normalised(self, normalised: list[str]) -> pa.Array:
+        """Cut the texts into words where no piece could cross, and encode each distinct word of the batch once."""
         points = np.frombuffer("".join(normalised).encode("utf-32-le"), np.uint32)
         text_bounds = np.cumsum([0, *map(len, normalised)])
         is_bound = np.append(points == ord(SPACE_MARK), True)
@@ -159,7 +169,7 @@ class PieceTokenizer:
         # No piece holds a NUL, so none reaches from one word into the next.
         points = np.frombuffer(bytes(4).join([*words.to_numpy(zero_copy_only=False), b""]), np.uint32)
         separators = np.cumsum(pc.binary_length(words).to_numpy() // 4 + 1) - 1
-        piece_ending = np.concatenate([self._segment(block) for block in self._blocks(points)])
+        piece_ending = np.concatenate([self._segment(block) for block in self._blocks(points, BLOCK_CHARACTERS, int)])
         piece_ending[separators] = -1
         places = np.flatnonzero(piece_ending >= 0)
         pieces = piece_ending[places]
@@ -172,14 +182,14 @@ class PieceTokenizer:
         ids_before = np.append(0, np.cumsum(widths))[np.searchsorted(places, separators)]
         return split_into_lists(pa.array(ids), np.diff(ids_before, prepend=0))
 
-    def _blocks(self, points: np.ndarray) -> Iterator[np.ndarray]:
-        """Bound the lattice of a long text, by cutting between characters that no piece joins."""
+    def _blocks(self, text: str | np.ndarray, size: int, point_of: Callable[..., int]) -> Iterator[str | np.ndarray]:
+        """Cut a string or its code points into blocks of about ``size``, between characters that no piece joins."""
         start = 0
-        while start < len(points):
-            stop = start + BLOCK_CHARACTERS
-            while stop < len(points) and (points[stop - 1], points[stop]) in self.joined_pairs:
+        while start < len(text):
+            stop = start + size
+            while stop < len(text) and (point_of(text[stop - 1]), point_of(text[stop])) in self.joined_pairs:
                 stop += 1
-            yield points[start:stop]
+            yield text[start:stop]
             start = stop
 
     def _segment(self, points: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.llm.text import (
+    REST_OF_CHARACTER,
     SLICE_BYTES,
     WHITESPACE,
     classify_characters,
@@ -25,6 +26,7 @@ from epiloom.llm.text import (
     run_starts,
     slices,
     split_words,
+    text_blocks,
 )
 from epiloom.llm.training import SampleBound, Weights, labelled_sample, minimise, sigmoid
 from epiloom.primitives.arrays import columns_to_matrix, split_into_lists
@@ -71,18 +73,23 @@ def text_statistics(text: Column) -> Column:
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, ``n_repeat_words`` the words inside
     eight-word windows that occur twice or more, and ``n_echo_words`` the words that equal the word before them.
+    A long text's characters are counted in blocks. Its repeats may lie anywhere, so they take memory for every word.
     """
     return map_texts(text, _count, ", ".join(f"{name} long" for name in COUNTS))
 
 
-def _count(texts: pa.Array) -> pa.Array:
-    def per_text(owners: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, minlength=len(texts))
-
+def _class_counts(texts: pa.Array) -> np.ndarray:
     points, lengths = code_points(texts)
     slots = np.repeat(np.arange(len(texts)) * len(CHARACTER_CLASSES), lengths)
     slots += classify_characters(points, _character_class)
-    classes = np.bincount(slots, minlength=len(texts) * len(CHARACTER_CLASSES)).reshape(len(texts), -1)
+    return np.bincount(slots, minlength=len(texts) * len(CHARACTER_CLASSES)).reshape(len(texts), -1)
+
+
+def _count(texts: pa.Array, block_bytes: int = SLICE_BYTES) -> pa.Array:
+    def per_text(owners: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, minlength=len(texts))
+
+    classes = sum(map(_class_counts, text_blocks(texts, block_bytes, REST_OF_CHARACTER)))
 
     split = pc.split_pattern(texts, "\n")
     has_word = pc.greater(pc.binary_length(pc.ascii_trim_whitespace(split.flatten())), 0)
@@ -102,7 +109,7 @@ def _count(texts: pa.Array) -> pa.Array:
 
     counts = {
         "n_words": per_text(text_of_word),
-        "word_chars": lengths - classes[:, BLANK] - classes[:, LINE_END],
+        "word_chars": classes.sum(axis=1) - classes[:, BLANK] - classes[:, LINE_END],
         "n_symbols": classes[:, SYMBOL],
         "n_dup_lines": per_text(lines[~run_starts(lines)] >> 32),
         "n_repeat_words": per_text(text_of_word[covered]),

@@ -1,5 +1,6 @@
 """Turning Arrow batches of texts into the flat arrays of characters and words that the operators work on."""
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,6 +16,10 @@ SLICE_BYTES = 1 << 21
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
+# What a block of a long text takes beyond its size, so that it ends with a whole word or character.
+REST_OF_WORD = re.compile(f"[^{WHITESPACE}]*+".encode())
+REST_OF_CHARACTER = re.compile(rb"[\x80-\xbf]*+")
+
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole rows of about ``slice_bytes``. A longer text is a run of its own."""
@@ -32,6 +37,17 @@ def is_one_long_text(texts: pa.Array, slice_bytes: int) -> bool:
     return len(texts) == 1 and texts[0].as_buffer().size > slice_bytes
 
 
+def text_blocks(texts: pa.Array, block_bytes: int, rest: re.Pattern = REST_OF_WORD) -> Iterator[pa.Array]:
+    """A run of ``slices`` as it is, or if it is one long text, its consecutive blocks, each as an array of one text."""
+    if not is_one_long_text(texts, block_bytes):
+        yield texts
+        return
+    content, end = memoryview(texts[0].as_buffer()), 0
+    while end < len(content):
+        start, end = end, rest.match(content, end + block_bytes).end()
+        yield pa.array([bytes(content[start:end])], texts.type)
+
+
 def map_texts(
     text: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
