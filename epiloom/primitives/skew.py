@@ -11,22 +11,27 @@ from epiloom.runtime import ROWS_PER_TASK, materialise
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int, sizes: DataFrame | None = None) -> DataFrame:
     """The keys with too many rows for one task and the number of ``_shares`` each needs, for broadcasting."""
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_task)
+    crowded = (rows.groupBy(*keys).count() if sizes is None else sizes).where(F.col("count") > rows_per_task)
     largest = crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     return F.broadcast(largest.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_shares")))
 
 
 def add_salt(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: Sequence[str], rows_per_task: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    rows_per_task: int,
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both tables: a hot key's rows are dealt into shares, and its lookup rows go to each.
 
     The salt is a hash of ``row_id``, so a task that is run again deals its rows in the same way.
     """
     keys = list(keys)
-    hot = hot_keys(rows, keys, rows_per_task)
+    hot = hot_keys(rows, keys, rows_per_task, sizes)
     shares, row_hash = F.coalesce("_shares", F.lit(1)), F.xxhash64(*row_id)
     matches_nothing = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
     salt = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, shares))
@@ -42,9 +47,13 @@ def salted_join(
     row_id: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join of ``rows``, which may crowd onto a few keys, to a table with few rows per key."""
-    dealt, copied = add_salt(rows, lookup, keys, row_id, rows_per_task)
+    """An inner or left join of ``rows``, which may crowd onto a few keys, to a table with few rows per key.
+
+    The rows are computed a second time to count them, unless ``sizes`` gives each key a bound on its ``count``.
+    """
+    dealt, copied = add_salt(rows, lookup, keys, row_id, rows_per_task, sizes)
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

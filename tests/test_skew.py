@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.operators.raster.zonal import join_headers
 from epiloom.primitives.quantiles import exact_percentiles, percentile_of_counts
 from epiloom.primitives.revisions import latest_per_key
 from epiloom.primitives.skew import add_salt, running_totals, salted_join
@@ -29,6 +30,19 @@ def test_salt_splits_hot_and_null_keys_and_copies_only_their_lookup_rows(spark,
     assert copied.where(F.col("key") > 0).count() == 39
 
 
+def test_known_sizes_decide_the_shares_in_place_of_a_count(spark, crowded):
+    sizes = table_of(spark, "key long, count long", [(0, 500), (2, 50)])
+    dealt, copied = add_salt(crowded, spark.range(40).toDF("key"), ["key"], ["id"], 50, sizes)
+    assert dealt.where(F.col("key") == 0).select("_salt").distinct().count() == 10 and copied.count() == 49
+
+
+def test_the_zones_of_a_large_mosaic_each_get_its_header_once(spark):
+    headers = table_of(spark, "raster_id long, width int, height int, scene string", [(0, 40, 30, "a"), (1, 2, 2, "b")])
+    zones = spark.range(300).select((F.col("id") < 3).cast("long").alias("raster_id"), F.hex("id").alias("ubigeo"))
+    expected = zones.join(headers.select("raster_id", "scene"), "raster_id")
+    assert_same_rows(join_headers(zones, headers, "scene", rows_per_task=100), expected)
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_ranged_running_totals_equal_a_window(crowded, keys):
     rows = crowded.dropna().withColumn("n", F.col("id") % 7)
