@@ -50,7 +50,7 @@ from epiloom.llm.ngram_rows import (
     unpack_keys,
     unpack_values,
 )
-from epiloom.llm.text import ranges, run_starts, slices, split_words
+from epiloom.llm.text import is_one_long_text, ranges, run_starts, slices, split_words, text_blocks
 from epiloom.llm.trie import Level, Trie, write_trie
 from epiloom.primitives.arrays import matrix_to_lists, split_into_lists
 from epiloom.runtime import new_work_folder, short_lived_shuffles, spread
@@ -97,12 +97,30 @@ class WordKeys:
         hashes = np.append(frequent.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy(), PAD)
         return cls(np.sort(hashes), np.argsort(hashes).astype(np.int32) + FIRST_WORD)
 
-    def sorted_windows(
+    def window_blocks(
         self, texts: pa.Array, order: int, backwards: bool = False
+    ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+        """``sorted_windows`` of a slice. A long text is read in blocks, and each gives the windows that end in it."""
+        if not is_one_long_text(texts, SLICE_BYTES):
+            yield self.sorted_windows(texts, order, backwards)
+            return
+        carried, first, lag = [], 0, 0 if backwards else order - 1
+        for block in text_blocks(texts, SLICE_BYTES):
+            extended = pa.array([" ".join([*carried, block[0].as_py()])])
+            words = split_words(extended)[0]
+            if (end := len(words) + 1 - lag) > first:
+                yield self.sorted_windows(extended, order, backwards, slice(first, end))
+            carried = words[max(len(words) + 1 - order, 0) :].to_pylist()
+            first = max(len(carried) + 1 - lag, 0)
+        yield self.sorted_windows(pa.array([" ".join(carried)]), order, backwards, slice(first, None))
+
+    def sorted_windows(
+        self, texts: pa.Array, order: int, backwards: bool = False, taken: slice = slice(None)
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """The ``order`` tokens from every position on, or back, in order: their ``rank_keys``, and each row's text.
 
-        Each text has a begin mark before it. Windows that pass a mark are filled up with ``PAD``.
+        Each text has a begin mark before it. Windows that pass a mark are filled up with ``PAD``. ``taken`` chooses
+        among the positions, which include the marks.
         """
         hashes, numbers, text_of_word = _hash_words(texts)
         by_hash = np.argsort(hashes)
@@ -117,10 +135,10 @@ class WordKeys:
         tokens[ranges(starts + 1, sizes - 2)] = ranks[FIRST_WORD:].astype(np.int32).take(numbers)
         tokens[starts], tokens[starts + sizes - 1] = BEGIN, END
 
-        positions, step = ranges(starts, sizes), -1 if backwards else 1
+        positions, step = ranges(starts, sizes)[taken], -1 if backwards else 1
         windows = [np.roll(tokens, -step * place)[positions] for place in range(order)]
         in_order = sort_order(windows)
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[taken]
         return keys, [column[in_order] for column in windows], owners[in_order]
 
 
@@ -155,7 +173,8 @@ class LanguageModel:
 
         ``score`` is the log10 probability of the whole text, within 0.001 a token for the quantisation, and
         ``base_score`` is the exact one under ``P(w)`` alone. ``n_known`` counts the tokens seen in training. A null
-        text is just its end mark. A model of no documents gives every token the probability 1.
+        text is just its end mark. A model of no documents gives every token the probability 1. A long text is read
+        in blocks of whole words, here and in training.
         """
         rows = documents.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
         wave_of_row = F.pmod(F.xxhash64("doc_id"), F.lit(WAVES))
@@ -186,17 +205,18 @@ class LanguageModel:
         """A packet of windows for each shard, each with its text's place. One of the packets carries the ids."""
         bundles = (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES))
         for number, bundle in enumerate(bundles, TaskContext.get().partitionId() << 32):
-            keys, windows, owners = self.word_keys.sorted_windows(bundle["text"], self.bounds.shape[1], True)
-            sizes = np.diff(search_rows(keys, windows, self.bounds), append=len(owners))
-            shards = np.flatnonzero(sizes)
-            carries_ids = np.arange(len(shards)) == len(owners) % len(shards)
-            labels = {
-                "bundle": np.full(len(shards), number),
-                "texts": np.full(len(shards), len(bundle)),
-                "ids": split_into_lists(bundle["doc_id"], carries_ids * len(bundle)),
-                "shard": shards,
-            }
-            yield pa.record_batch(labels | pack((keys[column] for column in windows), [owners], sizes[shards]))
+            blocks = self.word_keys.window_blocks(bundle["text"], self.bounds.shape[1], backwards=True)
+            for block, (keys, windows, owners) in enumerate(blocks):
+                sizes = np.diff(search_rows(keys, windows, self.bounds), append=len(owners))
+                shards = np.flatnonzero(sizes)
+                carries_ids = (np.arange(len(shards)) == len(owners) % len(shards)) & (block == 0)
+                labels = {
+                    "bundle": np.full(len(shards), number),
+                    "texts": np.full(len(shards), len(bundle)),
+                    "ids": split_into_lists(bundle["doc_id"], carries_ids * len(bundle)),
+                    "shard": shards,
+                }
+                yield pa.record_batch(labels | pack((keys[column] for column in windows), [owners], sizes[shards]))
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -345,15 +365,20 @@ def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (batch["text"][rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES))
 
 
+def _sample_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The blocks of a long text may pass for texts of their own in the sample, which decides no score."""
+    return (block for texts in _text_slices(batches) for block in text_blocks(texts, SLICE_BYTES))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for hashes, numbers, _ in map(_hash_words, _text_slices(batches)):
+    for hashes, numbers, _ in map(_hash_words, _sample_blocks(batches)):
         yield pa.record_batch({"hash": hashes, "count": np.bincount(numbers)})
 
 
 def _draw_windows(
     batches: Iterator[pa.RecordBatch], word_keys: WordKeys, order: int, per_byte: float
 ) -> Iterator[pa.RecordBatch]:
-    for texts in _text_slices(batches):
+    for texts in _sample_blocks(batches):
         keys, windows, owners = word_keys.sorted_windows(texts, order)
         count = min(len(owners), math.ceil(per_byte * texts.nbytes))
         places = ((np.arange(count) + np.random.default_rng(texts.nbytes).random()) * len(owners) / count).astype(int)
@@ -370,8 +395,8 @@ def _deal_windows(
     batches: Iterator[pa.RecordBatch], word_keys: WordKeys, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """For each slice of text and range, its distinct windows with their counts."""
-    for texts in _text_slices(batches):
-        keys, windows, owners = word_keys.sorted_windows(texts, bounds.shape[1])
+    blocks = (block for texts in _text_slices(batches) for block in word_keys.window_blocks(texts, bounds.shape[1]))
+    for keys, windows, owners in blocks:
         firsts = np.flatnonzero(run_starts(*windows))
         distinct, counts = [column[firsts] for column in windows], np.diff(firsts, append=len(owners))
         sizes = np.diff(search_rows(keys, distinct, bounds), append=len(firsts))

@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epiloom.llm import language_model
-from epiloom.llm.language_model import LanguageModel, language_model_scores, train_language_model
+from epiloom.llm.language_model import LanguageModel, WordKeys, language_model_scores, train_language_model
 from epiloom.llm.ngram_rows import HASHED, pack, rank_keys, search_rows, sort_order, unpack_column, unpack_keys
 from epiloom.llm.trie import LOG_STEP, EliasFano, Level, Trie, write_trie
 from tests.llm import plain
 from tests.llm.conftest import DOCUMENTS, prose
-from tests.support import table_of
+from tests.support import assert_same_rows, table_of
 
 
 @settings(deadline=None, database=None)
@@ -120,6 +120,27 @@ def test_ngrams_seen_once_are_stored_and_give_credit_for_word_order(spark, tmp_p
     assert [len(nodes) for _, nodes in trie.walk(trie.word_numbers(keys)[np.stack(windows)])] == [7, 6, 5]
 
 
+@settings(deadline=None, database=None)
+@given(st.text("aBñ  \n", max_size=24), st.integers(1, 4), st.booleans(), st.integers(1, 6))
+def test_blocks_of_a_long_text_give_each_of_its_windows_once(text, order, backwards, block_bytes):
+    def listed(blocks):
+        return sorted(row for keys, windows, _ in blocks for row in keys[np.column_stack(windows)].tolist())
+
+    word_keys, texts = WordKeys(np.zeros(1, int), np.zeros(1, int)), pa.array([text])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_model, "SLICE_BYTES", block_bytes)
+        in_blocks = listed(word_keys.window_blocks(texts, order, backwards))
+    assert in_blocks == listed([word_keys.sorted_windows(texts, order, backwards)])
+
+
+def test_texts_that_are_counted_and_scored_in_blocks_keep_their_scores(spark, tmp_path, monkeypatch):
+    documents = table_of(spark, DOCUMENTS, [(1, prose(1, 300)), (2, "bako"), (3, prose(3, 90)), (3, prose(3, 90))])
+    whole = train_language_model(documents, f"{tmp_path}/whole").score(documents)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 100)
+    in_blocks = train_language_model(documents, f"{tmp_path}/blocks").score(documents)
+    assert_same_rows(in_blocks, whole, tolerance=1e-6)
+
+
 def test_model_of_no_documents_knows_nothing(no_documents, odd_documents, tmp_path):
     model = train_language_model(no_documents, f"{tmp_path}/model")
     assert {(row.n_known, row.score) for row in model.score(odd_documents).collect()} == {(0, 0.0)}
