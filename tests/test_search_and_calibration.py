@@ -6,14 +6,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from epiloom.cli import main
 from epiloom.domain import PANEL_KEY
 from epiloom.models import halving
 from epiloom.models.attribution import add_contributions
-from epiloom.models.boosting import TreeSettings, fit_booster, penalise_leaves
+from epiloom.models.boosting import TreeSettings, fit_booster, leaf_evidence, penalise_leaves
 from epiloom.models.design import REGRESSION
 from epiloom.models.halving import Halving, Rung, best_settings, halving_search
 from epiloom.models.store import load_models, model_dir, save_models
@@ -22,7 +22,16 @@ from epiloom.models.tuning import FULL_BUDGET, Budget
 from epiloom.operators.folds import add_stratified_folds
 from epiloom.queries import models
 from epiloom.sources.tables import read_table
-from tests.support import assert_same_rows, largest_task_share, plain_shuffles, roc_area, run_sql, setting, table_of
+from tests.support import (
+    assert_same_rows,
+    largest_task_share,
+    plain_shuffles,
+    plan_of,
+    roc_area,
+    run_sql,
+    setting,
+    table_of,
+)
 
 TREES = TreeSettings(n_estimators=3, max_depth=4, learning_rate=0.3, subsample=1.0, colsample=1.0, min_child_weight=1)
 
@@ -59,6 +68,16 @@ def test_a_penalised_leaf_minimises_its_squared_error_with_the_elastic_net(sampl
         assert value == pytest.approx(tried[losses.argmin()], abs=5e-4)
 
 
+def test_leaf_evidence_is_the_exact_decimal_sum_with_one_rounding_per_row(spark):
+    leaves = F.array(F.col("id") % 3, F.col("id") % 7)
+    rows = spark.range(20_000).select(leaves.alias("leaves"), F.rand(1).alias("curvature"))
+    exact = F.sum(F.col("curvature").cast("decimal(18, 15)")).cast("double")
+    expected = rows.select("curvature", F.posexplode("leaves")).groupBy("pos", "col").agg(exact)
+    evidence = leaf_evidence(rows.withColumn("_leaves", array_to_vector("leaves")), F.col("curvature"))
+    assert "decimal(18,15)" not in plan_of(evidence).partition("Generate")[0]
+    assert sorted(evidence.collect()) == sorted(expected.collect())
+
+
 def test_l1_zeroes_leaves_while_l2_only_shrinks_them(training):
     plain = fit_booster(training, TREES)
 
