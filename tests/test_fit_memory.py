@@ -7,6 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from epiloom import runtime
+from epiloom.models import stacking
 from epiloom.models.boosting import TreeSettings, fit_per_fold
 from epiloom.models.training_set import store_samples
 
@@ -38,3 +39,17 @@ def test_a_failed_block_gives_its_memory_back(spark):
     with pytest.raises(ZeroDivisionError), runtime.reserved_memory(spark, everything):
         raise ZeroDivisionError
     assert not runtime._reservations
+
+
+def test_forests_wait_for_memory_too(spark, monkeypatch):
+    samples = spark.range(300).withColumns({"x": F.col("id") / 7, "label": F.col("id") % 3 % 2})
+    training = store_samples(samples, ["x"], fold=F.col("id") % 2, folds=2, keys=["id"])
+    reserved = []
+
+    def recording_fit(estimator, rows):
+        reserved.append(sum(runtime._reservations))
+
+    monkeypatch.setattr(stacking.RandomForestClassifier, "fit", recording_fit)
+    monkeypatch.setattr(stacking.LogisticRegression, "fit", recording_fit)
+    stacking._fit_bases(training, TreeSettings(n_estimators=1, max_depth=1), 40, 1, without_fold=0)
+    assert len(reserved) == 2 and min(reserved) >= 150 * 40 * 4
