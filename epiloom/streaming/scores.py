@@ -152,26 +152,30 @@ def _follow_series(
     series: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState, remembered_weeks: int
 ) -> Iterator[pd.DataFrame]:
     """Walk through a batch's scores of one series. The calendar bounds how many are held at once."""
-    held = []
+    # A series has few scores, so plain tuples are far cheaper than any operation on a frame.
+    first_scores = {}
     for delivery in deliveries:
-        held = [_first_scores([*held, delivery])]
+        for _, _, published, week, revision, risk_score, rank in delivery.to_numpy().tolist():
+            if week not in first_scores or (published, week, revision) < first_scores[week][0]:
+                first_scores[week] = (published, week, revision), risk_score, rank
     level, *remembered = state.get if state.exists else (0, [], [], [])
     first_arrivals = {week: (published, week, revision) for published, week, revision in zip(*remembered)}
     forgotten_before = min(first_arrivals) if len(first_arrivals) >= remembered_weeks else -math.inf
     latest_week = max(first_arrivals, default=-math.inf)
     last_counted, findings = first_arrivals.get(latest_week, ()), []
 
-    for score in held[0].itertuples(index=False):
-        arrival, known = (score.published, score.week, score.revision), first_arrivals.get(score.week)
-        if score.week < forgotten_before or (known and known <= arrival):
+    for arrival, risk_score, rank in sorted(first_scores.values()):
+        _, week, _ = arrival
+        known = first_arrivals.get(week)
+        if week < forgotten_before or (known and known <= arrival):
             continue
-        first_arrivals[score.week] = arrival
+        first_arrivals[week] = arrival
         if arrival < last_counted:
-            findings.append((*series, *arrival, score.risk_score, score.level, level, False))
-        if score.week > latest_week:
-            if score.level > level:
-                findings.append((*series, *arrival, score.risk_score, score.level, level, True))
-            latest_week, level = score.week, score.level
+            findings.append((*series, *arrival, risk_score, rank, level, False))
+        if week > latest_week:
+            if rank > level:
+                findings.append((*series, *arrival, risk_score, rank, level, True))
+            latest_week, level = week, rank
 
     latest_arrivals = [first_arrivals[week] for week in sorted(first_arrivals)[-remembered_weeks:]]
     state.update((level, *map(list, zip(*latest_arrivals))))

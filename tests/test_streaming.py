@@ -2,7 +2,9 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from unittest.mock import Mock
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +21,7 @@ from epiloom.sources.tables import read_feed, read_table
 from epiloom.streaming.cases import read_case_counts, start_case_counts
 from epiloom.streaming.scores import (
     _drop_copies,
+    _follow_series,
     current_risk_table,
     read_alert_crossings,
     start_alert_crossings,
@@ -109,6 +112,20 @@ def test_crossings_equal_a_row_by_row_walk_and_none_is_emitted_twice(spark, foll
     assert emitted_crossings(spark, tmp_path) == crossings_by_walking(feed)
 
 
+def test_a_series_is_followed_in_order_of_arrival_without_sorting_frames(monkeypatch):
+    def delivery(*scores):
+        names = ["ubigeo", "disease", "published", "week", "revision", "risk_score", "level"]
+        return pd.DataFrame([(*series, *score) for score in scores], columns=names)
+
+    series, state, start = ("010101", "dengue"), Mock(exists=False), 2**60 + 1
+    revised = delivery((start + 2, 14, 1, 0.9, 3), (start + 1, 7, 2, 0.1, 0))
+    first = delivery((start, 7, 1, 0.5, 1), (start + 2, 14, 1, 0.9, 3))
+    monkeypatch.setattr(pd.DataFrame, "sort_values", None)
+    (found,) = _follow_series(series, iter([revised, first]), state, remembered_weeks=4)
+    assert found[["week", "level", "previous_level"]].to_numpy().tolist() == [[7, 1, 0], [14, 3, 1]]
+    state.update.assert_called_once_with((3, [start, start + 2], [7, 14], [1, 1]))
+
+
 def test_alert_state_stops_growing_and_copies_shrink_before_the_shuffle(spark, tmp_path):
     def score(code, number):
         published_at = datetime(2023, 3, 1) + timedelta(weeks=number)
