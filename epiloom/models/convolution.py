@@ -42,9 +42,9 @@ class CausalNetwork:
         for layer, dilation, (seen, active) in zip(layers[-2:0:-1], self.dilations[::-1], tape[::-1]):
             passed = error * active
             gradients.append(_layer_gradient(seen, passed))
-            via_now, via_earlier = np.split(passed @ layer[:-1].T, 2, axis=2)
-            error += via_now
-            error[:, :-dilation] += via_earlier[:, dilation:]
+            from_now, from_earlier = (half.T.copy() for half in np.split(layer[:-1], 2))
+            error += passed @ from_now
+            error[:, :-dilation] += passed[:, dilation:] @ from_earlier
         gradients.append(_layer_gradient(inputs, error))
         return np.concatenate([gradient.ravel() for gradient in gradients[::-1]])
 
@@ -60,12 +60,12 @@ class CausalNetwork:
     def _forward(self, layers: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
         state, tape = _affine(layers[0], inputs), []
         for layer, dilation in zip(layers[1:-1], self.dilations):
-            earlier = np.zeros_like(state)
-            earlier[:, dilation:] = state[:, :-dilation]
-            seen = np.concatenate([state, earlier], axis=2)
-            change = np.maximum(_affine(layer, seen), 0)
+            seen = np.empty((*state.shape[:2], 2 * self.channels), state.dtype)
+            now, earlier = np.split(seen, 2, axis=2)
+            now[:], earlier[:, :dilation], earlier[:, dilation:] = state, 0, state[:, :-dilation]
+            change = _affine(layer, seen)
             tape.append((seen, change > 0))
-            state = state + change
+            state += np.maximum(change, 0, out=change)
         return _affine(layers[-1], state), state, tape
 
 
@@ -88,8 +88,10 @@ class Adam:
 
 
 def _affine(layer: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return values @ layer[:-1] + layer[-1]
+    result = values @ layer[:-1]
+    result += np.tile(layer[-1], (values.shape[1], 1))
+    return result
 
 
 def _layer_gradient(values: np.ndarray, error: np.ndarray) -> np.ndarray:
-    return np.vstack([(values.transpose(0, 2, 1) @ error).sum(axis=0), error.sum(axis=(0, 1))])
+    return np.vstack([(values.transpose(0, 2, 1) @ error).sum(axis=0), error.sum(axis=0).sum(axis=0)])

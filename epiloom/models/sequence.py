@@ -32,7 +32,8 @@ PASSES = 25
 BATCHES = 2
 
 _INPUTS = ("level", "above_level", "is_reported", "temp_z", "rain_z", "humidity_z", "season_sin", "season_cos")
-_SERIES_AT_ONCE = 256
+# So few that the arrays of a layer stay in the processor's cache.
+_SERIES_AT_ONCE = 16
 _LEARNING_RATE = 0.02
 
 

@@ -1,8 +1,10 @@
 """Stacking, the sequence model, local regression and habitat suitability."""
 
+import tracemalloc
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from epiloom.models.boosting import TreeSettings
 from epiloom.models.convolution import CausalNetwork
 from epiloom.models.habitat import COVARIATES, habitat_cells, map_suitability, suitability_skill
 from epiloom.models.local_regression import fit_local_regressions
-from epiloom.models.sequence import forecast_case_series
+from epiloom.models.sequence import _gradient_sums, forecast_case_series
 from epiloom.models.stacking import BASE_SCORES
 from epiloom.operators.raster.rasterise import district_grid_cells
+from epiloom.primitives.arrays import matrix_to_lists, split_into_lists
 from epiloom.queries import models, spatial
 from epiloom.runtime import materialise
 from epiloom.sources.tables import read_table
@@ -145,3 +148,19 @@ def test_habitat_map_covers_all_land_in_every_season(spark, rough_dir):
 def test_local_regression_is_finite_on_rough_data(spark, rough_dir):
     numbers = models.geographically_weighted_regression(spark, rough_dir).toPandas().select_dtypes("number")
     assert len(numbers) and np.isfinite(numbers).all(axis=None)
+
+
+def test_the_gradient_of_many_series_is_summed_in_a_few_megabytes():
+    generator, network = np.random.default_rng(2), CausalNetwork(8, 9)
+    inputs, targets = (generator.normal(size=(300, 100, width)).astype(np.float32) for width in (8, 3))
+    weekly = [matrix_to_lists(values.reshape(300 * 100, -1)) for values in (inputs, targets)]
+    batch = pa.record_batch([split_into_lists(rows, np.full(300, 100)) for rows in weekly], ["inputs", "targets"])
+    weights = network.initial_weights(1) + 0.01
+    tracemalloc.start()
+    (totals,) = _gradient_sums(network, weights, [batch])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    levels = np.resize([0.1, 0.5, 0.9], 9)
+    at_once = network.pinball_gradient(weights, inputs.astype(float), np.repeat(targets, 3, axis=2), levels)
+    np.testing.assert_allclose(totals[1:] / totals[0], at_once, atol=1e-12)
+    assert peak < 8_000_000
