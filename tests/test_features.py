@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epiloom.domain import PANEL_KEY
 from epiloom.functions.series import long_mean, trailing
 from epiloom.operators.features import (
     FeatureSettings,
@@ -13,6 +14,7 @@ from epiloom.operators.features import (
     drop_warm_up,
 )
 from epiloom.operators.risk_index import add_risk_index
+from epiloom.operators.spatial.hotspots import hotspot_statistics
 from epiloom.plans.feature_runs import build_feature_matrix
 from epiloom.queries import features
 from epiloom.queries.statements import statement
@@ -133,3 +135,14 @@ def test_warm_up_is_dropped_from_each_district_or_from_the_table_alone(spark):
     panel = first.union(series(spark, value=[4, 5, 6]).withColumn("ubigeo", F.lit("010102")))
     assert column(drop_warm_up(panel, 2), "value") == [3, 6]
     assert column(drop_warm_up(panel, 2, each_district=False), "value") == [3, 4, 5, 6]
+
+
+def test_hot_spots_join_the_panel_before_its_features_and_lose_no_repeated_row(spark, tiny_dir):
+    panel, districts = (read_table(spark, tiny_dir, name) for name in ("district_weeks", "districts"))
+    panel = panel.union(panel.where(F.dayofmonth("epi_week_start") == 1))
+    matrix = build_feature_matrix(panel, districts)
+    before_last_shuffle = plan_of(matrix).partition("Exchange hashpartitioning")[2]
+    assert "temp_mean_lag1w" not in before_last_shuffle
+    joined_last = build_feature_matrix(panel).join(hotspot_statistics(panel, districts), PANEL_KEY, "left")
+    assert matrix.columns == joined_last.columns
+    assert_same_rows(matrix, joined_last)
