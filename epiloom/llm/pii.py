@@ -43,6 +43,8 @@ PADDING = ord("\n")
 # A tag is 0 outside spans, 2k + 1 where a span of kind k begins, and 2k + 2 inside it.
 OUTSIDE = 0
 FORBIDDEN = -1e4
+# Far more than rounding can add to a path's score within a window.
+ROUNDING_ALLOWANCE = 0.5
 
 # A rare sign, or punctuation as dense as that of an address.
 ODDITY = re.compile(r"[^\w\s.,]|(?:[.,]\s?\w{1,3}){3}")
@@ -149,16 +151,19 @@ class SpanTagger:
         windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW_CORE + 2 * WINDOW_MARGIN)[::WINDOW_CORE]
 
         transitions = _transitions(self.weights)
-        # Where the outside tag leads by this much at every character, no other path can win, and none is searched.
-        safe_lead = 2 * (transitions.max() - transitions[OUTSIDE, OUTSIDE])
         cores = np.zeros((len(windows), WINDOW_CORE), np.uint8)
+        # Decoding a few windows takes nearly as long as decoding many, so they wait for those of the next batches.
+        numbers, waiting = [], []
         for start in range(0, len(windows), WINDOWS_AT_ONCE):
             emissions = _read(self.weights, windows[start : start + WINDOWS_AT_ONCE].T)
-            leads = emissions[:, OUTSIDE] - emissions[:, OUTSIDE + 1 :].max(axis=1)
-            contested = np.flatnonzero(leads.min(axis=0) <= safe_lead)
-            if len(contested):
-                paths = _viterbi(emissions[:, :, contested], transitions)
-                cores[start + contested] = paths[WINDOW_MARGIN:-WINDOW_MARGIN].T
+            contested = _contested(emissions, transitions)
+            numbers.extend(start + contested)
+            waiting.append(emissions.take(contested, axis=2))
+            is_last = start + WINDOWS_AT_ONCE >= len(windows)
+            if len(numbers) >= (1 if is_last else WINDOWS_AT_ONCE // 2):
+                paths = _viterbi(np.concatenate(waiting, axis=2), transitions)
+                cores[numbers] = paths[WINDOW_MARGIN:-WINDOW_MARGIN].T
+                numbers, waiting = [], []
         return cores.ravel()[is_text]
 
 
@@ -187,42 +192,68 @@ def _read(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> n
     Every step works in the same few buffers, which stay in the processor's cache. If a ``trace`` is given, it gets
     a copy of each step's inputs, gates, earlier cells and squashed cells.
     """
-    (steps, count), recurrent, symbols = symbols.shape, weights["recurrent"], np.ascontiguousarray(symbols, np.intp)
-    width = recurrent.shape[1] // 4
+    (steps, count), recurrent = symbols.shape, weights["recurrent"].copy()
+    width, tag_count = recurrent.shape[1] // 4, len(weights["output_bias"])
     embedding = np.ascontiguousarray(weights["symbols"] + weights["families"][:, _families()])
+    both_ways = np.ascontiguousarray(np.stack([symbols, symbols[::-1]], axis=1))
+    # Valves and outputs are held at twice their size, which the weights that read them make up for without rounding.
+    recurrent[:, :, :width] /= 2
+    output = weights["output"] / 2
 
     def buffer(rows: int) -> np.ndarray:
-        """Zeros by direction, row and window, laid out so that any run of rows is one aligned block of memory."""
+        """Zeros by row, direction and window, so that any run of rows is one aligned block of memory."""
         values = np.frombuffer(pa.allocate_buffer(rows * 2 * count * recurrent.itemsize), recurrent.dtype)
         values[:] = 0
-        return values.reshape(rows, 2, count).transpose(1, 0, 2)
+        return values.reshape(rows, 2, count)
 
     # The inputs of a direction are its previous output, the embedded symbol and a one.
-    inputs, gates, cell, before, shown = map(buffer, (recurrent.shape[2], 4 * width, width, width, width))
-    inputs[:, -1] = 1
-    (news, admit, keep, show), valves, outputs = np.split(gates, 4, axis=1), gates[:, width:], inputs[:, :width]
-    emissions = np.broadcast_to(weights["output_bias"], (steps, len(weights["output_bias"]), count)).copy()
-
-    for step in range(steps):
-        embedding.take(symbols[step], axis=1, out=inputs[0, width:-1], mode="wrap")
-        embedding.take(symbols[~step], axis=1, out=inputs[1, width:-1], mode="wrap")
-        np.matmul(recurrent, inputs, out=gates)
+    inputs, gates, cell, shown, shares = map(buffer, (recurrent.shape[2], 4 * width, width, width, tag_count))
+    inputs[-1] = 1
+    (news, admit, keep, show), valves = np.split(gates, 4), gates[width:]
+    outputs, embedded = inputs[:width], inputs[width:-1]
+    each_input, each_gate, each_output, each_share = (part.swapaxes(0, 1) for part in (inputs, gates, outputs, shares))
+    (forwards, backwards), (one, half) = each_share, np.array([1, 0.5], recurrent.dtype)
+    emissions = np.empty((steps, tag_count, count), recurrent.dtype)
+    bias = np.repeat(weights["output_bias"], count, axis=1)
+
+    for step, mirrored in enumerate(reversed(range(steps))):
+        embedding.take(both_ways[step], axis=1, out=embedded, mode="clip")
+        np.matmul(recurrent, each_input, out=each_gate)
         # One call serves all four gates, because (tanh(z) + 1) / 2 is the logistic function of 2z.
         np.tanh(gates, out=gates)
-        valves += 1
-        valves *= 0.5
-        before, cell = cell, before
-        np.multiply(keep, before, out=cell)
-        cell += np.multiply(admit, news, out=shown)
+        valves += one
+        if trace is not None:
+            traced = [np.concatenate([outputs / 2, inputs[width:]]), np.concatenate([news, valves / 2]), cell.copy()]
+        cell *= keep
+        news *= admit
+        cell += news
+        cell *= half
         np.tanh(cell, out=shown)
         if trace is not None:
-            trace.append((inputs.copy(), gates.copy(), before.copy(), shown.copy()))
-        forwards, backwards = weights["output"] @ np.multiply(show, shown, out=outputs)
-        emissions[step] += forwards
-        emissions[~step] += backwards
+            trace.append(tuple(part.swapaxes(0, 1).copy() for part in (*traced, shown)))
+        np.multiply(show, shown, out=outputs)
+        np.matmul(output, each_output, out=each_share)
+        # The direction that reaches a place first starts from the bias.
+        np.add(bias if step <= mirrored else emissions[step], forwards, out=emissions[step])
+        np.add(bias if step < mirrored else emissions[mirrored], backwards, out=emissions[mirrored])
     return emissions
 
 
+def _contested(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The windows in which a path with a span might beat the one that stays outside. No other needs decoding.
+
+    A path's advantage is the sum of those of its runs of tagged characters. A run gains at most the best emission at
+    each place and the best transitions into it, within it and out of it, so one scan bounds all runs.
+    """
+    tagged, extra = slice(OUTSIDE + 1, None), transitions - transitions[OUTSIDE, OUTSIDE]
+    opening, staying, closing = extra[OUTSIDE, tagged].max(), extra[tagged, tagged].max(), extra[tagged, OUTSIDE].max()
+    gains = emissions[:, tagged].max(axis=1) - emissions[:, OUTSIDE]
+    for place in range(1, len(gains)):
+        gains[place] += np.maximum(gains[place - 1] + staying, opening)
+    gains[:-1] += closing
+    return np.flatnonzero(gains.max(axis=0) > -ROUNDING_ALLOWANCE)
+
+
 def _viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best ``tags[place, window]``."""
     best = np.ascontiguousarray(emissions)

@@ -165,3 +165,16 @@ def test_emissions_equal_two_lstms_that_go_character_by_character():
     for number, text in enumerate(texts):
         expected = np.add([*read(text, 0)], [*read(text[::-1], 1)][::-1]) + weights["output_bias"].T
         np.testing.assert_allclose(emissions[:, :, number], expected, atol=1e-12)
+
+
+def test_only_windows_in_which_a_span_might_win_are_decoded():
+    generator = np.random.default_rng(5)
+    transitions = pii._transitions({"transitions": generator.normal(0, 1, (5, 5))})
+    emissions = generator.normal(0, 1, (30, 5, 4000))
+    emissions[:, pii.OUTSIDE] += generator.uniform(2, 10, 4000)
+    has_span = np.flatnonzero(pii._viterbi(emissions.copy(), transitions).any(axis=0))
+    contested = pii._contested(emissions, transitions)
+    assert set(has_span) <= set(contested)
+    leads = emissions[:, pii.OUTSIDE] - emissions[:, 1:].max(axis=1)
+    close_somewhere = np.flatnonzero(leads.min(axis=0) <= 2 * (transitions.max() - transitions[0, 0]))
+    assert 0 < len(has_span) <= len(contested) < len(close_somewhere)
