@@ -1,12 +1,15 @@
 """A large training set is read as seldom as possible, and gives the same models and scores for it."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
-from epiloom.models import training_set
+from epiloom.models import binning, training_set
+from epiloom.models.boosting import fit_booster
 from epiloom.models.design import CLASSIFICATION
 from epiloom.models.training_set import VECTOR
-from tests.support import assert_same_rows, plan_of
-from tests.test_histogram_trees import made_up_set
+from tests.support import assert_same_rows, plan_of, setting
+from tests.test_histogram_trees import TREES, assert_same_model, made_up_set, treat_as_large
 
 
 def test_a_large_set_is_stored_without_vectors_and_still_offers_them(spark, monkeypatch):
@@ -15,3 +18,23 @@ def test_a_large_set_is_stored_without_vectors_and_still_offers_them(spark, monk
     large = made_up_set(spark, CLASSIFICATION, 300)
     assert VECTOR not in plan_of(large.rows.select("label"))
     assert_same_rows(*[own.rows.withColumn(VECTOR, F.col(VECTOR).cast("string")) for own in (large, small)])
+
+
+def test_later_fits_of_a_search_do_not_read_the_rows_again(spark, monkeypatch):
+    training, reads = made_up_set(spark, CLASSIFICATION), spark.sparkContext.accumulator(0)
+    expected = fit_booster(training, TREES, 1)
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(binning, "_BATCHES_PER_BLOCK", 3)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = training.rows.drop(VECTOR)
+    counted = replace(training, rows=rows.mapInArrow(counting, rows.schema))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
+        fit_booster(counted, replace(TREES, n_estimators=1, max_depth=1), 0)
+        found = fit_booster(counted, TREES, 1)
+    assert reads.value == training.size()
+    assert_same_model(training, found, expected)
