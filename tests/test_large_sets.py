@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from epiloom.models import binning, training_set
-from epiloom.models.boosting import fit_booster
+from epiloom.models.boosting import add_held_out_scores, fit_booster, fit_per_fold
 from epiloom.models.design import CLASSIFICATION
+from epiloom.models.store import load_models, save_models
 from epiloom.models.training_set import VECTOR
 from tests.support import assert_same_rows, plan_of, setting
 from tests.test_histogram_trees import TREES, assert_same_model, made_up_set, treat_as_large
@@ -38,3 +40,16 @@ def test_later_fits_of_a_search_do_not_read_the_rows_again(spark, monkeypatch):
         found = fit_booster(counted, TREES, 1)
     assert reads.value == training.size()
     assert_same_model(training, found, expected)
+
+
+@pytest.mark.parametrize("penalty", [0.0, 2.0])
+def test_saved_models_of_a_large_set_score_like_mllib_without_vectors(spark, monkeypatch, tmp_path, penalty):
+    training = made_up_set(spark, CLASSIFICATION, 600)
+    treat_as_large(monkeypatch)
+    fitted = fit_per_fold(training, replace(TREES, n_estimators=2, reg_alpha=0.0, reg_lambda=penalty))
+    save_models(spark, str(tmp_path), {"folds": fitted}, {})
+    loaded = load_models(spark, str(tmp_path)).models["folds"]
+    rows = training.rows.drop(VECTOR).withColumn("fold", F.when(F.col("few") > 0, F.col("fold")))
+    scored = add_held_out_scores(rows, loaded)
+    assert "UDF(" not in plan_of(scored)
+    assert_same_rows(scored, add_held_out_scores(rows, [replace(own, in_batches=False) for own in loaded]))
