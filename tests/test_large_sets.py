@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from epiloom.models import binning, training_set
 from epiloom.models.boosting import add_held_out_scores, fit_booster, fit_per_fold
-from epiloom.models.design import CLASSIFICATION
+from epiloom.models.design import CLASSIFICATION, REGRESSION
 from epiloom.models.store import load_models, save_models
 from epiloom.models.training_set import VECTOR
 from tests.support import assert_same_rows, plan_of, setting
 from tests.test_histogram_trees import TREES, assert_same_model, made_up_set, treat_as_large
 
 
+def counting_reads(training):
+    rows, reads = training.rows.drop(VECTOR), training.spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return replace(training, rows=rows.mapInArrow(counting, rows.schema)), reads
+
+
 def test_a_large_set_is_stored_without_vectors_and_still_offers_them(spark, monkeypatch):
     small = made_up_set(spark, CLASSIFICATION, 300)
     monkeypatch.setattr(training_set, "LARGE_SET_SAMPLES", 300)
@@ -23,18 +34,11 @@ def test_a_large_set_is_stored_without_vectors_and_still_offers_them(spark, monk
 
 
 def test_later_fits_of_a_search_do_not_read_the_rows_again(spark, monkeypatch):
-    training, reads = made_up_set(spark, CLASSIFICATION), spark.sparkContext.accumulator(0)
+    training = made_up_set(spark, CLASSIFICATION)
     expected = fit_booster(training, TREES, 1)
     treat_as_large(monkeypatch)
     monkeypatch.setattr(binning, "_BATCHES_PER_BLOCK", 3)
-
-    def counting(batches):
-        for batch in batches:
-            reads.add(batch.num_rows)
-            yield batch
-
-    rows = training.rows.drop(VECTOR)
-    counted = replace(training, rows=rows.mapInArrow(counting, rows.schema))
+    counted, reads = counting_reads(training)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
         fit_booster(counted, replace(TREES, n_estimators=1, max_depth=1), 0)
         found = fit_booster(counted, TREES, 1)
@@ -53,3 +57,14 @@ def test_saved_models_of_a_large_set_score_like_mllib_without_vectors(spark, mon
     scored = add_held_out_scores(rows, loaded)
     assert "UDF(" not in plan_of(scored)
     assert_same_rows(scored, add_held_out_scores(rows, [replace(own, in_batches=False) for own in loaded]))
+
+
+def test_the_regressors_of_all_folds_are_scaled_in_one_pass(spark, monkeypatch):
+    training = made_up_set(spark, REGRESSION, 600)
+    treat_as_large(monkeypatch)
+    counted, reads = counting_reads(training)
+    regressors = fit_per_fold(counted, replace(TREES, n_estimators=1))
+    assert reads.value == 2 * training.size()
+    for fold, regressor in enumerate(regressors):
+        seen = regressor.add_score(training.rows.where(F.col("fold") != fold))
+        assert seen.agg(F.sum("score") / F.sum("label")).first()[0] == pytest.approx(1, abs=1e-12)
