@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.models import binning, training_set
+from epiloom.models import binning, histogram_trees, training_set
 from epiloom.models.boosting import add_held_out_scores, fit_booster, fit_per_fold
 from epiloom.models.design import CLASSIFICATION, REGRESSION
 from epiloom.models.store import load_models, save_models
@@ -68,3 +68,16 @@ def test_the_regressors_of_all_folds_are_scaled_in_one_pass(spark, monkeypatch):
     for fold, regressor in enumerate(regressors):
         seen = regressor.add_score(training.rows.where(F.col("fold") != fold))
         assert seen.agg(F.sum("score") / F.sum("label")).first()[0] == pytest.approx(1, abs=1e-12)
+
+
+def test_tree_levels_read_their_samples_from_a_deserialised_cache(spark, monkeypatch):
+    training, levels = made_up_set(spark, CLASSIFICATION, 300), []
+    treat_as_large(monkeypatch)
+
+    def recording(blocks, *asked, add_up=histogram_trees._sum_by_fit):
+        levels.append(blocks.getStorageLevel())
+        return add_up(blocks, *asked)
+
+    monkeypatch.setattr(histogram_trees, "_sum_by_fit", recording)
+    fit_booster(training, replace(TREES, n_estimators=1, reg_alpha=0.0, reg_lambda=0.0))
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
